@@ -41,6 +41,11 @@ def clamp(value: Column, low: Column | float, high: Column | float) -> Column:
     return F.least(F.greatest(value, F.lit(low)), F.lit(high))
 
 
+def single_bit(place: Column) -> Column:
+    """The bigint in which only the bit at `place`, from 0 to 63, is set."""
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
+
+
 def magnitude_band(value: Column) -> Column:
     """The number of a band about 1% wide on a logarithmic scale; greater values never get less.
 

@@ -10,7 +10,12 @@ from pyspark.sql import functions as F
 from tallyworks.functions.dates import dotted_date, month_index_of
 from tallyworks.functions.numbers import not_below_zero
 from tallyworks.installments import terms
-from tallyworks.installments.payments import count_within_term, payment_months, with_payments
+from tallyworks.installments.payments import (
+    count_within_term,
+    payment_months,
+    payment_periods,
+    with_payments,
+)
 
 # Aging buckets, by the number of overdue months.
 BUCKETS = ("0", "1", "2", "3", "4plus")
@@ -30,7 +35,7 @@ def contract_positions(plans: DataFrame, payments: DataFrame, report_date: date)
     paid, due = F.col("paid"), F.col("due_amount")
     overdue = terms.due_count(report_date) - count_within_term("months")
     positions = (
-        with_payments(plans, payments, paid=F.sum("payment"), months=payment_months())
+        with_payments(plans, payment_periods(payments), paid=F.sum("paid"), months=payment_months())
         .withColumns(
             {
                 "contract_amount": terms.contract_amount(),
@@ -78,3 +83,20 @@ def debt_aging_summary(plans: DataFrame, payments: DataFrame, report_date: date)
             ),
         )
     )
+
+
+def unaged_debt(plans: DataFrame, payments: DataFrame, report_date: date) -> DataFrame:
+    """The arrears that the conventions of `contract_positions` leave out of every bucket.
+
+    Per merchant, the `cause` is `never_paid` for contracts that pass as `No debt` although money is
+    due, and `no_bucket` for those with a debt whose paid months put them in none.
+    """
+    owed = F.col("due_amount") - F.zeroifnull("paid")
+    aged = sum(F.zeroifnull(f"debt_overdue_{name}") for name in BUCKETS)
+    cause = F.when(F.col("paid").isNull(), "never_paid").otherwise("no_bucket")
+    return (
+        contract_positions(plans, payments, report_date)
+        .where(owed > aged)
+        .groupBy("merchant_id", cause.alias("cause"))
+        .agg(F.count("*").alias("n_contracts"), F.sum(owed).alias("debt"))
+    )

@@ -13,9 +13,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyworks.functions.dates import month_index_of, month_start
+from tallyworks.functions.dates import month_index, month_index_of, month_start
 from tallyworks.installments import terms
-from tallyworks.installments.payments import monthly_payments, with_payments
+from tallyworks.installments.payments import dated_amounts, with_payments
 
 # Contracts that are further behind are counted as this many months behind.
 MAX_MONTHS_BEHIND = 4
@@ -23,23 +23,31 @@ SERIOUSLY_BEHIND = 3
 
 
 def payment_histories(plans: DataFrame, payments: DataFrame) -> DataFrame:
-    """The usable contracts with their `first_month` and `history`, an array of (month, paid).
+    """The usable contracts with their `first_month` and the `history` that `paid_through` reads.
 
-    The array has an entry per calendar month with payments, however many these are.
+    The history has an entry per calendar year with payments, however many these are: the month index
+    of its `january`, and twelve `totals`, the payments of that year up to each month's end.
     """
-    history = F.collect_list(F.struct("month", "paid"))
+    month, place = F.col("month"), F.pmod(F.col("month"), F.lit(12))
+    totals = F.array(*(F.expr(f"sum(if(place <= {through}, payment, 0))") for through in range(12)))
+    years = (
+        dated_amounts(payments)
+        .withColumn("month", month_index("date_payment"))
+        .withColumns({"january": month - place, "place": place})
+        .groupBy(*terms.CONTRACT, "january")
+        .agg(totals.alias("totals"))
+    )
     contracts = terms.usable_contracts(plans).withColumn("first_month", terms.purchase_month())
-    return with_payments(contracts, monthly_payments(payments), history=history)
+    return with_payments(contracts, years, history=F.collect_list(F.struct("january", "totals")))
 
 
 def paid_through(month: Column) -> Column:
     """What a row of `payment_histories` had paid by the end of a month; 0 if nothing."""
-    total = F.aggregate(
-        "history",
-        F.lit(0).cast("bigint"),
-        lambda so_far, entry: F.when(entry.month <= month, so_far + entry.paid).otherwise(so_far),
-    )
-    return F.zeroifnull(total)
+
+    def add_year(so_far: Column, year: Column) -> Column:
+        return so_far + F.zeroifnull(F.get(year.totals, F.least(month - year.january, F.lit(11))))
+
+    return F.zeroifnull(F.aggregate("history", F.lit(0).cast("bigint"), add_year))
 
 
 def due_through(month: Column) -> Column:

@@ -9,7 +9,6 @@ from tallyworks.functions.dates import add_months_stepwise, dotted_date, month_i
 from tallyworks.installments.payments import with_payments
 from tallyworks.installments.terms import CONTRACT, last_due_date, monthly_amount
 from tallyworks.operators.copies import collapse_copies, repeat_rows
-from tallyworks.operators.ordering import sort_report
 
 
 def contract_horizon(plans: DataFrame, payments: DataFrame) -> DataFrame:
@@ -28,18 +27,8 @@ def contract_horizon(plans: DataFrame, payments: DataFrame) -> DataFrame:
 
 
 def ledger_spans(plans: DataFrame, payments: DataFrame) -> DataFrame:
-    """`contract_horizon` with the `first_month` and `last_month` of the schedule, if there is one.
-
-    The horizon's own month is on the schedule only if its schedule date isn't after the horizon.
-    """
-    first, horizon = F.col("first_month"), month_index("horizon")
-    overshoots = add_months_stepwise(F.col("begin_date"), horizon - first) > F.col("horizon")
-    return (
-        contract_horizon(plans, payments)
-        .where(F.col("begin_date") <= F.col("horizon"))
-        .withColumn("first_month", month_index("begin_date"))
-        .withColumn("last_month", horizon - overshoots.cast("int"))
-    )
+    """`contract_horizon` of the contracts with a schedule, and its `first_month` and `last_month`."""
+    return _with_schedule_months(contract_horizon(plans, payments).where("begin_date <= horizon"))
 
 
 def installment_schedule(plans: DataFrame, payments: DataFrame) -> DataFrame:
@@ -62,41 +51,96 @@ def payment_ledger(plans: DataFrame, payments: DataFrame) -> DataFrame:
     without payments has one row with no date. Payments outside the schedule are left out, although
     the balance counts them.
 
-    Work is spread by contract and month, and equal payments travel as one row, so even the busiest
-    contract puts no more than a row per day and amount into a task.
+    Schedule and payments are interleaved by contract and month in one range shuffle, which serves
+    for matching them and for the order of the result. Equal payments travel as one row, so even the
+    busiest contract puts no more than a month's distinct days and amounts into a task.
     """
-    month_key = [*CONTRACT, "month"]
     spans = ledger_spans(plans, payments)
     entries = collapse_copies(
-        payments.dropna(subset=[*CONTRACT, "date_payment"]).select(
-            *CONTRACT, "date_payment", F.coalesce("payment", F.lit(0)).alias("payment")
-        )
+        payments.where("merchant_id IS NOT NULL AND contract_number IS NOT NULL")
+        .where("date_payment IS NOT NULL")
+        .select(*CONTRACT, "date_payment", F.zeroifnull("payment").alias("payment"))
     ).withColumn("month", month_index("date_payment"))
-
-    schedule = _schedule_months(spans).select(*month_key, "scheduled_amount")
-    position = F.row_number().over(Window.partitionBy(*month_key).orderBy("date_payment", "payment"))
-    installment = F.when(position == 1, F.col("scheduled_amount")).otherwise(0)
-    lines = _lines(schedule.join(entries.drop("n_copies"), month_key, "left"), installment)
-
-    repeated = (
-        entries.where(F.col("n_copies") > 1)
-        .join(spans, CONTRACT)
-        .where(F.col("month").between(F.col("first_month"), F.col("last_month")))
+    repeated = entries.where("n_copies > 1").join(spans, CONTRACT).where(_is_on_schedule())
+
+    # Further copies are known to be on the schedule, so they go in lanes of their own.
+    lane = [*CONTRACT, "month", "lane"]
+    events = (
+        _events(_schedule_months(spans), F.lit(0), F.lit(None).cast("date"), "scheduled_amount")
+        .union(_events(entries, F.lit(0)))
+        .union(_events(repeat_rows(repeated, F.col("n_copies") - 1), F.spark_partition_id() + 1))
+        .repartitionByRange(*lane)
     )
-    further_lines = _lines(repeat_rows(repeated, F.col("n_copies") - 1), F.lit(0))
 
-    order = [*month_key, "date_payment", "payment"]
+    # A month's schedule row has no payment date, and so comes first.
+    in_month = Window.partitionBy(*lane).orderBy("date_payment", "amount")
+    is_schedule, amount = F.col("date_payment").isNull(), F.col("amount")
+    installment = F.when(is_schedule, amount).otherwise(0)
+    after_schedule = F.first(is_schedule).over(in_month.rowsBetween(Window.unboundedPreceding, 0))
+    is_unpaid = F.lead("date_payment").over(in_month).isNull()
     first_day = month_start(F.col("month"))
-    return sort_report(lines.unionByName(further_lines), *order).select(
-        *CONTRACT,
-        F.year(first_day).alias("due_year"),
-        F.month(first_day).alias("due_month"),
-        "installment_amount",
-        dotted_date("date_payment").alias("payment_date"),
-        F.coalesce("payment", F.lit(0)).cast("bigint").alias("paid_amount"),
+    return (
+        events.withColumns(
+            {
+                "shown": F.when(is_schedule, is_unpaid).otherwise(after_schedule | (F.col("lane") > 0)),
+                "handed_on": F.lag(installment, 1, 0).over(in_month),
+            }
+        )
+        .where("shown")
+        .orderBy(*lane, "date_payment", "amount")
+        .select(
+            *CONTRACT,
+            F.year(first_day).alias("due_year"),
+            F.month(first_day).alias("due_month"),
+            (installment + F.col("handed_on")).alias("installment_amount"),
+            dotted_date("date_payment").alias("payment_date"),
+            F.when(is_schedule, 0).otherwise(amount).alias("paid_amount"),
+        )
     )
 
 
+def ledger_omissions(plans: DataFrame, payments: DataFrame) -> DataFrame:
+    """Per contract and `reason`, the payments that the balance counts but the ledger doesn't show.
+
+    The reason is `undated`, `no_schedule`, `before_purchase_month` or `after_last_schedule_date`.
+    A contract's ledger and its `omitted` amounts together add up to what it has paid.
+    """
+    month = F.col("month")
+    reason = (
+        F.when(month.isNull(), "undated")
+        .when(F.col("first_month").isNull(), "no_schedule")
+        .when(month < F.col("first_month"), "before_purchase_month")
+        .when(month > F.col("last_month"), "after_last_schedule_date")
+    )
+    return (
+        payments.where("payment IS NOT NULL")
+        .groupBy(*CONTRACT, month_index("date_payment").alias("month"))
+        .agg(F.count("*").alias("n_payments"), F.sum("payment").alias("paid"))
+        .join(_with_schedule_months(contract_horizon(plans, payments)), CONTRACT)
+        .withColumn("reason", reason)
+        .where("reason IS NOT NULL")
+        .groupBy(*CONTRACT, "reason")
+        .agg(F.sum("n_payments").alias("n_payments"), F.sum("paid").alias("omitted"))
+    )
+
+
+def _with_schedule_months(horizons: DataFrame) -> DataFrame:
+    """Add the schedule's `first_month` and `last_month`; the first is null if there is no schedule.
+
+    The horizon's own month is on the schedule only if its schedule date isn't after the horizon.
+    """
+    begin, horizon = F.col("begin_date"), F.col("horizon")
+    first, last = F.col("first_month"), F.col("last_month")
+    overshoots = add_months_stepwise(begin, last - first) > horizon
+    return horizons.withColumns(
+        {"first_month": F.when(begin <= horizon, month_index(begin)), "last_month": month_index(horizon)}
+    ).withColumn("last_month", last - overshoots.cast("int"))
+
+
+def _is_on_schedule() -> Column:
+    return F.col("month").between(F.col("first_month"), F.col("last_month"))
+
+
 def _schedule_months(spans: DataFrame) -> DataFrame:
     after_term = F.col("month") > F.col("last_due_month")
     return (
@@ -106,7 +150,8 @@ def _schedule_months(spans: DataFrame) -> DataFrame:
     )
 
 
-def _lines(rows: DataFrame, installment: Column) -> DataFrame:
-    return rows.select(
-        *CONTRACT, "month", "date_payment", "payment", installment.alias("installment_amount")
-    )
+def _events(
+    rows: DataFrame, lane: Column, day: Column | str = "date_payment", amount: str = "payment"
+) -> DataFrame:
+    events = rows.select(*CONTRACT, "month", lane, day, F.col(amount).cast("bigint"))
+    return events.toDF(*CONTRACT, "month", "lane", "date_payment", "amount")

@@ -10,8 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions.dates import month_index
+from tallyworks.functions.numbers import single_bit
 from tallyworks.installments.terms import CONTRACT, last_due_month
 
+PERIOD_MONTHS = 64
+
 
 def with_payments(plans: DataFrame, payments: DataFrame, **measures: Column) -> DataFrame:
     """`plans` with the named aggregates of each contract's payments, null where it has none."""
@@ -33,16 +36,52 @@ def monthly_payments(payments: DataFrame) -> DataFrame:
     )
 
 
+def payment_periods(payments: DataFrame) -> DataFrame:
+    """Per contract and `period` of 64 months: `paid`, the `largest` payment, and `bits`.
+
+    `bits` has a bit for each month with a payment. Unlike a set of months or a distinct count, it
+    is a plain number that merges in place, and most contracts need one row.
+    """
+    month = F.col("month")
+    return (
+        payments.withColumn("month", month_index("date_payment"))
+        .groupBy(*CONTRACT, (month - F.pmod(month, F.lit(PERIOD_MONTHS))).alias("period"))
+        .agg(
+            F.bit_or(single_bit(F.pmod(month, F.lit(PERIOD_MONTHS)))).alias("bits"),
+            F.sum("payment").alias("paid"),
+            F.max("payment").alias("largest"),
+        )
+    )
+
+
 def payment_months() -> Column:
-    """The aggregate set of months with a payment. The calendar bounds its size."""
-    return F.collect_set(month_index("date_payment"))
+    """The aggregate of a contract's `payment_periods` that the functions below take."""
+    return F.collect_list(F.when(F.col("period").isNotNull(), F.struct("period", "bits")))
+
+
+def count_months_through(months: str, last: Column) -> Column:
+    """How many of the `payment_months` are no later than the month `last`."""
+
+    def add_period(so_far: Column, entry: Column) -> Column:
+        later = F.greatest(entry.period + PERIOD_MONTHS - 1 - last, F.lit(0))
+        counted = F.bit_count(F.call_function("shiftleft", entry.bits, later.cast("int")))
+        return so_far + F.when(entry.period <= last, counted).otherwise(0)
+
+    return F.zeroifnull(F.aggregate(months, F.lit(0), add_period))
+
+
+def has_month(months: str, month: Column) -> Column:
+    """Whether a month is one of the `payment_months`."""
+    place = F.pmod(month, F.lit(PERIOD_MONTHS))
+    found = F.exists(
+        months, lambda entry: (entry.period == month - place) & (F.bit_get(entry.bits, place) == 1)
+    )
+    return F.coalesce(found, F.lit(False))
 
 
 def count_within_term(months: str) -> Column:
     """How many `payment_months` are no later than the last due month; null, not 0, for none."""
-    last_month = last_due_month()
-    counted = F.array_size(F.filter(months, lambda month: month <= last_month))
-    return F.nullif(counted.cast("bigint"), F.lit(0))
+    return F.nullifzero(count_months_through(months, last_due_month())).cast("bigint")
 
 
 def payment_totals(plans: DataFrame, payments: DataFrame) -> DataFrame:
@@ -56,7 +95,7 @@ def paid_months(plans: DataFrame, payments: DataFrame) -> DataFrame:
     Months before the purchase count too. A contract without such a month has no row.
     """
     return (
-        with_payments(plans, payments, months=payment_months())
+        with_payments(plans, payment_periods(payments), months=payment_months())
         .select(*CONTRACT, count_within_term("months").alias("paid_months"))
         .where(F.col("paid_months").isNotNull())
     )

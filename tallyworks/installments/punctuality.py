@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 from tallyworks.functions.dates import add_months_stepwise, month_index_of, month_start
 from tallyworks.functions.numbers import clamp
 from tallyworks.installments import terms
-from tallyworks.installments.payments import dated_amounts, payment_months, with_payments
+from tallyworks.installments.payments import (
+    dated_amounts,
+    has_month,
+    payment_months,
+    payment_periods,
+    with_payments,
+)
 from tallyworks.installments.terms import CONTRACT
 
 
@@ -21,36 +27,42 @@ def payment_allocation(plans: DataFrame, payments: DataFrame) -> DataFrame:
     reached it. Refunds count, so one that a refund has opened again is unsettled. Payments are
     summed per day first; a contract's days are bounded by the calendar.
     """
-    so_far = F.sum("paid").over(Window.partitionBy(*CONTRACT).orderBy("date_payment"))
+    by_day = Window.partitionBy(*CONTRACT).orderBy("date_payment")
+    earlier_days = by_day.rowsBetween(Window.unboundedPreceding, -1)
+    all_days = by_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     days = (
         dated_amounts(payments)
         .groupBy(*CONTRACT, "date_payment")
         .agg(F.sum("payment").alias("paid"))
-        .withColumn("so_far", so_far)
-    )
-    contracts = with_payments(
-        terms.usable_contracts(plans),
-        days,
-        paid=F.sum("paid"),
-        days=F.collect_list(F.struct("date_payment", "so_far")),
+        .withColumn("so_far", F.sum("paid").over(by_day.rowsBetween(Window.unboundedPreceding, 0)))
+        .withColumns(
+            {
+                "best_before": F.max("so_far").over(earlier_days),
+                "total": F.last("so_far").over(all_days),
+                "next_day": F.lead("date_payment").over(by_day),
+            }
+        )
     )
-    amount, paid = terms.monthly_amount(), F.zeroifnull("paid")
+    amount, number = terms.monthly_amount(), F.col("installment_no")
 
-    def installment(number: Column) -> Column:
-        covering = F.filter("days", lambda day: day.so_far >= number * amount)
-        settled_on = F.when(paid >= number * amount, F.array_min(covering["date_payment"]))
-        return F.struct(number.alias("installment_no"), settled_on.alias("settled_on"))
+    def installments_covered(money: Column | str) -> Column:
+        kept = clamp(F.least(F.zeroifnull(money), "total"), 0, terms.contract_amount())
+        return F.call_function("div", kept, amount).cast("int")
 
-    installments = F.inline(F.transform(F.sequence(F.lit(1), "qu_inst"), installment))
-    earlier = F.col("installment_no") - 1
+    # A day yields the installments that it settles, and the last day also those still open.
+    last = F.when(F.col("next_day").isNull(), F.col("qu_inst")).otherwise(F.col("settled"))
     return (
-        contracts.select(*CONTRACT, "date_purch", "inst", "paid", installments)
+        terms.usable_contracts(plans)
+        .join(days, CONTRACT, "left")
+        .withColumn("first", installments_covered("best_before") + 1)
+        .withColumn("settled", installments_covered("so_far"))
+        .withColumn("installment_no", F.explode(F.when(F.col("first") <= last, F.sequence("first", last))))
         .select(
             *CONTRACT,
-            "installment_no",
-            add_months_stepwise(F.col("date_purch"), earlier).alias("due_date"),
-            clamp(paid - earlier * amount, 0, amount).alias("allocated"),
-            "settled_on",
+            number,
+            add_months_stepwise(F.col("date_purch"), number - 1).alias("due_date"),
+            clamp(F.col("total") - (number - 1) * amount, 0, amount).alias("allocated"),
+            F.when(number <= F.col("settled"), F.col("date_payment")).alias("settled_on"),
         )
         .withColumn("days_late", F.datediff("settled_on", "due_date"))
     )
@@ -60,7 +72,7 @@ def missed_month_streaks(plans: DataFrame, payments: DataFrame, report_date: dat
     """For each contract that missed a due month, how many, and its longest, earliest run of them.
 
     A month up to the report month is missed if it has no positive payment, even if prepaid. The
-    runs are the gaps between the paid months, so the schedule is never expanded.
+    runs are the gaps between the paid months, found on the contract's own row.
     """
     last = F.least(terms.last_due_month(), F.lit(month_index_of(report_date))).cast("int")
     contracts = (
@@ -69,7 +81,7 @@ def missed_month_streaks(plans: DataFrame, payments: DataFrame, report_date: dat
         .where("first <= last")
     )
     first, last = F.col("first"), F.col("last")
-    paid = F.sort_array(F.filter("months", lambda month: month.between(first, last)))
+    paid = F.filter(F.sequence(first, last), lambda month: has_month("months", month))
     # Ordered by negated length, then start, the least gap is the longest and earliest.
     gaps = F.zip_with(
         F.array_prepend("paid", first - 1),
@@ -79,8 +91,8 @@ def missed_month_streaks(plans: DataFrame, payments: DataFrame, report_date: dat
         ),
     )
     return (
-        with_payments(contracts, payments.where("payment > 0"), months=payment_months())
-        .withColumn("paid", F.coalesce(paid, F.array()))
+        with_payments(contracts, payment_periods(payments.where("payment > 0")), months=payment_months())
+        .withColumn("paid", paid)
         .withColumns(
             {"n_missed": last - first + 1 - F.array_size("paid"), "gap": F.array_min(gaps)}
         )

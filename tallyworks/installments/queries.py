@@ -68,6 +68,11 @@ def payment_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.payment_ledger(*_facts(spark, data_dir))
 
 
+def ledger_omissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments that a contract's balance counts but its ledger doesn't show, and why."""
+    return ledger.ledger_omissions(*_facts(spark, data_dir))
+
+
 def payment_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sum paid on every contract."""
     return payments.payment_totals(*_facts(spark, data_dir))
@@ -92,6 +97,13 @@ def debt_aging_summary(
     return aging.debt_aging_summary(*_facts(spark, data_dir), report_date)
 
 
+def unaged_debt(
+    spark: SparkSession, data_dir: str, report_date: date = DEFAULT_REPORT_DATE
+) -> DataFrame:
+    """Money owed at the report date that the aging buckets don't show, by merchant and cause."""
+    return aging.unaged_debt(*_facts(spark, data_dir), report_date)
+
+
 def validate_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Contracts with unknown ids or unusable terms."""
     plans = read_input(spark, data_dir, "installment_plan")

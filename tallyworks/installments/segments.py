@@ -12,7 +12,12 @@ from pyspark.sql import functions as F
 from tallyworks.functions.dates import day_literal, month_index_of
 from tallyworks.functions.numbers import clamp
 from tallyworks.installments import terms
-from tallyworks.installments.payments import payment_months, with_payments
+from tallyworks.installments.payments import (
+    count_months_through,
+    payment_months,
+    payment_periods,
+    with_payments,
+)
 from tallyworks.sources.workspace import materialize
 
 TRAITS = ["regularity", "paid_share", "largest_share"]
@@ -29,13 +34,13 @@ def repayment_traits(plans: DataFrame, payments: DataFrame, report_date: date) -
     first, last = terms.purchase_month(), terms.last_due_month()
     finished = terms.usable_contracts(plans).where(last < month_index_of(report_date))
     in_time = F.col("date_payment") <= day_literal(report_date)
-    due_months_paid = F.array_size(F.filter("months", lambda month: month.between(first, last)))
+    due_months_paid = count_months_through("months", last) - count_months_through("months", first - 1)
     return with_payments(
         finished,
-        payments.where(in_time & (F.col("payment") > 0)),
+        payment_periods(payments.where(in_time & (F.col("payment") > 0))),
         months=payment_months(),
-        paid=F.sum("payment"),
-        largest=F.max("payment"),
+        paid=F.sum("paid"),
+        largest=F.max("largest"),
     ).select(
         *terms.CONTRACT,
         clamp(due_months_paid / F.col("qu_inst"), 0, 1).alias("regularity"),
@@ -57,11 +62,13 @@ def payer_segments(traits: DataFrame, segments: int = 4, seed: int = 1) -> DataF
         F.count("*").alias("weight"),
     )
     cells = materialize(cells.select("features", "weight"), "repayment-cells")
-    if cells.isEmpty():
-        return traits.withColumn("segment", F.lit(0))
-    model = KMeans(k=segments, weightCol="weight", seed=seed, maxIter=100).fit(cells)
-    centers = sorted((center.tolist() for center in model.clusterCenters()), reverse=True)
-    distances = F.array(*map(_squared_distance, centers))
+    # With no more cells than segments, each cell is a center.
+    centers = [cell.features.toArray() for cell in cells.take(segments + 1)]
+    if len(centers) > segments:
+        kmeans = KMeans(k=segments, weightCol="weight", seed=seed, maxIter=100)
+        centers = kmeans.fit(cells).clusterCenters()
+    ranked = sorted((center.tolist() for center in centers), reverse=True)
+    distances = F.array(*map(_squared_distance, ranked)).cast("array<double>")
     nearest = F.array_position(distances, F.array_min(distances)) - 1
     return traits.withColumn("segment", nearest.cast("int"))
 

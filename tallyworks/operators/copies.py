@@ -14,7 +14,10 @@ COPIES_PER_PIECE = 250_000
 
 def collapse_copies(rows: DataFrame) -> DataFrame:
     """The distinct rows, each with its `n_copies`. Null equals null."""
-    return rows.groupBy(*rows.columns).agg(F.count("*").alias("n_copies"))
+    counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("n_copies"))
+    # Always true. It keeps the count from being pruned in a branch that doesn't use it, so that all
+    # branches have the same plan and share one scan and shuffle.
+    return counted.where("n_copies > 0")
 
 
 def repeat_rows(rows: DataFrame, times: Column, piece_size: int = COPIES_PER_PIECE) -> DataFrame:

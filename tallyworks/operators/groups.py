@@ -14,6 +14,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyworks.functions.numbers import single_bit
+
 # One bit of a bigint per salt. Adaptive execution splits further whatever is still too large.
 SALTS = 64
 
@@ -32,9 +34,8 @@ class SaltedGroups:
 
     def aggregate(self, rows: DataFrame, **values: Column) -> DataFrame:
         """One row per group with the named aggregates. Filter it freely before `attach`."""
-        salt_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), self._salt())
         return rows.groupBy(*self.keys).agg(
-            F.bit_or(salt_bit).alias("_salts"),
+            F.bit_or(single_bit(self._salt())).alias("_salts"),
             *(value.alias(name) for name, value in values.items()),
         )
 

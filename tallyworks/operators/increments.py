@@ -7,8 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.operators.groups import join_null_safe
-
 
 def range_of(rows: DataFrame, column: str) -> tuple[Column, Column]:
     """The least and greatest value of a column, computed at once and returned as literals.
@@ -28,18 +26,15 @@ def within_range_of(stored: DataFrame, column: str, batch: DataFrame) -> DataFra
 def add_totals(
     new: DataFrame, stored: DataFrame, keys: Sequence[str], greatest: Sequence[str] = ()
 ) -> DataFrame:
-    """The `new` totals with the `stored` totals of their keys added in; nulls are skipped.
+    """For each key in `new`, the sums of its `new` and `stored` rows, which have the same columns.
 
-    Both have a row per key and the same columns. Those in `greatest` take the greater value.
+    Columns in `greatest` take their maximum instead. Null keys are equal and null values skipped.
     """
-    earlier = {name: f"_stored_{name}" for name in new.columns if name not in keys}
-    merged = {
-        name: (
-            F.greatest(name, other)
-            if name in greatest
-            else F.coalesce(F.col(name) + F.col(other), name, other)
-        )
-        for name, other in earlier.items()
-    }
-    both = join_null_safe(new, stored.withColumnsRenamed(earlier), keys, "left")
-    return both.withColumns(merged).select(new.columns)
+    totals = [
+        (F.max if name in greatest else F.sum)(name).alias(name)
+        for name in new.columns
+        if name not in keys
+    ]
+    both = new.withColumn("_new", F.lit(True)).unionByName(stored.withColumn("_new", F.lit(False)))
+    changed = both.groupBy(*keys).agg(*totals, F.bool_or("_new").alias("_new")).where("_new")
+    return changed.select(new.columns)

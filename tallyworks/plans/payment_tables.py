@@ -51,40 +51,33 @@ def incremental_monthly_payments(
     loaded = table.progress.get("booked_through")
     for batch, booked_through in rising_batches(payments, "booked_at", loaded, batches):
         load_bookings(table, batch, booked_through)
-    return table.read_or_empty(like=_monthly_totals(payments))
+    return table.read_or_empty(like=_as_totals(payments))
 
 
 def load_bookings(table: Table, payments: DataFrame, booked_through: datetime) -> None:
     """Merge the payments booked after the table's mark and by `booked_through`, and move the mark.
 
     Rows and mark are stored in one step, so a batch that is replayed, wholly or in part, adds
-    nothing twice.
+    nothing twice. Of the stored rows, only the months that the batch spans are read.
     """
-    is_new = F.col("booked_at") <= moment_literal(booked_through)
+    new = _as_totals(payments.where(F.col("booked_at") <= moment_literal(booked_through)))
+    stored = new.limit(0)
     if table.exists:
         mark = datetime.fromisoformat(table.progress["booked_through"])
         if booked_through <= mark:
             return
-        is_new &= F.col("booked_at") > moment_literal(mark)
-    totals = _monthly_totals(payments.where(is_new))
-    if table.exists:
-        stored = within_range_of(table.read(), "pay_month", _with_month(payments.where(is_new)))
-        totals = add_totals(totals, stored, CONTRACT_MONTH, greatest=["last_booked_at"])
+        new = new.where(F.col("last_booked_at") > moment_literal(mark))
+        stored = within_range_of(table.read(), "pay_month", new)
+    totals = add_totals(new, stored, CONTRACT_MONTH, greatest=["last_booked_at"])
     table.upsert(totals, {"booked_through": str(booked_through)})
 
 
-def _with_month(payments: DataFrame) -> DataFrame:
-    dated = payments.dropna(subset=[*CONTRACT, "date_payment"])
-    return dated.withColumn("pay_month", F.trunc("date_payment", "month"))
-
-
-def _monthly_totals(payments: DataFrame) -> DataFrame:
-    return (
-        _with_month(payments)
-        .groupBy(*CONTRACT_MONTH)
-        .agg(
-            F.count("*").alias("n_payments"),
-            F.sum("payment").alias("paid"),
-            F.max("booked_at").alias("last_booked_at"),
-        )
+def _as_totals(payments: DataFrame) -> DataFrame:
+    """Each payment that has a contract key and a date, as the totals of a month with only it."""
+    return payments.dropna(subset=[*CONTRACT, "date_payment"]).select(
+        *CONTRACT,
+        F.trunc("date_payment", "month").alias("pay_month"),
+        F.lit(1).cast("bigint").alias("n_payments"),
+        F.col("payment").cast("bigint").alias("paid"),
+        F.col("booked_at").alias("last_booked_at"),
     )

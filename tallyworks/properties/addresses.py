@@ -6,75 +6,19 @@ the other records, so no gazetteer is needed.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions.text import null_if_empty
 from tallyworks.operators.groups import SaltedGroups
-from tallyworks.operators.similarity import spelling_repairs
+from tallyworks.operators.spelling import spelling_repairs, with_familiarity
+from tallyworks.properties.address_parts import parse_addresses
 from tallyworks.sources.workspace import materialize
 
-# Words of an address and their postal abbreviations.
-STREET_TYPES = {
-    "ALLEY": "ALY",
-    "AV": "AVE",
-    "AVENUE": "AVE",
-    "BOULEVARD": "BLVD",
-    "CIRCLE": "CIR",
-    "COURT": "CT",
-    "COVE": "CV",
-    "DRIVE": "DR",
-    "HIGHWAY": "HWY",
-    "LANE": "LN",
-    "PARKWAY": "PKWY",
-    "PIKE": "PIKE",
-    "PLACE": "PL",
-    "PLAZA": "PLZ",
-    "ROAD": "RD",
-    "SQUARE": "SQ",
-    "STREET": "ST",
-    "TERRACE": "TER",
-    "TRAIL": "TRL",
-    "WAY": "WAY",
-}
-DIRECTIONS = {
-    "NORTH": "N",
-    "NORTHEAST": "NE",
-    "EAST": "E",
-    "SOUTHEAST": "SE",
-    "SOUTH": "S",
-    "SOUTHWEST": "SW",
-    "WEST": "W",
-    "NORTHWEST": "NW",
-}
-TITLES = {"FORT": "FT", "MOUNT": "MT", "SAINT": "ST"}
-
 HOUSES = SaltedGroups(["parcel_id", "house_number"], spread_by=["unique_id"])
 MAX_EDITS_ON_PARCEL = 2
 
 
-def _either_form(words: Mapping[str, str]) -> str:
-    return "|".join(sorted({*words, *words.values()}))
-
-
-_TYPE, _DIRECTION, _TITLE = map(_either_form, (STREET_TYPES, DIRECTIONS, TITLES))
-_NUMBER = r"\d+[A-Z]?(?:-\d+| \d/\d)?"
-# Quoted and bracketed remarks, a leading "care of" name, periods and all kinds of white space.
-_NOISE = r'(?:^\s*C/O\b\D*+(?=\d)|"[^"]*+"|\([^()]*+\)|[.\s\u00A0])++'
-_UNIT = r"(?:^|[ ,])(?:(?:UNIT|APT|APARTMENT|SUITE|STE) ?#?|#) ?([A-Z]?-?\d[\w-]*|(?<=[ #])[A-Z](?=,|$))"
-_STATE = r"(?:,|(?<=[A-Z]) (?!(?:{})\b))([A-Z]{{2}})(?: \d{{5}}(?:-\d{{4}})?)?$".format(
-    f"{_TYPE}|{_DIRECTION}"
-)
-# The street ends with the first street type that follows a word of its name.
-_STREET_THEN_CITY = (
-    rf"^((?:{_NUMBER} )?+(?:(?:{_DIRECTION}) )?+[^,]+? (?:{_TYPE})(?: (?:{_TYPE}|{_DIRECTION})$)?+)"
-    r"(?: ([^,]+))?$"
-)
-_STREET = rf"^(?:({_NUMBER}) )?(?:({_DIRECTION}) (?!(?:{_TYPE})$))?(?:({_TITLE}) )?(.*?)(?: ({_TYPE}))?$"
-
-
 def standardize_addresses(sales: DataFrame) -> DataFrame:
     """One row per sale and address that it has, `property` or `owner`, in canonical parts.
 
@@ -108,70 +52,32 @@ def standardize_addresses(sales: DataFrame) -> DataFrame:
     )
 
 
-def parse_addresses(sales: DataFrame) -> DataFrame:
-    """The parts of each non-null address, read without a look at any other record."""
-    text = F.col("text")
-    roles = [F.col("property_address").alias("property"), F.col("owner_address").alias("owner")]
-    denoised = F.regexp_replace(F.upper("raw_address"), _NOISE, " ")
-    city_only = F.col("state").isNotNull() & ~text.rlike(rf"^\d|,| (?:{_TYPE})\b")
-    with_comma = F.regexp_replace(text, _STREET_THEN_CITY, "$1,$2")
-    return (
-        sales.unpivot(["unique_id", "parcel_id"], roles, "address_kind", "raw_address")
-        .where(F.col("raw_address").isNotNull())
-        .withColumn("text", _close_commas(denoised))
-        .withColumns({"state": _group(text, _STATE, 1), "text": F.regexp_replace(text, _STATE, "")})
-        .withColumns(
-            {
-                "lacked_comma": ~text.contains(",") & ~city_only,
-                "unit": _group(text, _UNIT, 1),
-                "text": _close_commas(F.regexp_replace(text, _UNIT, ",")),
-            }
-        )
-        .withColumn("text", F.when(city_only, F.concat(F.lit(","), text)).otherwise(with_comma))
-        .withColumns({"city": _group(text, ",([^,]*)$", 1), "text": F.substring_index(text, ",", 1)})
-        .withColumns(
-            {
-                "house_number": _group(text, _STREET, 1),
-                "direction": _abbreviate(_group(text, _STREET, 2), DIRECTIONS),
-                "title": _abbreviate(_group(text, _STREET, 3), TITLES),
-                "name": _group(text, _STREET, 4),
-                "street_type": _abbreviate(_group(text, _STREET, 5), STREET_TYPES),
-                "city": _abbreviate_title(F.col("city")),
-                "lacked_comma": F.col("lacked_comma") & F.col("city").isNotNull(),
-            }
-        )
-        .drop("text")
-    )
-
-
 def _respell(rows: DataFrame, parsed: DataFrame, column: str) -> DataFrame:
-    """Replace rare spellings in `column` by the common ones they are a slip of.
+    """Replace slips in `column` by the spelling that was meant, and add `<column>_familiarity`.
 
-    A spelling's support, added as `<column>_support`, counts house numbers and not records, so a
-    slip that is copied onto many deeds doesn't become a name.
+    A spelling's support counts house numbers and not records, so a slip that is copied onto many
+    deeds doesn't become a name.
     """
     words = SaltedGroups([column], spread_by=["unique_id"])
     support = F.greatest(F.count_distinct("house_number"), F.lit(1))
-    vocabulary = materialize(words.aggregate(parsed, support=support), "vocabulary")
-    repairs = spelling_repairs(vocabulary.select(F.col(column).alias("word"), "support"))
-    known = vocabulary.join(repairs.withColumnRenamed("word", column), column, "left")
-    return (
-        words.attach(rows, known)
-        .withColumn(column, F.coalesce("repaired", column))
-        .withColumnRenamed("support", f"{column}_support")
-        .drop("repaired")
+    spellings = words.aggregate(parsed, support=support).withColumnRenamed(column, "word")
+    vocabulary = materialize(with_familiarity(spellings), "vocabulary")
+    known = vocabulary.join(spelling_repairs(vocabulary), "word", "left").withColumnsRenamed(
+        {"word": column, "familiarity": f"{column}_familiarity"}
     )
+    respelled = words.attach(rows, known, "left").withColumn(column, F.coalesce("repaired", column))
+    return respelled.drop("repaired", "support")
 
 
 def _agree_on_parcel(rows: DataFrame) -> DataFrame:
     """Let records of one parcel and house number agree on a nearly equal street, and share its city.
 
-    The street that wins has the most widely used name, and then the most records.
+    The street that wins has the most familiar name, and then the most records.
     """
     housed = rows.dropna(subset=[*HOUSES.keys, "street"])
-    weight = F.struct("name_support", "count", "street", "city")
+    weight = F.struct("name_familiarity", "count", "street", "city")
     winners = (
-        housed.groupBy(*HOUSES.keys, "name_support", "street", "city")
+        housed.groupBy(*HOUSES.keys, "name_familiarity", "street", "city")
         .count()
         .groupBy(*HOUSES.keys)
         .agg(
@@ -197,22 +103,3 @@ def _street() -> Column:
 
 def _joined(separator: str, *parts: Column | str) -> Column:
     return null_if_empty(F.concat_ws(separator, *parts))
-
-
-def _group(text: Column, pattern: str, number: int) -> Column:
-    return null_if_empty(F.regexp_extract(text, pattern, number))
-
-
-def _close_commas(text: Column) -> Column:
-    return F.btrim(F.regexp_replace(text, " ?,[ ,]*", ","), F.lit(" ,"))
-
-
-def _abbreviate(word: Column, words: Mapping[str, str]) -> Column:
-    pairs = ",".join(f"{long}:{short}" for long, short in words.items())
-    return F.coalesce(F.try_element_at(F.str_to_map(F.lit(pairs)), word), word)
-
-
-def _abbreviate_title(name: Column) -> Column:
-    for long, short in TITLES.items():
-        name = F.regexp_replace(name, f"^{long} ", f"{short} ")
-    return name

@@ -15,6 +15,11 @@ class Folder:
         self._path = self._new_path(path)
         self._fs = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    def modified_at(self) -> int | None:
+        """When the folder, or the file in its place, last changed; `None` if there is none."""
+        exists = self._fs.exists(self._path)
+        return self._fs.getFileStatus(self._path).getModificationTime() if exists else None
+
     def names(self, pattern: str) -> list[str]:
         """The names that match a glob pattern, in ascending order."""
         return [status.getPath().getName() for status in self._matches(pattern)]

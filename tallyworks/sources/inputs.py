@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import posixpath
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyworks.sources.files import Folder
 from tallyworks.sources.schemas import SCHEMAS
 
 
@@ -47,6 +49,12 @@ def check_input(spark: SparkSession, data_dir: str, name: str) -> None:
     Left to itself, Spark reads a missing column as nulls and fails on a mistyped one mid-job.
     """
     path = input_path(data_dir, name)
+    _check_version(spark, name, path, Folder(spark, path).modified_at())
+
+
+@lru_cache(maxsize=256)
+def _check_version(spark: SparkSession, name: str, path: str, modified_at: int | None) -> None:
+    """Finding a table's columns takes a Spark job, so it is done once until the table changes."""
     found = dict(spark.read.parquet(path).dtypes)
     problems = []
     for field in SCHEMAS[name]:

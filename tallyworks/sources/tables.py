@@ -15,11 +15,12 @@ deleted here; `Table.unused_folders` tells a retention job what may go.
 
 from __future__ import annotations
 
+import dataclasses
 import json
 import posixpath
 import uuid
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +32,9 @@ from tallyworks.sources.files import Folder
 # Reading merges the pending changes, so they are folded into the rows once there are this many.
 MAX_PENDING_CHANGES = 32
 
+# The optional boolean column by which an upsert removes a key.
+DELETED = "_deleted"
+
 Progress = Mapping[str, int | str]
 
 
@@ -41,18 +45,23 @@ class _Commit:
     key: list[str] = field(default_factory=list)
     rows: list[str] = field(default_factory=list)
     changes: list[str] = field(default_factory=list)
+    last_written: str | None = None
     progress: dict = field(default_factory=dict)
 
 
 class Table:
-    """The stored table `name` in `folder`. Only the job that upserts into it must give a `key`."""
+    """The stored table `name` in `folder`. Only the job that upserts into it must give a `key`.
+
+    Every write may record the job's `progress`. Without one, `replace` clears the recorded progress
+    and the other writes keep it.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, name: str, key: Sequence[str] = ()):
         self.spark = spark
         self.path = posixpath.join(folder, name)
         self._commits = Folder(spark, posixpath.join(self.path, "_commits"))
         latest = self._commits.last_name("*.json")
-        self._state = _Commit(**json.loads(self._commits.read_text(latest)) if latest else {})
+        self._state = _Commit(**json.loads(self._commits.read_text(latest))) if latest else _Commit()
         self.key = list(key) or self._state.key
 
     @property
@@ -62,90 +71,89 @@ class Table:
 
     @property
     def progress(self) -> Progress:
-        """What the last completed write recorded about how far its job had come."""
+        """How far the job that writes the table has come, in its own terms."""
         return self._state.progress
 
     def read(self) -> DataFrame:
         """The rows as they are now. Later writes don't change the returned DataFrame."""
         if not self.exists:
             raise FileNotFoundError(f"No table has been stored at {self.path}")
-        rows, pending = self._state.rows, self._state.changes
+        rows, pending = self._scan(self._state.rows), self._state.changes
         if not pending:
-            return self._scan(rows, self._schema())
-        schema = self._schema().add("_deleted", "boolean").add("_commit", "long")
-        changes = self._scan(pending, schema)
-        newest = changes
+            return rows
+        newest = changes = self._scan(pending, (DELETED, "boolean"), ("_commit", "long"))
         if len(pending) > 1:
             newest = first_per_group(changes, self.key, [F.desc("_commit")])
-        changed = newest.where(~F.col("_deleted")).drop("_deleted", "_commit")
-        if not rows:
-            return changed
-        base = self._scan(rows, self._schema())
-        return join_null_safe(base, changes.select(self.key), self.key, "anti").union(changed)
+        untouched = join_null_safe(rows, changes.select(self.key), self.key, "anti")
+        return untouched.union(newest.where(~F.col(DELETED)).select(rows.columns))
 
     def read_or_empty(self, like: DataFrame) -> DataFrame:
         """`read`, or before the first write no rows, with the columns of `like`."""
         return self.read() if self.exists else like.limit(0)
 
-    def last_appended(self) -> DataFrame:
-        """The rows of the latest `append`."""
-        return self._scan(self._state.rows[-1:], self._schema())
+    def last_written(self) -> DataFrame:
+        """The rows of the latest write, to pass on to another table; with `DELETED` if keyed."""
+        if not self.key:
+            return self._scan([self._state.last_written])
+        return self._scan([self._state.last_written], (DELETED, "boolean")).fillna({DELETED: False})
 
     def replace(self, rows: DataFrame, progress: Progress | None = None) -> DataFrame:
         """Make `rows` the whole table, and return them read back."""
-        self._commit(rows.schema, [self._write(rows, "rows")], [], progress)
+        name = self._write(rows, "rows")
+        self._commit(name, progress or {}, schema=rows.schema.jsonValue(), rows=[name], changes=[])
         return self.read()
 
     def append(self, rows: DataFrame, progress: Progress | None = None) -> None:
         """Add rows to a table without a key."""
         if self.key:
             raise ValueError(f"{self.path} has a key, so rows must be upserted")
-        rows = self._aligned(rows)
-        self._commit(rows.schema, [*self._state.rows, self._write(rows, "rows")], [], progress)
+        if not self.exists:
+            self.replace(rows, progress)
+            return
+        name = self._write(self._checked(rows), "rows")
+        self._commit(name, progress, rows=[*self._state.rows, name])
 
-    def upsert(
-        self, rows: DataFrame, progress: Progress | None = None, deleted: str | None = None
-    ) -> None:
+    def upsert(self, rows: DataFrame, progress: Progress | None = None) -> None:
         """Let each row take the place of all stored rows with its key; only `rows` are written.
 
-        A key may occur once in `rows`. Where the boolean column named by `deleted` is true, the
-        key is removed instead.
+        A key may occur once in `rows`. Where `DELETED` is true, the key is removed instead.
         """
         if not self.key:
             raise ValueError(f"{self.path} has no key to upsert by")
+        if DELETED not in rows.columns:
+            rows = rows.withColumn(DELETED, F.lit(False))
+        if not self.exists:
+            self.replace(rows.where(~F.col(DELETED)).drop(DELETED), progress)
+            return
         if len(self._state.changes) >= MAX_PENDING_CHANGES:
             self.compact()
-        schema = self._aligned(rows.drop(deleted) if deleted else rows).schema
-        changes = rows.select(
-            *schema.names,
-            (F.col(deleted) if deleted else F.lit(False)).alias("_deleted"),
-            F.lit(self._state.number + 1).cast("bigint").alias("_commit"),
-        )
-        pending = [*self._state.changes, self._write(changes, "changes")]
-        self._commit(schema, self._state.rows, pending, progress)
+        number = F.lit(self._state.number + 1).cast("bigint")
+        name = self._write(self._checked(rows).withColumn("_commit", number), "changes")
+        self._commit(name, progress, changes=[*self._state.changes, name])
 
     def compact(self) -> None:
-        """Rewrite the table as one folder of plain Parquet; rows and progress stay the same."""
-        self.replace(self.read(), self.progress)
+        """Rewrite the table as one folder of plain Parquet, which changes nothing for its users."""
+        name = self._write(self.read(), "rows")
+        self._commit(self._state.last_written, None, rows=[name], changes=[])
 
     def unused_folders(self) -> list[str]:
         """Subfolders of superseded or unfinished writes. Ask while no job is writing."""
-        used = {*self._state.rows, *self._state.changes}
+        used = {*self._state.rows, *self._state.changes, self._state.last_written}
         names = Folder(self.spark, self.path).names("{rows,changes}-*")
         return [posixpath.join(self.path, name) for name in names if name not in used]
 
-    def _schema(self) -> StructType:
-        return StructType.fromJson(self._state.schema)
-
-    def _aligned(self, rows: DataFrame) -> DataFrame:
-        if not self.exists:
-            return rows
-        stored = {column.name: column.dataType.simpleString() for column in self._schema()}
-        if dict(rows.dtypes) != stored:
-            raise ValueError(f"{self.path} holds {stored}, not {dict(rows.dtypes)}")
-        return rows.select(*stored)
-
-    def _scan(self, names: Sequence[str], schema: StructType) -> DataFrame:
+    def _checked(self, rows: DataFrame) -> DataFrame:
+        columns = StructType.fromJson(self._state.schema)
+        stored = {column.name: column.dataType.simpleString() for column in columns}
+        given = {name: kind for name, kind in rows.dtypes if name != DELETED}
+        if given != stored:
+            raise ValueError(f"{self.path} holds {stored}, not {given}")
+        return rows
+
+    def _scan(self, names: Sequence[str], *extra_columns: tuple[str, str]) -> DataFrame:
+        schema = StructType.fromJson(self._state.schema)
+        for column in extra_columns:
+            schema.add(*column)
         paths = [posixpath.join(self.path, name) for name in names]
         return self.spark.read.schema(schema).parquet(*paths)
 
@@ -154,10 +162,14 @@ class Table:
         rows.write.parquet(posixpath.join(self.path, name))
         return name
 
-    def _commit(
-        self, schema: StructType, rows: list[str], changes: list[str], progress: Progress | None
-    ) -> None:
-        number = self._state.number + 1
-        state = _Commit(number, schema.jsonValue(), self.key, rows, changes, dict(progress or {}))
-        self._commits.publish_text(f"{number:010d}.json", json.dumps(asdict(state)))
+    def _commit(self, last_written: str, progress: Progress | None, **changed: object) -> None:
+        state = dataclasses.replace(
+            self._state,
+            number=self._state.number + 1,
+            key=self.key,
+            last_written=last_written,
+            progress=dict(self.progress if progress is None else progress),
+            **changed,
+        )
+        self._commits.publish_text(f"{state.number:010d}.json", json.dumps(vars(state)))
         self._state = state

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from tallyworks.installments.terms import CONTRACT
 from tallyworks.operators.increments import range_of
 from tallyworks.sources.inputs import stream_input
-from tallyworks.sources.tables import Table
-from tallyworks.sources.workspace import cached
+from tallyworks.sources.tables import DELETED, Table
 from tallyworks.streaming.runner import FILES_PER_BATCH, Batch, StreamJob
 
 SAME_BOOKING = [*CONTRACT, "payment"]
@@ -43,23 +42,23 @@ def stream_double_booking_alerts(
 
 
 def _apply(batch: Batch, bursts: Table, alerts: Table) -> None:
-    if not batch.is_new_to(bursts):
-        return
-    spans = _spans(batch.rows).withColumn("is_stored", F.lit(False))
-    if bursts.exists:
-        earliest, latest = range_of(batch.rows, "booked_at")
-        nearby = (
-            bursts.read()
-            .where(F.col("last_booked_at") >= earliest - _gap())
-            .where(F.col("first_booked_at") <= latest + _gap())
-            .join(spans, SAME_BOOKING, "semi")
-        )
-        spans = spans.unionByName(nearby.withColumn("is_stored", F.lit(True)))
-    # The changes follow from `bursts`, so that table moves last and a replay finds the same ones.
-    with cached(_merged(spans)) as changes:
-        if batch.is_new_to(alerts):
-            alerts.upsert(changes.where("n_rows > 1"), batch.progress, deleted="absorbed")
-        bursts.upsert(changes, batch.progress, deleted="absorbed")
+    if batch.is_new_to(bursts):
+        spans = _spans(batch.rows).withColumn("is_stored", F.lit(False))
+        if bursts.exists:
+            nearby = _within_reach(bursts.read(), batch.rows)
+            spans = spans.unionByName(nearby.withColumn("is_stored", F.lit(True)))
+        bursts.upsert(_merged(spans), batch.progress)
+    if batch.is_new_to(alerts):
+        alerts.upsert(bursts.last_written().where("n_rows > 1"), batch.progress)
+
+
+def _within_reach(stored: DataFrame, bookings: DataFrame) -> DataFrame:
+    earliest, latest = range_of(bookings, "booked_at")
+    return (
+        stored.where(F.col("last_booked_at") >= earliest - _gap())
+        .where(F.col("first_booked_at") <= latest + _gap())
+        .join(bookings.select(SAME_BOOKING).distinct(), SAME_BOOKING, "semi")
+    )
 
 
 def _gap() -> Column:
@@ -81,7 +80,7 @@ def _spans(bookings: DataFrame) -> DataFrame:
 
 
 def _merged(spans: DataFrame) -> DataFrame:
-    """The bursts that contain new spans, and as `absorbed` the stored ones they start ahead of."""
+    """The bursts that contain new spans, and as deletions the stored ones that they absorb."""
     first = F.col("first_booked_at")
     in_order = Window.partitionBy(*SAME_BOOKING).orderBy(first, "is_stored")
     reach = F.max("last_booked_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
@@ -97,5 +96,5 @@ def _merged(spans: DataFrame) -> DataFrame:
             }
         )
         .where("NOT unchanged AND (is_stored OR NOT absorbed)")
-        .select(*BURST, "last_booked_at", "n_rows", "absorbed")
+        .select(*BURST, "last_booked_at", "n_rows", F.col("absorbed").alias(DELETED))
     )

@@ -33,7 +33,7 @@ def stream_first_payment_match(
     )
     payments = (
         stream_input(spark, data_dir, "payments", files_per_batch)
-        .select(*CONTRACT, "date_payment", "payment")
+        .select(*CONTRACT, "date_payment", F.col("payment").cast("bigint"))
         .dropna()
         .where("payment > 0")
     )
@@ -45,23 +45,19 @@ def stream_first_payment_match(
 
 
 def _apply(batch: Batch, matches: Table, early: Table) -> None:
+    # Both writes follow from `matches`, so that table moves last and a replay finds the same rows.
     if not batch.is_new_to(matches):
         return
-    # One row per contract, and one per contract and day of payment, whatever the batch holds.
-    reduced = batch.rows.groupBy(*CONTRACT, "date_purch", "inst", "date_payment").agg(
-        F.sum("payment").alias("amount")
-    )
-    with cached(reduced) as events:
-        days = events.where("date_purch IS NULL").drop("date_purch", "inst")
-        announced = _opened(events.where("date_purch IS NOT NULL"))
-        stored = matches.read_or_empty(announced).drop("status")
-        new = announced.join(stored, CONTRACT, "anti")
+    announced = _opened(batch.rows.where("date_purch IS NOT NULL"))
+    stored = matches.read_or_empty(announced).drop("status")
+    with cached(announced.join(stored, CONTRACT, "anti")) as new:
+        payments = batch.rows.where("date_purch IS NULL").drop("date_purch", "inst")
+        waited = early.read_or_empty(payments).join(new, CONTRACT, "semi")
         known = stored.withColumn("is_new", F.lit(False)).union(new.withColumn("is_new", F.lit(True)))
-
-        waited = early.read_or_empty(days).join(new, CONTRACT, "semi")
-        if batch.is_new_to(early):
-            early.append(days.join(known, CONTRACT, "anti"), batch.progress)
-        matches.upsert(_credited(known, days.union(waited)), batch.progress)
+        with cached(_gains(known, payments.unionByName(waited))) as gains:
+            if batch.is_new_to(early):
+                early.append(gains.where("is_new IS NULL").select(payments.columns), batch.progress)
+            matches.upsert(_credited(gains.where("is_new IS NOT NULL")), batch.progress)
 
 
 def _opened(contracts: DataFrame) -> DataFrame:
@@ -71,28 +67,33 @@ def _opened(contracts: DataFrame) -> DataFrame:
         "inst",
         F.lit(None).cast("date").alias("first_payment_date"),
         F.lit(0).cast("bigint").alias("paid"),
-    )
+    ).distinct()
 
 
-def _credited(contracts: DataFrame, days: DataFrame) -> DataFrame:
-    """The contracts that are new or gain a payment, with these payments added."""
-    in_time = F.abs(F.datediff("date_payment", "date_purch")) <= GRACE_DAYS
-    paid = F.col("paid") + F.zeroifnull("gained")
-    status = F.when(paid >= F.col("inst"), "paid").when(paid == 0, "unpaid").otherwise("partial")
+def _gains(contracts: DataFrame, payments: DataFrame) -> DataFrame:
+    """A row per contract that is new or is paid in time, and per unknown contract and day."""
+    is_unknown, day = F.col("is_new").isNull(), F.col("date_payment")
+    counts = is_unknown | (F.abs(F.datediff(day, "date_purch")) <= GRACE_DAYS)
+    days = payments.groupBy(*CONTRACT, day).agg(F.sum("payment").alias("payment"))
     return (
-        contracts.join(days, CONTRACT, "left")
-        .groupBy(*contracts.columns)
+        contracts.join(days, CONTRACT, "full")
+        .groupBy(*contracts.columns, F.when(is_unknown, day).alias("date_payment"))
         .agg(
-            F.min(F.when(in_time, F.col("date_payment"))).alias("earliest"),
-            F.sum(F.when(in_time, F.col("amount"))).alias("gained"),
-        )
-        .where("is_new OR gained IS NOT NULL")
-        .select(
-            *CONTRACT,
-            "date_purch",
-            "inst",
-            F.least("first_payment_date", "earliest").alias("first_payment_date"),
-            paid.alias("paid"),
-            status.alias("status"),
+            F.min(F.when(counts, day)).alias("earliest"),
+            F.sum(F.when(counts, F.col("payment"))).alias("payment"),
         )
+        .where("is_new OR payment IS NOT NULL")
+    )
+
+
+def _credited(gains: DataFrame) -> DataFrame:
+    paid = F.col("paid") + F.zeroifnull("payment")
+    status = F.when(paid >= F.col("inst"), "paid").when(paid == 0, "unpaid").otherwise("partial")
+    return gains.select(
+        *CONTRACT,
+        "date_purch",
+        "inst",
+        F.least("first_payment_date", "earliest").alias("first_payment_date"),
+        paid.alias("paid"),
+        status.alias("status"),
     )

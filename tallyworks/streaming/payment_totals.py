@@ -75,18 +75,21 @@ def stream_daily_collections(
                 fresh = join_null_safe(fresh, earlier, fresh.columns, "anti")
             counted.append(fresh, batch.progress)
         if batch.is_new_to(totals):
-            days = _daily_totals(counted.last_appended())
-            totals.upsert(add_totals(days, totals.read_or_empty(days), MERCHANT_DAY), batch.progress)
+            new = _as_totals(counted.last_written())
+            totals.upsert(add_totals(new, totals.read_or_empty(new), MERCHANT_DAY), batch.progress)
 
     job.run(dated_amounts(stream_input(spark, data_dir, "payments", files_per_batch)), apply)
     return totals.read()
 
 
-def _daily_totals(payments: DataFrame) -> DataFrame:
+def _as_totals(payments: DataFrame) -> DataFrame:
+    """Each payment as the totals of a day with only it."""
     amount, zero = F.col("payment").cast("bigint"), F.lit(0)
-    return payments.groupBy(*MERCHANT_DAY).agg(
-        F.count("*").alias("n_payments"),
-        F.sum(F.greatest(amount, zero)).alias("received"),
-        F.sum(F.greatest(-amount, zero)).alias("refunded"),
-        F.count_if(F.col("booked_at").cast("date") > F.col("date_payment")).alias("n_late"),
+    is_late = F.col("booked_at").cast("date") > F.col("date_payment")
+    return payments.select(
+        *MERCHANT_DAY,
+        F.lit(1).cast("bigint").alias("n_payments"),
+        F.greatest(amount, zero).alias("received"),
+        F.greatest(-amount, zero).alias("refunded"),
+        is_late.cast("bigint").alias("n_late"),
     )

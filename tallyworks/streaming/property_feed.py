@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyworks.operators.groups import join_null_safe
 from tallyworks.properties import cleaning
 from tallyworks.sources.inputs import stream_input
-from tallyworks.sources.tables import Table
+from tallyworks.sources.tables import DELETED, Table
 from tallyworks.sources.workspace import cached
 from tallyworks.streaming.runner import FILES_PER_BATCH, Batch, StreamJob
 
@@ -51,13 +51,13 @@ def _apply(batch: Batch, received: Table, cleaned: Table) -> None:
     if not cleaned.exists:
         cleaned.replace(_clean(received.read()), batch.progress)
     elif batch.is_new_to(cleaned):
-        parcels = received.last_appended().select("parcel_id").distinct()
+        parcels = received.last_written().select("parcel_id").distinct()
         sales, stored = (
             join_null_safe(table.read(), parcels, ["parcel_id"], "semi")
             for table in (received, cleaned)
         )
         with cached(sales):
-            cleaned.upsert(_differences(_clean(sales), stored), batch.progress, deleted="gone")
+            cleaned.upsert(_differences(_clean(sales), stored), batch.progress)
 
 
 def _clean(sales: DataFrame) -> DataFrame:
@@ -76,5 +76,5 @@ def _differences(wanted: DataFrame, stored: DataFrame) -> DataFrame:
         wanted.select("unique_id", values.alias("wanted"))
         .join(stored.select("unique_id", values.alias("stored")), "unique_id", "full")
         .where("wanted IS DISTINCT FROM stored")
-        .select("unique_id", "wanted.*", F.col("wanted").isNull().alias("gone"))
+        .select("unique_id", "wanted.*", F.col("wanted").isNull().alias(DELETED))
     )

@@ -57,10 +57,15 @@ class StreamJob:
             query.stop()
 
     def keep_aggregate(self, totals: DataFrame, name: str, key: Sequence[str]) -> DataFrame:
-        """Run a streaming aggregation into a table, and return that.
-
-        Each batch holds the full new totals of the keys that it changed, so a replay is harmless.
-        """
+        """Upsert the changed rows of a streaming aggregation into a table, and return that."""
         table = self.table(name, key)
-        self.run(totals, lambda batch: table.upsert(batch.rows, batch.progress), mode="update")
+
+        def apply(batch: Batch) -> None:
+            if batch.is_new_to(table):
+                table.upsert(batch.rows, batch.progress)
+            else:
+                # Spark saves a batch's state only as its rows are computed.
+                batch.rows.write.format("noop").mode("append").save()
+
+        self.run(totals, apply, mode="update")
         return table.read()

@@ -1,16 +1,21 @@
 """Building input tables, running SQL over them and comparing results."""
 
+import itertools
 import math
 import uuid
 from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tallyworks.catalog import sql_statements
+from tallyworks.sources.files import Folder
 from tallyworks.sources.schemas import SCHEMAS
 
 SQL = sql_statements()
@@ -104,3 +109,39 @@ def settings(spark, values):
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def edit_distance(left, right):
+    """The fewest insertions, deletions and replacements of code points between two texts."""
+    costs = list(range(len(right) + 1))
+    for row, letter in enumerate(left, 1):
+        above, costs = costs, [row]
+        for at, other in enumerate(right):
+            costs.append(min(above[at] + (letter != other), above[at + 1] + 1, costs[at] + 1))
+    return costs[-1]
+
+
+class Stop(Exception):
+    """Stands for the application being killed."""
+
+
+@contextmanager
+def stopping_at_commit(number, published=False):
+    """Expect the block to be stopped at its n-th commit: just before it is published, or after."""
+    publish, commits = Folder.publish_text, itertools.count(1)
+
+    def publish_or_stop(folder, name, text):
+        stops = next(commits) >= number
+        if published or not stops:
+            publish(folder, name, text)
+        if stops:
+            raise Stop("stopped on purpose")
+
+    with mock.patch.object(Folder, "publish_text", publish_or_stop):
+        with pytest.raises((Stop, StreamingQueryException), match="stopped on purpose"):
+            yield
+
+
+def commits_in(folder):
+    """The commit files of all tables below a folder."""
+    return {str(path.relative_to(folder)) for path in Path(folder).glob("**/_commits/*.json")}
