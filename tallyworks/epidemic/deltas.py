@@ -48,7 +48,7 @@ def counter_deltas(vaccinations: DataFrame, counter_name: str) -> DataFrame:
     firsts = with_previous(
         distinct.drop("n_copies"),
         keys=["location"],
-        stretch=F.struct("date", magnitude_band(reading)),
+        stretch=F.struct("date", magnitude_band(reading, per_doubling=4)),
         order=["date", "reading", "continent"],
         value="reading",
         name="previous",

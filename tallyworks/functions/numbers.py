@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 # An optional sign and 1-15 digits, with spaces around them. `$` would let a line break through.
 COUNTER_PATTERN = r"\A *[+-]?[0-9]{1,15} *\z"
 
-BANDS_PER_DOUBLING = 64
-
 
 def counter(name: str) -> Column:
     """A text counter as a bigint; null for anything else, such as `n/a`, `1,204` or `1204.0`."""
@@ -46,9 +44,9 @@ def single_bit(place: Column) -> Column:
     return F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
 
 
-def magnitude_band(value: Column) -> Column:
-    """The number of a band about 1% wide on a logarithmic scale; greater values never get less.
+def magnitude_band(value: Column, per_doubling: int) -> Column:
+    """The number of the value's band on a logarithmic scale; a greater value never gets less.
 
-    It cuts a sorted run of numbers into short stretches without a look at the data first.
+    It cuts a sorted run of numbers into a bounded number of stretches without a look at the data.
     """
-    return F.floor(F.signum(value) * F.log2(F.abs(value) + 1) * BANDS_PER_DOUBLING)
+    return F.floor(F.signum(value) * F.log2(F.abs(value) + 1) * per_doubling)

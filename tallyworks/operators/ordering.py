@@ -80,7 +80,7 @@ def aggregate_with_median(
     """
     sums = [column for column in counts.columns if column not in {*keys, value}]
     band = [*keys, "_band"]
-    banded = counts.withColumn("_band", magnitude_band(F.col(value)))
+    banded = counts.withColumn("_band", magnitude_band(F.col(value), per_doubling=64))
 
     group = Window.partitionBy(*keys)
     through = F.sum(weight).over(group.orderBy("_band"))

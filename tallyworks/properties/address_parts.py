@@ -51,24 +51,32 @@ def _either_form(words: Mapping[str, str]) -> str:
 
 _TYPE, _DIRECTION, _TITLE = map(_either_form, (STREET_TYPES, DIRECTIONS, TITLES))
 _NUMBER = r"\d+[A-Z]?(?:-\d+| \d/\d)?"
-# Quoted and bracketed remarks, a leading "care of" name, periods and all kinds of white space.
-_NOISE = r'(?:^\s*C/O\b\D*+(?=\d)|"[^"]*+"|\([^()]*+\)|[.\s\u00A0])++'
-_UNIT = r"(?:^|[ ,])(?:(?:UNIT|APT|APARTMENT|SUITE|STE) ?#?|#) ?([A-Z]?-?\d[\w-]*|(?<=[ #])[A-Z](?=,|$))"
-_STATE = r"(?:,|(?<=[A-Z]) (?!(?:{})\b))([A-Z]{{2}})(?: \d{{5}}(?:-\d{{4}})?)?$".format(
-    f"{_TYPE}|{_DIRECTION}"
+# In "7 WEST AVE", the word for a direction is the street's name.
+_NO_TYPE_NEXT = rf"(?!(?:{_TYPE})$)"
+# A leading "care of" name, quoted and bracketed remarks, periods and all kinds of white space.
+_NOISE = r'(?:^\s*C/O\b\D*+(?=\d)|"[^"]*+"|\([^()]*+\)|[.\h\v])++'
+_ADDRESSEE = r"^[^\d,]*+,(?=\d+[A-Z]? )"
+_UNIT = (
+    r"(?:^|[ ,])(?:(?:UNIT|APT|APARTMENT|SUITE|STE) ?#?|#) ?"
+    r"([A-Z]?-?\d[\w-]*|(?<=[ #])[A-Z](?=,|$))"
 )
+# Two letters and perhaps a postal code. Without a comma, they must not be part of the street.
+_STATE = rf"(?:,[A-Z]{{2}}| [A-Z]{{2}}\b(?<! (?:{_TYPE}|{_DIRECTION})))(?:[ ,]\d{{5}}(?:-\d{{4}})?)?$"
 # The street ends with the first street type that follows a word of its name.
 _STREET_THEN_CITY = (
-    rf"^((?:{_NUMBER} )?+(?:(?:{_DIRECTION}) )?+[^,]+? (?:{_TYPE})(?: (?:{_TYPE}|{_DIRECTION})$)?+)"
-    r"(?: ([^,]+))?$"
+    rf"^((?:{_NUMBER} )?+(?:(?:{_DIRECTION}) )?.+? (?:{_TYPE})(?: (?:{_TYPE}|{_DIRECTION})$)?+)"
+    r"(?: (.+))?$"
+)
+_STREET = (
+    rf"^(?:({_NUMBER}) )?(?:({_DIRECTION}) {_NO_TYPE_NEXT})?(?:({_TITLE}) {_NO_TYPE_NEXT})?"
+    rf"(.*?)(?: ({_TYPE})(?: ({_DIRECTION}))?)?$"
 )
-_STREET = rf"^(?:({_NUMBER}) )?(?:({_DIRECTION}) (?!(?:{_TYPE})$))?(?:({_TITLE}) )?(.*?)(?: ({_TYPE}))?$"
 
 
 def parse_addresses(sales: DataFrame) -> DataFrame:
     """The parts of each non-null address, read without a look at any other record.
 
-    Each step takes a part off the end of the working `text`, until only the street is left.
+    Each step takes a part out of the working `text`, until only the street is left.
     """
     roles = [F.col("property_address").alias("property"), F.col("owner_address").alias("owner")]
     return (
@@ -77,6 +85,7 @@ def parse_addresses(sales: DataFrame) -> DataFrame:
         .withColumn("text", _close_commas(F.regexp_replace(F.upper("raw_address"), _NOISE, " ")))
         .transform(_take_state)
         .transform(_take_unit)
+        .withColumn("text", F.regexp_replace("text", _ADDRESSEE, ""))
         .transform(_take_city)
         .transform(_take_street)
     )
@@ -122,14 +131,15 @@ def _take_city(rows: DataFrame) -> DataFrame:
 
 
 def _take_street(rows: DataFrame) -> DataFrame:
-    parts = F.split(F.regexp_replace("text", _STREET, "$1,$2,$3,$4,$5"), ",")
-    number, direction, title, name, kind = (null_if_empty(F.get("parts", at)) for at in range(5))
+    parts = F.split(F.regexp_replace("text", _STREET, "$1,$2,$3,$4,$5,$6"), ",")
+    number, before, title, name, kind, after = (null_if_empty(F.get("parts", at)) for at in range(6))
     columns = {
         "house_number": number,
-        "direction": _abbreviate(direction, DIRECTIONS),
+        "direction": _abbreviate(before, DIRECTIONS),
         "title": _abbreviate(title, TITLES),
         "name": name,
         "street_type": _abbreviate(kind, STREET_TYPES),
+        "quadrant": _abbreviate(after, DIRECTIONS),
     }
     return rows.withColumn("parts", parts).withColumns(columns).drop("parts", "text")
 

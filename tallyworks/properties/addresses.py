@@ -98,7 +98,7 @@ def _agree_on_parcel(rows: DataFrame) -> DataFrame:
 
 
 def _street() -> Column:
-    return _joined(" ", "direction", "title", "name", "street_type")
+    return _joined(" ", "direction", "title", "name", "street_type", "quadrant")
 
 
 def _joined(separator: str, *parts: Column | str) -> Column:

@@ -11,16 +11,25 @@ from tests.support import write_inputs
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
+def event_log_dir(tmp_path_factory):
+    return tmp_path_factory.mktemp("events")
+
+
+@pytest.fixture(scope="session")
+def spark(tmp_path_factory, event_log_dir):
     session = build_session(
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
-            "spark.sql.shuffle.partitions": "8",
+            "spark.sql.shuffle.partitions": "4",
             # A zone with daylight saving, far from UTC: no result may depend on it.
             "spark.sql.session.timeZone": "America/Sao_Paulo",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.ui.showConsoleProgress": "false",
+            "spark.eventLog.enabled": "true",
+            "spark.eventLog.dir": str(event_log_dir),
+            "spark.eventLog.compress": "false",
+            "spark.eventLog.rolling.enabled": "false",
         }
     )
     session.sparkContext.setLogLevel("OFF")
