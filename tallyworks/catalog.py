@@ -70,4 +70,4 @@ def sql_statements() -> dict[str, str]:
         name: resources.files(inspect.getmodule(job).__package__) / "sql" / f"{name}.sql"
         for name, job in jobs().items()
     }
-    return {name: file.read_text(encoding="utf-8") for name, file in files.items() if file.is_file()}
+    return {name: file.read_text("utf-8") for name, file in files.items() if file.is_file()}

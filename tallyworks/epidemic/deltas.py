@@ -27,7 +27,7 @@ DELTA_LOCATIONS = ("china", "united states", "ukraine", "poland")
 
 
 def country_readings(vaccinations: DataFrame, counter_name: str) -> DataFrame:
-    """`continent`, `location`, `date` and `reading` of the country rows where a counter is legible."""
+    """Place, date and `reading` of the country rows where a counter is legible."""
     return (
         countries(vaccinations)
         .where(F.col(counter_name).isNotNull())
@@ -63,7 +63,7 @@ def counter_deltas(vaccinations: DataFrame, counter_name: str) -> DataFrame:
 
 
 def deltas_for_locations(deltas: Mapping[str, DataFrame], locations: Iterable[str]) -> DataFrame:
-    """The `counter_deltas` of each counter in one sorted list, for `locations` in any letter case."""
+    """All counters' `counter_deltas` in one sorted list, for `locations` in any letter case."""
     stacked = [
         rows.select(
             F.lit(name).alias("counter"),

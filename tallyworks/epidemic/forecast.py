@@ -24,11 +24,12 @@ MAX_DAILY_GROWTH = 0.2
 
 
 def case_forecast(cases: DataFrame) -> DataFrame:
-    """Each country's `forecast` for the seven latest days, from the 28 before, next to the `actual`.
+    """Each country's seven latest days: the `actual`, and the `forecast` from the 28 before.
 
     A day's value is its greatest `new_cases`, at least 0, and a country needs 14 of the 28. The
-    logarithm of its cases is modelled as a straight line plus an effect per weekday. The line favors
-    recent days and discounts outliers. All fits are window aggregates over a country's 35 rows.
+    logarithm of its cases is modelled as a straight line plus an effect per weekday. The line
+    favors recent days and discounts outliers. All fits are window aggregates over a country's 35
+    rows.
     """
     reported = countries(cases).where(F.col("new_cases").isNotNull())
     # Day 0 is the last that the forecast may see, and days 1 to 7 are forecast.
@@ -51,8 +52,8 @@ def case_forecast(cases: DataFrame) -> DataFrame:
     return (
         days.withColumn("seen", F.when(day <= 0, F.log1p("actual")))
         .withColumn("typical", _middle(F.sort_array(F.collect_list(seen).over(around))))
-        .withColumn("unusual", seen - F.col("typical"))
-        .withColumn("weekday_effect", WEEKDAY_TRUST * F.zeroifnull(F.median("unusual").over(weekday)))
+        .withColumn("usual_offset", F.median(seen - F.col("typical")).over(weekday))
+        .withColumn("weekday_effect", WEEKDAY_TRUST * F.zeroifnull("usual_offset"))
         .withColumn("weight", weight)
         .withColumns({"forecast": forecast, "n_seen": F.count(seen).over(country)})
         .where((day > 0) & (F.col("n_seen") >= MIN_HISTORY_DAYS))
@@ -61,6 +62,7 @@ def case_forecast(cases: DataFrame) -> DataFrame:
 
 
 def _middle(ascending: Column) -> Column:
+    """The median of a short array; Spark's own `median` doesn't take a sliding frame."""
     return F.get(ascending, F.floor(F.array_size(ascending) / 2).cast("int"))
 
 

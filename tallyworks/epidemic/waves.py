@@ -25,7 +25,7 @@ def epidemic_waves(
     Waves run from trough to trough of the smoothed curve and cover all reported days, so their
     cases add up to the country's. `peak_cases` is the smoothed daily figure on `peak_date`.
     `ongoing` marks a last wave that hasn't receded yet. A country is a location in any letter case,
-    shown in its commonest spelling; one that never had a case has no waves.
+    and one that never had a case has no waves.
 
     A day counts once, with its greatest figures, so a country's curve is bounded by the calendar.
     """
@@ -33,33 +33,27 @@ def epidemic_waves(
         _smoothed_days(cases)
         .groupBy("country")
         .agg(
-            F.mode("location", deterministic=True).alias("location"),
+            # Lower case sorts last, so this prefers `Poland` to `POLAND`.
+            F.max("location").alias("location"),
             F.sort_array(F.collect_list(F.struct("day", "level", "cases", "deaths"))).alias("days"),
             F.max("cases").alias("most_cases"),
         )
         .where("most_cases > 0")
         .withColumn("turns", _follow_swings(F.col("days"), factor, min_swing))
     )
-    day = F.date_from_unix_date("day")
-    wave = F.array_size(F.filter("turns.troughs", lambda trough: trough <= F.col("day"))) + 1
-    is_last = F.col("wave") > F.array_size("turns.troughs")
-    peak = F.max(F.struct("level", (-F.col("day")).alias("negated_day")))
-    return (
-        curves.select("country", "location", "turns", F.inline("days"))
-        .withColumn("wave", wave)
-        .groupBy("country", "location", "wave")
-        .agg(
-            F.min(day).alias("start_date"),
-            F.date_from_unix_date(-peak["negated_day"]).alias("peak_date"),
-            F.max(day).alias("end_date"),
-            peak["level"].alias("peak_cases"),
-            F.sum("cases").alias("cases"),
-            F.sum("deaths").alias("deaths"),
-            percentage(F.sum("deaths"), F.sum("cases")).alias("death_pct"),
-            F.bool_or(is_last & F.col("turns.rising")).alias("ongoing"),
-        )
-        .drop("country")
+    starts = F.transform("turns.troughs", lambda day: F.array_position("days.day", day).cast("int"))
+    stretches = F.zip_with(
+        F.array_prepend(starts, 1),
+        F.array_append(starts, F.array_size("days") + 1),
+        lambda start, end: F.slice("days", start, end - start),
+    )
+    is_last = F.col("earlier") == F.array_size("turns.troughs")
+    waves = (
+        curves.select("country", "location", "turns", F.posexplode(stretches))
+        .withColumnsRenamed({"pos": "earlier", "col": "days"})
+        .withColumns({"wave": F.col("earlier") + 1, "ongoing": is_last & F.col("turns.rising")})
     )
+    return _summarize(waves.select("country", "location", "wave", "ongoing", F.inline("days")))
 
 
 def _smoothed_days(cases: DataFrame) -> DataFrame:
@@ -94,13 +88,35 @@ def _follow_swings(days: Column, factor: float, min_swing: float) -> Column:
         return (high >= factor * low) & (high - low >= min_swing)
 
     def step(last: Column, today: Column) -> Column:
+        def moved(rising: Column | bool, troughs: Column = last.troughs) -> Column:
+            return state(F.lit(rising), today.level, today.day, troughs)
+
         goes_on = F.when(last.rising, today.level > last.level).otherwise(today.level <= last.level)
-        has_fallen = last.rising & swings(last.level, today.level)
-        has_risen = ~last.rising & swings(today.level, last.level)
-        troughs = F.when(has_risen, F.array_append(last.troughs, last.day)).otherwise(last.troughs)
-        rising = has_risen | (last.rising & ~has_fallen)
-        moved = state(rising, today.level, today.day, troughs)
-        return F.when(goes_on | has_fallen | has_risen, moved).otherwise(last)
+        with_trough = F.array_append(last.troughs, last.day)
+        return (
+            F.when(goes_on, moved(last.rising))
+            .when(last.rising & swings(last.level, today.level), moved(False))
+            .when(~last.rising & swings(today.level, last.level), moved(True, with_trough))
+            .otherwise(last)
+        )
 
     start = state(F.lit(True), F.lit(0.0), F.lit(0), F.array().cast("array<int>"))
     return F.aggregate(days, start, step)
+
+
+def _summarize(days: DataFrame) -> DataFrame:
+    day = F.date_from_unix_date("day")
+    figures = {
+        "start_date": F.min(day),
+        "peak_date": F.max_by(day, F.struct("level", -F.col("day"))),
+        "end_date": F.max(day),
+        "peak_cases": F.max("level"),
+        "cases": F.sum("cases"),
+        "deaths": F.sum("deaths"),
+        "death_pct": percentage(F.sum("deaths"), F.sum("cases")),
+    }
+    return (
+        days.groupBy("country", "location", "wave", "ongoing")
+        .agg(*(figure.alias(name) for name, figure in figures.items()))
+        .select("location", "wave", *figures, "ongoing")
+    )

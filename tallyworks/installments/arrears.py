@@ -25,8 +25,8 @@ SERIOUSLY_BEHIND = 3
 def payment_histories(plans: DataFrame, payments: DataFrame) -> DataFrame:
     """The usable contracts with their `first_month` and the `history` that `paid_through` reads.
 
-    The history has an entry per calendar year with payments, however many these are: the month index
-    of its `january`, and twelve `totals`, the payments of that year up to each month's end.
+    The history has an entry per calendar year with payments, however many these are: the month
+    index of its `january`, and twelve `totals`, the payments of that year up to each month's end.
     """
     month, place = F.col("month"), F.pmod(F.col("month"), F.lit(12))
     totals = F.array(*(F.expr(f"sum(if(place <= {through}, payment, 0))") for through in range(12)))

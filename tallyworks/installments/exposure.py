@@ -89,5 +89,5 @@ def collection_call_list(
 
 
 def approx_debt_quantiles(debts: DataFrame) -> DataFrame:
-    """Per merchant, the number of contracts in debt and the median and upper tail of these debts."""
+    """Per merchant, the number of contracts in debt, and the median and tail of these debts."""
     return approx_percentiles(debts.where("debt > 0"), ["merchant_id"], "debt", [50, 90, 99])

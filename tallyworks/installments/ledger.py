@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyworks.functions.dates import add_months_stepwise, dotted_date, month_index, month_start
@@ -10,6 +10,10 @@ from tallyworks.installments.payments import with_payments
 from tallyworks.installments.terms import CONTRACT, last_due_date, monthly_amount
 from tallyworks.operators.copies import collapse_copies, repeat_rows
 
+# A contract's month is lane 0. Further copies of its payments go in other lanes, so that a flood of
+# them doesn't end up in one task.
+LANE = [*CONTRACT, "month", "lane"]
+
 
 def contract_horizon(plans: DataFrame, payments: DataFrame) -> DataFrame:
     """The dates that each contract's ledger must cover.
@@ -27,8 +31,8 @@ def contract_horizon(plans: DataFrame, payments: DataFrame) -> DataFrame:
 
 
 def ledger_spans(plans: DataFrame, payments: DataFrame) -> DataFrame:
-    """`contract_horizon` of the contracts with a schedule, and its `first_month` and `last_month`."""
-    return _with_schedule_months(contract_horizon(plans, payments).where("begin_date <= horizon"))
+    """`contract_horizon` of the contracts that have a schedule, with its first and last month."""
+    return _with_month_range(contract_horizon(plans, payments).where("begin_date <= horizon"))
 
 
 def installment_schedule(plans: DataFrame, payments: DataFrame) -> DataFrame:
@@ -40,7 +44,7 @@ def installment_schedule(plans: DataFrame, payments: DataFrame) -> DataFrame:
     return _schedule_months(ledger_spans(plans, payments)).select(
         *CONTRACT,
         add_months_stepwise(F.col("begin_date"), steps).alias("schedule_date"),
-        "scheduled_amount",
+        F.col("amount").alias("scheduled_amount"),
     )
 
 
@@ -49,45 +53,31 @@ def payment_ledger(plans: DataFrame, payments: DataFrame) -> DataFrame:
 
     A month has a row per payment, repeats included, and shows its installment on the first. A month
     without payments has one row with no date. Payments outside the schedule are left out, although
-    the balance counts them.
+    the balance counts them; `ledger_omissions` lists those.
 
     Schedule and payments are interleaved by contract and month in one range shuffle, which serves
     for matching them and for the order of the result. Equal payments travel as one row, so even the
     busiest contract puts no more than a month's distinct days and amounts into a task.
     """
-    spans = ledger_spans(plans, payments)
-    entries = collapse_copies(
-        payments.where("merchant_id IS NOT NULL AND contract_number IS NOT NULL")
-        .where("date_payment IS NOT NULL")
-        .select(*CONTRACT, "date_payment", F.zeroifnull("payment").alias("payment"))
-    ).withColumn("month", month_index("date_payment"))
-    repeated = entries.where("n_copies > 1").join(spans, CONTRACT).where(_is_on_schedule())
-
-    # Further copies are known to be on the schedule, so they go in lanes of their own.
-    lane = [*CONTRACT, "month", "lane"]
-    events = (
-        _events(_schedule_months(spans), F.lit(0), F.lit(None).cast("date"), "scheduled_amount")
-        .union(_events(entries, F.lit(0)))
-        .union(_events(repeat_rows(repeated, F.col("n_copies") - 1), F.spark_partition_id() + 1))
-        .repartitionByRange(*lane)
-    )
-
-    # A month's schedule row has no payment date, and so comes first.
-    in_month = Window.partitionBy(*lane).orderBy("date_payment", "amount")
+    # A month's schedule row has no payment date, and so comes before its payments.
+    in_month = Window.partitionBy(*LANE).orderBy("date_payment", "amount")
+    so_far = in_month.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     is_schedule, amount = F.col("date_payment").isNull(), F.col("amount")
     installment = F.when(is_schedule, amount).otherwise(0)
-    after_schedule = F.first(is_schedule).over(in_month.rowsBetween(Window.unboundedPreceding, 0))
     is_unpaid = F.lead("date_payment").over(in_month).isNull()
+    is_matched = F.first(is_schedule).over(so_far) | (F.col("lane") > 0)
     first_day = month_start(F.col("month"))
     return (
-        events.withColumns(
+        _schedule_and_payments(ledger_spans(plans, payments), payments)
+        .repartitionByRange(*LANE)
+        .withColumns(
             {
-                "shown": F.when(is_schedule, is_unpaid).otherwise(after_schedule | (F.col("lane") > 0)),
+                "is_line": F.when(is_schedule, is_unpaid).otherwise(is_matched),
                 "handed_on": F.lag(installment, 1, 0).over(in_month),
             }
         )
-        .where("shown")
-        .orderBy(*lane, "date_payment", "amount")
+        .where("is_line")
+        .orderBy(*LANE, "date_payment", "amount")
         .select(
             *CONTRACT,
             F.year(first_day).alias("due_year"),
@@ -116,7 +106,7 @@ def ledger_omissions(plans: DataFrame, payments: DataFrame) -> DataFrame:
         payments.where("payment IS NOT NULL")
         .groupBy(*CONTRACT, month_index("date_payment").alias("month"))
         .agg(F.count("*").alias("n_payments"), F.sum("payment").alias("paid"))
-        .join(_with_schedule_months(contract_horizon(plans, payments)), CONTRACT)
+        .join(_with_month_range(contract_horizon(plans, payments)), CONTRACT)
         .withColumn("reason", reason)
         .where("reason IS NOT NULL")
         .groupBy(*CONTRACT, "reason")
@@ -124,21 +114,18 @@ def ledger_omissions(plans: DataFrame, payments: DataFrame) -> DataFrame:
     )
 
 
-def _with_schedule_months(horizons: DataFrame) -> DataFrame:
-    """Add the schedule's `first_month` and `last_month`; the first is null if there is no schedule.
+def _with_month_range(horizons: DataFrame) -> DataFrame:
+    """Add the schedule's `first_month`, which is null if there is no schedule, and `last_month`.
 
     The horizon's own month is on the schedule only if its schedule date isn't after the horizon.
     """
-    begin, horizon = F.col("begin_date"), F.col("horizon")
-    first, last = F.col("first_month"), F.col("last_month")
-    overshoots = add_months_stepwise(begin, last - first) > horizon
-    return horizons.withColumns(
-        {"first_month": F.when(begin <= horizon, month_index(begin)), "last_month": month_index(horizon)}
-    ).withColumn("last_month", last - overshoots.cast("int"))
-
-
-def _is_on_schedule() -> Column:
-    return F.col("month").between(F.col("first_month"), F.col("last_month"))
+    begin, horizon, last = F.col("begin_date"), F.col("horizon"), F.col("last_month")
+    overshoots = add_months_stepwise(begin, last - F.col("first_month")) > horizon
+    return (
+        horizons.withColumn("first_month", F.when(begin <= horizon, month_index(begin)))
+        .withColumn("last_month", month_index(horizon))
+        .withColumn("last_month", last - overshoots.cast("int"))
+    )
 
 
 def _schedule_months(spans: DataFrame) -> DataFrame:
@@ -146,12 +133,25 @@ def _schedule_months(spans: DataFrame) -> DataFrame:
     return (
         spans.withColumn("last_due_month", month_index("last_due"))
         .withColumn("month", F.explode(F.sequence("first_month", "last_month")))
-        .withColumn("scheduled_amount", F.when(after_term, 0).otherwise(F.col("monthly_amount")))
+        .withColumn("amount", F.when(after_term, 0).otherwise(F.col("monthly_amount")))
     )
 
 
-def _events(
-    rows: DataFrame, lane: Column, day: Column | str = "date_payment", amount: str = "payment"
-) -> DataFrame:
-    events = rows.select(*CONTRACT, "month", lane, day, F.col(amount).cast("bigint"))
-    return events.toDF(*CONTRACT, "month", "lane", "date_payment", "amount")
+def _schedule_and_payments(spans: DataFrame, payments: DataFrame) -> DataFrame:
+    """A row per schedule month and per dated payment: its `LANE`, `date_payment` and `amount`."""
+    dated = payments.select(
+        *CONTRACT,
+        month_index("date_payment").alias("month"),
+        "date_payment",
+        F.zeroifnull("payment").cast("bigint").alias("amount"),
+    ).where("merchant_id IS NOT NULL AND contract_number IS NOT NULL AND month IS NOT NULL")
+    distinct = collapse_copies(dated)
+    schedule = _schedule_months(spans).select(*CONTRACT, "month", "amount")
+    main_lane = distinct.drop("n_copies").unionByName(schedule, allowMissingColumns=True)
+
+    # The other lanes have no schedule row to go by, so their months are checked here.
+    repeated = distinct.join(spans, CONTRACT).where("month BETWEEN first_month AND last_month")
+    copies = repeat_rows(repeated.select(distinct.columns), F.col("n_copies") - 1)
+    return main_lane.withColumn("lane", F.lit(0)).unionByName(
+        copies.select(*dated.columns, (F.spark_partition_id() + 1).alias("lane"))
+    )

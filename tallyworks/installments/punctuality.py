@@ -51,12 +51,13 @@ def payment_allocation(plans: DataFrame, payments: DataFrame) -> DataFrame:
 
     # A day yields the installments that it settles, and the last day also those still open.
     last = F.when(F.col("next_day").isNull(), F.col("qu_inst")).otherwise(F.col("settled"))
+    numbers = F.when(F.col("first") <= last, F.sequence("first", last))
     return (
         terms.usable_contracts(plans)
         .join(days, CONTRACT, "left")
         .withColumn("first", installments_covered("best_before") + 1)
         .withColumn("settled", installments_covered("so_far"))
-        .withColumn("installment_no", F.explode(F.when(F.col("first") <= last, F.sequence("first", last))))
+        .withColumn("installment_no", F.explode(numbers))
         .select(
             *CONTRACT,
             number,
@@ -90,8 +91,9 @@ def missed_month_streaks(plans: DataFrame, payments: DataFrame, report_date: dat
             (before + 1 - after).alias("negated_length"), (before + 1).alias("start")
         ),
     )
+    periods = payment_periods(payments.where("payment > 0"))
     return (
-        with_payments(contracts, payment_periods(payments.where("payment > 0")), months=payment_months())
+        with_payments(contracts, periods, months=payment_months())
         .withColumn("paid", paid)
         .withColumns(
             {"n_missed": last - first + 1 - F.array_size("paid"), "gap": F.array_min(gaps)}

@@ -20,8 +20,8 @@ def monthly_collections_by_brand(
 ) -> DataFrame:
     """Scheduled and received money per brand and month, future installments included.
 
-    `shortfall_to_date` is the brand's running sum of scheduled minus received. Contracts with a null
-    or unknown phone form the null brand. Contracts that share a brand and their due months are
+    `shortfall_to_date` is the brand's running sum of scheduled minus received. Contracts with a
+    null or unknown phone form the null brand. Contracts that share a brand and their due months are
     summed before these months are expanded.
     """
     branded = terms.usable_contracts(plans).join(phones, "phone_id", "left")
@@ -34,9 +34,10 @@ def monthly_collections_by_brand(
         .agg(F.sum("inst").alias("scheduled"))
         .select("brand_id", F.explode(F.sequence("first", "last")).alias("month"), "scheduled")
     )
-    received = monthly_payments(payments).join(branded, CONTRACT).select("brand_id", "month", "paid")
+    received = monthly_payments(payments).join(branded, CONTRACT)
     months = (
-        scheduled.unionByName(received, allowMissingColumns=True)
+        received.select("brand_id", "month", "paid")
+        .unionByName(scheduled, allowMissingColumns=True)
         .groupBy("brand_id", "month")
         .agg(
             F.zeroifnull(F.sum("scheduled")).alias("scheduled"),

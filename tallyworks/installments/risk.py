@@ -34,8 +34,9 @@ def default_risk_scores(
     """The `risk` of default of each contract bought in a period, next to whether it `defaulted`.
 
     A logistic regression is fitted to the `payment_histories` bought before the period. It sees a
-    contract's terms, merchant and brand, and its payments up to the month after the purchase. If the
-    earlier contracts all ended alike, or there are none, every risk is their smoothed default rate.
+    contract's terms, merchant and brand, and its payments up to the month after the purchase. If
+    the earlier contracts all ended alike, or there are none, every risk is their smoothed default
+    rate.
     """
     first_day, last_day = map(day_literal, purchases)
     bought = histories.where(F.col("date_purch") <= last_day)
@@ -57,7 +58,7 @@ def default_risk_scores(
 
 
 def _describe(histories: DataFrame) -> DataFrame:
-    """Contracts with their outcome, categories and numeric features, whose names start with `x_`."""
+    """Contracts with their outcome, their categories, and numeric features named `x_...`."""
     first, amount = F.col("first_month"), monthly_amount()
     judged = first + DEFAULT_AFTER_MONTHS - 1
     defaulted = due_through(judged) - paid_through(judged) >= DEFAULT_INSTALLMENTS * amount

@@ -28,13 +28,13 @@ def repayment_traits(plans: DataFrame, payments: DataFrame, report_date: date) -
     """Three shares from 0 to 1 for each contract whose term ended before the report month.
 
     `regularity` is the share of due months with a payment. `paid_share` and `largest_share` relate
-    the payments' sum and maximum to the contract's value. Only positive payments dated by the report
-    date count.
+    the payments' sum and maximum to the contract's value. Only positive payments dated by the
+    report date count.
     """
     first, last = terms.purchase_month(), terms.last_due_month()
     finished = terms.usable_contracts(plans).where(last < month_index_of(report_date))
     in_time = F.col("date_payment") <= day_literal(report_date)
-    due_months_paid = count_months_through("months", last) - count_months_through("months", first - 1)
+    before_term, by_its_end = (count_months_through("months", end) for end in (first - 1, last))
     return with_payments(
         finished,
         payment_periods(payments.where(in_time & (F.col("payment") > 0))),
@@ -43,7 +43,7 @@ def repayment_traits(plans: DataFrame, payments: DataFrame, report_date: date) -
         largest=F.max("largest"),
     ).select(
         *terms.CONTRACT,
-        clamp(due_months_paid / F.col("qu_inst"), 0, 1).alias("regularity"),
+        clamp((by_its_end - before_term) / F.col("qu_inst"), 0, 1).alias("regularity"),
         clamp(F.col("paid") / terms.contract_amount(), 0, 1).alias("paid_share"),
         clamp(F.col("largest") / terms.contract_amount(), 0, 1).alias("largest_share"),
     )

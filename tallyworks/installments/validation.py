@@ -34,12 +34,12 @@ def contract_problems(plans: DataFrame, dimensions: Dimensions) -> DataFrame:
         "purchase_date": (F.col("date_purch").isNull(), F.lit(None)),
     }
     findings = [
-        F.when(failed, F.struct(F.lit(name).alias("problem"), value.cast("bigint").alias("bad_value")))
+        F.when(failed, F.struct(F.lit(name), value.cast("bigint").alias("value")))
         for name, (failed, value) in checks.items()
     ]
     return (
         dimensions.join_to(plans)
-        .select(*CONTRACT, F.inline(F.array(*findings)))
+        .select(*CONTRACT, F.inline(F.array(*findings)).alias("problem", "bad_value"))
         .where(F.col("problem").isNotNull())
     )
 

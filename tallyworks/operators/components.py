@@ -14,9 +14,10 @@ NEIGHBOURS = SaltedGroups(["node"], spread_by=["other"])
 def connected_components(links: DataFrame) -> DataFrame:
     """`node` and `component`, which is one of its nodes, for the links in `node` and `other`.
 
-    Each pass merges every node into whichever of itself and its neighbours has the least hash, under
-    a new hash each time. The graph shrinks by a constant factor in expectation, so a chain of n
-    nodes takes about log n passes, each on less data. Nodes linked only to themselves have no row.
+    Each pass merges every node into whichever of itself and its neighbours has the least hash,
+    under a new hash each time. The graph shrinks by a constant factor in expectation, so a chain of
+    n nodes takes about log n passes, each on less data. Nodes linked only to themselves have no
+    row.
     """
     links = _store_links(links)
     merges: list[DataFrame] = []

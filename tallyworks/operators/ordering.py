@@ -112,5 +112,5 @@ def _with_quantile_range(rows: DataFrame, column: str) -> DataFrame:
     ranges = STRETCHES_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     shares = [step / ranges for step in range(1, ranges)]
     cuts = sorted(set(rows.approxQuantile(column, shares, 0.25 / ranges))) or [0.0]
-    bucketizer = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol=column, outputCol="_range")
-    return bucketizer.transform(rows).withColumn("_range", F.col("_range").cast("int"))
+    buckets = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol=column, outputCol="_range")
+    return buckets.transform(rows).withColumn("_range", F.col("_range").cast("int"))

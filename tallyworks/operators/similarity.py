@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyworks.operators.groups import SaltedGroups
 
 
-def with_lowest_neighbour(
+def lowest_neighbours(
     texts: DataFrame, block: Sequence[str], text: str, id_column: str
 ) -> DataFrame:
     """For each text, the other text of its block within two edits that has the lowest id.

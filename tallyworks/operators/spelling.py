@@ -41,8 +41,8 @@ def with_familiarity(vocabulary: DataFrame) -> DataFrame:
 def spelling_repairs(vocabulary: DataFrame) -> DataFrame:
     """`word` and the `repaired` word that it is a slip of, from the result of `with_familiarity`.
 
-    A slip is a dropped, extra or wrong letter, or two swapped neighbours. Each kind gives a key that
-    the two words share, and only the commonest word of a key is kept, so a spelling meets one
+    A slip is a dropped, extra or wrong letter, or two swapped neighbours. Each kind gives a key
+    that the two words share, and only the commonest word of a key is kept, so a spelling meets one
     candidate per key. Real names often differ in one letter (HILL, MILL), so a wrong letter is only
     repaired towards a well established name. Words that seem right have no row.
     """
@@ -56,7 +56,8 @@ def spelling_repairs(vocabulary: DataFrame) -> DataFrame:
     evidence = ["support", "familiarity", "word"]
 
     def keyed(**keys: Column) -> DataFrame:
-        return words.unpivot(evidence, [key.alias(kind) for kind, key in keys.items()], "kind", "key")
+        named = [key.alias(kind) for kind, key in keys.items()]
+        return words.unpivot(evidence, named, "kind", "key")
 
     intended = (
         keyed(dropped=shortened, extra=word, swap=word, wrong=blanked)

@@ -16,7 +16,9 @@ from tallyworks.sources.workspace import cached, work_folder
 REVISION_COLUMNS = ["revision_id", "revised_at", "retracted"]
 
 
-def load_daily_cases(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def load_daily_cases(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store the sound case reports with typed counters, and quarantine the rest as they came.
 
     Returns both tables, typed: each distinct input row with its number of copies and its status.

@@ -19,7 +19,7 @@ from tallyworks.sources.workspace import cached, work_folder
 def clean_property_sales(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the sales with plain dates, filled and split addresses, one flag spelling, no repeats."""
+    """Store the sales cleaned: plain dates, filled and split addresses, tidy flags, no repeats."""
     return _store_sales(spark, data_dir, output_dir, "cleaned_sales", cleaning.clean_sales)
 
 
@@ -74,8 +74,8 @@ def upsert_property_sales(
     stored = table.read().select("unique_id", *assessed, F.col("line_id").alias("merged_line"))
     with cached(parse_export_lines(lines).select("line_id", *EXPORT_SCHEMA.names)) as parsed:
         latest = first_per_group(parsed.dropna(subset=table.key), table.key, [F.desc("line_id")])
-        changes = latest.join(stored, table.key, "left")
-        table.upsert(changes.where("merged_line IS NULL OR line_id > merged_line").drop("merged_line"))
+        is_newer = F.col("merged_line").isNull() | (F.col("line_id") > F.col("merged_line"))
+        table.upsert(latest.join(stored, table.key, "left").where(is_newer).drop("merged_line"))
     return table.read().drop("line_id")
 
 

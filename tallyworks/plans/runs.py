@@ -34,14 +34,14 @@ class Run:
 
     @classmethod
     def over(
-        cls, spark: SparkSession, data_dir: str, tables: Iterable[str], output_dir: str, resume: bool
+        cls, spark: SparkSession, data_dir: str, names: Iterable[str], output_dir: str, resume: bool
     ) -> Run:
         """A run over input tables, which are known by their files' names, sizes and times."""
         # The `content` column isn't selected, so this lists the files without opening any.
         files = (
             spark.read.format("binaryFile")
             .option("recursiveFileLookup", True)
-            .load([input_path(data_dir, name) for name in tables])
+            .load([input_path(data_dir, name) for name in names])
         )
         digest = F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))
         return cls(spark, output_dir, files.select(digest).first()[0], resume)

@@ -61,7 +61,8 @@ _UNIT = (
     r"([A-Z]?-?\d[\w-]*|(?<=[ #])[A-Z](?=,|$))"
 )
 # Two letters and perhaps a postal code. Without a comma, they must not be part of the street.
-_STATE = rf"(?:,[A-Z]{{2}}| [A-Z]{{2}}\b(?<! (?:{_TYPE}|{_DIRECTION})))(?:[ ,]\d{{5}}(?:-\d{{4}})?)?$"
+_POSTAL_CODE = r"[ ,]\d{5}(?:-\d{4})?"
+_STATE = rf"(?:,[A-Z][A-Z]| [A-Z][A-Z]\b(?<! (?:{_TYPE}|{_DIRECTION})))(?:{_POSTAL_CODE})?$"
 # The street ends with the first street type that follows a word of its name.
 _STREET_THEN_CITY = (
     rf"^((?:{_NUMBER} )?+(?:(?:{_DIRECTION}) )?.+? (?:{_TYPE})(?: (?:{_TYPE}|{_DIRECTION})$)?+)"
@@ -119,11 +120,12 @@ def _take_city(rows: DataFrame) -> DataFrame:
         .when(is_city_alone, F.concat(F.lit(","), text))
         .otherwise(F.regexp_replace(text, _STREET_THEN_CITY, "$1,$2"))
     )
+    after_comma = F.when(text.contains(","), F.substring_index(text, ",", -1))
     first_word = F.substring_index(city, " ", 1)
     other_words = F.substr(city, F.length(first_word) + 1)
     return (
         rows.withColumn("text", with_comma)
-        .withColumn("city", null_if_empty(F.when(text.contains(","), F.substring_index(text, ",", -1))))
+        .withColumn("city", null_if_empty(after_comma))
         .withColumn("text", F.substring_index(text, ",", 1))
         .withColumn("lacked_comma", F.col("lacked_comma") & city.isNotNull() & (text != ""))
         .withColumn("city", F.concat(_abbreviate(first_word, TITLES), other_words))
@@ -132,7 +134,9 @@ def _take_city(rows: DataFrame) -> DataFrame:
 
 def _take_street(rows: DataFrame) -> DataFrame:
     parts = F.split(F.regexp_replace("text", _STREET, "$1,$2,$3,$4,$5,$6"), ",")
-    number, before, title, name, kind, after = (null_if_empty(F.get("parts", at)) for at in range(6))
+    number, before, title, name, kind, after = (
+        null_if_empty(F.get("parts", at)) for at in range(6)
+    )
     columns = {
         "house_number": number,
         "direction": _abbreviate(before, DIRECTIONS),

@@ -70,7 +70,7 @@ def _respell(rows: DataFrame, parsed: DataFrame, column: str) -> DataFrame:
 
 
 def _agree_on_parcel(rows: DataFrame) -> DataFrame:
-    """Let records of one parcel and house number agree on a nearly equal street, and share its city.
+    """Let records of one parcel and house number agree on a nearly equal street and its city.
 
     The street that wins has the most familiar name, and then the most records.
     """

@@ -20,7 +20,7 @@ def vacancy_value_counts(sales: DataFrame) -> DataFrame:
 
 
 def column_profile(sales: DataFrame) -> DataFrame:
-    """Per column: rows, nulls, blank texts, the exact number of distinct values and the longest text.
+    """Per column: exact counts of rows, nulls, blanks and distinct values, and the top length.
 
     The plain counts take a scan without a shuffle. For the distinct counts all columns are stacked
     into one narrow one, where a `count_distinct` per column would shuffle full-width rows.
@@ -97,7 +97,7 @@ def cleaning_change_log(sales: DataFrame) -> DataFrame:
     """
     filled = fill_missing_address(sales.withColumn("was_null", F.col("property_address").isNull()))
     same_sale = SaltedGroups(SAME_SALE, spread_by=["unique_id"])
-    repeated = same_sale.aggregate(filled, kept_id=F.min("unique_id"), n=F.count("*")).where("n > 1")
+    groups = same_sale.aggregate(filled, kept_id=F.min("unique_id"), n=F.count("*"))
 
     recoded = sales.where(spelled_out_flag().isNotNull()).select(
         "unique_id",
@@ -111,7 +111,7 @@ def cleaning_change_log(sales: DataFrame) -> DataFrame:
         F.col("property_address").alias("new_value"),
     )
     removed = (
-        same_sale.attach(filled, repeated)
+        same_sale.attach(filled, groups.where("n > 1"))
         .where("unique_id <> kept_id")
         .select("unique_id", F.lit("duplicate_removed").alias("change"), "kept_id")
     )

@@ -101,7 +101,9 @@ def split_owner_address(sales: DataFrame) -> DataFrame:
     pieces = F.split(F.replace("owner_address", F.lit("."), F.lit(",")), ",")
     usable = F.when(F.array_size("_pieces") <= MAX_OWNER_ADDRESS_PIECES, F.col("_pieces"))
     places = {"owner_split_address": -3, "owner_split_city": -2, "owner_split_state": -1}
-    parts = {name: null_if_empty(F.try_element_at(usable, F.lit(at))) for name, at in places.items()}
+    parts = {
+        name: null_if_empty(F.try_element_at(usable, F.lit(at))) for name, at in places.items()
+    }
     return sales.withColumn("_pieces", pieces).withColumns(parts).drop("_pieces")
 
 

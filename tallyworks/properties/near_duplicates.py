@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.text import tidy
 from tallyworks.operators.groups import SaltedGroups
-from tallyworks.operators.similarity import with_lowest_neighbour
+from tallyworks.operators.similarity import lowest_neighbours
 from tallyworks.sources.workspace import materialize
 
 BLOCK = ["parcel_id", "sale_price", "day"]
@@ -24,16 +24,16 @@ def near_duplicate_sales(sales: DataFrame) -> DataFrame:
     """
     entries = materialize(_entries(sales), "near-duplicates")
     spellings = entries.where("unique_id = first_id").select(*BLOCK, "spelling", "first_id")
-    neighbours = with_lowest_neighbour(spellings, BLOCK, "spelling", "first_id")
+    neighbours = lowest_neighbours(spellings, BLOCK, "spelling", "first_id")
 
     by_spelling = SaltedGroups(["first_id"], spread_by=["unique_id"])
     second_id = F.min(F.when(~F.col("same_as_first"), F.col("unique_id")))
-    rivals = by_spelling.aggregate(entries, second_id=second_id).join(neighbours, "first_id", "left")
+    seconds = by_spelling.aggregate(entries, second_id=second_id)
 
     alike_id = F.when(F.col("same_as_first"), F.col("second_id")).otherwise(F.col("first_id"))
     distance = F.when(F.col("match_id") == F.col("neighbour_id"), F.col("distance")).otherwise(0)
     return (
-        by_spelling.attach(entries, rivals)
+        by_spelling.attach(entries, seconds.join(neighbours, "first_id", "left"))
         .withColumn("match_id", F.least(alike_id, "neighbour_id"))
         .where("match_id < unique_id")
         .select("unique_id", "match_id", distance.alias("distance"))

@@ -74,8 +74,8 @@ def repeat_sales_price_index(sales: DataFrame) -> DataFrame:
     """A yearly price index, 100 in the first year (Bailey, Muth and Nourse, 1963).
 
     It is the least-squares fit to the log price ratios of consecutive sales in different years. A
-    year that no chain of such pairs ties to the first has a null index. Spark reduces the pairs to a
-    count and a mean per two years, which is all the fit needs, and only those are collected.
+    year that no chain of such pairs ties to the first has a null index. Spark reduces the pairs to
+    a count and a mean per two years, which is all the fit needs, and only those are collected.
     """
     spans = (
         _consecutive_sales(sales.where(F.col("sale_price") >= MIN_MARKET_PRICE))
@@ -96,7 +96,10 @@ def _consecutive_sales(sales: DataFrame) -> DataFrame:
     return (
         sales.dropna(subset=["parcel_id", "sale_date"])
         .groupBy("parcel_id", F.col("sale_date").cast("date").alias("day"))
-        .agg(F.min("unique_id").alias("unique_id"), F.min_by("sale_price", "unique_id").alias("price"))
+        .agg(
+            F.min("unique_id").alias("unique_id"),
+            F.min_by("sale_price", "unique_id").alias("price"),
+        )
         .withColumns(
             {
                 "previous_id": F.lag("unique_id").over(in_order),

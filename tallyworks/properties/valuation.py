@@ -27,7 +27,8 @@ def sale_price_estimates(sales: DataFrame, first_day: date = ESTIMATES_FROM) ->
 
     The model is a ridge regression of the log price on place, land use, date, size and age, and on
     the number of parcels on the deed, whose price covers them all. It is solved in one pass.
-    Estimates stay within the prices that it learned from, or at the lowest market price without any.
+    Estimates stay within the prices that it learned from, or at the lowest market price without
+    any.
     """
     described = materialize(_describe(sales, first_day), "sale-features")
     later = F.col("sale_date").cast("date") >= day_literal(first_day)
@@ -47,7 +48,7 @@ def sale_price_estimates(sales: DataFrame, first_day: date = ESTIMATES_FROM) ->
 
 
 def _describe(sales: DataFrame, first_day: date) -> DataFrame:
-    """The dated sales with their categories and numeric features, whose names start with `x_`."""
+    """The dated sales with their categories, and numeric features named `x_...`."""
     deeds = DEEDS.aggregate(on_deeds(sales), parcels=F.count_distinct("parcel_id"))
     # Each measure has its plausible range, so that a slip of the pen cannot bend the fit.
     measures = {
@@ -62,7 +63,7 @@ def _describe(sales: DataFrame, first_day: date) -> DataFrame:
         features.append(clamp(F.zeroifnull(value), low, high).cast("double").alias(f"x_{name}"))
         features.append(value.isNull().cast("double").alias(f"x_{name}_unknown"))
     return (
-        DEEDS.attach(sales.where(F.col("sale_date").isNotNull()), deeds.where("parcels > 1"), "left")
+        DEEDS.attach(sales.where("sale_date IS NOT NULL"), deeds.where("parcels > 1"), "left")
         .withColumn("city", property_city())
         .select("unique_id", "sale_date", "sale_price", *CATEGORIES, *features)
     )

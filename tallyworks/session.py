@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 SETTINGS = {
     "spark.ui.enabled": "false",
-    # Recording the Python line of every expression makes building a wide report several times slower.
+    # Noting the Python line of every expression makes a wide report much slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Plain lookups, such as contracts to buyers, count on Spark to split their hot keys.
     "spark.sql.adaptive.enabled": "true",

@@ -45,16 +45,15 @@ def parse_export_lines(lines: DataFrame) -> DataFrame:
     legible = F.col("unique_id").isNotNull()
     for name in typed:
         legible &= raw[name].isNull() | F.col(name).isNotNull()
-    status = (
-        F.when(text.startswith("unique_id,"), "header").when(legible, "loaded").otherwise("rejected")
-    )
-    loaded = F.col("status") == "loaded"
+    is_header = text.startswith("unique_id,")
+    status = F.when(is_header, "header").when(legible, "loaded").otherwise("rejected")
+    loaded_values = [F.when(F.col("status") == "loaded", F.col(name)).alias(name) for name in raw]
     return (
         lines.withColumn("_fields", F.when(text.rlike(_LINE), fields))
         .withColumns({f"_{name}": _unquote(F.get("_fields", at)) for at, name in enumerate(raw)})
         .withColumns({**raw, **typed})
         .withColumn("status", status)
-        .select(*lines.columns, "status", *(F.when(loaded, F.col(name)).alias(name) for name in raw))
+        .select(*lines.columns, "status", *loaded_values)
     )
 
 

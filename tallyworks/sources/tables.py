@@ -61,7 +61,8 @@ class Table:
         self.path = posixpath.join(folder, name)
         self._commits = Folder(spark, posixpath.join(self.path, "_commits"))
         latest = self._commits.last_name("*.json")
-        self._state = _Commit(**json.loads(self._commits.read_text(latest))) if latest else _Commit()
+        recorded = json.loads(self._commits.read_text(latest)) if latest else {}
+        self._state = _Commit(**recorded)
         self.key = list(key) or self._state.key
 
     @property

@@ -62,8 +62,5 @@ def _changed_days(readings: DataFrame, stored: DataFrame) -> DataFrame:
         stored_change=change,
     )
     is_stored = reading.eqNullSafe(F.col("stored_reading")) & (change == F.col("stored_change"))
-    return (
-        days.withColumn("new_vacc", (reading - F.lag(reading, 1, 0).over(by_date())).cast(COUNT_TYPE))
-        .where(~is_stored)
-        .select(readings.columns)
-    )
+    since_previous = (reading - F.lag(reading, 1, 0).over(by_date())).cast(COUNT_TYPE)
+    return days.withColumn("new_vacc", since_previous).where(~is_stored).select(readings.columns)

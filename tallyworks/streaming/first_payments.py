@@ -49,12 +49,11 @@ def _apply(batch: Batch, matches: Table, early: Table) -> None:
     if not batch.is_new_to(matches):
         return
     announced = _opened(batch.rows.where("date_purch IS NOT NULL"))
-    stored = matches.read_or_empty(announced).drop("status")
+    stored = matches.read_or_empty(announced).drop("status").withColumn("is_new", F.lit(False))
     with cached(announced.join(stored, CONTRACT, "anti")) as new:
         payments = batch.rows.where("date_purch IS NULL").drop("date_purch", "inst")
         waited = early.read_or_empty(payments).join(new, CONTRACT, "semi")
-        known = stored.withColumn("is_new", F.lit(False)).union(new.withColumn("is_new", F.lit(True)))
-        with cached(_gains(known, payments.unionByName(waited))) as gains:
+        with cached(_gains(stored.unionByName(new), payments.unionByName(waited))) as gains:
             if batch.is_new_to(early):
                 early.append(gains.where("is_new IS NULL").select(payments.columns), batch.progress)
             matches.upsert(_credited(gains.where("is_new IS NOT NULL")), batch.progress)
@@ -67,6 +66,7 @@ def _opened(contracts: DataFrame) -> DataFrame:
         "inst",
         F.lit(None).cast("date").alias("first_payment_date"),
         F.lit(0).cast("bigint").alias("paid"),
+        F.lit(True).alias("is_new"),
     ).distinct()
 
 

@@ -16,7 +16,7 @@ FILES_PER_BATCH = 1000
 
 @dataclass(frozen=True)
 class Batch:
-    """A micro-batch. After a stop, Spark hands the unfinished one over again with the same number."""
+    """A micro-batch. After a stop, the unfinished one comes again with the same number."""
 
     rows: DataFrame
     number: int

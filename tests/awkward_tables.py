@@ -44,10 +44,10 @@ def _with_copies(dice, rows):
 def _epidemic(dice):
     def place():
         location = dice.choice(LOCATIONS + LOCATIONS + GROUPS)
-        continents = [None] * 9 + ["East"] if location in GROUPS else ["East"] * 6 + ["West", "", None]
+        usual = None if location in GROUPS else "East"
         return {
             "location_code": dice.choice(["A", None]),
-            "continent": dice.choice(continents),
+            "continent": dice.choice([usual] * 6 + ["East", "West", "", None]),
             "location": location,
             "date": datetime(2018, 10, 15) + timedelta(days=dice.randrange(45)),
         }
@@ -61,7 +61,7 @@ def _epidemic(dice):
         return {
             "population": dice.choice([None, 0.0, -50.0, 0.5, 80.0, 80.0, 160.75, 4e11]),
             "total_cases": dice.choice([None, 0.0, -8.0, 800.0, float(dice.randrange(30))]),
-            "new_cases": dice.choice([None, 0.0, -3.0, 2.5, *map(float, dice.sample(range(30), 4))]),
+            "new_cases": dice.choice([None, 0.0, -3.0, 2.5, *[float(dice.randrange(30))] * 4]),
             "total_deaths": counter(),
             "new_deaths": counter(),
         }
@@ -87,7 +87,7 @@ def _epidemic(dice):
 
 
 def _properties(dice):
-    days = [datetime(2016, 2, 29), datetime(2018, 11, 4), datetime(2018, 12, 31), datetime(2019, 1, 1)]
+    days = [datetime(*day) for day in [(2016, 2, 29), (2018, 11, 4), (2018, 12, 31), (2019, 1, 1)]]
 
     def sale():
         moment = dice.choice(days) + dice.choice([timedelta(), timedelta(hours=23, minutes=59)])
@@ -112,7 +112,8 @@ def _properties(dice):
         texts = [field("text", "", "plain", " padded ", '"1 ELM ST, X"') for _ in range(6)]
         when = field("date", "", "2019-04-09", "2019-04-09 13:05:00", '"April 9, 2019"')
         price = field("price", "", "125800", '"$125,800.50"')
-        return ",".join([field("id", str(dice.randrange(300))), *texts[:2], when, price, *texts[2:]])
+        number = field("id", str(dice.randrange(300)))
+        return ",".join([number, *texts[:2], when, price, *texts[2:]])
 
     sales = [sale() for _ in range(400)]
     sales += [row | {"property_address": dice.choice(ADDRESSES)} for row in dice.sample(sales, 150)]
@@ -144,7 +145,8 @@ def _installments(dice):
             amount = dice.choice([None, 0, -100, 40, 100, 100, 100, 350, plan.get("inst")])
             booked = datetime(*paid_on.timetuple()[:3]) + timedelta(minutes=dice.randrange(2000))
             for _ in range(dice.choice([1, 1, 1, 2, 4])):
-                booked += timedelta(minutes=dice.choice([1, 29, 30]), microseconds=dice.randrange(2))
+                booked += timedelta(minutes=dice.choice([1, 29, 30]))
+                booked += timedelta(microseconds=dice.randrange(2))
                 yield {
                     "merchant_id": plan["merchant_id"],
                     "contract_number": plan["contract_number"],

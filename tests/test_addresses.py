@@ -66,7 +66,7 @@ def test_records_of_one_house_repair_each_other(spark):
 
 def test_planted_slips_are_undone_and_sound_addresses_left_alone(spark):
     dice = random.Random(7)
-    syllables = [["BEL", "COR", "DUN", "FAR", "GLEN", "HAZ"], ["AM", "IR", "OL", "UD"], ["ETH", "INE", "OVA"]]
+    syllables = map(str.split, ["BEL COR DUN FAR GLEN HAZ", "AM IR OL UD", "ETH INE OVA"])
     names = ["".join(parts) for parts in itertools.product(*syllables)]
 
     def slip(word):

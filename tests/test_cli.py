@@ -16,10 +16,12 @@ def test_help_lists_every_job():
 
 
 def test_options_take_the_types_of_the_parameters():
-    parse = build_parser().parse_args
-    statement = parse("single_contract_statement in --merchant-id 7 --report-date 2021-02-03".split())
+    def parse(line):
+        return build_parser().parse_args(line.split())
+
+    statement = parse("single_contract_statement in --merchant-id 7 --report-date 2021-02-03")
     assert (statement.merchant_id, statement.report_date) == (7, date(2021, 2, 3))
-    run = parse("epidemic_reports_run in --output-dir out --no-resume --delta-locations a b".split())
+    run = parse("epidemic_reports_run in --output-dir out --no-resume --delta-locations a b")
     assert (run.resume, run.delta_locations) == (False, ["a", "b"])
 
 

@@ -16,7 +16,9 @@ START = datetime(2020, 1, 1)
 
 def series(location, column, values, **fixed):
     place = {"continent": "East", "location": location, **fixed}
-    return [place | {"date": START + timedelta(at), column: value} for at, value in enumerate(values)]
+    return [
+        place | {"date": START + timedelta(day), column: value} for day, value in enumerate(values)
+    ]
 
 
 def test_changes_skip_missing_readings_and_coverage_compares_numbers(spark):
@@ -37,17 +39,17 @@ def test_planted_waves_are_found_through_noise_and_weekly_rhythm(spark):
     def curve(*waves):
         for day in range(600):
             level = 2 + sum(size * math.exp(-(((day - peak) / 30) ** 2)) for peak, size in waves)
-            yield float(round(level * dice.lognormvariate(0, 0.25) * (0.4 if day % 7 == 0 else 1.1)))
+            rhythm = 0.4 if day % 7 == 0 else 1.1
+            yield float(round(level * rhythm * dice.lognormvariate(0, 0.25)))
 
     rows = series("Vexland", "new_cases", curve((100, 90), (280, 50_000), (450, 700), (620, 900)))
     rows[300]["location"] = "VEXLAND"
     rows += series("Quiet", "new_cases", curve()) + series("Spared", "new_cases", [0.0, None, 0.0])
     waves = epidemic_waves(frame(spark, "daily_cases", rows)).orderBy("location", "wave").collect()
 
-    assert [(wave.location, wave.ongoing) for wave in waves[1:]] == [("Vexland", False)] * 3 + [
-        ("Vexland", True)
-    ]
-    assert (waves[0].location, waves[0].start_date) == ("Quiet", date(2020, 1, 1))
+    assert [wave.location for wave in waves] == ["Quiet"] + ["Vexland"] * 4
+    assert [wave.ongoing for wave in waves[1:]] == [False, False, False, True]
+    assert waves[0].start_date == date(2020, 1, 1)
     for wave, peak in zip(waves[1:], [100, 280, 450, 599]):
         assert abs((wave.peak_date - START.date()).days - peak) <= 10
 

@@ -5,11 +5,13 @@ from datetime import date, datetime
 import pytest
 
 from tallyworks.installments import queries
-from tests.support import assert_same_rows, rows_of, write_inputs
+from tests.support import rows_of, write_inputs
+
+SPLIT_AND_MISSED = {"2020-01-15": 100, "2020-02-10": 60, "2020-02-20": 40, "2020-04-15": 100}
 
 # (merchant, number): term, installment, purchase date and payments by date.
 CONTRACTS = {
-    (11, 2222): (6, 100, "2020-01-15", {"2020-01-15": 100, "2020-02-10": 60, "2020-02-20": 40, "2020-04-15": 100}),
+    (11, 2222): (6, 100, "2020-01-15", SPLIT_AND_MISSED),
     (12, 2222): (3, 200, "2019-10-20", {"2019-10-20": 200, "2019-11-20": 200, "2020-02-05": 200}),
     (11, 3): (3, 100, "2020-02-01", {}),
     (11, 4): (6, 100, "2020-04-10", {"2020-04-10": 100, "2020-05-10": 100}),
@@ -27,23 +29,28 @@ def store(tmp_path_factory):
     plans, payments = [], []
     for (merchant, number), (term, amount, bought, paid) in CONTRACTS.items():
         key = {"merchant_id": merchant, "contract_number": number}
-        plans.append(key | {"qu_inst": term, "inst": amount, "date_purch": date.fromisoformat(bought)})
+        terms = {"qu_inst": term, "inst": amount, "date_purch": date.fromisoformat(bought)}
+        plans.append(key | terms)
         for day, payment in paid.items():
-            booked = datetime.fromisoformat(day)
-            payments.append(key | {"date_payment": booked.date(), "payment": payment, "booked_at": booked})
+            booking = {"payment": payment, "booked_at": datetime.fromisoformat(day)}
+            payments.append(key | booking | {"date_payment": date.fromisoformat(day)})
     return write_inputs(tmp_path_factory.mktemp("store"), installment_plan=plans, payments=payments)
 
 
 def test_debt_aging(spark, store):
-    assert_same_rows(
-        rows_of(queries.debt_aging_summary(spark, store)),
-        [
-            ("Actual", "Have a debt", 2000, 1000, 530, 3, 470, 1000, 1, 1, 0, 1, 0, 70, 100, 0, 300, 0),
-            ("Actual", "No debt", 1200, 200, 300, 3, 0, 1000, 0, 0, 0, 0, 0, 0, 0, 0, 0, 0),
-            ("Finished", "Have a debt", 900, 900, 200, 2, 700, 0, 0, 0, 1, 0, 1, 0, 0, 200, 0, 500),
-            ("Finished", "No debt", 800, 800, 800, 2, 0, 0, 0, 2, 0, 0, 0, 0, 0, 0, 0, 0),
-        ],
-    )
+    rows = sorted(rows_of(queries.debt_aging_summary(spark, store)))
+    assert [row[:8] for row in rows] == [
+        ("Actual", "Have a debt", 2000, 1000, 530, 3, 470, 1000),
+        ("Actual", "No debt", 1200, 200, 300, 3, 0, 1000),
+        ("Finished", "Have a debt", 900, 900, 200, 2, 700, 0),
+        ("Finished", "No debt", 800, 800, 800, 2, 0, 0),
+    ]
+    assert [(row[8:13], row[13:]) for row in rows] == [
+        ((1, 1, 0, 1, 0), (70, 100, 0, 300, 0)),
+        ((0, 0, 0, 0, 0), (0, 0, 0, 0, 0)),
+        ((0, 0, 1, 0, 1), (0, 0, 200, 0, 500)),
+        ((0, 2, 0, 0, 0), (0, 0, 0, 0, 0)),
+    ]
 
 
 def test_balances_of_the_unpaid_the_prepaid_and_the_not_yet_bought(spark, store):

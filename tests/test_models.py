@@ -13,6 +13,7 @@ from tallyworks.installments import queries as installments
 from tallyworks.installments.arrears import payment_histories
 from tallyworks.installments.risk import default_risk_scores
 from tallyworks.installments.segments import TRAITS, payer_segments
+from tallyworks.installments.terms import CONTRACT
 from tallyworks.properties.prices import repeat_sales_price_index
 from tallyworks.properties.valuation import sale_price_estimates
 from tallyworks.sources.inputs import read_input, read_inputs
@@ -47,17 +48,19 @@ def test_default_risk_separates_defaulters(spark, request, inputs):
     assert scores.risk.between(0, 1).all()
     if len(scores) >= 1000:
         bad, good = scores.defaulted.sum(), (1 - scores.defaulted).sum()
-        area = (scores.risk.rank()[scores.defaulted == 1].sum() - bad * (bad + 1) / 2) / (bad * good)
+        ranks = scores.risk.rank()[scores.defaulted == 1]
+        area = (ranks.sum() - bad * (bad + 1) / 2) / (bad * good)
         assert area >= 0.72
         assert abs(scores.risk.mean() - scores.defaulted.mean()) <= 0.05
 
 
 def test_default_risk_ignores_later_payments_of_scored_contracts(spark, sample_dir):
-    plans, payments, phones = read_inputs(spark, sample_dir, "installment_plan", "payments", "phones")
+    plans, payments = read_inputs(spark, sample_dir, "installment_plan", "payments")
+    phones = read_input(spark, sample_dir, "phones")
     hidden = "date_purch >= '2019-05-01' AND date_payment > last_day(add_months(date_purch, 1))"
-    visible = payments.join(plans, ["merchant_id", "contract_number"]).where(f"NOT ({hidden})")
+    visible = payments.join(plans, CONTRACT).where(f"NOT ({hidden})")
     with_all, with_visible = (
-        default_risk_scores(payment_histories(plans, rows), phones).sort(plans.columns[:2]).toPandas()
+        default_risk_scores(payment_histories(plans, rows), phones).sort(CONTRACT).toPandas()
         for rows in (payments, visible.select(payments.columns))
     )
     assert with_all.defaulted.sum() < with_visible.defaulted.sum()
@@ -110,8 +113,8 @@ def test_identical_payers_form_one_segment(spark):
 def test_price_estimates_beat_the_median(spark, request, inputs):
     sales = read_input(spark, request.getfixturevalue(inputs), "property_sales")
     result = sale_price_estimates(sales)
-    later = sales.where("year(sale_date) >= 2019")
-    assert_same_rows(rows_of(result.drop("estimated_price")), rows_of(later, "unique_id", "sale_price"))
+    later = sales.where("year(sale_date) >= 2019").select("unique_id", "sale_price")
+    assert_same_rows(rows_of(result.drop("estimated_price")), rows_of(later))
     rows = result.toPandas()
     assert (np.isfinite(rows.estimated_price) & (rows.estimated_price > 0)).all()
     priced = rows[rows.sale_price >= 1000]
@@ -128,7 +131,8 @@ def test_price_estimates_beat_the_median(spark, request, inputs):
 def test_price_estimates_ignore_later_prices(spark, sample_dir):
     sales = read_input(spark, sample_dir, "property_sales")
     blinded = sales.withColumn("sale_price", F.expr("if(year(sale_date) < 2019, sale_price, NULL)"))
-    assert_same_rows(*(rows_of(sale_price_estimates(rows).drop("sale_price")) for rows in (sales, blinded)))
+    estimates = [sale_price_estimates(rows).drop("sale_price") for rows in (sales, blinded)]
+    assert_same_rows(*map(rows_of, estimates))
 
 
 @pytest.mark.parametrize("inputs", INPUTS)
@@ -151,7 +155,8 @@ def test_forecast_beats_the_recent_mean(spark, request, inputs):
     rows = result.toPandas()
     assert (np.isfinite(rows.forecast) & (rows.forecast >= 0)).all()
     if len(rows) >= 200:
-        baseline = np.mean([abs(np.log1p(usual) - np.log1p(actual)) for *_, actual, usual in expected])
+        actual, usual = np.log1p([row[2:] for row in expected]).T
+        baseline = np.abs(usual - actual).mean()
         assert np.abs(np.log1p(rows.forecast) - np.log1p(rows.actual)).mean() <= 0.95 * baseline
 
 
@@ -189,8 +194,8 @@ def test_price_index_is_null_for_years_not_tied_to_the_first(spark):
     sold = [("A", 2013, 1e3), ("A", 2016, 4e3), ("B", 2015, 5e3), ("B", 2016, 1e4)]
     sold += [("C", 2014, 1e3), ("C", 2017, 9e3)]
     sales = [
-        {"unique_id": at, "parcel_id": parcel, "sale_date": datetime(year, 6, 1), "sale_price": price}
-        for at, (parcel, year, price) in enumerate(sold)
+        {"unique_id": at, "parcel_id": lot, "sale_date": datetime(year, 6, 1), "sale_price": price}
+        for at, (lot, year, price) in enumerate(sold)
     ]
     result = repeat_sales_price_index(frame(spark, "property_sales", sales))
     assert_same_rows(

@@ -12,16 +12,16 @@ from tallyworks.operators.copies import collapse_copies, repeat_rows
 from tallyworks.operators.groups import SaltedGroups
 from tallyworks.operators.increments import add_totals
 from tallyworks.operators.ordering import aggregate_with_median, with_previous, with_row_number
-from tallyworks.operators.similarity import with_lowest_neighbour
+from tallyworks.operators.similarity import lowest_neighbours
 from tallyworks.operators.spelling import spelling_repairs, with_familiarity
 from tests.support import assert_same_rows, edit_distance, rows_of
 
 
 @pytest.fixture(scope="module")
 def skewed(spark):
-    """Half of the rows in one group, a tenth in the null group; ids are dense, sparse and negative."""
+    """Half of the rows in one group and a tenth in the null group, with very uneven ids."""
     return spark.range(0, 6000, numPartitions=5).selectExpr(
-        "CASE id % 3 WHEN 0 THEN id WHEN 1 THEN -id * 1000003 ELSE 4611686018427387904 + id END AS id",
+        "CASE id % 3 WHEN 0 THEN id WHEN 1 THEN -id * 99991 ELSE shiftleft(1L, 62) + id END AS id",
         "CASE WHEN id % 2 = 0 THEN 0 WHEN id % 10 <> 1 THEN id % 997 END AS key",
         "CAST(pmod(hash(id), 400) - 100 AS DOUBLE) / 4 AS value",
     )
@@ -38,7 +38,9 @@ def test_salted_pairs_equal_a_join(skewed):
     chosen = F.col("value") == 0
     result = SaltedGroups(["key"], spread_by=["id"]).pair(skewed, chosen, "partner", F.col("id"))
     partners = rows_of(skewed.where(chosen))
-    expected = [(*row, other[0]) for row in rows_of(skewed) for other in partners if row[1] == other[1]]
+    expected = [
+        (*row, partner) for row in rows_of(skewed) for partner, key, _ in partners if key == row[1]
+    ]
     assert_same_rows(rows_of(result), expected)
 
 
@@ -50,7 +52,7 @@ def test_row_number_equals_a_window(skewed):
 def test_previous_equals_a_window(skewed):
     order = ["value", "id"]
     result = with_previous(skewed, ["key"], F.floor(F.col("value") / 7), order, "id", "before")
-    expected = skewed.withColumn("before", F.lag("id").over(Window.partitionBy("key").orderBy(order)))
+    expected = skewed.select("*", F.lag("id").over(Window.partitionBy("key").orderBy(order)))
     assert_same_rows(rows_of(result), rows_of(expected))
 
 
@@ -96,7 +98,7 @@ def test_components_of_a_long_chain_a_hub_and_a_random_graph(spark):
     )
 
 
-@pytest.mark.parametrize(("alphabet", "length"), [("ab", 3), ("ab", 9), ("a😀é\0 ", 6), ("abc", 300)])
+@pytest.mark.parametrize("alphabet, length", [("ab", 3), ("ab", 9), ("a😀é\0 ", 6), ("abc", 300)])
 def test_lowest_neighbour_equals_comparing_all_pairs(spark, alphabet, length):
     dice = random.Random(length)
 
@@ -109,14 +111,15 @@ def test_lowest_neighbour_equals_comparing_all_pairs(spark, alphabet, length):
     rows, expected = [], []
     for block in range(3000 // (length + 10)):
         seed = "".join(dice.choices(alphabet, k=length))
-        texts = dict(enumerate(dict.fromkeys(garbled(seed) for _ in range(2 + block % 9)), len(rows)))
+        distinct = dict.fromkeys(garbled(seed) for _ in range(2 + block % 9))
+        texts = dict(enumerate(distinct, len(rows)))
         rows += [(block, text, number) for number, text in texts.items()]
         for number, text in texts.items():
             distances = ((number, other, edit_distance(text, texts[other])) for other in texts)
             expected += [row for row in distances if 0 < row[2] <= 2][:1]
 
     texts = spark.createDataFrame(rows, "block int, text string, id long")
-    assert_same_rows(rows_of(with_lowest_neighbour(texts, ["block"], "text", "id")), expected)
+    assert_same_rows(rows_of(lowest_neighbours(texts, ["block"], "text", "id")), expected)
 
 
 def test_slips_are_repaired_and_rare_real_names_are_not(spark):

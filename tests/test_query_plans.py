@@ -59,7 +59,8 @@ def test_debt_aging_reads_each_table_once_and_only_what_it_needs(spark, sample_d
 
 
 def test_the_ledger_sorts_only_once(spark, sample_dir, capsys):
-    assert plan_of(jobs()["payment_ledger"](spark, sample_dir), capsys).count("rangepartitioning") == 1
+    plan = plan_of(jobs()["payment_ledger"](spark, sample_dir), capsys)
+    assert plan.count("rangepartitioning") == 1
 
 
 def test_duplicates_are_thinned_before_the_shuffle(spark, sample_dir, capsys):

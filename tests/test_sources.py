@@ -17,11 +17,13 @@ from tests.support import assert_same_rows, rows_of, stopping_at_commit, write_i
 
 def test_all_schema_problems_are_named_and_extra_columns_ignored(spark, tmp_path):
     path = tmp_path / "phones.parquet"
-    pq.write_table(pa.table({"phone_name": ["x"], "extra": [0], "brand_id": [2], "phone_id": [1]}), path)
+    columns = {"phone_name": ["x"], "extra": [0], "brand_id": [2], "phone_id": [1]}
+    pq.write_table(pa.table(columns), path)
     assert rows_of(read_input(spark, str(tmp_path), "phones")) == [(1, 2, "x")]
 
     pq.write_table(pa.table({"phone_id": ["1"], "phone_name": ["x"]}), path)
-    with pytest.raises(SchemaError, match="phone_id is string, expected bigint.*brand_id .* missing"):
+    both = "phone_id is string, expected bigint.*brand_id .* missing"
+    with pytest.raises(SchemaError, match=both):
         read_input(spark, str(tmp_path), "phones")
 
 
@@ -35,7 +37,8 @@ def test_a_run_checks_all_inputs_before_it_writes(spark, tmp_path):
 
 def test_upserts_update_insert_and_delete_across_compactions(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(tables, "MAX_PENDING_CHANGES", 2)
-    batches = [{1: "a", 2: "b", None: "n", 9: None}, {2: None}, {2: "c", 3: "d"}, {None: "m"}, {3: None}]
+    first = {1: "a", 2: "b", None: "n", 9: None}
+    batches = [first, {2: None}, {2: "c", 3: "d"}, {None: "m"}, {3: None}]
     expected = {}
     for number, batch in enumerate(batches):
         rows = [(key, value, value is None) for key, value in batch.items()]

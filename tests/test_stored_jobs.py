@@ -86,22 +86,25 @@ def test_backfill_redoes_only_missing_forced_or_outdated_months(spark, tmp_path,
     finished = commits_in(out)
     assert len(finished) == 12
 
-    month_end_arrears_backfill(spark, data_dir, out, date(2020, 2, 1), date(2020, 2, 1), resume=False)
+    february = date(2020, 2, 1)
+    month_end_arrears_backfill(spark, data_dir, out, february, february, resume=False)
     assert commits_in(out) - finished == {"arrears_snapshots/2020-02-29/_commits/0000000002.json"}
 
     add_file(data_dir, "payments", tables["payments"][:500])
     summary = month_end_arrears_backfill(spark, data_dir, out)
     assert_matches_sql(summary, data_dir, "month_end_arrears_backfill")
     with pytest.raises(ValueError, match="is after the last"):
-        month_end_arrears_backfill(spark, data_dir, out, date(2020, 2, 1), date(2020, 1, 31))
+        month_end_arrears_backfill(spark, data_dir, out, february, date(2020, 1, 31))
 
 
 def test_a_stopped_cleaning_leaves_the_earlier_table(spark, awkward_dir, sample_dir, out):
     clean_property_sales(spark, awkward_dir, out)
     with stopping_at_commit(1):
         clean_property_sales(spark, sample_dir, out)
-    assert_matches_sql(Table(spark, out, "cleaned_sales").read(), awkward_dir, "clean_property_sales")
-    assert_matches_sql(clean_property_sales(spark, sample_dir, out), sample_dir, "clean_property_sales")
+    kept = Table(spark, out, "cleaned_sales").read()
+    assert_matches_sql(kept, awkward_dir, "clean_property_sales")
+    replaced = clean_property_sales(spark, sample_dir, out)
+    assert_matches_sql(replaced, sample_dir, "clean_property_sales")
 
 
 def test_views_are_replaced_by_a_rerun(spark, awkward_dir, sample_dir, out):
@@ -116,7 +119,8 @@ def test_views_are_replaced_by_a_rerun(spark, awkward_dir, sample_dir, out):
 def test_quarantined_cases_keep_their_raw_counters(spark, awkward_dir, sample_dir, out):
     load_daily_cases(spark, sample_dir, out)
     assert_matches_sql(load_daily_cases(spark, awkward_dir, out), awkward_dir, "load_daily_cases")
-    typed, quarantined = (Table(spark, out, f"{kind}_cases").read() for kind in ("typed", "quarantined"))
+    typed = Table(spark, out, "typed_cases").read()
+    quarantined = Table(spark, out, "quarantined_cases").read()
     assert set(rows_of(typed, "status")) == {("ok",)} and ("total_deaths", "bigint") in typed.dtypes
     assert ("1,204", "bad_counter") in rows_of(quarantined, "total_deaths", "status")
 
@@ -125,7 +129,8 @@ def test_quarantined_lines_keep_their_file_and_text(spark, awkward_dir, sample_d
     load_property_sale_files(spark, sample_dir, out)
     result = load_property_sale_files(spark, awkward_dir, out)
     assert_matches_sql(result, awkward_dir, "load_property_sale_files")
-    assert (1504, "3.csv", "1,2", "rejected") in rows_of(Table(spark, out, "quarantined_lines").read())
+    quarantined = Table(spark, out, "quarantined_lines").read()
+    assert (1504, "3.csv", "1,2", "rejected") in rows_of(quarantined)
 
 
 def test_accepted_and_quarantined_payments_are_the_input(spark, awkward_dir, sample_dir, out):
@@ -166,7 +171,8 @@ def test_replayed_and_overlapping_bookings_count_once(spark, tmp_path, out):
     incremental_monthly_payments(spark, data_dir, out)
 
     add_file(data_dir, "payments", [row for row in payments if row["booked_at"] >= cut])
-    table, everything = Table(spark, out, "monthly_payments"), read_input(spark, data_dir, "payments")
+    table = Table(spark, out, "monthly_payments")
+    everything = read_input(spark, data_dir, "payments")
     for booked_through in (datetime(2020, 1, 1), datetime(2020, 1, 1), datetime(2019, 1, 1)):
         load_bookings(table, everything, booked_through)
     result = incremental_monthly_payments(spark, data_dir, out)
@@ -185,5 +191,6 @@ def test_a_stopped_merge_of_exports_changes_nothing_and_older_lines_never_win(sp
     upsert_property_sales(spark, data_dir, out)
     add_file(data_dir, "deed_export_lines", lines[:700])
     upsert_property_sales(spark, data_dir, out)
-    assert_matches_sql(upsert_property_sales(spark, data_dir, out), data_dir, "upsert_property_sales")
+    again = upsert_property_sales(spark, data_dir, out)
+    assert_matches_sql(again, data_dir, "upsert_property_sales")
     assert Table(spark, out, "merged_sales").last_written().isEmpty()

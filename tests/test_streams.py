@@ -72,7 +72,8 @@ def test_a_late_reading_rewrites_only_its_own_and_the_next_day(spark, folders):
             for day, text in readings.items()
         ]
         add_file(folders[0], "daily_vaccinations", rows)
-        return {row.date.day: row.new_vacc for row in stream_vaccination_deltas(spark, *folders).collect()}
+        days = stream_vaccination_deltas(spark, *folders).collect()
+        return {row.date.day: row.new_vacc for row in days}
 
     assert deliver({1: "10", 5: "50", 6: "45"}) == {1: 10, 5: 40, 6: -5}
     assert deliver({3: "35", 1: "10", 6: "7"}) == {1: 10, 3: 25, 5: 15, 6: -5}
@@ -99,7 +100,7 @@ def test_a_late_booking_joins_two_bursts(spark, folders):
         rows = [booking | {"booked_at": datetime(2020, 1, 1, *time)} for time in times]
         add_file(folders[0], "payments", rows)
         alerts = stream_double_booking_alerts(spark, *folders).collect()
-        return {f"{row.first_booked_at:%H:%M}-{row.last_booked_at:%H:%M}": row.n_rows for row in alerts}
+        return {f"{first:%H:%M}-{last:%H:%M}": size for *_, first, last, size in alerts}
 
     assert deliver((9, 0), (9, 10), (10, 10), (10, 10)) == {"09:00-09:10": 2, "10:10-10:10": 2}
     assert deliver((9, 40), (10, 41)) == {"09:00-10:10": 5}
