@@ -24,33 +24,13 @@ def vaccination_coverage(vaccinations: DataFrame, cases: DataFrame) -> DataFrame
     """Each country's highest counters as percentages of its highest population, sorted by place.
 
     Only days that both tables have count. An unknown percentage shows as 0; those above 100 stay.
-    Both sides are reduced to days before they are joined, so repeated reports don't multiply.
     """
-    counters = list(COVERAGE_COUNTERS.values())
-    readings = (
-        countries(vaccinations)
-        .groupBy("continent", *DAY)
-        .agg(*(F.max(counter(name)).alias(name) for name in counters))
-    )
-    peaks = (
-        readings.join(greatest_per_day(cases, population="population"), DAY)
-        .groupBy("continent", "location")
-        .agg(
-            F.max("population").try_cast("bigint").alias("population"),
-            *(F.max(name).alias(name) for name in counters),
-        )
-    )
-    shares = [
-        F.zeroifnull(percentage(name, "population")).alias(share)
-        for share, name in COVERAGE_COUNTERS.items()
-    ]
-    report = peaks.select("continent", "location", "population", *shares)
-    return report.orderBy("continent", "location")
+    return _peak_coverage(vaccinations, cases).orderBy("continent", "location")
 
 
 def coverage_of_known_populations(vaccinations: DataFrame, cases: DataFrame) -> DataFrame:
-    """`vaccination_coverage` over the days that have a population, which is typed as a decimal."""
-    coverage = vaccination_coverage(vaccinations, cases.where(F.col("population").isNotNull()))
+    """`vaccination_coverage` over the days that have a population, typed as a decimal; unsorted."""
+    coverage = _peak_coverage(vaccinations, cases.where(F.col("population").isNotNull()))
     return coverage.withColumn("population", F.col("population").try_cast("decimal(18,0)"))
 
 
@@ -121,6 +101,29 @@ def vaccination_milestones(
     )
 
 
+def _peak_coverage(vaccinations: DataFrame, cases: DataFrame) -> DataFrame:
+    """Both sides are reduced to days before they are joined, so repeated reports don't multiply."""
+    counters = list(COVERAGE_COUNTERS.values())
+    readings = (
+        countries(vaccinations)
+        .groupBy("continent", *DAY)
+        .agg(*(F.max(counter(name)).alias(name) for name in counters))
+    )
+    peaks = (
+        readings.join(greatest_per_day(cases, population="population"), DAY)
+        .groupBy("continent", "location")
+        .agg(
+            F.max("population").try_cast("bigint").alias("population"),
+            *(F.max(name).alias(name) for name in counters),
+        )
+    )
+    shares = [
+        F.zeroifnull(percentage(name, "population")).alias(share)
+        for share, name in COVERAGE_COUNTERS.items()
+    ]
+    return peaks.select("continent", "location", "population", *shares)
+
+
 def _days_with_latest_reading(
     cases: DataFrame, vaccinations: DataFrame, /, **figures: Column
 ) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import calendar
 from datetime import date, datetime
 
 from pyspark.sql import Column
@@ -20,6 +21,13 @@ def month_index_of(day: date) -> int:
     return (day.year - EPOCH.year) * 12 + day.month - 1
 
 
+def month_end_of(day: date, months_later: int = 0) -> date:
+    """The last day of a job parameter's month, or of a later one."""
+    years, month = divmod(month_index_of(day) + months_later, 12)
+    year = EPOCH.year + years
+    return date(year, month + 1, calendar.monthrange(year, month + 1)[1])
+
+
 def month_start(index: Column) -> Column:
     """The first day of the month that has this `month_index`."""
     return F.add_months(day_literal(EPOCH), index.cast("int"))
@@ -42,7 +50,8 @@ def day_number(name: str) -> Column:
 
 def dotted_date(day: Column | str) -> Column:
     """The date as reports print it: `30.04.2020`."""
-    return F.date_format(day, "dd.MM.yyyy")
+    # `date_format` would go through the session's time zone, and some zones have skipped a day.
+    return F.array_join(F.reverse(F.split(F.to_date(day).cast("string"), "-")), ".")
 
 
 def add_months_stepwise(start: Column, steps: Column) -> Column:

@@ -13,7 +13,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyworks.functions.dates import month_index, month_index_of, month_start
+from tallyworks.functions.dates import (
+    day_literal,
+    month_end_of,
+    month_index,
+    month_index_of,
+    month_start,
+)
 from tallyworks.installments import terms
 from tallyworks.installments.payments import dated_amounts, with_payments
 
@@ -22,22 +28,26 @@ MAX_MONTHS_BEHIND = 4
 SERIOUSLY_BEHIND = 3
 
 
-def payment_histories(plans: DataFrame, payments: DataFrame) -> DataFrame:
+def payment_histories(plans: DataFrame, payments: DataFrame, last_month: date) -> DataFrame:
     """The usable contracts with their `first_month` and the `history` that `paid_through` reads.
 
-    The history has an entry per calendar year with payments, however many these are: the month
-    index of its `january`, and twelve `totals`, the payments of that year up to each month's end.
+    Purchases and payments after `last_month` aren't read. The history has an entry per calendar
+    year with payments, however many these are: the month index of its `january`, and twelve
+    `totals`, the payments of that year up to each month's end.
     """
+    last_day = day_literal(month_end_of(last_month))
     month, place = F.col("month"), F.pmod(F.col("month"), F.lit(12))
     totals = F.array(*(F.expr(f"sum(if(place <= {through}, payment, 0))") for through in range(12)))
     years = (
         dated_amounts(payments)
+        .where(F.col("date_payment") <= last_day)
         .withColumn("month", month_index("date_payment"))
         .withColumns({"january": month - place, "place": place})
         .groupBy(*terms.CONTRACT, "january")
         .agg(totals.alias("totals"))
     )
-    contracts = terms.usable_contracts(plans).withColumn("first_month", terms.purchase_month())
+    bought = terms.usable_contracts(plans).where(F.col("date_purch") <= last_day)
+    contracts = bought.withColumn("first_month", terms.purchase_month())
     return with_payments(contracts, years, history=F.collect_list(F.struct("january", "totals")))
 
 

@@ -9,6 +9,7 @@ from tallyworks.functions.dates import add_months_stepwise, dotted_date, month_i
 from tallyworks.installments.payments import with_payments
 from tallyworks.installments.terms import CONTRACT, last_due_date, monthly_amount
 from tallyworks.operators.copies import collapse_copies, repeat_rows
+from tallyworks.sources.workspace import materialize
 
 # A contract's month is lane 0. Further copies of its payments go in other lanes, so that a flood of
 # them doesn't end up in one task.
@@ -54,6 +55,13 @@ def payment_ledger(plans: DataFrame, payments: DataFrame) -> DataFrame:
     A month has a row per payment, repeats included, and shows its installment on the first. A month
     without payments has one row with no date. Payments outside the schedule are left out, although
     the balance counts them; `ledger_omissions` lists those.
+    """
+    # The spans are a row per contract, and a range shuffle reads its input more than once.
+    return ledger_within(materialize(ledger_spans(plans, payments), "ledger-spans"), payments)
+
+
+def ledger_within(spans: DataFrame, payments: DataFrame) -> DataFrame:
+    """The `payment_ledger` for given `ledger_spans`.
 
     Schedule and payments are interleaved by contract and month in one range shuffle, which serves
     for matching them and for the order of the result. Equal payments travel as one row, so even the
@@ -68,7 +76,7 @@ def payment_ledger(plans: DataFrame, payments: DataFrame) -> DataFrame:
     is_matched = F.first(is_schedule).over(so_far) | (F.col("lane") > 0)
     first_day = month_start(F.col("month"))
     return (
-        _schedule_and_payments(ledger_spans(plans, payments), payments)
+        _schedule_and_payments(spans, payments)
         .repartitionByRange(*LANE)
         .withColumns(
             {

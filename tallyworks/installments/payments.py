@@ -63,6 +63,7 @@ def count_months_through(months: str, last: Column) -> Column:
     """How many of the `payment_months` are no later than the month `last`."""
 
     def add_period(so_far: Column, entry: Column) -> Column:
+        # The bits of later months are shifted out at the top.
         later = F.greatest(entry.period + PERIOD_MONTHS - 1 - last, F.lit(0))
         counted = F.bit_count(F.call_function("shiftleft", entry.bits, later.cast("int")))
         return so_far + F.when(entry.period <= last, counted).otherwise(0)

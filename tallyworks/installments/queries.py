@@ -159,21 +159,21 @@ def arrears_roll_rates(
     spark: SparkSession, data_dir: str, report_date: date = DEFAULT_REPORT_DATE
 ) -> DataFrame:
     """How contracts moved between arrears buckets from each month's end to the next."""
-    return arrears.arrears_roll_rates(_histories(spark, data_dir), report_date)
+    return arrears.arrears_roll_rates(_histories(spark, data_dir, report_date), report_date)
 
 
 def arrears_projection(
     spark: SparkSession, data_dir: str, report_date: date = DEFAULT_REPORT_DATE, months: int = 12
 ) -> DataFrame:
     """Where contracts of each arrears bucket will be in the coming months, going by past moves."""
-    return arrears.arrears_projection(_histories(spark, data_dir), report_date, months)
+    return arrears.arrears_projection(_histories(spark, data_dir, report_date), report_date, months)
 
 
 def vintage_curves(
     spark: SparkSession, data_dir: str, report_date: date = DEFAULT_REPORT_DATE
 ) -> DataFrame:
     """Repayment and serious arrears of each purchase month's contracts as they age."""
-    return arrears.vintage_curves(_histories(spark, data_dir), report_date)
+    return arrears.vintage_curves(_histories(spark, data_dir, report_date), report_date)
 
 
 def monthly_collections_by_brand(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -195,7 +195,7 @@ def default_risk_scores(
 ) -> DataFrame:
     """The risk that contracts bought in a period default, learned from those bought before."""
     phones = read_input(spark, data_dir, "phones")
-    return risk.default_risk_scores(_histories(spark, data_dir), phones, (first_day, last_day))
+    return risk.default_risk_scores(*_facts(spark, data_dir), phones, (first_day, last_day))
 
 
 def payer_segments(
@@ -213,5 +213,5 @@ def _debts(spark: SparkSession, data_dir: str, report_date: date) -> DataFrame:
     return exposure.contract_debts(*_facts(spark, data_dir), report_date)
 
 
-def _histories(spark: SparkSession, data_dir: str) -> DataFrame:
-    return arrears.payment_histories(*_facts(spark, data_dir))
+def _histories(spark: SparkSession, data_dir: str, report_date: date) -> DataFrame:
+    return arrears.payment_histories(*_facts(spark, data_dir), report_date)

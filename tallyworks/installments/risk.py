@@ -8,9 +8,9 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.functions.dates import day_literal
+from tallyworks.functions.dates import day_literal, month_end_of
 from tallyworks.functions.numbers import clamp
-from tallyworks.installments.arrears import due_through, paid_through
+from tallyworks.installments.arrears import due_through, paid_through, payment_histories
 from tallyworks.installments.terms import CONTRACT, monthly_amount
 from tallyworks.operators.features import LinearFeatures
 from tallyworks.sources.workspace import materialize
@@ -29,16 +29,20 @@ PRIOR_WEIGHT = 10.0
 
 
 def default_risk_scores(
-    histories: DataFrame, phones: DataFrame, purchases: tuple[date, date] = SCORED_PURCHASES
+    plans: DataFrame,
+    payments: DataFrame,
+    phones: DataFrame,
+    purchases: tuple[date, date] = SCORED_PURCHASES,
 ) -> DataFrame:
     """The `risk` of default of each contract bought in a period, next to whether it `defaulted`.
 
-    A logistic regression is fitted to the `payment_histories` bought before the period. It sees a
+    A logistic regression is fitted to the usable contracts bought before the period. It sees a
     contract's terms, merchant and brand, and its payments up to the month after the purchase. If
     the earlier contracts all ended alike, or there are none, every risk is their smoothed default
     rate.
     """
     first_day, last_day = map(day_literal, purchases)
+    histories = payment_histories(plans, payments, month_end_of(purchases[1], DEFAULT_AFTER_MONTHS))
     bought = histories.where(F.col("date_purch") <= last_day)
     described = materialize(_describe(bought.join(phones, "phone_id", "left")), "risk-features")
     training = described.where(F.col("date_purch") < first_day)

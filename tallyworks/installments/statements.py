@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.dates import dotted_date
 from tallyworks.installments.dimensions import Dimensions
-from tallyworks.installments.ledger import ledger_spans, payment_ledger
+from tallyworks.installments.ledger import ledger_spans, ledger_within
 from tallyworks.installments.payments import with_payments
 from tallyworks.installments.terms import (
     CONTRACT,
@@ -20,6 +20,7 @@ from tallyworks.installments.terms import (
     monthly_amount,
 )
 from tallyworks.operators.ordering import sort_report
+from tallyworks.sources.workspace import materialize
 
 
 def contract_details(plans: DataFrame, dimensions: Dimensions, report_date: date) -> DataFrame:
@@ -67,19 +68,22 @@ def contract_statement(
 ) -> DataFrame:
     """One contract's ledger in order, with its details and balance on every row.
 
-    A contract without a ledger has one row, and an unknown contract has none. Both ids are pushed
-    into the scans, so a table stored in contract order is hardly read.
+    A contract without a ledger has one row, and an unknown contract has none. Each large table is
+    searched once, with the ids pushed into the scan, so one stored in key order is hardly read.
     """
     wanted = (F.col("merchant_id") == merchant_id) & (F.col("contract_number") == contract_number)
-    plan, its_payments = plans.where(wanted), payments.where(wanted)
-    buyer = dimensions.buyers.where(F.col("client_id") == plan.select("client_id").scalar())
+    # The two ids are the key of the contracts, so this and the header are at most one row.
+    found = plans.where(wanted).toArrow()
+    plan = plans.sparkSession.createDataFrame(found, plans.schema)
+    its_payments = materialize(payments.where(wanted), "statement")
+    buyer = dimensions.buyers.where(F.col("client_id").isin(found["client_id"].to_pylist()))
     details = contract_details(plan, replace(dimensions, buyers=buyer), report_date)
     header = details.join(contract_balance(plan, its_payments, report_date), CONTRACT)
 
-    ledger = payment_ledger(plan, its_payments)
-    # The two ids are the key of the contracts, so the header is at most one row.
+    spans = ledger_spans(plan, its_payments)
+    ledger = ledger_within(spans, its_payments)
     lines = ledger.join(F.broadcast(header), CONTRACT)
-    bare_header = header.join(ledger_spans(plan, its_payments), CONTRACT, "anti")
+    bare_header = header.join(spans, CONTRACT, "anti")
     statement = lines.unionByName(bare_header, allowMissingColumns=True)
     columns = dict.fromkeys([*details.columns, *ledger.columns, *header.columns])
     order = ["due_year", "due_month", "payment_date", "paid_amount", F.desc("installment_amount")]

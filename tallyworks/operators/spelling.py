@@ -44,12 +44,13 @@ def spelling_repairs(vocabulary: DataFrame) -> DataFrame:
     A slip is a dropped, extra or wrong letter, or two swapped neighbours. Each kind gives a key
     that the two words share, and only the commonest word of a key is kept, so a spelling meets one
     candidate per key. Real names often differ in one letter (HILL, MILL), so a wrong letter is only
-    repaired towards a well established name. Words that seem right have no row.
+    repaired towards a well established name. Words that seem right have no row, nor have those with
+    a digit, as `121ST` is no slip of `21ST`.
     """
     word, at, support = F.col("word"), F.col("at"), F.col("support")
-    words = vocabulary.where(F.length(word).between(*WORD_LENGTHS)).withColumn(
-        "at", F.explode(F.sequence(F.lit(1), F.length(word)))
-    )
+    is_name = F.length(word).between(*WORD_LENGTHS) & ~word.rlike(r"\d")
+    positions = F.explode(F.sequence(F.lit(1), F.length(word)))
+    words = vocabulary.where(is_name).withColumn("at", positions)
     shortened = F.overlay(word, F.lit(""), at, 1)
     swapped = F.overlay(word, F.reverse(F.substring(word, at, 2)), at, 2)
     blanked = F.overlay(word, F.lit("?"), at, 1)

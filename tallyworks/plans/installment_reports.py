@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-import calendar
 from datetime import date
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyworks.functions.dates import day_literal, month_index_of
+from tallyworks.functions.dates import day_literal, month_end_of, month_index_of
 from tallyworks.installments import arrears
 from tallyworks.installments.aging import debt_aging_summary
 from tallyworks.installments.dimensions import DIMENSION_TABLES, Dimensions
@@ -67,7 +66,7 @@ def month_end_arrears_backfill(
     however many months are missing.
     """
     days = {f"arrears_snapshots/{day}": day for day in _month_ends(first_month, last_month)}
-    histories = arrears.payment_histories(*read_inputs(spark, data_dir, *FACT_TABLES))
+    histories = arrears.payment_histories(*read_inputs(spark, data_dir, *FACT_TABLES), last_month)
     folder = output_dir or work_folder(spark, "arrears")
     run = Run.over(spark, data_dir, FACT_TABLES, folder, resume)
     if sum(not run.is_finished(name) for name in days) > 1:
@@ -84,9 +83,4 @@ def _month_ends(first_month: date, last_month: date) -> list[date]:
     months = month_index_of(last_month) - month_index_of(first_month) + 1
     if months < 1:
         raise ValueError(f"The first month, {first_month}, is after the last, {last_month}")
-    ends = []
-    for offset in range(months):
-        years, month = divmod(first_month.month - 1 + offset, 12)
-        year = first_month.year + years
-        ends.append(date(year, month + 1, calendar.monthrange(year, month + 1)[1]))
-    return ends
+    return [month_end_of(first_month, offset) for offset in range(months)]

@@ -99,22 +99,19 @@ def cleaning_change_log(sales: DataFrame) -> DataFrame:
     same_sale = SaltedGroups(SAME_SALE, spread_by=["unique_id"])
     groups = same_sale.aggregate(filled, kept_id=F.min("unique_id"), n=F.count("*"))
 
-    recoded = sales.where(spelled_out_flag().isNotNull()).select(
-        "unique_id",
-        F.lit("flag_recoded").alias("change"),
-        F.col("sold_as_vacant").alias("old_value"),
-        spelled_out_flag().alias("new_value"),
+    def change(name: str, applies: Column, **given: Column) -> Column:
+        kinds = {"old_value": "string", "new_value": "string", "kept_id": "bigint"}
+        fields = [F.lit(given.get(field)).cast(kind).alias(field) for field, kind in kinds.items()]
+        return F.when(applies, F.struct(F.lit(name).alias("change"), *fields))
+
+    address, flag, kept_id = F.col("property_address"), spelled_out_flag(), F.col("kept_id")
+    changes = F.array(
+        change("address_filled", F.col("was_null") & address.isNotNull(), new_value=address),
+        change("flag_recoded", flag.isNotNull(), old_value=F.col("sold_as_vacant"), new_value=flag),
+        change("duplicate_removed", kept_id != F.col("unique_id"), kept_id=kept_id),
     )
-    addresses = filled.where("was_null AND property_address IS NOT NULL").select(
-        "unique_id",
-        F.lit("address_filled").alias("change"),
-        F.col("property_address").alias("new_value"),
-    )
-    removed = (
-        same_sale.attach(filled, groups.where("n > 1"))
-        .where("unique_id <> kept_id")
-        .select("unique_id", F.lit("duplicate_removed").alias("change"), "kept_id")
-    )
-    return recoded.unionByName(addresses, allowMissingColumns=True).unionByName(
-        removed, allowMissingColumns=True
+    return (
+        same_sale.attach(filled, groups.where("n > 1"), "left")
+        .select("unique_id", F.inline(changes))
+        .where(F.col("change").isNotNull())
     )

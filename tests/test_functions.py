@@ -5,10 +5,16 @@ from datetime import date, timedelta
 
 from pyspark.sql import functions as F
 
-from tallyworks.functions.dates import add_months_stepwise, month_index, month_index_of, month_start
+from tallyworks.functions.dates import (
+    add_months_stepwise,
+    dotted_date,
+    month_index,
+    month_index_of,
+    month_start,
+)
 from tallyworks.functions.numbers import counter, percentage
 from tallyworks.functions.text import tidy
-from tests.support import rows_of
+from tests.support import rows_of, settings
 
 
 def evaluate(spark, expression, schema, inputs):
@@ -35,6 +41,12 @@ def test_tidy_touches_spaces_only(spark):
     assert evaluate(spark, tidy("text"), "text string", expected) == expected
 
 
+def test_a_day_that_the_time_zone_skipped_is_still_printed(spark):
+    expected = {date(1994, 12, 31): "31.12.1994", date(2020, 4, 3): "03.04.2020", None: None}
+    with settings(spark, {"spark.sql.session.timeZone": "Pacific/Kiritimati"}):
+        assert evaluate(spark, dotted_date("day"), "day date", expected) == expected
+
+
 def test_month_index_and_back(spark):
     days = [date(1969, 12, 31), date(1970, 1, 1), date(2020, 1, 31), date(2020, 2, 1)]
     indexes = evaluate(spark, month_index("day"), "day date", days)

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from tallyworks.epidemic.forecast import case_forecast
 from tallyworks.installments import queries as installments
-from tallyworks.installments.arrears import payment_histories
 from tallyworks.installments.risk import default_risk_scores
 from tallyworks.installments.segments import TRAITS, payer_segments
 from tallyworks.installments.terms import CONTRACT
@@ -60,7 +59,7 @@ def test_default_risk_ignores_later_payments_of_scored_contracts(spark, sample_d
     hidden = "date_purch >= '2019-05-01' AND date_payment > last_day(add_months(date_purch, 1))"
     visible = payments.join(plans, CONTRACT).where(f"NOT ({hidden})")
     with_all, with_visible = (
-        default_risk_scores(payment_histories(plans, rows), phones).sort(CONTRACT).toPandas()
+        default_risk_scores(plans, rows, phones).sort(CONTRACT).toPandas()
         for rows in (payments, visible.select(payments.columns))
     )
     assert with_all.defaulted.sum() < with_visible.defaulted.sum()
@@ -70,8 +69,8 @@ def test_default_risk_ignores_later_payments_of_scored_contracts(spark, sample_d
 def test_default_risk_without_older_contracts_is_even(spark):
     plan = {"merchant_id": 1, "contract_number": 1, "qu_inst": 6, "inst": 10}
     plans = frame(spark, "installment_plan", [plan | {"date_purch": date(2019, 6, 1)}])
-    histories = payment_histories(plans, frame(spark, "payments", []))
-    assert rows_of(default_risk_scores(histories, frame(spark, "phones", []))) == [(1, 1, 1, 0.5)]
+    nothing = [frame(spark, name, []) for name in ("payments", "phones")]
+    assert rows_of(default_risk_scores(plans, *nothing)) == [(1, 1, 1, 0.5)]
 
 
 @pytest.mark.parametrize("inputs", INPUTS)

@@ -126,7 +126,7 @@ def test_slips_are_repaired_and_rare_real_names_are_not(spark):
     # Made-up names and misspellings of them.
     support = {"MAPLE": 60, "MAPEL": 1, "MPLE": 2, "MAPPLE": 1, "MAPLA": 1, "MAPLES": 30}
     support |= {"HILLTOP": 20, "MILLTOP": 1, "HILTOPS": 1, "OAK": 90, "OAKS": 1, None: 5}
-    support |= {"ROSEDALE": 20, "ROSEDAL": 1, "MEDAL": 9}
+    support |= {"ROSEDALE": 20, "ROSEDAL": 1, "MEDAL": 9, "21ST": 90, "121ST": 1}
     vocabulary = spark.createDataFrame(support.items(), "word string, support long")
     repairs = spelling_repairs(with_familiarity(vocabulary))
     assert dict(rows_of(repairs)) == dict.fromkeys(["MAPEL", "MPLE", "MAPPLE", "MAPLA"], "MAPLE")

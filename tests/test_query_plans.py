@@ -1,6 +1,7 @@
 """What comparing rows cannot see: their order, and how Spark gets them."""
 
 import re
+from datetime import date
 
 import pytest
 
@@ -46,10 +47,15 @@ def test_rankings_descend_with_nulls_last(spark, awkward_dir, name):
     assert values == sorted(values, key=lambda value: (value is None, -(value or 0)))
 
 
-def test_a_statement_pushes_its_contract_into_the_scans(spark, sample_dir, capsys):
-    plan = plan_of(jobs()["single_contract_statement"](spark, sample_dir, 3, 2300), capsys)
-    filters = re.findall(r"(?:payments|installment_plan)\.parquet\]\nPushedFilters: (.*)", plan)
-    assert filters and all("EqualTo(contract_number,2300)" in pushed for pushed in filters)
+def test_a_statement_reads_one_buyer_and_no_large_table_twice(spark, sample_dir, capsys):
+    plan = plan_of(jobs()["single_contract_statement"](spark, sample_dir), capsys)
+    assert re.search(r"buyers\.parquet\]\nPushedFilters: .*EqualTo\(client_id,", plan)
+    assert "payments.parquet" not in plan and "installment_plan.parquet" not in plan
+
+
+def test_month_end_reports_skip_later_payments_in_the_scan(spark, sample_dir, capsys):
+    plan = plan_of(jobs()["vintage_curves"](spark, sample_dir, date(2019, 2, 3)), capsys)
+    assert "LessThanOrEqual(date_payment,2019-02-28)" in plan
 
 
 def test_debt_aging_reads_each_table_once_and_only_what_it_needs(spark, sample_dir, capsys):
