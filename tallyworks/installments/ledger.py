@@ -9,6 +9,7 @@ from tallyworks.functions.dates import add_months_stepwise, dotted_date, month_i
 from tallyworks.installments.payments import with_payments
 from tallyworks.installments.terms import CONTRACT, last_due_date, monthly_amount
 from tallyworks.operators.copies import collapse_copies, repeat_rows
+from tallyworks.operators.groups import shuffle_tasks
 from tallyworks.sources.workspace import materialize
 
 # A contract's month is lane 0. Further copies of its payments go in other lanes, so that a flood of
@@ -77,7 +78,7 @@ def ledger_within(spans: DataFrame, payments: DataFrame) -> DataFrame:
     first_day = month_start(F.col("month"))
     return (
         _schedule_and_payments(spans, payments)
-        .repartitionByRange(*LANE)
+        .repartitionByRange(shuffle_tasks(payments), *LANE)
         .withColumns(
             {
                 "is_line": F.when(is_schedule, is_unpaid).otherwise(is_matched),

@@ -14,10 +14,9 @@ NEIGHBOURS = SaltedGroups(["node"], spread_by=["other"])
 def connected_components(links: DataFrame) -> DataFrame:
     """`node` and `component`, which is one of its nodes, for the links in `node` and `other`.
 
-    Each pass merges every node into whichever of itself and its neighbours has the least hash,
-    under a new hash each time. The graph shrinks by a constant factor in expectation, so a chain of
-    n nodes takes about log n passes, each on less data. Nodes linked only to themselves have no
-    row.
+    Each pass merges every node into the node with the least hash within two links of it, under a
+    new hash each time. That folds a hub with any number of leaves at once, and a chain to about a
+    third, so n nodes take some log n passes, each on less data. A node without links has no row.
     """
     links = _store_links(links)
     merges: list[DataFrame] = []
@@ -41,16 +40,19 @@ def _store_links(links: DataFrame) -> DataFrame:
 
 
 def _choose_targets(links: DataFrame, seed: int) -> DataFrame:
-    both_ways = links.union(links.select("other", "node"))
-    own, other = (F.xxhash64(F.lit(seed), end) for end in ("node", "other"))
+    both_ways = links.unionByName(_turned(links))
+    own, other, offered = (F.xxhash64(F.lit(seed), name) for name in ("node", "other", "offer"))
     lesser = F.when(other < own, F.col("other")).otherwise(F.col("node"))
-    return NEIGHBOURS.aggregate(both_ways, target=F.min_by(lesser, F.least(own, other)))
+    nearby = NEIGHBOURS.aggregate(both_ways, offer=F.min_by(lesser, F.least(own, other)))
+    offers = _turned(NEIGHBOURS.attach(both_ways, nearby))
+    return NEIGHBOURS.aggregate(offers, target=F.min_by("offer", offered))
 
 
 def _contract(links: DataFrame, targets: DataFrame) -> DataFrame:
-    turned = NEIGHBOURS.attach(links, targets).select(
-        F.col("other").alias("node"), F.col("node").alias("other"), F.col("target").alias("moved")
-    )
-    return NEIGHBOURS.attach(turned, targets).select(
-        F.col("moved").alias("node"), F.col("target").alias("other")
-    )
+    half_moved = NEIGHBOURS.attach(links, targets).withColumnRenamed("target", "first_target")
+    moved = NEIGHBOURS.attach(_turned(half_moved), targets)
+    return moved.select("first_target", "target").toDF("node", "other")
+
+
+def _turned(links: DataFrame) -> DataFrame:
+    return links.withColumns({"node": F.col("other"), "other": F.col("node")})

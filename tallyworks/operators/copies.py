@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyworks.operators.groups import shuffle_tasks
+
 COPIES_PER_PIECE = 250_000
 
 
@@ -24,11 +26,9 @@ def repeat_rows(rows: DataFrame, times: Column, piece_size: int = COPIES_PER_PIE
     """Each row `times` times. A great number of copies is made in pieces, by many tasks."""
     first_of_piece = F.explode(F.sequence(F.lit(0), times - 1, F.lit(piece_size)))
     pieces = rows.where(times > 0).withColumn("_first", first_of_piece)
-    # The number is explicit, or adaptive execution would merge the few pieces into one task.
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     size = F.least(times - F.col("_first"), F.lit(piece_size))
     return (
-        pieces.repartition(tasks, *pieces.columns)
+        pieces.repartition(shuffle_tasks(rows), *pieces.columns)
         .withColumn("_copy", F.explode(F.sequence(F.lit(1), size)))
         .drop("_first", "_copy")
     )

@@ -65,13 +65,18 @@ class SaltedGroups:
         return F.pmod(F.xxhash64(*self.spread_by), F.lit(SALTS)).cast("int")
 
 
+def shuffle_tasks(rows: DataFrame) -> int:
+    """The session's number of shuffle partitions. Asked for by number, they are never merged."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def top_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], limit: int, rank: str
 ) -> DataFrame:
     """The first `limit` rows of each group, numbered from 1 in the column `rank`.
 
-    Spark plans this as a group limit: every task keeps only its own first rows of a group before
-    the shuffle, so a large group never arrives whole.
+    For a limit up to 1000, Spark plans this as a group limit: every task keeps only its own first
+    rows of a group before the shuffle, so a large group never arrives whole.
     """
     position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn(rank, position).where(F.col(rank) <= limit)

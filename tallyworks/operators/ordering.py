@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyworks.functions.numbers import magnitude_band
-from tallyworks.operators.groups import join_null_safe
+from tallyworks.operators.groups import join_null_safe, shuffle_tasks
 
 STRETCHES_PER_TASK = 4
 
@@ -109,7 +109,7 @@ def aggregate_with_median(
 
 
 def _with_quantile_range(rows: DataFrame, column: str) -> DataFrame:
-    ranges = STRETCHES_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = STRETCHES_PER_TASK * shuffle_tasks(rows)
     shares = [step / ranges for step in range(1, ranges)]
     cuts = sorted(set(rows.approxQuantile(column, shares, 0.25 / ranges))) or [0.0]
     buckets = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol=column, outputCol="_range")

@@ -24,19 +24,21 @@ def lowest_neighbours(
     so the alphabet bounds their number however large the block is.
     """
     key = [*block, "_prefix", "_middle", "_suffix"]
-    same_key = Window.partitionBy(*key)
-    own = F.struct(F.col(id_column).alias("id"), F.col(text).alias("text"))
-    is_lowest = F.col(id_column) == F.col("_lowest.id")
-    runner_up = F.min(F.when(~is_lowest, own)).over(same_key)
+    # With a hash in front, sorting seldom has to compare the texts themselves.
+    by_id = Window.partitionBy("_hash", *key).orderBy(id_column)
+    own = F.col("_own")
+    lowest, following = F.first(own).over(by_id), F.lead(own).over(by_id)
+    keys = _edit_keys(texts.join(_forks(texts, block, text, id_column), id_column), text)
     return (
-        _edit_keys(texts.join(_forks(texts, block, text, id_column), id_column), text)
-        .select(*key, id_column, text, F.min(own).over(same_key).alias("_lowest"))
-        .withColumn("_best", F.when(is_lowest, runner_up).otherwise(F.col("_lowest")))
-        .where(F.col("_best").isNotNull())
+        keys.withColumns({"_hash": F.xxhash64(*key), "_own": F.struct(id_column, text)})
+        .withColumn("_best", F.when(lowest != own, lowest).otherwise(following))
+        .where("_best <> _own")
         .groupBy(id_column)
-        .agg(
-            F.min("_best.id").alias("neighbour_id"),
-            F.min_by(F.levenshtein(text, "_best.text", 2), "_best.id").alias("distance"),
+        .agg(F.min("_best").alias("_best"), F.first(own).alias("_own"))
+        .select(
+            id_column,
+            F.col("_best")[id_column].alias("neighbour_id"),
+            F.levenshtein(own[text], F.col("_best")[text], 2).alias("distance"),
         )
     )
 
