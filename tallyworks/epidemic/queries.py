@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyworks.epidemic import cases, coverage, forecast, quality, trends, waves
+from tallyworks.epidemic import cases, coverage, forecast, quality, revisions, trends, waves
 from tallyworks.sources.inputs import read_input
 
 
@@ -104,6 +104,12 @@ def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.reporting_gaps(_vaccinations(spark, data_dir))
 
 
+def revision_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days, cases and deaths the publisher's revisions change in each location."""
+    issued = read_input(spark, data_dir, "case_revisions")
+    return revisions.revision_impact(_cases(spark, data_dir), issued)
+
+
 def case_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country's last week as forecast from the days before, next to what it reported."""
     return forecast.case_forecast(_cases(spark, data_dir))

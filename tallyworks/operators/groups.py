@@ -40,7 +40,10 @@ class SaltedGroups:
         )
 
     def attach(self, rows: DataFrame, groups: DataFrame, how: str = "inner") -> DataFrame:
-        """Join `groups` to the rows that they were aggregated from, or to some of these."""
+        """Join `groups` to the rows that they were aggregated from, or to some of these.
+
+        Any other row may have a salt that its group wasn't sent to, and would then find no match.
+        """
         per_salt = (
             groups.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
             .where(F.bit_get("_salts", "_salt") == 1)

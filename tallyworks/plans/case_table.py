@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.epidemic.places import DAY
 from tallyworks.epidemic.quality import check_case_reports, with_typed_counters
-from tallyworks.operators.groups import first_per_group
+from tallyworks.epidemic.revisions import latest_revisions
 from tallyworks.plans.runs import replace_tables, rising_batches
 from tallyworks.sources.inputs import read_input, read_inputs
 from tallyworks.sources.tables import Progress, Table
@@ -58,7 +58,7 @@ def apply_revisions(table: Table, revisions: DataFrame, progress: Progress | Non
     can come in any order or twice, and an older one neither overrides a newer nor revives a day.
     """
     issued = F.struct("revised_at", "revision_id")
-    winners = first_per_group(revisions, DAY, [F.desc("revised_at"), F.desc("revision_id")])
+    winners = latest_revisions(revisions)
     applied = table.read().where("revision_id IS NOT NULL").select(*DAY, issued.alias("applied"))
     is_newer = F.col("applied").isNull() | (issued > F.col("applied"))
     table.upsert(winners.join(applied, DAY, "left").where(is_newer).drop("applied"), progress)

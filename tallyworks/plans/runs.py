@@ -36,7 +36,10 @@ class Run:
     def over(
         cls, spark: SparkSession, data_dir: str, names: Iterable[str], output_dir: str, resume: bool
     ) -> Run:
-        """A run over input tables, which are known by their files' names, sizes and times."""
+        """A run over input tables, which are known by their files' names, sizes and times.
+
+        Start it before reading them: a file that arrives in between then only causes a rerun.
+        """
         # The `content` column isn't selected, so this lists the files without opening any.
         files = (
             spark.read.format("binaryFile")

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.epidemic import deltas
 from tallyworks.epidemic.coverage import coverage_of_known_populations
-from tallyworks.plans.runs import replace_tables
+from tallyworks.plans.runs import Run, replace_tables, side_by_side
 from tallyworks.sources.inputs import read_input, read_inputs
 from tallyworks.sources.workspace import materialize, work_folder
 
@@ -45,10 +46,18 @@ def deltas_for_locations(
     output_dir: str | None = None,
     locations: Sequence[str] = deltas.DELTA_LOCATIONS,
 ) -> DataFrame:
-    """Store the three delta tables for all countries, and list them for the chosen ones."""
+    """List the three stored delta tables, which cover all countries, for the chosen ones.
+
+    They are stored first, unless this job has already done so from the same input files.
+    """
+    folder = output_dir or work_folder(spark, "deltas")
+    run = Run.over(spark, data_dir, ["daily_vaccinations"], folder, resume=True)
     vaccinations = read_input(spark, data_dir, "daily_vaccinations")
-    stored = _store_deltas(vaccinations, output_dir, list(DELTA_TABLES))
-    return deltas.deltas_for_locations(stored, locations)
+
+    def stored(name: str) -> DataFrame:
+        return run.store(DELTA_TABLES[name], partial(deltas.counter_deltas, vaccinations, name))
+
+    return deltas.deltas_for_locations(side_by_side(spark, stored, DELTA_TABLES), locations)
 
 
 def vaccination_dynamics(

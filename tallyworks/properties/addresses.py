@@ -93,7 +93,7 @@ def _agree_on_parcel(rows: DataFrame) -> DataFrame:
 
     street = F.when(is_near("usual_street"), F.col("usual_street")).otherwise(F.col("street"))
     city = F.coalesce("city", F.when(is_near("located.street"), F.col("located.city")))
-    disputed = HOUSES.aggregate(housed).join(winners, list(HOUSES.keys))
+    disputed = HOUSES.aggregate(rows).join(winners, list(HOUSES.keys))
     return HOUSES.attach(rows, disputed, "left").withColumns({"street": street, "city": city})
 
 

@@ -14,8 +14,15 @@ DEEDS = SaltedGroups(["legal_reference"], spread_by=["unique_id"])
 
 
 def on_deeds(sales: DataFrame) -> DataFrame:
-    """The sales that name both a parcel and a deed; a blank `legal_reference` names none."""
-    return sales.where(F.col("parcel_id").isNotNull() & (F.trim("legal_reference") != ""))
+    """The sales that name a deed; a blank `legal_reference` names none."""
+    return sales.where(F.trim("legal_reference") != "")
+
+
+def with_deed_size(sales: DataFrame) -> DataFrame:
+    """Add `n_parcels`, the number of distinct parcels on the sale's deed; 1 without a deed."""
+    deeds = DEEDS.aggregate(on_deeds(sales), n_parcels=F.count_distinct("parcel_id"))
+    sized = DEEDS.attach(sales, deeds.where("n_parcels > 1"), "left")
+    return sized.fillna({"n_parcels": 1})
 
 
 def owner_holdings(sales: DataFrame) -> DataFrame:
@@ -46,7 +53,7 @@ def linked_parcel_groups(sales: DataFrame) -> DataFrame:
     `group_id` is the group's smallest parcel and `n_parcels` its size. A deed links each of its
     parcels to its smallest one only, so links never outnumber sales.
     """
-    deeded = on_deeds(sales)
+    deeded = on_deeds(sales).where(F.col("parcel_id").isNotNull())
     shared = DEEDS.aggregate(deeded, other=F.min("parcel_id"), last=F.max("parcel_id"))
     links = DEEDS.attach(deeded, shared.where("other <> last"))
     components = connected_components(links.select(F.col("parcel_id").alias("node"), "other"))

@@ -11,6 +11,7 @@ from tallyworks.functions.text import is_any_of, null_if_empty, tidy
 from tallyworks.operators.ordering import aggregate_with_median
 from tallyworks.operators.summaries import approx_percentiles
 from tallyworks.properties.cleaning import fill_missing_address, remove_duplicates
+from tallyworks.properties.ownership import with_deed_size
 from tallyworks.sources.workspace import materialize
 
 # Lower prices are nominal, as in transfers within a family, and say nothing about value.
@@ -59,6 +60,21 @@ def approx_price_quantiles(sales: DataFrame) -> DataFrame:
     )
 
 
+def parcel_price_shares(sales: DataFrame) -> DataFrame:
+    """Each sale with its `parcel_price`, an equal share of the price among the parcels on its deed.
+
+    The recorded price is that of the whole deed, so summing it counts such a deed many times over.
+    """
+    return with_deed_size(sales).select(
+        "unique_id",
+        "parcel_id",
+        "legal_reference",
+        "sale_price",
+        "n_parcels",
+        (F.col("sale_price") / F.col("n_parcels")).alias("parcel_price"),
+    )
+
+
 def repeat_sales(sales: DataFrame) -> DataFrame:
     """Each priced sale that follows another of its parcel, with holding time and price ratio."""
     return _consecutive_sales(sales.where("sale_price > 0")).select(

@@ -95,6 +95,11 @@ def linked_parcel_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return ownership.linked_parcel_groups(_sales(spark, data_dir))
 
 
+def parcel_price_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sale's share of a price that was paid for several parcels together."""
+    return prices.parcel_price_shares(_sales(spark, data_dir))
+
+
 def repeat_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holding time and price change between each parcel's consecutive sales."""
     return prices.repeat_sales(_sales(spark, data_dir))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallyworks.functions.dates import day_literal
 from tallyworks.functions.numbers import clamp
 from tallyworks.operators.features import LinearFeatures
-from tallyworks.properties.ownership import DEEDS, on_deeds
+from tallyworks.properties.ownership import with_deed_size
 from tallyworks.properties.prices import MIN_MARKET_PRICE, property_city
 from tallyworks.sources.workspace import materialize
 
@@ -49,11 +49,10 @@ def sale_price_estimates(sales: DataFrame, first_day: date = ESTIMATES_FROM) ->
 
 def _describe(sales: DataFrame, first_day: date) -> DataFrame:
     """The dated sales with their categories, and numeric features named `x_...`."""
-    deeds = DEEDS.aggregate(on_deeds(sales), parcels=F.count_distinct("parcel_id"))
     # Each measure has its plausible range, so that a slip of the pen cannot bend the fit.
     measures = {
         "years": (F.datediff("sale_date", day_literal(first_day)) / 365.25, -100, 100),
-        "parcels": (F.log("parcels"), 0, 10),
+        "parcels": (F.log("n_parcels"), 0, 10),
         "acreage": (F.log("acreage"), -7, 10),
         "age": (F.year("sale_date") - F.col("year_built").cast("double"), 0, 300),
         "bedrooms": (F.col("bedrooms"), 0, 20),
@@ -63,7 +62,8 @@ def _describe(sales: DataFrame, first_day: date) -> DataFrame:
         features.append(clamp(F.zeroifnull(value), low, high).cast("double").alias(f"x_{name}"))
         features.append(value.isNull().cast("double").alias(f"x_{name}_unknown"))
     return (
-        DEEDS.attach(sales.where("sale_date IS NOT NULL"), deeds.where("parcels > 1"), "left")
+        with_deed_size(sales)
+        .where("sale_date IS NOT NULL")
         .withColumn("city", property_city())
         .select("unique_id", "sale_date", "sale_price", *CATEGORIES, *features)
     )

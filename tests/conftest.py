@@ -9,6 +9,8 @@ from tallyworks.session import build_session
 from tests.awkward_tables import awkward_tables
 from tests.support import write_inputs
 
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def event_log_dir(tmp_path_factory):
@@ -21,6 +23,9 @@ def spark(tmp_path_factory, event_log_dir):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
+            # Most code runs once, on few rows, so the JVM's optimizing compiler doesn't pay off.
+            "spark.driver.extraJavaOptions": QUICK_JVM,
+            "spark.buffer.pageSize": "2m",
             "spark.sql.shuffle.partitions": "4",
             # A zone with daylight saving, far from UTC: no result may depend on it.
             "spark.sql.session.timeZone": "America/Sao_Paulo",

@@ -1,13 +1,34 @@
 """Every job that SQL can state returns that statement's columns, types and rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tallyworks.catalog import jobs
 from tests.support import SQL, assert_matches_sql
 
 
-@pytest.mark.parametrize("inputs", ["sample_dir", "awkward_dir", "empty_dir"])
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """The selected comparisons, started together: one small job alone leaves most cores idle."""
+
+    def compare(name, data_dir):
+        # A session each, as some jobs publish a view under a fixed name.
+        assert_matches_sql(jobs()[name](spark.newSession(), data_dir), data_dir, name)
+
+    selected = [item for item in request.session.items if item.module is request.module]
+    cases = [item.callspec.params for item in selected]
+    with ThreadPoolExecutor(6) as pool:
+        yield {
+            (case["name"], case["inputs"]): pool.submit(
+                compare, case["name"], request.getfixturevalue(case["inputs"])
+            )
+            for case in cases
+        }
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", SQL)
-def test_job_matches_its_sql(spark, request, name, inputs):
-    data_dir = request.getfixturevalue(inputs)
-    assert_matches_sql(jobs()[name](spark, data_dir), data_dir, name)
+@pytest.mark.parametrize("inputs", ["sample_dir", "awkward_dir", "empty_dir"])
+def test_job_matches_its_sql(comparisons, name, inputs):
+    comparisons[name, inputs].result()
