@@ -17,6 +17,8 @@ from tallyworks.functions.numbers import magnitude_band
 from tallyworks.operators.groups import join_null_safe, shuffle_tasks
 
 STRETCHES_PER_TASK = 4
+# The sketch that finds the stretches grows with their number.
+MAX_STRETCHES = 4096
 
 
 def sort_report(rows: DataFrame, *order: Column | str) -> DataFrame:
@@ -109,7 +111,7 @@ def aggregate_with_median(
 
 
 def _with_quantile_range(rows: DataFrame, column: str) -> DataFrame:
-    ranges = STRETCHES_PER_TASK * shuffle_tasks(rows)
+    ranges = min(STRETCHES_PER_TASK * shuffle_tasks(rows), MAX_STRETCHES)
     shares = [step / ranges for step in range(1, ranges)]
     cuts = sorted(set(rows.approxQuantile(column, shares, 0.25 / ranges))) or [0.0]
     buckets = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol=column, outputCol="_range")

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 # A percentile's rank is off by at most 1 / PERCENTILE_ACCURACY of the group.
 PERCENTILE_ACCURACY = 1000
+# With this many buckets per possible frequent value, few rare values share a bucket with one.
+BUCKETS_PER_FREQUENT = 16
 
 
 def rollup_level(*names: str) -> Column:
@@ -33,25 +35,27 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], one_in: int) -> Dat
     """The values of text columns that make up at least one in `one_in` non-null entries.
 
     Returns `column_name`, `value`, the column's `n_values` and the value's exact count `n`. A first
-    scan nominates candidates with a Misra-Gries sketch, which misses no frequent value, and a
-    second counts only those. The long tail of rare values is never shuffled.
+    scan counts hash buckets, as one row of a count-min sketch does. A frequent value's bucket is
+    frequent too, so a second scan counts only the values in such buckets. The long tail of rare
+    values is hardly shuffled, and unlike `freqItems`, no single task merges all partial results.
     """
-    candidates = (
-        rows.freqItems(list(columns), 0.5 / one_in)
-        .toDF(*columns)
-        .unpivot([], list(columns), "column_name", "values")
-        .select("column_name", F.explode("values").alias("value"))
-        .withColumn("candidate", F.col("value"))
-    )
-    # The sketch keeps at most 2 * one_in values per column, which bounds the broadcast.
-    counts = (
+    values = (
         rows.unpivot([], list(columns), "column_name", "value")
         .where(F.col("value").isNotNull())
-        .join(F.broadcast(candidates), ["column_name", "value"], "left")
-        .groupBy("column_name", F.col("candidate").alias("value"))
+        .withColumn("bucket", F.pmod(F.xxhash64("value"), F.lit(BUCKETS_PER_FREQUENT * one_in)))
+    )
+    is_frequent = F.col("n") * one_in >= F.col("n_values")
+    buckets = (
+        values.groupBy("column_name", "bucket")
         .agg(F.count("*").alias("n"))
+        .withColumn("n_values", F.sum("n").over(Window.partitionBy("column_name")))
+        .where(is_frequent)
+        .drop("n")
     )
-    n_values = F.sum("n").over(Window.partitionBy("column_name"))
-    return counts.select("column_name", "value", n_values.alias("n_values"), "n").where(
-        F.col("value").isNotNull() & (F.col("n") * one_in >= F.col("n_values"))
+    # No more than `one_in` buckets of a column can be frequent, which bounds the broadcast.
+    return (
+        values.join(F.broadcast(buckets), ["column_name", "bucket"])
+        .groupBy("column_name", "value", "n_values")
+        .agg(F.count("*").alias("n"))
+        .where(is_frequent)
     )

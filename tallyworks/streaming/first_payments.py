@@ -49,7 +49,12 @@ def _apply(batch: Batch, matches: Table, early: Table) -> None:
     if not batch.is_new_to(matches):
         return
     announced = _opened(batch.rows.where("date_purch IS NOT NULL"))
-    stored = matches.read_or_empty(announced).drop("status").withColumn("is_new", F.lit(False))
+    stored = (
+        matches.read_or_empty(announced)
+        .join(batch.rows.select(CONTRACT).distinct(), CONTRACT, "semi")
+        .withColumn("is_new", F.lit(False))
+        .drop("status")
+    )
     with cached(announced.join(stored, CONTRACT, "anti")) as new:
         payments = batch.rows.where("date_purch IS NULL").drop("date_purch", "inst")
         waited = early.read_or_empty(payments).join(new, CONTRACT, "semi")

@@ -3,7 +3,6 @@
 from bisect import bisect_left, bisect_right
 
 import pytest
-from pyspark.sql import functions as F
 
 from tallyworks.installments import queries as installments
 from tallyworks.operators.summaries import frequent_values
@@ -76,10 +75,10 @@ def test_paying_clients(spark, request, inputs):
 
 
 def test_a_value_exactly_at_the_threshold_is_found_among_nulls_and_rare_ones(spark):
-    number = F.col("id")
-    value = F.when(number % 1000 == 0, "often").when(number % 1000 == 1, None)
-    value = value.when((number % 1000 == 10) & (number > 1000), "not quite")
-    rows = spark.range(0, 100_000, numPartitions=7).select(
-        value.when(number % 10 == 0, number.cast("string")).alias("text")
+    # 10,000 values among 90,000 nulls: one occurs 100 times, one 99 times and the others once.
+    rows = spark.range(0, 100_000, numPartitions=7).selectExpr(
+        """CASE WHEN id % 1000 = 0 THEN 'often'
+                WHEN id % 1000 = 10 AND id > 1000 THEN 'not quite'
+                WHEN id % 10 = 0 THEN string(id) END AS text"""
     )
     assert rows_of(frequent_values(rows, ["text"], one_in=100)) == [("text", "often", 10_000, 100)]
