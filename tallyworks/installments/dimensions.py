@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyworks.operators.lookups import hot_keys, lookup
 from tallyworks.sources.inputs import read_inputs
 
 DIMENSION_TABLES = ("merchants", "buyers", "phones", "brands", "colors")
@@ -31,7 +32,7 @@ class Dimensions:
         """`plans` with the columns of all five, and `<id column>_found`, which is null if not.
 
         There is no broadcast hint: Spark broadcasts a table only if its size allows. Buyers grow
-        with the contracts and get a shuffled join, in which adaptive execution splits a hot buyer.
+        with the contracts and may need a shuffle, so a buyer with many contracts is salted.
         """
         lookups = {
             "client_id": self.buyers,
@@ -40,6 +41,8 @@ class Dimensions:
             "brand_id": self.brands,
             "color_id": self.colors,
         }
+        hot = {"client_id": hot_keys(plans, ["client_id"])}
         for key, table in lookups.items():
-            plans = plans.join(table.withColumn(f"{key}_found", F.lit(True)), key, "left")
+            marked = table.withColumn(f"{key}_found", F.lit(True))
+            plans = lookup(plans, marked, [key], hot.get(key, []))
         return plans

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyworks.installments.dimensions import Dimensions
 from tallyworks.installments.terms import CONTRACT
 from tallyworks.operators.copies import collapse_copies, repeat_rows
+from tallyworks.operators.lookups import hot_keys, lookup
 
 
 def contract_problems(plans: DataFrame, dimensions: Dimensions) -> DataFrame:
@@ -47,8 +48,7 @@ def contract_problems(plans: DataFrame, dimensions: Dimensions) -> DataFrame:
 def check_payments(payments: DataFrame, plans: DataFrame) -> DataFrame:
     """The distinct payments with `n_copies` and the `reason` of their first failed check, if any.
 
-    Zero and negative amounts pass. The join is a plain lookup, which adaptive execution splits for
-    a hot contract.
+    Zero and negative amounts pass.
     """
     reason = (
         F.when(F.col("merchant_id").isNull() | F.col("contract_number").isNull(), "missing_key")
@@ -58,11 +58,8 @@ def check_payments(payments: DataFrame, plans: DataFrame) -> DataFrame:
         .when(F.col("date_payment") < F.col("date_purch"), "before_purchase")
     )
     contracts = plans.select(*CONTRACT, "date_purch", F.lit(True).alias("known"))
-    return (
-        collapse_copies(payments)
-        .join(contracts, CONTRACT, "left")
-        .select(*payments.columns, "n_copies", reason.alias("reason"))
-    )
+    matched = lookup(collapse_copies(payments), contracts, CONTRACT, hot_keys(payments, CONTRACT))
+    return matched.select(*payments.columns, "n_copies", reason.alias("reason"))
 
 
 def accepted_payments(checked: DataFrame) -> DataFrame:

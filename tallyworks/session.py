@@ -10,7 +10,7 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     # Noting the Python line of every expression makes a wide report much slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Plain lookups, such as contracts to buyers, count on Spark to split their hot keys.
+    # Splits further whatever is still too large after salting.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Streaming totals hold an entry per contract, which must not have to fit on the heap.

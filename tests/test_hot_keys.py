@@ -114,6 +114,13 @@ def test_hot_groups_are_spread_and_results_whole(spark, hot_dirs, event_log_dir,
     assert largest_share(stages) < 0.25
 
 
+def test_a_hot_contract_is_spread_without_adaptive_execution(spark, hot_dirs, event_log_dir):
+    static = AS_IF_LARGE | {"spark.sql.adaptive.enabled": "false"}
+    with settings(spark, static), shuffled_rows_per_task(spark, event_log_dir) as stages:
+        jobs()["validate_payments"](spark, hot_dirs["key"])
+    assert largest_share(stages) < 0.25
+
+
 def test_a_plain_window_would_be_noticed(spark, hot_dirs, event_log_dir):
     sales = spark.read.parquet(f"{hot_dirs['key']}/property_sales.parquet")
     with settings(spark, AS_IF_LARGE), shuffled_rows_per_task(spark, event_log_dir) as stages:

@@ -11,6 +11,7 @@ from tallyworks.operators.components import connected_components
 from tallyworks.operators.copies import collapse_copies, repeat_rows
 from tallyworks.operators.groups import SaltedGroups
 from tallyworks.operators.increments import add_totals
+from tallyworks.operators.lookups import hot_keys, lookup
 from tallyworks.operators.ordering import aggregate_with_median, with_previous, with_row_number
 from tallyworks.operators.similarity import lowest_neighbours
 from tallyworks.operators.spelling import spelling_repairs, with_familiarity
@@ -44,6 +45,14 @@ def test_salted_pairs_equal_a_join(skewed):
     assert_same_rows(rows_of(result), expected)
 
 
+def test_a_salted_lookup_equals_a_left_join(spark, skewed):
+    table = spark.range(500).selectExpr("int(id) AS key", "string(id) AS name")
+    hot = hot_keys(skewed, ["key"])
+    assert hot[0] == spark.range(1).select(F.xxhash64("id")).first()[0]
+    expected = skewed.join(table, "key", "left")
+    assert_same_rows(rows_of(lookup(skewed, table, ["key"], hot)), rows_of(expected))
+
+
 def test_row_number_equals_a_window(skewed):
     expected = skewed.withColumn("n", F.row_number().over(Window.partitionBy("key").orderBy("id")))
     assert_same_rows(rows_of(with_row_number(skewed, ["key"], "id", "n")), rows_of(expected))
