@@ -7,6 +7,8 @@ import pytest
 from tallyworks.catalog import jobs
 from tests.support import SQL, assert_matches_sql
 
+UNSCALABLE = ["CartesianProduct", "NestedLoopJoin", "EvalPython"]
+
 
 @pytest.fixture(scope="module")
 def comparisons(spark, request):
@@ -14,7 +16,10 @@ def comparisons(spark, request):
 
     def compare(name, data_dir):
         # A session each, as some jobs publish a view under a fixed name.
-        assert_matches_sql(jobs()[name](spark.newSession(), data_dir), data_dir, name)
+        result = jobs()[name](spark.newSession(), data_dir)
+        assert_matches_sql(result, data_dir, name)
+        plan = result._jdf.queryExecution().executedPlan().toString()
+        assert not [operator for operator in UNSCALABLE if operator in plan]
 
     selected = [item for item in request.session.items if item.module is request.module]
     cases = [item.callspec.params for item in selected]

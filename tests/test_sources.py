@@ -1,5 +1,6 @@
 """Declared inputs, stored tables and the shared work folder."""
 
+import tempfile
 from pathlib import Path
 from unittest import mock
 
@@ -87,3 +88,11 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
     cluster.sparkContext.getCheckpointDir.return_value = None
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
+
+
+def test_a_single_machine_gets_a_folder_of_its_own(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tempfile, "tempdir", str(tmp_path))
+    context = mock.Mock(wraps=spark.sparkContext, master="local[2]")
+    context.getCheckpointDir.side_effect = [None, mock.DEFAULT]
+    unconfigured = mock.Mock(sparkContext=context, **{"conf.get.return_value": None})
+    assert str(tmp_path) in shared_folder(unconfigured)
