@@ -56,7 +56,7 @@ EXPOSED_JOBS = {
         validate_payments stream_double_booking_alerts stream_first_payment_match""",
     "copies": """
         first_dose_deltas load_daily_cases rank_duplicates cleaning_change_log city_monthly_prices
-        payment_ledger validate_payments stream_daily_collections""",
+        payment_ledger validate_payments stream_daily_collections stream_clean_property_sales""",
 }
 
 

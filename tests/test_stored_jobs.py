@@ -23,7 +23,11 @@ from tallyworks.plans.property_tables import (
     load_property_sale_files,
     upsert_property_sales,
 )
-from tallyworks.plans.vaccination_tables import vaccination_coverage_snapshot, vaccination_dynamics
+from tallyworks.plans.vaccination_tables import (
+    deltas_for_locations,
+    vaccination_coverage_snapshot,
+    vaccination_dynamics,
+)
 from tallyworks.sources.inputs import read_input
 from tallyworks.sources.tables import Table
 from tests.awkward_tables import awkward_tables
@@ -116,6 +120,13 @@ def test_views_are_replaced_by_a_rerun(spark, awkward_dir, sample_dir, out):
     assert_matches_sql(Table(spark, out, "booster_deltas").read(), awkward_dir, "booster_deltas")
 
 
+def test_other_locations_are_listed_from_the_deltas_already_stored(spark, awkward_dir, out):
+    deltas_for_locations(spark, awkward_dir, out)
+    listed = deltas_for_locations(spark, awkward_dir, out, locations=["côte"])
+    assert set(rows_of(listed, "location")) == {("Côte",), ("CÔTE",)}
+    assert len(commits_in(out)) == 3
+
+
 def test_quarantined_cases_keep_their_raw_counters(spark, awkward_dir, sample_dir, out):
     load_daily_cases(spark, sample_dir, out)
     assert_matches_sql(load_daily_cases(spark, awkward_dir, out), awkward_dir, "load_daily_cases")
