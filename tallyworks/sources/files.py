@@ -55,6 +55,11 @@ class Folder:
         self._fs.deleteOnExit(child)
         return child.toString()
 
+    def remove_temporary(self) -> None:
+        """Remove a `new_temporary_child` of this application ahead of time, and no other folder."""
+        if self._fs.cancelDeleteOnExit(self._path):
+            self._fs.delete(self._path, True)
+
     def _child(self, name: str):
         return self._new_path(self._path, name)
 

@@ -7,11 +7,17 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from pathlib import Path
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.sources.files import Folder
 
+# Otherwise a finished query's shuffle files stay on the executors until a garbage collection.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_work_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a single-machine session may do without one."""
@@ -37,9 +43,23 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     planned from the real size of the rows.
     """
     spark = rows.sparkSession
-    path = posixpath.join(work_folder(spark, label), "rows")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = work_folder(spark, label)
+    path = posixpath.join(folder, "rows")
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        rows.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    _work_folders[stored] = folder
+    return stored
+
+
+def release(*stored: DataFrame) -> None:
+    """Give up results of `materialize` that nothing will read again, and free their disk space."""
+    for rows in stored:
+        Folder(rows.sparkSession, _work_folders.pop(rows)).remove_temporary()
 
 
 @contextmanager
