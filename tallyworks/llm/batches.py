@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from tallyworks.llm.arrays import stretches
 
@@ -36,7 +36,9 @@ def annotate(
     fields = [*rows.schema, *new]
     places = {name.lower(): at for at, name in enumerate(new.names, len(rows.columns))}
     shown = list(dict.fromkeys(places.get(each.name.lower(), at) for at, each in enumerate(fields)))
-    schema = StructType([fields[at] for at in shown])
+    # Columns travel by position, since Arrow stumbles over names that hold a dot or occur twice.
+    numbered = spread(rows).toDF(*(f"c{at}" for at in range(len(rows.columns))))
+    schema = StructType([StructField(f"c{at}", fields[at].dataType) for at in shown])
     kinds, source = to_arrow_schema(new).types, rows.columns.index(column)
 
     def extend(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -44,9 +46,7 @@ def annotate(
             columns = [*chunk.columns, *map(_as_arrow, compute(chunk.column(source)), kinds)]
             yield pa.record_batch([columns[at] for at in shown], names=schema.names)
 
-    # By position, since `mapInArrow` stumbles over names that hold a dot or occur twice.
-    numbered = spread(rows).toDF(*(f"c{at}" for at in range(len(rows.columns))))
-    return numbered.mapInArrow(extend, schema)
+    return numbered.mapInArrow(extend, schema).toDF(*(fields[at].name for at in shown))
 
 
 def rows_without(
