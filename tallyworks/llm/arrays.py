@@ -50,34 +50,42 @@ def merge_ranges(starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.
     return starts[apart[:-1]], stops[apart[1:]]
 
 
-def factorize(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct values in order of appearance, and the index of each value among them."""
-    encoded = pa.array(values).dictionary_encode()
-    return encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
-
-
 def dense_ranks(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Like `factorize`, with the distinct values in ascending order."""
-    distinct, indices = factorize(values)
-    order = np.argsort(distinct)
-    ranks = np.empty(len(order), np.int32)
-    ranks[order] = np.arange(len(order), dtype=np.int32)
-    return distinct[order], ranks[indices]
+    """The distinct integers in ascending order, and the index of each value among them."""
+    order, ascending = _sort(values)
+    is_new, ranks = changes(ascending), np.empty(len(values), np.int32)
+    ranks[order] = np.cumsum(is_new, dtype=np.int32) - 1
+    return ascending.compress(is_new), ranks
 
 
 def sort_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The stable order of pairs of integers from 0 to 2**31, and the `changes` in that order."""
     keys = first.astype(np.int64) << int(second.max(initial=0)).bit_length()
     keys |= second
+    order, ascending = _sort(keys)
+    return order, changes(ascending)
+
+
+def _sort(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The stable order of integers, and the integers in it.
+
+    Sorting values that carry their own index is several times faster than `argsort`. Where the
+    index takes the place of their last bits, a second sort has little left to do.
+    """
+    keys = values.astype(np.uint64)
     index_bits = len(keys).bit_length()
-    if int(keys.max(initial=0)).bit_length() + index_bits > 63:
-        order = np.argsort(keys, kind="stable")
-        return order, changes(keys[order])
-    # Sorting values that carry their own index is several times faster than `argsort`.
+    lost_bits = max(int(keys.max(initial=0)).bit_length() + index_bits - 64, 0)
+    keys >>= lost_bits
     keys <<= index_bits
-    keys |= np.arange(len(keys))
+    keys |= np.arange(len(keys), dtype=np.uint64)
     keys.sort()
-    return keys & ((1 << index_bits) - 1), changes(keys >> index_bits)
+    keys &= (1 << index_bits) - 1
+    order = keys.view(np.int64)
+    ascending = values.take(order)
+    if (ascending[1:] < ascending[:-1]).any():
+        correction = np.argsort(ascending, kind="stable")
+        return order.take(correction), ascending.take(correction)
+    return order, ascending
 
 
 def mix(values: np.ndarray) -> np.ndarray:

@@ -142,7 +142,7 @@ def _frequent_contexts(texts: DataFrame, max_depth: int, frequency: float) -> tu
             yield pa.record_batch({"key": [0], "parent": [0], "n": [size]})
             places, keys = np.arange(size), np.zeros(size, np.uint64)
             for earlier in islice(tokens.earlier_words(), max_depth):
-                distinct, which = arrays.factorize(longer_context(keys, earlier[places]))
+                distinct, which = arrays.dense_ranks(longer_context(keys, earlier[places]))
                 counts, parents = np.bincount(which), np.empty_like(distinct)
                 parents[which] = keys
                 often = counts >= size * frequency / 2
@@ -203,7 +203,7 @@ def _sum_by_node(counts: DataFrame, tree: ContextTree, weigh) -> tuple[np.ndarra
 
 
 def _sums_by_document(tokens: np.ndarray, smoothed: Distributions) -> pa.Table:
-    ids, which = arrays.factorize(tokens["doc"])
+    ids, which = arrays.dense_ranks(tokens["doc"])
     sums = np.zeros((4, len(ids)))
     for at in range(0, len(tokens), TOKENS_AT_ONCE):
         part = slice(at, at + TOKENS_AT_ONCE)

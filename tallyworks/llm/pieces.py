@@ -93,7 +93,7 @@ class _Seams:
         answers = self._answers.take(slots)
         missing = np.flatnonzero(answers >> 1 != pairs)
         if len(missing):
-            new, which = arrays.factorize(pairs[missing])
+            new, which = arrays.dense_ranks(pairs[missing])
             apart = self._histories.stay_apart(*np.divmod(new, 1 << 30))
             self._answers[slots[missing]] = answers[missing] = (new << 1 | apart)[which]
         return (answers & 1).astype(bool)
@@ -141,7 +141,7 @@ def _match_pieces(points: np.ndarray, word_offsets: np.ndarray, vocabulary: Voca
     depth = pieces.itemsize // 4
     suffixes = np.ndarray(len(points), pieces.dtype, np.pad(points, (0, depth)), strides=(4,))
     order = suffix_array(points, depth)
-    possible = np.isin(pieces.view(np.uint32)[::depth], arrays.factorize(points)[0])
+    possible = np.isin(pieces.view(np.uint32)[::depth], np.flatnonzero(np.bincount(points)))
     pieces, ids = pieces[possible], vocabulary.piece_ids[possible]
     greatest = np.where(pieces.view(np.uint32), pieces.view(np.uint32), sys.maxunicode)
     low = np.searchsorted(suffixes, pieces, "left", order)

@@ -129,7 +129,7 @@ def _route(anchors: np.ndarray, groups: int) -> tuple[np.ndarray, np.ndarray]:
 
 def _spread_over_documents(anchors: np.ndarray) -> Sequence[np.ndarray]:
     """An anchor of each distinct minimizer, which each has, and which are in several documents."""
-    distinct, which = arrays.factorize(anchors["minimizer"])
+    distinct, which = arrays.dense_ranks(anchors["minimizer"])
     example, spread_out = np.empty(len(distinct), np.int64), np.zeros(len(distinct), bool)
     example[which] = np.arange(len(which))
     spread_out[which[anchors["doc"] != anchors["doc"][example][which]]] = True

@@ -61,7 +61,7 @@ def tokenize(texts: Sequence[str], cues: Sequence[str]) -> Tokens:
     )
     counts = LONGEST_COUNTED + 1
     sizes = (len(shapes.dictionary) + 1, len(cues) + 1, counts, counts, 128)
-    distinct, types = arrays.factorize(np.ravel_multi_index(traits, sizes))
+    distinct, types = arrays.dense_ranks(np.ravel_multi_index(traits, sizes))
     shape_names, cue_names = shapes.dictionary.cast(pa.string()).to_pylist(), [*cues, ""]
     type_traits = np.column_stack(np.unravel_index(distinct, sizes)).tolist()
     features = [_features(shape_names[s], cue_names[c], *rest) for s, c, *rest in type_traits]
