@@ -5,8 +5,9 @@ with the rank some way further on, sorts all pairs, and takes their ranks as the
 doubles the length covered. A position is discarded once no other document has its string
 (Dementiev, Kärkkäinen, Mehnert and Sanders, "Better external memory suffix array construction").
 
-Positions stay in their blocks. In each round a block sends its distinct pairs to the tasks that sort
-their ranges and gets their ranks back, so a string that occurs a billion times travels once per block.
+Positions stay in their blocks. In each round a block sends its distinct pairs to the tasks that
+sort their ranges and gets their ranks back, so a string that occurs a billion times travels once
+per block.
 """
 
 from __future__ import annotations
@@ -55,21 +56,26 @@ def find_repeats(blocks: DataFrame, min_bytes: int) -> DataFrame:
     state, length = materialize(blocks, "suffixes"), FIRST_LENGTH
     while length < min_bytes:
         step = min(length, min_bytes - length)
-        answers = materialize(_sort_and_rank(state, step), "ranks")
         length += step
-        before, state = state, materialize(_rerank(state, answers, step, length, min_bytes), "suffixes")
-        release(before, answers)
+        answers = materialize(_sort_and_rank(state, step, is_last=length == min_bytes), "ranks")
+        reranked = materialize(_rerank(state, answers, step, length, min_bytes), "suffixes")
+        release(state, answers)
+        state = reranked
     return state
 
 
-def _sort_and_rank(state: DataFrame, step: int) -> DataFrame:
+def _sort_and_rank(state: DataFrame, step: int, is_last: bool) -> DataFrame:
     """Parcels of `ANSWER`s for each block from each `source` range, one per distinct pair."""
     splitters = _splitters(state, step)
 
     def send_pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _read_blocks(batches):
             pairs = block.sorted_pairs(step).distinct
-            ranges = np.searchsorted(splitters, _sort_keys(pairs))
+            if not is_last:
+                # Which document came first matters only in the end, and zeros take no room.
+                pairs["doc"] = 0
+            cuts = np.searchsorted(_sort_keys(pairs), splitters)
+            ranges = np.cumsum(np.bincount(cuts, minlength=len(pairs))[: len(pairs)])
             yield _from_source(pack(pairs, ranges), block.number)
 
     def rank_range(key: tuple, parcels: pa.Table) -> pa.Table:
