@@ -2,8 +2,9 @@
 
 Most of a corpus is unique, and sorting it would only prove so. A sieve therefore comes first: equal
 strings have equal minimizers (Schleimer, Wilkerson and Aiken, "Winnowing", 2003), so a string whose
-minimizer is in no other document is unique. All other positions go to `suffix_sort`, which alone
-decides what is removed. A hash collision can only let more through.
+minimizer is in no other document is unique; a hash collision can only let more through. Whole
+copies of a text are set aside too, as they lose everything and hold nothing new. All other
+positions go to `suffix_sort`, which decides what is removed.
 """
 
 from __future__ import annotations
@@ -14,19 +15,23 @@ from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.llm import arrays
 from tallyworks.llm.batches import MIB, as_bytes, chunks, group_count, spread
 from tallyworks.llm.parcels import PARCELS, make_records, pack, unpack
 from tallyworks.llm.suffix_sort import BLOCKS, find_repeats, make_block
+from tallyworks.operators.groups import SaltedGroups
 from tallyworks.sources.workspace import materialize, release
 
 # A stretch of `count` consecutive strings, from `start` on, that have the same minimizer.
 STRETCH = np.dtype([("doc", "i8"), ("start", "i4"), ("count", "i4")])
 ANCHOR = np.dtype([("minimizer", "u8"), *STRETCH.descr])
 
+ROW = ["doc", "text_hash"]
+SAME_TEXT = SaltedGroups(["digest"], spread_by=["doc"])
+
 SHORTEST_MATCH = 16
 TEXT_BYTES_PER_BLOCK = 4 * MIB
 SIEVED_BYTES = 8 * MIB
@@ -42,39 +47,56 @@ def remove_repeated_substrings(
     document with a smaller id, judged on the input. `removed` lists the maximal runs as `start` and
     `stop`. They may cut through a character, so `kept` is binary.
 
-    A null text is empty. Rows with the same id don't remove from each other, and a row without an id
-    neither loses nor removes anything. No other column is read.
+    A null text is empty. Rows with the same id don't remove from each other, and a row without an
+    id neither loses nor removes anything. No other column is read.
     """
     if min_bytes < SHORTEST_MATCH:
         raise ValueError(f"min_bytes must be at least {SHORTEST_MATCH}")
     text = F.coalesce(F.col(text_col), F.lit("")).cast("binary")
-    texts = docs.select(
-        F.col(id_col).cast("long").alias("doc"), F.xxhash64(text).alias("text_hash"), text.alias("text")
-    )
-    long_enough = texts.where(F.col("doc").isNotNull() & (F.length("text") >= min_bytes))
-    total = long_enough.agg(F.sum(F.length("text"))).first()[0] or 0
+    texts = docs.select(F.col(id_col).cast("long"), F.xxhash64(text), text).toDF(*ROW, "text")
+    size = F.length("text").cast("long")
+    eligible = texts.where(F.col("doc").isNotNull() & (size >= min_bytes))
+    digests = eligible.select(*ROW, size.alias("size"), F.unhex(F.sha2("text", 256)).alias("digest"))
+    digests = materialize(digests, "digests")
+    copies = materialize(_later_copies(digests), "copies")
+    total = digests.agg(F.sum("size")).first()[0] or 0
     # A prime, so that ids with a common stride still fill all blocks.
     blocks = _next_prime(group_count(docs, total, TEXT_BYTES_PER_BLOCK))
 
-    shared = materialize(_shared_stretches(long_enough, min_bytes, blocks), "shared")
-    repeats = find_repeats(_passages(long_enough, shared, min_bytes, blocks), min_bytes)
-    release(shared)
+    originals = spread(eligible).join(copies, ROW, "anti")
+    shared = materialize(_shared_stretches(originals, min_bytes, blocks), "shared")
+    repeats = find_repeats(_passages(eligible, shared, min_bytes, blocks), min_bytes)
+    release(digests, shared)
+
+    def ends(name: str, of_a_copy: Column) -> Column:
+        found = F.coalesce(name, F.array().cast("array<long>"))
+        return F.when(F.col("is_copy"), F.array(of_a_copy)).otherwise(found)
 
-    none = F.array().cast("array<long>")
-    starts, stops, size = F.coalesce("starts", none), F.coalesce("stops", none), F.length("text")
+    starts, stops = ends("starts", F.lit(0)), ends("stops", size)
     pieces = F.zip_with(
         F.array_prepend(stops, 0),
-        F.array_append(starts, size.cast("long")),
+        F.array_append(starts, size),
         lambda start, stop: F.substring("text", start + 1, stop - start).cast("string"),
     )
-    return texts.join(repeats, ["doc", "text_hash"], "left").select(
-        F.col("doc").alias(id_col),
-        size.cast("long").alias("n_bytes"),
-        F.arrays_zip(starts.alias("start"), stops.alias("stop")).alias("removed"),
-        F.array_join(pieces, "").cast("binary").alias("kept"),
+    return (
+        texts.join(repeats, ROW, "left")
+        .join(copies.withColumn("is_copy", F.lit(True)), ROW, "left")
+        .select(
+            F.col("doc").alias(id_col),
+            size.alias("n_bytes"),
+            F.arrays_zip(starts.alias("start"), stops.alias("stop")).alias("removed"),
+            F.array_join(pieces, "").cast("binary").alias("kept"),
+        )
     )
 
 
+def _later_copies(digests: DataFrame) -> DataFrame:
+    """The rows whose whole text a smaller doc has too."""
+    firsts = SAME_TEXT.aggregate(digests, first=F.min("doc"), last=F.max("doc"))
+    copies = SAME_TEXT.attach(digests, firsts.where("first < last"))
+    return copies.where("doc > first").select(ROW).distinct()
+
+
 def _shared_stretches(texts: DataFrame, min_bytes: int, blocks: int) -> DataFrame:
     """For each block, parcels of the `STRETCH`es whose minimizer is in several documents."""
 
@@ -87,12 +109,12 @@ def _shared_stretches(texts: DataFrame, min_bytes: int, blocks: int) -> DataFram
     def keep_shared(parcels: pa.Table) -> pa.Table:
         anchors = unpack(parcels, ANCHOR)
         _, which, spread_out = _spread_over_documents(anchors)
-        shared = anchors[spread_out[which]]
+        shared = anchors.compress(spread_out[which])
         stretches = make_records(STRETCH, *(shared[name] for name in STRETCH.names))
         return pa.table(pack(stretches, stretches["doc"] % blocks))
 
     # Sorted, so that a task that is run again makes the same chunks and routes them alike.
-    ordered = spread(texts).sortWithinPartitions("doc", "text_hash")
+    ordered = texts.sortWithinPartitions(ROW)
     anchors = ordered.mapInArrow(send_anchors, PARCELS)
     return anchors.groupBy("group").applyInArrow(keep_shared, PARCELS)
 
