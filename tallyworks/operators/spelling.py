@@ -1,21 +1,27 @@
-"""Telling slips of the keyboard from real names, with nothing but the data's own vocabulary."""
+"""Telling slips of the keyboard from real names, with nothing but the data's own vocabulary.
+
+Every decision is a ratio of two counts, so a table and ten copies of it are repaired alike.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.operators.groups import SaltedGroups
 
-# Shorter words have too many real neighbours, and longer texts are not names.
-WORD_LENGTHS = (4, 64)
 GRAM_LENGTH = 4
 
 # A spelling is a slip if its neighbour's letter sequences are this many times more familiar ...
 FAMILIARITY_RATIO = 8
-# ... or if it occurs about as seldom as one particular slip of a name this well established would.
-ESTABLISHED_SUPPORT = 25
-SLIP_RATE = 0.005
+# ... or if its neighbour has this many times its support.
+SUPPORT_RATIO = 50
+
+# A long text is edited in blocks of this many letters, so that a key costs a block and not the
+# text.
+BLOCK = 256
 
 
 def with_familiarity(vocabulary: DataFrame) -> DataFrame:
@@ -23,57 +29,79 @@ def with_familiarity(vocabulary: DataFrame) -> DataFrame:
 
     A rare but real name is built like other names. A slip tends to make a sequence that none has.
     """
+    words = vocabulary.where(F.col("word").isNotNull()).withColumn("word_id", F.xxhash64("word"))
     padded = F.concat(F.lit("^"), "word", F.lit("$"))
-    starts = F.sequence(F.lit(1), F.greatest(F.length(padded) - GRAM_LENGTH + 1, F.lit(1)))
-    grams = (
-        vocabulary.where(F.col("word").isNotNull())
-        .withColumn("at", F.explode(starts))
-        .withColumn("gram", F.substring(padded, F.col("at"), GRAM_LENGTH))
-    )
-    by_gram = SaltedGroups(["gram"], spread_by=["word"])
-    return (
+    all_grams = F.regexp_extract_all(padded, F.lit(f"(?s)(?=(.{{{GRAM_LENGTH}}}|\\A.+))"))
+    grams = words.select("word_id", "support", F.explode(all_grams).alias("gram"))
+    by_gram = SaltedGroups(["gram"], spread_by=["word_id"])
+    familiarity = (
         by_gram.attach(grams, by_gram.aggregate(grams, uses=F.sum("support")))
-        .groupBy(*vocabulary.columns)
+        .groupBy("word_id")
         .agg(F.min("uses").alias("familiarity"))
     )
+    return words.join(familiarity, "word_id")
+
 
+def spelling_repairs(vocabulary: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """Add to the result of `with_familiarity` the `repaired` word that each is a slip of, if any.
 
-def spelling_repairs(vocabulary: DataFrame) -> DataFrame:
-    """`word` and the `repaired` word that it is a slip of, from the result of `with_familiarity`.
+    Only words that agree in the `scope` columns are compared. A slip is a dropped, extra or wrong
+    letter, or two swapped neighbours. Each kind gives a key that the two words share, and only the
+    commonest word of a key is kept, so a spelling meets one candidate per key.
 
-    A slip is a dropped, extra or wrong letter, or two swapped neighbours. Each kind gives a key
-    that the two words share, and only the commonest word of a key is kept, so a spelling meets one
-    candidate per key. Real names often differ in one letter (HILL, MILL), so a wrong letter is only
-    repaired towards a well established name. Words that seem right have no row, nor have those with
-    a digit, as `121ST` is no slip of `21ST`.
+    Real names often differ in one letter (HILL, MILL), so a wrong letter is only repaired towards a
+    far commoner name. A plural is no slip, nor is a word with a digit, such as `121ST` beside
+    `21ST`.
     """
-    word, at, support = F.col("word"), F.col("at"), F.col("support")
-    is_name = F.length(word).between(*WORD_LENGTHS) & ~word.rlike(r"\d")
-    positions = F.explode(F.sequence(F.lit(1), F.length(word)))
-    words = vocabulary.where(is_name).withColumn("at", positions)
-    shortened = F.overlay(word, F.lit(""), at, 1)
-    swapped = F.overlay(word, F.reverse(F.substring(word, at, 2)), at, 2)
-    blanked = F.overlay(word, F.lit("?"), at, 1)
-    evidence = ["support", "familiarity", "word"]
+    vocabulary = vocabulary.withColumn("entry", F.xxhash64(*scope, "word"))
+    block, at, support, best = map(F.col, ["block", "at", "support", "best"])
+    shortened = F.overlay(block, F.lit(""), at, 1)
+    swapped = F.overlay(block, F.reverse(F.substring(block, at, 2)), at, 2)
+    blanked = F.overlay(block, F.lit("?"), at, 1)
+    evidence = ["support", "familiarity", "entry"]
+    places = _places(vocabulary.where(~F.col("word").rlike(r"\d")), scope)
 
     def keyed(**keys: Column) -> DataFrame:
         named = [key.alias(kind) for kind, key in keys.items()]
-        return words.unpivot(evidence, named, "kind", "key")
+        return places.unpivot(evidence, named, "kind", "key")
+
+    def key(edited: Column) -> Column:
+        return F.xxhash64("around", edited)
 
+    # The key of a word that is one letter shorter than its partner.
+    whole = F.xxhash64("around_shorter", F.left(block, F.lit(BLOCK)))
     intended = (
-        keyed(dropped=shortened, extra=word, swap=word, wrong=blanked)
+        keyed(dropped=key(shortened), extra=whole, swap=key(block), wrong=key(blanked))
         .groupBy("kind", "key")
         .agg(F.max(F.struct(*evidence)).alias("best"))
     )
-    best = F.col("best")
     looks_odd = (F.col("kind") != "wrong") & (
         best.familiarity >= FAMILIARITY_RATIO * F.col("familiarity")
     )
-    is_stray = (best.support >= ESTABLISHED_SUPPORT) & (support <= 1 + SLIP_RATE * best.support)
-    return (
-        keyed(dropped=word, extra=shortened, swap=swapped, wrong=blanked)
+    meant = vocabulary.select(F.col("entry").alias("meant"), F.col("word").alias("repaired"))
+    slips = (
+        keyed(dropped=whole, extra=key(shortened), swap=key(swapped), wrong=key(blanked))
         .join(intended, ["kind", "key"])
-        .where((best.support >= support) & (looks_odd | is_stray))
-        .groupBy("word")
-        .agg(F.max(best)["word"].alias("repaired"))
+        .where(best.support >= F.when(looks_odd, support).otherwise(SUPPORT_RATIO * support))
+        .groupBy("entry")
+        .agg(F.max(best)["entry"].alias("meant"))
+        .join(meant, "meant")
+    )
+    is_plural = F.col("word") == F.concat("repaired", F.lit("S"))
+    repaired = vocabulary.join(slips, "entry", "left").drop("entry", "meant", "word_id")
+    return repaired.withColumn("repaired", F.when(~is_plural, F.col("repaired")))
+
+
+def _places(words: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """A row per letter: its `block` and the next letter, its place `at`, and hashes of the rest."""
+    word, start = F.col("word"), F.col("start")
+
+    def around(length: int) -> Column:
+        return F.xxhash64(*scope, F.left(word, start), F.substr(word, start + length + 1))
+
+    return (
+        words.withColumn("start", F.explode(F.sequence(F.lit(0), F.length(word), F.lit(BLOCK))))
+        .withColumn("block", F.substring(word, start + 1, BLOCK + 1))
+        .withColumns({"around": around(BLOCK + 1), "around_shorter": around(BLOCK)})
+        .withColumn("at", F.explode(F.sequence(F.lit(1), F.greatest(F.length("block"), F.lit(1)))))
     )

@@ -92,6 +92,17 @@ def parse_addresses(sales: DataFrame) -> DataFrame:
     )
 
 
+def nearest_street_types(word: Column) -> Column:
+    """The abbreviations of the street types that a word is one slip away from, in either form."""
+    forms = {**STREET_TYPES, **{short: short for short in STREET_TYPES.values()}}
+
+    def is_near(form: Column, _: Column) -> Column:
+        same_letters = F.sort_array(F.split(word, "")) == F.sort_array(F.split(form, ""))
+        return F.levenshtein(word, form, 2).between(1, F.when(same_letters, 2).otherwise(1))
+
+    return F.map_values(F.map_filter(_as_map(forms), is_near))
+
+
 def _take_state(rows: DataFrame) -> DataFrame:
     text, ending = F.col("text"), F.col("ending")
     return (
@@ -104,10 +115,11 @@ def _take_state(rows: DataFrame) -> DataFrame:
 
 def _take_unit(rows: DataFrame) -> DataFrame:
     text = F.col("text")
+    units = F.array_join(F.regexp_extract_all(text, F.lit(_UNIT)), " ")
     without_unit = _close_commas(F.regexp_replace(text, _UNIT, ","))
     return (
         rows.withColumn("lacked_comma", ~text.contains(","))
-        .withColumn("unit", null_if_empty(F.regexp_extract(text, _UNIT, 1)))
+        .withColumn("unit", null_if_empty(units))
         .withColumn("text", F.when(F.col("unit").isNull(), text).otherwise(without_unit))
     )
 
@@ -121,11 +133,13 @@ def _take_city(rows: DataFrame) -> DataFrame:
         .otherwise(F.regexp_replace(text, _STREET_THEN_CITY, "$1,$2"))
     )
     after_comma = F.when(text.contains(","), F.substring_index(text, ",", -1))
+    between = F.regexp_extract(text, ",(.*),", 1)
     first_word = F.substring_index(city, " ", 1)
     other_words = F.substr(city, F.length(first_word) + 1)
     return (
         rows.withColumn("text", with_comma)
         .withColumn("city", null_if_empty(after_comma))
+        .withColumn("remainder", null_if_empty(F.replace(between, F.lit(","), F.lit(", "))))
         .withColumn("text", F.substring_index(text, ",", 1))
         .withColumn("lacked_comma", F.col("lacked_comma") & city.isNotNull() & (text != ""))
         .withColumn("city", F.concat(_abbreviate(first_word, TITLES), other_words))
@@ -153,5 +167,8 @@ def _close_commas(text: Column) -> Column:
 
 
 def _abbreviate(word: Column, words: Mapping[str, str]) -> Column:
-    pairs = ",".join(f"{long}:{short}" for long, short in words.items())
-    return F.coalesce(F.try_element_at(F.str_to_map(F.lit(pairs)), word), word)
+    return F.coalesce(F.try_element_at(_as_map(words), word), word)
+
+
+def _as_map(words: Mapping[str, str]) -> Column:
+    return F.str_to_map(F.lit(",".join(f"{long}:{short}" for long, short in words.items())))

@@ -1,7 +1,8 @@
 """One canonical form for hand-typed property and owner addresses.
 
 An address is first read on its own, by pattern. What is misspelt or missing is then repaired from
-the other records, so no gazetteer is needed.
+the other records, so no gazetteer is needed. Repairs are worked out on the distinct streets, and
+only the records that change are joined back.
 """
 
 from __future__ import annotations
@@ -10,11 +11,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions.text import null_if_empty
-from tallyworks.operators.groups import SaltedGroups
+from tallyworks.operators.groups import SaltedGroups, join_null_safe
 from tallyworks.operators.spelling import spelling_repairs, with_familiarity
-from tallyworks.properties.address_parts import parse_addresses
+from tallyworks.properties.address_parts import nearest_street_types, parse_addresses
 from tallyworks.sources.workspace import materialize
 
+ADDRESS = ["unique_id", "address_kind"]
+STREETS = SaltedGroups(["name", "street_type", "city"], spread_by=["unique_id"])
 HOUSES = SaltedGroups(["parcel_id", "house_number"], spread_by=["unique_id"])
 MAX_EDITS_ON_PARCEL = 2
 
@@ -22,51 +25,102 @@ MAX_EDITS_ON_PARCEL = 2
 def standardize_addresses(sales: DataFrame) -> DataFrame:
     """One row per sale and address that it has, `property` or `owner`, in canonical parts.
 
-    Parts are upper case with postal abbreviations, and null where unknown. `canonical_address`
-    joins number, street, unit and city, so it is equal for the same place in either role.
-    `repairs` names what was changed beyond formatting: `comma`, `street` and `city`.
+    Parts are upper case with postal abbreviations, and null where unknown. `remainder` is whatever
+    else stands between street and city, such as `BLDG 2`. `canonical_address` joins all parts but
+    the state, so it is equal for the same place in either role. `repairs` names what was changed
+    beyond formatting: `comma`, `street` and `city`.
     """
     parsed = materialize(parse_addresses(sales), "parsed-addresses")
-    as_typed = parsed.withColumns({"typed_street": _street(), "typed_city": F.col("city")})
-    respelled = _respell(_respell(as_typed, parsed, "name"), parsed, "city")
-    repaired = _agree_on_parcel(materialize(respelled.withColumn("street", _street()), "addresses"))
+    respelled = STREETS.attach(parsed, _respelled_streets(parsed)).select(
+        *ADDRESS,
+        *HOUSES.keys,
+        "familiarity",
+        F.xxhash64(_street("name", "street_type"), "city").alias("as_typed"),
+        _street("new_name", "new_type").alias("street"),
+        F.col("new_city").alias("city"),
+    )
+    changes = (
+        _agree_on_parcel(materialize(respelled, "streets"))
+        .where(F.col("as_typed") != F.xxhash64("street", "city"))
+        .select(*ADDRESS, F.struct("street", "city").alias("new"))
+    )
 
+    typed_street = _street("name", "street_type")
+    street, city = F.coalesce("new.street", typed_street), F.coalesce("new.city", "city")
     repairs = F.concat_ws(
         ",",
         F.when(F.col("lacked_comma"), "comma"),
-        F.when(F.col("street") != F.col("typed_street"), "street"),
-        F.when(~F.col("city").eqNullSafe(F.col("typed_city")), "city"),
+        F.when(street != typed_street, "street"),
+        F.when(~city.eqNullSafe(F.col("city")), "city"),
     )
-    line = _joined(" ", "house_number", "street", F.concat(F.lit("UNIT "), "unit"))
-    return repaired.select(
-        "unique_id",
-        "address_kind",
+    line = _joined(" ", "house_number", street, F.concat(F.lit("UNIT "), "unit"))
+    return parsed.join(changes, ADDRESS, "left").select(
+        *ADDRESS,
         "raw_address",
         "house_number",
-        "street",
+        street.alias("street"),
         "unit",
-        "city",
+        "remainder",
+        city.alias("city"),
         "state",
-        _joined(", ", line, "city").alias("canonical_address"),
+        _joined(", ", line, "remainder", city).alias("canonical_address"),
         null_if_empty(repairs).alias("repairs"),
     )
 
 
-def _respell(rows: DataFrame, parsed: DataFrame, column: str) -> DataFrame:
-    """Replace slips in `column` by the spelling that was meant, and add `<column>_familiarity`.
+def _respelled_streets(parsed: DataFrame) -> DataFrame:
+    """Each distinct street as typed, with `new_name`, `new_type`, `new_city` and a `familiarity`.
 
-    A spelling's support counts house numbers and not records, so a slip that is copied onto many
-    deeds doesn't become a name.
+    A spelling's support counts parcels and not records, so a slip that is copied onto many deeds
+    doesn't become a name. A name is only compared with those of the same type in the same city.
     """
-    words = SaltedGroups([column], spread_by=["unique_id"])
-    support = F.greatest(F.count_distinct("house_number"), F.lit(1))
-    spellings = words.aggregate(parsed, support=support).withColumnRenamed(column, "word")
-    vocabulary = materialize(with_familiarity(spellings), "vocabulary")
-    known = vocabulary.join(spelling_repairs(vocabulary), "word", "left").withColumnsRenamed(
-        {"word": column, "familiarity": f"{column}_familiarity"}
+    parcel = F.nvl2("parcel_id", F.xxhash64("parcel_id"), "unique_id")
+    typed = materialize(STREETS.aggregate(parsed, support=F.count_distinct(parcel)), "spellings")
+    streets = _respell(typed, "city", "new_city").drop("familiarity")
+    streets = materialize(_with_street_types(streets), "spellings")
+    return _respell(streets, "stem", "new_name", "new_type", "new_city")
+
+
+def _respell(streets: DataFrame, column: str, result: str, *scope: str) -> DataFrame:
+    words = streets.groupBy(
+        *scope, F.col(column).alias("word")
+    ).agg(F.sum("support").alias("support"))
+    vocabulary = materialize(with_familiarity(words), "vocabulary")
+    known = spelling_repairs(vocabulary, scope).drop("support").withColumnRenamed("word", column)
+    respelled = join_null_safe(streets, known, [*scope, column], "left")
+    return respelled.withColumn(result, F.coalesce("repaired", column)).drop("repaired")
+
+
+def _with_street_types(streets: DataFrame) -> DataFrame:
+    """Add `stem` and `new_type`: `MAIN STRET` is `MAIN` and `ST` where that is better known."""
+    name, last_word = F.col("name"), F.substring_index("name", " ", -1)
+    stem = F.left(name, F.length(name) - F.length(last_word) - 1)
+    typeless = streets.where(F.col("street_type").isNull() & name.contains(" "))
+    readings = typeless.select(
+        *STREETS.keys,
+        "new_city",
+        "support",
+        stem.alias("stem"),
+        F.explode(nearest_street_types(last_word)).alias("meant"),
+    )
+    known = streets.select(
+        "new_city",
+        name.alias("stem"),
+        F.col("street_type").alias("meant"),
+        F.col("support").alias("rival"),
+    )
+    meant = (
+        join_null_safe(readings, known, ["new_city", "stem", "meant"], "inner")
+        .where("rival >= support")
+        .groupBy(*STREETS.keys)
+        .agg(F.max(F.struct("rival", "meant"))["meant"].alias("meant"))
+    )
+    return join_null_safe(streets, meant, STREETS.keys, "left").withColumns(
+        {
+            "stem": F.when(F.col("meant").isNull(), name).otherwise(stem),
+            "new_type": F.coalesce("street_type", "meant"),
+        }
     )
-    respelled = words.attach(rows, known, "left").withColumn(column, F.coalesce("repaired", column))
-    return respelled.drop("repaired", "support")
 
 
 def _agree_on_parcel(rows: DataFrame) -> DataFrame:
@@ -75,9 +129,9 @@ def _agree_on_parcel(rows: DataFrame) -> DataFrame:
     The street that wins has the most familiar name, and then the most records.
     """
     housed = rows.dropna(subset=[*HOUSES.keys, "street"])
-    weight = F.struct("name_familiarity", "count", "street", "city")
+    weight = F.struct("familiarity", "count", "street", "city")
     winners = (
-        housed.groupBy(*HOUSES.keys, "name_familiarity", "street", "city")
+        housed.groupBy(*HOUSES.keys, "familiarity", "street", "city")
         .count()
         .groupBy(*HOUSES.keys)
         .agg(
@@ -97,8 +151,8 @@ def _agree_on_parcel(rows: DataFrame) -> DataFrame:
     return HOUSES.attach(rows, disputed, "left").withColumns({"street": street, "city": city})
 
 
-def _street() -> Column:
-    return _joined(" ", "direction", "title", "name", "street_type", "quadrant")
+def _street(name: str, street_type: str) -> Column:
+    return _joined(" ", "direction", "title", name, street_type, "quadrant")
 
 
 def _joined(separator: str, *parts: Column | str) -> Column:

@@ -88,6 +88,29 @@ def test_planted_slips_are_undone_and_sound_addresses_left_alone(spark):
     assert sum(undone) >= 0.95 * len(undone)
 
 
+@pytest.mark.parametrize("size", [5000, 200_000])
+def test_the_same_rate_of_slips_is_repaired_at_any_size(spark, size):
+    city = "CASE id % 100 WHEN 7 THEN 'VEXOTN' WHEN 8 THEN 'VAXTON' ELSE 'VEXTON' END"
+    sales = spark.range(size).selectExpr(
+        "id AS unique_id",
+        "string(id) AS parcel_id",
+        f"concat(id % 997, ' ELM ST, ', {city}) AS property_address",
+        "string(NULL) AS owner_address",
+    )
+    assert rows_of(standardize_addresses(sales).groupBy("city").count()) == [("VEXTON", size)]
+
+
+def test_short_names_and_types_are_repaired_within_their_city_and_no_text_is_lost(spark):
+    sound = [f"{n} {name} ST, VEXTON" for n in range(300) for name in ("OAK", "MAIN", "HILL")]
+    sound += ["7 MILL RD, QUORRA", "7 MILL ST, QUORRA", "7 MILL RD, VEXTON", "7 MAIN CT, VEXTON"]
+    sound += ["904 MAIN ST, BLDG 2, VEXTON", "904 MAIN ST, BLDG 3, REAR, VEXTON"]
+    slips = {"OKA ST": "OAK ST", "MAN ST": "MAIN ST", "MAIN STRET": "MAIN ST", "OAK TS": "OAK ST"}
+    expected = {f"5 {slip}, VEXTON": f"5 {street}, VEXTON" for slip, street in slips.items()}
+    expected |= dict(zip(sound, sound))
+    result = standardize_addresses(sales_at(spark, zip(expected, expected)))
+    assert dict(rows_of(result, "raw_address", "canonical_address")) == expected
+
+
 @pytest.mark.parametrize("inputs", ["awkward_dir", "empty_dir"])
 def test_every_address_gets_one_row(spark, request, inputs):
     sales = read_input(spark, request.getfixturevalue(inputs), "property_sales")
