@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyworks.functions.text import is_any_of, null_if_empty, tidy
+from tallyworks.operators.groups import SaltedGroups
 from tallyworks.operators.ordering import aggregate_with_median
 from tallyworks.operators.summaries import approx_percentiles
 from tallyworks.properties.cleaning import fill_missing_address, remove_duplicates
-from tallyworks.properties.ownership import with_deed_size
 from tallyworks.sources.workspace import materialize
 
 # Lower prices are nominal, as in transfers within a family, and say nothing about value.
@@ -61,11 +61,20 @@ def approx_price_quantiles(sales: DataFrame) -> DataFrame:
 
 
 def parcel_price_shares(sales: DataFrame) -> DataFrame:
-    """Each sale with its `parcel_price`, an equal share of the price among the parcels on its deed.
+    """One row per deed and parcel, with `parcel_price`: an equal share of the deed's `sale_price`.
 
-    The recorded price is that of the whole deed, so summing it counts such a deed many times over.
+    The recorded price is that of the whole deed, so summing it counts such a deed many times over;
+    the shares add up to it exactly once. `unique_id` is the parcel's first record on the deed. If
+    records disagree, the deed has their greatest price. Its records without a parcel count as one
+    parcel, and a sale that names no deed is a deed of its own.
     """
-    return with_deed_size(sales).select(
+    on_its_own = F.when(F.trim("legal_reference") != "", None).otherwise(F.col("unique_id"))
+    parcels = sales.groupBy("legal_reference", on_its_own.alias("on_its_own"), "parcel_id").agg(
+        F.min("unique_id").alias("unique_id"), F.max("sale_price").alias("price")
+    )
+    deeds = SaltedGroups(["legal_reference", "on_its_own"], spread_by=["unique_id", "price"])
+    sizes = deeds.aggregate(parcels, sale_price=F.max("price"), n_parcels=F.count("*"))
+    return deeds.attach(parcels, sizes).select(
         "unique_id",
         "parcel_id",
         "legal_reference",

@@ -96,7 +96,7 @@ def linked_parcel_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parcel_price_shares(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sale's share of a price that was paid for several parcels together."""
+    """Each parcel's share of a price that was paid for several parcels together."""
     return prices.parcel_price_shares(_sales(spark, data_dir))
 
 

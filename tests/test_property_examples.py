@@ -3,6 +3,7 @@
 from datetime import datetime
 
 from tallyworks.properties import audit, cleaning
+from tallyworks.properties.prices import parcel_price_shares
 from tallyworks.sources.deed_exports import parse_export_lines
 from tests.support import frame, rows_of
 
@@ -64,3 +65,13 @@ def test_an_open_quote_spoils_only_its_line_and_long_fields_load_whole(spark):
         ("rejected", *[None] * 9),
         ("loaded", 2, "P", long_text, datetime(2019, 4, 9), 125800.5, None, None, " x ", None),
     ]
+
+
+def test_a_deeds_shares_add_up_to_its_price_despite_repeats_and_missing_parcels(spark):
+    records = [("D", "A", 900.0), ("D", "A", 900.0), ("D", "B", None), ("D", None, 900.0)]
+    records += [("D", None, 900.0), ("", "A", 50.0), ("", "A", 70.0), (None, None, None)]
+    columns = ["unique_id", "legal_reference", "parcel_id", "sale_price"]
+    sales = [dict(zip(columns, (number, *record))) for number, record in enumerate(records)]
+    shares = parcel_price_shares(frame(spark, "property_sales", sales))
+    expected = {0: 300.0, 2: 300.0, 3: 300.0, 5: 50.0, 6: 70.0, 7: None}
+    assert dict(rows_of(shares, "unique_id", "parcel_price")) == expected
