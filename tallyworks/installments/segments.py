@@ -21,7 +21,8 @@ from tallyworks.installments.payments import (
 from tallyworks.sources.workspace import materialize
 
 TRAITS = ["regularity", "paid_share", "largest_share"]
-GRID_STEPS = 200
+# K-means stops when no center moves by more than this share of the traits' spread.
+TOLERANCE = 1e-3
 
 
 def repayment_traits(plans: DataFrame, payments: DataFrame, report_date: date) -> DataFrame:
@@ -52,21 +53,17 @@ def repayment_traits(plans: DataFrame, payments: DataFrame, report_date: date) -
 def payer_segments(traits: DataFrame, segments: int = 4, seed: int = 1) -> DataFrame:
     """`repayment_traits` with a k-means `segment`, numbered from the most regular payers down.
 
-    The traits lie in the unit cube, so they are first summed up into the cells of a fine grid.
-    K-means then iterates over the weighted cells, whose number doesn't grow with the contracts, and
-    every contract goes to its nearest center.
+    K-means iterates over the distinct points, each weighted by its contracts, and every contract
+    goes to its nearest center. With no more points than segments, each point is a segment.
     """
     traits = materialize(traits, "repayment-traits")
-    cells = traits.groupBy(*(F.floor(F.col(name) * GRID_STEPS) for name in TRAITS)).agg(
-        array_to_vector(F.array(*map(F.avg, TRAITS))).alias("features"),
-        F.count("*").alias("weight"),
-    )
-    cells = materialize(cells.select("features", "weight"), "repayment-cells")
-    # With no more cells than segments, each cell is a center.
-    centers = [cell.features.toArray() for cell in cells.take(segments + 1)]
+    points = materialize(traits.groupBy(*TRAITS).count(), "repayment-points")
+    points = points.withColumn("features", array_to_vector(F.array(*TRAITS)))
+    centers = [point.features.toArray() for point in points.take(segments + 1)]
     if len(centers) > segments:
-        kmeans = KMeans(k=segments, weightCol="weight", seed=seed, maxIter=100)
-        centers = kmeans.fit(cells).clusterCenters()
+        spread = max(traits.agg(*map(F.stddev_pop, TRAITS)).first())
+        kmeans = KMeans(k=segments, weightCol="count", seed=seed, initSteps=segments, maxIter=100)
+        centers = kmeans.setTol(TOLERANCE * spread).fit(points).clusterCenters()
     ranked = sorted((center.tolist() for center in centers), reverse=True)
     distances = F.array(*map(_squared_distance, ranked)).cast("array<double>")
     nearest = F.array_position(distances, F.array_min(distances)) - 1
