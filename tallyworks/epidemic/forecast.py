@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyworks.epidemic.places import DAY, countries, greatest_per_day
-from tallyworks.functions.dates import day_number
 from tallyworks.functions.numbers import clamp
+from tallyworks.operators.increments import range_of
 
 WEEK = 7
 HISTORY_DAYS = 28
@@ -32,11 +32,11 @@ def case_forecast(cases: DataFrame) -> DataFrame:
     rows.
     """
     reported = countries(cases).where(F.col("new_cases").isNotNull())
+    _, latest = range_of(reported, "date")
     # Day 0 is the last that the forecast may see, and days 1 to 7 are forecast.
-    day = day_number("date") - reported.select(F.max(day_number("date"))).scalar() + WEEK
     days = greatest_per_day(
-        reported.withColumn("day", day).where(F.col("day") > -HISTORY_DAYS),
-        day="day",
+        reported.where(F.col("date") > latest - F.make_dt_interval(F.lit(HISTORY_DAYS + WEEK))),
+        day=F.datediff("date", latest) + WEEK,
         actual=F.greatest("new_cases", F.lit(0.0)),
     )
 
