@@ -5,13 +5,14 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyworks.epidemic.places import DAY, countries
 from tallyworks.functions.numbers import counter, magnitude_band
 from tallyworks.functions.text import is_any_of
 from tallyworks.operators.copies import collapse_copies, repeat_rows
+from tallyworks.operators.lookups import hot_keys, treat_hot_apart
 from tallyworks.operators.ordering import sort_report, with_previous
 
 # Each cumulative counter and the name of its change.
@@ -22,6 +23,9 @@ DELTA_COLUMNS = {
 }
 COUNT_TYPE = "decimal(18,0)"
 
+LOCATION = ["location"]
+READING_ORDER = ["date", "reading", "continent"]
+
 # The countries whose changes are listed unless others are asked for.
 DELTA_LOCATIONS = ("china", "united states", "ukraine", "poland")
 
@@ -44,22 +48,34 @@ def counter_deltas(vaccinations: DataFrame, counter_name: str) -> DataFrame:
     last reading.
     """
     reading = F.col("reading")
-    distinct = collapse_copies(country_readings(vaccinations, counter_name))
+    readings, hot = country_readings(vaccinations, counter_name), hot_keys(vaccinations, LOCATION)
+    lagged = treat_hot_apart(readings, LOCATION, hot, _previous_by_window, _previous_in_stretches)
+    return lagged.select(
+        "continent",
+        *DAY,
+        reading.cast(COUNT_TYPE).alias(counter_name),
+        (reading - F.zeroifnull("previous")).cast(COUNT_TYPE).alias(DELTA_COLUMNS[counter_name]),
+    )
+
+
+def _previous_by_window(readings: DataFrame) -> DataFrame:
+    in_order = Window.partitionBy(LOCATION).orderBy(READING_ORDER)
+    return readings.withColumn("previous", F.lag("reading").over(in_order))
+
+
+def _previous_in_stretches(readings: DataFrame) -> DataFrame:
+    """The same for a location too large for one task, be it by its days or by copies of one row."""
+    distinct = collapse_copies(readings)
     firsts = with_previous(
         distinct.drop("n_copies"),
-        keys=["location"],
-        stretch=F.struct("date", magnitude_band(reading, per_doubling=4)),
-        order=["date", "reading", "continent"],
+        keys=LOCATION,
+        stretch=F.struct("date", magnitude_band(F.col("reading"), per_doubling=64)),
+        order=READING_ORDER,
         value="reading",
         name="previous",
     )
     copies = repeat_rows(distinct, F.col("n_copies") - 1).drop("n_copies")
-    return firsts.unionByName(copies.withColumn("previous", reading)).select(
-        "continent",
-        *DAY,
-        reading.cast(COUNT_TYPE).alias(counter_name),
-        (reading - F.zeroifnull("previous")).cast(COUNT_TYPE).alias(DELTA_COLUMNS[counter_name]),
-    )
+    return firsts.unionByName(copies.withColumn("previous", F.col("reading")))
 
 
 def deltas_for_locations(deltas: Mapping[str, DataFrame], locations: Iterable[str]) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,12 +11,14 @@ from tallyworks.functions.dates import add_months_stepwise, dotted_date, month_i
 from tallyworks.installments.payments import with_payments
 from tallyworks.installments.terms import CONTRACT, last_due_date, monthly_amount
 from tallyworks.operators.copies import collapse_copies, repeat_rows
-from tallyworks.operators.groups import shuffle_tasks
+from tallyworks.operators.groups import SaltedGroups, shuffle_tasks
+from tallyworks.operators.lookups import hot_keys, treat_hot_apart
 from tallyworks.sources.workspace import materialize
 
-# A contract's month is lane 0. Further copies of its payments go in other lanes, so that a flood of
-# them doesn't end up in one task.
+# A contract's month is lane 0. A hot contract's further payments go in other lanes, so that a flood
+# of them doesn't end up in one task.
 LANE = [*CONTRACT, "month", "lane"]
+MONTHS = SaltedGroups([*CONTRACT, "month"], spread_by=["date_payment", "amount"])
 
 
 def contract_horizon(plans: DataFrame, payments: DataFrame) -> DataFrame:
@@ -65,8 +69,7 @@ def ledger_within(spans: DataFrame, payments: DataFrame) -> DataFrame:
     """The `payment_ledger` for given `ledger_spans`.
 
     Schedule and payments are interleaved by contract and month in one range shuffle, which serves
-    for matching them and for the order of the result. Equal payments travel as one row, so even the
-    busiest contract puts no more than a month's distinct days and amounts into a task.
+    for matching them and for the order of the result. Only hot contracts take further shuffles.
     """
     # A month's schedule row has no payment date, and so comes before its payments.
     in_month = Window.partitionBy(*LANE).orderBy("date_payment", "amount")
@@ -111,13 +114,18 @@ def ledger_omissions(plans: DataFrame, payments: DataFrame) -> DataFrame:
         .when(month < F.col("first_month"), "before_purchase_month")
         .when(month > F.col("last_month"), "after_last_schedule_date")
     )
+    months = payments.groupBy(*CONTRACT, month_index("date_payment").alias("month")).agg(
+        F.count("payment").alias("n_payments"),
+        F.sum("payment").alias("paid"),
+        F.max("date_payment").alias("last_day"),
+    )
+    horizon = F.greatest(last_due_date(), F.max("last_day").over(Window.partitionBy(CONTRACT)))
     return (
-        payments.where("payment IS NOT NULL")
-        .groupBy(*CONTRACT, month_index("date_payment").alias("month"))
-        .agg(F.count("*").alias("n_payments"), F.sum("payment").alias("paid"))
-        .join(_with_month_range(contract_horizon(plans, payments)), CONTRACT)
+        months.join(plans, CONTRACT)
+        .withColumns({"begin_date": F.col("date_purch"), "horizon": horizon})
+        .transform(_with_month_range)
         .withColumn("reason", reason)
-        .where("reason IS NOT NULL")
+        .where("reason IS NOT NULL AND n_payments > 0")
         .groupBy(*CONTRACT, "reason")
         .agg(F.sum("n_payments").alias("n_payments"), F.sum("paid").alias("omitted"))
     )
@@ -154,13 +162,28 @@ def _schedule_and_payments(spans: DataFrame, payments: DataFrame) -> DataFrame:
         "date_payment",
         F.zeroifnull("payment").cast("bigint").alias("amount"),
     ).where("merchant_id IS NOT NULL AND contract_number IS NOT NULL AND month IS NOT NULL")
-    distinct = collapse_copies(dated)
     schedule = _schedule_months(spans).select(*CONTRACT, "month", "amount")
-    main_lane = distinct.drop("n_copies").unionByName(schedule, allowMissingColumns=True)
+    hot = hot_keys(payments, CONTRACT)
+    laned = treat_hot_apart(dated, CONTRACT, hot, _in_main_lane, partial(_in_many_lanes, spans))
+    return laned.unionByName(_in_main_lane(schedule), allowMissingColumns=True)
+
 
+def _in_main_lane(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("lane", F.lit(0))
+
+
+def _in_many_lanes(spans: DataFrame, dated: DataFrame) -> DataFrame:
+    """Only the first payment of a month stays in the main lane, where it meets the installment."""
+    distinct, place = collapse_copies(dated), F.struct("date_payment", "amount")
     # The other lanes have no schedule row to go by, so their months are checked here.
-    repeated = distinct.join(spans, CONTRACT).where("month BETWEEN first_month AND last_month")
-    copies = repeat_rows(repeated.select(distinct.columns), F.col("n_copies") - 1)
-    return main_lane.withColumn("lane", F.lit(0)).unionByName(
-        copies.select(*dated.columns, (F.spark_partition_id() + 1).alias("lane"))
+    months = (
+        MONTHS.aggregate(distinct, first=F.min(place))
+        .join(spans.select(*CONTRACT, "first_month", "last_month"), CONTRACT)
+        .where("month BETWEEN first_month AND last_month")
+    )
+    n_others = F.col("n_copies") - (place == F.col("first")).cast("int")
+    others = MONTHS.attach(distinct, months).select(*dated.columns, n_others.alias("n_others"))
+    spread = repeat_rows(others, F.col("n_others"))
+    return _in_main_lane(months.select(*MONTHS.keys, "first.*")).unionByName(
+        spread.select(*dated.columns, (F.spark_partition_id() + 1).alias("lane"))
     )

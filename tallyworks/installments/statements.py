@@ -18,6 +18,7 @@ from tallyworks.installments.terms import (
     due_amount,
     due_count,
     monthly_amount,
+    only_contract,
 )
 from tallyworks.operators.ordering import sort_report
 from tallyworks.sources.workspace import materialize
@@ -71,20 +72,27 @@ def contract_statement(
     A contract without a ledger has one row, and an unknown contract has none. Each large table is
     searched once, with the ids pushed into the scan, so one stored in key order is hardly read.
     """
-    wanted = (F.col("merchant_id") == merchant_id) & (F.col("contract_number") == contract_number)
-    # The two ids are the key of the contracts, so this and the header are at most one row.
-    found = plans.where(wanted).toArrow()
-    plan = plans.sparkSession.createDataFrame(found, plans.schema)
-    its_payments = materialize(payments.where(wanted), "statement")
-    buyer = dimensions.buyers.where(F.col("client_id").isin(found["client_id"].to_pylist()))
-    details = contract_details(plan, replace(dimensions, buyers=buyer), report_date)
-    header = details.join(contract_balance(plan, its_payments, report_date), CONTRACT)
+    # The two ids are the key of the contracts, so each of these is at most one row.
+    plan = _fetched(only_contract(plans, (merchant_id, contract_number)))
+    its_payments = materialize(only_contract(payments, (merchant_id, contract_number)), "statement")
+    latest, paid = F.max("date_payment").alias("date_payment"), F.sum("payment").alias("payment")
+    summed = _fetched(its_payments.groupBy(*CONTRACT).agg(latest, paid))
 
-    spans = ledger_spans(plan, its_payments)
+    client_ids = [row.client_id for row in plan.take(1)]
+    buyer = dimensions.buyers.where(F.col("client_id").isin(client_ids))
+    details = contract_details(plan, replace(dimensions, buyers=buyer), report_date)
+    header = _fetched(details.join(contract_balance(plan, summed, report_date), CONTRACT))
+    spans = _fetched(ledger_spans(plan, summed))
     ledger = ledger_within(spans, its_payments)
-    lines = ledger.join(F.broadcast(header), CONTRACT)
-    bare_header = header.join(spans, CONTRACT, "anti")
-    statement = lines.unionByName(bare_header, allowMissingColumns=True)
+    if spans.isEmpty():
+        statement = header.unionByName(ledger.limit(0), allowMissingColumns=True)
+    else:
+        statement = ledger.join(F.broadcast(header), CONTRACT)
     columns = dict.fromkeys([*details.columns, *ledger.columns, *header.columns])
     order = ["due_year", "due_month", "payment_date", "paid_amount", F.desc("installment_amount")]
     return sort_report(statement.select(*columns), *order)
+
+
+def _fetched(row: DataFrame) -> DataFrame:
+    """At most one row, computed now, so that later plans hold it as a constant."""
+    return row.sparkSession.createDataFrame(row.toArrow(), row.schema)

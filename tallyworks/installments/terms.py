@@ -6,6 +6,7 @@ month of a report date matters. Money is widened to bigint before any arithmetic
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -62,3 +63,11 @@ def due_amount(report_date: date) -> Column:
 def usable_contracts(plans: DataFrame) -> DataFrame:
     """The contracts that have a purchase date, a positive term and a positive installment."""
     return plans.where("date_purch IS NOT NULL AND qu_inst > 0 AND inst > 0")
+
+
+def only_contract(rows: DataFrame, contract: Sequence[int]) -> DataFrame:
+    """The rows of one contract, given as merchant id and number; all rows if none is given."""
+    if not contract:
+        return rows
+    merchant_id, number = map(int, contract)
+    return rows.where((F.col("merchant_id") == merchant_id) & (F.col("contract_number") == number))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.operators.groups import SaltedGroups
-from tallyworks.sources.workspace import materialize
+from tallyworks.sources.workspace import materialize, release
 
 NEIGHBOURS = SaltedGroups(["node"], spread_by=["other"])
 
@@ -22,7 +22,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     merges: list[DataFrame] = []
     while not links.isEmpty():
         merges.append(materialize(_choose_targets(links, seed=len(merges)), "merges"))
-        links = _store_links(_contract(links, merges[-1]))
+        contracted = _store_links(_contract(links, merges[-1]))
+        release(links)
+        links = contracted
 
     # Undone from the last pass back, so that each join is only as large as its own pass.
     components = links.select("node", F.col("node").alias("component")).limit(0)

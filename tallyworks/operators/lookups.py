@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,13 +18,27 @@ MAX_HOT_KEYS = 100
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     """Hashes of the keys with the most rows, null included, found at once from a sample.
 
-    They only steer how `lookup` spreads its work. Its result is the same for any list.
+    They only steer how work is spread. Results are the same for any list.
     """
     counts = rows.sample(SAMPLE_FRACTION, seed=1).groupBy(F.xxhash64(*keys).alias("key")).count()
     heavy = counts.where(F.col("count") >= MIN_SAMPLED_ROWS).orderBy(F.desc("count"))
     return [row.key for row in heavy.take(MAX_HOT_KEYS)]
 
 
+def treat_hot_apart(
+    rows: DataFrame,
+    keys: Sequence[str],
+    hot: Sequence[int],
+    plain: Callable[[DataFrame], DataFrame],
+    careful: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """The result of `plain`, which the rows of the `hot_keys` get the costlier, `careful` way."""
+    if not hot:
+        return plain(rows)
+    is_hot = F.xxhash64(*keys).isin(*hot)
+    return plain(rows.where(~is_hot)).unionByName(careful(rows.where(is_hot)))
+
+
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], hot: Sequence[int]) -> DataFrame:
     """Left join `rows` to `table`, which has one row per key.
 

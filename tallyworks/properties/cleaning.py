@@ -5,11 +5,12 @@ Nothing is trimmed, text is compared exactly, and empty text is a value and not
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyworks.functions.text import null_if_empty
 from tallyworks.operators.groups import SaltedGroups, top_per_group
+from tallyworks.operators.lookups import hot_keys, treat_hot_apart
 from tallyworks.operators.ordering import with_row_number
 
 PARCELS = SaltedGroups(["parcel_id"], spread_by=["unique_id"])
@@ -120,7 +121,14 @@ def normalize_vacancy_flag(sales: DataFrame) -> DataFrame:
 
 def rank_duplicates(sales: DataFrame) -> DataFrame:
     """Add `row_num`, each record's position by id among the records of the same sale."""
-    return with_row_number(sales, SAME_SALE, "unique_id", "row_num")
+    position = F.row_number().over(Window.partitionBy(SAME_SALE).orderBy("unique_id"))
+    return treat_hot_apart(
+        sales,
+        SAME_SALE,
+        hot_keys(sales, SAME_SALE),
+        plain=lambda rows: rows.withColumn("row_num", position),
+        careful=lambda rows: with_row_number(rows, SAME_SALE, "unique_id", "row_num"),
+    )
 
 
 def remove_duplicates(sales: DataFrame) -> DataFrame:
