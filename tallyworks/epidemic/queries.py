@@ -6,7 +6,17 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyworks.epidemic import cases, coverage, forecast, quality, revisions, trends, waves
+from tallyworks.epidemic import (
+    cases,
+    coverage,
+    forecast,
+    lags,
+    quality,
+    repair,
+    revisions,
+    trends,
+    waves,
+)
 from tallyworks.sources.inputs import read_input
 
 
@@ -120,6 +130,16 @@ def epidemic_waves(spark: SparkSession, data_dir: str) -> DataFrame:
     return waves.epidemic_waves(_cases(spark, data_dir))
 
 
+def case_death_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By how many days each country's deaths follow its cases, and the fatality at that lag."""
+    return lags.case_death_lag(_cases(spark, data_dir))
+
+
+def repair_vaccination_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The vaccination counters on every day, without the readings that contradict the rest."""
+    return repair.repaired_series(_vaccinations(spark, data_dir))
+
+
 def _cases(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "daily_cases")
 

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.epidemic.places import DAY
+from tallyworks.functions.dates import day_number, moment_literal
 from tallyworks.functions.numbers import counter
 from tallyworks.operators.groups import first_per_group
+from tallyworks.operators.lookups import hot_keys, lookup
+from tallyworks.operators.ordering import with_previous
 
 
 def latest_revisions(revisions: DataFrame) -> DataFrame:
@@ -15,6 +20,46 @@ def latest_revisions(revisions: DataFrame) -> DataFrame:
     return first_per_group(revisions, DAY, [F.desc("revised_at"), F.desc("revision_id")])
 
 
+def with_revisions(stored: DataFrame, revisions: DataFrame) -> DataFrame:
+    """Let each day's latest revision replace its `stored` rows, unless a later one already has.
+
+    Stored rows remember their revision, and a retracted day stays behind as a marker. So revisions
+    can come in any order or twice, and an older one neither overrides a newer nor revives a day.
+    """
+    winners = latest_revisions(stored.where("revision_id IS NOT NULL").unionByName(revisions))
+    originals = _originals(stored, winners.select(*DAY, F.lit(True).alias("is_revised")))
+    return originals.where("is_revised IS NULL").select(stored.columns).unionByName(winners)
+
+
+def with_versions(stored: DataFrame, revisions: DataFrame) -> DataFrame:
+    """The `stored` versions and those that `revisions` start, each with its end as `valid_to`.
+
+    A version ends with its day's next revision in time; of simultaneous ones only the last to
+    arrive counts. Retractions stay as markers, so the order and repetition of revisions don't
+    matter.
+    """
+    stored, issued = stored.drop("valid_to"), F.col("revised_at")
+    known = stored.where("revision_id IS NOT NULL").unionByName(revisions)
+    counted = first_per_group(known, [*DAY, "revised_at"], [F.desc("revision_id")])
+    age = F.timestamp_diff("MICROSECOND", issued, moment_literal(datetime(1970, 1, 1)))
+    revised = with_previous(
+        counted.withColumn("age", age),
+        keys=DAY,
+        stretch=-day_number("revised_at"),
+        order=["age"],
+        value="revised_at",
+        name="valid_to",
+    )
+    originals = _originals(stored, known.groupBy(*DAY).agg(F.min(issued).alias("valid_to")))
+    return revised.drop("age").unionByName(originals)
+
+
+def _originals(stored: DataFrame, days: DataFrame) -> DataFrame:
+    """The stored rows that no revision brought, with the columns that `days` has for their day."""
+    originals = stored.where("revision_id IS NULL")
+    return lookup(originals, days, DAY, hot_keys(originals, DAY))
+
+
 def revision_impact(cases: DataFrame, revisions: DataFrame) -> DataFrame:
     """Per revised location, what merging the revisions does, to be looked at before it is done.
 

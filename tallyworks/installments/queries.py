@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,32 +12,46 @@ from tallyworks.installments import (
     arrears,
     exposure,
     ledger,
+    orphans,
     payments,
     punctuality,
     receipts,
+    recovery,
     risk,
     segments,
     statements,
     validation,
 )
 from tallyworks.installments.dimensions import Dimensions
-from tallyworks.installments.terms import DEFAULT_REPORT_DATE
+from tallyworks.installments.terms import DEFAULT_REPORT_DATE, only_contract
 from tallyworks.sources.inputs import read_input, read_inputs
 
 
 def contract_details(
-    spark: SparkSession, data_dir: str, report_date: date = DEFAULT_REPORT_DATE
+    spark: SparkSession,
+    data_dir: str,
+    report_date: date = DEFAULT_REPORT_DATE,
+    contract: Sequence[int] = (),
 ) -> DataFrame:
-    """Every contract's merchant, buyer, product, terms and amount due by the report month."""
-    plans = read_input(spark, data_dir, "installment_plan")
+    """Every contract's merchant, buyer, product, terms and amount due by the report month.
+
+    With a `contract`, given as merchant id and contract number, only that one is reported.
+    """
+    plans = only_contract(read_input(spark, data_dir, "installment_plan"), contract)
     return statements.contract_details(plans, Dimensions.read(spark, data_dir), report_date)
 
 
 def contract_balance(
-    spark: SparkSession, data_dir: str, report_date: date = DEFAULT_REPORT_DATE
+    spark: SparkSession,
+    data_dir: str,
+    report_date: date = DEFAULT_REPORT_DATE,
+    contract: Sequence[int] = (),
 ) -> DataFrame:
-    """Every contract's value, amount paid, remainder and arrears at the report month."""
-    return statements.contract_balance(*_facts(spark, data_dir), report_date)
+    """Every contract's value, amount paid, remainder and arrears at the report month.
+
+    With a `contract`, given as merchant id and contract number, only that one is reported.
+    """
+    return statements.contract_balance(*_facts(spark, data_dir, contract), report_date)
 
 
 def single_contract_statement(
@@ -63,9 +78,12 @@ def installment_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.installment_schedule(*_facts(spark, data_dir))
 
 
-def payment_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every contract's schedule, with the payments made in each month."""
-    return ledger.payment_ledger(*_facts(spark, data_dir))
+def payment_ledger(spark: SparkSession, data_dir: str, contract: Sequence[int] = ()) -> DataFrame:
+    """Every contract's schedule, with the payments made in each month.
+
+    With a `contract`, given as merchant id and contract number, only that one is reported.
+    """
+    return ledger.payment_ledger(*_facts(spark, data_dir, contract))
 
 
 def ledger_omissions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -205,8 +223,21 @@ def payer_segments(
     return segments.payer_segments(segments.repayment_traits(*_facts(spark, data_dir), report_date))
 
 
-def _facts(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    return read_inputs(spark, data_dir, "installment_plan", "payments")
+def orphan_payment_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments with a missing or wrong id, each with the contract that it probably belongs to."""
+    return orphans.orphan_payment_matches(*_facts(spark, data_dir))
+
+
+def recovery_forecast(
+    spark: SparkSession, data_dir: str, report_date: date = DEFAULT_REPORT_DATE
+) -> DataFrame:
+    """The share of each open balance that the next three months bring in, forecast and actual."""
+    return recovery.recovery_forecast(*_facts(spark, data_dir), report_date)
+
+
+def _facts(spark: SparkSession, data_dir: str, contract: Sequence[int] = ()) -> list[DataFrame]:
+    tables = read_inputs(spark, data_dir, "installment_plan", "payments")
+    return [only_contract(rows, contract) for rows in tables]
 
 
 def _debts(spark: SparkSession, data_dir: str, report_date: date) -> DataFrame:
