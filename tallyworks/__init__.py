@@ -1,3 +1,3 @@
-"""Spark jobs for epidemic reporting, property-record cleaning and installment credit."""
+"""Spark jobs for epidemic reporting, property records, installment credit and text corpora."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

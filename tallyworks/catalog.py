@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from importlib import resources
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -16,6 +17,7 @@ from tallyworks.plans import (
     installment_reports,
     payment_tables,
     property_tables,
+    publishing,
     vaccination_tables,
 )
 from tallyworks.properties import queries as properties
@@ -44,14 +46,15 @@ JOB_MODULES = (
     payment_totals,
     first_payments,
     double_bookings,
+    publishing,
 )
 
 
-def jobs() -> dict[str, Job]:
-    """The public functions of `JOB_MODULES` that start from a session and an input folder."""
+def jobs(modules: Iterable[ModuleType] = JOB_MODULES) -> dict[str, Job]:
+    """The public functions of some modules that start from a session and an input folder."""
     return {
         name: member
-        for module in JOB_MODULES
+        for module in modules
         for name, member in vars(module).items()
         if inspect.isfunction(member)
         and member.__module__ == module.__name__

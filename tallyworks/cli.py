@@ -9,14 +9,15 @@ import argparse
 import inspect
 from collections.abc import Sequence
 from datetime import date
+from types import ModuleType
 
-from tallyworks.catalog import Job, jobs
+from tallyworks.catalog import JOB_MODULES, Job, jobs
 from tallyworks.session import build_session
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES) -> None:
     """Run one job, and show its result or save it."""
-    arguments = vars(build_parser().parse_args(argv))
+    arguments = vars(build_parser(modules).parse_args(argv))
     job, save_to, show = (arguments.pop(name) for name in ("job", "save_to", "show"))
     result = job(build_session(), **arguments)
     if save_to:
@@ -25,11 +26,11 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.show(show, truncate=False)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser for all jobs."""
+def build_parser(modules: Sequence[ModuleType] = JOB_MODULES) -> argparse.ArgumentParser:
+    """The parser for all jobs of some modules."""
     parser = argparse.ArgumentParser(prog="tallyworks", description="Run one Spark job.")
     commands = parser.add_subparsers(required=True, metavar="job")
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         text = inspect.getdoc(job)
         command = commands.add_parser(name, help=text.splitlines()[0], description=text)
         command.set_defaults(job=job)

@@ -26,7 +26,7 @@ def within_range_of(stored: DataFrame, column: str, batch: DataFrame) -> DataFra
 def add_totals(
     new: DataFrame, stored: DataFrame, keys: Sequence[str], greatest: Sequence[str] = ()
 ) -> DataFrame:
-    """For each key in `new`, the sums of its `new` and `stored` rows, which have the same columns.
+    """For each key, the sums of its `new` and `stored` rows, which have the same columns.
 
     Columns in `greatest` take their maximum instead. Null keys are equal and null values skipped.
     """
@@ -35,6 +35,4 @@ def add_totals(
         for name in new.columns
         if name not in keys
     ]
-    both = new.withColumn("_new", F.lit(True)).unionByName(stored.withColumn("_new", F.lit(False)))
-    changed = both.groupBy(*keys).agg(*totals, F.bool_or("_new").alias("_new")).where("_new")
-    return changed.select(new.columns)
+    return new.unionByName(stored).groupBy(*keys).agg(*totals).select(new.columns)

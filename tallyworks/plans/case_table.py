@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.epidemic.places import DAY
 from tallyworks.epidemic.quality import check_case_reports, with_typed_counters
-from tallyworks.epidemic.revisions import latest_revisions
-from tallyworks.plans.runs import replace_tables, rising_batches
-from tallyworks.sources.inputs import read_input, read_inputs
-from tallyworks.sources.tables import Progress, Table
+from tallyworks.epidemic.revisions import with_revisions, with_versions
+from tallyworks.plans.runs import replace_tables
+from tallyworks.sources.inputs import read_input, read_inputs, stream_input
+from tallyworks.sources.schemas import SCHEMAS
+from tallyworks.sources.tables import Progress, Table, by_month
 from tallyworks.sources.workspace import cached, work_folder
+from tallyworks.streaming.runner import FILES_PER_BATCH, StreamJob
 
 REVISION_COLUMNS = ["revision_id", "revised_at", "retracted"]
 
@@ -38,32 +41,53 @@ def merge_case_revisions(
 ) -> DataFrame:
     """Apply the publisher's corrections, additions and retractions to a stored case table.
 
-    The first run copies `daily_cases` into the table. Every run then applies the revisions that
-    arrived since the last one it recorded, in `batches` ranges of `revision_id`.
+    The first run copies `daily_cases` into the table. Every run then applies the files of revisions
+    that it hasn't consumed yet, in `batches` ranges of `revision_id`, to the months that they
+    touch.
     """
-    cases, revisions = read_inputs(spark, data_dir, "daily_cases", "case_revisions")
-    table = Table(spark, output_dir or work_folder(spark, "case-merge"), "revised_cases", key=DAY)
-    if not table.exists:
-        table.replace(cases.unionByName(revisions.limit(0), allowMissingColumns=True))
-    applied = table.progress.get("revision_id")
-    for batch, last_id in rising_batches(revisions, "revision_id", applied, batches):
-        apply_revisions(table, batch, {"revision_id": str(last_id)})
-    return current_cases(table)
+    job = StreamJob(spark, output_dir, "revised_cases")
+    revised = _follow_revisions(job, data_dir, batches, with_revisions)
+    return revised.where("retracted IS NOT TRUE").drop(*REVISION_COLUMNS)
 
 
-def apply_revisions(table: Table, revisions: DataFrame, progress: Progress | None = None) -> None:
-    """Let each day's latest revision replace its rows, unless a later one has been applied.
+def case_version_history(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 2
+) -> DataFrame:
+    """Keep every version of each case report, with the time from and to which it was valid.
 
-    Stored rows remember their revision, and a retracted day stays behind as a marker. So revisions
-    can come in any order or twice, and an older one neither overrides a newer nor revives a day.
+    A row of `daily_cases` is valid from the beginning, and a current version has no end. Revisions
+    are taken in as by `merge_case_revisions`, in any order.
     """
-    issued = F.struct("revised_at", "revision_id")
-    winners = latest_revisions(revisions)
-    applied = table.read().where("revision_id IS NOT NULL").select(*DAY, issued.alias("applied"))
-    is_newer = F.col("applied").isNull() | (issued > F.col("applied"))
-    table.upsert(winners.join(applied, DAY, "left").where(is_newer).drop("applied"), progress)
+    job = StreamJob(spark, output_dir, "case_versions")
+    versions = _follow_revisions(
+        job, data_dir, batches, with_versions, valid_to=F.col("revised_at")
+    )
+    return versions.where("retracted IS NOT TRUE").select(
+        *SCHEMAS["daily_cases"].names,
+        "revision_id",
+        F.col("revised_at").alias("valid_from"),
+        "valid_to",
+    )
+
+
+def _follow_revisions(
+    job: StreamJob,
+    data_dir: str,
+    batches: int,
+    revise: Callable[[DataFrame, DataFrame], DataFrame],
+    **more_columns: Column,
+) -> DataFrame:
+    """The job's table of cases, after `revise` has combined it with all new revisions."""
+    cases, revisions = read_inputs(job.spark, data_dir, "daily_cases", "case_revisions")
+    table = job.table(partitioning=by_month("date"))
+    if not table.exists:
+        originals = cases.unionByName(revisions.limit(0), allowMissingColumns=True)
+        table.replace(originals.withColumns(more_columns))
 
+    def apply(table: Table, batch: DataFrame, progress: Progress) -> None:
+        months = table.parts_of(batch)
+        table.replace(revise(table.read(months), batch), progress, months)
 
-def current_cases(table: Table) -> DataFrame:
-    """The revised table in the form of `daily_cases`, without its retracted days."""
-    return table.read().where("retracted IS NOT TRUE").drop(*REVISION_COLUMNS)
+    arrivals = stream_input(job.spark, data_dir, "case_revisions", FILES_PER_BATCH)
+    job.run_in_steps(arrivals, table, "revision_id", batches, apply)
+    return table.read()

@@ -1,4 +1,4 @@
-"""Installment reports stored per report date: the four standing ones, and month-end snapshots."""
+"""Installment reports stored per report date: the standing ones, snapshots and the books."""
 
 from __future__ import annotations
 
@@ -12,14 +12,17 @@ from tallyworks.installments import arrears
 from tallyworks.installments.aging import debt_aging_summary
 from tallyworks.installments.dimensions import DIMENSION_TABLES, Dimensions
 from tallyworks.installments.ledger import payment_ledger
+from tallyworks.installments.receivables import monthly_close
 from tallyworks.installments.statements import contract_balance, contract_details
 from tallyworks.installments.terms import DEFAULT_REPORT_DATE
 from tallyworks.plans.runs import Run, row_counts, side_by_side
 from tallyworks.sources.inputs import read_inputs
+from tallyworks.sources.tables import Table, by_month
 from tallyworks.sources.workspace import materialize, work_folder
 
 FACT_TABLES = ("installment_plan", "payments")
 DEFAULT_FIRST_MONTH = date(2019, 5, 1)
+FIRST_CLOSED_MONTH = date(2018, 1, 1)
 
 
 def installment_reports_run(
@@ -79,6 +82,25 @@ def month_end_arrears_backfill(
     return arrears.summarize_snapshots(reduce(DataFrame.union, snapshots))
 
 
+def monthly_receivables_close(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    first_month: date = FIRST_CLOSED_MONTH,
+    last_month: date = DEFAULT_REPORT_DATE,
+) -> DataFrame:
+    """Close each merchant's books for the months of a period, and store them by month.
+
+    They replace only those months of `receivables`, and all of them in one step.
+    """
+    months = set(map(month_index_of, _month_ends(first_month, last_month)))
+    closed = monthly_close(*read_inputs(spark, data_dir, *FACT_TABLES), first_month, last_month)
+    folder = output_dir or work_folder(spark, "receivables")
+    books = Table(spark, folder, "receivables", by_month("month_start"))
+    books.replace(closed, parts=months)
+    return books.read(months)
+
+
 def _month_ends(first_month: date, last_month: date) -> list[date]:
     months = month_index_of(last_month) - month_index_of(first_month) + 1
     if months < 1:

@@ -2,19 +2,17 @@
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.functions.dates import moment_literal
 from tallyworks.installments.terms import CONTRACT
 from tallyworks.installments.validation import accepted_payments, check_payments, rejected_payments
-from tallyworks.operators.increments import add_totals, within_range_of
-from tallyworks.plans.runs import replace_tables, rising_batches
-from tallyworks.sources.inputs import read_input, read_inputs
-from tallyworks.sources.tables import Table
+from tallyworks.operators.increments import add_totals
+from tallyworks.plans.runs import replace_tables
+from tallyworks.sources.inputs import read_input, read_inputs, stream_input
+from tallyworks.sources.tables import Progress, Table, by_month
 from tallyworks.sources.workspace import cached, work_folder
+from tallyworks.streaming.runner import FILES_PER_BATCH, StreamJob
 
 CONTRACT_MONTH = [*CONTRACT, "pay_month"]
 
@@ -42,34 +40,23 @@ def incremental_monthly_payments(
 ) -> DataFrame:
     """Add the bookings since the last run to a stored table of payments per contract and month.
 
-    They are loaded in `batches` ranges of `booked_at`, and a late booking updates the month that it
-    was paid in. The input must be complete up to its latest `booked_at`.
-    """
-    payments = read_input(spark, data_dir, "payments")
-    folder = output_dir or work_folder(spark, "monthly-payments")
-    table = Table(spark, folder, "monthly_payments", key=CONTRACT_MONTH)
-    loaded = table.progress.get("booked_through")
-    for batch, booked_through in rising_batches(payments, "booked_at", loaded, batches):
-        load_bookings(table, batch, booked_through)
-    return table.read_or_empty(like=_as_totals(payments))
-
-
-def load_bookings(table: Table, payments: DataFrame, booked_through: datetime) -> None:
-    """Merge the payments booked after the table's mark and by `booked_through`, and move the mark.
-
-    Rows and mark are stored in one step, so a batch that is replayed, wholly or in part, adds
-    nothing twice. Of the stored rows, only the months that the batch spans are read.
+    The files that no run has consumed yet are loaded in `batches` ranges of `booked_at`. A late
+    booking updates the month that it was paid in, and only the months that a batch touches are
+    rewritten. Rows and progress are stored in one step, so a batch that is replayed adds nothing
+    twice.
     """
-    new = _as_totals(payments.where(F.col("booked_at") <= moment_literal(booked_through)))
-    stored = new.limit(0)
-    if table.exists:
-        mark = datetime.fromisoformat(table.progress["booked_through"])
-        if booked_through <= mark:
-            return
-        new = new.where(F.col("last_booked_at") > moment_literal(mark))
-        stored = within_range_of(table.read(), "pay_month", new)
-    totals = add_totals(new, stored, CONTRACT_MONTH, greatest=["last_booked_at"])
-    table.upsert(totals, {"booked_through": str(booked_through)})
+    job = StreamJob(spark, output_dir, "monthly_payments")
+    table = job.table(partitioning=by_month("pay_month"))
+    arrivals = stream_input(spark, data_dir, "payments", FILES_PER_BATCH)
+    job.run_in_steps(arrivals, table, "booked_at", batches, _add_bookings)
+    return table.read_or_empty(like=_as_totals(read_input(spark, data_dir, "payments")))
+
+
+def _add_bookings(table: Table, payments: DataFrame, progress: Progress) -> None:
+    new = _as_totals(payments)
+    months = table.parts_of(new)
+    stored = table.read_or_empty(new, months)
+    table.replace(add_totals(new, stored, CONTRACT_MONTH, ["last_booked_at"]), progress, months)
 
 
 def _as_totals(payments: DataFrame) -> DataFrame:

@@ -1,11 +1,10 @@
-"""What the stored jobs have in common: resuming, working in batches and writing side by side."""
+"""What the stored jobs have in common: resuming, and writing side by side."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from datetime import datetime
 from functools import reduce
 from typing import TypeVar
 
@@ -13,7 +12,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.sources.inputs import input_path
+from tallyworks.sources.inputs import input_path, list_files
 from tallyworks.sources.tables import Table
 
 # Writes that are submitted at once, so that one's last tasks don't leave the cluster idle.
@@ -40,12 +39,7 @@ class Run:
 
         Start it before reading them: a file that arrives in between then only causes a rerun.
         """
-        # The `content` column isn't selected, so this lists the files without opening any.
-        files = (
-            spark.read.format("binaryFile")
-            .option("recursiveFileLookup", True)
-            .load([input_path(data_dir, name) for name in names])
-        )
+        files = list_files(spark, *(input_path(data_dir, name) for name in names))
         digest = F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))
         return cls(spark, output_dir, files.select(digest).first()[0], resume)
 
@@ -57,9 +51,9 @@ class Run:
     def store(self, name: str, build: Callable[[], DataFrame], parameters: str = "") -> DataFrame:
         """The stored result `name`, first replaced by `build()` unless it is finished."""
         table = Table(self.spark, self.output_dir, name)
-        if self.is_finished(name, parameters):
-            return table.read()
-        return table.replace(build(), self._stamp(parameters))
+        if not self.is_finished(name, parameters):
+            table.replace(build(), self._stamp(parameters))
+        return table.read()
 
     def _stamp(self, parameters: str) -> dict[str, str]:
         return {"inputs": self.inputs, "parameters": parameters}
@@ -76,10 +70,13 @@ def side_by_side(
 
 def replace_tables(spark: SparkSession, output_dir: str, **tables: DataFrame) -> list[DataFrame]:
     """Replace the named tables side by side, and return them read back in the order given."""
-    stored = side_by_side(
-        spark, lambda name: Table(spark, output_dir, name).replace(tables[name]), tables
-    )
-    return list(stored.values())
+
+    def replace(name: str) -> DataFrame:
+        table = Table(spark, output_dir, name)
+        table.replace(tables[name])
+        return table.read()
+
+    return list(side_by_side(spark, replace, tables).values())
 
 
 def row_counts(reports: Mapping[str, DataFrame]) -> DataFrame:
@@ -89,27 +86,3 @@ def row_counts(reports: Mapping[str, DataFrame]) -> DataFrame:
         for name, rows in reports.items()
     ]
     return reduce(DataFrame.union, counts)
-
-
-def rising_batches(
-    rows: DataFrame, column: str, after: str | None, batches: int
-) -> Iterator[tuple[DataFrame, int | datetime]]:
-    """Cut the rows beyond `after` into equal ranges of an integer or timestamp column.
-
-    Yields each range's rows and its end, to be recorded as text and passed as `after` next time.
-    Ranges are plain comparisons, so a table stored in arrival order is read only where they apply.
-    """
-    if batches < 1:
-        raise ValueError(f"The number of batches must be at least 1, not {batches}")
-    position, kind = F.col(column), rows.schema[column].dataType
-
-    def beyond(mark: str | None) -> DataFrame:
-        return rows if mark is None else rows.where(position > F.lit(mark).cast(kind))
-
-    low, high = beyond(after).select(F.min(position), F.max(position)).first()
-    if low is None:
-        return
-    ends = {low + (high - low) * step // batches for step in range(1, batches + 1)}
-    for end in sorted(ends):
-        yield beyond(after).where(position <= F.lit(str(end)).cast(kind)), end
-        after = str(end)

@@ -20,6 +20,10 @@ class Folder:
         exists = self._fs.exists(self._path)
         return self._fs.getFileStatus(self._path).getModificationTime() if exists else None
 
+    def full_path(self) -> str:
+        """The absolute path, with its scheme."""
+        return self._fs.makeQualified(self._path).toString()
+
     def names(self, pattern: str) -> list[str]:
         """The names that match a glob pattern, in ascending order."""
         return [status.getPath().getName() for status in self._matches(pattern)]
@@ -39,13 +43,19 @@ class Folder:
 
     def publish_text(self, name: str, text: str) -> None:
         """Add a small file that readers see whole or not at all. An existing one is an error."""
-        draft, target = self._child(f"_draft-{uuid.uuid4().hex}"), self._child(name)
-        stream = self._fs.create(draft, False)
+        draft = f"_draft-{uuid.uuid4().hex}"
+        stream = self._fs.create(self._child(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._fs.exists(target) or not self._fs.rename(draft, target):
+        self.move(draft, name)
+
+    def move(self, name: str, new_name: str) -> None:
+        """Rename a file or subfolder in one step. An existing target is an error."""
+        target = self._child(new_name)
+        self._fs.mkdirs(target.getParent())
+        if self._fs.exists(target) or not self._fs.rename(self._child(name), target):
             raise FileExistsError(f"{target.toString()} was written by another run")
 
     def new_temporary_child(self, label: str) -> str:

@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import posixpath
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyworks.sources.files import Folder
 from tallyworks.sources.schemas import SCHEMAS
@@ -21,9 +25,18 @@ def input_path(data_dir: str, name: str) -> str:
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The declared columns of an input table, after `check_input`."""
-    check_input(spark, data_dir, name)
-    return spark.read.schema(SCHEMAS[name]).parquet(input_path(data_dir, name))
+    """The declared columns of an input table. Extra ones are fine.
+
+    Left to itself, Spark reads a column that a file lacks as nulls, and fails on a mistyped one
+    mid-job. Here a `SchemaError` names the file and the columns at once.
+    """
+    path = input_path(data_dir, name)
+    rows = spark.read.schema(SCHEMAS[name]).parquet(path)
+    files = rows._jdf.inputFiles()
+    # In one piece, since fetching a million names one by one takes minutes.
+    names = spark._jvm.org.apache.hadoop.util.StringUtils.arrayToString(files)
+    _check_files(spark, name, path, len(files), (hash(names), Folder(spark, path).modified_at()))
+    return rows
 
 
 def read_inputs(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -33,35 +46,54 @@ def read_inputs(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 def stream_input(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
     """An input table as a stream of the files that are in it or arrive later."""
-    check_input(spark, data_dir, name)
+    read_input(spark, data_dir, name)
     # The file source refuses the path of a single file, but takes a pattern that matches one.
     pattern = input_path(data_dir, "{" + name + "}")
     return (
         spark.readStream.schema(SCHEMAS[name])
         .option("maxFilesPerTrigger", files_per_batch)
+        # By default, a file that is a week older than the newest is skipped without a word.
+        .option("maxFileAge", "36500d")
         .parquet(pattern)
     )
 
 
-def check_input(spark: SparkSession, data_dir: str, name: str) -> None:
-    """Raise a `SchemaError` that names every missing or mistyped column. Extra ones are fine.
-
-    Left to itself, Spark reads a missing column as nulls and fails on a mistyped one mid-job.
-    """
-    path = input_path(data_dir, name)
-    _check_version(spark, name, path, Folder(spark, path).modified_at())
-
-
 @lru_cache(maxsize=256)
-def _check_version(spark: SparkSession, name: str, path: str, modified_at: int | None) -> None:
-    """Finding a table's columns takes a Spark job, so it is done once until the table changes."""
-    found = dict(spark.read.parquet(path).dtypes)
-    problems = []
-    for field in SCHEMAS[name]:
-        declared = field.dataType.simpleString()
-        if field.name not in found:
-            problems.append(f"column {field.name} ({declared}) is missing")
-        elif found[field.name] != declared:
-            problems.append(f"column {field.name} is {found[field.name]}, expected {declared}")
-    if problems:
-        raise SchemaError(f"Table {name} at {path}: " + "; ".join(problems))
+def _check_files(spark: SparkSession, name: str, path: str, n_files: int, version: tuple) -> None:
+    """Reading the footers takes a Spark job, so it is done once until the files change."""
+    for file in _file_of_each_layout(spark, path) if n_files > 1 else [path] * n_files:
+        found = dict(spark.read.parquet(file).dtypes)
+        problems = []
+        for field in SCHEMAS[name]:
+            declared = field.dataType.simpleString()
+            if field.name not in found and f"/{field.name}=" not in file:
+                problems.append(f"column {field.name} ({declared}) is missing")
+            elif found.get(field.name, declared) != declared:
+                problems.append(f"column {field.name} is {found[field.name]}, expected {declared}")
+        if problems:
+            raise SchemaError(f"Table {name} at {file}: " + "; ".join(problems))
+
+
+def _file_of_each_layout(spark: SparkSession, path: str) -> Iterator[str]:
+    """The executors read every file's footer, and name one file for each schema that occurs."""
+
+    def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def layout(file: str) -> str:
+            try:
+                return str(pq.read_schema(file.removeprefix("file:").replace("s3a://", "s3://", 1)))
+            except (OSError, pa.ArrowException):
+                # A layout of its own, so that Spark, which reaches more stores, checks the file.
+                return file
+
+        for batch in batches:
+            yield batch.append_column("layout", pa.array(map(layout, batch["path"].to_pylist())))
+
+    files = list_files(spark, path).select("path")
+    layouts = files.mapInArrow(describe, "path string, layout string")
+    return (file for _, file in layouts.groupBy("layout").agg(F.min("path")).collect())
+
+
+def list_files(spark: SparkSession, *paths: str) -> DataFrame:
+    """The `path`, `modificationTime` and `length` of every file, without opening any."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
+    return files.drop("content")

@@ -2,10 +2,10 @@
 
 A plain overwrite deletes the old rows before the new ones exist, and cannot read the table that
 it replaces. Here each write goes to a new subfolder, and a small numbered JSON file then names the
-subfolders that make up the table::
+folders that make up the table::
 
-    <table>/rows-<id>/       ordinary Parquet
-    <table>/changes-<id>/    rows that supersede all earlier rows of their key
+    <table>/rows-<id>/              ordinary Parquet
+    <table>/rows-<id>/_part=603/    the same, where the table is partitioned
     <table>/_commits/0000000007.json
 
 A stop before the JSON file exists leaves the table as it was. The file also holds the writer's
@@ -19,51 +19,66 @@ import dataclasses
 import json
 import posixpath
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyworks.operators.groups import first_per_group, join_null_safe
+from tallyworks.operators.groups import join_null_safe
 from tallyworks.sources.files import Folder
+from tallyworks.sources.workspace import cached
 
-# Reading merges the pending changes, so they are folded into the rows once there are this many.
-MAX_PENDING_CHANGES = 32
+PART = "_part"
 
-# The optional boolean column by which an upsert removes a key.
-DELETED = "_deleted"
+# Appending rewrites a partition as one folder once it has this many.
+MAX_FOLDERS_PER_PART = 16
 
 Progress = Mapping[str, int | str]
+# Some partitions by their numbers, or `None` for all.
+Parts = Collection[int] | None
+
+
+def by_month(column: str) -> str:
+    """Partition by the `month_index` of a date or time."""
+    return f"(year({column}) - 1970) * 12 + month({column}) - 1"
+
+
+def by_range(column: str, width: int = 8192, parts: int = 1024) -> str:
+    """Partition by ranges of an id, which wrap around so that sparse ids make no more folders."""
+    return f"pmod({column} div {width}, {parts})"
 
 
 @dataclass(frozen=True)
 class _Commit:
     number: int = 0
     schema: dict | None = None
-    key: list[str] = field(default_factory=list)
-    rows: list[str] = field(default_factory=list)
-    changes: list[str] = field(default_factory=list)
-    last_written: str | None = None
+    partitioning: str | None = None
+    folders: list[str] = field(default_factory=list)
+    last_written: list[str] = field(default_factory=list)
     progress: dict = field(default_factory=dict)
 
 
 class Table:
-    """The stored table `name` in `folder`. Only the job that upserts into it must give a `key`.
+    """The stored table `name` in `folder`.
+
+    `partitioning` is a SQL expression that gives each row a whole number. A job that works in
+    batches then reads and replaces only the partitions that a batch touches. The first write fixes
+    it.
 
-    Every write may record the job's `progress`. Without one, `replace` clears the recorded progress
-    and the other writes keep it.
+    Every write may record the job's `progress`.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, name: str, key: Sequence[str] = ()):
+    def __init__(
+        self, spark: SparkSession, folder: str, name: str, partitioning: str | None = None
+    ):
         self.spark = spark
         self.path = posixpath.join(folder, name)
         self._commits = Folder(spark, posixpath.join(self.path, "_commits"))
         latest = self._commits.last_name("*.json")
         recorded = json.loads(self._commits.read_text(latest)) if latest else {}
-        self._state = _Commit(**recorded)
-        self.key = list(key) or self._state.key
+        self._state = _Commit(**{"partitioning": partitioning} | recorded)
 
     @property
     def exists(self) -> bool:
@@ -75,102 +90,113 @@ class Table:
         """How far the job that writes the table has come, in its own terms."""
         return self._state.progress
 
-    def read(self) -> DataFrame:
+    def parts_of(self, rows: DataFrame) -> Parts:
+        """The partitions that these rows fall into; all, as long as there are none to spare."""
+        if not (self.exists and self._state.partitioning):
+            return None
+        return {part for (part,) in self._with_part(rows).select(PART).distinct().collect()}
+
+    def read(self, parts: Parts = None) -> DataFrame:
         """The rows as they are now. Later writes don't change the returned DataFrame."""
         if not self.exists:
             raise FileNotFoundError(f"No table has been stored at {self.path}")
-        rows, pending = self._scan(self._state.rows), self._state.changes
-        if not pending:
-            return rows
-        newest = changes = self._scan(pending, (DELETED, "boolean"), ("_commit", "long"))
-        if len(pending) > 1:
-            newest = first_per_group(changes, self.key, [F.desc("_commit")])
-        untouched = join_null_safe(rows, changes.select(self.key), self.key, "anti")
-        return untouched.union(newest.where(~F.col(DELETED)).select(rows.columns))
-
-    def read_or_empty(self, like: DataFrame) -> DataFrame:
+        return self._scan(_within(self._state.folders, parts))
+
+    def read_or_empty(self, like: DataFrame, parts: Parts = None) -> DataFrame:
         """`read`, or before the first write no rows, with the columns of `like`."""
-        return self.read() if self.exists else like.limit(0)
+        return self.read(parts) if self.exists else like.limit(0)
 
     def last_written(self) -> DataFrame:
-        """The rows of the latest write, to pass on to another table; with `DELETED` if keyed."""
-        if not self.key:
-            return self._scan([self._state.last_written])
-        return self._scan([self._state.last_written], (DELETED, "boolean")).fillna({DELETED: False})
-
-    def replace(self, rows: DataFrame, progress: Progress | None = None) -> DataFrame:
-        """Make `rows` the whole table, and return them read back."""
-        name = self._write(rows, "rows")
-        self._commit(name, progress or {}, schema=rows.schema.jsonValue(), rows=[name], changes=[])
-        return self.read()
+        """The rows of the latest write, to pass on to another table."""
+        return self._scan(self._state.last_written)
+
+    def replace(
+        self, rows: DataFrame, progress: Progress | None = None, parts: Parts = None
+    ) -> None:
+        """Make `rows` the whole table, or the whole of some partitions."""
+        written = self._write(rows if parts is None else self._checked(rows))
+        if written != _within(written, parts):
+            raise ValueError(f"Some rows lie outside the partitions {sorted(parts)} of {self.path}")
+        self._commit(rows, written, _within(self._state.folders, parts), progress)
 
     def append(self, rows: DataFrame, progress: Progress | None = None) -> None:
-        """Add rows to a table without a key."""
-        if self.key:
-            raise ValueError(f"{self.path} has a key, so rows must be upserted")
-        if not self.exists:
-            self.replace(rows, progress)
-            return
-        name = self._write(self._checked(rows), "rows")
-        self._commit(name, progress, rows=[*self._state.rows, name])
+        """Add rows without rewriting any, except for partitions that have gathered many folders."""
+        parts = list(map(_part_of, self._state.folders))
+        crowded = {part for part in set(parts) if parts.count(part) >= MAX_FOLDERS_PER_PART}
+        if crowded:
+            self.replace(self.read(crowded), self.progress, crowded)
+        self._commit(rows, self._write(self._checked(rows)), [], progress)
 
-    def upsert(self, rows: DataFrame, progress: Progress | None = None) -> None:
-        """Let each row take the place of all stored rows with its key; only `rows` are written.
+    def upsert(self, rows: DataFrame, key: Sequence[str], progress: Progress | None = None) -> None:
+        """Let each row take the place of the stored one with its key, which must be unique.
 
-        A key may occur once in `rows`. Where `DELETED` is true, the key is removed instead.
+        The key must decide the partition.
         """
-        if not self.key:
-            raise ValueError(f"{self.path} has no key to upsert by")
-        if DELETED not in rows.columns:
-            rows = rows.withColumn(DELETED, F.lit(False))
         if not self.exists:
-            self.replace(rows.where(~F.col(DELETED)).drop(DELETED), progress)
+            self.replace(rows, progress)
             return
-        if len(self._state.changes) >= MAX_PENDING_CHANGES:
-            self.compact()
-        number = F.lit(self._state.number + 1).cast("bigint")
-        name = self._write(self._checked(rows).withColumn("_commit", number), "changes")
-        self._commit(name, progress, changes=[*self._state.changes, name])
-
-    def compact(self) -> None:
-        """Rewrite the table as one folder of plain Parquet, which changes nothing for its users."""
-        name = self._write(self.read(), "rows")
-        self._commit(self._state.last_written, None, rows=[name], changes=[])
+        with cached(rows):
+            parts = self.parts_of(rows)
+            untouched = join_null_safe(self.read(parts), rows.select(*key), key, "anti")
+            self.replace(untouched.unionByName(rows), progress, parts)
 
     def unused_folders(self) -> list[str]:
-        """Subfolders of superseded or unfinished writes. Ask while no job is writing."""
-        used = {*self._state.rows, *self._state.changes, self._state.last_written}
-        names = Folder(self.spark, self.path).names("{rows,changes}-*")
-        return [posixpath.join(self.path, name) for name in names if name not in used]
+        """Folders of superseded or unfinished writes. Ask while no job is writing."""
+        writes = Folder(self.spark, self.path).names("rows-*")
+        used = set(self._state.folders)
+        unused = []
+        for write in writes:
+            folders = self._folders_of(write)
+            unused += [write] if used.isdisjoint(folders) else sorted(set(folders) - used)
+        return [posixpath.join(self.path, name) for name in unused]
 
     def _checked(self, rows: DataFrame) -> DataFrame:
-        columns = StructType.fromJson(self._state.schema)
-        stored = {column.name: column.dataType.simpleString() for column in columns}
-        given = {name: kind for name, kind in rows.dtypes if name != DELETED}
-        if given != stored:
-            raise ValueError(f"{self.path} holds {stored}, not {given}")
+        if self.exists:
+            columns = StructType.fromJson(self._state.schema)
+            stored = {column.name: column.dataType.simpleString() for column in columns}
+            if dict(rows.dtypes) != stored:
+                raise ValueError(f"{self.path} holds {stored}, not {dict(rows.dtypes)}")
         return rows
 
-    def _scan(self, names: Sequence[str], *extra_columns: tuple[str, str]) -> DataFrame:
-        schema = StructType.fromJson(self._state.schema)
-        for column in extra_columns:
-            schema.add(*column)
-        paths = [posixpath.join(self.path, name) for name in names]
-        return self.spark.read.schema(schema).parquet(*paths)
-
-    def _write(self, rows: DataFrame, kind: str) -> str:
-        name = f"{kind}-{uuid.uuid4().hex}"
-        rows.write.parquet(posixpath.join(self.path, name))
-        return name
+    def _with_part(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(PART, F.zeroifnull(F.expr(self._state.partitioning)))
 
-    def _commit(self, last_written: str, progress: Progress | None, **changed: object) -> None:
+    def _scan(self, names: Sequence[str]) -> DataFrame:
+        paths = [posixpath.join(self.path, name) for name in names]
+        return self.spark.read.schema(StructType.fromJson(self._state.schema)).parquet(*paths)
+
+    def _write(self, rows: DataFrame) -> list[str]:
+        name, writer = f"rows-{uuid.uuid4().hex}", rows.write
+        if self._state.partitioning:
+            # Rebalancing gives a small partition one file, and splits a large one over many tasks.
+            writer = self._with_part(rows).hint("rebalance", PART).write.partitionBy(PART)
+        writer.parquet(posixpath.join(self.path, name))
+        return self._folders_of(name)
+
+    def _folders_of(self, write: str) -> list[str]:
+        if not self._state.partitioning:
+            return [write]
+        parts = Folder(self.spark, posixpath.join(self.path, write)).names(f"{PART}=*")
+        return [posixpath.join(write, part) for part in parts]
+
+    def _commit(
+        self, rows: DataFrame, added: list[str], dropped: list[str], progress: Progress | None
+    ) -> None:
         state = dataclasses.replace(
             self._state,
             number=self._state.number + 1,
-            key=self.key,
-            last_written=last_written,
-            progress=dict(self.progress if progress is None else progress),
-            **changed,
+            schema=rows.schema.jsonValue(),
+            folders=sorted({*self._state.folders, *added} - set(dropped)),
+            last_written=added,
+            progress=dict(progress or {}),
         )
         self._commits.publish_text(f"{state.number:010d}.json", json.dumps(vars(state)))
         self._state = state
+
+
+def _part_of(folder: str) -> int:
+    return int(folder.partition("=")[2] or 0)
+
+
+def _within(folders: Iterable[str], parts: Parts) -> list[str]:
+    return [folder for folder in folders if parts is None or _part_of(folder) in parts]

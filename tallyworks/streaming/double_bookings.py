@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyworks.functions.dates import month_index
 from tallyworks.installments.terms import CONTRACT
-from tallyworks.operators.increments import range_of
 from tallyworks.sources.inputs import stream_input
-from tallyworks.sources.tables import DELETED, Table
+from tallyworks.sources.tables import Table, by_month
 from tallyworks.streaming.runner import FILES_PER_BATCH, Batch, StreamJob
 
 SAME_BOOKING = [*CONTRACT, "payment"]
@@ -17,6 +17,12 @@ BURST = [*SAME_BOOKING, "first_booked_at"]
 # Bookings belong to one burst as long as each follows the one before within this many minutes.
 GAP_MINUTES = 30
 
+# A burst is stored under its month. The few that span several have a partition of their own.
+SEVERAL_MONTHS = -(10**9)
+PARTITIONING = "IF({0} = {1}, {0}, {2})".format(
+    by_month("first_booked_at"), by_month("last_booked_at"), SEVERAL_MONTHS
+)
+
 
 def stream_double_booking_alerts(
     spark: SparkSession,
@@ -30,7 +36,7 @@ def stream_double_booking_alerts(
     one row, is stored as a time span that a later batch can extend, or join to its neighbour.
     """
     job = StreamJob(spark, output_dir, "double_bookings")
-    bursts, alerts = job.table("bursts", BURST), job.table("alerts", BURST)
+    bursts, alerts = job.table("bursts", PARTITIONING), job.table("alerts", PARTITIONING)
     bookings = (
         stream_input(spark, data_dir, "payments", files_per_batch)
         .select(*SAME_BOOKING, "booked_at")
@@ -42,23 +48,21 @@ def stream_double_booking_alerts(
 
 
 def _apply(batch: Batch, bursts: Table, alerts: Table) -> None:
+    if not batch.is_new_to(alerts):
+        return
+    parts = _within_reach(batch.rows) if alerts.exists else None
     if batch.is_new_to(bursts):
-        spans = _spans(batch.rows).withColumn("is_stored", F.lit(False))
-        if bursts.exists:
-            nearby = _within_reach(bursts.read(), batch.rows)
-            spans = spans.unionByName(nearby.withColumn("is_stored", F.lit(True)))
-        bursts.upsert(_merged(spans), batch.progress)
-    if batch.is_new_to(alerts):
-        alerts.upsert(bursts.last_written().where("n_rows > 1"), batch.progress)
+        spans = _spans(batch.rows)
+        merged = _merged(spans.unionByName(bursts.read_or_empty(spans, parts)))
+        bursts.replace(merged, batch.progress, parts)
+    alerts.replace(bursts.read(parts).where("n_rows > 1"), batch.progress, parts)
 
 
-def _within_reach(stored: DataFrame, bookings: DataFrame) -> DataFrame:
-    earliest, latest = range_of(bookings, "booked_at")
-    return (
-        stored.where(F.col("last_booked_at") >= earliest - _gap())
-        .where(F.col("first_booked_at") <= latest + _gap())
-        .join(bookings.select(SAME_BOOKING).distinct(), SAME_BOOKING, "semi")
-    )
+def _within_reach(bookings: DataFrame) -> set[int]:
+    """The partitions of all bursts that these bookings can start, extend or join."""
+    months = F.array(*(month_index(F.col("booked_at") + gap) for gap in (-_gap(), _gap())))
+    found = bookings.select(F.explode(months)).distinct().collect()
+    return {SEVERAL_MONTHS, *(month for (month,) in found)}
 
 
 def _gap() -> Column:
@@ -80,21 +84,18 @@ def _spans(bookings: DataFrame) -> DataFrame:
 
 
 def _merged(spans: DataFrame) -> DataFrame:
-    """The bursts that contain new spans, and as deletions the stored ones that they absorb."""
+    """One span for each run of spans that follow each other closely."""
     first = F.col("first_booked_at")
-    in_order = Window.partitionBy(*SAME_BOOKING).orderBy(first, "is_stored")
+    in_order = Window.partitionBy(*SAME_BOOKING).orderBy(first)
     reach = F.max("last_booked_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    burst = Window.partitionBy(*SAME_BOOKING, "burst")
     return (
-        spans.withColumn("absorbed", F.coalesce(first <= reach + _gap(), F.lit(False)))
-        .withColumn("burst", F.count_if(~F.col("absorbed")).over(in_order))
-        .withColumns(
-            {
-                "last_booked_at": F.max("last_booked_at").over(burst),
-                "n_rows": F.sum("n_rows").over(burst),
-                "unchanged": F.bool_and("is_stored").over(burst),
-            }
+        spans.withColumn("is_apart", first > reach + _gap())
+        .withColumn("burst", F.count_if("is_apart").over(in_order))
+        .groupBy(*SAME_BOOKING, "burst")
+        .agg(
+            F.min(first).alias("first_booked_at"),
+            F.max("last_booked_at").alias("last_booked_at"),
+            F.sum("n_rows").alias("n_rows"),
         )
-        .where("NOT unchanged AND (is_stored OR NOT absorbed)")
-        .select(*BURST, "last_booked_at", "n_rows", F.col("absorbed").alias(DELETED))
+        .drop("burst")
     )

@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from tallyworks.epidemic.deltas import COUNT_TYPE, country_readings
 from tallyworks.epidemic.places import DAY, by_date, greatest_per_day
 from tallyworks.epidemic.trends import weekly_continent_totals
+from tallyworks.functions.dates import month_index
 from tallyworks.sources.inputs import stream_input
+from tallyworks.sources.tables import Table, by_month
+from tallyworks.sources.workspace import cached
 from tallyworks.streaming.runner import FILES_PER_BATCH, Batch, StreamJob
 
 
@@ -21,7 +24,7 @@ def stream_weekly_continent_totals(
     """Keep cases, deaths and fatality per continent and week current, however late a report is."""
     totals = weekly_continent_totals(stream_input(spark, data_dir, "daily_cases", files_per_batch))
     job = StreamJob(spark, output_dir, "weekly_continent_totals")
-    return job.keep_aggregate(totals, "totals", ["continent", "week_start"])
+    return job.keep_aggregate(totals, job.table("totals"), ["continent", "week_start"])
 
 
 def stream_vaccination_deltas(
@@ -32,15 +35,24 @@ def stream_vaccination_deltas(
 ) -> DataFrame:
     """Keep each country-day's greatest first-dose reading, and its change, current.
 
-    A late reading takes its place by date and corrects the change on the next date too. The stored
-    table is the only state, and only days whose figures change are written.
+    A late reading takes its place by date and corrects the change on the next date too. A small
+    table notes in which months each country has readings, so a batch reads only its own months and
+    the nearest such ones on either side.
     """
     job = StreamJob(spark, output_dir, "vaccination_deltas")
-    table = job.table("first_doses", DAY)
+    calendar, days = job.table("months_with_readings"), job.table("first_doses", by_month("date"))
 
     def apply(batch: Batch) -> None:
-        if batch.is_new_to(table):
-            table.upsert(_changed_days(batch.rows, table.read_or_empty(batch.rows)), batch.progress)
+        months = batch.rows.groupBy("location").agg(
+            F.collect_set(month_index("date")).alias("months")
+        )
+        if batch.is_new_to(calendar):
+            calendar.replace(_all_months(months, calendar.read_or_empty(months)), batch.progress)
+        if not days.exists:
+            days.replace(_changed_days(batch.rows), batch.progress)
+        elif batch.is_new_to(days):
+            with cached(_surroundings(months, calendar.read())) as needed:
+                days.upsert(_changes_within(needed, batch.rows, days), DAY, batch.progress)
 
     vaccinations = stream_input(spark, data_dir, "daily_vaccinations", files_per_batch)
     readings = country_readings(vaccinations, "people_vaccinated").select(
@@ -49,14 +61,42 @@ def stream_vaccination_deltas(
         F.lit(None).cast(COUNT_TYPE).alias("new_vacc"),
     )
     job.run(readings, apply)
-    return table.read()
+    return days.read()
 
 
-def _changed_days(readings: DataFrame, stored: DataFrame) -> DataFrame:
+def _all_months(new: DataFrame, stored: DataFrame) -> DataFrame:
+    months = F.sort_array(F.array_distinct(F.flatten(F.collect_list("months"))))
+    return new.unionByName(stored).groupBy("location").agg(months.alias("months"))
+
+
+def _surroundings(touched: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Each location's touched months with their neighbours. An earlier neighbour can't change."""
+    place = F.array_position("months", F.col("touched")).cast("int") - 1 + F.col("step")
+    return (
+        touched.select("location", F.explode("months").alias("touched"))
+        .join(calendar, "location")
+        .withColumn("step", F.explode(F.lit([-1, 0, 1])))
+        .groupBy("location", F.get("months", place).alias("month"))
+        .agg((F.max("step") >= 0).alias("may_change"))
+        .where("month IS NOT NULL")
+    )
+
+
+def _changes_within(needed: DataFrame, readings: DataFrame, days: Table) -> DataFrame:
+    def within(rows: DataFrame, months: DataFrame) -> DataFrame:
+        dated = rows.withColumn("month", month_index("date"))
+        return dated.join(months, ["location", "month"], "semi").drop("month")
+
+    stored = days.read({month for (month,) in needed.select("month").distinct().collect()})
+    changed = _changed_days(readings.unionByName(within(stored, needed)))
+    return within(changed, needed.where("may_change"))
+
+
+def _changed_days(readings: DataFrame) -> DataFrame:
+    """The days whose figures differ from those stored. Only a stored reading has a change."""
     reading, change = F.col("people_vaccinated"), F.col("new_vacc")
-    affected = stored.join(readings.select("location").distinct(), "location", "semi")
     days = greatest_per_day(
-        readings.unionByName(affected),
+        readings,
         people_vaccinated=reading,
         stored_reading=F.when(change.isNotNull(), reading),
         stored_change=change,

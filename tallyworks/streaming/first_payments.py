@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.installments.terms import CONTRACT
+from tallyworks.operators.increments import add_totals
 from tallyworks.sources.inputs import stream_input
-from tallyworks.sources.tables import Table
-from tallyworks.sources.workspace import cached
+from tallyworks.sources.tables import Table, by_range
 from tallyworks.streaming.runner import FILES_PER_BATCH, Batch, StreamJob
 
 # A payment belongs to the first installment if it is dated this near the purchase, on either side.
@@ -24,7 +24,8 @@ def stream_first_payment_match(
     """Keep track of whether each contract's first installment is `paid`, `partial` or `unpaid`.
 
     A payment for a known contract goes straight into that contract's row. Only one that arrives
-    ahead of its contract is kept, where a stream-stream join would have to keep them all for good.
+    ahead of its contract waits for it, where a stream-stream join would keep them all for good. A
+    batch reads and rewrites only the ranges of contract numbers that it touches.
     """
     contracts = (
         stream_input(spark, data_dir, "installment_plan", files_per_batch)
@@ -38,30 +39,26 @@ def stream_first_payment_match(
         .where("payment > 0")
     )
     job = StreamJob(spark, output_dir, "first_payments")
-    matches, early = job.table("matches", CONTRACT), job.table("early_payments")
+    by_contract = by_range("contract_number")
+    matches, early = job.table("matches", by_contract), job.table("early_payments", by_contract)
     events = contracts.unionByName(payments, allowMissingColumns=True)
     job.run(events, lambda batch: _apply(batch, matches, early))
     return matches.read().drop("date_purch", "inst")
 
 
 def _apply(batch: Batch, matches: Table, early: Table) -> None:
-    # Both writes follow from `matches`, so that table moves last and a replay finds the same rows.
-    if not batch.is_new_to(matches):
+    # A waiting payment is credited when its contract arrives, and only then given up.
+    if not batch.is_new_to(early):
         return
-    announced = _opened(batch.rows.where("date_purch IS NOT NULL"))
-    stored = (
-        matches.read_or_empty(announced)
-        .join(batch.rows.select(CONTRACT).distinct(), CONTRACT, "semi")
-        .withColumn("is_new", F.lit(False))
-        .drop("status")
-    )
-    with cached(announced.join(stored, CONTRACT, "anti")) as new:
-        payments = batch.rows.where("date_purch IS NULL").drop("date_purch", "inst")
-        waited = early.read_or_empty(payments).join(new, CONTRACT, "semi")
-        with cached(_gains(stored.unionByName(new), payments.unionByName(waited))) as gains:
-            if batch.is_new_to(early):
-                early.append(gains.where("is_new IS NULL").select(payments.columns), batch.progress)
-            matches.upsert(_credited(gains.where("is_new IS NOT NULL")), batch.progress)
+    parts = early.parts_of(batch.rows)
+    arrived = batch.rows.where("date_purch IS NULL").drop("date_purch", "inst")
+    days = add_totals(arrived, early.read_or_empty(arrived, parts), [*CONTRACT, "date_payment"])
+    if batch.is_new_to(matches):
+        announced = _opened(batch.rows.where("date_purch IS NOT NULL"))
+        stored = matches.read_or_empty(announced, parts).drop("status")
+        contracts = stored.unionByName(announced.join(stored, CONTRACT, "anti"))
+        matches.replace(_credited(contracts, days), batch.progress, parts)
+    early.replace(days.join(matches.read(parts), CONTRACT, "anti"), batch.progress, parts)
 
 
 def _opened(contracts: DataFrame) -> DataFrame:
@@ -71,34 +68,19 @@ def _opened(contracts: DataFrame) -> DataFrame:
         "inst",
         F.lit(None).cast("date").alias("first_payment_date"),
         F.lit(0).cast("bigint").alias("paid"),
-        F.lit(True).alias("is_new"),
     ).distinct()
 
 
-def _gains(contracts: DataFrame, payments: DataFrame) -> DataFrame:
-    """A row per contract that is new or is paid in time, and per unknown contract and day."""
-    is_unknown, day = F.col("is_new").isNull(), F.col("date_payment")
-    counts = is_unknown | (F.abs(F.datediff(day, "date_purch")) <= GRACE_DAYS)
-    days = payments.groupBy(*CONTRACT, day).agg(F.sum("payment").alias("payment"))
-    return (
-        contracts.join(days, CONTRACT, "full")
-        .groupBy(*contracts.columns, F.when(is_unknown, day).alias("date_payment"))
-        .agg(
-            F.min(F.when(counts, day)).alias("earliest"),
-            F.sum(F.when(counts, F.col("payment"))).alias("payment"),
-        )
-        .where("is_new OR payment IS NOT NULL")
-    )
-
-
-def _credited(gains: DataFrame) -> DataFrame:
-    paid = F.col("paid") + F.zeroifnull("payment")
+def _credited(contracts: DataFrame, days: DataFrame) -> DataFrame:
+    """The contracts with what was paid in time added, from the sums per contract and day."""
+    day, paid = F.col("date_payment"), F.col("paid")
+    in_time = F.abs(F.datediff(day, "date_purch")) <= GRACE_DAYS
+    earliest = F.least(F.min("first_payment_date"), F.min(F.when(in_time, day)))
+    total = F.max(paid) + F.zeroifnull(F.sum(F.when(in_time, F.col("payment"))))
     status = F.when(paid >= F.col("inst"), "paid").when(paid == 0, "unpaid").otherwise("partial")
-    return gains.select(
-        *CONTRACT,
-        "date_purch",
-        "inst",
-        F.least("first_payment_date", "earliest").alias("first_payment_date"),
-        paid.alias("paid"),
-        status.alias("status"),
+    return (
+        contracts.join(days, CONTRACT, "left")
+        .groupBy(*CONTRACT, "date_purch", "inst")
+        .agg(earliest.alias("first_payment_date"), total.alias("paid"))
+        .withColumn("status", status)
     )

@@ -12,6 +12,7 @@ from tallyworks.installments.payments import dated_amounts
 from tallyworks.operators.groups import join_null_safe
 from tallyworks.operators.increments import add_totals, within_range_of
 from tallyworks.sources.inputs import read_input, stream_input
+from tallyworks.sources.tables import by_month, by_range
 from tallyworks.streaming.runner import FILES_PER_BATCH, Batch, StreamJob
 
 MERCHANT_DAY = ["merchant_id", "date_payment"]
@@ -26,11 +27,13 @@ def stream_contract_balances(
 ) -> DataFrame:
     """Keep the balance and arrears of every paying contract current as payments arrive.
 
-    Repeats, refunds and undated payments all count. Only contracts with new payments are written,
-    so each report date has a table of its own, and `installment_plan` is taken as fixed.
+    Repeats, refunds and undated payments all count. The first run stores what each contract owes,
+    so each report date has tables of its own, and `installment_plan` is taken as fixed. A batch
+    reads and rewrites only the ranges of contract numbers that it touches.
     """
-    paid = F.col("paid")
-    balances = (
+    job = StreamJob(spark, output_dir, f"contract_balances/{report_date}")
+    owed, balances = (job.table(name, by_range("contract_number")) for name in ("owed", "balances"))
+    totals = (
         stream_input(spark, data_dir, "payments", files_per_batch)
         .dropna(subset=[*terms.CONTRACT, "payment"])
         .groupBy(*terms.CONTRACT)
@@ -39,18 +42,17 @@ def stream_contract_balances(
             F.sum("payment").alias("paid"),
             F.max("date_payment").alias("last_payment_date"),
         )
-        .join(read_input(spark, data_dir, "installment_plan"), terms.CONTRACT)
-        .select(
-            *terms.CONTRACT,
-            "n_payments",
-            "paid",
-            "last_payment_date",
-            (terms.contract_amount() - paid).alias("balance"),
-            (terms.due_amount(report_date) - paid).alias("signed_debt"),
-        )
     )
-    job = StreamJob(spark, output_dir, f"contract_balances/{report_date}")
-    return job.keep_aggregate(balances, "balances", terms.CONTRACT)
+    amounts = {"balance": terms.contract_amount(), "signed_debt": terms.due_amount(report_date)}
+    if not owed.exists:
+        plans = read_input(spark, data_dir, "installment_plan")
+        owed.replace(plans.withColumns(amounts).select(*terms.CONTRACT, *amounts))
+
+    def less_payments(changed: DataFrame) -> DataFrame:
+        contracts = changed.join(owed.read(owed.parts_of(changed)), terms.CONTRACT)
+        return contracts.withColumns({name: F.col(name) - F.col("paid") for name in amounts})
+
+    return job.keep_aggregate(totals, balances, terms.CONTRACT, less_payments)
 
 
 def stream_daily_collections(
@@ -65,18 +67,22 @@ def stream_daily_collections(
     that stretch of the table is searched, however late the copy comes.
     """
     job = StreamJob(spark, output_dir, "daily_collections")
-    counted, totals = job.table("counted_payments"), job.table("totals", MERCHANT_DAY)
+    counted = job.table("counted_payments", by_month("booked_at"))
+    totals = job.table("totals", by_month("date_payment"))
 
     def apply(batch: Batch) -> None:
         if batch.is_new_to(counted):
             fresh = batch.rows.distinct()
             if counted.exists:
-                earlier = within_range_of(counted.read(), "booked_at", batch.rows)
+                same_months = counted.read(counted.parts_of(batch.rows))
+                earlier = within_range_of(same_months, "booked_at", batch.rows)
                 fresh = join_null_safe(fresh, earlier, fresh.columns, "anti")
             counted.append(fresh, batch.progress)
         if batch.is_new_to(totals):
             new = _as_totals(counted.last_written())
-            totals.upsert(add_totals(new, totals.read_or_empty(new), MERCHANT_DAY), batch.progress)
+            months = totals.parts_of(new)
+            added = add_totals(new, totals.read_or_empty(new, months), MERCHANT_DAY)
+            totals.replace(added, batch.progress, months)
 
     job.run(dated_amounts(stream_input(spark, data_dir, "payments", files_per_batch)), apply)
     return totals.read()

@@ -3,13 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tallyworks.operators.groups import join_null_safe
 from tallyworks.properties import cleaning
 from tallyworks.sources.inputs import stream_input
-from tallyworks.sources.tables import DELETED, Table
-from tallyworks.sources.workspace import cached
+from tallyworks.sources.tables import Table
 from tallyworks.streaming.runner import FILES_PER_BATCH, Batch, StreamJob
 
 CLEANED_COLUMNS = [
@@ -28,15 +25,19 @@ def stream_clean_property_sales(
     data_dir: str,
     output_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
+    buckets: int = 16,
 ) -> DataFrame:
     """Keep a table of sales with filled addresses and without duplicates current as sales arrive.
 
     A new sale can give an earlier one its address, displace it as a duplicate, or set it apart from
-    one again. So all received sales are kept, the parcels of a batch are cleaned anew, and what
-    differs from the stored rows is inserted, updated or deleted.
+    one again. So all received sales are kept, in `buckets` by parcel, and the buckets that a batch
+    touches are cleaned anew. A sale without a parcel can only meet its duplicates, and shares a
+    bucket with those. The first run fixes the number of buckets; aim at some 100 MB in each.
     """
     job = StreamJob(spark, output_dir, "property_sales")
-    received, cleaned = job.table("received"), job.table("cleaned", ["unique_id"])
+    kin = "hash(parcel_id, IF(parcel_id IS NULL, hash(property_address, legal_reference), 0))"
+    by_parcel = f"pmod({kin}, {int(buckets)})"
+    received, cleaned = job.table("received", by_parcel), job.table("cleaned", by_parcel)
     sales = stream_input(spark, data_dir, "property_sales", files_per_batch)
     job.run(
         sales.select("unique_id", *cleaning.SAME_SALE, "sold_as_vacant"),
@@ -48,16 +49,9 @@ def stream_clean_property_sales(
 def _apply(batch: Batch, received: Table, cleaned: Table) -> None:
     if batch.is_new_to(received):
         received.append(batch.rows, batch.progress)
-    if not cleaned.exists:
-        cleaned.replace(_clean(received.read()), batch.progress)
-    elif batch.is_new_to(cleaned):
-        parcels = received.last_written().select("parcel_id").distinct()
-        sales, stored = (
-            join_null_safe(table.read(), parcels, ["parcel_id"], "semi")
-            for table in (received, cleaned)
-        )
-        with cached(sales):
-            cleaned.upsert(_differences(_clean(sales), stored), batch.progress)
+    if batch.is_new_to(cleaned):
+        buckets = cleaned.parts_of(batch.rows)
+        cleaned.replace(_clean(received.read(buckets)), batch.progress, buckets)
 
 
 def _clean(sales: DataFrame) -> DataFrame:
@@ -68,13 +62,3 @@ def _clean(sales: DataFrame) -> DataFrame:
         .transform(cleaning.normalize_vacancy_flag)
         .select(CLEANED_COLUMNS)
     )
-
-
-def _differences(wanted: DataFrame, stored: DataFrame) -> DataFrame:
-    values = F.struct(*CLEANED_COLUMNS[1:])
-    return (
-        wanted.select("unique_id", values.alias("wanted"))
-        .join(stored.select("unique_id", values.alias("stored")), "unique_id", "full")
-        .where("wanted IS DISTINCT FROM stored")
-        .select("unique_id", "wanted.*", F.col("wanted").isNull().alias(DELETED))
-    )

@@ -1,22 +1,27 @@
-"""Running a stream into stored tables, with every micro-batch taking effect exactly once."""
+"""Running a stream into stored tables, with every micro-batch taking effect exactly once.
+
+The stream's checkpoint records which input files have been consumed. A file must not change once it
+has been delivered.
+"""
 
 from __future__ import annotations
 
 import posixpath
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyworks.sources.tables import Progress, Table
-from tallyworks.sources.workspace import work_folder
+from tallyworks.sources.workspace import cached, work_folder
 
 FILES_PER_BATCH = 1000
 
 
 @dataclass(frozen=True)
 class Batch:
-    """A micro-batch. After a stop, the unfinished one comes again with the same number."""
+    """A micro-batch. After a stop, the unfinished one comes again with the same number and rows."""
 
     rows: DataFrame
     number: int
@@ -30,6 +35,26 @@ class Batch:
         """Whether the table has yet to record this batch."""
         return table.progress.get("batch", -1) < self.number
 
+    def steps(self, table: Table, column: str, count: int) -> Iterator[tuple[DataFrame, Progress]]:
+        """What the table hasn't recorded of this batch, in equal ranges of an integer or a time.
+
+        Yields each range's rows and the progress to record with them. The mark in it holds within
+        this batch only, so a later file may bring earlier values.
+        """
+        if table.progress.get("batch", -1) > self.number:
+            return
+        position, kind = F.col(column), self.rows.schema[column].dataType
+        left = self.rows
+        if not self.is_new_to(table):
+            left = left.where(position > F.lit(table.progress[column]).cast(kind))
+        low, high = left.select(F.min(position), F.max(position)).first()
+        if low is None:
+            return
+        for end in sorted({low + (high - low) * step // count for step in range(1, count + 1)}):
+            reached = position <= F.lit(str(end)).cast(kind)
+            yield left.where(reached), {**self.progress, column: str(end)}
+            left = left.where(~reached)
+
 
 class StreamJob:
     """The folder `<output_dir>/<name>`, which holds a stream's checkpoint and tables together."""
@@ -38,9 +63,9 @@ class StreamJob:
         self.spark = spark
         self.folder = posixpath.join(output_dir or work_folder(spark, "stream"), name)
 
-    def table(self, name: str, key: Sequence[str] = ()) -> Table:
-        """One of the job's tables."""
-        return Table(self.spark, self.folder, name, key)
+    def table(self, name: str = "", partitioning: str | None = None) -> Table:
+        """One of the job's tables. Without a name, it is the job's folder itself."""
+        return Table(self.spark, self.folder, name, partitioning)
 
     def run(self, stream: DataFrame, apply: Callable[[Batch], None], mode: str = "append") -> None:
         """Pass all input that is available now to `apply`, batch by batch, and then stop."""
@@ -56,16 +81,39 @@ class StreamJob:
         finally:
             query.stop()
 
-    def keep_aggregate(self, totals: DataFrame, name: str, key: Sequence[str]) -> DataFrame:
-        """Upsert the changed rows of a streaming aggregation into a table, and return that."""
-        table = self.table(name, key)
+    def run_in_steps(
+        self,
+        stream: DataFrame,
+        table: Table,
+        column: str,
+        count: int,
+        apply: Callable[[Table, DataFrame, Progress], None],
+    ) -> None:
+        """Like `run`, with each batch cut into `Batch.steps`, which `apply` records in `table`."""
+        if count < 1:
+            raise ValueError(f"The number of batches must be at least 1, not {count}")
+
+        def apply_steps(batch: Batch) -> None:
+            for rows, progress in batch.steps(table, column, count):
+                apply(table, rows, progress)
+
+        self.run(stream, apply_steps)
+
+    def keep_aggregate(
+        self,
+        totals: DataFrame,
+        table: Table,
+        key: Sequence[str],
+        finish: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> DataFrame:
+        """Upsert a streaming aggregation's changed rows, after `finish`, and return the table."""
 
         def apply(batch: Batch) -> None:
-            if batch.is_new_to(table):
-                table.upsert(batch.rows, batch.progress)
-            else:
-                # Spark saves a batch's state only as its rows are computed.
-                batch.rows.write.format("noop").mode("append").save()
+            with cached(batch.rows) as changed:
+                # Spark saves a batch's state only as all its rows are computed.
+                changed.count()
+                if batch.is_new_to(table):
+                    table.upsert(finish(changed), key, batch.progress)
 
         self.run(totals, apply, mode="update")
         return table.read()
