@@ -1,6 +1,7 @@
 """Building input tables, running SQL over them and comparing results."""
 
 import itertools
+import json
 import math
 import uuid
 from contextlib import contextmanager
@@ -45,7 +46,9 @@ def add_file(folder, name, rows):
     """Deliver one more file of an input table."""
     table_folder = Path(folder) / f"{name}.parquet"
     table_folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(name, rows), table_folder / f"{uuid.uuid4().hex}.parquet")
+    file = table_folder / f"{uuid.uuid4().hex}.parquet"
+    pq.write_table(arrow_table(name, rows), file)
+    return file
 
 
 def write_inputs(folder, files=1, **tables):
@@ -111,6 +114,21 @@ def settings(spark, values):
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def finished_tasks(spark, event_log_dir):
+    """Afterwards, holds the stage and the metrics of each task of the block, from the event log."""
+    tasks, bus = [], spark.sparkContext._jsc.sc().listenerBus()
+    with next(event_log_dir.glob("local-*")).open("rb") as log:
+        bus.waitUntilEmpty()
+        log.seek(0, 2)
+        yield tasks
+        bus.waitUntilEmpty()
+        for line in log:
+            if line.startswith(b'{"Event":"SparkListenerTaskEnd"') and line.endswith(b"\n"):
+                event = json.loads(line)
+                tasks.append((event["Stage ID"], event["Task Metrics"]))
+
+
 def edit_distance(left, right):
     """The fewest insertions, deletions and replacements of code points between two texts."""
     costs = list(range(len(right) + 1))

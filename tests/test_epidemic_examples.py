@@ -3,13 +3,16 @@
 import math
 import random
 from datetime import date, datetime, timedelta
-from itertools import groupby, pairwise
+from itertools import combinations, groupby, pairwise
 
 import pytest
 
 from tallyworks.epidemic import coverage, deltas, queries
+from tallyworks.epidemic.lags import case_death_lag
+from tallyworks.epidemic.repair import repaired_series
+from tallyworks.epidemic.revisions import revision_impact
 from tallyworks.epidemic.waves import epidemic_waves
-from tests.support import assert_same_rows, frame, rows_of, run_sql
+from tests.support import assert_same_rows, frame, rows_of, run_sql, write_inputs
 
 START = datetime(2020, 1, 1)
 
@@ -73,3 +76,55 @@ def test_waves_divide_the_whole_curve(spark, request, inputs):
            GROUP BY ALL HAVING max(cases) > 0""",
     )
     assert_same_rows(totals, expected)
+
+
+def test_what_revisions_correct_add_and_retract(spark):
+    cases = series("Vexland", "new_cases", [10.0, 20.0, 30.0], new_deaths="1")
+    revised = series("Vexland", "new_cases", [15.0, 0.0, None, 7.0], new_deaths="3")
+    revisions = [
+        revised[day] | {"revision_id": number, "revised_at": START, "retracted": retracted}
+        for number, (day, retracted) in enumerate([(0, True), (0, False), (1, True), (3, False)])
+    ]
+    tables = frame(
+        spark, "daily_cases", cases + cases[:1]
+    ), frame(spark, "case_revisions", revisions)
+    assert rows_of(revision_impact(*tables)) == [("Vexland", 1, 1, 1, -5.0 - 20 + 7, 1 - 1 + 3)]
+
+
+def test_a_continent_carries_its_countries_over_their_gaps(spark, tmp_path):
+    rows = series("Vexland", "total_deaths", [None, "5", None, "4"])
+    rows += series("QUORRA", "total_deaths", [None, None, "10"])
+    rows += series("Quorra", "total_deaths", [None, None, "12"])
+    totals = queries.continent_daily_deaths(spark, write_inputs(tmp_path, daily_cases=rows))
+    assert [row[2:] for row in sorted(rows_of(totals))] == [(0, 0), (5, 1), (17, 2), (16, 2)]
+
+
+def test_a_planted_lag_is_found_and_a_constant_series_has_none(spark):
+    counts = random.Random(1).choices(range(1, 50), k=90)
+    rows = series("Vexland", "new_cases", [50.0 * count for count in counts])
+    rows += series("Vexland", "new_deaths", [None] * 9 + list(map(str, counts)))
+    rows += series("Flat", "new_deaths", list(map(str, counts)), new_cases=0.1)
+    lags = case_death_lag(frame(spark, "daily_cases", rows * 2))
+    assert_same_rows(rows_of(lags), [("Vexland", 9, 90, 1.0, 2.0)])
+
+
+def test_repaired_series_keep_the_earliest_of_the_longest_rising_choices(spark):
+    dice, rows, expected = random.Random(2), [], []
+    for location in map(str, range(150)):
+        values = dice.choices([None, None, -1, 0, 3, 3, 5, 8, 10**12], k=9)
+        rows += series(location, "total_boosters", list(map(str, values)))
+        read = [day for day, value in enumerate(values) if value is not None and value >= 0]
+        choices = (days for size in range(len(read), -1, -1) for days in combinations(read, size))
+        kept = next(c for c in choices if all(values[a] <= values[b] for a, b in pairwise(c)))
+        days = [(day, float(values[day]), None) for day in kept[:1]]
+        for start, end in pairwise(kept):
+            slope = (values[end] - values[start]) / (end - start)
+            days += [
+                (d, values[start] + slope * (d - start), slope) for d in range(start + 1, end + 1)
+            ]
+        for day, *figures in days:
+            source = "reported" if day in kept else "replaced" if day in read else "filled"
+            expected.append((location, "total_boosters", START + timedelta(day), source, *figures))
+    vaccinations = frame(spark, "daily_vaccinations", rows * 2)
+    assert_same_rows(rows_of(repaired_series(vaccinations)), expected)
+    assert repaired_series(vaccinations.limit(0)).collect() == []

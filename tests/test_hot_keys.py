@@ -4,9 +4,7 @@ The sample tables are bent so that a third of their rows share one key, or are c
 Broadcasts and the merging of small partitions are off, as they are in effect for large tables.
 """
 
-import json
 from collections import defaultdict
-from contextlib import contextmanager
 from datetime import date, datetime
 from pathlib import Path
 
@@ -15,7 +13,7 @@ import pytest
 
 from tallyworks.catalog import jobs
 from tallyworks.sources.schemas import SCHEMAS
-from tests.support import SQL, assert_matches_sql, settings, write_inputs
+from tests.support import SQL, assert_matches_sql, finished_tasks, settings, write_inputs
 
 AS_IF_LARGE = {
     "spark.sql.shuffle.partitions": "16",
@@ -53,7 +51,9 @@ EXPOSED_JOBS = {
         country_rows first_dose_deltas load_daily_cases merge_case_revisions rolling_incidence
         clean_property_sales address_fill_candidates near_duplicate_sales repeat_sales
         standardize_addresses contract_details payment_ledger payment_allocation debt_aging_summary
-        validate_payments stream_double_booking_alerts stream_first_payment_match""",
+        validate_payments stream_double_booking_alerts stream_first_payment_match
+        orphan_payment_matches monthly_receivables_close case_version_history
+        parcel_price_shares""",
     "copies": """
         first_dose_deltas load_daily_cases rank_duplicates cleaning_change_log city_monthly_prices
         payment_ledger validate_payments stream_daily_collections stream_clean_property_sales""",
@@ -78,25 +78,11 @@ def hot_dirs(sample_dir, tmp_path_factory):
     }
 
 
-@contextmanager
-def shuffled_rows_per_task(spark, event_log_dir):
-    """Afterwards, holds for each stage of the block how many rows its tasks received."""
-    stages = defaultdict(list)
-    bus = spark.sparkContext._jsc.sc().listenerBus()
-    with next(event_log_dir.glob("local-*")).open("rb") as log:
-        bus.waitUntilEmpty()
-        log.seek(0, 2)
-        yield stages
-        bus.waitUntilEmpty()
-        for line in log:
-            if line.startswith(b'{"Event":"SparkListenerTaskEnd"') and line.endswith(b"\n"):
-                event = json.loads(line)
-                received = event["Task Metrics"]["Shuffle Read Metrics"]["Total Records Read"]
-                stages[event["Stage ID"]].append(received)
-
-
-def largest_share(stages):
+def largest_share(finished):
     """The most that one task received of a stage that is wide and large enough to tell."""
+    stages = defaultdict(list)
+    for stage, metrics in finished:
+        stages[stage].append(metrics["Shuffle Read Metrics"]["Total Records Read"])
     wide = [tasks for tasks in stages.values() if len(tasks) >= 12 and sum(tasks) >= 1400]
     return max(max(tasks) / sum(tasks) for tasks in wide)
 
@@ -105,24 +91,32 @@ def largest_share(stages):
     ("kind", "name"), [(kind, name) for kind in EXPOSED_JOBS for name in EXPOSED_JOBS[kind].split()]
 )
 def test_hot_groups_are_spread_and_results_whole(spark, hot_dirs, event_log_dir, kind, name):
-    with settings(spark, AS_IF_LARGE), shuffled_rows_per_task(spark, event_log_dir) as stages:
+    with settings(spark, AS_IF_LARGE), finished_tasks(spark, event_log_dir) as tasks:
         result = jobs()[name](spark, hot_dirs[kind])
         if name in SQL:
             assert_matches_sql(result, hot_dirs[kind], name)
         else:
             result.collect()
-    assert largest_share(stages) < 0.25
+    assert largest_share(tasks) < 0.25
+
+
+@pytest.mark.parametrize("name", ["stream_double_booking_alerts", "stream_clean_property_sales"])
+def test_hot_groups_are_spread_in_later_batches_too(spark, hot_dirs, event_log_dir, name):
+    with settings(spark, AS_IF_LARGE), finished_tasks(spark, event_log_dir) as tasks:
+        result = jobs()[name](spark, hot_dirs["key"], files_per_batch=4)
+    assert_matches_sql(result, hot_dirs["key"], name)
+    assert largest_share(tasks) < 0.25
 
 
 def test_a_hot_contract_is_spread_without_adaptive_execution(spark, hot_dirs, event_log_dir):
     static = AS_IF_LARGE | {"spark.sql.adaptive.enabled": "false"}
-    with settings(spark, static), shuffled_rows_per_task(spark, event_log_dir) as stages:
+    with settings(spark, static), finished_tasks(spark, event_log_dir) as tasks:
         jobs()["validate_payments"](spark, hot_dirs["key"])
-    assert largest_share(stages) < 0.25
+    assert largest_share(tasks) < 0.25
 
 
 def test_a_plain_window_would_be_noticed(spark, hot_dirs, event_log_dir):
     sales = spark.read.parquet(f"{hot_dirs['key']}/property_sales.parquet")
-    with settings(spark, AS_IF_LARGE), shuffled_rows_per_task(spark, event_log_dir) as stages:
+    with settings(spark, AS_IF_LARGE), finished_tasks(spark, event_log_dir) as tasks:
         sales.selectExpr("min(property_address) OVER (PARTITION BY parcel_id)").collect()
-    assert largest_share(stages) > 0.33
+    assert largest_share(tasks) > 0.33

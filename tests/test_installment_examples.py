@@ -5,7 +5,10 @@ from datetime import date, datetime
 import pytest
 
 from tallyworks.installments import queries
-from tests.support import rows_of, write_inputs
+from tallyworks.installments.orphans import orphan_payment_matches
+from tallyworks.plans.installment_reports import monthly_receivables_close
+from tallyworks.sources.inputs import read_inputs
+from tests.support import frame, rows_of, write_inputs
 
 SPLIT_AND_MISSED = {"2020-01-15": 100, "2020-02-10": 60, "2020-02-20": 40, "2020-04-15": 100}
 
@@ -95,3 +98,61 @@ def test_statements_of_an_undated_and_an_unknown_contract(spark, tmp_path):
     data_dir = write_inputs(tmp_path, installment_plan=[{"merchant_id": 1, "contract_number": 2}])
     assert ledger_of(spark, data_dir, 1, 2) == [(None, None, None, None)]
     assert ledger_of(spark, data_dir, 2, 1) == []
+
+
+def test_payments_settle_the_oldest_installment_first(spark, store):
+    allocation = queries.payment_allocation(spark, store).where("contract_number = 2222")
+    rows = rows_of(allocation, "merchant_id", "installment_no", "allocated", "days_late")
+    assert sorted(rows) == [
+        *[(11, 1, 100, 0), (11, 2, 100, 5), (11, 3, 100, 31)],
+        *[(11, 4, 0, None), (11, 5, 0, None), (11, 6, 0, None)],
+        *[(12, 1, 200, 0), (12, 2, 200, 0), (12, 3, 200, 47)],
+    ]
+
+
+def test_runs_of_missed_months(spark, store):
+    assert sorted(rows_of(queries.missed_month_streaks(spark, store))) == [
+        (11, 3, 3, 3, date(2020, 2, 1)),
+        (11, 5, 1, 1, date(2020, 2, 1)),
+        (11, 7, 5, 5, date(2019, 7, 1)),
+        (11, 9, 2, 2, date(2020, 1, 1)),
+        (11, 10, 3, 3, date(2020, 2, 1)),
+        (11, 2222, 1, 1, date(2020, 3, 1)),
+        (12, 2222, 1, 1, date(2019, 12, 1)),
+    ]
+
+
+def test_moves_between_buckets_in_april(spark, store):
+    moves = queries.arrears_roll_rates(spark, store).where("month_start = '2020-04-01'")
+    rows = sorted(rows_of(moves, "from_behind", "to_behind", "n_contracts", "share"))
+    assert rows == [(0, 1, 1, 1.0), (1, 1, 1, 1.0), (2, 3, 2, 1.0)]
+
+
+def test_the_contracts_of_january_as_they_age(spark, store):
+    cohort = queries.vintage_curves(spark, store).where("cohort = '2020-01-01'").drop("cohort")
+    assert sorted(rows_of(cohort)) == [
+        (0, 3, 0, 300, 0.15),
+        (1, 3, 0, 400, 0.2),
+        (2, 3, 0, 500, 0.25),
+        (3, 3, 1, 600, 0.3),
+    ]
+
+
+def test_the_books_of_a_merchant_with_one_contract(spark, store):
+    books = monthly_receivables_close(spark, store, None, date(2019, 11, 1), date(2020, 2, 1))
+    rows = rows_of(books.where("merchant_id = 12"), "month_start", "opening", "received", "closing")
+    assert [row[1:] for row in sorted(rows)] == [
+        (400, 200, 200), *[(200, 0, 200)] * 2, (200, 200, 0)
+    ]
+
+
+def test_an_orphan_goes_to_the_unpaid_contract_bought_nearest_to_its_day(spark, store):
+    plans, payments = read_inputs(spark, store, "installment_plan", "payments")
+    stray = {"date_payment": date(2020, 3, 12), "payment": 100, "booked_at": datetime(2020, 3, 12)}
+    strays = [stray | {"merchant_id": 11}] * 2 + [stray | {"contract_number": 10}, stray]
+    matches = orphan_payment_matches(plans, payments.union(frame(spark, "payments", strays)))
+    assert {row[:2]: row[5:] for row in rows_of(matches)} == {
+        (11, None): (2, 3, 11, 2222),
+        (None, 10): (1, 1, 11, 10),
+        (None, None): (1, 0, None, None),
+    }

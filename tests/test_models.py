@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.epidemic.forecast import case_forecast
 from tallyworks.installments import queries as installments
+from tallyworks.installments.recovery import recovery_forecast
 from tallyworks.installments.risk import default_risk_scores
 from tallyworks.installments.segments import TRAITS, payer_segments
 from tallyworks.installments.terms import CONTRACT
@@ -103,6 +104,48 @@ def test_payer_segments_are_tight_clusters(spark, request, inputs):
         assert spread <= 0.35 * ((points - points.mean(axis=0)) ** 2).sum()
 
 
+def test_close_but_distinct_payers_form_four_segments(spark):
+    traits = spark.range(150).select(
+        F.lit(1.0), F.lit(1.0), 0.1 + F.col("id") / 10**7
+    ).toDF(*TRAITS)
+    assert set(rows_of(payer_segments(traits), "segment")) == {(0,), (1,), (2,), (3,)}
+
+
+@pytest.mark.parametrize("inputs", INPUTS)
+def test_the_recovery_forecast_beats_the_schedule(spark, request, inputs):
+    data_dir = request.getfixturevalue(inputs)
+    _, expected = run_sql(
+        data_dir,
+        f"""SELECT merchant_id, contract_number,
+                   (qu_inst::BIGINT * inst - coalesce(sum(payment) FILTER (
+                       booked_at < DATE '2020-05-01'), 0))::BIGINT AS balance,
+                   least(1, greatest(0, sum(payment) FILTER (
+                       booked_at::DATE BETWEEN '2020-05-01' AND '2020-07-31') / balance)),
+                   least(1, inst / balance * least(3, greatest(0,
+                       qu_inst - date_diff('month', date_purch, DATE '2020-05-01'))))
+            FROM installment_plan LEFT JOIN payments USING (merchant_id, contract_number)
+            WHERE {USABLE} AND date_purch <= DATE '2020-04-30'
+            GROUP BY merchant_id, contract_number, inst, qu_inst, date_purch
+            HAVING balance > 0""",
+    )
+    rows = rows_of(installments.recovery_forecast(spark, data_dir))
+    assert_same_rows([row[:4] for row in rows], [row[:4] for row in expected])
+    assert all(0 <= row[4] <= 1 for row in rows)
+    if len(rows) >= 2000:
+        error, baseline = (np.array([row[4] - row[3] for row in each]) for each in (rows, expected))
+        assert (error**2).mean() <= 0.88 * (baseline**2).mean() and abs(error.mean()) <= 0.03
+
+
+def test_the_recovery_forecast_sees_nothing_after_the_report_date(spark, sample_dir):
+    plans, payments = read_inputs(spark, sample_dir, "installment_plan", "payments")
+    known = plans.where("date_purch < '2020-05-01'"), payments.where("booked_at < '2020-05-01'")
+    with_future, without = (
+        rows_of(recovery_forecast(*tables, date(2020, 4, 30)), *CONTRACT, "forecast_share")
+        for tables in ((plans, payments), known)
+    )
+    assert np.allclose(sorted(with_future), sorted(without), rtol=0, atol=1e-4)
+
+
 def test_identical_payers_form_one_segment(spark):
     traits = spark.range(5).select(*(F.lit(0.5).alias(name) for name in TRAITS))
     assert rows_of(payer_segments(traits), "segment") == [(0,)] * 5

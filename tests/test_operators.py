@@ -85,7 +85,7 @@ def test_totals_are_added_with_nulls_skipped(spark):
     stored = spark.createDataFrame([("a", 2, 3), (None, 7, 9), ("b", None, 1), ("d", 1, 1)], schema)
     assert_same_rows(
         rows_of(add_totals(new, stored, ["key"], greatest=["latest"])),
-        [("a", 3, 5), (None, 7, 9), ("b", None, 2), ("c", 4, 4)],
+        [("a", 3, 5), (None, 7, 9), ("b", None, 2), ("c", 4, 4), ("d", 1, 1)],
     )
 
 
@@ -137,5 +137,20 @@ def test_slips_are_repaired_and_rare_real_names_are_not(spark):
     support |= {"HILLTOP": 20, "MILLTOP": 1, "HILTOPS": 1, "OAK": 90, "OAKS": 1, None: 5}
     support |= {"ROSEDALE": 20, "ROSEDAL": 1, "MEDAL": 9, "21ST": 90, "121ST": 1}
     vocabulary = spark.createDataFrame(support.items(), "word string, support long")
-    repairs = spelling_repairs(with_familiarity(vocabulary))
-    assert dict(rows_of(repairs)) == dict.fromkeys(["MAPEL", "MPLE", "MAPPLE", "MAPLA"], "MAPLE")
+    repairs = spelling_repairs(with_familiarity(vocabulary)).where("repaired IS NOT NULL")
+    expected = dict.fromkeys(["MAPEL", "MPLE", "MAPPLE", "MAPLA"], "MAPLE")
+    assert dict(rows_of(repairs, "word", "repaired")) == expected
+
+
+def test_slips_are_found_anywhere_in_a_long_text(spark):
+    right = "".join(random.Random(1).choices(["AB", "CD", "EFG"], k=300))
+    slips = set()
+    for at in (0, 254, 255, 256, 511, len(right) - 2):
+        head, pair, tail = right[:at], right[at : at + 2], right[at + 2 :]
+        slips |= {
+            head + middle + tail for middle in (pair[1], "Z" + pair, pair[::-1], "Z" + pair[1])
+        }
+    words = [(right, 99), *((slip, 1) for slip in slips)]
+    vocabulary = with_familiarity(spark.createDataFrame(words, "word string, support long"))
+    repairs = dict(rows_of(spelling_repairs(vocabulary), "word", "repaired"))
+    assert repairs == {right: None} | dict.fromkeys(slips, right)

@@ -6,7 +6,8 @@ from datetime import date
 import pytest
 
 from tallyworks.catalog import jobs
-from tallyworks.properties.cleaning import remove_duplicates
+from tallyworks.epidemic.deltas import counter_deltas
+from tallyworks.properties.cleaning import rank_duplicates, remove_duplicates
 from tallyworks.sources.inputs import read_input
 from tests.support import rows_of, settings
 
@@ -77,3 +78,37 @@ def test_duplicates_are_thinned_before_the_shuffle(spark, sample_dir, capsys):
 def test_no_lookup_table_is_broadcast_regardless_of_its_size(spark, sample_dir, capsys):
     with settings(spark, NO_BROADCASTS):
         assert "Broadcast" not in plan_of(jobs()["contract_details"](spark, sample_dir), capsys)
+
+
+def test_the_forecast_skips_earlier_days_in_the_scan(spark, sample_dir, capsys):
+    plan = plan_of(jobs()["case_forecast"](spark, sample_dir), capsys)
+    assert re.findall(r"PushedFilters: .*GreaterThan\(date,([-\d]+)", plan) == ["2021-12-19"]
+
+
+def test_tables_without_hot_keys_take_one_scan_and_one_shuffle(spark, sample_dir, capsys):
+    results = {
+        "payments": jobs()["payment_ledger"](spark, sample_dir),
+        "property_sales": rank_duplicates(read_input(spark, sample_dir, "property_sales")),
+        "daily_vaccinations": counter_deltas(
+            read_input(spark, sample_dir, "daily_vaccinations"), "total_boosters"
+        ),
+    }
+    for table, result in results.items():
+        plan = plan_of(result, capsys)
+        assert (plan.count(f"{table}.parquet"), plan.count(") Exchange")) == (1, 1)
+
+
+def test_statement_and_omissions_stay_lean(spark, sample_dir, capsys):
+    statement = plan_of(jobs()["single_contract_statement"](spark, sample_dir), capsys)
+    assert statement.count(") Exchange") <= 2
+    assert plan_of(jobs()["ledger_omissions"](spark, sample_dir), capsys).count("ReadSchema") == 2
+
+
+@pytest.mark.parametrize("name", ["contract_details", "payment_ledger", "contract_balance"])
+def test_one_contracts_ids_reach_the_scans(spark, awkward_dir, capsys, name):
+    one = jobs()[name](spark, awkward_dir, contract=(11, 2222))
+    filters = re.findall(r"(?:payments|installment_plan)\.parquet\]\n(.*)", plan_of(one, capsys))
+    ids = ("EqualTo(merchant_id,11)", "EqualTo(contract_number,2222)")
+    assert filters and all(each in pushed for pushed in filters for each in ids)
+    expected = [row for row in rows_of(jobs()[name](spark, awkward_dir)) if row[:2] == (11, 2222)]
+    assert expected and rows_of(one) == expected

@@ -8,12 +8,14 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from tallyworks.plans.epidemic_reports import epidemic_reports_run
 from tallyworks.plans.installment_reports import installment_reports_run
 from tallyworks.sources import tables
+from tallyworks.sources.files import Folder
 from tallyworks.sources.inputs import SchemaError, read_input
-from tallyworks.sources.tables import DELETED, Table
-from tallyworks.sources.workspace import materialize, shared_folder
-from tests.support import assert_same_rows, rows_of, stopping_at_commit, write_inputs
+from tallyworks.sources.tables import Table, by_range
+from tallyworks.sources.workspace import materialize, release, shared_folder
+from tests.support import arrow_table, assert_same_rows, rows_of, stopping_at_commit, write_inputs
 
 
 def test_all_schema_problems_are_named_and_extra_columns_ignored(spark, tmp_path):
@@ -28,41 +30,59 @@ def test_all_schema_problems_are_named_and_extra_columns_ignored(spark, tmp_path
         read_input(spark, str(tmp_path), "phones")
 
 
-def test_a_run_checks_all_inputs_before_it_writes(spark, tmp_path):
-    data_dir = write_inputs(tmp_path / "in")
-    pq.write_table(pa.table({"color_id": [1]}), next(Path(data_dir).glob("colors.parquet/*")))
-    with pytest.raises(SchemaError, match="colors.*color_name"):
-        installment_reports_run(spark, data_dir, str(tmp_path / "out"))
+@pytest.mark.parametrize(
+    ("job", "name", "column"),
+    [
+        (installment_reports_run, "colors", "color_name"),
+        (installment_reports_run, "payments", "payment"),
+        (epidemic_reports_run, "daily_cases", "new_cases"),
+    ],
+)
+def test_a_run_checks_every_file_before_it_writes(spark, tmp_path, job, name, column):
+    data_dir = write_inputs(tmp_path / "in", files=3)
+    read_input(spark, data_dir, name)
+    lacking = arrow_table(name, [{}]).drop_columns(column)
+    pq.write_table(lacking, Path(data_dir) / f"{name}.parquet" / "z-late.parquet")
+    with pytest.raises(SchemaError, match=f"z-late.parquet: column {column} .* missing"):
+        job(spark, data_dir, str(tmp_path / "out"))
     assert not (tmp_path / "out").exists()
 
 
-def test_upserts_update_insert_and_delete_across_compactions(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_PENDING_CHANGES", 2)
-    first = {1: "a", 2: "b", None: "n", 9: None}
-    batches = [first, {2: None}, {2: "c", 3: "d"}, {None: "m"}, {3: None}]
+def test_upserts_rewrite_only_the_partitions_that_they_touch(spark, tmp_path):
     expected = {}
-    for number, batch in enumerate(batches):
-        rows = [(key, value, value is None) for key, value in batch.items()]
-        changes = spark.createDataFrame(rows, f"key int, value string, {DELETED} boolean")
-        Table(spark, str(tmp_path), "t", ["key"]).upsert(changes, {"batch": number})
+    for number, batch in enumerate([{1: "a", 12: "b", None: "n"}, {12: "c", 23: "d"}, {None: "m"}]):
+        changes = spark.createDataFrame(batch.items(), "key int, value string")
+        table = Table(spark, str(tmp_path), "t", by_range("key", width=10))
+        table.upsert(changes, ["key"], {"batch": number})
 
         expected |= batch
         reopened = Table(spark, str(tmp_path), "t")
-        assert_same_rows(rows_of(reopened.read()), [item for item in expected.items() if item[1]])
+        assert_same_rows(rows_of(reopened.read()), list(expected.items()))
         assert reopened.progress == {"batch": number}
 
-    reopened.compact()
-    assert rows_of(reopened.last_written()) == [(3, None, True)]
-    in_use = {Path(file).parent.name for file in reopened.read().inputFiles()}
-    unused = {Path(folder).name for folder in reopened.unused_folders()}
-    assert len(in_use) == 1 and len(unused) == 5 and not in_use & unused
+    assert_same_rows(rows_of(reopened.last_written()), [(1, "a"), (None, "m")])
+    assert rows_of(reopened.read({2, 7})) == [(23, "d")]
+    (superseded,) = reopened.unused_folders()
+    assert not any(superseded in file for file in reopened.read().inputFiles())
+    with pytest.raises(ValueError, match="outside the partitions"):
+        reopened.replace(changes, parts={1})
+
+
+def test_appended_folders_are_folded_together(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_FOLDERS_PER_PART", 2)
+    table = Table(spark, str(tmp_path), "t", "id % 2")
+    for first in range(0, 20, 4):
+        table.append(spark.range(first, first + 4))
+    assert sorted(rows_of(table.read())) == [(number,) for number in range(20)]
+    assert table.last_written().count() == len(table.read().inputFiles()) == 4
 
 
 def test_a_table_can_be_replaced_from_itself_and_survives_a_stop(spark, tmp_path):
     table = Table(spark, str(tmp_path), "t")
     with pytest.raises(FileNotFoundError):
         table.read()
-    first = table.replace(spark.range(3))
+    table.replace(spark.range(3))
+    first = table.read()
     with stopping_at_commit(1):
         table.append(spark.range(3))
     table.replace(table.read().where("id > 0"))
@@ -83,6 +103,14 @@ def test_lineage_is_cut_in_the_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_only_own_work_folders_are_removed(spark, tmp_path):
+    numbers = materialize(spark.range(3), "numbers")
+    file = Path(numbers.inputFiles()[0].removeprefix("file:"))
+    release(numbers)
+    Folder(spark, str(tmp_path)).remove_temporary()
+    assert tmp_path.exists() and not file.exists()
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     cluster = mock.Mock(**{"conf.get.return_value": None, "sparkContext.master": "yarn"})
     cluster.sparkContext.getCheckpointDir.return_value = None

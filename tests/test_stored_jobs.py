@@ -1,43 +1,44 @@
 """Jobs that store results can be stopped, resumed and replayed without losing or doubling rows."""
 
-from datetime import date, datetime
+import os
+from datetime import date
+from operator import itemgetter
 
+import duckdb
 import pytest
 
-from tallyworks.epidemic.places import DAY
-from tallyworks.plans.case_table import (
-    apply_revisions,
-    current_cases,
-    load_daily_cases,
-    merge_case_revisions,
-)
+from tallyworks.plans.case_table import case_version_history, load_daily_cases, merge_case_revisions
 from tallyworks.plans.epidemic_reports import epidemic_reports_run
-from tallyworks.plans.installment_reports import installment_reports_run, month_end_arrears_backfill
-from tallyworks.plans.payment_tables import (
-    incremental_monthly_payments,
-    load_bookings,
-    validate_payments,
+from tallyworks.plans.installment_reports import (
+    installment_reports_run,
+    month_end_arrears_backfill,
+    monthly_receivables_close,
 )
+from tallyworks.plans.payment_tables import incremental_monthly_payments, validate_payments
 from tallyworks.plans.property_tables import (
     clean_property_sales,
     load_property_sale_files,
+    property_refresh_run,
     upsert_property_sales,
 )
+from tallyworks.plans.publishing import publish_lasting_tables
 from tallyworks.plans.vaccination_tables import (
     deltas_for_locations,
     vaccination_coverage_snapshot,
     vaccination_dynamics,
 )
 from tallyworks.sources.inputs import read_input
+from tallyworks.sources.published import open_view
 from tallyworks.sources.tables import Table
 from tests.awkward_tables import awkward_tables
 from tests.support import (
+    SQL,
     add_file,
     assert_matches_sql,
     assert_same_rows,
     commits_in,
-    frame,
     rows_of,
+    run_sql,
     stopping_at_commit,
     write_inputs,
 )
@@ -162,46 +163,86 @@ def test_batched_loads_resume_with_other_batches(spark, awkward_dir, out, job, s
     assert commits_in(out) == finished
 
 
-def test_revisions_apply_in_any_order_and_twice(spark, tmp_path, out):
+@pytest.mark.parametrize(
+    ("job", "name", "order", "repeats"),
+    [
+        (merge_case_revisions, "case_revisions", "revision_id", True),
+        (case_version_history, "case_revisions", "revision_id", True),
+        (incremental_monthly_payments, "payments", "booked_at", False),
+        (upsert_property_sales, "deed_export_lines", "line_id", True),
+    ],
+)
+def test_later_files_may_hold_earlier_or_equal_marks(
+    spark, tmp_path, out, job, name, order, repeats
+):
     tables = awkward_tables(seed=4)
-    revisions = tables.pop("case_revisions")
-    data_dir = write_inputs(tmp_path / "in", **tables)
-    merge_case_revisions(spark, data_dir, out)
+    rows = sorted(tables.pop(name), key=itemgetter(order))
+    early, late = rows[: len(rows) // 2], rows[len(rows) // 2 :]
+    data_dir = write_inputs(tmp_path / "in", **tables, **{name: late})
+    job(spark, data_dir, out)
+
+    add_file(data_dir, name, early[::2] + late[-1:])
+    with stopping_at_commit(1, published=True):
+        job(spark, data_dir, out)
+    os.utime(add_file(data_dir, name, early[1::2] + late * repeats), (10**9, 10**9))
+    assert_matches_sql(job(spark, data_dir, out), data_dir, job.__name__)
 
-    table = Table(spark, out, "revised_cases", DAY)
-    for part in (2, 0, 1, 0):
-        apply_revisions(table, frame(spark, "case_revisions", revisions[part::3]))
-    assert table.last_written().isEmpty()
-    add_file(data_dir, "case_revisions", revisions)
-    assert_matches_sql(current_cases(table), data_dir, "merge_case_revisions")
 
+def test_a_stopped_merge_of_exports_changes_nothing(spark, awkward_dir, out):
+    with stopping_at_commit(2):
+        upsert_property_sales(spark, awkward_dir, out)
+    stored = Table(spark, out, "merged_sales").read().drop("line_id")
+    assert_same_rows(rows_of(stored), rows_of(read_input(spark, awkward_dir, "property_sales")))
+    merged = upsert_property_sales(spark, awkward_dir, out)
+    assert_matches_sql(merged, awkward_dir, "upsert_property_sales")
 
-def test_replayed_and_overlapping_bookings_count_once(spark, tmp_path, out):
-    payments, cut = awkward_tables(seed=5)["payments"], datetime(2019, 7, 1)
-    data_dir = write_inputs(tmp_path / "in", payments=[r for r in payments if r["booked_at"] < cut])
-    incremental_monthly_payments(spark, data_dir, out)
 
-    add_file(data_dir, "payments", [row for row in payments if row["booked_at"] >= cut])
-    table = Table(spark, out, "monthly_payments")
-    everything = read_input(spark, data_dir, "payments")
-    for booked_through in (datetime(2020, 1, 1), datetime(2020, 1, 1), datetime(2019, 1, 1)):
-        load_bookings(table, everything, booked_through)
-    result = incremental_monthly_payments(spark, data_dir, out)
-    assert_matches_sql(result, data_dir, "incremental_monthly_payments")
+def read_by_another_tool(folder, name):
+    return duckdb.sql(f"FROM '{folder}/{name}/**/*.parquet'").fetchall()
 
 
-def test_a_stopped_merge_of_exports_changes_nothing_and_older_lines_never_win(spark, tmp_path, out):
+def test_the_refreshed_sales_are_current_after_stops_and_late_lines(spark, tmp_path, out):
     tables = awkward_tables(seed=6)
     lines = tables.pop("deed_export_lines")
     data_dir = write_inputs(tmp_path / "in", deed_export_lines=lines[700:], **tables)
-    with stopping_at_commit(2):
-        upsert_property_sales(spark, data_dir, out)
-    stored = Table(spark, out, "merged_sales").read().drop("line_id")
-    assert_same_rows(rows_of(stored), rows_of(read_input(spark, data_dir, "property_sales")))
-
-    upsert_property_sales(spark, data_dir, out)
+    with stopping_at_commit(4, published=True):
+        property_refresh_run(spark, data_dir, out)
     add_file(data_dir, "deed_export_lines", lines[:700])
-    upsert_property_sales(spark, data_dir, out)
-    again = upsert_property_sales(spark, data_dir, out)
-    assert_matches_sql(again, data_dir, "upsert_property_sales")
-    assert Table(spark, out, "merged_sales").last_written().isEmpty()
+    property_refresh_run(spark, data_dir, out, deliveries=1)
+
+    cleaned = SQL["clean_property_sales"].replace("FROM property_sales", "FROM merged")
+    _, expected = run_sql(
+        data_dir, f"WITH merged AS ({SQL['upsert_property_sales']}) FROM ({cleaned})"
+    )
+    assert_same_rows(read_by_another_tool(out, "refreshed_sales"), expected)
+    _, statuses = run_sql(data_dir, SQL["load_property_sale_files"])
+    rejected = [tuple(lines[row[0]].values()) for row in statuses if row[1] == "rejected"]
+    assert_same_rows(rows_of(Table(spark, out, "property_refresh/rejected_lines").read()), rejected)
+
+
+def test_published_objects_are_plain_and_outlast_the_session(spark, awkward_dir, sample_dir, out):
+    with stopping_at_commit(1):
+        publish_lasting_tables(spark, sample_dir, out)
+    inventory = []
+    counts = publish_lasting_tables(spark, awkward_dir, out).collect()
+    for name, kind in {(row.object_name, row.kind) for row in counts}:
+        columns, rows = run_sql(awkward_dir, SQL[name])
+        nulls = [values.count(None) for values in zip(*rows)]
+        inventory += [(name, column, kind, len(rows), n) for (column, _), n in zip(columns, nulls)]
+        if kind == "table":
+            assert_same_rows(read_by_another_tool(out, name), rows)
+        else:
+            assert_matches_sql(open_view(spark.newSession(), out, name), awkward_dir, name)
+    assert len(counts) == 37 and sorted(counts) == sorted(inventory)
+
+
+def test_closing_a_month_again_replaces_only_that_month(spark, awkward_dir, empty_dir, out):
+    closed = rows_of(monthly_receivables_close(spark, awkward_dir, out))
+    may = date(2019, 5, 1)
+    with stopping_at_commit(1):
+        monthly_receivables_close(spark, empty_dir, out)
+    again = monthly_receivables_close(spark, awkward_dir, out, may, may)
+    assert_same_rows(rows_of(again), [row for row in closed if row[1] == may])
+    monthly_receivables_close(spark, empty_dir, out, may, may)
+    books = rows_of(Table(spark, out, "receivables").read())
+    assert_same_rows(books, [row for row in closed if row[1] != may])

@@ -1,6 +1,6 @@
 """Streams reach the batch result whatever the batching, and across restarts and crashes."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import pytest
 
@@ -16,6 +16,7 @@ from tests.support import (
     assert_matches_sql,
     commits_in,
     rows_of,
+    settings,
     stopping_at_commit,
     write_inputs,
 )
@@ -23,7 +24,7 @@ from tests.support import (
 # Each stream, the tables that it follows, and how many tables it writes per batch.
 STREAMS = {
     "stream_weekly_continent_totals": (["daily_cases"], 1),
-    "stream_vaccination_deltas": (["daily_vaccinations"], 1),
+    "stream_vaccination_deltas": (["daily_vaccinations"], 2),
     "stream_clean_property_sales": (["property_sales"], 2),
     "stream_contract_balances": (["payments"], 1),
     "stream_daily_collections": (["payments"], 2),
@@ -37,6 +38,30 @@ def folders(tmp_path):
     return str(tmp_path / "in"), str(tmp_path / "out")
 
 
+@pytest.fixture(autouse=True)
+def upserts_hold_each_key_once(monkeypatch):
+    upsert = Table.upsert
+
+    def checked(table, rows, key, progress=None):
+        upsert(table, rows, key, progress)
+        assert table.last_written().groupBy(key).count().where("count > 1").isEmpty()
+
+    monkeypatch.setattr(Table, "upsert", checked)
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_the_result_is_the_same_with_a_file_for_every_stored_row(spark, folders, name):
+    (followed, _), tables = STREAMS[name], awkward_tables(seed=3)
+    for table in ("installment_plan", "payments"):
+        tables[table] = [row for row in tables[table] if row["contract_number"] in (2222, 2223)]
+    write_inputs(folders[0], **{table: tables[table] for table in tables if table not in followed})
+    for table in followed:
+        add_file(folders[0], table, tables[table][:15])
+        add_file(folders[0], table, tables[table][15 if table == "property_sales" else 5 : 25])
+    with settings(spark, {"spark.sql.files.maxRecordsPerFile": "1"}):
+        assert_matches_sql(jobs()[name](spark, *folders, files_per_batch=1), folders[0], name)
+
+
 @pytest.mark.parametrize("name", STREAMS)
 def test_shuffled_deliveries_with_crashes_give_the_batch_result(spark, folders, name):
     (followed, writes), job, tables = STREAMS[name], jobs()[name], awkward_tables(seed=2)
@@ -59,26 +84,26 @@ def test_shuffled_deliveries_with_crashes_give_the_batch_result(spark, folders,
     deliver(2)
     job(spark, *folders)
     finished = commits_in(output_dir)
-    assert len(finished) == 4 * writes
+    assert len([commit for commit in finished if "/owed/" not in commit]) == 4 * writes
     assert_matches_sql(job(spark, *folders), data_dir, name)
     assert commits_in(output_dir) == finished
 
 
-def test_a_late_reading_rewrites_only_its_own_and_the_next_day(spark, folders):
+def test_a_late_reading_rewrites_only_its_own_month_and_the_next_readings(spark, folders):
     def deliver(readings):
         place = {"continent": "East", "location": "Vexland"}
         rows = [
-            place | {"date": datetime(2021, 1, day), "people_vaccinated": text}
-            for day, text in readings.items()
+            place | {"date": datetime(2021, month, 9), "people_vaccinated": text}
+            for month, text in readings.items()
         ]
         add_file(folders[0], "daily_vaccinations", rows)
         days = stream_vaccination_deltas(spark, *folders).collect()
-        return {row.date.day: row.new_vacc for row in days}
+        return {row.date.month: row.new_vacc for row in days}
 
-    assert deliver({1: "10", 5: "50", 6: "45"}) == {1: 10, 5: 40, 6: -5}
-    assert deliver({3: "35", 1: "10", 6: "7"}) == {1: 10, 3: 25, 5: 15, 6: -5}
+    assert deliver({1: "4", 2: "10", 8: "50", 9: "45"}) == {1: 4, 2: 6, 8: 40, 9: -5}
+    assert deliver({5: "35", 9: "7"}) == {1: 4, 2: 6, 5: 25, 8: 15, 9: -5}
     written = Table(spark, folders[1], "vaccination_deltas/first_doses").last_written()
-    assert sorted(row.date.day for row in written.collect()) == [3, 5]
+    assert sorted(row.date.month for row in written.collect()) == [5, 8]
 
 
 def test_later_sales_fill_displace_and_revive_an_earlier_one(spark, folders):
@@ -108,6 +133,18 @@ def test_a_late_booking_joins_two_bursts(spark, folders):
     assert deliver((8, 30)) == {"08:30-10:10": 8}
 
 
+def test_a_burst_may_grow_across_the_end_of_a_month(spark, folders):
+    def deliver(*minutes):
+        booking = {"merchant_id": 1, "contract_number": 1, "payment": 100}
+        times = (datetime(2020, 2, 1) + timedelta(minutes=each) for each in minutes)
+        add_file(folders[0], "payments", [booking | {"booked_at": time} for time in times])
+        return sorted(rows_of(stream_double_booking_alerts(spark, *folders), "n_rows"))
+
+    assert deliver(-40, -20, 20, 45, 70) == [(2,), (3,)]
+    assert deliver(0) == [(6,)]
+    assert deliver(95) == [(7,)]
+
+
 def test_a_payment_may_arrive_before_its_contract(spark, folders):
     contract = {"merchant_id": 1, "contract_number": 1}
 
@@ -118,5 +155,6 @@ def test_a_payment_may_arrive_before_its_contract(spark, folders):
     write_inputs(folders[0])
     assert deliver("payments", date_payment=date(2020, 1, 1), payment=60) == []
     assert deliver("installment_plan", date_purch=date(2020, 1, 31), inst=100) == [(60, "partial")]
+    assert Table(spark, folders[1], "first_payments/early_payments").read().isEmpty()
     assert deliver("payments", date_payment=date(2020, 3, 2), payment=40) == [(60, "partial")]
     assert deliver("payments", date_payment=date(2020, 3, 1), payment=40) == [(100, "paid")]
