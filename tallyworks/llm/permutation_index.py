@@ -1,21 +1,22 @@
 """Approximate nearest neighbours by inner product, with a permutation index.
 
-Vectors that lie close together see a set of pivots in a similar order. Each vector is represented by
-its ordered nearest pivots and posted in the inverted files of the first few. A query reads the files
-of its own nearest pivots, ranks their entries by the footrule distance between the two orders, and
-reranks the best exactly (Amato and Savino, "Approximate similarity search in metric spaces using
-inverted files", 2008).
+Vectors that lie close together see a set of pivots in a similar order. Each vector is represented
+by its ordered nearest pivots and posted in the inverted files of the first few. A query reads the
+files of its own nearest pivots, ranks their entries by the footrule distance between the two
+orders, and reranks the best exactly (Amato and Savino, "Approximate similarity search in metric
+spaces using inverted files", 2008).
 """
 
 from __future__ import annotations
 
 import dataclasses
+import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tallyworks.llm import arrays
@@ -25,17 +26,19 @@ from tallyworks.sources.workspace import materialize
 
 MATCHES = "query_id long, id long, score double"
 
+# Unless told otherwise, n vectors get 2 * sqrt(n) pivots, within these bounds.
+PIVOT_BOUNDS = (512, 16_384)
 COMPONENTS_AT_ONCE = 1 << 17
-PAIRS_AT_ONCE = 1 << 18
+PAIRS_AT_ONCE = 1 << 19
 
 
 @dataclass(frozen=True)
 class PermutationIndex:
     """Indexed vectors; see `build_index`.
 
-    `entries` holds each `id` with its `vector` and its `order` of pivots, and `file_sizes` the number
-    of entries posted under each pivot. A query reads at least `probes` files, and reranks what lies
-    within the footrule distance `radius`.
+    `entries` holds each `id` with its `vector` and its `order` of pivots, and `file_sizes` the
+    number of entries posted under each pivot. A query reads at least `probes` files, and reranks
+    what lies within the footrule distance `radius`.
     """
 
     entries: DataFrame
@@ -56,9 +59,9 @@ class PermutationIndex:
     ) -> DataFrame:
         """The `k` nearest found for each query: `query_id`, `rank` from 1, the id and the `score`.
 
-        The score is the inner product of the original vectors in double precision, and ties go to the
-        smaller id. An entry with the query's own id is no candidate. With `k` candidates or fewer,
-        all are returned. Queries are chosen from the rows as in `build_index`.
+        The score is the inner product of the original vectors in double precision, and ties go to
+        the smaller id. An entry with the query's own id is no candidate. With `k` candidates or
+        fewer, all are returned. Queries are chosen from the rows as in `build_index`.
 
         A file and its queries are cut into tiles of about `tile_rows` each, so a popular pivot is
         searched by many tasks.
@@ -79,7 +82,7 @@ class PermutationIndex:
 
         asked = _usable(queries, id_col, vector_col)
         added = "order array<int>, files array<int>"
-        asked = materialize(annotate(asked, "vector", added, choose_files, COMPONENTS_AT_ONCE), "asked")
+        asked = materialize(annotate(asked, "vector", added, choose_files, pivots.portion), "asked")
         posted = self.entries.withColumn("files", F.slice("order", 1, postings))
         blocks, shards = (-(-n // tile_rows) for n in (_file_sizes(asked, len(sizes)), sizes))
         tiles = _tiles(asked, "block", blocks, "shard", shards).cogroup(
@@ -93,7 +96,7 @@ def build_index(
     *,
     id_col: str = "vec_id",
     vector_col: str = "embedding",
-    pivots: int = 512,
+    pivots: int | None = None,
     prefix: int = 128,
     postings: int = 4,
     k: int = 20,
@@ -112,7 +115,9 @@ def build_index(
     """
     rows = materialize(_usable(vectors, id_col, vector_col), "vectors")
     norm = F.aggregate("vector", F.lit(0.0), F.hypot)
-    total, dimensions, longest = rows.agg(F.count("*"), F.max(F.size("vector")), F.max(norm)).first()
+    measures = (F.count("*"), F.max(F.size("vector")), F.max(norm))
+    total, dimensions, longest = rows.agg(*measures).first()
+    pivots = pivots or int(np.clip(2 * math.isqrt(total), *PIVOT_BOUNDS))
     chosen = _matrix(bounded_sample(rows, pivots, total, "id")["vector"], dimensions or 1)
     space = _Pivots(_lifted(chosen, longest or 1.0), longest or 1.0, min(prefix, len(chosen)))
 
@@ -120,7 +125,7 @@ def build_index(
         order = space.order(_matrix(batch, space.dimensions), stored=True)
         return [_lists(order[:, : space.prefix])]
 
-    entries = annotate(rows, "vector", "order array<int>", permute, COMPONENTS_AT_ONCE)
+    entries = annotate(rows, "vector", "order array<int>", permute, space.portion)
     entries, postings = materialize(entries, "permutations"), min(postings, space.prefix)
     sizes = _file_sizes(entries.withColumn("files", F.slice("order", 1, postings)), len(chosen))
     index = PermutationIndex(entries, space, postings, sizes, probes=1, radius=0)
@@ -181,6 +186,11 @@ class _Pivots:
         """The number of components of the indexed vectors."""
         return self.points.shape[1] - 1
 
+    @property
+    def portion(self) -> int:
+        """How many components to order at once, so that their distances take bounded memory."""
+        return self.dimensions * max(PAIRS_AT_ONCE // (len(self.points) + self.dimensions), 1)
+
     def order(self, vectors: np.ndarray, stored: bool) -> np.ndarray:
         """For each vector all pivots, nearest first."""
         lifted = _lifted(vectors, self.longest) if stored else np.pad(vectors, ((0, 0), (0, 1)))
@@ -188,19 +198,26 @@ class _Pivots:
 
 
 def _search_file(
-    pivot: int, asked: pa.Table, posted: pa.Table, pivots: _Pivots, postings: int, radius: int, k: int
+    pivot: int,
+    asked: pa.Table,
+    posted: pa.Table,
+    pivots: _Pivots,
+    postings: int,
+    radius: int,
+    k: int,
 ) -> pa.Table:
     """The best `MATCHES` of some queries among some entries of one pivot's file."""
-    found = [_top_matches(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0), k)]
     ids, vectors = posted["id"].to_numpy(), _matrix(posted["vector"], pivots.dimensions)
+    found = [_top_matches(ids[:0], ids[:0], np.empty(0), k)]
     orders = _matrix(posted["order"], pivots.prefix, np.int32)
     # A pair that meets in several files counts in the first of them.
     earlier = np.cumsum(orders[:, :postings] == pivot, axis=1) == 0
-    for batch in asked.to_batches(max(PAIRS_AT_ONCE // len(ids), 1)) if len(ids) else []:
+    for batch in asked.to_batches(PAIRS_AT_ONCE // (len(ids) + len(pivots.points)) + 1):
         query_ids, files = batch["id"].to_numpy(), batch["files"]
         reads = np.zeros((len(batch), len(pivots.points)), bool)
         reads[np.repeat(np.arange(len(batch)), files.value_lengths()), files.flatten()] = True
-        counts = ~(reads[:, orders[:, :postings]] & earlier).any(axis=2) & (query_ids[:, None] != ids)
+        met_before = (reads[:, orders[:, :postings]] & earlier).any(axis=2)
+        counts = ~met_before & (query_ids[:, None] != ids)
 
         query_orders = _matrix(batch["order"], pivots.prefix, np.int32)
         distances = np.where(counts, footrule(query_orders, orders, len(pivots.points)), np.inf)
@@ -211,8 +228,10 @@ def _search_file(
     return pa.Table.from_batches(found)
 
 
-def _calibrated(index: PermutationIndex, trials: pa.Table, k: int, recall: float) -> PermutationIndex:
-    """Set `probes` and `radius` so that each loses half of the neighbours that `recall` can spare."""
+def _calibrated(
+    index: PermutationIndex, trials: pa.Table, k: int, recall: float
+) -> PermutationIndex:
+    """Set `probes` and `radius` so that each loses half of what `recall` can spare."""
     truth = _best(_scan(index.entries, trials, k), k, "id").join(index.entries, "id")
     truth, pivots = truth.select("query_id", "order").toArrow(), index.pivots
     orders = _matrix(truth["order"], pivots.prefix, np.int32)
@@ -248,7 +267,8 @@ def _usable(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
 
     rows = rows.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector"))
     sound = F.forall("vector", finite) & F.exists("vector", lambda value: value != 0)
-    return rows.where(F.col("id").isNotNull() & sound).groupBy("id").agg(F.max("vector").alias("vector"))
+    usable = rows.where(F.col("id").isNotNull() & sound)
+    return usable.groupBy("id").agg(F.max("vector").alias("vector"))
 
 
 def _file_sizes(rows: DataFrame, pivots: int) -> np.ndarray:
@@ -256,8 +276,10 @@ def _file_sizes(rows: DataFrame, pivots: int) -> np.ndarray:
     return np.bincount(counts["pivot"], counts["count"], pivots).astype(np.int64)
 
 
-def _tiles(rows: DataFrame, own: str, own_counts: np.ndarray, other: str, other_counts: np.ndarray):
-    """Put each row into one `own` part of each of its files, and repeat it for every `other` part."""
+def _tiles(
+    rows: DataFrame, own: str, own_counts: np.ndarray, other: str, other_counts: np.ndarray
+) -> GroupedData:
+    """Put a row into one `own` part of each of its files, once for every `other` part."""
     own_parts, other_parts = (
         F.get(F.split(F.lit(" ".join(map(str, counts))), " "), "pivot").cast("int")
         for counts in (own_counts, other_counts)
@@ -278,7 +300,9 @@ def _best(matches: DataFrame, k: int, id_col: str) -> DataFrame:
     return best.select("query_id", "rank", F.col("id").alias(id_col), "score")
 
 
-def _top_matches(queries: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int) -> pa.RecordBatch:
+def _top_matches(
+    queries: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int
+) -> pa.RecordBatch:
     order = np.lexsort((ids, -scores, queries))
     best = order[np.arange(len(order)) - np.searchsorted(queries[order], queries[order]) < k]
     return pa.record_batch({"query_id": queries[best], "id": ids[best], "score": scores[best]})
