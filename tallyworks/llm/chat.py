@@ -1,7 +1,8 @@
 """Formatting conversations with any chat template, and finding each turn in the result.
 
-The template is a black box from turns to text. Rendering one more turn at a time shows what each turn
-adds. Rendering with two stand-ins for a turn's text shows where the text itself begins and ends.
+The template is a black box from turns to text. Rendering one more turn at a time shows what each
+turn adds. Rendering with two stand-ins for a turn's text shows where the text itself begins and
+ends.
 """
 
 from __future__ import annotations
@@ -48,13 +49,14 @@ def format_conversations(
     """The `formatted` text of each conversation in `conv_id`, `turn`, `role` and `text`.
 
     `spans` has for each turn the code points from `start` to `end` that it takes with its marks,
-    those of its text alone, and whether that text is under the `loss` mask. `rewrites_history` tells
-    that adding a turn changed what was already rendered. The spans then describe the final text, and
-    a text that it leaves out has an empty span.
+    those of its text alone, and whether that text is under the `loss` mask. `rewrites_history`
+    tells that adding a turn changed what was already rendered. The spans then describe the final
+    text, and a text that it leaves out has an empty span.
 
-    A conversation is one row if its turns are numbered under `max_turns`. A longer one is cut, with no
-    turn lost, into a `section` for every `max_turns` numbers, and where numbers repeat into `part`s of
-    `max_turns` rows. Each is formatted on its own, so no task has to hold a whole conversation.
+    A conversation is one row if its turns are numbered under `max_turns`. A longer one is cut, with
+    no turn lost, into a `section` for every `max_turns` numbers, and where numbers repeat into
+    `part`s of `max_turns` rows. Each is formatted on its own, so no task has to hold a whole
+    conversation.
 
     Null roles and texts are empty. Rows are ordered by turn (null first), role and text, and a
     repeated row is a repeated turn. Rows without `conv_id` are one conversation. No other column is
@@ -104,9 +106,9 @@ def locate_turns(template: Template, turns: Sequence[Turn]) -> tuple[str, list[t
 def read_back(formatted: DataFrame) -> DataFrame:
     """`DIGESTS` of what the default template's output says, for comparison with the input.
 
-    `turns_sha256` hashes role, line break, text and line break for each turn parsed from the output.
-    `loss_sha256` hashes the unescaped text under the loss mask. The parts of a long conversation
-    stream through the hash one after the other.
+    `turns_sha256` hashes role, line break, text and line break for each turn parsed from the
+    output. `loss_sha256` hashes the unescaped text under the loss mask. The parts of a long
+    conversation stream through the hash one after the other.
     """
 
     def digest(rows: Iterator[tuple]) -> Iterator[tuple]:
@@ -121,7 +123,8 @@ def read_back(formatted: DataFrame) -> DataFrame:
                 learned.update(loss.encode())
                 n_turns, loss_chars = n_turns + len(turns), loss_chars + len(loss)
                 chars, rewritten = chars + len(text), rewritten or rewrites
-            yield conv_id, n_turns, said.hexdigest(), loss_chars, learned.hexdigest(), chars, rewritten
+            digests = (n_turns, said.hexdigest(), loss_chars, learned.hexdigest())
+            yield conv_id, *digests, chars, rewritten
 
     ordered = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "section", "part")
     return _map_rows(ordered.drop("section", "part"), "formatted", digest, DIGESTS)

@@ -1,4 +1,4 @@
-"""The parts of a probabilistic suffix tree that tasks hold: its contexts, and a shard of its counts.
+"""What a task holds of a probabilistic suffix tree: its contexts, and a shard of its counts.
 
 Words and contexts are known by 64-bit hashes. Among a billion distinct words, the chance that any
 two share one is 3%, and those two are then counted together.
@@ -101,8 +101,9 @@ def add_up(words: np.ndarray, nodes: np.ndarray, counts: np.ndarray) -> np.ndarr
 class Distributions:
     """The smoothed probabilities of some words after any context, from all their `COUNT`s.
 
-    The empty context adds one to every count, and keeps one share for unseen words. A longer context
-    takes `DISCOUNT` off each count, and deals that mass out as its parent does (Ney et al., 1994).
+    The empty context adds one to every count, and keeps one share for unseen words. A longer
+    context takes `DISCOUNT` off each count, and deals that mass out as its parent does (Ney et al.,
+    1994).
     """
 
     def __init__(self, tree: ContextTree, counts: np.ndarray):

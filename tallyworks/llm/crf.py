@@ -24,7 +24,7 @@ LINES_AT_ONCE = 4096
 
 @dataclass(frozen=True)
 class SpanTagger:
-    """A trained field: `weights` by window place, feature and label, `transitions` by two labels."""
+    """`weights` go by window place, feature and label, and `transitions` by two labels."""
 
     cues: Sequence[str]
     labels: Sequence[str]
@@ -78,7 +78,8 @@ def train(
         by_token, by_transition = gradients(scores, transitions, tokens.line_offsets, truth)
         by_type = (_sum_by(types, by_token, len(rows)) for types in neighbours)
         by_weight = np.stack([_sum_by(rows, each[:, None], weights.shape[1]) for each in by_type])
-        for values, slope, total in zip((weights, transitions), (by_weight, by_transition), squares):
+        slopes = (by_weight, by_transition)
+        for values, slope, total in zip((weights, transitions), slopes, squares):
             slope += penalty * values
             total += slope**2
             values -= 0.5 * slope / np.sqrt(total)

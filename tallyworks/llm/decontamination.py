@@ -119,7 +119,7 @@ def _windows(
 
 @cache
 def _folding_table() -> np.ndarray:
-    """For each code point its lower case if it is a letter, mark or digit, and otherwise a space."""
+    """For each code point its lower case if it is a letter, mark or digit, else a space."""
     characters = map(chr, range(LAST_LETTER + 2))
     folded = (c.lower()[0] if unicodedata.category(c)[0] in "LMN" else " " for c in characters)
     return arrays.code_points("".join(folded))

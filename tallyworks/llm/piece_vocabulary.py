@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import re
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +31,7 @@ class MergeHistories:
     pair_scores: np.ndarray
 
     def stay_apart(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """Whether encoding the text of two pieces gives these two, with no merge across the seam."""
+        """Whether the text of two pieces encodes as these two, with no merge across the seam."""
         apart, open_pairs = np.ones(len(left), bool), np.arange(len(left))
         size, steps = self.scores.shape
         left, right = left * steps, right * steps
@@ -43,7 +44,8 @@ class MergeHistories:
             merges = (across > in_left) & (across >= in_right)
             apart[open_pairs[merges]] = False
             going = ~merges & (np.maximum(in_left, in_right) > NEVER)
-            left, right = (left + (in_left >= in_right))[going], (right + (in_left < in_right))[going]
+            left_first = in_left >= in_right
+            left, right = (left + left_first)[going], (right + ~left_first)[going]
             open_pairs = open_pairs[going]
         return apart
 
@@ -69,8 +71,8 @@ def load_vocabulary(model_file: str | None = None, *, unigram: bool = False) ->
     """Read a model, by default `DEFAULT_MODEL` in the folder that `TOKENIZER_DIR` names.
 
     Scores are taken as the priorities of byte-pair merges, or with `unigram` as log-probabilities.
-    The model must be of the lossless kind: with byte fallback and a leading space, no normalization,
-    and no piece that spans two words.
+    The model must be of the lossless kind: with byte fallback and a leading space, no
+    normalization, and no piece that spans two words.
     """
     model_file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)
     model = sentencepiece.SentencePieceProcessor(model_file=model_file)
@@ -125,7 +127,7 @@ def _replay_merges(ids: dict[str, int], scores: list[float]) -> tuple[MergeHisto
         symbols = list(piece)
         for step in range(len(piece)):
             firsts[number, step], lasts[number, step] = ids[symbols[0]], ids[symbols[-1]]
-            options = [priority.get(left + right, NEVER) for left, right in zip(symbols, symbols[1:])]
+            options = [priority.get(left + right, NEVER) for left, right in pairwise(symbols)]
             if (best := max(options, default=NEVER)) == NEVER:
                 break
             at, merge_scores[number, step] = options.index(best), best

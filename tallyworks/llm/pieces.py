@@ -1,8 +1,8 @@
 """SentencePiece encoding by suffix-array matching, and decoding.
 
 The distinct words of a batch are concatenated and indexed by a suffix array. A binary search for
-every piece gives the range of its occurrences, which are the edges of a lattice. These are sorted by
-position and relaxed from left to right, for all words at once.
+every piece gives the range of its occurrences, which are the edges of a lattice. These are sorted
+by position and relaxed from left to right, for all words at once.
 
 For a unigram model, relaxing keeps the path with the best score. For byte-pair encoding it keeps
 the one edge that would not merge with the piece before it: a sequence of pieces is the encoding of
@@ -35,8 +35,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, *, text_col: str = "text") -
     """`docs` with each whole text's `token_ids`, `n_tokens` and whether it makes a `round_trip`.
 
     The ids are those of the SentencePiece library, without sentence marks; control strings such as
-    `<s>` are ordinary text. An empty text has no ids and a null text null ones. Decoding gives every
-    text back, except that U+2581, the model's own mark for a space, becomes a space.
+    `<s>` are ordinary text. An empty text has no ids and a null text null ones. Decoding gives
+    every text back, except that U+2581, the model's own mark for a space, becomes a space.
 
     Every row is encoded on its own, so repeated rows stay repeated. Other columns pass through
     unless they have one of the new names.

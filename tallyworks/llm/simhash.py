@@ -38,9 +38,9 @@ def near_duplicate_groups(
     Fingerprints are linked if they differ in at most `max_distance` bits, and a group is all that
     such links connect. Equal fingerprints are searched once, however many documents have them.
 
-    Null, empty and blank texts have the fingerprint 0, which is linked like any other. Repeated rows
-    stay repeated. A row without an id links others, and `component_id` is null only if the whole
-    group lacks ids. No other column is read.
+    Null, empty and blank texts have the fingerprint 0, which is linked like any other. Repeated
+    rows stay repeated. A row without an id links others, and `component_id` is null only if the
+    whole group lacks ids. No other column is read.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     rows = materialize(_fingerprints(texts, shingle_words), "fingerprints")
@@ -52,7 +52,9 @@ def near_duplicate_groups(
     smallest = BY_COMPONENT.attach(linked, BY_COMPONENT.aggregate(linked, least=F.min("first_id")))
     labels = distinct.join(smallest.select("fingerprint", "least"), "fingerprint", "left")
     return BY_FINGERPRINT.attach(rows, labels).select(
-        F.col("id").alias(id_col), "fingerprint", F.coalesce("least", "first_id").alias("component_id")
+        F.col("id").alias(id_col),
+        "fingerprint",
+        F.coalesce("least", "first_id").alias("component_id"),
     )
 
 

@@ -56,8 +56,8 @@ def remove_repeated_substrings(
     texts = docs.select(F.col(id_col).cast("long"), F.xxhash64(text), text).toDF(*ROW, "text")
     size = F.length("text").cast("long")
     eligible = texts.where(F.col("doc").isNotNull() & (size >= min_bytes))
-    digests = eligible.select(*ROW, size.alias("size"), F.unhex(F.sha2("text", 256)).alias("digest"))
-    digests = materialize(digests, "digests")
+    digest = F.unhex(F.sha2("text", 256)).alias("digest")
+    digests = materialize(eligible.select(*ROW, size.alias("size"), digest), "digests")
     copies = materialize(_later_copies(digests), "copies")
     total = digests.agg(F.sum("size")).first()[0] or 0
     # A prime, so that ids with a common stride still fill all blocks.

@@ -177,8 +177,9 @@ class _Block:
         docs, hashes = self.passages["doc"][at], self.passages["text_hash"][at]
         shift, firsts = self.passages["start"][at] - offsets[at], arrays.changes(docs, hashes)
         lists = np.append(np.flatnonzero(firsts), len(at))
-        runs = [arrays.list_array(ends + shift, lists) for ends in (starts, stops)]
-        return pa.table([docs[firsts], hashes[firsts], *runs], ["doc", "text_hash", "starts", "stops"])
+        starts, stops = (arrays.list_array(ends + shift, lists) for ends in (starts, stops))
+        rows = {"doc": docs[firsts], "text_hash": hashes[firsts], "starts": starts, "stops": stops}
+        return pa.table(rows)
 
 
 def _block_row(

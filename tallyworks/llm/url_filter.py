@@ -57,7 +57,8 @@ class BlockedBloomFilter:
 
     def possible_hits(self, rows: DataFrame) -> DataFrame:
         """All rows whose keys are in the filter, and about one in a thousand of the others."""
-        bits = (F.bit_get(F.col("_words")[word], self._bit(word)) == 1 for word in range(self.WORDS))
+        words = F.col("_words")
+        bits = (F.bit_get(words[word], self._bit(word)) == 1 for word in range(self.WORDS))
         probed = self._hashed(rows, self.keys, self.size).join(F.broadcast(self.blocks), "_block")
         return probed.where(reduce(operator.and_, bits)).select(rows.columns)
 
@@ -157,7 +158,8 @@ def _lookup_keys(urls: DataFrame, entries: DataFrame) -> DataFrame:
         .withColumn("length", F.explode(F.lit(path_lengths).cast("array<int>")))
         .where(F.col("length") <= F.length("path"))
         .withColumn("labels", F.explode(F.lit(label_counts).cast("array<int>")))
-        .selectExpr("id", "url", "true", "substring_index(host, '.', -labels)", "left(path, length)")
+        .withColumn("suffix", F.expr("substring_index(host, '.', -labels)"))
+        .select("id", "url", F.lit(True), "suffix", F.left("path", "length"))
     )
     whole = urls.select("id", "url", F.lit(False), *canonical_url(url))
     return prefixes.union(whole).toDF("id", "url", *KEY)

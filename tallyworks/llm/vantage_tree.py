@@ -1,12 +1,12 @@
 """Linking 64-bit fingerprints within a Hamming distance, exactly, with vantage-point trees.
 
 A node measures each point's distance to a vantage point, and cuts at a radius (Yianilos, 1993). By
-the triangle inequality, a partner of a point inside the radius lies at most `reach` beyond it. So the
-inner branch also takes that margin, and no pair across the two branches needs a look.
+the triangle inequality, a partner of a point inside the radius lies at most `reach` beyond it. So
+the inner branch also takes that margin, and no pair across the two branches needs a look.
 
-Two close points differ in at most half as many bits in one of their halves. There is a tree for each
-half, whose margins are thinner for it: the overlap grows with the number of leaves to the power of
-about 0.25, where that of a single tree grows to the power of 0.6.
+Two close points differ in at most half as many bits in one of their halves. There is a tree for
+each half, whose margins are thinner for it: the overlap grows with the number of leaves to the
+power of about 0.25, where that of a single tree grows to the power of 0.6.
 """
 
 from __future__ import annotations
@@ -39,9 +39,9 @@ MAX_SAMPLE = 1 << 20
 def link_fingerprints(points: DataFrame, max_distance: int, shard_size: int) -> DataFrame:
     """Links as `node` and `other` that connect just what the pairs within `max_distance` connect.
 
-    `points` holds distinct values in `fingerprint`. The top of each tree is fitted on a sample of at
-    most `MAX_SAMPLE`, and deals all points into overlapping shards of about `shard_size`; the sample
-    steers the work and changes no result. Each shard grows the rest of its tree, and gives a
+    `points` holds distinct values in `fingerprint`. The top of each tree is fitted on a sample of
+    at most `MAX_SAMPLE`, and deals all points into overlapping shards of about `shard_size`; the
+    sample steers the work and changes no result. Each shard grows the rest of its tree, and gives a
     spanning forest of its pairs, so a dense cluster gives fewer links than it has points.
     """
     total = points.count()

@@ -23,7 +23,9 @@ ODD_TEXTS = [
 def prose(seed, words, syllables=("ka", "lo", "mi", "ne", "ru", "sa", "té", "vo", "zi", "pu")):
     """Invented words, the same for the same seed."""
     chance = random.Random(seed)
-    return " ".join("".join(chance.choices(syllables, k=chance.randint(1, 4))) for _ in range(words))
+    return " ".join(
+        "".join(chance.choices(syllables, k=chance.randint(1, 4))) for _ in range(words)
+    )
 
 
 def documents(spark, texts):

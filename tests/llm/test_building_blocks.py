@@ -34,7 +34,9 @@ def test_large_and_small_parcels_come_back_in_order():
     chance = np.random.default_rng(1)
     records = make_records(RECORD, chance.integers(0, 2**63, 1000), np.arange(1000) - 500)
     few, many = chance.integers(0, 3, 1000), chance.integers(0, 400, 1000)
-    parcels = pa.Table.from_batches([pack(records, many), pack(records, few), pack(records[:0], few[:0])])
+    parcels = pa.Table.from_batches(
+        [pack(records, many), pack(records, few), pack(records[:0], few[:0])]
+    )
     assert set(parcels["compressed"].to_pylist()) == {False, True}
     expected = [records[np.argsort(groups, kind="stable")] for groups in (many, few)]
     assert np.array_equal(unpack(parcels, RECORD), np.concatenate(expected))

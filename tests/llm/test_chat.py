@@ -15,7 +15,9 @@ from tests.llm.support import ODD_TEXTS, by_id, prose, sample_rows
 TURNS = "conv_id long, turn long, role string, text string"
 DIGESTS = ("n_turns", "turns_sha256", "loss_chars", "loss_sha256")
 
-tricky = st.lists(st.sampled_from([*CONTROL_STRINGS, *"<>/[\\s01\n😀", "INST]", "<\\/s>"])).map("".join)
+tricky = st.lists(
+    st.sampled_from([*CONTROL_STRINGS, *"<>/[\\s01\n😀", "INST]", "<\\/s>"])
+).map("".join)
 
 
 def plain_digests(rows):
@@ -26,7 +28,9 @@ def plain_digests(rows):
     for conv, turns in said.items():
         whole = "".join(f"{role}\n{text}\n" for *_, role, text in sorted(turns))
         loss = "".join(text for *_, role, text in sorted(turns) if role == "assistant")
-        whole_hash, loss_hash = (hashlib.sha256(each.encode()).hexdigest() for each in (whole, loss))
+        whole_hash, loss_hash = (
+            hashlib.sha256(each.encode()).hexdigest() for each in (whole, loss)
+        )
         digests[conv] = (len(turns), whole_hash, len(loss), loss_hash)
     return digests
 
@@ -55,7 +59,9 @@ def test_a_template_that_rewrites_history_is_detected(spark):
 
     said = ["hi", "<think>hm</think>yes", "why", "<think>so</think>because"]
     rows = [(1, at, ("user", "assistant")[at % 2], text) for at, text in enumerate(said)]
-    turns = spark.createDataFrame([*rows, (2, 0, "user", "hi"), (2, 1, "assistant", said[1])], TURNS)
+    turns = spark.createDataFrame(
+        [*rows, (2, 0, "user", "hi"), (2, 1, "assistant", said[1])], TURNS
+    )
     found = by_id(format_conversations(turns, forgetful), "formatted", "spans", "rewrites_history")
     formatted, spans, rewrites = found[1]
     assert rewrites and not found[2][2]

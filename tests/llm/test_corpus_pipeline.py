@@ -13,7 +13,9 @@ from tests.llm.support import by_id, sample_rows
 def test_each_stage_takes_effect_and_leaves_the_rest_alone(spark, sample_dir):
     rows = sample_rows(sample_dir, "documents")[:300]
     english = " ".join(row["text"] for row in rows if row["lang"] == "en")
-    words = list(dict.fromkeys(word for word in english.split() if word.isalpha() and word.islower()))
+    words = list(
+        dict.fromkeys(word for word in english.split() if word.isalpha() and word.islower())
+    )
     one, two, three = (" ".join(words[at:6000:3]) for at in range(3))
     planted = {
         -1: None,

@@ -1,4 +1,4 @@
-"""Decontamination against a full alignment. The passages here are made up, and garbled on purpose."""
+"""Decontamination against a full alignment. All passages are made up, and garbled on purpose."""
 
 import random
 import re
@@ -31,7 +31,9 @@ def least_edits(window, text):
 
 def quotes(text, item, width, stride, rate):
     item = folded(item).strip()
-    windows = {item[at : at + width] for at in range(0, len(item) - width, stride)} | {item[-width:]}
+    windows = {
+        item[at : at + width] for at in range(0, len(item) - width, stride)
+    } | {item[-width:]}
     return any(least_edits(each, folded(text)) <= len(each) * rate for each in windows)
 
 
@@ -47,7 +49,9 @@ def test_the_filter_misses_nothing_that_a_full_alignment_finds(
     spark, monkeypatch, rate, windows_per_pass
 ):
     monkeypatch.setattr(decontamination, "HITS_AT_ONCE", 200)
-    chance, items = random.Random(1), [prose(seed, words) for seed, words in enumerate([5, 7, 9, 16])]
+    chance, items = random.Random(1), [
+        prose(seed, words) for seed, words in enumerate([5, 7, 9, 16])
+    ]
     texts = []
     for at in range(160):
         item = chance.choice(items)
@@ -77,7 +81,9 @@ def test_odd_rows_and_matches_that_would_span_two_documents(spark):
 
 
 def test_the_job_on_the_sample(spark, sample_dir):
-    items = {row["item_id"]: folded(row["text"]).strip() for row in sample_rows(sample_dir, "benchmark")}
+    items = {
+        row["item_id"]: folded(row["text"]).strip() for row in sample_rows(sample_dir, "benchmark")
+    }
     found = by_id(queries.benchmark_leaks(spark, sample_dir), "item_ids")
     assert any(found.values())
     for row in sample_rows(sample_dir, "documents"):

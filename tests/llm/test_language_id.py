@@ -50,7 +50,9 @@ def test_dropping_leaves_repeated_rows_and_clashing_columns_alone(spark, diction
 
 def test_one_language_none_or_too_many(spark, dictionaries):
     docs = documents(spark, ["kalomi neru", "漢字"])
-    assert by_id(identify_language(docs, {"aa": dictionaries["aa"]}), "rejected") == {0: False, 1: True}
+    assert by_id(
+        identify_language(docs, {"aa": dictionaries["aa"]}), "rejected"
+    ) == {0: False, 1: True}
     assert fit_dictionaries(spark.createDataFrame([], LABELLED)) == {}
     assert by_id(identify_language(docs, {}), "lang_pred") == {0: "und", 1: "und"}
     assert identify_language(docs.limit(0), dictionaries).collect() == []

@@ -31,8 +31,8 @@ class PlainTree:
         for context, counts in self.after.items():
             if context and counts.total() >= min_frequency * self.after[()].total():
                 gain = sum(
-                    count * math.log(self.chance(context, word, 1) / self.chance(context[:-1], word, 1))
-                    for word, count in counts.items()
+                    n * math.log(self.chance(context, word, 1) / self.chance(context[:-1], word, 1))
+                    for word, n in counts.items()
                 )
                 if gain >= min_divergence * counts.total():
                     self.retained |= {context[:length] for length in range(depth + 1)}
@@ -74,7 +74,9 @@ def test_scores_match_a_plain_tree_however_the_work_is_cut(spark, monkeypatch):
     assert model.train_tokens == plain.after[()].total()
     assert model.tree.retained.sum() == len(plain.retained) < len(model.tree.keys)
     assert {len(context) for context in plain.retained} == {0, 1, 2, 3}
-    found = by_id(model.score(documents(spark, scored)), "n_tokens", "n_known", "base_score", "score")
+    found = by_id(
+        model.score(documents(spark, scored)), "n_tokens", "n_known", "base_score", "score"
+    )
     assert found == {at: pytest.approx(plain.score(text)) for at, text in enumerate(scored)}
 
     for context in list(plain.retained)[:20]:
@@ -99,7 +101,9 @@ def test_the_job_on_the_sample_beats_the_base_on_unseen_documents(spark, sample_
     rows = queries.language_model_scores(spark, sample_dir).collect()
     assert len(rows) == len(tokens)
     for doc, *figures, _ in rows:
-        base = sum(math.log10((counts[word] + 1) / (total + len(counts) + 1)) for word in tokens[doc])
+        base = sum(
+            math.log10((counts[word] + 1) / (total + len(counts) + 1)) for word in tokens[doc]
+        )
         known = sum(word in counts for word in tokens[doc])
         assert figures == [doc in held_out, len(tokens[doc]), known, total, pytest.approx(base)]
     assert sum(row.score - row.base_score for row in rows if row.held_out) > 0

@@ -67,4 +67,6 @@ def test_an_empty_index_finds_nothing(spark):
 def test_copies_are_ranked_by_id(spark, copies):
     table = spark.createDataFrame([(at, [0.1, 0.7, 0.3]) for at in range(copies)], VECTORS)
     found = build_index(table).search(table.where("vec_id = 0"))
-    assert sorted(rows_of(found, "rank", "vec_id")) == [(at, at) for at in range(1, min(copies, 21))]
+    assert sorted(rows_of(found, "rank", "vec_id")) == [
+        (at, at) for at in range(1, min(copies, 21))
+    ]

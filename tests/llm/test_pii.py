@@ -49,7 +49,9 @@ def tagger(spark):
     return fit_tagger(labelled_examples(spark))
 
 
-FRAGMENTS = [*"a@._-+ (\n😀٣09", "b@c.d", "0255.", "1.2.", "256", "4111 1111 1111 1111", "+1 555 0100"]
+FRAGMENTS = [
+    *"a@._-+ (\n😀٣09", "b@c.d", "0255.", "1.2.", "256", "4111 1111 1111 1111", "+1 555 0100"
+]
 
 
 @settings(deadline=None, database=None, max_examples=500)

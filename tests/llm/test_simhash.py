@@ -61,7 +61,9 @@ def test_the_trees_lose_no_link_between_shards(spark, distance, shard_size):
 
     table = spark.createDataFrame([(point,) for point in points], "fingerprint long")
     links = rows_of(link_fingerprints(table, distance, shard_size))
-    found, expected = (groups_of(points, each) for each in (links, all_close_pairs(points, distance)))
+    found, expected = (
+        groups_of(points, each) for each in (links, all_close_pairs(points, distance))
+    )
     assert {point: min(group) for point, group in found.items()} == {
         point: min(group) for point, group in expected.items()
     }
@@ -69,11 +71,15 @@ def test_the_trees_lose_no_link_between_shards(spark, distance, shard_size):
 
 def test_copies_blanks_repeated_rows_and_missing_ids(spark):
     text, other = prose(1, 3000), prose(2, 50)
-    rows = [(7, text), (5, text.upper().replace("É", "é")), (9, text + " more"), (5, text), (3, other)]
+    rows = [
+        (7, text), (5, text.upper().replace("É", "é")), (9, text + " more"), (5, text), (3, other)
+    ]
     rows += [(3, other), (1, None), (2, ""), (4, " \n"), (None, other), (None, "all alone")]
     docs = spark.createDataFrame(rows, DOCUMENTS).withColumns({"id": F.lit(0), "row": F.lit("r")})
     groups = rows_of(near_duplicate_groups(docs), "doc_id", "component_id")
-    assert_same_rows(groups, list(zip([doc for doc, _ in rows], [5] * 4 + [3, 3, 1, 1, 1, 3, None])))
+    assert_same_rows(
+        groups, list(zip([doc for doc, _ in rows], [5] * 4 + [3, 3, 1, 1, 1, 3, None]))
+    )
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert_same_rows(rows_of(kept, "doc_id", "row"), [(doc, "r") for doc in (1, 3, 5, None, None)])
@@ -84,7 +90,9 @@ def test_an_empty_table(spark):
 
 
 def test_the_job_on_the_sample(spark, sample_dir):
-    prints = {r["doc_id"]: plain_fingerprint(r["text"]) for r in sample_rows(sample_dir, "documents")}
+    prints = {
+        r["doc_id"]: plain_fingerprint(r["text"]) for r in sample_rows(sample_dir, "documents")
+    }
     groups = groups_of(prints.values(), all_close_pairs(list(prints.values()), 3))
     assert by_id(queries.simhash_groups(spark, sample_dir), "fingerprint", "component_id") == {
         doc: (f"{own:016x}", min(other for other in prints if prints[other] in groups[own]))

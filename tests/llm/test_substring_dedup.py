@@ -57,7 +57,9 @@ def test_odd_rows_and_the_edges_of_a_match(spark):
         *ODD_TEXTS * 2,
     ]
     repeated = [(40, shared[20:90]), (40, shared[20:90]), (40, prose(4, 30)), (40, prose(4, 31))]
-    extreme = [(None, shared), (None, prose(5, 20)), (2**63 - 1, prose(5, 20)), (-(2**63), "a" * 50)]
+    extreme = [
+        (None, shared), (None, prose(5, 20)), (2**63 - 1, prose(5, 20)), (-(2**63), "a" * 50)
+    ]
     assert_exact(spark, [*enumerate(texts), *repeated, *extreme], 50)
 
 
@@ -67,7 +69,9 @@ def test_a_corpus_full_of_repeats_in_many_chunks(spark, monkeypatch, width):
     monkeypatch.setattr(substring_dedup, "HASHED_BYTES", 700)
     chance = random.Random(width)
     phrases = ["".join(chance.choices("ab", k=chance.randint(1, 40))) for _ in range(30)]
-    rows = [(chance.randrange(10**9) * 64, "".join(chance.choices(phrases, k=9))) for _ in range(300)]
+    rows = [
+        (chance.randrange(10**9) * 64, "".join(chance.choices(phrases, k=9))) for _ in range(300)
+    ]
     assert_exact(spark, rows, width)
 
 

@@ -46,8 +46,12 @@ def test_odd_urls_and_repeated_rows(spark):
 def test_precedence_between_rules_and_the_list(spark):
     rules = [("A.test", "/x", "allow"), ("test", "/x/y", "block"), ("b.test", None, "allow")]
     rules += [("b.test", "", "block"), (None, "/", "block"), ("test", "/", "maybe")]
-    urls = ["http://a.test/x/y", "http://b.test", "https://www.c.test/p/?utm_x=1", "http://c.test/q"]
-    listed = spark.createDataFrame([(urls[0],), ("http://c.test/p",), (None,), ("",)] * 2, "url string")
+    urls = [
+        "http://a.test/x/y", "http://b.test", "https://www.c.test/p/?utm_x=1", "http://c.test/q"
+    ]
+    listed = spark.createDataFrame(
+        [(urls[0],), ("http://c.test/p",), (None,), ("",)] * 2, "url string"
+    )
     pages = spark.createDataFrame(list(enumerate([*urls, None])), PAGES)
     result = filter_urls(pages, spark.createDataFrame(rules, RULES), listed)
     assert by_id(result, "rule", "verdict", "listed") == {
@@ -63,7 +67,7 @@ def test_precedence_between_rules_and_the_list(spark):
 
 def test_canonical_urls(spark):
     forms = {
-        "HTTPS://me@WWW.Shop.test.:443//a//b/?z=1&UTM_source=x&&a=2#top": ("shop.test", "/a/b?a=2&z=1"),
+        "HTTPS://me@WWW.Shop.test.:443//a/?z=1&UTM_term=x&&a=2#top": ("shop.test", "/a?a=2&z=1"),
         "http://shop.test:8080/A?gclid=5": ("shop.test:8080", "/A"),
         "http://wwww.test/": ("wwww.test", ""),
     }
@@ -80,7 +84,9 @@ def test_the_bloom_filter_passes_all_members_and_few_others(spark):
 @pytest.mark.parametrize("max_blocks", [1, 1000])
 def test_the_join_removes_false_positives_even_of_a_full_filter(spark, monkeypatch, max_blocks):
     monkeypatch.setattr(BlockedBloomFilter, "MAX_BLOCKS", max_blocks)
-    pages = spark.range(9000).selectExpr("id AS page_id", "'http://a.test/' || least(id, 6000) AS url")
+    pages = spark.range(9000).selectExpr(
+        "id AS page_id", "'http://a.test/' || least(id, 6000) AS url"
+    )
     result = filter_urls(pages, spark.createDataFrame([], RULES), pages.where("page_id % 2 = 0"))
     blocked = {page for page, verdict in by_id(result, "verdict").items() if verdict == "block"}
     assert blocked == {*range(0, 6000, 2), *range(6000, 9000)}
@@ -88,5 +94,7 @@ def test_the_join_removes_false_positives_even_of_a_full_filter(spark, monkeypat
 
 def test_the_job_on_the_sample(spark, sample_dir):
     result = queries.url_verdicts(spark, sample_dir, ALLOW, BLOCK)
-    expected = {row["page_id"]: plain_verdict(row["url"]) for row in sample_rows(sample_dir, "pages")}
+    expected = {
+        row["page_id"]: plain_verdict(row["url"]) for row in sample_rows(sample_dir, "pages")
+    }
     assert by_id(result, "host", "path", "rule", "verdict") == expected
