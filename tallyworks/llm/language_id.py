@@ -46,19 +46,26 @@ def fit_dictionaries(
     texts, which a hash of the id picks among all rows. Rows without a language or a letter teach
     nothing. More than `max_languages` labels are an error.
     """
-    text = F.col(text_col)
-    draw = F.xxhash64(id_col, F.octet_length(text))
-    start = F.pmod(draw, F.greatest(F.length(text) - sample_chars, F.lit(1))).cast("int") + 1
-    excerpts = labelled.where(F.col(lang_col).isNotNull() & text.rlike(r"\p{L}")).select(
-        F.col(lang_col).alias("lang"),
-        F.substring(text, start, sample_chars).alias("excerpt"),
-        draw.alias("draw"),
+    text, lang = F.col(text_col), F.col(lang_col)
+    usable = labelled.where(lang.isNotNull() & text.rlike(r"\p{L}"))
+    counts = usable.groupBy(lang).count().take(max_languages + 1)
+    if len(counts) > max_languages:
+        raise ValueError(f"Column {lang_col} holds more than {max_languages} languages")
+    if not counts:
+        return {}
+
+    hashed = F.xxhash64(id_col, F.octet_length(text))
+    draw = F.shiftrightunsigned(hashed, 11) / (1 << 53)
+    start = F.pmod(hashed, F.greatest(F.length(text) - sample_chars, F.lit(1))).cast("int") + 1
+    total = F.create_map(*(F.lit(value) for row in counts for value in row))[lang]
+    # The filter spares every task from sending a full sample of its own.
+    likely = usable.where(draw * total < 2 * samples_per_language + 100).select(
+        lang, F.substring(text, start, sample_chars), draw
     )
+    excerpts = likely.toDF("lang", "excerpt", "draw").distinct()
     sample = top_per_group(excerpts, ["lang"], ["draw"], samples_per_language, "place")
-    languages = sample.groupBy("lang").agg(F.collect_set("excerpt")).take(max_languages + 1)
-    if len(languages) > max_languages:
-        raise ValueError(f"Column {lang_col} holds more than {max_languages} languages")
-    return {lang: _words(" ".join(sorted(excerpts))) for lang, excerpts in languages}
+    languages = sample.groupBy("lang").agg(F.collect_set("excerpt")).collect()
+    return {name: _words(" ".join(sorted(excerpts))) for name, excerpts in languages}
 
 
 def identify_language(
