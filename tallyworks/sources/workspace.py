@@ -45,12 +45,8 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     spark = rows.sparkSession
     folder = work_folder(spark, label)
     path = posixpath.join(folder, "rows")
-    before = spark.conf.get(SHUFFLE_CLEANUP)
-    spark.conf.set(SHUFFLE_CLEANUP, "true")
-    try:
+    with _shuffle_cleanup(spark):
         rows.write.parquet(path)
-    finally:
-        spark.conf.set(SHUFFLE_CLEANUP, before)
     stored = spark.read.schema(rows.schema).parquet(path)
     _work_folders[stored] = folder
     return stored
@@ -70,3 +66,15 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+@contextmanager
+def _shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
+    was_on = spark.conf.get(SHUFFLE_CLEANUP) == "true"
+    if not was_on:
+        spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        if not was_on:
+            spark.conf.set(SHUFFLE_CLEANUP, "false")
