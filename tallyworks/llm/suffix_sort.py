@@ -1,11 +1,11 @@
 """Sorting the suffixes of many passages by distributed prefix doubling (Manber and Myers, 1993).
 
-Every position holds the rank of the bytes that start there among all such strings. A round pairs it
+Every position holds the rank of the bytes that start there among all such strings. A pass pairs it
 with the rank some way further on, sorts all pairs, and takes their ranks as the new ones, which
 doubles the length covered. A position is discarded once no other document has its string
 (Dementiev, Kärkkäinen, Mehnert and Sanders, "Better external memory suffix array construction").
 
-Positions stay in their blocks. In each round a block sends its distinct pairs to the tasks that
+Positions stay in their blocks. In each pass a block sends its distinct pairs to the tasks that
 sort their ranges and gets their ranks back, so a string that occurs a billion times travels once
 per block.
 """
