@@ -1,15 +1,46 @@
 """One small local session and the input folders that the tests share."""
 
+import inspect
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
 from tallyworks.session import build_session
+from tallyworks.sources.files import Folder
 from tests.awkward_tables import awkward_tables
-from tests.support import write_inputs
+from tests.support import publish_or_stop, write_inputs
 
 QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m -XX:+UseParallelGC"
+OUTCOME = pytest.StashKey()
+
+
+@pytest.hookimpl(tryfirst=True)
+def pytest_pyfunc_call(pyfuncitem):
+    """Run all cases of a `concurrent` test at once: one small job alone leaves most cores idle.
+
+    Each case gets a session and a `tmp_path` of its own, and shares all other fixtures.
+    """
+    if not pyfuncitem.get_closest_marker("concurrent"):
+        return None
+    test, shared = pyfuncitem.function, pyfuncitem.funcargs
+    if OUTCOME not in pyfuncitem.stash:
+        with ThreadPoolExecutor(6) as pool:
+            for number, case in enumerate(pyfuncitem.session.items):
+                if case.function is test:
+                    own = shared | case.callspec.params | {"spark": shared["spark"].newSession()}
+                    if "tmp_path" in own:
+                        own["tmp_path"] /= str(number)
+                    arguments = {name: own[name] for name in inspect.signature(test).parameters}
+                    case.stash[OUTCOME] = pool.submit(test, **arguments)
+    pyfuncitem.stash[OUTCOME].result()
+    return True
+
+
+@pytest.fixture(autouse=True)
+def stoppable_commits(monkeypatch):
+    monkeypatch.setattr(Folder, "publish_text", publish_or_stop)
 
 
 @pytest.fixture(scope="session")

@@ -6,7 +6,6 @@ import math
 import uuid
 from contextlib import contextmanager
 from pathlib import Path
-from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -117,16 +116,19 @@ def settings(spark, values):
 @contextmanager
 def finished_tasks(spark, event_log_dir):
     """Afterwards, holds the stage and the metrics of each task of the block, from the event log."""
-    tasks, bus = [], spark.sparkContext._jsc.sc().listenerBus()
+    tasks, stages, mark = [], set(), uuid.uuid4().hex
+    spark.sparkContext.setLocalProperty("test.block", mark)
     with next(event_log_dir.glob("local-*")).open("rb") as log:
-        bus.waitUntilEmpty()
         log.seek(0, 2)
         yield tasks
-        bus.waitUntilEmpty()
-        for line in log:
-            if line.startswith(b'{"Event":"SparkListenerTaskEnd"') and line.endswith(b"\n"):
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty(300_000)
+        for line in (line for line in log if line.endswith(b"\n")):
+            if line.startswith(b'{"Event":"SparkListenerStageSubmitted"') and mark.encode() in line:
+                stages.add(json.loads(line)["Stage Info"]["Stage ID"])
+            elif line.startswith(b'{"Event":"SparkListenerTaskEnd"'):
                 event = json.loads(line)
-                tasks.append((event["Stage ID"], event["Task Metrics"]))
+                if event["Stage ID"] in stages:
+                    tasks.append((event["Stage ID"], event["Task Metrics"]))
 
 
 def edit_distance(left, right):
@@ -143,21 +145,29 @@ class Stop(Exception):
     """Stands for the application being killed."""
 
 
-@contextmanager
-def stopping_at_commit(number, published=False):
-    """Expect the block to be stopped at its n-th commit: just before it is published, or after."""
-    publish, commits = Folder.publish_text, itertools.count(1)
+_publish = Folder.publish_text
+_planned_stops = {}
 
-    def publish_or_stop(folder, name, text):
-        stops = next(commits) >= number
-        if published or not stops:
-            publish(folder, name, text)
-        if stops:
+
+def publish_or_stop(folder, name, text):
+    """Stands in for `Folder.publish_text`, to carry out `stopping_at_commit`."""
+    for within, (is_due, published) in list(_planned_stops.items()):
+        if within in folder.full_path() and next(is_due):
+            if published:
+                _publish(folder, name, text)
             raise Stop("stopped on purpose")
+    _publish(folder, name, text)
+
 
-    with mock.patch.object(Folder, "publish_text", publish_or_stop):
+@contextmanager
+def stopping_at_commit(number, published=False, within=""):
+    """Expect the block to be stopped at its n-th commit: just before it is published, or after."""
+    _planned_stops[within] = (map(number.__le__, itertools.count(1)), published)
+    try:
         with pytest.raises((Stop, StreamingQueryException), match="stopped on purpose"):
             yield
+    finally:
+        del _planned_stops[within]
 
 
 def commits_in(folder):

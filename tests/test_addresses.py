@@ -88,6 +88,7 @@ def test_planted_slips_are_undone_and_sound_addresses_left_alone(spark):
     assert sum(undone) >= 0.95 * len(undone)
 
 
+@pytest.mark.concurrent
 @pytest.mark.parametrize("size", [5000, 200_000])
 def test_the_same_rate_of_slips_is_repaired_at_any_size(spark, size):
     city = "CASE id % 100 WHEN 7 THEN 'VEXOTN' WHEN 8 THEN 'VAXTON' ELSE 'VEXTON' END"

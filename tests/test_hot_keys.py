@@ -87,6 +87,7 @@ def largest_share(finished):
     return max(max(tasks) / sum(tasks) for tasks in wide)
 
 
+@pytest.mark.concurrent
 @pytest.mark.parametrize(
     ("kind", "name"), [(kind, name) for kind in EXPOSED_JOBS for name in EXPOSED_JOBS[kind].split()]
 )
@@ -100,6 +101,7 @@ def test_hot_groups_are_spread_and_results_whole(spark, hot_dirs, event_log_dir,
     assert largest_share(tasks) < 0.25
 
 
+@pytest.mark.concurrent
 @pytest.mark.parametrize("name", ["stream_double_booking_alerts", "stream_clean_property_sales"])
 def test_hot_groups_are_spread_in_later_batches_too(spark, hot_dirs, event_log_dir, name):
     with settings(spark, AS_IF_LARGE), finished_tasks(spark, event_log_dir) as tasks:

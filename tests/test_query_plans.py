@@ -35,6 +35,7 @@ def plan_of(result, capsys):
     return capsys.readouterr().out
 
 
+@pytest.mark.concurrent
 @pytest.mark.parametrize("name", ASCENDING)
 def test_ascending_reports(spark, awkward_dir, name):
     rows = jobs()[name](spark, awkward_dir).collect()

@@ -152,10 +152,12 @@ def test_accepted_and_quarantined_payments_are_the_input(spark, awkward_dir, sam
     assert_same_rows(rows_of(together), rows_of(read_input(spark, awkward_dir, "payments")))
 
 
+@pytest.mark.concurrent
 @pytest.mark.parametrize("stop", [1, 3])
 @pytest.mark.parametrize("job", [merge_case_revisions, incremental_monthly_payments])
-def test_batched_loads_resume_with_other_batches(spark, awkward_dir, out, job, stop):
-    with stopping_at_commit(stop):
+def test_batched_loads_resume_with_other_batches(spark, awkward_dir, tmp_path, job, stop):
+    out = str(tmp_path / "out")
+    with stopping_at_commit(stop, within=out):
         job(spark, awkward_dir, out, batches=5)
     job(spark, awkward_dir, out, batches=2)
     finished = commits_in(out)
@@ -163,6 +165,7 @@ def test_batched_loads_resume_with_other_batches(spark, awkward_dir, out, job, s
     assert commits_in(out) == finished
 
 
+@pytest.mark.concurrent
 @pytest.mark.parametrize(
     ("job", "name", "order", "repeats"),
     [
@@ -172,17 +175,15 @@ def test_batched_loads_resume_with_other_batches(spark, awkward_dir, out, job, s
         (upsert_property_sales, "deed_export_lines", "line_id", True),
     ],
 )
-def test_later_files_may_hold_earlier_or_equal_marks(
-    spark, tmp_path, out, job, name, order, repeats
-):
-    tables = awkward_tables(seed=4)
+def test_later_files_may_hold_earlier_or_equal_marks(spark, tmp_path, job, name, order, repeats):
+    tables, out = awkward_tables(seed=4), str(tmp_path / "out")
     rows = sorted(tables.pop(name), key=itemgetter(order))
     early, late = rows[: len(rows) // 2], rows[len(rows) // 2 :]
     data_dir = write_inputs(tmp_path / "in", **tables, **{name: late})
     job(spark, data_dir, out)
 
     add_file(data_dir, name, early[::2] + late[-1:])
-    with stopping_at_commit(1, published=True):
+    with stopping_at_commit(1, published=True, within=out):
         job(spark, data_dir, out)
     os.utime(add_file(data_dir, name, early[1::2] + late * repeats), (10**9, 10**9))
     assert_matches_sql(job(spark, data_dir, out), data_dir, job.__name__)

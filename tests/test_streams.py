@@ -33,9 +33,13 @@ STREAMS = {
 }
 
 
+def in_and_out(folder):
+    return str(folder / "in"), str(folder / "out")
+
+
 @pytest.fixture
 def folders(tmp_path):
-    return str(tmp_path / "in"), str(tmp_path / "out")
+    return in_and_out(tmp_path)
 
 
 @pytest.fixture(autouse=True)
@@ -49,23 +53,27 @@ def upserts_hold_each_key_once(monkeypatch):
     monkeypatch.setattr(Table, "upsert", checked)
 
 
+@pytest.mark.concurrent
 @pytest.mark.parametrize("name", STREAMS)
-def test_the_result_is_the_same_with_a_file_for_every_stored_row(spark, folders, name):
+def test_the_result_is_the_same_with_a_file_for_every_stored_row(spark, tmp_path, name):
+    folders = in_and_out(tmp_path)
     (followed, _), tables = STREAMS[name], awkward_tables(seed=3)
     for table in ("installment_plan", "payments"):
         tables[table] = [row for row in tables[table] if row["contract_number"] in (2222, 2223)]
     write_inputs(folders[0], **{table: tables[table] for table in tables if table not in followed})
     for table in followed:
         add_file(folders[0], table, tables[table][:15])
-        add_file(folders[0], table, tables[table][15 if table == "property_sales" else 5 : 25])
+        has_key = table in ("property_sales", "installment_plan")
+        add_file(folders[0], table, tables[table][15 if has_key else 5 : 25])
     with settings(spark, {"spark.sql.files.maxRecordsPerFile": "1"}):
         assert_matches_sql(jobs()[name](spark, *folders, files_per_batch=1), folders[0], name)
 
 
+@pytest.mark.concurrent
 @pytest.mark.parametrize("name", STREAMS)
-def test_shuffled_deliveries_with_crashes_give_the_batch_result(spark, folders, name):
+def test_shuffled_deliveries_with_crashes_give_the_batch_result(spark, tmp_path, name):
     (followed, writes), job, tables = STREAMS[name], jobs()[name], awkward_tables(seed=2)
-    data_dir, output_dir = folders
+    data_dir, output_dir = folders = in_and_out(tmp_path)
     write_inputs(data_dir, **{table: tables[table] for table in tables if table not in followed})
 
     def deliver(part):
@@ -76,9 +84,9 @@ def test_shuffled_deliveries_with_crashes_give_the_batch_result(spark, folders,
     assert_matches_sql(job(spark, *folders, files_per_batch=1), data_dir, name)
 
     deliver(1)
-    with stopping_at_commit(writes):
+    with stopping_at_commit(writes, within=output_dir):
         job(spark, *folders)
-    with stopping_at_commit(1, published=True):
+    with stopping_at_commit(1, published=True, within=output_dir):
         job(spark, *folders)
 
     deliver(2)
