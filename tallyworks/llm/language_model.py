@@ -1,14 +1,14 @@
 """Scoring texts with a probabilistic suffix tree over words (Ron, Singer and Tishby, 1996).
 
 The tree remembers as many earlier words as help to predict the next one. Its contexts are bounded
-in number by their least frequency, so every task gets them all. The counts of what follows them grow
-with the corpus: they stay in a table sharded by word, and the tokens to score travel there.
+in number by their least frequency, so every task gets them all. The counts of what follows them
+grow with the corpus: they stay in a table sharded by word, and the tokens to score travel there.
 """
 
 from __future__ import annotations
 
 import dataclasses
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import islice
 
@@ -32,7 +32,10 @@ from tallyworks.llm.parcels import PARCELS, make_records, pack, unpack
 from tallyworks.sources.workspace import materialize
 
 TOKEN = np.dtype([("word", "u8"), ("node", "i4"), ("doc", "i8")])
-SUMS = "id long, n_tokens long, n_known long, base_score double, score double"
+SUMS = np.dtype(
+    [("id", "i8"), ("n_tokens", "i8"), ("n_known", "i8"), ("base_score", "f8"), ("score", "f8")]
+)
+SCORES = "id long, n_tokens long, n_known long, base_score double, score double"
 
 CHUNK_BYTES = 6 * MIB
 TOKENS_PER_GROUP = 1_500_000
@@ -54,7 +57,9 @@ class SuffixTreeModel:
         """How many tokens the model has learned from."""
         return int(self.tree.totals[ROOT])
 
-    def score(self, docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    def score(
+        self, docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text"
+    ) -> DataFrame:
         """For each id `n_tokens`, `n_known`, and the log10 probabilities `base_score` and `score`.
 
         `score` predicts each token from the longest retained context before it, and `base_score`
@@ -80,13 +85,14 @@ class SuffixTreeModel:
                     yield shard.set_column(0, "group", pa.array([group]))
 
         def score_group(tokens: pa.Table, counts: pa.Table) -> pa.Table:
-            return _sums_by_document(unpack(tokens, TOKEN), Distributions(tree, unpack(counts, COUNT)))
+            sums = _partial_sums(unpack(tokens, TOKEN), Distributions(tree, unpack(counts, COUNT)))
+            return pa.table(pack(sums, _shard_of(arrays.mix(sums["id"]), groups.count)))
 
         tokens = spread(texts).mapInArrow(send_tokens, PARCELS).groupBy("group")
         counts = self.counts.mapInArrow(send_counts, PARCELS).groupBy("group")
-        sums = tokens.cogroup(counts).applyInArrow(score_group, SUMS)
-        totals = (F.sum(name).alias(name) for name in sums.columns[1:])
-        return sums.groupBy(F.col("id").alias(id_col)).agg(*totals)
+        sums = tokens.cogroup(counts).applyInArrow(score_group, PARCELS)
+        scores = sums.groupBy("group").applyInArrow(_total_sums, SCORES)
+        return scores.withColumnRenamed("id", id_col)
 
 
 def fit_suffix_tree(
@@ -104,8 +110,8 @@ def fit_suffix_tree(
     `min_divergence` nats or more. The Kullback-Leibler divergence is estimated with each token left
     out in turn; otherwise every rare context would seem to diverge over a vocabulary of words.
 
-    A null text is empty, and repeated rows count repeatedly. A model that has seen nothing gives every
-    token the probability 1. No other column is read.
+    A null text is empty, and repeated rows count repeatedly. A model that has seen nothing gives
+    every token the probability 1. No other column is read.
     """
     texts = docs.select(F.col(text_col).alias("text"))
     tree, total = _frequent_contexts(texts, max_depth, min_frequency)
@@ -129,11 +135,14 @@ def fit_suffix_tree(
     return SuffixTreeModel(dataclasses.replace(tree, retained=retained), counts, shards)
 
 
-def _frequent_contexts(texts: DataFrame, max_depth: int, frequency: float) -> tuple[ContextTree, int]:
+def _frequent_contexts(
+    texts: DataFrame, max_depth: int, frequency: float
+) -> tuple[ContextTree, int]:
     """A tree that holds all contexts of that frequency, and the number of tokens.
 
     A chunk reports the contexts with half that frequency in it. What it leaves out can't add up to
-    the other half, so no frequent context is missed, and at most 2 * depth / frequency are collected.
+    the other half, so no frequent context is missed, and at most 2 * depth / frequency are
+    collected.
     """
 
     def report(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -154,7 +163,7 @@ def _frequent_contexts(texts: DataFrame, max_depth: int, frequency: float) -> tu
     sums = materialize(reports.groupBy("key", "parent").agg(F.sum("n").alias("n")), "contexts")
     total = sum(row.n for row in sums.where("key = 0").collect())
     found = sums.where((F.col("key") != 0) & (F.col("n") >= total * frequency / 2)).toArrow()
-    keys, parents = (np.append(0, found[name]).astype("i8").view("u8") for name in ("key", "parent"))
+    keys, parents = (np.insert(found[name], 0, 0).view(np.uint64) for name in ("key", "parent"))
     order = np.argsort(keys)
     parents = np.searchsorted(keys[order], parents[order]).clip(max=len(keys) - 1).astype(np.int32)
     unknown = np.zeros(len(keys))
@@ -184,7 +193,9 @@ def _count_successors(texts: DataFrame, tree: ContextTree, shards: int) -> DataF
     return by_group.groupBy("group").applyInArrow(count_shard, PARCELS)
 
 
-def _sum_by_node(counts: DataFrame, tree: ContextTree, weigh) -> tuple[np.ndarray, np.ndarray]:
+def _sum_by_node(
+    counts: DataFrame, tree: ContextTree, weigh: Callable[[np.ndarray], np.ndarray]
+) -> tuple[np.ndarray, np.ndarray]:
     """For each node the sum of the weights of its `COUNT`s, and their number."""
     size = len(tree.keys)
 
@@ -202,7 +213,8 @@ def _sum_by_node(counts: DataFrame, tree: ContextTree, weigh) -> tuple[np.ndarra
     return tuple(np.bincount(nodes.to_numpy(), column.to_numpy(), size) for column in columns)
 
 
-def _sums_by_document(tokens: np.ndarray, smoothed: Distributions) -> pa.Table:
+def _partial_sums(tokens: np.ndarray, smoothed: Distributions) -> np.ndarray:
+    """Each document's `SUMS` over the tokens of one group."""
     ids, which = arrays.dense_ranks(tokens["doc"])
     sums = np.zeros((4, len(ids)))
     for at in range(0, len(tokens), TOKENS_AT_ONCE):
@@ -210,8 +222,14 @@ def _sums_by_document(tokens: np.ndarray, smoothed: Distributions) -> pa.Table:
         after, alone, seen = smoothed.after(tokens["node"][part], tokens["word"][part])
         for total, values in zip(sums, (None, seen > 0, np.log10(alone), np.log10(after))):
             total += np.bincount(which[part], values, len(ids))
-    names = ["id", "n_tokens", "n_known", "base_score", "score"]
-    return pa.table([ids, *sums[:2].astype(np.int64), *sums[2:]], names)
+    return make_records(SUMS, ids, *sums)
+
+
+def _total_sums(parcels: pa.Table) -> pa.Table:
+    sums = unpack(parcels, SUMS)
+    ids, which = arrays.dense_ranks(sums["id"])
+    totals = {name: np.bincount(which, sums[name]).astype(SUMS[name]) for name in SUMS.names[1:]}
+    return pa.table({"id": ids, **totals})
 
 
 @dataclass(frozen=True)
@@ -234,6 +252,11 @@ class _Groups:
         groups = np.bincount(numbers, loads, shards) / LOAD_SAMPLE / TOKENS_PER_GROUP
         return cls(arrays.offsets_of(np.maximum(np.rint(groups), 1).astype(np.int64)))
 
+    @property
+    def count(self) -> int:
+        """The number of groups of all shards."""
+        return int(self.offsets[-1])
+
     def choose(self, words: np.ndarray, salts: np.ndarray) -> np.ndarray:
         """For each word one of the groups of its shard."""
         shards = _shard_of(words, len(self.offsets) - 1)
