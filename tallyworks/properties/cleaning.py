@@ -31,8 +31,13 @@ def clean_sales(sales: DataFrame) -> DataFrame:
     The steps that look at one row at a time run last, to keep their columns out of the shuffles.
     """
     return (
-        sales.transform(fill_missing_address)
-        .transform(remove_duplicates)
+        treat_hot_apart(
+            sales,
+            PARCELS.keys,
+            hot_keys(sales, PARCELS.keys),
+            plain=lambda rows: remove_duplicates(_fill_by_window(rows)),
+            careful=lambda rows: remove_duplicates(fill_missing_address(rows)),
+        )
         .transform(standardize_sale_date)
         .transform(split_property_address)
         .transform(split_owner_address)
@@ -62,6 +67,13 @@ def fill_missing_address(sales: DataFrame) -> DataFrame:
     return sales.where(~fillable).union(filled.select(sales.columns))
 
 
+def _fill_by_window(sales: DataFrame) -> DataFrame:
+    """`fill_missing_address` by one shuffle of whole parcels, in which duplicates meet too."""
+    smallest = F.min("property_address").over(Window.partitionBy("parcel_id"))
+    donor = F.when(F.col("parcel_id").isNotNull(), smallest)
+    return sales.withColumn("property_address", F.coalesce("property_address", donor))
+
+
 def address_fill_candidates(sales: DataFrame) -> DataFrame:
     """Each sale without an address next to every other sale of its parcel, for review.
 

@@ -13,16 +13,14 @@ import pytest
 
 from tallyworks.catalog import jobs
 from tallyworks.sources.schemas import SCHEMAS
-from tests.support import SQL, assert_matches_sql, finished_tasks, settings, write_inputs
-
-AS_IF_LARGE = {
-    "spark.sql.shuffle.partitions": "16",
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
-    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
-}
+from tests.support import (
+    AS_IF_LARGE,
+    SQL,
+    assert_matches_sql,
+    finished_tasks,
+    settings,
+    write_inputs,
+)
 
 HOT_DAY = {"continent": "Cendrath", "location": "Poland", "date": datetime(2022, 1, 1)}
 HOT_KEYS = {

@@ -7,8 +7,8 @@ import pytest
 
 from tallyworks.catalog import jobs
 from tallyworks.epidemic.deltas import counter_deltas
-from tallyworks.properties.cleaning import rank_duplicates, remove_duplicates
-from tallyworks.sources.inputs import read_input
+from tallyworks.properties.cleaning import clean_sales, rank_duplicates, remove_duplicates
+from tallyworks.sources.inputs import read_input, read_inputs
 from tests.support import rows_of, settings
 
 ASCENDING = {
@@ -87,14 +87,13 @@ def test_the_forecast_skips_earlier_days_in_the_scan(spark, sample_dir, capsys):
 
 
 def test_tables_without_hot_keys_take_one_scan_and_one_shuffle(spark, sample_dir, capsys):
-    results = {
-        "payments": jobs()["payment_ledger"](spark, sample_dir),
-        "property_sales": rank_duplicates(read_input(spark, sample_dir, "property_sales")),
-        "daily_vaccinations": counter_deltas(
-            read_input(spark, sample_dir, "daily_vaccinations"), "total_boosters"
-        ),
-    }
-    for table, result in results.items():
+    sales, vaccinations = read_inputs(spark, sample_dir, "property_sales", "daily_vaccinations")
+    for table, result in [
+        ("payments", jobs()["payment_ledger"](spark, sample_dir)),
+        ("property_sales", rank_duplicates(sales)),
+        ("property_sales", clean_sales(sales)),
+        ("daily_vaccinations", counter_deltas(vaccinations, "total_boosters")),
+    ]:
         plan = plan_of(result, capsys)
         assert (plan.count(f"{table}.parquet"), plan.count(") Exchange")) == (1, 1)
 
