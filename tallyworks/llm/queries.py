@@ -16,7 +16,7 @@ from tallyworks.llm.piece_vocabulary import load_vocabulary
 from tallyworks.llm.pii import find_personal_data, fit_tagger
 from tallyworks.llm.pii_examples import labelled_examples
 from tallyworks.llm.pii_patterns import PATTERN_KINDS
-from tallyworks.llm.simhash import near_duplicate_groups
+from tallyworks.llm.simhash import SHARD_SIZE, near_duplicate_groups
 from tallyworks.llm.substring_dedup import remove_repeated_substrings
 from tallyworks.llm.url_filter import ALLOW, BLOCK, filter_urls
 from tallyworks.sources.inputs import input_path
@@ -48,11 +48,17 @@ def nearest_embeddings(
 
 
 def simhash_groups(
-    spark: SparkSession, data_dir: str, shingle_words: int = 3, max_distance: int = 3
+    spark: SparkSession,
+    data_dir: str,
+    shingle_words: int = 3,
+    max_distance: int = 3,
+    shard_size: int = SHARD_SIZE,
 ) -> DataFrame:
     """Each document's SimHash fingerprint, and the first document of its near duplicates."""
     docs = read_table(spark, data_dir, "documents")
-    groups = near_duplicate_groups(docs, shingle_words=shingle_words, max_distance=max_distance)
+    groups = near_duplicate_groups(
+        docs, shingle_words=shingle_words, max_distance=max_distance, shard_size=shard_size
+    )
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 

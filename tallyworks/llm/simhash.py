@@ -19,6 +19,7 @@ from tallyworks.sources.workspace import materialize
 
 # With this seed a shingle has the hash that Spark's `xxhash64` gives it.
 SEED = 42
+SHARD_SIZE = 100_000
 
 BY_FINGERPRINT = SaltedGroups(["fingerprint"], spread_by=["id"])
 BY_COMPONENT = SaltedGroups(["component"], spread_by=["fingerprint"])
@@ -31,7 +32,7 @@ def near_duplicate_groups(
     text_col: str = "text",
     shingle_words: int = 3,
     max_distance: int = 3,
-    shard_size: int = 100_000,
+    shard_size: int = SHARD_SIZE,
 ) -> DataFrame:
     """For each row its id, its `fingerprint` and the smallest id of its group, `component_id`.
 

@@ -55,21 +55,27 @@ def find_repeats(blocks: DataFrame, min_bytes: int) -> DataFrame:
     """`REPEATS`: the runs of bytes under a string of `min_bytes` that a smaller doc has as well."""
     state, length = materialize(blocks, "suffixes"), FIRST_LENGTH
     while length < min_bytes:
-        step = min(length, min_bytes - length)
-        length += step
-        answers = materialize(_sort_and_rank(state, step, is_last=length == min_bytes), "ranks")
-        reranked = materialize(_rerank(state, answers, step, length, min_bytes), "suffixes")
-        release(state, answers)
-        state = reranked
+        before, state = state, doubled(state, length, min_bytes)
+        release(before)
+        length *= 2
     return state
 
 
+def doubled(state: DataFrame, length: int, goal: int) -> DataFrame:
+    """One pass over `BLOCKS` that rank `length` bytes; on reaching `goal` it gives `REPEATS`."""
+    step = min(length, goal - length)
+    answers = materialize(_sort_and_rank(state, step, is_last=length + step == goal), "ranks")
+    reranked = materialize(_rerank(state, answers, step, length + step, goal), "suffixes")
+    release(answers)
+    return reranked
+
+
 def _sort_and_rank(state: DataFrame, step: int, is_last: bool) -> DataFrame:
     """Parcels of `ANSWER`s for each block from each `source` range, one per distinct pair."""
     splitters = _splitters(state, step)
 
     def send_pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in _read_blocks(batches):
+        for block in read_blocks(batches):
             pairs = block.sorted_pairs(step).distinct
             if not is_last:
                 # Which document came first matters only in the end, and zeros take no room.
@@ -102,7 +108,7 @@ def _splitters(state: DataFrame, step: int) -> np.ndarray:
     ranges = min(group_count(state, total, PAIRS_PER_RANGE), MAX_RANGES)
 
     def sample(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in _read_blocks(batches):
+        for block in read_blocks(batches):
             keys = _evenly_spaced(_sort_keys(block.sorted_pairs(step).distinct), ranges)
             yield pa.record_batch({"keys": [keys.tobytes()]})
 
@@ -115,7 +121,7 @@ def _rerank(state: DataFrame, answers: DataFrame, step: int, length: int, goal:
     """`BLOCKS` with the ranks of `length` bytes, or `REPEATS` if that is the `goal`."""
 
     def apply(rows: pa.Table, parcels: pa.Table) -> pa.Table:
-        (block,) = _read_blocks(rows.to_batches())
+        (block,) = read_blocks(rows.to_batches())
         pairs, received = block.sorted_pairs(step), unpack(parcels.sort_by("source"), ANSWER)
         if length == goal:
             return block.repeats(pairs, received, length)
@@ -136,7 +142,7 @@ class _SortedPairs:
 
 
 @dataclass(frozen=True)
-class _Block:
+class Block:
     """Passages end to end with a gap between them. A symbol is 1 + an index of `ranks`, or 0."""
 
     number: int
@@ -196,7 +202,8 @@ def _block_row(
     return pa.table(row).slice(0, min(size, 1))
 
 
-def _read_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[_Block]:
+def read_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
+    """The rows of `BLOCKS`, unpacked one at a time."""
     for batch in batches:
         for at in range(len(batch)):
             (row,) = batch.slice(at, 1).to_pylist()
@@ -205,7 +212,7 @@ def _read_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[_Block]:
                 symbols, ranks = _first_ranks(row["symbols"], passages["length"])
             else:
                 symbols, ranks = decompress(row["symbols"], "i4"), decompress(row["ranks"], "u8")
-            yield _Block(row["block"], passages, symbols, ranks)
+            yield Block(row["block"], passages, symbols, ranks)
 
 
 def _first_ranks(text: bytes, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

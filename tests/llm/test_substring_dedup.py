@@ -4,11 +4,13 @@ import hashlib
 import itertools
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tallyworks.llm import queries, substring_dedup
 from tallyworks.llm.substring_dedup import remove_repeated_substrings
+from tallyworks.llm.suffix_sort import doubled, make_block, read_blocks
 from tests.llm.support import DOCUMENTS, ODD_TEXTS, by_id, documents, prose, sample_rows
 from tests.support import assert_same_rows
 
@@ -75,6 +77,20 @@ def test_a_corpus_full_of_repeats_in_many_chunks(spark, monkeypatch, width):
     assert_exact(spark, rows, width)
 
 
+def test_ranks_are_in_the_order_of_the_suffixes_across_all_blocks(spark):
+    texts = [prose(doc // 2, 80, ("a", "é")).encode() for doc in range(12)]
+    blocks = [make_block(doc, [(doc, 0, 0, text)]) for doc, text in enumerate(texts)]
+    state = doubled(doubled(spark.createDataFrame(pa.concat_tables(blocks)), 8, 50), 16, 50)
+    ranked = {
+        (block.ranks[symbol - 1], texts[block.number][at : at + 32])
+        for block in read_blocks(state.toArrow().to_batches())
+        for at, symbol in enumerate(block.symbols)
+        if symbol
+    }
+    prefixes = {text[at : at + 32] for text in texts for at in range(len(text) - 31)}
+    assert [prefix for _, prefix in sorted(dict(ranked).items())] == sorted(prefixes)
+
+
 def test_nothing_to_remove(spark):
     assert remove_repeated_substrings(documents(spark, [])).collect() == []
     with pytest.raises(ValueError, match="min_bytes"):
