@@ -72,7 +72,7 @@ def contract_statement(
     A contract without a ledger has one row, and an unknown contract has none. Each large table is
     searched once, with the ids pushed into the scan, so one stored in key order is hardly read.
     """
-    # The two ids are the key of the contracts, so each of these is at most one row.
+    # The two ids are the key of the contracts, so all but the payments are at most one row.
     plan = _fetched(only_contract(plans, (merchant_id, contract_number)))
     its_payments = materialize(only_contract(payments, (merchant_id, contract_number)), "statement")
     latest, paid = F.max("date_payment").alias("date_payment"), F.sum("payment").alias("payment")
@@ -81,7 +81,7 @@ def contract_statement(
     client_ids = [row.client_id for row in plan.take(1)]
     buyer = dimensions.buyers.where(F.col("client_id").isin(client_ids))
     details = contract_details(plan, replace(dimensions, buyers=buyer), report_date)
-    header = _fetched(details.join(contract_balance(plan, summed, report_date), CONTRACT))
+    header = details.join(contract_balance(plan, summed, report_date), CONTRACT)
     spans = _fetched(ledger_spans(plan, summed))
     ledger = ledger_within(spans, its_payments)
     if spans.isEmpty():
