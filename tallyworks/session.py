@@ -13,6 +13,8 @@ SETTINGS = {
     # Splits further whatever is still too large after salting.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A few years of monthly partitions are listed sooner than a job to list them would start.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     # Streaming totals hold an entry per contract, which must not have to fit on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
