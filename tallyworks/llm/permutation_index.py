@@ -26,8 +26,9 @@ from tallyworks.sources.workspace import materialize
 
 MATCHES = "query_id long, id long, score double"
 
-# Unless told otherwise, n vectors get 2 * sqrt(n) pivots, within these bounds.
-PIVOT_BOUNDS = (512, 16_384)
+# Unless told otherwise, n vectors get 2 * sqrt(n) pivots, and at least the usual number.
+USUAL_PIVOTS = 512
+MAX_PIVOTS = 16_384
 COMPONENTS_AT_ONCE = 1 << 17
 PAIRS_AT_ONCE = 1 << 19
 
@@ -75,18 +76,19 @@ class PermutationIndex:
             enough = (np.cumsum(sizes[order], axis=1) < (k + 1) * postings).sum(axis=1) + 1
             read = np.arange(len(sizes)) < np.maximum(enough, least_probes)[:, None]
             files = arrays.list_array(order[read], arrays.offsets_of(read.sum(axis=1)))
-            return [_lists(order[:, : pivots.prefix]), files]
+            bits = np.zeros_like(read)
+            np.put_along_axis(bits, order, read, axis=1)
+            return [_packed(order[:, : pivots.prefix]), files, _packed(np.packbits(bits, axis=1))]
 
         def search_tile(key: tuple, asked: pa.Table, posted: pa.Table) -> pa.Table:
             return _search_file(key[0].as_py(), asked, posted, pivots, postings, radius, k)
 
         asked = _usable(queries, id_col, vector_col)
-        added = "order array<int>, files array<int>"
+        added = "order binary, files array<int>, file_bits binary"
         asked = materialize(annotate(asked, "vector", added, choose_files, pivots.portion), "asked")
-        posted = self.entries.withColumn("files", F.slice("order", 1, postings))
         blocks, shards = (-(-n // tile_rows) for n in (_file_sizes(asked, len(sizes)), sizes))
         tiles = _tiles(asked, "block", blocks, "shard", shards).cogroup(
-            _tiles(posted, "shard", shards, "block", blocks)
+            _tiles(self.entries, "shard", shards, "block", blocks)
         )
         return _best(tiles.applyInArrow(search_tile, MATCHES), k, id_col)
 
@@ -117,17 +119,19 @@ def build_index(
     norm = F.aggregate("vector", F.lit(0.0), F.hypot)
     measures = (F.count("*"), F.max(F.size("vector")), F.max(norm))
     total, dimensions, longest = rows.agg(*measures).first()
-    pivots = pivots or int(np.clip(2 * math.isqrt(total), *PIVOT_BOUNDS))
+    pivots = min(pivots or max(2 * math.isqrt(total), USUAL_PIVOTS), MAX_PIVOTS)
     chosen = _matrix(bounded_sample(rows, pivots, total, "id")["vector"], dimensions or 1)
     space = _Pivots(_lifted(chosen, longest or 1.0), longest or 1.0, min(prefix, len(chosen)))
+    postings = min(postings, space.prefix)
 
     def permute(batch: pa.Array) -> list:
         order = space.order(_matrix(batch, space.dimensions), stored=True)
-        return [_lists(order[:, : space.prefix])]
+        files = arrays.list_array(order[:, :postings].ravel(), np.arange(len(order) + 1) * postings)
+        return [_packed(order[:, : space.prefix]), files]
 
-    entries = annotate(rows, "vector", "order array<int>", permute, space.portion)
-    entries, postings = materialize(entries, "permutations"), min(postings, space.prefix)
-    sizes = _file_sizes(entries.withColumn("files", F.slice("order", 1, postings)), len(chosen))
+    entries = annotate(rows, "vector", "order binary, files array<int>", permute, space.portion)
+    entries = materialize(entries, "permutations")
+    sizes = _file_sizes(entries, len(chosen))
     index = PermutationIndex(entries, space, postings, sizes, probes=1, radius=0)
     return _calibrated(index, bounded_sample(rows, trial_queries, total, "id"), k, recall)
 
@@ -194,7 +198,7 @@ class _Pivots:
     def order(self, vectors: np.ndarray, stored: bool) -> np.ndarray:
         """For each vector all pivots, nearest first."""
         lifted = _lifted(vectors, self.longest) if stored else np.pad(vectors, ((0, 0), (0, 1)))
-        return np.argsort(-(lifted @ self.points.T), axis=1, kind="stable").astype(np.int32)
+        return np.argsort(-(lifted @ self.points.T), axis=1, kind="stable").astype(np.uint16)
 
 
 def _search_file(
@@ -209,18 +213,18 @@ def _search_file(
     """The best `MATCHES` of some queries among some entries of one pivot's file."""
     ids, vectors = posted["id"].to_numpy(), _matrix(posted["vector"], pivots.dimensions)
     found = [_top_matches(ids[:0], ids[:0], np.empty(0), k)]
-    orders = _matrix(posted["order"], pivots.prefix, np.int32)
+    orders = _unpacked(posted["order"], pivots.prefix)
     # A pair that meets in several files counts in the first of them.
-    earlier = np.cumsum(orders[:, :postings] == pivot, axis=1) == 0
+    earlier = (np.cumsum(orders[:, :postings] == pivot, axis=1) == 0).T[:, :, None]
     for batch in asked.to_batches(PAIRS_AT_ONCE // (len(ids) + len(pivots.points)) + 1):
-        query_ids, files = batch["id"].to_numpy(), batch["files"]
-        reads = np.zeros((len(batch), len(pivots.points)), bool)
-        reads[np.repeat(np.arange(len(batch)), files.value_lengths()), files.flatten()] = True
-        met_before = (reads[:, orders[:, :postings]] & earlier).any(axis=2)
+        query_ids = batch["id"].to_numpy()
+        file_bits = _unpacked(batch["file_bits"], math.ceil(len(pivots.points) / 8), np.uint8)
+        reads = np.unpackbits(file_bits, axis=1).T.astype(bool)
+        met_before = (reads.take(orders[:, :postings].T, axis=0) & earlier).any(axis=0).T
         counts = ~met_before & (query_ids[:, None] != ids)
 
-        query_orders = _matrix(batch["order"], pivots.prefix, np.int32)
-        distances = np.where(counts, footrule(query_orders, orders, len(pivots.points)), np.inf)
+        distances = footrule(_unpacked(batch["order"], pivots.prefix), orders, len(pivots.points))
+        distances = np.where(counts, distances, np.float32(np.inf))
         kth = np.sort(distances, axis=1)[:, :k][:, -1:]
         query, entry = np.nonzero(counts & (distances <= np.maximum(kth, radius)))
         scores = _inner_products(_matrix(batch["vector"], pivots.dimensions), query, vectors, entry)
@@ -234,7 +238,7 @@ def _calibrated(
     """Set `probes` and `radius` so that each loses half of what `recall` can spare."""
     truth = _best(_scan(index.entries, trials, k), k, "id").join(index.entries, "id")
     truth, pivots = truth.select("query_id", "order").toArrow(), index.pivots
-    orders = _matrix(truth["order"], pivots.prefix, np.int32)
+    orders = _unpacked(truth["order"], pivots.prefix)
     trial_orders = pivots.order(_matrix(trials["vector"], pivots.dimensions), stored=False)
     probes, radii = [1], [0]
     for trial, order in zip(trials["id"].to_numpy(), trial_orders):
@@ -286,6 +290,7 @@ def _tiles(
     )
     tiled = (
         rows.withColumn("pivot", F.explode("files"))
+        .drop("files")
         .where(other_parts > 0)
         .withColumn(own, F.pmod(F.hash("id"), own_parts))
         .withColumn(other, F.explode(F.sequence(F.lit(0), other_parts - 1)))
@@ -324,14 +329,22 @@ def _lifted(vectors: np.ndarray, longest: float) -> np.ndarray:
     return np.column_stack([scaled, np.sqrt(np.maximum(1 - (scaled**2).sum(axis=1), 0))])
 
 
-def _matrix(lists: pa.Array | pa.ChunkedArray, width: int, dtype: type = np.float64) -> np.ndarray:
+def _matrix(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     """A row for each list, cut or padded with zeros to `width`."""
     lists = lists.combine_chunks() if isinstance(lists, pa.ChunkedArray) else lists
     lengths = lists.value_lengths().to_numpy()
-    matrix = np.zeros((len(lists), lengths.max(initial=width)), dtype)
+    if (lengths == width).all():
+        return lists.flatten().to_numpy().astype(np.float64).reshape(len(lists), width)
+    matrix = np.zeros((len(lists), lengths.max(initial=width)))
     matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = lists.flatten().to_numpy()
     return matrix[:, :width]
 
 
-def _lists(matrix: np.ndarray) -> pa.Array:
-    return arrays.list_array(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
+def _packed(matrix: np.ndarray) -> pa.Array:
+    """Each row as bytes, which Spark moves in one piece where it would copy a list item by item."""
+    offsets = np.arange(len(matrix) + 1) * matrix.shape[1] * matrix.itemsize
+    return arrays.binary_array(matrix.tobytes(), offsets)
+
+
+def _unpacked(rows: pa.Array | pa.ChunkedArray, width: int, dtype: type = np.uint16) -> np.ndarray:
+    return np.frombuffer(b"".join(rows.to_pylist()), dtype).reshape(len(rows), width)
