@@ -49,6 +49,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], hot: Sequence
         return rows.join(table, list(keys), "left")
     alike = [F.col(key).try_cast(rows.schema[key].dataType) for key in keys]
     salts = F.when(F.xxhash64(*alike).isin(*hot), SALTS).otherwise(1)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
+    hashable = [name for name, kind in rows.dtypes if "map<" not in kind]
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*hashable), salts))
     repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(repeated, [*keys, "_salt"], "left").drop("_salt")
