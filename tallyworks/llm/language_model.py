@@ -60,17 +60,26 @@ class SuffixTreeModel:
     def score(
         self, docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text"
     ) -> DataFrame:
-        """For each id `n_tokens`, `n_known`, and the log10 probabilities `base_score` and `score`.
+        """For each row its id, `n_tokens`, `n_known`, `base_score` and `score`.
 
-        `score` predicts each token from the longest retained context before it, and `base_score`
-        from none. `n_known` counts the tokens that occurred in training. The end of a text is a
-        token, so a null or empty text has one.
+        Both scores are log10 probabilities. `score` predicts each token from the longest retained
+        context before it, and `base_score` from none. `n_known` counts the tokens that occurred in
+        training. The end of a text is a token, so a null or empty text has one.
 
-        Rows with the same id add up, and rows without one aren't scored. No other column is read.
+        Every row is scored on its own, also if its id is null or repeated. No other column is read.
         """
         texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-        texts, tree = texts.where("id IS NOT NULL"), self.tree
-        groups = _Groups.of(texts, self.shards)
+        if texts.groupBy("id").count().where("count > 1 OR id IS NULL").isEmpty():
+            return self._score_by_id(texts).withColumnRenamed("id", id_col)
+        # Written down, so that a task that is run again can't number its rows differently.
+        numbered = materialize(texts.withColumn("row", F.monotonically_increasing_id()), "numbered")
+        scores = self._score_by_id(numbered.select(F.col("row").alias("id"), "text"))
+        named = numbered.drop("text").join(scores.withColumnRenamed("id", "row"), "row")
+        return named.drop("row").withColumnRenamed("id", id_col)
+
+    def _score_by_id(self, texts: DataFrame) -> DataFrame:
+        """The `SCORES` of texts that each have an id of their own."""
+        tree, groups = self.tree, _Groups.of(texts, self.shards)
 
         def send_tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for chunk, tokens in _tokenized(batches):
@@ -91,8 +100,7 @@ class SuffixTreeModel:
         tokens = spread(texts).mapInArrow(send_tokens, PARCELS).groupBy("group")
         counts = self.counts.mapInArrow(send_counts, PARCELS).groupBy("group")
         sums = tokens.cogroup(counts).applyInArrow(score_group, PARCELS)
-        scores = sums.groupBy("group").applyInArrow(_total_sums, SCORES)
-        return scores.withColumnRenamed("id", id_col)
+        return sums.groupBy("group").applyInArrow(_total_sums, SCORES)
 
 
 def fit_suffix_tree(

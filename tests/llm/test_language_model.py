@@ -85,12 +85,17 @@ def test_scores_match_a_plain_tree_however_the_work_is_cut(spark, monkeypatch):
 
 
 def test_repeated_rows_missing_ids_and_a_model_of_nothing(spark):
-    docs = spark.createDataFrame([(1, "a b"), (1, "a b"), (-(2**63), None), (None, "c")], DOCUMENTS)
-    docs = docs.withColumns({"id": F.lit(9), "score": F.lit("high")})
-    model = fit_suffix_tree(docs.limit(0))
-    scores = by_id(model.score(docs), "n_tokens", "n_known", "base_score", "score")
-    assert scores == {1: (6, 0, 0.0, 0.0), -(2**63): (1, 0, 0.0, 0.0)}
-    assert fit_suffix_tree(docs).score(docs.limit(0)).collect() == []
+    rows = [(1, "a b"), (1, "a b"), (1, "a b c"), (-(2**63), None), (None, "c")]
+    docs = spark.createDataFrame(rows, DOCUMENTS).coalesce(2)
+    docs = docs.withColumns({"id": F.lit(9), "row": F.lit(9), "score": F.lit("high")})
+    unlearned = Counter(map(tuple, fit_suffix_tree(docs.limit(0)).score(docs).collect()))
+    assert unlearned == Counter((doc, len(tokens_of(text)), 0, 0.0, 0.0) for doc, text in rows)
+
+    model, plain = fit_suffix_tree(docs), PlainTree([text for _, text in rows], 4, 2e-5, 0.01)
+    shortest_first = sorted(rows, key=lambda row: len(row[1] or ""))
+    found = list(map(tuple, model.score(docs).orderBy("n_tokens").collect()))
+    assert found == [pytest.approx((doc, *plain.score(text))) for doc, text in shortest_first]
+    assert model.score(docs.limit(0)).collect() == []
 
 
 def test_the_job_on_the_sample_beats_the_base_on_unseen_documents(spark, sample_dir):
