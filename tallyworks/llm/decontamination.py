@@ -12,15 +12,16 @@ import math
 import unicodedata
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.llm import arrays
 from tallyworks.llm.batches import MIB, annotate, as_strings, rows_without
+from tallyworks.operators.lookups import hot_keys, lookup
 from tallyworks.sources.workspace import materialize, release
 
 SPACE = ord(" ")
@@ -51,8 +52,9 @@ def find_contamination(
     if some part of it is within floor(`error_rate` * length) edits of one of its windows. Items
     that are null or under `min_item_chars` would match by chance, and match nothing.
 
-    The corpus is never shuffled. The executors get about `windows_per_pass` windows at a time, and
-    a larger benchmark takes several passes, with the same result.
+    The executors get about `windows_per_pass` windows at a time, and search the corpus where it
+    lies. A larger benchmark takes several passes, with the same result: each reads the texts alone
+    and stores only what it finds, and one join hands all findings to the documents.
 
     Null and empty texts are clean, and so is everything if the benchmark is empty. An item that is
     repeated is named once, and one without an id as null. Repeated documents stay repeated. Other
@@ -63,16 +65,20 @@ def find_contamination(
     folding = _folding_table()
     windows = _windows(benchmark, folding, window_chars, stride, max(min_item_chars, 1))
     windows = materialize(windows, "windows")
-    passes = math.ceil(windows.count() / windows_per_pass)
+    passes = max(math.ceil(windows.count() / windows_per_pass), 1)
 
-    marked, stored = docs.withColumn("item_ids", F.array().cast("array<long>")), []
-    for number in range(passes):
+    def search(rows: DataFrame, number: int) -> DataFrame:
         share = windows.where(F.pmod(F.xxhash64("item_id", "window"), F.lit(passes)) == number)
-        marked = _mark(marked, text_col, share.toArrow(), folding, error_rate)
-        if number < passes - 1:
-            marked = materialize(marked, "marked")
-            release(*stored)
-            stored = [marked]
+        return _mark(rows, text_col, share.toArrow(), folding, error_rate)
+
+    def findings(number: int) -> DataFrame:
+        found = search(docs.select(text_col), number).where(F.size("item_ids") > 0)
+        return materialize(found.select(_digest(text_col), "item_ids").distinct(), "findings")
+
+    if passes == 1:
+        marked = search(docs, 0)
+    else:
+        marked = _with_findings(docs, text_col, [findings(number) for number in range(passes)])
     release(windows)
     return marked.withColumn("contaminated", F.size("item_ids") > 0)
 
@@ -89,17 +95,41 @@ def drop_contaminated(
 def _mark(
     docs: DataFrame, text_col: str, windows: pa.Table, folding: np.ndarray, error_rate: float
 ) -> DataFrame:
-    """Add to `item_ids` the items of these windows that each document quotes."""
+    """`docs` with the `item_ids` of those of these windows that each quotes."""
     if not len(windows):
-        return docs
+        return docs.withColumn("item_ids", _no_items())
     index = _GramIndex.of(windows, error_rate)
 
     def search(texts: pa.Array) -> Sequence:
         return [index.quoted_items(*_fold(as_strings(texts), folding, gap=index.band))]
 
-    searched = annotate(docs, text_col, "contaminated array<long>", search, chunk_bytes=MIB // 2)
-    found = F.sort_array(F.array_union("item_ids", "contaminated"))
-    return searched.withColumn("item_ids", found).drop("contaminated")
+    searched = annotate(docs, text_col, "item_ids array<long>", search, chunk_bytes=MIB // 2)
+    return searched.withColumn("item_ids", _each_once(F.col("item_ids")))
+
+
+def _with_findings(docs: DataFrame, text_col: str, findings: Sequence[DataFrame]) -> DataFrame:
+    """`docs` with the `item_ids` that all passes found. A pass has one row per text at most."""
+    together = _each_once(F.flatten(F.collect_list("item_ids"))).alias("found")
+    found = materialize(reduce(DataFrame.union, findings).groupBy("digest").agg(together), "found")
+    release(*findings)
+    clean = docs.withColumn("item_ids", _no_items())
+    hidden = [name if name == "item_ids" else f"c{at}" for at, name in enumerate(clean.columns)]
+    keyed = clean.select("*", _digest(text_col)).toDF(*hidden, "digest")
+    joined = lookup(keyed, found, ["digest"], hot_keys(keyed, ["digest"]))
+    marked = joined.withColumn("item_ids", F.coalesce("found", "item_ids"))
+    return marked.select(hidden).toDF(*clean.columns)
+
+
+def _digest(text_col: str) -> Column:
+    return F.sha2(text_col, 256).alias("digest")
+
+
+def _each_once(item_ids: Column) -> Column:
+    return F.sort_array(F.array_distinct(item_ids))
+
+
+def _no_items() -> Column:
+    return F.array().cast("array<long>")
 
 
 def _windows(

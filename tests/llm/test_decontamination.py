@@ -80,6 +80,21 @@ def test_odd_rows_and_matches_that_would_span_two_documents(spark):
     assert drop_contaminated(docs.limit(0), benchmark).collect() == []
 
 
+def test_several_passes_agree_with_one_on_hot_texts_and_odd_columns(spark):
+    one, other = prose(1, 12), prose(2, 12)
+    benchmark = spark.createDataFrame([(5, one), (4, other), (None, other)], ITEMS)
+    docs = documents(spark, [one] * 3000 + [f"{other} {one}", *ODD_TEXTS]).select(
+        *(F.lit("no").alias(name) for name in ("item_ids", "digest", "found", "a.b", "a.b")),
+        F.create_map(F.lit("id"), "doc_id").alias("tags"),
+        "*",
+    )
+    single, several = (find_contamination(docs, benchmark, windows_per_pass=n) for n in (99, 3))
+    assert several.dtypes == single.dtypes
+    rows = several.orderBy("doc_id").collect()
+    assert rows == single.orderBy("doc_id").collect()
+    assert [row.item_ids for row in rows if row.contaminated] == [[5]] * 3000 + [[None, 4, 5]]
+
+
 def test_the_job_on_the_sample(spark, sample_dir):
     items = {
         row["item_id"]: folded(row["text"]).strip() for row in sample_rows(sample_dir, "benchmark")
