@@ -51,8 +51,16 @@ def with_previous(
     return local.select(*rows.columns, previous.alias(name))
 
 
-def with_row_number(rows: DataFrame, keys: Sequence[str], id_column: str, name: str) -> DataFrame:
-    """Add `row_number()` over `keys`, by a unique numeric id, as the column `name`.
+def with_row_number(
+    rows: DataFrame,
+    keys: Sequence[str],
+    id_column: str,
+    name: str,
+    *,
+    ties: Sequence[str] = (),
+    kind: str = "int",
+) -> DataFrame:
+    """Add `row_number()` over `keys` as the column `name`, by a numeric id (null first) and `ties`.
 
     The stretches are quantile ranges of the id over the whole table, so each holds a known small
     share of the rows however ids and groups are distributed. Finding them reads the ids at once.
@@ -66,10 +74,10 @@ def with_row_number(rows: DataFrame, keys: Sequence[str], id_column: str, name:
         .select(*stretch, F.sum("count").over(earlier).alias("_offset"))
         .where(F.col("_offset").isNotNull())
     )
-    position = F.row_number().over(Window.partitionBy(*stretch).orderBy(id_column))
+    position = F.row_number().over(Window.partitionBy(*stretch).orderBy(id_column, *ties))
     numbered = join_null_safe(ranged.withColumn(name, position), offsets, stretch, "left")
     number = F.col(name) + F.coalesce("_offset", F.lit(0))
-    return numbered.select(*rows.columns, number.cast("int").alias(name))
+    return numbered.select(*rows.columns, number.cast(kind).alias(name))
 
 
 def aggregate_with_median(

@@ -58,6 +58,14 @@ def test_row_number_equals_a_window(skewed):
     assert_same_rows(rows_of(with_row_number(skewed, ["key"], "id", "n")), rows_of(expected))
 
 
+def test_row_number_puts_null_ids_first_and_breaks_ties(skewed):
+    rows = skewed.withColumn("value", F.expr("nullif(value, 7)"))
+    in_order = Window.partitionBy("key").orderBy("value", "id")
+    expected = rows.withColumn("n", F.row_number().over(in_order))
+    result = with_row_number(rows, ["key"], "value", "n", ties=["id"], kind="bigint")
+    assert_same_rows(rows_of(result), rows_of(expected))
+
+
 def test_previous_equals_a_window(skewed):
     order = ["value", "id"]
     result = with_previous(skewed, ["key"], F.floor(F.col("value") / 7), order, "id", "before")
