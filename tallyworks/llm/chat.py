@@ -9,12 +9,12 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import groupby, islice
+from itertools import compress, groupby, islice
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -23,11 +23,14 @@ from tallyworks.llm import chat_template
 from tallyworks.llm.arrays import code_points
 from tallyworks.llm.batches import MIB, chunks
 from tallyworks.llm.chat_template import Turn
+from tallyworks.operators.groups import SaltedGroups
+from tallyworks.operators.ordering import with_row_number
+from tallyworks.sources.workspace import materialize
 
 Template = Callable[[Sequence[Turn]], str]
 
 FORMATTED = """
-    conv_id long, section long, part int, formatted string, rewrites_history boolean,
+    conv_id long, section long, formatted string, rewrites_history boolean,
     spans array<struct<role string, start int, end int, text_start int, text_end int, loss boolean>>
 """
 DIGESTS = """
@@ -35,6 +38,8 @@ DIGESTS = """
     formatted_chars long, rewrites_history boolean
 """
 
+CONVERSATIONS = SaltedGroups(["conv_id"], spread_by=["turn"])
+
 STAND_INS = ("0", "1")
 ROWS_AT_ONCE = 256
 
@@ -45,6 +50,7 @@ def format_conversations(
     *,
     loss_roles: Sequence[str] = ("assistant",),
     max_turns: int = 512,
+    context_turns: int = 2,
 ) -> DataFrame:
     """The `formatted` text of each conversation in `conv_id`, `turn`, `role` and `text`.
 
@@ -53,32 +59,41 @@ def format_conversations(
     tells that adding a turn changed what was already rendered. The spans then describe the final
     text, and a text that it leaves out has an empty span.
 
-    A conversation is one row if its turns are numbered under `max_turns`. A longer one is cut, with
-    no turn lost, into a `section` for every `max_turns` numbers, and where numbers repeat into
-    `part`s of `max_turns` rows. Each is formatted on its own, so no task has to hold a whole
-    conversation.
+    A conversation of up to `max_turns` rows is one row, however they are numbered. A longer one
+    has a `section` for every `max_turns` rows, so no task has to hold it whole. A section is
+    rendered with `context_turns` on either side and then cut out. For a template that keeps history
+    and looks no further back, the sections in order are exactly the text of the whole conversation.
 
     Null roles and texts are empty. Rows are ordered by turn (null first), role and text, and a
     repeated row is a repeated turn. Rows without `conv_id` are one conversation. No other column is
     read.
     """
+    if max_turns < 1 or context_turns < 0:
+        raise ValueError("max_turns must be at least 1, and context_turns at least 0")
 
-    def format_parts(rows: Iterator[tuple]) -> Iterator[tuple]:
+    def format_sections(rows: Iterator[tuple]) -> Iterator[tuple]:
         for key, section in groupby(rows, itemgetter(0, 1)):
-            said = map(itemgetter(2, 3), section)
-            for number, part in enumerate(_batched(said, max_turns)):
-                formatted, places, rewrites = locate_turns(template, part)
-                spans = [(role, *at, role in loss_roles) for (role, _), at in zip(part, places)]
-                yield *key, number, formatted, rewrites, spans
+            *_, roles, texts, is_own = zip(*section)
+            if not any(is_own):
+                continue
+            formatted, places, rewrites = locate_turns(template, list(zip(roles, texts)))
+            places = np.array(list(compress(places, is_own)))
+            own = zip(compress(roles, is_own), (places - places.min()).tolist())
+            spans = [(role, *at, role in loss_roles) for role, at in own]
+            yield *key, formatted[places.min() : places.max()], rewrites, spans
 
     rows = turns.select(
         F.col("conv_id").cast("long"),
-        F.expr(f"coalesce(turn, 0) div {int(max_turns)}").alias("section"),
         "turn",
         *(F.make_valid_utf8(F.coalesce(name, F.lit(""))).alias(name) for name in ("role", "text")),
     )
-    ordered = rows.repartition("conv_id", "section").sortWithinPartitions(*rows.columns)
-    return _map_rows(ordered.drop("turn"), "text", format_parts, FORMATTED)
+    ordered = (
+        _in_sections(rows, max_turns, context_turns)
+        .repartition("conv_id", "section")
+        .sortWithinPartitions("conv_id", "section", "position", "turn", "role", "text")
+        .select("conv_id", "section", "role", "text", "is_own")
+    )
+    return _map_rows(ordered, "text", format_sections, FORMATTED)
 
 
 def locate_turns(template: Template, turns: Sequence[Turn]) -> tuple[str, list[tuple], bool]:
@@ -107,15 +122,15 @@ def read_back(formatted: DataFrame) -> DataFrame:
     """`DIGESTS` of what the default template's output says, for comparison with the input.
 
     `turns_sha256` hashes role, line break, text and line break for each turn parsed from the
-    output. `loss_sha256` hashes the unescaped text under the loss mask. The parts of a long
+    output. `loss_sha256` hashes the unescaped text under the loss mask. The sections of a long
     conversation stream through the hash one after the other.
     """
 
     def digest(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for conv_id, parts in groupby(rows, itemgetter(0)):
+        for conv_id, sections in groupby(rows, itemgetter(0)):
             said, learned = hashlib.sha256(), hashlib.sha256()
             n_turns, loss_chars, chars, rewritten = 0, 0, 0, False
-            for _, text, rewrites, spans in parts:
+            for _, text, rewrites, spans in sections:
                 turns = chat_template.parse(text)
                 masked = (text[s["text_start"] : s["text_end"]] for s in spans if s["loss"])
                 loss = "".join(map(chat_template.unescape, masked))
@@ -126,8 +141,36 @@ def read_back(formatted: DataFrame) -> DataFrame:
             digests = (n_turns, said.hexdigest(), loss_chars, learned.hexdigest())
             yield conv_id, *digests, chars, rewritten
 
-    ordered = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "section", "part")
-    return _map_rows(ordered.drop("section", "part"), "formatted", digest, DIGESTS)
+    ordered = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "section")
+    return _map_rows(ordered.drop("section"), "formatted", digest, DIGESTS)
+
+
+def _in_sections(rows: DataFrame, max_turns: int, context_turns: int) -> DataFrame:
+    """Each row in the `section` that `is_own`, and in those that it gives context to.
+
+    Only the rows of long conversations take the detour of finding their `position`.
+    """
+
+    def section_at(shift: int) -> Column:
+        return F.expr(f"greatest(position - 1 + {int(shift)}, 0) div {int(max_turns)}")
+
+    whole = {"position": F.lit(0), "section": F.lit(0).cast("long"), "is_own": F.lit(True)}
+    sizes = CONVERSATIONS.aggregate(rows, size=F.count("*"))
+    long = materialize(sizes.where(F.col("size") > max_turns), "long-conversations")
+    if long.isEmpty():
+        return rows.withColumns(whole)
+    numbered = with_row_number(
+        CONVERSATIONS.attach(rows, long, "semi"),
+        ["conv_id"],
+        "turn",
+        "position",
+        ties=["role", "text"],
+        kind="bigint",
+    )
+    near = F.sequence(section_at(-context_turns), section_at(context_turns))
+    cut = numbered.withColumn("section", F.explode(near))
+    cut = cut.withColumn("is_own", F.col("section") == section_at(0))
+    return CONVERSATIONS.attach(rows, long, "anti").withColumns(whole).unionByName(cut)
 
 
 def _text_span(

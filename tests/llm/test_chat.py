@@ -66,6 +66,9 @@ def test_a_template_that_rewrites_history_is_detected(spark):
     formatted, spans, rewrites = found[1]
     assert rewrites and not found[2][2]
     assert [formatted[s.text_start : s.text_end] for s in spans if s.loss] == ["yes", said[3]]
+    sections = format_conversations(turns, forgetful, max_turns=2).where("conv_id = 1").collect()
+    assert [each.formatted for each in sorted(sections)] == ["hi|yes", f"|why|{said[3]}"]
+    assert all(each.rewrites_history for each in sections)
 
 
 def test_odd_rows_and_conversations_that_are_cut(spark):
@@ -79,6 +82,28 @@ def test_odd_rows_and_conversations_that_are_cut(spark):
     assert read_back(format_conversations(turns.limit(0))).collect() == []
 
 
+def test_gaps_in_the_numbering_cut_nothing(spark):
+    said = [("user", "why"), ("assistant", "because")]
+    rows = [(1, turn, *words) for turn, words in zip((-5000, 2**62), said)]
+    formatted = format_conversations(spark.createDataFrame(rows, TURNS))
+    assert by_id(formatted, "formatted") == {1: render(said)}
+
+
+def test_sections_add_up_to_the_text_of_the_whole_conversation(spark):
+    def names_new_speakers(turns):
+        before = [None, *(role for role, _ in turns)]
+        lines = (f"{role}: " * (role != last) + text for (role, text), last in zip(turns, before))
+        return "<s>" + "\n".join(lines)
+
+    said = [(("user", "assistant")[at // 3 % 2], prose(at, 3)) for at in range(22)]
+    turns = spark.createDataFrame([(1, at**4, *words) for at, words in enumerate(said)], TURNS)
+    sections = sorted(format_conversations(turns, names_new_speakers, max_turns=4).collect())
+    assert [len(each.spans) for each in sections] == [4, 4, 4, 4, 4, 2]
+    assert "".join(each.formatted for each in sections) == names_new_speakers(said)
+    spans = [(each.formatted, span) for each in sections for span in each.spans]
+    assert [(span.role, text[span.text_start : span.text_end]) for text, span in spans] == said
+
+
 def test_the_job_on_the_sample(spark, sample_dir):
     rows = [tuple(row.values()) for row in sample_rows(sample_dir, "conversations")]
     formatted = queries.formatted_conversations(spark, sample_dir)

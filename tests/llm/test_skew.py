@@ -3,6 +3,7 @@
 A third of each made-up table is one text or a near copy, one word, vector, host or conversation.
 """
 
+import math
 from collections import defaultdict
 
 import numpy as np
@@ -24,7 +25,7 @@ JOBS = {
     "language_model_scores": ({}, ROWS),
     "nearest_embeddings": ({}, ROWS),
     "url_verdicts": ({"block": ["test/"]}, ROWS),
-    "formatted_conversations": ({"max_turns": 60}, 2 * ROWS // 3 + ROWS // 60),
+    "formatted_conversations": ({"max_turns": 60}, 2 * ROWS // 3 + math.ceil(ROWS / 3 / 60)),
 }
 
 
