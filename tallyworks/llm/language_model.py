@@ -28,7 +28,7 @@ from tallyworks.llm.context_tree import (
     add_up,
     longer_context,
 )
-from tallyworks.llm.parcels import PARCELS, make_records, pack, unpack
+from tallyworks.llm.parcels import PARCELS, SENT, Route, make_records, pack, unpack
 from tallyworks.sources.workspace import materialize
 
 TOKEN = np.dtype([("word", "u8"), ("node", "i4"), ("doc", "i8")])
@@ -80,13 +80,14 @@ class SuffixTreeModel:
     def _score_by_id(self, texts: DataFrame) -> DataFrame:
         """The `SCORES` of texts that each have an id of their own."""
         tree, groups = self.tree, _Groups.of(texts, self.shards)
+        by_word, by_id = Route.to(groups.count, TOKEN), Route.to(groups.count, SUMS)
 
         def send_tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for chunk, tokens in _tokenized(batches):
                 states, ids = tree.states(tokens), np.repeat(chunk["id"].to_numpy(), tokens.lengths)
                 order, _ = arrays.sort_pairs(arrays.dense_ranks(tokens.words)[1], states)
                 records = make_records(TOKEN, tokens.words, states, ids).take(order)
-                yield pack(records, groups.choose(records["word"], salts=records["doc"]))
+                yield by_word.send(records, groups.choose(records["word"], salts=records["doc"]))
 
         def send_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for shard in (batch.slice(at, 1) for batch in batches for at in range(len(batch))):
@@ -94,13 +95,17 @@ class SuffixTreeModel:
                     yield shard.set_column(0, "group", pa.array([group]))
 
         def score_group(tokens: pa.Table, counts: pa.Table) -> pa.Table:
-            sums = _partial_sums(unpack(tokens, TOKEN), Distributions(tree, unpack(counts, COUNT)))
-            return pa.table(pack(sums, _shard_of(arrays.mix(sums["id"]), groups.count)))
+            smoothed = Distributions(tree, unpack(counts, COUNT))
+            sums = _partial_sums(by_word.receive(tokens), smoothed)
+            return pa.table(by_id.send(sums, _shard_of(arrays.mix(sums["id"]), groups.count)))
 
-        tokens = spread(texts).mapInArrow(send_tokens, PARCELS).groupBy("group")
+        def add_group(parcels: pa.Table) -> pa.Table:
+            return _total_sums(by_id.receive(parcels))
+
+        tokens = by_word.deliver(spread(texts).mapInArrow(send_tokens, SENT))
         counts = self.counts.mapInArrow(send_counts, PARCELS).groupBy("group")
-        sums = tokens.cogroup(counts).applyInArrow(score_group, PARCELS)
-        return sums.groupBy("group").applyInArrow(_total_sums, SCORES)
+        sums = tokens.cogroup(counts).applyInArrow(score_group, SENT)
+        return by_id.deliver(sums).applyInArrow(add_group, SCORES)
 
 
 def fit_suffix_tree(
@@ -181,14 +186,15 @@ def _frequent_contexts(
 def _count_successors(texts: DataFrame, tree: ContextTree, shards: int) -> DataFrame:
     """For each shard a parcel with the `COUNT`s of its words after every context."""
     groups = _Groups.of(texts, shards)
+    by_word = Route.to(groups.count, COUNT)
 
     def count_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, tokens in _tokenized(batches):
             counts = add_up(tokens.words, tree.states(tokens), np.ones(len(tokens.words), np.int64))
-            yield pack(counts, groups.choose(counts["word"], salts=counts["node"]))
+            yield by_word.send(counts, groups.choose(counts["word"], salts=counts["node"]))
 
     def count_group(parcels: pa.Table) -> pa.Table:
-        counts = unpack(parcels, COUNT)
+        counts = by_word.receive(parcels)
         counts = add_up(counts["word"], counts["node"], counts["count"])
         return pa.table(pack(counts, _shard_of(counts["word"], shards)))
 
@@ -196,8 +202,8 @@ def _count_successors(texts: DataFrame, tree: ContextTree, shards: int) -> DataF
         counts = tree.with_suffixes(unpack(parcels, COUNT))
         return pa.table(pack(counts, _shard_of(counts["word"], shards)))
 
-    by_chunk = spread(texts).mapInArrow(count_chunks, PARCELS)
-    by_group = by_chunk.groupBy("group").applyInArrow(count_group, PARCELS)
+    by_chunk = spread(texts).mapInArrow(count_chunks, SENT)
+    by_group = by_word.deliver(by_chunk).applyInArrow(count_group, PARCELS)
     return by_group.groupBy("group").applyInArrow(count_shard, PARCELS)
 
 
@@ -233,8 +239,7 @@ def _partial_sums(tokens: np.ndarray, smoothed: Distributions) -> np.ndarray:
     return make_records(SUMS, ids, *sums)
 
 
-def _total_sums(parcels: pa.Table) -> pa.Table:
-    sums = unpack(parcels, SUMS)
+def _total_sums(sums: np.ndarray) -> pa.Table:
     ids, which = arrays.dense_ranks(sums["id"])
     totals = {name: np.bincount(which, sums[name]).astype(SUMS[name]) for name in SUMS.names[1:]}
     return pa.table({"id": ids, **totals})

@@ -1,22 +1,105 @@
 """Shuffling a record per word or byte of a corpus without a Spark row for each.
 
 The records that a chunk sends to one group travel as one row, a parcel. Packed like this, they take
-a few bytes each instead of some twenty.
+a few bytes each instead of some twenty. The more groups there are, the less a chunk has for each;
+a `Route` keeps the parcels full all the same.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
 import zstandard
-
-from tallyworks.llm.arrays import binary_array, binary_parts, changes, offsets_of, sort_pairs
+from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
+
+from tallyworks.llm.arrays import (
+    binary_array,
+    binary_parts,
+    changes,
+    offsets_of,
+    sort_pairs,
+    stretches,
+)
 
 PARCELS = "group long, size long, compressed boolean, records binary"
+SENT = f"{PARCELS}, source long"
 
 # With fewer records to a parcel, compressing each one costs more than it saves.
 WORTH_COMPRESSING = 64
 
+# A chunk has up to about a million records, which fill this many parcels well.
+MAX_DESTINATIONS = 2048
+RELAYS_PER_REGION = 64
+RELAYED_AT_ONCE = 1 << 20
+
+
+@dataclass(frozen=True)
+class Route:
+    """The way that records of one type take to their groups.
+
+    Up to `MAX_DESTINATIONS` groups, parcels go there directly. Beyond that, a chunk fills a parcel
+    for each region of neighbouring groups. Relays gather a region's parcels from many chunks and
+    repack them by group. Two shuffles of full parcels take less room than one of single records,
+    and a group receives the same either way.
+    """
+
+    dtype: np.dtype
+    region_size: int
+
+    @classmethod
+    def to(cls, groups: int, dtype: np.dtype) -> Route:
+        """The route to this many groups, which are numbered from 0."""
+        return cls(dtype, max(math.ceil(groups / MAX_DESTINATIONS), 1))
+
+    def send(self, records: np.ndarray, groups: np.ndarray, source: int = 0) -> pa.RecordBatch:
+        """A chunk's records as rows of `SENT`, each addressed to its group."""
+        if self.region_size > 1:
+            order, _ = sort_pairs(groups, np.zeros(len(groups), np.int8))
+            records = make_records(self._addressed, records, groups, source).take(order)
+            groups = records["group"] // self.region_size
+        return _from_source(pack(records, groups), source)
+
+    def deliver(self, sent: DataFrame) -> GroupedData:
+        """Shuffle the rows that `send` made to their groups."""
+        if self.region_size > 1:
+            sent = (
+                sent.withColumn("relay", F.spark_partition_id() % RELAYS_PER_REGION)
+                .repartition("group", "relay")
+                .sortWithinPartitions("group")
+                .mapInArrow(self._repack, SENT)
+            )
+        return sent.groupBy("group")
+
+    def receive(self, parcels: pa.Table) -> np.ndarray:
+        """The records of one delivered group, in any order."""
+        if self.region_size == 1:
+            return unpack(parcels, self.dtype)
+        return unpack(parcels, self._addressed)["record"].copy()
+
+    def receive_by_source(self, parcels: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """The records and their ascending sources. Those of one `send` keep their order."""
+        if self.region_size == 1:
+            parcels = parcels.sort_by("source")
+            sources = np.repeat(parcels["source"].to_numpy(), parcels["size"].to_numpy())
+            return unpack(parcels, self.dtype), sources
+        addressed = unpack(parcels, self._addressed)
+        order = np.argsort(addressed["source"], kind="stable")
+        return addressed["record"].take(order), addressed["source"].take(order)
+
+    @property
+    def _addressed(self) -> np.dtype:
+        return np.dtype([("record", self.dtype), ("group", "i4"), ("source", "i4")])
+
+    def _repack(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for load in _loads(batches, RELAYED_AT_ONCE):
+            addressed = unpack(load, self._addressed)
+            yield _from_source(pack(addressed, addressed["group"]), 0)
+
 
 def pack(records: np.ndarray, groups: np.ndarray) -> pa.RecordBatch:
     """A parcel for each group that occurs, with the group's records in their given order."""
@@ -78,3 +161,22 @@ def decompress(data: bytes | pa.Buffer, dtype: np.dtype) -> np.ndarray:
     width = np.dtype(dtype).itemsize
     planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(width, -1)
     return np.cumsum(planes, axis=1, dtype=np.uint8).T.reshape(-1).view(dtype)
+
+
+def _loads(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
+    """Consecutive parcels with about `size` records, however Spark has batched them."""
+    load, records = [], 0
+    for batch in batches:
+        sizes = batch["size"].to_numpy()
+        for start, stop in stretches(sizes, max(size // 4, 1)):
+            load.append(batch.slice(start, stop - start))
+            records += sizes[start:stop].sum()
+            if records >= size:
+                yield pa.Table.from_batches(load)
+                load, records = [], 0
+    if load:
+        yield pa.Table.from_batches(load)
+
+
+def _from_source(parcels: pa.RecordBatch, source: int) -> pa.RecordBatch:
+    return parcels.append_column("source", pa.array(np.full(len(parcels), source)))

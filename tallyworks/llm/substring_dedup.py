@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.llm import arrays
 from tallyworks.llm.batches import MIB, as_bytes, chunks, group_count, spread
-from tallyworks.llm.parcels import PARCELS, make_records, pack, unpack
+from tallyworks.llm.parcels import SENT, Route, make_records
 from tallyworks.llm.suffix_sort import BLOCKS, find_repeats, make_block
 from tallyworks.operators.groups import SaltedGroups
 from tallyworks.sources.workspace import materialize, release
@@ -99,24 +99,25 @@ def _later_copies(digests: DataFrame) -> DataFrame:
 
 def _shared_stretches(texts: DataFrame, min_bytes: int, blocks: int) -> DataFrame:
     """For each block, parcels of the `STRETCH`es whose minimizer is in several documents."""
+    by_minimizer, by_block = Route.to(blocks, ANCHOR), Route.to(blocks, STRETCH)
 
     def send_anchors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, "text", SIEVED_BYTES):
             parts = chunks([chunk], "text", HASHED_BYTES)
             anchors = np.concatenate([_anchors(part, min_bytes) for part in parts])
-            yield pack(*_route(anchors, blocks))
+            yield by_minimizer.send(*_meeting_groups(anchors, blocks))
 
     def keep_shared(parcels: pa.Table) -> pa.Table:
-        anchors = unpack(parcels, ANCHOR)
+        anchors = by_minimizer.receive(parcels)
         _, which, spread_out = _spread_over_documents(anchors)
         shared = anchors.compress(spread_out[which])
         stretches = make_records(STRETCH, *(shared[name] for name in STRETCH.names))
-        return pa.table(pack(stretches, stretches["doc"] % blocks))
+        return pa.table(by_block.send(stretches, stretches["doc"] % blocks))
 
     # Sorted, so that a task that is run again makes the same chunks and routes them alike.
     ordered = texts.sortWithinPartitions(ROW)
-    anchors = ordered.mapInArrow(send_anchors, PARCELS)
-    return anchors.groupBy("group").applyInArrow(keep_shared, PARCELS)
+    anchors = ordered.mapInArrow(send_anchors, SENT)
+    return by_minimizer.deliver(anchors).applyInArrow(keep_shared, SENT)
 
 
 def _anchors(texts: pa.RecordBatch, min_bytes: int) -> np.ndarray:
@@ -137,7 +138,7 @@ def _anchors(texts: pa.RecordBatch, min_bytes: int) -> np.ndarray:
     return make_records(ANCHOR, minimizers[starts], docs, starts - offsets[owners], counts)
 
 
-def _route(anchors: np.ndarray, groups: int) -> tuple[np.ndarray, np.ndarray]:
+def _meeting_groups(anchors: np.ndarray, groups: int) -> tuple[np.ndarray, np.ndarray]:
     """Anchors meet in the group of their minimizer, unless the chunk alone shows it to be shared.
 
     Those go to a group that differs from chunk to chunk, and only one stands in for them.
@@ -160,9 +161,10 @@ def _spread_over_documents(anchors: np.ndarray) -> Sequence[np.ndarray]:
 
 def _passages(texts: DataFrame, shared: DataFrame, min_bytes: int, blocks: int) -> DataFrame:
     """`BLOCKS` of the text under the `shared` stretches."""
+    route = Route.to(blocks, STRETCH)
 
     def cut_out(key: tuple, rows: pa.Table, parcels: pa.Table) -> pa.Table:
-        stretches = unpack(parcels, STRETCH)
+        stretches = route.receive(parcels)
         docs, which = arrays.dense_ranks(stretches["doc"])
         starts = (which.astype(np.int64) << 32) + stretches["start"]
         starts, stops = arrays.merge_ranges(starts, starts + stretches["count"] + min_bytes - 1)
@@ -180,7 +182,7 @@ def _passages(texts: DataFrame, shared: DataFrame, min_bytes: int, blocks: int)
         return make_block(key[0].as_py(), passages)
 
     by_block = texts.withColumn("block", F.pmod("doc", F.lit(blocks))).groupBy("block")
-    return by_block.cogroup(shared.groupBy("group")).applyInArrow(cut_out, BLOCKS)
+    return by_block.cogroup(route.deliver(shared)).applyInArrow(cut_out, BLOCKS)
 
 
 def _next_prime(least: int) -> int:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.llm import arrays
 from tallyworks.llm.batches import group_count
-from tallyworks.llm.parcels import PARCELS, compress, decompress, make_records, pack, unpack
+from tallyworks.llm.parcels import SENT, Route, compress, decompress, make_records
 from tallyworks.sources.workspace import materialize, release
 
 BLOCKS = "block long, n_positions long, passages binary, symbols binary, ranks binary"
@@ -64,15 +64,20 @@ def find_repeats(blocks: DataFrame, min_bytes: int) -> DataFrame:
 def doubled(state: DataFrame, length: int, goal: int) -> DataFrame:
     """One pass over `BLOCKS` that rank `length` bytes; on reaching `goal` it gives `REPEATS`."""
     step = min(length, goal - length)
-    answers = materialize(_sort_and_rank(state, step, is_last=length + step == goal), "ranks")
-    reranked = materialize(_rerank(state, answers, step, length + step, goal), "suffixes")
+    positions, last_block = state.agg(F.sum("n_positions"), F.max("block")).fillna(0).first()
+    splitters, back = _splitters(state, step, positions), Route.to(last_block + 1, ANSWER)
+    ranked = _sort_and_rank(state, step, splitters, back, is_last=length + step == goal)
+    answers = materialize(ranked, "ranks")
+    reranked = materialize(_rerank(state, answers, back, step, length + step, goal), "suffixes")
     release(answers)
     return reranked
 
 
-def _sort_and_rank(state: DataFrame, step: int, is_last: bool) -> DataFrame:
+def _sort_and_rank(
+    state: DataFrame, step: int, splitters: np.ndarray, back: Route, is_last: bool
+) -> DataFrame:
     """Parcels of `ANSWER`s for each block from each `source` range, one per distinct pair."""
-    splitters = _splitters(state, step)
+    out = Route.to(len(splitters) + 1, PAIR)
 
     def send_pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in read_blocks(batches):
@@ -82,11 +87,10 @@ def _sort_and_rank(state: DataFrame, step: int, is_last: bool) -> DataFrame:
                 pairs["doc"] = 0
             cuts = np.searchsorted(_sort_keys(pairs), splitters)
             ranges = np.cumsum(np.bincount(cuts, minlength=len(pairs))[: len(pairs)])
-            yield _from_source(pack(pairs, ranges), block.number)
+            yield out.send(pairs, ranges, block.number)
 
     def rank_range(key: tuple, parcels: pa.Table) -> pa.Table:
-        parcels = parcels.sort_by("source")
-        pairs, number = unpack(parcels, PAIR), key[0].as_py()
+        (pairs, blocks), number = out.receive_by_source(parcels), key[0].as_py()
         keys = _sort_keys(pairs).copy()
         order = np.argsort(keys, kind="stable")
         is_new = arrays.changes(*keys.take(order).view(np.uint64).reshape(-1, 2).T)
@@ -95,17 +99,14 @@ def _sort_and_rank(state: DataFrame, step: int, is_last: bool) -> DataFrame:
         earlier = np.minimum.reduceat(docs, starts)[rank] < docs
         answers = np.empty(len(pairs), ANSWER)
         answers.put(order, make_records(ANSWER, (number << 32) + rank, elsewhere, earlier))
-        blocks = np.repeat(parcels["source"].to_numpy(), parcels["size"].to_numpy())
-        return pa.table(_from_source(pack(answers, blocks), number))
+        return pa.table(back.send(answers, blocks, number))
 
-    schema = f"{PARCELS}, source long"
-    return state.mapInArrow(send_pairs, schema).groupBy("group").applyInArrow(rank_range, schema)
+    return out.deliver(state.mapInArrow(send_pairs, SENT)).applyInArrow(rank_range, SENT)
 
 
-def _splitters(state: DataFrame, step: int) -> np.ndarray:
+def _splitters(state: DataFrame, step: int, positions: int) -> np.ndarray:
     """Sort keys that cut the distinct pairs into ranges of similar size. They change no result."""
-    total = state.agg(F.sum("n_positions")).first()[0] or 0
-    ranges = min(group_count(state, total, PAIRS_PER_RANGE), MAX_RANGES)
+    ranges = min(group_count(state, positions, PAIRS_PER_RANGE), MAX_RANGES)
 
     def sample(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in read_blocks(batches):
@@ -117,17 +118,19 @@ def _splitters(state: DataFrame, step: int) -> np.ndarray:
     return np.unique(_evenly_spaced(np.sort(keys), ranges))
 
 
-def _rerank(state: DataFrame, answers: DataFrame, step: int, length: int, goal: int) -> DataFrame:
+def _rerank(
+    state: DataFrame, answers: DataFrame, back: Route, step: int, length: int, goal: int
+) -> DataFrame:
     """`BLOCKS` with the ranks of `length` bytes, or `REPEATS` if that is the `goal`."""
 
     def apply(rows: pa.Table, parcels: pa.Table) -> pa.Table:
         (block,) = read_blocks(rows.to_batches())
-        pairs, received = block.sorted_pairs(step), unpack(parcels.sort_by("source"), ANSWER)
+        pairs, (received, _) = block.sorted_pairs(step), back.receive_by_source(parcels)
         if length == goal:
             return block.repeats(pairs, received, length)
         return block.reranked(pairs, received, least_run=goal - length + 1)
 
-    together = state.groupBy("block").cogroup(answers.groupBy("group"))
+    together = state.groupBy("block").cogroup(back.deliver(answers))
     return together.applyInArrow(apply, REPEATS if length == goal else BLOCKS)
 
 
@@ -230,7 +233,3 @@ def _sort_keys(pairs: np.ndarray) -> np.ndarray:
 
 def _evenly_spaced(values: np.ndarray, count: int) -> np.ndarray:
     return values[np.unique(np.arange(count) * len(values) // count)] if len(values) else values
-
-
-def _from_source(parcels: pa.RecordBatch, source: int) -> pa.RecordBatch:
-    return parcels.append_column("source", pa.array(np.full(len(parcels), source)))

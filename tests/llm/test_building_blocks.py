@@ -8,7 +8,8 @@ from hypothesis import strategies as st
 
 from tallyworks.llm import arrays
 from tallyworks.llm.batches import annotate, as_bytes, bounded_sample, chunks
-from tallyworks.llm.parcels import make_records, pack, unpack
+from tallyworks.llm.parcels import SENT, Route, make_records, pack, unpack
+from tests import support
 
 RECORD = np.dtype([("key", "u8"), ("value", "i4")])
 unhurried = settings(deadline=None, database=None)
@@ -42,6 +43,29 @@ def test_large_and_small_parcels_come_back_in_order():
     assert np.array_equal(unpack(parcels, RECORD), np.concatenate(expected))
 
 
+@pytest.mark.parametrize("region_size, parcels_per_group", [(1, 200), (8, 1)])
+def test_relays_deliver_the_same_records_in_fewer_parcels(spark, region_size, parcels_per_group):
+    route, values = Route(RECORD, region_size), np.arange(90)[::-1]
+
+    def send(batches):
+        for source in (source for batch in batches for source in batch["id"].to_pylist()):
+            yield route.send(make_records(RECORD, values + source, values), values % 30, source)
+
+    def describe(key, parcels):
+        records, sources = route.receive_by_source(parcels)
+        found = np.column_stack([sources, records["key"].view(np.int64), records["value"]])
+        return pa.table({"group": [key[0]], "parcels": [len(parcels)], "found": [found.tolist()]})
+
+    sent = spark.range(199, -1, -1, 2).mapInArrow(send, SENT)
+    schema = "group long, parcels long, found array<array<long>>"
+    with support.settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        delivered = route.deliver(sent).applyInArrow(describe, schema).collect()
+    assert sorted(delivered) == [
+        (g, parcels_per_group, [[s, v + s, v] for s in range(200) for v in (g + 60, g + 30, g)])
+        for g in range(30)
+    ]
+
+
 def test_chunks_are_bounded_and_lose_no_row():
     batch = pa.record_batch({"text": ["abc", None, "x" * 50, "", "de", "fgh", "ijklm"]})
     parts = [as_bytes(chunk["text"]) for chunk in chunks([batch], "text", 6)]

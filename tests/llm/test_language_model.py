@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from tallyworks.llm import language_model, queries
+from tallyworks.llm import language_model, parcels, queries
 from tallyworks.llm.context_tree import DISCOUNT
 from tallyworks.llm.language_model import fit_suffix_tree
 from tests.llm.support import DOCUMENTS, ODD_TEXTS, by_id, documents, prose, sample_rows
@@ -61,7 +61,9 @@ class PlainTree:
         return len(tokens_of(text)), known, base, score
 
 
-def test_scores_match_a_plain_tree_however_the_work_is_cut(spark, monkeypatch):
+@pytest.mark.parametrize("destinations", [1000, 3])
+def test_scores_match_a_plain_tree_however_the_work_is_cut(spark, monkeypatch, destinations):
+    monkeypatch.setattr(parcels, "MAX_DESTINATIONS", destinations)
     for name, value in {"CHUNK_BYTES": 9000, "TOKENS_PER_GROUP": 900, "LOAD_SAMPLE": 0.5}.items():
         monkeypatch.setattr(language_model, name, value)
     chance = random.Random(1)

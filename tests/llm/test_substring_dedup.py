@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tallyworks.llm import queries, substring_dedup
+from tallyworks.llm import parcels, queries, substring_dedup
 from tallyworks.llm.substring_dedup import remove_repeated_substrings
 from tallyworks.llm.suffix_sort import doubled, make_block, read_blocks
 from tests.llm.support import DOCUMENTS, ODD_TEXTS, by_id, documents, prose, sample_rows
@@ -65,8 +65,9 @@ def test_odd_rows_and_the_edges_of_a_match(spark):
     assert_exact(spark, [*enumerate(texts), *repeated, *extreme], 50)
 
 
-@pytest.mark.parametrize("width", [16, 67])
-def test_a_corpus_full_of_repeats_in_many_chunks(spark, monkeypatch, width):
+@pytest.mark.parametrize("width, destinations", [(16, 1000), (67, 1000), (30, 3)])
+def test_a_corpus_full_of_repeats_in_many_chunks(spark, monkeypatch, width, destinations):
+    monkeypatch.setattr(parcels, "MAX_DESTINATIONS", destinations)
     monkeypatch.setattr(substring_dedup, "SIEVED_BYTES", 3000)
     monkeypatch.setattr(substring_dedup, "HASHED_BYTES", 700)
     chance = random.Random(width)
