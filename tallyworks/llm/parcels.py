@@ -110,8 +110,8 @@ def pack(records: np.ndarray, groups: np.ndarray) -> pa.RecordBatch:
     sizes = np.diff(offsets)
     compressed = len(records) >= WORTH_COMPRESSING * len(sizes)
     if compressed:
-        parts = zip(offsets[:-1].tolist(), offsets[1:].tolist())
-        contents = pa.array([compress(records[start:stop]) for start, stop in parts], pa.binary())
+        codec, parts = _quick_codec(), np.split(records, offsets[1:])[:-1]
+        contents = pa.array([compress(part, codec) for part in parts], pa.binary())
     else:
         contents = binary_array(records.tobytes(), offsets * records.itemsize)
     return pa.record_batch(
@@ -128,9 +128,11 @@ def unpack(parcels: pa.Table, dtype: np.dtype) -> np.ndarray:
     """The records of all parcels, in the order of the rows."""
     sizes, compressed = parcels["size"].to_numpy(), parcels["compressed"].to_numpy()
     offsets, contents = offsets_of(sizes), parcels["records"].combine_chunks()
-    records = np.empty(offsets[-1], dtype)
+    records, codec = np.empty(offsets[-1], dtype), zstandard.ZstdDecompressor()
     for at in np.flatnonzero(compressed).tolist():
-        records[offsets[at] : offsets[at + 1]] = decompress(contents[at].as_buffer(), dtype)
+        # As bytes, since NumPy copies records field by field.
+        data = decompress(contents[at].as_buffer(), dtype, codec).view(np.uint8)
+        records[offsets[at] : offsets[at + 1]].view(np.uint8)[:] = data
     if not compressed.all():
         plain, _ = binary_parts(contents.filter(~compressed).cast(pa.binary()))
         records[np.repeat(~compressed, sizes)] = plain.view(dtype)
@@ -145,22 +147,51 @@ def make_records(dtype: np.dtype, *columns: np.ndarray) -> np.ndarray:
     return records
 
 
-def compress(records: np.ndarray) -> bytes:
-    """Each byte column as differences between records, which are small where these are sorted."""
-    planes = np.ascontiguousarray(records).view(np.uint8).reshape(-1, records.itemsize).T.copy()
-    planes[:, 1:] -= planes[:, :-1].copy()
-    writer = zstandard.ZstdCompressor(level=1).compressobj(planes.size)
+def compress(records: np.ndarray, codec: zstandard.ZstdCompressor | None = None) -> bytes:
+    """The bits that change from record to record, which are few where these are sorted.
+
+    The count, the first record and a flag per byte column lead. Only columns that change follow.
+    """
+    if not len(records):
+        return b""
+    lanes = _lanes(np.ascontiguousarray(records))
+    planes = (lanes[1:] ^ lanes[:-1]).view(np.uint8).T.copy()
+    varies = planes.max(axis=1, initial=0) > 0
+    planes = planes[varies]
+    writer = (codec or zstandard.ZstdCompressor(level=1)).compressobj(planes.size)
     # A block per column, because each has byte frequencies of its own.
     flush = zstandard.COMPRESSOBJ_FLUSH_BLOCK
     blocks = [writer.compress(plane) + writer.flush(flush) for plane in planes]
-    return b"".join([*blocks, writer.flush()])
+    header = [each.tobytes() for each in (np.int32(len(records)), lanes[0], varies)]
+    return b"".join([*header, *blocks, writer.flush()])
 
 
-def decompress(data: bytes | pa.Buffer, dtype: np.dtype) -> np.ndarray:
+def decompress(
+    data: bytes | pa.Buffer, dtype: np.dtype, codec: zstandard.ZstdDecompressor | None = None
+) -> np.ndarray:
     """The inverse of `compress`."""
-    width = np.dtype(dtype).itemsize
-    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(width, -1)
-    return np.cumsum(planes, axis=1, dtype=np.uint8).T.reshape(-1).view(dtype)
+    if not len(data):
+        return np.empty(0, dtype)
+    width, data = np.dtype(dtype).itemsize, np.frombuffer(data, np.uint8)
+    count, first, varies = data[:4].view(np.int32)[0], data[4:][:width], data[4 + width :][:width]
+    changed = (codec or zstandard.ZstdDecompressor()).decompress(data[4 + 2 * width :])
+    planes = np.zeros((width, count), np.uint8)
+    planes[:, 0] = first
+    planes[varies > 0, 1:] = np.frombuffer(changed, np.uint8).reshape(varies.sum(), count - 1)
+    records = planes.T.copy().view(dtype).ravel()
+    np.bitwise_xor.accumulate(_lanes(records), out=_lanes(records))
+    return records
+
+
+def _quick_codec() -> zstandard.ZstdCompressor:
+    """Parcels shrink by their byte frequencies, so looking hard for repeats doesn't pay."""
+    parameters = zstandard.ZstdCompressionParameters.from_level(1, min_match=7, hash_log=6)
+    return zstandard.ZstdCompressor(compression_params=parameters)
+
+
+def _lanes(records: np.ndarray) -> np.ndarray:
+    """Each record as a row of the widest integers that fill it."""
+    return records.view(f"u{math.gcd(records.itemsize, 8)}").reshape(len(records), -1)
 
 
 def _loads(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Table]:

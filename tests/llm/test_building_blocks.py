@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 
 from tallyworks.llm import arrays
 from tallyworks.llm.batches import annotate, as_bytes, bounded_sample, chunks
-from tallyworks.llm.parcels import SENT, Route, make_records, pack, unpack
+from tallyworks.llm.parcels import SENT, Route, compress, decompress, make_records, pack, unpack
 from tests import support
 
 RECORD = np.dtype([("key", "u8"), ("value", "i4")])
@@ -31,6 +31,14 @@ def test_merged_ranges_are_the_runs_of_their_union(ranges):
     assert np.array_equal(arrays.merge_ranges(starts, starts + lengths), arrays.true_runs(covered))
 
 
+@unhurried
+@given(st.sampled_from(["u1", "i4", "u8, ?, ?", ">u8, >u8, i8"]), st.binary(), st.integers(1, 48))
+def test_any_records_survive_compression(kind, data, copies):
+    dtype, data = np.dtype(kind), data * copies
+    records = np.frombuffer(data, dtype, len(data) // dtype.itemsize)
+    assert decompress(compress(records), dtype).tobytes() == records.tobytes()
+
+
 def test_large_and_small_parcels_come_back_in_order():
     chance = np.random.default_rng(1)
     records = make_records(RECORD, chance.integers(0, 2**63, 1000), np.arange(1000) - 500)
