@@ -52,7 +52,7 @@ def merge_ranges(starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.
 
 def dense_ranks(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct integers in ascending order, and the index of each value among them."""
-    order, ascending = _sort(values)
+    order, ascending = sort_integers(values)
     is_new, ranks = changes(ascending), np.empty(len(values), np.int32)
     ranks[order] = np.cumsum(is_new, dtype=np.int32) - 1
     return ascending.compress(is_new), ranks
@@ -62,11 +62,11 @@ def sort_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.nd
     """The stable order of pairs of integers from 0 to 2**31, and the `changes` in that order."""
     keys = first.astype(np.int64) << int(second.max(initial=0)).bit_length()
     keys |= second
-    order, ascending = _sort(keys)
+    order, ascending = sort_integers(keys)
     return order, changes(ascending)
 
 
-def _sort(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def sort_integers(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The stable order of integers, and the integers in it.
 
     Sorting values that carry their own index is several times faster than `argsort`. Where the
@@ -79,8 +79,10 @@ def _sort(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     keys <<= index_bits
     keys |= np.arange(len(keys), dtype=np.uint64)
     keys.sort()
-    keys &= (1 << index_bits) - 1
-    order = keys.view(np.int64)
+    order = (keys & (1 << index_bits) - 1).view(np.int64)
+    if not lost_bits:
+        keys >>= index_bits
+        return order, keys.astype(values.dtype, copy=False)
     ascending = values.take(order)
     if (ascending[1:] < ascending[:-1]).any():
         correction = np.argsort(ascending, kind="stable")

@@ -155,13 +155,15 @@ class Block:
 
     def sorted_pairs(self, step: int) -> _SortedPairs:
         """Pair each position with the one `step` further on, if neither is discarded."""
-        positions = np.flatnonzero((self.symbols[:-step] > 0) & (self.symbols[step:] > 0))
-        first, second = self.symbols.take(positions) - 1, self.symbols[step:].take(positions) - 1
-        order, is_new = arrays.sort_pairs(first, second)
-        positions, heads = positions.take(order), order[is_new]
+        first, second = self.symbols[:-step], self.symbols[step:]
+        is_paired, bits = np.minimum(first, second) > 0, len(self.ranks).bit_length()
+        order, keys = arrays.sort_integers((first.astype(np.int64) << bits | second)[is_paired])
+        positions, is_new = np.flatnonzero(is_paired).take(order), arrays.changes(keys)
         docs = np.repeat(self.passages["doc"], self.passages["length"] + 1).take(positions)
-        ranks = (self.ranks.take(half.take(heads)) for half in (first, second))
-        distinct = make_records(PAIR, *ranks, docs[is_new])
+        heads, ranks = np.flatnonzero(is_new), np.insert(self.ranks, 0, 0)
+        keys = keys.take(heads)
+        halves = (ranks.take(keys >> bits), ranks.take(keys & (1 << bits) - 1))
+        distinct = make_records(PAIR, *halves, docs.take(heads))
         return _SortedPairs(positions, docs, np.cumsum(is_new) - 1, distinct)
 
     def reranked(self, pairs: _SortedPairs, answers: np.ndarray, least_run: int) -> pa.Table:
@@ -179,8 +181,10 @@ class Block:
     def repeats(self, pairs: _SortedPairs, answers: np.ndarray, length: int) -> pa.Table:
         """The runs of bytes under the pairs that a smaller doc has too, here or elsewhere."""
         later = pairs.docs > pairs.distinct["doc"].take(pairs.which)
-        positions = pairs.positions[later | answers["earlier"].take(pairs.which)]
-        starts, stops = arrays.merge_ranges(positions, positions + length)
+        is_repeat = np.zeros(len(self.symbols), bool)
+        is_repeat[pairs.positions] = later | answers["earlier"].take(pairs.which)
+        starts, stops = arrays.true_runs(is_repeat)
+        starts, stops = arrays.merge_ranges(starts, stops - 1 + length)
         offsets = arrays.offsets_of(self.passages["length"] + 1)
         at = np.searchsorted(offsets, starts, side="right") - 1
         docs, hashes = self.passages["doc"][at], self.passages["text_hash"][at]
