@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -81,7 +82,7 @@ def _sort_and_rank(
 
     def send_pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in read_blocks(batches):
-            pairs = block.sorted_pairs(step).distinct
+            pairs = block.distinct_pairs(step)
             if not is_last:
                 # Which document came first matters only in the end, and zeros take no room.
                 pairs["doc"] = 0
@@ -92,7 +93,9 @@ def _sort_and_rank(
     def rank_range(key: tuple, parcels: pa.Table) -> pa.Table:
         (pairs, blocks), number = out.receive_by_source(parcels), key[0].as_py()
         keys = _sort_keys(pairs).copy()
-        order = np.argsort(keys, kind="stable")
+        # The quick sort by the first rank leaves the slow one by both little to do.
+        order, _ = arrays.sort_integers(pairs["first"] - pairs["first"].min())
+        order = order.take(np.argsort(keys.take(order), kind="stable"))
         is_new = arrays.changes(*keys.take(order).view(np.uint64).reshape(-1, 2).T)
         docs, starts, rank = pairs["doc"].take(order), np.flatnonzero(is_new), np.cumsum(is_new) - 1
         elsewhere = ~(is_new & np.roll(is_new, -1))
@@ -110,7 +113,7 @@ def _splitters(state: DataFrame, step: int, positions: int) -> np.ndarray:
 
     def sample(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in read_blocks(batches):
-            keys = _evenly_spaced(_sort_keys(block.sorted_pairs(step).distinct), ranges)
+            keys = _evenly_spaced(_sort_keys(block.distinct_pairs(step)), ranges)
             yield pa.record_batch({"keys": [keys.tobytes()]})
 
     samples = state.where(F.col("block") < SAMPLED_BLOCKS).mapInArrow(sample, "keys binary")
@@ -136,12 +139,22 @@ def _rerank(
 
 @dataclass(frozen=True)
 class _SortedPairs:
-    """A block's positions in the order of their pairs, with their docs and `distinct` pair."""
+    """A block's positions in the order of their pairs of symbols, which `keys` holds packed."""
 
     positions: np.ndarray
     docs: np.ndarray
-    which: np.ndarray
-    distinct: np.ndarray
+    keys: np.ndarray
+    is_new: np.ndarray
+
+    @cached_property
+    def which(self) -> np.ndarray:
+        """For each position, the index of its pair among the distinct ones."""
+        return np.cumsum(self.is_new) - 1
+
+    @property
+    def is_later(self) -> np.ndarray:
+        """For each position, whether a smaller doc of the block has its pair too."""
+        return self.docs > self.docs.compress(self.is_new).take(self.which)
 
 
 @dataclass(frozen=True)
@@ -158,18 +171,22 @@ class Block:
         first, second = self.symbols[:-step], self.symbols[step:]
         is_paired, bits = np.minimum(first, second) > 0, len(self.ranks).bit_length()
         order, keys = arrays.sort_integers((first.astype(np.int64) << bits | second)[is_paired])
-        positions, is_new = np.flatnonzero(is_paired).take(order), arrays.changes(keys)
+        positions = np.flatnonzero(is_paired).take(order)
         docs = np.repeat(self.passages["doc"], self.passages["length"] + 1).take(positions)
-        heads, ranks = np.flatnonzero(is_new), np.insert(self.ranks, 0, 0)
-        keys = keys.take(heads)
-        halves = (ranks.take(keys >> bits), ranks.take(keys & (1 << bits) - 1))
-        distinct = make_records(PAIR, *halves, docs.take(heads))
-        return _SortedPairs(positions, docs, np.cumsum(is_new) - 1, distinct)
+        return _SortedPairs(positions, docs, keys, arrays.changes(keys))
+
+    def distinct_pairs(self, step: int) -> np.ndarray:
+        """The `PAIR`s of ranks in ascending order, each with the smallest doc that has it."""
+        pairs, bits = self.sorted_pairs(step), len(self.ranks).bit_length()
+        heads, ranks = np.flatnonzero(pairs.is_new), np.insert(self.ranks, 0, 0)
+        keys = pairs.keys.take(heads)
+        first, second = ranks.take(keys >> bits), ranks.take(keys & (1 << bits) - 1)
+        return make_records(PAIR, first, second, pairs.docs.take(heads))
 
     def reranked(self, pairs: _SortedPairs, answers: np.ndarray, least_run: int) -> pa.Table:
         """The next state. A repeat needs `least_run` positions in a row that aren't unique."""
         shared = answers["elsewhere"].copy()
-        shared[pairs.which[pairs.docs > pairs.distinct["doc"].take(pairs.which)]] = True
+        shared[pairs.which.compress(pairs.is_later)] = True
         symbols = np.zeros_like(self.symbols)
         symbols[pairs.positions] = (np.cumsum(shared, dtype=np.int32) * shared).take(pairs.which)
         starts, stops = arrays.true_runs(symbols > 0)
@@ -180,9 +197,8 @@ class Block:
 
     def repeats(self, pairs: _SortedPairs, answers: np.ndarray, length: int) -> pa.Table:
         """The runs of bytes under the pairs that a smaller doc has too, here or elsewhere."""
-        later = pairs.docs > pairs.distinct["doc"].take(pairs.which)
         is_repeat = np.zeros(len(self.symbols), bool)
-        is_repeat[pairs.positions] = later | answers["earlier"].take(pairs.which)
+        is_repeat[pairs.positions] = pairs.is_later | answers["earlier"].take(pairs.which)
         starts, stops = arrays.true_runs(is_repeat)
         starts, stops = arrays.merge_ranges(starts, stops - 1 + length)
         offsets = arrays.offsets_of(self.passages["length"] + 1)
