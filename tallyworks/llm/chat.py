@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import suppress
 from itertools import compress, groupby, islice
 from operator import itemgetter
 
@@ -41,6 +42,7 @@ DIGESTS = """
 CONVERSATIONS = SaltedGroups(["conv_id"], spread_by=["turn"])
 
 STAND_INS = ("0", "1")
+STRETCH_TURNS = 8
 ROWS_AT_ONCE = 256
 
 
@@ -76,7 +78,8 @@ def format_conversations(
             *_, roles, texts, is_own = zip(*section)
             if not any(is_own):
                 continue
-            formatted, places, rewrites = locate_turns(template, list(zip(roles, texts)))
+            said = list(zip(roles, texts))
+            formatted, places, rewrites = locate_turns(template, said, context_turns)
             places = np.array(list(compress(places, is_own)))
             own = zip(compress(roles, is_own), (places - places.min()).tolist())
             spans = [(role, *at, role in loss_roles) for role, at in own]
@@ -96,21 +99,27 @@ def format_conversations(
     return _map_rows(ordered, "text", format_sections, FORMATTED)
 
 
-def locate_turns(template: Template, turns: Sequence[Turn]) -> tuple[str, list[tuple], bool]:
-    """The rendering, (start, end, text start, text end) per turn, and whether history changed."""
-    spans, before, rewrites = [], "", False
-    for count in range(1, len(turns) + 1):
-        rendered = template(turns[:count])
-        if rewrites := not rendered.startswith(before):
-            break
-        text = _text_span(template, turns[:count], count - 1, rendered) or (len(rendered),) * 2
-        spans.append((len(before), len(rendered), *text))
-        before = rendered
-    if not rewrites:
-        return before, spans, False
+def locate_turns(
+    template: Template, turns: Sequence[Turn], context_turns: int = 2
+) -> tuple[str, list[tuple], bool]:
+    """The rendering, (start, end, text start, text end) per turn, and whether history changed.
+
+    Whole prefixes cost the square of the number of turns. They therefore start anew every
+    `STRETCH_TURNS`, from `context_turns` earlier, as long as what they add makes up exactly the
+    whole rendering. For a template that looks or rewrites further back, whole prefixes decide.
+    """
+    rendered, spans = template(turns) if turns else "", None
+    if len(turns) > STRETCH_TURNS:
+        # A template may refuse to begin in the middle. Any other error comes up again below.
+        with suppress(Exception):
+            spans = _added_spans(template, turns, rendered, STRETCH_TURNS, context_turns)
+    if spans is None:
+        spans = _added_spans(template, turns, rendered, max(len(turns), 1), 0)
+    if spans is not None:
+        return rendered, spans, False
 
     # Places in the earlier renderings mean nothing in the last one, so it is probed itself.
-    rendered, spans, end = template(turns), [], 0
+    spans, end = [], 0
     for at in range(len(turns)):
         text = _text_span(template, turns, at, rendered) or (end, end)
         start, end = min(end, text[0]), text[1] if at < len(turns) - 1 else len(rendered)
@@ -173,6 +182,27 @@ def _in_sections(rows: DataFrame, max_turns: int, context_turns: int) -> DataFra
     return CONVERSATIONS.attach(rows, long, "anti").withColumns(whole).unionByName(cut)
 
 
+def _added_spans(
+    template: Template, turns: Sequence[Turn], whole: str, stretch: int, context: int
+) -> list[tuple] | None:
+    """What each turn adds to the prefix before it, as spans; `None` unless they make up `whole`."""
+    spans, done = [], 0
+    for first in range(0, len(turns), stretch):
+        prefix = list(turns[max(first - context, 0) : first])
+        before = template(prefix) if prefix else ""
+        shift = done - len(before)
+        for turn in turns[first : first + stretch]:
+            prefix = [*prefix, turn]
+            rendered = template(prefix)
+            added = rendered[len(before) :]
+            if not (rendered.startswith(before) and whole.startswith(added, done)):
+                return None
+            text = _text_span(template, prefix, len(prefix) - 1, rendered) or (len(rendered),) * 2
+            spans.append(tuple(shift + at for at in (len(before), len(rendered), *text)))
+            before, done = rendered, done + len(added)
+    return spans if done == len(whole) else None
+
+
 def _text_span(
     template: Template, turns: Sequence[Turn], at: int, rendered: str
 ) -> tuple[int, int] | None:

@@ -2,7 +2,9 @@
 
 import hashlib
 from collections import defaultdict
+from itertools import pairwise
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -52,6 +54,48 @@ def test_a_template_that_trims_or_leaves_out_turns():
     assert (formatted, spans, rewrites) == ("user: user\n", [(0, 0, 0, 0), (0, 11, 6, 10)], False)
 
 
+def exchange(length):
+    roles = ["system", *["user", "assistant"] * length]
+    return [(roles[at], prose(at, 3)) for at in range(length)]
+
+
+def numbers_its_turns(turns):
+    return "".join(f"{at}. {text}\n" for at, (_, text) in enumerate(turns))
+
+
+def insists_on_the_opening(turns):
+    if turns[0][0] != "system":
+        raise ValueError("The opening turn is missing")
+    return render(turns)
+
+
+def test_a_turn_costs_the_same_in_a_long_conversation():
+    def rendered_per_turn(length):
+        sizes = []
+        locate_turns(lambda turns: sizes.append(len(turns)) or render(turns), exchange(length))
+        return sum(sizes) / length
+
+    assert rendered_per_turn(500) < 1.2 * rendered_per_turn(50)
+
+
+@pytest.mark.parametrize("template", [render, numbers_its_turns, insists_on_the_opening])
+@pytest.mark.parametrize("length", [0, 1, 8, 9, 43])
+def test_spans_are_those_of_the_whole_prefixes(template, length):
+    turns = exchange(length)
+    prefixes = ["", *(template(turns[: at + 1]) for at in range(length))]
+    formatted, spans, rewrites = locate_turns(template, turns)
+    assert formatted == prefixes[-1] and not rewrites
+    assert [span[:2] for span in spans] == list(pairwise(map(len, prefixes)))
+    assert [formatted[start:end] for *_, start, end in spans] == [text for _, text in turns]
+
+
+def test_a_rewrite_far_back_is_detected():
+    turns = exchange(31)
+    formatted, spans, rewrites = locate_turns(lambda said: render(said[-30:]), turns)
+    texts = [formatted[start:end] for *_, start, end in spans]
+    assert rewrites and texts == ["", *(text for _, text in turns[1:])]
+
+
 def test_a_template_that_rewrites_history_is_detected(spark):
     def forgetful(turns):
         earlier = [text.rpartition("</think>")[2] for _, text in turns[:-1]]
