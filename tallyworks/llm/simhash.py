@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Iterator
 from itertools import repeat
 
@@ -21,6 +22,9 @@ from tallyworks.sources.workspace import materialize
 SEED = 42
 SHARD_SIZE = 100_000
 
+# About 64 KiB of whole words. Split and hashed, a text takes some thirty times its size.
+_SLICE = re.compile(rb".{1,65536}\S*", re.DOTALL)
+
 BY_FINGERPRINT = SaltedGroups(["fingerprint"], spread_by=["id"])
 BY_COMPONENT = SaltedGroups(["component"], spread_by=["fingerprint"])
 
@@ -79,12 +83,25 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
     Words are runs of anything but ASCII white space, with A to Z in lower case. A shingle is joined
     by spaces and counts as often as it occurs. A text with fewer words is one shingle.
     """
-    words = text.lower().split()
-    shingles = map(b" ".join, zip(*(words[at:] for at in range(min(shingle_words, len(words))))))
-    hashes = np.frombuffer(b"".join(map(xxhash.xxh64_digest, shingles, repeat(SEED))), np.uint8)
-    votes = np.unpackbits(hashes).reshape(-1, 64)
-    majority = votes.sum(axis=0, dtype=np.uint32) > len(votes) // 2
-    return int.from_bytes(np.packbits(majority).tobytes(), "big", signed=True)
+    votes, total = np.zeros(64, np.uint32), 0
+    for shingles in _shingles(text, shingle_words):
+        hashes = b"".join(map(xxhash.xxh64_digest, shingles, repeat(SEED)))
+        bits = np.unpackbits(np.frombuffer(hashes, np.uint8)).reshape(-1, 64)
+        votes += bits.sum(axis=0, dtype=np.uint32)
+        total += len(bits)
+    return int.from_bytes(np.packbits(votes > total // 2).tobytes(), "big", signed=True)
+
+
+def _shingles(text: bytes, length: int) -> Iterator[Iterable[bytes]]:
+    """All shingles of a text, a slice at a time. Each slice hands its last words to the next."""
+    words, is_short = [], True
+    for part in _SLICE.finditer(text):
+        words += part[0].lower().split()
+        if len(words) >= length:
+            yield map(b" ".join, zip(*(words[at:] for at in range(length))))
+            words, is_short = words[len(words) - length + 1 :], False
+    if is_short and words:
+        yield [b" ".join(words)]
 
 
 def _fingerprints(texts: DataFrame, shingle_words: int) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -44,6 +45,22 @@ def test_fingerprints_follow_their_definition(text):
     assert fingerprint((text or "").encode(), 3) % 2**64 == plain_fingerprint(text)
 
 
+@pytest.mark.parametrize("words", [0, 1, 2, 3, 4, 7])
+@pytest.mark.parametrize("word, gap", [("Ab", " " * 100_000), ("Ab" * 50_000, "\n")], ids=len)
+def test_shingles_span_long_gaps_and_long_words(words, word, gap):
+    text = gap + "".join(f"{word}{at}{gap}" for at in range(words))
+    assert fingerprint(text.encode(), 3) % 2**64 == plain_fingerprint(text)
+
+
+def test_a_long_text_takes_less_memory_than_its_own_size():
+    text = f"{prose(1, 1000)} ".encode() * 1000
+    tracemalloc.start()
+    fingerprint(text, 3)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < len(text)
+
+
 @pytest.mark.parametrize("distance, shard_size", [(3, 150), (3, 100_000), (4, 700)])
 def test_the_trees_lose_no_link_between_shards(spark, distance, shard_size):
     chance, points = random.Random(distance), set()
