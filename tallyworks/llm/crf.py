@@ -19,7 +19,9 @@ Span = tuple[str, int, int]
 # A label is scored by the features of the tokens at these distances from its own.
 WINDOW = (-2, -1, 0, 1, 2)
 UNSEEN, LINE_EDGE = 0, 1
-LINES_AT_ONCE = 4096
+CHAINS_AT_ONCE = 4096
+# A line may be cut at every so many tokens.
+CUT_SPACING = 32
 
 
 @dataclass(frozen=True)
@@ -87,10 +89,11 @@ def train(
 
 
 def viterbi(scores: np.ndarray, transitions: np.ndarray, line_offsets: np.ndarray) -> np.ndarray:
-    """The best labelling of every line. A batch of lines advances together, token by token."""
+    """The best labelling of every line. A batch of chains advances together, token by token."""
+    scores, offsets = independent_chains(scores, transitions, line_offsets)
     path = np.zeros(len(scores), np.intp)
-    for first in range(0, len(line_offsets) - 1, LINES_AT_ONCE):
-        columns = _columns(line_offsets[first : first + LINES_AT_ONCE + 1])
+    for first in range(0, len(offsets) - 1, CHAINS_AT_ONCE):
+        columns = _columns(offsets[first : first + CHAINS_AT_ONCE + 1])
         best = [scores.take(columns[0], axis=0).T.copy()]
         for column in columns[1:]:
             arriving = best[-1][:, None, : len(column)] + transitions[:, :, None]
@@ -102,6 +105,25 @@ def viterbi(scores: np.ndarray, transitions: np.ndarray, line_offsets: np.ndarra
     return path
 
 
+def independent_chains(
+    scores: np.ndarray, transitions: np.ndarray, line_offsets: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The scores and offsets of shorter chains whose best labellings make up those of the lines.
+
+    A token is certainly `O` if that label leads every other by more than the transitions on both
+    sides could make up. Cutting after such tokens lets the parts of a long line advance together.
+    """
+    arriving = (transitions - transitions[:, :1]).max(axis=0, initial=0)
+    leaving = (transitions - transitions[:1]).max(axis=1, initial=0)
+    cuts = np.setdiff1d(np.arange(CUT_SPACING, len(scores), CUT_SPACING), line_offsets)
+    at_best = scores[cuts - 1] + arriving + leaving
+    cuts = cuts[(at_best[:, 1:] < at_best[:, :1]).all(axis=1)]
+    scores = scores.copy()
+    scores[cuts - 1, 1:] = -np.inf
+    scores[cuts] += transitions[0]
+    return scores, np.union1d(line_offsets, cuts)
+
+
 def gradients(
     scores: np.ndarray, transitions: np.ndarray, line_offsets: np.ndarray, truth: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:

@@ -78,6 +78,38 @@ def test_viterbi_and_gradients_match_a_sum_over_all_labellings():
     assert np.allclose(slopes[0], by_token) and np.allclose(slopes[1], by_transition)
 
 
+def plain_viterbi(scores, transitions):
+    best, paths = scores[0], [[label] for label in range(len(transitions))]
+    for row in scores[1:]:
+        arriving = best[:, None] + transitions
+        paths = [[*paths[source], label] for label, source in enumerate(arriving.argmax(axis=0))]
+        best = arriving.max(axis=0) + row
+    return paths[best.argmax()]
+
+
+@pytest.mark.parametrize("seed", range(10))
+def test_cutting_long_lines_changes_no_label(seed):
+    chance, offsets = np.random.default_rng(seed), np.array([0, 31, 64, 97, 3000])
+    scores, transitions = 2 * chance.normal(size=(3000, 4)), chance.normal(size=(4, 4))
+    scores[:, 0] += 2
+    assert len(crf.independent_chains(scores, transitions, offsets)[1]) > len(offsets)
+    lines = [plain_viterbi(line, transitions) for line in np.split(scores, offsets[1:-1])]
+    assert crf.viterbi(scores, transitions, offsets).tolist() == list(itertools.chain(*lines))
+
+
+def test_a_long_line_of_prose_falls_into_short_chains(tagger, monkeypatch):
+    cut, lengths = crf.independent_chains, []
+
+    def measured(*chains):
+        scores, offsets = cut(*chains)
+        lengths.extend(np.diff(offsets))
+        return scores, offsets
+
+    monkeypatch.setattr(crf, "independent_chains", measured)
+    assert tagger.spans([prose(1, 50_000)]) == [[]]
+    assert max(lengths) < 1000
+
+
 def test_held_out_accuracy_of_the_tagger(spark, tagger):
     texts, spans = zip(*labelled_examples(spark, size=1500, seed=1).collect())
     truth, found = (
