@@ -46,11 +46,8 @@ def recovery_forecast(plans: DataFrame, payments: DataFrame, report_date: date)
         regression = LinearRegression(regParam=PRIOR_WEIGHT / contracts_seen, standardization=False)
         surprises = training.withColumn("label", F.col("actual_share") - F.col("scheduled"))
         forecast += features.margin(regression.fit(features.with_vector(surprises)))
-    return current.select(
-        *terms.CONTRACT, "balance", "actual_share", clamp(
-            forecast, 0.0, 1.0
-        ).alias("forecast_share")
-    )
+    forecast_share = clamp(forecast, 0.0, 1.0).alias("forecast_share")
+    return current.select(*terms.CONTRACT, "balance", "actual_share", forecast_share)
 
 
 def _open_balances(histories: DataFrame, month: int) -> DataFrame:
