@@ -1,4 +1,4 @@
-"""What a task holds of a probabilistic suffix tree: its contexts, and a shard of its counts.
+"""What a task holds of a probabilistic suffix tree's trunk: its contexts, and a shard of counts.
 
 Words and contexts are known by 64-bit hashes. Among a billion distinct words, the chance that any
 two share one is 3%, and those two are then counted together.
@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -46,6 +47,13 @@ class Tokens:
             yield earlier
             earlier = np.where(earlier == END, END, np.roll(earlier, 1))
 
+    def contexts(self, max_depth: int) -> np.ndarray:
+        """The tokens' context keys: a row for each length from 1 to `max_depth`, then zeros."""
+        rows, keys = np.zeros((max_depth + 1, len(self.words)), np.uint64), np.zeros(1, np.uint64)
+        for row, earlier in zip(rows, islice(self.earlier_words(), max_depth)):
+            row[:] = keys = longer_context(keys, earlier)
+        return rows
+
 
 def longer_context(keys: np.ndarray, words: np.ndarray) -> np.ndarray:
     """The keys of contexts with one more word in front. The empty context has the key 0."""
@@ -65,6 +73,14 @@ class ContextTree:
     totals: np.ndarray
     successors: np.ndarray
 
+    def depths(self) -> np.ndarray:
+        """For each node, the number of words in its context."""
+        depths, nodes = np.zeros(len(self.keys), np.int64), np.arange(len(self.keys))
+        while nodes.any():
+            depths += nodes != ROOT
+            nodes = self.parents[nodes]
+        return depths
+
     def states(self, tokens: Tokens) -> np.ndarray:
         """For each token, the longest retained context that the words before it end with."""
         nodes = np.flatnonzero(self.retained).astype(np.int32)

@@ -1,24 +1,34 @@
 """Scoring texts with a probabilistic suffix tree over words (Ron, Singer and Tishby, 1996).
 
-The tree remembers as many earlier words as help to predict the next one. Its contexts are bounded
-in number by their least frequency, so every task gets them all. The counts of what follows them
-grow with the corpus: they stay in a table sharded by word, and the tokens to score travel there.
+The tree remembers as many earlier words as help to predict the next one, and grows with the corpus.
+Its trunk is the frequent contexts. They are few, so every task gets them all, and the counts of
+what follows them are sharded by word. All other contexts form branches, which are sharded by their
+shortest context. A token travels to its word and then to its branch. Where the trunk ends changes
+no result.
 """
 
 from __future__ import annotations
 
 import dataclasses
+import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tallyworks.llm import arrays
 from tallyworks.llm.batches import MIB, as_bytes, chunks, group_count, spread
+from tallyworks.llm.context_branches import (
+    SUCCESSOR,
+    chances_in_branches,
+    grow_branches,
+    token_type,
+)
 from tallyworks.llm.context_tree import (
     COUNT,
     ROOT,
@@ -31,26 +41,33 @@ from tallyworks.llm.context_tree import (
 from tallyworks.llm.parcels import PARCELS, SENT, Route, make_records, pack, unpack
 from tallyworks.sources.workspace import materialize
 
-TOKEN = np.dtype([("word", "u8"), ("node", "i4"), ("doc", "i8")])
 SUMS = np.dtype(
     [("id", "i8"), ("n_tokens", "i8"), ("n_known", "i8"), ("base_score", "f8"), ("score", "f8")]
 )
 SCORES = "id long, n_tokens long, n_known long, base_score double, score double"
+BRANCHES = f"{PARCELS}, nodes array<long>"
 
 CHUNK_BYTES = 6 * MIB
 TOKENS_PER_GROUP = 1_500_000
 TOKENS_AT_ONCE = 1 << 18
 MAX_SHARDS = 1 << 18
 LOAD_SAMPLE = 0.02
+# Contexts of this frequency are in the trunk, so no branch has a greater share of the tokens.
+TRUNK_FREQUENCY = 2e-5
+# Tokens with their contexts are several times the size of the text, so they travel in passes.
+TOKENS_PER_PASS = 5_000_000
+MAX_PASSES = 5
 
 
 @dataclass(frozen=True)
 class SuffixTreeModel:
-    """A `tree` of contexts, and a parcel of `COUNT`s for each of its `shards` of words."""
+    """A trunk `tree`, and for each shard a parcel of its `counts` and one of `branches`."""
 
     tree: ContextTree
     counts: DataFrame
+    branches: DataFrame
     shards: int
+    max_depth: int
 
     @property
     def train_tokens(self) -> int:
@@ -79,32 +96,26 @@ class SuffixTreeModel:
 
     def _score_by_id(self, texts: DataFrame) -> DataFrame:
         """The `SCORES` of texts that each have an id of their own."""
-        tree, groups = self.tree, _Groups.of(texts, self.shards)
-        by_word, by_id = Route.to(groups.count, TOKEN), Route.to(groups.count, SUMS)
-
-        def send_tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for chunk, tokens in _tokenized(batches):
-                states, ids = tree.states(tokens), np.repeat(chunk["id"].to_numpy(), tokens.lengths)
-                order, _ = arrays.sort_pairs(arrays.dense_ranks(tokens.words)[1], states)
-                records = make_records(TOKEN, tokens.words, states, ids).take(order)
-                yield by_word.send(records, groups.choose(records["word"], salts=records["doc"]))
-
-        def send_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for shard in (batch.slice(at, 1) for batch in batches for at in range(len(batch))):
-                for group in groups.of_shard(shard["group"][0].as_py()):
-                    yield shard.set_column(0, "group", pa.array([group]))
-
-        def score_group(tokens: pa.Table, counts: pa.Table) -> pa.Table:
-            smoothed = Distributions(tree, unpack(counts, COUNT))
-            sums = _partial_sums(by_word.receive(tokens), smoothed)
+        tree, tour = self.tree, _Tour.of(texts, self.tree, self.counts, self.shards, self.max_depth)
+        groups, by_id = tour.branch_groups, Route.to(tour.branch_groups.count, SUMS)
+        shares = tree.totals[ROOT] + tree.successors[ROOT] + 1
+        route = tour.by_branch
+
+        def score_group(parcels: pa.Table, branches: pa.Table) -> pa.Table:
+            tokens = route.receive(parcels)
+            chances = chances_in_branches(tokens, unpack(branches, SUCCESSOR))
+            sums = _partial_sums(tokens, chances, shares)
             return pa.table(by_id.send(sums, _shard_of(arrays.mix(sums["id"]), groups.count)))
 
         def add_group(parcels: pa.Table) -> pa.Table:
             return _total_sums(by_id.receive(parcels))
 
-        tokens = by_word.deliver(spread(texts).mapInArrow(send_tokens, SENT))
-        counts = self.counts.mapInArrow(send_counts, PARCELS).groupBy("group")
-        sums = tokens.cogroup(counts).applyInArrow(score_group, SENT)
+        def score_pass(number: int) -> DataFrame:
+            share = self.branches.drop("nodes").where(F.col("group") % tour.passes == number)
+            together = tour.deliver(number).cogroup(groups.hand_out(share))
+            return materialize(together.applyInArrow(score_group, SENT), "sums")
+
+        sums = reduce(DataFrame.union, map(score_pass, range(tour.passes)))
         return by_id.deliver(sums).applyInArrow(add_group, SCORES)
 
 
@@ -113,21 +124,22 @@ def fit_suffix_tree(
     *,
     text_col: str = "text",
     max_depth: int = 4,
-    min_frequency: float = 2e-5,
+    min_frequency: float = 0.0,
     min_divergence: float = 0.01,
 ) -> SuffixTreeModel:
     """Learn a tree from every token of every text.
 
-    A context of up to `max_depth` words is tested if at least `min_frequency` of all tokens follow
-    it. It is retained, with its suffixes, if its distribution diverges from its parent's by
-    `min_divergence` nats or more. The Kullback-Leibler divergence is estimated with each token left
-    out in turn; otherwise every rare context would seem to diverge over a vocabulary of words.
+    Every context of up to `max_depth` words is tested, however rare, unless a `min_frequency` of
+    all tokens is asked to follow it. It is retained, with its suffixes, if its distribution
+    diverges from its parent's by `min_divergence` nats or more. The Kullback-Leibler divergence is
+    estimated with each token left out in turn; otherwise every rare context would seem to diverge
+    over a vocabulary of words.
 
     A null text is empty, and repeated rows count repeatedly. A model that has seen nothing gives
     every token the probability 1. No other column is read.
     """
     texts = docs.select(F.col(text_col).alias("text"))
-    tree, total = _frequent_contexts(texts, max_depth, min_frequency)
+    tree, total = _frequent_contexts(texts, max_depth, TRUNK_FREQUENCY)
     shards = min(group_count(texts, total, TOKENS_PER_GROUP), MAX_SHARDS)
     counts = materialize(_count_successors(texts, tree, shards), "successors")
 
@@ -141,11 +153,33 @@ def fit_suffix_tree(
         return shard["count"] * np.log(own / parents)
 
     divergences, _ = _sum_by_node(counts, tree, log_ratios)
-    retained = (totals >= max(min_frequency * total, 1)) & (divergences >= min_divergence * totals)
+    min_count = max(min_frequency * total, 1)
+    retained = (totals >= min_count) & (divergences >= min_divergence * totals)
+
+    tour = _Tour.of(texts.withColumn("id", F.lit(0)), tree, counts, shards, max_depth)
+    branches = _fit_branches(tour, min_count, min_divergence)
+    retained[branches.select(F.explode("nodes")).distinct().toArrow()[0].to_numpy()] = True
     retained[ROOT] = True
     for _ in range(max_depth):
         retained[tree.parents[retained]] = True
-    return SuffixTreeModel(dataclasses.replace(tree, retained=retained), counts, shards)
+    trunk = dataclasses.replace(tree, retained=retained)
+    return SuffixTreeModel(trunk, counts, branches, shards, max_depth)
+
+
+def _fit_branches(tour: _Tour, min_count: float, min_divergence: float) -> DataFrame:
+    """`BRANCHES`: each shard's `SUCCESSOR`s, and the `nodes` of the trunk that they need."""
+    # A branch is tested on all its tokens at once, so each shard is one group.
+    whole = _Groups(np.arange(tour.word_groups.shards + 1))
+    tour = dataclasses.replace(tour, branch_groups=whole)
+    route = tour.by_branch
+
+    def grow(key: tuple, parcels: pa.Table) -> pa.Table:
+        found, nodes = grow_branches(route.receive(parcels), min_count, min_divergence)
+        shard = pa.table(pack(found, np.full(len(found), key[0].as_py())))
+        return shard.append_column("nodes", pa.array([nodes] * len(shard), pa.list_(pa.int64())))
+
+    passes = (tour.deliver(n, left_out=1).applyInArrow(grow, BRANCHES) for n in range(tour.passes))
+    return reduce(DataFrame.union, (materialize(each, "branches") for each in passes))
 
 
 def _frequent_contexts(
@@ -185,7 +219,7 @@ def _frequent_contexts(
 
 def _count_successors(texts: DataFrame, tree: ContextTree, shards: int) -> DataFrame:
     """For each shard a parcel with the `COUNT`s of its words after every context."""
-    groups = _Groups.of(texts, shards)
+    groups = _Groups.of(_loads(texts, shards, lambda tokens: tokens.words))
     by_word = Route.to(groups.count, COUNT)
 
     def count_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -227,16 +261,11 @@ def _sum_by_node(
     return tuple(np.bincount(nodes.to_numpy(), column.to_numpy(), size) for column in columns)
 
 
-def _partial_sums(tokens: np.ndarray, smoothed: Distributions) -> np.ndarray:
-    """Each document's `SUMS` over the tokens of one group."""
+def _partial_sums(tokens: np.ndarray, chances: np.ndarray, shares: float) -> np.ndarray:
+    """Each document's `SUMS` over the tokens of one group. The empty context deals out `shares`."""
     ids, which = arrays.dense_ranks(tokens["doc"])
-    sums = np.zeros((4, len(ids)))
-    for at in range(0, len(tokens), TOKENS_AT_ONCE):
-        part = slice(at, at + TOKENS_AT_ONCE)
-        after, alone, seen = smoothed.after(tokens["node"][part], tokens["word"][part])
-        for total, values in zip(sums, (None, seen > 0, np.log10(alone), np.log10(after))):
-            total += np.bincount(which[part], values, len(ids))
-    return make_records(SUMS, ids, *sums)
+    values = None, tokens["seen"] > 0, np.log10((tokens["seen"] + 1) / shares), np.log10(chances)
+    return make_records(SUMS, ids, *(np.bincount(which, each, len(ids)) for each in values))
 
 
 def _total_sums(sums: np.ndarray) -> pa.Table:
@@ -245,40 +274,134 @@ def _total_sums(sums: np.ndarray) -> pa.Table:
     return pa.table({"id": ids, **totals})
 
 
+@dataclass(frozen=True)
+class _Tour:
+    """The way of the tokens of `texts` past the trunk's `counts` to their branches."""
+
+    texts: DataFrame
+    tree: ContextTree
+    counts: DataFrame
+    max_depth: int
+    word_groups: _Groups
+    branch_groups: _Groups
+    passes: int
+
+    @classmethod
+    def of(
+        cls, texts: DataFrame, tree: ContextTree, counts: DataFrame, shards: int, max_depth: int
+    ) -> _Tour:
+        """Plan the groups and passes. They steer the work and change no result."""
+        by_word = _loads(texts, shards, lambda tokens: tokens.words)
+        by_branch = _loads(texts, shards, lambda tokens: _branches_of(tokens, tree, max_depth)[0])
+        passes = min(max(math.ceil(by_word.sum() / TOKENS_PER_PASS), 1), MAX_PASSES, shards)
+        groups = _Groups.of(by_word), _Groups.of(by_branch)
+        return cls(texts, tree, counts, max_depth, *groups, passes)
+
+    @property
+    def by_branch(self) -> Route:
+        """The route by which the tokens arrive."""
+        return Route.to(self.branch_groups.count, token_type(self.max_depth))
+
+    def deliver(self, number: int, left_out: int = 0) -> GroupedData:
+        """The tokens of the shards of one pass, each with its probability in the trunk."""
+        tree, max_depth, passes = self.tree, self.max_depth, self.passes
+        words, branches, by_branch = self.word_groups, self.branch_groups, self.by_branch
+        by_word = Route.to(words.count, by_branch.dtype)
+
+        def send_tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for chunk, tokens in _tokenized(batches):
+                keys, states, depths, contexts = _branches_of(tokens, tree, max_depth)
+                at = np.flatnonzero(_shard_of(keys, branches.shards) % passes == number)
+                if left_out:
+                    # Branches learn nothing from a token whose longest context is in the trunk.
+                    at = at[depths[at] < max_depth]
+                at = at[arrays.sort_pairs(arrays.dense_ranks(tokens.words[at])[1], states[at])[0]]
+                records = np.zeros(len(at), by_word.dtype)
+                records["word"], records["node"] = tokens.words[at], states[at]
+                records["doc"] = np.repeat(chunk["id"].to_numpy(), tokens.lengths)[at]
+                for step, column in enumerate(records["path"].T):
+                    column[:] = contexts[np.minimum(depths[at] + step, max_depth), at]
+                yield by_word.send(records, words.choose(records["word"], salts=at))
+
+        def pass_on(parcels: pa.Table, counts: pa.Table) -> pa.Table:
+            tokens, smoothed = by_word.receive(parcels), Distributions(tree, unpack(counts, COUNT))
+            for at in range(0, len(tokens), TOKENS_AT_ONCE):
+                part = tokens[at : at + TOKENS_AT_ONCE]
+                chances, _, seen = smoothed.after(part["node"], part["word"], left_out)
+                part["chance"], part["seen"] = chances, seen
+            keys = _branch_keys(tokens["path"][:, 0], tokens["word"])
+            salts = tokens["doc"].view(np.uint64) + tokens["word"]
+            return pa.table(by_branch.send(tokens, branches.choose(keys, salts)))
+
+        tokens = by_word.deliver(spread(self.texts).mapInArrow(send_tokens, SENT))
+        together = tokens.cogroup(words.hand_out(self.counts))
+        return by_branch.deliver(together.applyInArrow(pass_on, SENT))
+
+
+def _branches_of(tokens: Tokens, tree: ContextTree, max_depth: int) -> tuple[np.ndarray, ...]:
+    """The tokens' `_branch_keys`, their nodes of the trunk, those nodes' depths, and contexts."""
+    states, contexts = tree.states(tokens), tokens.contexts(max_depth)
+    depths = tree.depths()[states]
+    keys = _branch_keys(contexts[depths, np.arange(len(depths))], tokens.words)
+    return keys, states, depths, contexts
+
+
+def _branch_keys(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """What tokens are sharded by: their first context beyond the trunk, or else their word."""
+    return np.where(contexts != 0, contexts, words)
+
+
+def _loads(texts: DataFrame, shards: int, keys: Callable[[Tokens], np.ndarray]) -> np.ndarray:
+    """Each shard's number of tokens, from a sample. It steers the work and changes no result."""
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, tokens in _tokenized(batches):
+            counted = np.unique(_shard_of(keys(tokens), shards), return_counts=True)
+            yield pa.record_batch(list(counted), ["shard", "n"])
+
+    counts = texts.sample(LOAD_SAMPLE, seed=1).mapInArrow(count, "shard long, n long")
+    numbers, loads = (each.to_numpy() for each in counts.groupBy("shard").sum("n").toArrow())
+    return np.bincount(numbers, loads, shards) / LOAD_SAMPLE
+
+
 @dataclass(frozen=True)
 class _Groups:
-    """Each shard has groups in proportion to its tokens, so a frequent word is dealt over many."""
+    """Each shard has groups in proportion to its tokens, so a frequent key is dealt over many."""
 
     offsets: np.ndarray
 
     @classmethod
-    def of(cls, texts: DataFrame, shards: int) -> _Groups:
-        """Estimate the shards' loads from a sample. It steers the work and changes no result."""
-
-        def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for _, tokens in _tokenized(batches):
-                counted = np.unique(_shard_of(tokens.words, shards), return_counts=True)
-                yield pa.record_batch(list(counted), ["shard", "n"])
+    def of(cls, loads: np.ndarray) -> _Groups:
+        """The groups of shards with these numbers of tokens."""
+        groups = np.maximum(np.rint(loads / TOKENS_PER_GROUP), 1)
+        return cls(arrays.offsets_of(groups.astype(np.int64)))
 
-        counts = texts.sample(LOAD_SAMPLE, seed=1).mapInArrow(count, "shard long, n long")
-        numbers, loads = (each.to_numpy() for each in counts.groupBy("shard").sum("n").toArrow())
-        groups = np.bincount(numbers, loads, shards) / LOAD_SAMPLE / TOKENS_PER_GROUP
-        return cls(arrays.offsets_of(np.maximum(np.rint(groups), 1).astype(np.int64)))
+    @property
+    def shards(self) -> int:
+        """The number of shards."""
+        return len(self.offsets) - 1
 
     @property
     def count(self) -> int:
         """The number of groups of all shards."""
         return int(self.offsets[-1])
 
-    def choose(self, words: np.ndarray, salts: np.ndarray) -> np.ndarray:
-        """For each word one of the groups of its shard."""
-        shards = _shard_of(words, len(self.offsets) - 1)
+    def choose(self, keys: np.ndarray, salts: np.ndarray) -> np.ndarray:
+        """For each key one of the groups of its shard."""
+        shards = _shard_of(keys, self.shards)
         salts = (arrays.mix(salts) >> np.uint64(33)).view(np.int64)
         return self.offsets[shards] + (salts * np.diff(self.offsets)[shards] >> 31)
 
-    def of_shard(self, shard: int) -> range:
-        """All groups of a shard."""
-        return range(self.offsets[shard], self.offsets[shard + 1])
+    def hand_out(self, parcels: DataFrame) -> GroupedData:
+        """Each shard's parcel in all its groups."""
+
+        def copy(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for parcel in (batch.slice(at, 1) for batch in batches for at in range(len(batch))):
+                shard = parcel["group"][0].as_py()
+                for group in range(self.offsets[shard], self.offsets[shard + 1]):
+                    yield parcel.set_column(0, "group", pa.array([group]))
+
+        return parcels.mapInArrow(copy, PARCELS).groupBy("group")
 
 
 def _shard_of(words: np.ndarray, shards: int) -> np.ndarray:

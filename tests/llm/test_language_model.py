@@ -86,6 +86,31 @@ def test_scores_match_a_plain_tree_however_the_work_is_cut(spark, monkeypatch, d
         assert sum(plain.chance(context, word) for word in everything) == pytest.approx(1)
 
 
+def test_a_rare_context_is_learned_in_a_large_corpus(spark):
+    texts = ["x " * 2000] * 200 + ["rare pair"] * 3
+    found = by_id(fit_suffix_tree(documents(spark, texts)).score(documents(spark, texts)), "score")
+    assert found[200] == pytest.approx(PlainTree(texts, 4, 0, 0.01).score("rare pair")[-1])
+
+
+@pytest.mark.parametrize("trunk_frequency, destinations", [(0.01, 1000), (0.01, 3), (3, 1000)])
+def test_where_the_trunk_ends_changes_no_score(spark, monkeypatch, trunk_frequency, destinations):
+    monkeypatch.setattr(parcels, "MAX_DESTINATIONS", destinations)
+    sizes = {"TOKENS_PER_PASS": 8000, "TOKENS_PER_GROUP": 900, "LOAD_SAMPLE": 0.5}
+    for name, value in {**sizes, "TRUNK_FREQUENCY": trunk_frequency}.items():
+        monkeypatch.setattr(language_model, name, value)
+    chance = random.Random(2)
+    phrases = [prose(seed, chance.randint(1, 5), ("a", "b")) for seed in range(25)] + ["The"] * 25
+    texts = [" ".join(chance.choices(phrases, k=30)) for _ in range(220)] + ODD_TEXTS * 2
+    scored = [*texts, "never seen before " * 500]
+
+    model, plain = fit_suffix_tree(documents(spark, texts[20:])), PlainTree(texts[20:], 4, 0, 0.01)
+    assert len(model.tree.keys) < len(plain.retained)
+    found = by_id(
+        model.score(documents(spark, scored)), "n_tokens", "n_known", "base_score", "score"
+    )
+    assert found == {at: pytest.approx(plain.score(text)) for at, text in enumerate(scored)}
+
+
 def test_repeated_rows_missing_ids_and_a_model_of_nothing(spark):
     rows = [(1, "a b"), (1, "a b"), (1, "a b c"), (-(2**63), None), (None, "c")]
     docs = spark.createDataFrame(rows, DOCUMENTS).coalesce(2)
