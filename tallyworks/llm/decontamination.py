@@ -31,6 +31,8 @@ LAST_LETTER = 0x33FFF
 LONGEST_GRAM = 9
 HITS_AT_ONCE = 1 << 20
 BANDS_AT_ONCE = 1 << 12
+# A long item is indexed as overlapping passages, so that a band costs the same in any item.
+WINDOWS_PER_PASSAGE = 256
 
 
 def find_contamination(
@@ -39,7 +41,6 @@ def find_contamination(
     *,
     text_col: str = "text",
     window_chars: int = 64,
-    stride: int = 16,
     error_rate: float = 0.08,
     min_item_chars: int = 16,
     windows_per_pass: int = 50_000,
@@ -47,14 +48,16 @@ def find_contamination(
     """`docs` with `contaminated` and the ascending `item_ids` of the benchmark items they quote.
 
     Texts are compared in lower case, with every run of other characters than letters and digits as
-    one space. The items (`item_id`, `text`) are cut into windows of `window_chars`, one every
-    `stride` characters and one at the end; a shorter item is one window. A document quotes an item
-    if some part of it is within floor(`error_rate` * length) edits of one of its windows. Items
-    that are null or under `min_item_chars` would match by chance, and match nothing.
+    one space. The windows of an item (`item_id`, `text`) are all its runs of `window_chars`,
+    wherever they start, and the whole item. A document quotes an item if some part of it is within
+    floor(`error_rate` * length) edits of one of its windows. By default, every verbatim excerpt of
+    59 characters is therefore found. Items that are null or under `min_item_chars` would match by
+    chance, and match nothing.
 
-    The executors get about `windows_per_pass` windows at a time, and search the corpus where it
-    lies. A larger benchmark takes several passes, with the same result: each reads the texts alone
-    and stores only what it finds, and one join hands all findings to the documents.
+    The executors get as much of the benchmark at a time as `windows_per_pass` windows hold end to
+    end, and search the corpus where it lies. A larger benchmark takes several passes, with the same
+    result: each reads the texts alone and stores only what it finds, and one join hands all
+    findings to the documents.
 
     Null and empty texts are clean, and so is everything if the benchmark is empty. An item that is
     repeated is named once, and one without an id as null. Repeated documents stay repeated. Other
@@ -63,12 +66,13 @@ def find_contamination(
     if not 0 <= error_rate < 0.5:
         raise ValueError("error_rate must be at least 0 and under 0.5")
     folding = _folding_table()
-    windows = _windows(benchmark, folding, window_chars, stride, max(min_item_chars, 1))
-    windows = materialize(windows, "windows")
-    passes = max(math.ceil(windows.count() / windows_per_pass), 1)
+    passages = _passages(benchmark, folding, window_chars, error_rate, max(min_item_chars, 1))
+    passages = materialize(passages, "passages")
+    size = passages.agg(F.sum(F.ceil(F.length("passage") / window_chars))).first()[0] or 0
+    passes = max(math.ceil(size / windows_per_pass), 1)
 
     def search(rows: DataFrame, number: int) -> DataFrame:
-        share = windows.where(F.pmod(F.xxhash64("item_id", "window"), F.lit(passes)) == number)
+        share = passages.where(F.pmod(F.xxhash64("item_id", "passage"), F.lit(passes)) == number)
         return _mark(rows, text_col, share.toArrow(), folding, error_rate)
 
     def findings(number: int) -> DataFrame:
@@ -79,7 +83,7 @@ def find_contamination(
         marked = search(docs, 0)
     else:
         marked = _with_findings(docs, text_col, [findings(number) for number in range(passes)])
-    release(windows)
+    release(passages)
     return marked.withColumn("contaminated", F.size("item_ids") > 0)
 
 
@@ -93,12 +97,12 @@ def drop_contaminated(
 
 
 def _mark(
-    docs: DataFrame, text_col: str, windows: pa.Table, folding: np.ndarray, error_rate: float
+    docs: DataFrame, text_col: str, passages: pa.Table, folding: np.ndarray, error_rate: float
 ) -> DataFrame:
-    """`docs` with the `item_ids` of those of these windows that each quotes."""
-    if not len(windows):
+    """`docs` with the `item_ids` of those of these passages that each quotes."""
+    if not len(passages):
         return docs.withColumn("item_ids", _no_items())
-    index = _GramIndex.of(windows, error_rate)
+    index = _GramIndex.of(passages, error_rate)
 
     def search(texts: pa.Array) -> Sequence:
         return [index.quoted_items(*_fold(as_strings(texts), folding, gap=index.band))]
@@ -132,19 +136,28 @@ def _no_items() -> Column:
     return F.array().cast("array<long>")
 
 
-def _windows(
-    benchmark: DataFrame, folding: np.ndarray, width: int, stride: int, min_chars: int
+def _passages(
+    benchmark: DataFrame, folding: np.ndarray, width: int, error_rate: float, min_chars: int
 ) -> DataFrame:
+    """Rows of `item_id`, `passage` and `length`. Every run of that length is a window."""
+
+    def budget(length: Column) -> Column:
+        return F.floor(length * error_rate + 1e-9)
+
     def fold(texts: pa.Array) -> Sequence:
         points, _ = _fold(as_strings(texts), folding, gap=1)
         return [[text.strip() for text in arrays.from_code_points(points).split("\0")[1:-1]]]
 
     items = benchmark.select(F.col("item_id").cast("long"), "text")
     items = annotate(items, "text", "text string", fold).where(F.length("text") >= min_chars)
-    last = F.greatest(F.length("text") - width, F.lit(0))
-    starts = F.array_append(F.sequence(F.lit(0), last, F.lit(stride)), last)
-    windows = F.transform(starts, lambda start: F.substring("text", start + 1, width))
-    return items.select("item_id", F.explode(windows).alias("window")).distinct()
+    size, reach = F.length("text"), WINDOWS_PER_PASSAGE + width - 1
+    starts = F.sequence(F.lit(0), F.greatest(size - width, F.lit(0)), F.lit(WINDOWS_PER_PASSAGE))
+    cut = F.explode(F.transform(starts, lambda start: F.substring("text", start + 1, reach)))
+    parts = items.select("item_id", cut.alias("passage"), F.least(size, F.lit(width)))
+    # The whole item adds matches only if its edits can spoil all windows that fit in side by side.
+    can_spoil = budget(size) >= F.floor(size / width) * (budget(F.lit(width)) + 1)
+    whole = items.where((size > width) & can_spoil).select("item_id", "text", size)
+    return parts.union(whole).toDF("item_id", "passage", "length").distinct()
 
 
 @cache
@@ -166,15 +179,18 @@ def _fold(texts: Sequence[str], folding: np.ndarray, gap: int) -> tuple[np.ndarr
 
 @dataclass(frozen=True)
 class _GramIndex:
-    """Benchmark windows, and the places of their q-grams by hash.
+    """Benchmark passages, and the places of their q-grams by hash.
 
-    A hit is the number `window * 2**32 + diagonal`, where the diagonal is the place in the text at
-    which the window would start, plus `width` to keep it positive. Hits that collide in the hash
-    only raise the counts.
+    The passages have `sizes`, and their windows have `lengths` and `budgets` of edits. A hit is the
+    number `passage * 2**32 + diagonal`, where the diagonal is the place in the text at which the
+    passage would start, plus `width` to keep it positive. Hits that collide in the hash only raise
+    the counts. `items` gives each passage's place among the distinct `item_ids`.
     """
 
     item_ids: pa.Array
+    items: np.ndarray
     characters: np.ndarray
+    sizes: np.ndarray
     lengths: np.ndarray
     budgets: np.ndarray
     q: int
@@ -183,26 +199,27 @@ class _GramIndex:
     hits_at_zero: np.ndarray
 
     @classmethod
-    def of(cls, windows: pa.Table, error_rate: float) -> _GramIndex:
-        texts = np.array(windows["window"].to_pylist())
+    def of(cls, passages: pa.Table, error_rate: float) -> _GramIndex:
+        texts = np.array(passages["passage"].to_pylist())
         characters = texts.view(np.uint32).reshape(len(texts), -1)
-        width, lengths = characters.shape[1], np.char.str_len(texts)
+        width, sizes = characters.shape[1], np.char.str_len(texts)
+        lengths = passages["length"].to_numpy().astype(np.int64)
         budgets = np.floor(lengths * error_rate + 1e-9).astype(np.int64)
         # The longest q for which the lemma still promises every window a shared q-gram.
         q = min(LONGEST_GRAM, int((lengths // (budgets + 1)).min()))
 
-        places = arrays.expand_ranges(np.arange(len(texts)) * width, lengths - q + 1)
+        places = arrays.expand_ranges(np.arange(len(texts)) * width, sizes - q + 1)
         slot_bits = min(len(places).bit_length() + 3, 23)
         slots = _slots(characters.ravel(), q, slot_bits)[places]
-        window, start = np.divmod(places[np.argsort(slots)], width)
+        passage, start = np.divmod(places[np.argsort(slots)], width)
         offsets = arrays.offsets_of(np.bincount(slots, minlength=1 << slot_bits)).astype(np.int32)
-        item_ids = windows["item_id"].combine_chunks()
-        hits = (window << 32) + width - start
-        return cls(item_ids, characters, lengths, budgets, q, slot_bits, offsets, hits)
+        ids = passages["item_id"].combine_chunks().dictionary_encode(null_encoding="encode")
+        items, hits = (ids.dictionary, ids.indices.to_numpy()), (passage << 32) + width - start
+        return cls(*items, characters, sizes, lengths, budgets, q, slot_bits, offsets, hits)
 
     @property
     def width(self) -> int:
-        """The length of the longest window."""
+        """The length of the longest passage."""
         return self.characters.shape[1]
 
     @property
@@ -211,19 +228,43 @@ class _GramIndex:
         return int(self.budgets.max()) + 1
 
     def quoted_items(self, points: np.ndarray, gaps: np.ndarray) -> pa.Array:
-        """For each text between two gaps, the item of every window that it matches."""
-        found = [np.empty(0, np.int64)]
+        """For each text between two gaps, the items of which it matches a window."""
+        found = np.empty(0, np.int64)
         for bands in self._candidate_bands(points):
-            for at in range(0, len(bands), BANDS_AT_ONCE):
-                window, middle = self._align(points, bands[at : at + BANDS_AT_ONCE])
-                text = np.searchsorted(gaps, middle, side="right") - 1
-                found.append(np.unique((text << 32) + window))
-        text, window = np.divmod(np.unique(np.concatenate(found)), 1 << 32)
+            # Short windows are quicker to align, and leave little for the long ones to find.
+            scales = np.ceil(np.log2(self.lengths[bands >> 32]))
+            for alike in (bands[scales == scale] for scale in np.unique(scales)):
+                for at in range(0, len(alike), BANDS_AT_ONCE):
+                    found = self._verify(points, gaps, alike[at : at + BANDS_AT_ONCE], found)
+        text, item = np.divmod(found, 1 << 32)
         offsets = np.searchsorted(text, np.arange(len(gaps)))
-        return arrays.list_array(self.item_ids.take(window), offsets)
+        return arrays.list_array(self.item_ids.take(item), offsets)
+
+    def _verify(
+        self, points: np.ndarray, gaps: np.ndarray, bands: np.ndarray, found: np.ndarray
+    ) -> np.ndarray:
+        """`found`, which holds `text * 2**32 + item`, with the matches in these bands."""
+
+        def pairs(passage: np.ndarray, places: np.ndarray) -> np.ndarray:
+            text = (np.searchsorted(gaps, places, side="right") - 1).clip(0, len(gaps) - 2)
+            return (text << 32) + self.items[passage]
+
+        windows, is_best = self._candidate_windows(points, bands)
+        # One match settles an item, so each band's best window spares most of the others.
+        for waiting in (windows[is_best], windows[~is_best]):
+            for at in range(0, len(waiting), BANDS_AT_ONCE):
+                part = waiting[at : at + BANDS_AT_ONCE]
+                passage, _, place = part.T
+                middle = place + self.lengths[passage] // 2
+                band = self.budgets[passage] + 1
+                first, last = pairs(passage, middle - band), pairs(passage, middle + 2 * band)
+                part = part[(first != last) | ~np.isin(first, found)]
+                if len(part):
+                    found = np.union1d(found, pairs(*self._align(points, *part.T)))
+        return found
 
     def _candidate_bands(self, points: np.ndarray) -> Iterator[np.ndarray]:
-        """The bands with enough hits, by their first diagonal rounded down to a whole `band`."""
+        """The bands with enough hits, by their first diagonal rounded down to a whole band."""
         slots = _slots(points, self.q, self.slot_bits)
         firsts = self.slot_offsets.take(slots)
         counts = self.slot_offsets[1:].take(slots) - firsts
@@ -239,28 +280,60 @@ class _GramIndex:
             # A band starts at every hit. It has enough of them if the last one needed lies in it.
             least = int(needed.min()) - 1
             first = np.flatnonzero(hits[least:] - hits[: max(len(hits) - least, 0)] < self.band)
-            window = hits[first] >> 32
-            last = first + needed[window] - 1
+            passage = hits[first] >> 32
+            last = first + needed[passage] - 1
             reach = hits.take(last, mode="clip") - hits[first]
-            bands = hits[first[(last < len(hits)) & (reach <= self.budgets[window])]]
-            yield np.unique(bands - (bands & 0xFFFFFFFF) % self.band)
-
-    def _align(self, points: np.ndarray, bands: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Banded edit distance: the window and the middle of each match within its budget."""
-        window, diagonal = np.divmod(bands, 1 << 32)
-        lengths, pattern = self.lengths[window], self.characters[window].T
-        start = diagonal - self.width - self.band
-        lanes = np.arange(3 * self.band, dtype=np.int32)[:, None]
-        region = points.take(start + np.arange(self.width + len(lanes))[:, None], mode="clip")
-
-        edits = np.zeros((len(lanes), len(bands)), np.int32)
-        for row in range(self.width):
+            bands = hits[first[(last < len(hits)) & (reach <= self.budgets[passage])]]
+            yield np.unique(bands - (bands & 0xFFFFFFFF) % (self.budgets[bands >> 32] + 1))
+
+    def _candidate_windows(
+        self, points: np.ndarray, bands: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Slide the count of shared q-grams along each band, and keep the windows with enough.
+
+        Each is a row of its passage, its start there and its place in the text. The second result
+        marks the best window of each band.
+        """
+        passage, diagonal = np.divmod(bands, 1 << 32)
+        sizes, lengths, budgets = self.sizes[passage], self.lengths[passage], self.budgets[passage]
+        size, margin, place = sizes.max(), budgets.max() + 1, diagonal - self.width
+        pattern = self.characters[passage, :size].T.copy()
+        # A match can stray to either side of its hits, as in the alignment.
+        lanes = 3 * margin
+        region = points.take(place - margin + np.arange(size + lanes)[:, None], mode="clip")
+        # The lemma holds for any q, and asks for more of the shorter q-grams.
+        q = max(self.q // 2, 1)
+        same = (region[lane : lane + size] == pattern for lane in range(lanes))
+        shared = reduce(np.logical_or, (arrays.over_windows(s, q, np.logical_and) for s in same))
+
+        sums = np.pad(np.cumsum(shared, axis=0, dtype=np.int32), ((1, 0), (0, 0)))
+        starts = np.arange((sizes - lengths).max() + 1)[:, None]
+        stops = np.minimum(starts + lengths - q + 1, len(shared))
+        counts = np.take_along_axis(sums, stops, axis=0) - sums[: len(starts)]
+        counts[starts > sizes - lengths] = 0
+        start, band = np.nonzero(counts >= lengths + 1 - q * (budgets + 1))
+        windows = np.column_stack([passage[band], start, place[band] + start])
+        return windows, start == counts.argmax(axis=0)[band]
+
+    def _align(
+        self, points: np.ndarray, passage: np.ndarray, first: np.ndarray, place: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Banded edit distance: the passage and the middle of each match within its budget."""
+        lengths, band = self.lengths[passage], int(self.budgets[passage].max()) + 1
+        rows = np.arange(lengths.max())
+        pattern = self.characters.take(passage * self.width + first + rows[:, None], mode="clip")
+        start = place - band
+        lanes = np.arange(3 * band, dtype=np.int32)[:, None]
+        region = points.take(start + np.arange(len(rows) + len(lanes))[:, None], mode="clip")
+
+        edits = np.zeros((len(lanes), len(passage)), np.int32)
+        for row in rows:
             step = edits + (region[row : row + len(lanes)] != pattern[row])
             np.minimum(step[:-1], edits[1:] + 1, out=step[:-1])
             step = np.minimum.accumulate(step - lanes) + lanes
             edits = np.where(row < lengths, step, edits)
-        lane, match = np.nonzero(edits <= self.budgets[window])
-        return window[match], start[match] + lane + lengths[match] // 2
+        lane, match = np.nonzero(edits <= self.budgets[passage])
+        return passage[match], start[match] + lane + lengths[match] // 2
 
 
 def _slots(points: np.ndarray, q: int, bits: int) -> np.ndarray:

@@ -29,12 +29,12 @@ def least_edits(window, text):
     return costs.min()
 
 
-def quotes(text, item, width, stride, rate):
-    item = folded(item).strip()
-    windows = {
-        item[at : at + width] for at in range(0, len(item) - width, stride)
-    } | {item[-width:]}
-    return any(least_edits(each, folded(text)) <= len(each) * rate for each in windows)
+def quotes(text, item, width, rate):
+    text, item = folded(text), folded(item).strip()
+    windows = [item, *(item[at : at + width] for at in range(len(item) - width + 1))]
+    return any(each in text for each in windows) or any(
+        least_edits(each, text) <= len(each) * rate for each in windows
+    )
 
 
 def garbled(text, edits, chance):
@@ -57,14 +57,29 @@ def test_the_filter_misses_nothing_that_a_full_alignment_finds(
         item = chance.choice(items)
         passage = garbled(item, int(len(item) * rate * chance.uniform(0.5, 2.5)), chance)
         texts.append(prose(at + 100, at % 3 * 4) + passage + prose(at + 900, at % 2 * 6))
-    options = {"window_chars": 40, "stride": 10, "windows_per_pass": windows_per_pass}
+    options = {"window_chars": 40, "windows_per_pass": windows_per_pass}
     benchmark = spark.createDataFrame(list(enumerate(items)), ITEMS)
     result = find_contamination(documents(spark, texts), benchmark, error_rate=rate, **options)
-    expected = [[n for n, item in enumerate(items) if quotes(t, item, 40, 10, rate)] for t in texts]
+    expected = [[n for n, item in enumerate(items) if quotes(t, item, 40, rate)] for t in texts]
     assert 20 < sum(map(bool, expected)) < 140
     assert by_id(result, "item_ids") == dict(enumerate(expected))
 
 
+def test_an_excerpt_is_found_wherever_it_starts(spark):
+    item = prose(1, 150).replace(" ", "")
+    texts = [item[at : at + size] for size in (58, 59) for at in range(len(item) - size + 1)]
+    result = find_contamination(documents(spark, texts), spark.createDataFrame([(1, item)], ITEMS))
+    assert len(item) > 2 * decontamination.WINDOWS_PER_PASSAGE
+    assert by_id(result, "contaminated") == {at: len(t) == 59 for at, t in enumerate(texts)}
+
+
+def test_a_whole_item_has_a_budget_of_its_own(spark):
+    item = prose(1, 40).replace(" ", "")[:100]
+    texts = [item[:46] + "q" * edits + item[46 + edits :] for edits in (8, 9)]
+    result = find_contamination(documents(spark, texts), spark.createDataFrame([(1, item)], ITEMS))
+    assert by_id(result, "item_ids") == {0: [1], 1: []}
+
+
 def test_odd_rows_and_matches_that_would_span_two_documents(spark):
     item, short = prose(1, 40), prose(2, 9)
     items = [(5, item), (5, item), (3, item.upper()), (None, short), (8, None), (9, "x"), (7, "")]
@@ -104,4 +119,4 @@ def test_the_job_on_the_sample(spark, sample_dir):
     for row in sample_rows(sample_dir, "documents"):
         text, named = folded(row["text"]), found[row["doc_id"]]
         assert {number for number, item in items.items() if item in text} <= set(named)
-        assert all(quotes(text, items[number], 64, 16, 0.08) for number in named)
+        assert all(quotes(text, items[number], 64, 0.08) for number in named)
