@@ -53,6 +53,7 @@ def format_conversations(
     loss_roles: Sequence[str] = ("assistant",),
     max_turns: int = 512,
     context_turns: int = 2,
+    is_local: bool = False,
 ) -> DataFrame:
     """The `formatted` text of each conversation in `conv_id`, `turn`, `role` and `text`.
 
@@ -62,9 +63,13 @@ def format_conversations(
     text, and a text that it leaves out has an empty span.
 
     A conversation of up to `max_turns` rows is one row, however they are numbered. A longer one
-    has a `section` for every `max_turns` rows, so no task has to hold it whole. A section is
-    rendered with `context_turns` on either side and then cut out. For a template that keeps history
-    and looks no further back, the sections in order are exactly the text of the whole conversation.
+    has a `section` for every `max_turns` rows, and the sections in order are exactly the text of
+    the whole conversation. A template may look back any number of turns, which no probe can rule
+    out, so one task renders the whole conversation and cuts it afterwards.
+
+    `is_local` promises that a turn's rendering depends on no more than `context_turns` on either
+    side, nor on its number. Each section is then rendered with these alone, so no task has to hold
+    a conversation whole. The default template is known to be local, given any context.
 
     Null roles and texts are empty. Rows are ordered by turn (null first), role and text, and a
     repeated row is a repeated turn. Rows without `conv_id` are one conversation. No other column is
@@ -74,25 +79,28 @@ def format_conversations(
         raise ValueError("max_turns must be at least 1, and context_turns at least 0")
 
     def format_sections(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for key, section in groupby(rows, itemgetter(0, 1)):
-            *_, roles, texts, is_own = zip(*section)
+        for (conv_id, first), together in groupby(rows, itemgetter(0, 1)):
+            *_, roles, texts, is_own = zip(*together)
             if not any(is_own):
                 continue
             said = list(zip(roles, texts))
-            formatted, places, rewrites = locate_turns(template, said, context_turns)
-            places = np.array(list(compress(places, is_own)))
-            own = zip(compress(roles, is_own), (places - places.min()).tolist())
-            spans = [(role, *at, role in loss_roles) for role, at in own]
-            yield *key, formatted[places.min() : places.max()], rewrites, spans
+            formatted, located, rewrites = locate_turns(template, said, context_turns)
+            sections = _batched(compress(zip(roles, located), is_own), max_turns)
+            for number, section in enumerate(sections, first):
+                places = np.array([at for _, at in section])
+                own = zip(section, (places - places.min()).tolist())
+                spans = [(role, *at, role in loss_roles) for (role, _), at in own]
+                yield conv_id, number, formatted[places.min() : places.max()], rewrites, spans
 
     rows = turns.select(
         F.col("conv_id").cast("long"),
         "turn",
         *(F.make_valid_utf8(F.coalesce(name, F.lit(""))).alias(name) for name in ("role", "text")),
     )
+    is_local = is_local or (template is chat_template.render and context_turns > 0)
+    rows = _in_sections(rows, max_turns, context_turns) if is_local else _uncut(rows)
     ordered = (
-        _in_sections(rows, max_turns, context_turns)
-        .repartition("conv_id", "section")
+        rows.repartition("conv_id", "section")
         .sortWithinPartitions("conv_id", "section", "position", "turn", "role", "text")
         .select("conv_id", "section", "role", "text", "is_own")
     )
@@ -163,11 +171,10 @@ def _in_sections(rows: DataFrame, max_turns: int, context_turns: int) -> DataFra
     def section_at(shift: int) -> Column:
         return F.expr(f"greatest(position - 1 + {int(shift)}, 0) div {int(max_turns)}")
 
-    whole = {"position": F.lit(0), "section": F.lit(0).cast("long"), "is_own": F.lit(True)}
     sizes = CONVERSATIONS.aggregate(rows, size=F.count("*"))
     long = materialize(sizes.where(F.col("size") > max_turns), "long-conversations")
     if long.isEmpty():
-        return rows.withColumns(whole)
+        return _uncut(rows)
     numbered = with_row_number(
         CONVERSATIONS.attach(rows, long, "semi"),
         ["conv_id"],
@@ -179,7 +186,12 @@ def _in_sections(rows: DataFrame, max_turns: int, context_turns: int) -> DataFra
     near = F.sequence(section_at(-context_turns), section_at(context_turns))
     cut = numbered.withColumn("section", F.explode(near))
     cut = cut.withColumn("is_own", F.col("section") == section_at(0))
-    return CONVERSATIONS.attach(rows, long, "anti").withColumns(whole).unionByName(cut)
+    return _uncut(CONVERSATIONS.attach(rows, long, "anti")).unionByName(cut)
+
+
+def _uncut(rows: DataFrame) -> DataFrame:
+    whole = {"position": F.lit(0), "section": F.lit(0).cast("long"), "is_own": F.lit(True)}
+    return rows.withColumns(whole)
 
 
 def _added_spans(

@@ -96,7 +96,8 @@ def test_a_rewrite_far_back_is_detected():
     assert rewrites and texts == ["", *(text for _, text in turns[1:])]
 
 
-def test_a_template_that_rewrites_history_is_detected(spark):
+@pytest.mark.parametrize("is_local", [False, True])
+def test_a_template_that_rewrites_history_is_detected(spark, is_local):
     def forgetful(turns):
         earlier = [text.rpartition("</think>")[2] for _, text in turns[:-1]]
         return "|".join([*earlier, turns[-1][1]])
@@ -110,7 +111,8 @@ def test_a_template_that_rewrites_history_is_detected(spark):
     formatted, spans, rewrites = found[1]
     assert rewrites and not found[2][2]
     assert [formatted[s.text_start : s.text_end] for s in spans if s.loss] == ["yes", said[3]]
-    sections = format_conversations(turns, forgetful, max_turns=2).where("conv_id = 1").collect()
+    cut = format_conversations(turns, forgetful, max_turns=2, is_local=is_local)
+    sections = cut.where("conv_id = 1").collect()
     assert [each.formatted for each in sorted(sections)] == ["hi|yes", f"|why|{said[3]}"]
     assert all(each.rewrites_history for each in sections)
 
@@ -133,7 +135,19 @@ def test_gaps_in_the_numbering_cut_nothing(spark):
     assert by_id(formatted, "formatted") == {1: render(said)}
 
 
-def test_sections_add_up_to_the_text_of_the_whole_conversation(spark):
+@pytest.mark.parametrize("template", [numbers_its_turns, insists_on_the_opening])
+def test_sections_add_up_for_a_template_that_looks_far_back(spark, template):
+    said = exchange(22)
+    turns = spark.createDataFrame([(1, at, *words) for at, words in enumerate(said)], TURNS)
+    sections = sorted(format_conversations(turns, template, max_turns=4).collect())
+    assert [(each.section, len(each.spans)) for each in sections] == [*enumerate([4] * 5 + [2])]
+    assert "".join(each.formatted for each in sections) == template(said)
+    spans = [(each.formatted, span) for each in sections for span in each.spans]
+    assert [(span.role, text[span.text_start : span.text_end]) for text, span in spans] == said
+
+
+@pytest.mark.parametrize("is_local", [False, True])
+def test_sections_add_up_to_the_text_of_the_whole_conversation(spark, is_local):
     def names_new_speakers(turns):
         before = [None, *(role for role, _ in turns)]
         lines = (f"{role}: " * (role != last) + text for (role, text), last in zip(turns, before))
@@ -141,7 +155,8 @@ def test_sections_add_up_to_the_text_of_the_whole_conversation(spark):
 
     said = [(("user", "assistant")[at // 3 % 2], prose(at, 3)) for at in range(22)]
     turns = spark.createDataFrame([(1, at**4, *words) for at, words in enumerate(said)], TURNS)
-    sections = sorted(format_conversations(turns, names_new_speakers, max_turns=4).collect())
+    cut = format_conversations(turns, names_new_speakers, max_turns=4, is_local=is_local)
+    sections = sorted(cut.collect())
     assert [len(each.spans) for each in sections] == [4, 4, 4, 4, 4, 2]
     assert "".join(each.formatted for each in sections) == names_new_speakers(said)
     spans = [(each.formatted, span) for each in sections for span in each.spans]
