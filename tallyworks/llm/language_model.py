@@ -38,12 +38,9 @@ from tallyworks.llm.context_tree import (
     add_up,
     longer_context,
 )
-from tallyworks.llm.parcels import PARCELS, SENT, Route, make_records, pack, unpack
+from tallyworks.llm.parcels import PARCELS, SENT, Route, pack, unpack
 from tallyworks.sources.workspace import materialize
 
-SUMS = np.dtype(
-    [("id", "i8"), ("n_tokens", "i8"), ("n_known", "i8"), ("base_score", "f8"), ("score", "f8")]
-)
 SCORES = "id long, n_tokens long, n_known long, base_score double, score double"
 BRANCHES = f"{PARCELS}, nodes array<long>"
 
@@ -97,26 +94,19 @@ class SuffixTreeModel:
     def _score_by_id(self, texts: DataFrame) -> DataFrame:
         """The `SCORES` of texts that each have an id of their own."""
         tree, tour = self.tree, _Tour.of(texts, self.tree, self.counts, self.shards, self.max_depth)
-        groups, by_id = tour.branch_groups, Route.to(tour.branch_groups.count, SUMS)
-        shares = tree.totals[ROOT] + tree.successors[ROOT] + 1
-        route = tour.by_branch
+        route, shares = tour.by_branch, tree.totals[ROOT] + tree.successors[ROOT] + 1
 
         def score_group(parcels: pa.Table, branches: pa.Table) -> pa.Table:
             tokens = route.receive(parcels)
             chances = chances_in_branches(tokens, unpack(branches, SUCCESSOR))
-            sums = _partial_sums(tokens, chances, shares)
-            return pa.table(by_id.send(sums, _shard_of(arrays.mix(sums["id"]), groups.count)))
-
-        def add_group(parcels: pa.Table) -> pa.Table:
-            return _total_sums(by_id.receive(parcels))
+            return _partial_sums(tokens, chances, shares)
 
         def score_pass(number: int) -> DataFrame:
             share = self.branches.drop("nodes").where(F.col("group") % tour.passes == number)
-            together = tour.deliver(number).cogroup(groups.hand_out(share))
-            return materialize(together.applyInArrow(score_group, SENT), "sums")
+            together = tour.deliver(number).cogroup(tour.branch_groups.hand_out(share))
+            return materialize(_total_sums(together.applyInArrow(score_group, SCORES)), "sums")
 
-        sums = reduce(DataFrame.union, map(score_pass, range(tour.passes)))
-        return by_id.deliver(sums).applyInArrow(add_group, SCORES)
+        return _total_sums(reduce(DataFrame.union, map(score_pass, range(tour.passes))))
 
 
 def fit_suffix_tree(
@@ -261,17 +251,18 @@ def _sum_by_node(
     return tuple(np.bincount(nodes.to_numpy(), column.to_numpy(), size) for column in columns)
 
 
-def _partial_sums(tokens: np.ndarray, chances: np.ndarray, shares: float) -> np.ndarray:
-    """Each document's `SUMS` over the tokens of one group. The empty context deals out `shares`."""
+def _partial_sums(tokens: np.ndarray, chances: np.ndarray, shares: float) -> pa.Table:
+    """Each document's `SCORES` over one group's tokens. The empty context deals out `shares`."""
     ids, which = arrays.dense_ranks(tokens["doc"])
     values = None, tokens["seen"] > 0, np.log10((tokens["seen"] + 1) / shares), np.log10(chances)
-    return make_records(SUMS, ids, *(np.bincount(which, each, len(ids)) for each in values))
+    tokens, known, base, score = (np.bincount(which, each, len(ids)) for each in values)
+    counts = {"n_tokens": tokens, "n_known": known.astype(np.int64)}
+    scores = {"base_score": base.astype(np.float64), "score": score.astype(np.float64)}
+    return pa.table({"id": ids, **counts, **scores})
 
 
-def _total_sums(sums: np.ndarray) -> pa.Table:
-    ids, which = arrays.dense_ranks(sums["id"])
-    totals = {name: np.bincount(which, sums[name]).astype(SUMS[name]) for name in SUMS.names[1:]}
-    return pa.table({"id": ids, **totals})
+def _total_sums(sums: DataFrame) -> DataFrame:
+    return sums.groupBy("id").agg(*(F.sum(name).alias(name) for name in sums.columns[1:]))
 
 
 @dataclass(frozen=True)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallyworks.llm import language_model, parcels, queries
 from tallyworks.llm.context_tree import DISCOUNT
 from tallyworks.llm.language_model import fit_suffix_tree
-from tests.llm.support import DOCUMENTS, ODD_TEXTS, by_id, documents, prose, sample_rows
+from tests.llm.support import DOCUMENTS, ODD_TEXTS, by_id, documents, plan_of, prose, sample_rows
 
 
 def tokens_of(text):
@@ -111,6 +111,12 @@ def test_where_the_trunk_ends_changes_no_score(spark, monkeypatch, trunk_frequen
     assert found == {at: pytest.approx(plain.score(text)) for at, text in enumerate(scored)}
 
 
+def test_spark_adds_up_the_scores(spark):
+    docs = documents(spark, ["a b", "a c"])
+    plan = plan_of(fit_suffix_tree(docs).score(docs))
+    assert "partial_sum(score" in plan and "FlatMapGroupsInArrow" not in plan
+
+
 def test_repeated_rows_missing_ids_and_a_model_of_nothing(spark):
     rows = [(1, "a b"), (1, "a b"), (1, "a b c"), (-(2**63), None), (None, "c")]
     docs = spark.createDataFrame(rows, DOCUMENTS).coalesce(2)
