@@ -13,7 +13,7 @@ from tallyworks.plans.runs import side_by_side
 from tallyworks.plans.vaccination_tables import DELTA_TABLES
 from tallyworks.properties.cleaning import clean_sales
 from tallyworks.sources.inputs import input_path, read_inputs
-from tallyworks.sources.published import parquet_source, publish_table, publish_view
+from tallyworks.sources.published import parquet_source, publish_table, publish_view, restore
 from tallyworks.sources.workspace import work_folder
 
 VIEW = "vaccination_dynamics"
@@ -29,6 +29,7 @@ def publish_lasting_tables(
     """
     vaccinations, sales = read_inputs(spark, data_dir, "daily_vaccinations", "property_sales")
     folder = output_dir or work_folder(spark, "published")
+    restore(spark, folder)
     tables = {name: counter_deltas(vaccinations, counter) for counter, name in DELTA_TABLES.items()}
     tables["clean_property_sales"] = clean_sales(sales)
     published = side_by_side(spark, lambda name: publish_table(tables[name], folder, name), tables)

@@ -1,7 +1,9 @@
 """Results for other tools: each is a plain folder that holds its current content and nothing else.
 
 New content is written under `_drafts` and then renamed into place, so the folder is never partial
-or doubled. The version before it moves to `_superseded`, where a retention job may remove it.
+or doubled. A file system can't swap two folders in one step, so the version before it steps aside
+to `_previous` first. If a run stops right then, the next open or run puts that version back. Once
+it has been replaced it moves on to `_superseded`, where a retention job may remove it.
 """
 
 from __future__ import annotations
@@ -9,12 +11,14 @@ from __future__ import annotations
 import posixpath
 import uuid
 from collections.abc import Callable
+from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.sources.files import Folder
 
 VIEW_FILE = "view.sql"
+SWAP_ATTEMPTS = 5
 
 
 def publish_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
@@ -23,6 +27,18 @@ def publish_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(posixpath.join(folder, name))
 
 
+def open_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The rows of a published table, after `restore`."""
+    restore(spark, folder, name)
+    return spark.read.parquet(posixpath.join(folder, name))
+
+
+def is_published(spark: SparkSession, folder: str, name: str) -> bool:
+    """Whether a table or view is there, after `restore`."""
+    restore(spark, folder, name)
+    return bool(Folder(spark, folder).names(name))
+
+
 def publish_view(spark: SparkSession, folder: str, name: str, query: str) -> DataFrame:
     """Store a Spark SQL query as `<name>/view.sql`, a statement that any later session can run."""
     statement = f"CREATE OR REPLACE TEMPORARY VIEW {name} AS\n{query.strip()}\n"
@@ -33,19 +49,49 @@ def publish_view(spark: SparkSession, folder: str, name: str, query: str) -> Dat
 
 
 def open_view(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Define a published view in this session, and return its rows."""
+    """Define a published view in this session, and return its rows.
+
+    It may read any table of the folder, so all of them are restored.
+    """
+    restore(spark, folder)
     spark.sql(Folder(spark, posixpath.join(folder, name)).read_text(VIEW_FILE))
     return spark.table(name)
 
 
+def restore(spark: SparkSession, folder: str, pattern: str = "*") -> None:
+    """Put back the tables and views that stepped aside for a version that didn't arrive."""
+    home = Folder(spark, folder)
+    for name in home.names(f"_previous/{pattern}"):
+        # The place is taken if the new version did arrive, or if another reader was quicker.
+        with suppress(FileExistsError):
+            home.move(f"_previous/{name}", name)
+
+
 def parquet_source(spark: SparkSession, path: str) -> str:
     """How a query names the Parquet table at a path, from any working directory."""
     return "parquet.`" + Folder(spark, path).full_path().replace("`", "``") + "`"
 
 
 def _publish(spark: SparkSession, folder: str, name: str, write: Callable[[str], None]) -> None:
-    version, home = f"{name}-{uuid.uuid4().hex}", Folder(spark, folder)
-    write(posixpath.join(folder, "_drafts", version))
-    if home.names(name):
-        home.move(name, f"_superseded/{version}")
-    home.move(f"_drafts/{version}", name)
+    home, draft = Folder(spark, folder), f"_drafts/{name}-{uuid.uuid4().hex}"
+    restore(spark, folder, name)
+    _retire_previous(home, name)
+    write(posixpath.join(folder, draft))
+    _swap(home, draft, name)
+    _retire_previous(home, name)
+
+
+def _swap(home: Folder, draft: str, name: str) -> None:
+    # A reader can't tell this moment from a stopped run, and may put the old version back.
+    for _ in range(SWAP_ATTEMPTS):
+        if home.names(name):
+            home.move(name, f"_previous/{name}")
+        with suppress(FileExistsError):
+            home.move(draft, name)
+            return
+    raise FileExistsError(f"The place of {name} in {home.full_path()} keeps being taken")
+
+
+def _retire_previous(home: Folder, name: str) -> None:
+    if home.names(f"_previous/{name}"):
+        home.move(f"_previous/{name}", f"_superseded/{name}-{uuid.uuid4().hex}")
