@@ -1,4 +1,4 @@
-"""Reading a free-form address as number, street, unit, city and state."""
+"""Reading a free-form address as number, street, unit, city, state, postal code and remarks."""
 
 from __future__ import annotations
 
@@ -53,16 +53,22 @@ _TYPE, _DIRECTION, _TITLE = map(_either_form, (STREET_TYPES, DIRECTIONS, TITLES)
 _NUMBER = r"\d+[A-Z]?(?:-\d+| \d/\d)?"
 # In "7 WEST AVE", the word for a direction is the street's name.
 _NO_TYPE_NEXT = rf"(?!(?:{_TYPE})$)"
-# A leading "care of" name, quoted and bracketed remarks, periods and all kinds of white space.
-_NOISE = r'(?:^\s*C/O\b\D*+(?=\d)|"[^"]*+"|\([^()]*+\)|[.\h\v])++'
+# A leading "care of" name, and whatever is quoted or bracketed.
+_REMARK = r'^\s*C/O\b\D*+(?=\d)|"[^"]*+"|\([^()]*+\)'
+# Remarks, periods and all kinds of white space.
+_NOISE = rf"(?:{_REMARK}|[.\h\v])++"
 _ADDRESSEE = r"^[^\d,]*+,(?=\d+[A-Z]? )"
-_UNIT = (
-    r"(?:^|[ ,])(?:(?:UNIT|APT|APARTMENT|SUITE|STE) ?#?|#) ?"
-    r"([A-Z]?-?\d[\w-]*|(?<=[ #])[A-Z](?=,|$))"
+_UNIT_WORD = "UNIT|APT|APARTMENT|SUITE|STE"
+_UNIT_ITSELF = rf"(?:(?:{_UNIT_WORD}) ?#?|#) ?([A-Z]?-?\d[\w-]*|(?<=[ #])[A-Z](?=,|$))"
+_UNIT = rf"(?:^|[ ,]){_UNIT_ITSELF}"
+# In a remark a unit must stand alone: "(APT 3)" is one, and "(SEE DEED #3)" is not.
+_UNIT_IN_REMARK = rf"(?:^|,){_UNIT_ITSELF}(?=,|$)"
+# Five digits that end a piece of the address, unless they number a unit or a box.
+_POSTAL_CODE = (
+    rf"[ ,](?=\d{{5}})(?<!(?:\b(?:{_UNIT_WORD}|BOX)|#) )(\d{{5}}(?:-\d{{4}})?)(?=,|$)"
 )
-_POSTAL_CODE = r"[ ,]\d{5}(?:-\d{4})?"
-# Two letters and perhaps a postal code. Without a comma, they must not be part of the street.
-_STATE = rf"(?:,[A-Z][A-Z]| [A-Z][A-Z]\b(?<! (?:{_TYPE}|{_DIRECTION})))(?:{_POSTAL_CODE})?$"
+# Two letters. Without a comma, they must not be part of the street.
+_STATE = rf"(?:,[A-Z][A-Z]| [A-Z][A-Z]\b(?<! (?:{_TYPE}|{_DIRECTION})))$"
 # The street ends with the first street type that follows a word of its name.
 _STREET_THEN_CITY = (
     rf"^((?:{_NUMBER} )?+(?:(?:{_DIRECTION}) )?.+? (?:{_TYPE})(?: (?:{_TYPE}|{_DIRECTION})$)?+)"
@@ -84,8 +90,11 @@ def parse_addresses(sales: DataFrame) -> DataFrame:
         sales.unpivot(["unique_id", "parcel_id"], roles, "address_kind", "raw_address")
         .where(F.col("raw_address").isNotNull())
         .withColumn("text", _close_commas(F.regexp_replace(F.upper("raw_address"), _NOISE, " ")))
+        .withColumn("postal_code", null_if_empty(F.regexp_extract("text", _POSTAL_CODE, 1)))
+        .withColumn("text", F.regexp_replace("text", _POSTAL_CODE, ""))
         .transform(_take_state)
         .transform(_take_unit)
+        .transform(_read_remarks)
         .withColumn("text", F.regexp_replace("text", _ADDRESSEE, ""))
         .transform(_take_city)
         .transform(_take_street)
@@ -124,9 +133,27 @@ def _take_unit(rows: DataFrame) -> DataFrame:
     )
 
 
+def _read_remarks(rows: DataFrame) -> DataFrame:
+    """Keep the `remarks`, less a unit among them if the address itself names none."""
+    found = F.regexp_extract_all(F.upper("raw_address"), F.lit(_REMARK), 0)
+    bare = _close_commas(F.regexp_replace(F.array_join(found, ","), r'[()".\h\v]+', " "))
+    remarks = F.col("remarks")
+    units = F.array_join(F.regexp_extract_all(remarks, F.lit(_UNIT_IN_REMARK)), " ")
+    without_unit = _close_commas(F.regexp_replace(remarks, _UNIT_IN_REMARK, ""))
+    others = F.when(F.col("unit").isNull(), without_unit).otherwise(remarks)
+    may_have_any = F.col("raw_address").rlike('["(/]')
+    return rows.withColumn("remarks", F.when(may_have_any, bare)).withColumns(
+        {
+            "unit": F.coalesce("unit", null_if_empty(units)),
+            "remarks": null_if_empty(F.replace(others, F.lit(","), F.lit(", "))),
+        }
+    )
+
+
 def _take_city(rows: DataFrame) -> DataFrame:
     text, city = F.col("text"), F.col("city")
-    is_city_alone = F.col("state").isNotNull() & ~text.rlike(rf"^\d| (?:{_TYPE})\b")
+    has_region = F.coalesce("state", "postal_code").isNotNull()
+    is_city_alone = has_region & ~text.rlike(rf"^\d| (?:{_TYPE})\b")
     with_comma = (
         F.when(text.contains(","), text)
         .when(is_city_alone, F.concat(F.lit(","), text))

@@ -26,9 +26,10 @@ def standardize_addresses(sales: DataFrame) -> DataFrame:
     """One row per sale and address that it has, `property` or `owner`, in canonical parts.
 
     Parts are upper case with postal abbreviations, and null where unknown. `remainder` is whatever
-    else stands between street and city, such as `BLDG 2`. `canonical_address` joins all parts but
-    the state, so it is equal for the same place in either role. `repairs` names what was changed
-    beyond formatting: `comma`, `street` and `city`.
+    else stands between street and city, such as `BLDG 2`, and `remarks` what is quoted or
+    bracketed, other than a unit. `canonical_address` joins the parts up to the city, so it is equal
+    for the same place in either role. `repairs` names what was changed beyond formatting: `comma`,
+    `street` and `city`.
     """
     parsed = materialize(parse_addresses(sales), "parsed-addresses")
     respelled = STREETS.attach(parsed, _respelled_streets(parsed)).select(
@@ -63,6 +64,8 @@ def standardize_addresses(sales: DataFrame) -> DataFrame:
         "remainder",
         city.alias("city"),
         "state",
+        "postal_code",
+        "remarks",
         _joined(", ", line, "remainder", city).alias("canonical_address"),
         null_if_empty(repairs).alias("repairs"),
     )

@@ -34,6 +34,16 @@ READINGS = {
     "VEXTON, QX": (None, None, None, "VEXTON", "QX"),
     f'12 ELM ST "{"REMARK, " * 5000}", VEXTON': ("12", "ELM ST", None, "VEXTON", None),
     f"C/O {'NAME ' * 5000}12 ELM ST, VEXTON, QX": ("12", "ELM ST", None, "VEXTON", "QX"),
+    "904 MAIN ST (APT 3), VEXTON": ("904", "MAIN ST", "3", "VEXTON", None),
+    "904 MAIN ST (Apt. 4), VEXTON": ("904", "MAIN ST", "4", "VEXTON", None),
+    '904 MAIN ST "REAR, UNIT C" VEXTON': ("904", "MAIN ST", "C", "VEXTON", None),
+    "904 MAIN ST (SEE DEED #3), VEXTON": ("904", "MAIN ST", None, "VEXTON", None),
+    "12 OAK ST, VEXTON, 37201": ("12", "OAK ST", None, "VEXTON", None),
+    "12 OAK ST VEXTON 37201-0001": ("12", "OAK ST", None, "VEXTON", None),
+    "12 OAK ST, 37201": ("12", "OAK ST", None, None, None),
+    "12 OAK ST, VEXTON, 37201, QX": ("12", "OAK ST", None, "VEXTON", "QX"),
+    "12345 OAK ST APT 37201, VEXTON": ("12345", "OAK ST", "37201", "VEXTON", None),
+    "VEXTON, 37201": (None, None, None, "VEXTON", None),
     " , ": (None, None, None, None, None),
 }
 
@@ -51,6 +61,16 @@ def test_parts_of_single_addresses(spark):
     assert {row[0]: row[1:] for row in rows_of(result, "raw_address", *PARTS)} == READINGS
 
 
+def test_remarks_and_postal_codes_are_kept_apart_from_the_place(spark):
+    given = ["9 ELM ST (rear, apt 3) (as is), X 37201", "9 ELM ST #4 (APT 3), X", "9 ELM ST, X"]
+    result = standardize_addresses(sales_at(spark, [("A", text) for text in given]))
+    assert rows_of(result.orderBy("unique_id"), "canonical_address", "postal_code", "remarks") == [
+        ("9 ELM ST UNIT 3, X", "37201", "REAR, AS IS"),
+        ("9 ELM ST UNIT 4, X", None, "APT 3"),
+        ("9 ELM ST, X", None, None),
+    ]
+
+
 def test_records_of_one_house_repair_each_other(spark):
     given = [("A", "5 QUORA RD, X"), ("A", "5 QUORA RD, X"), ("A", "5 QOURA RD,")]
     given += [("A", "5 ELM ST,"), ("A", "6 QUORA RD,"), ("B", "5 QUORA RD,"), ("B", "9 ELM ST Y")]
