@@ -12,10 +12,13 @@ from pyspark.sql import DataFrame
 from tallyworks.epidemic import queries as epidemic
 from tallyworks.installments import queries as installments
 from tallyworks.plans import (
+    archive,
     case_table,
+    contract_lookups,
     epidemic_reports,
     installment_reports,
     payment_tables,
+    property_changes,
     property_tables,
     publishing,
     vaccination_tables,
@@ -38,10 +41,13 @@ JOB_MODULES = (
     case_table,
     epidemic_feeds,
     property_tables,
+    property_changes,
     properties,
     property_feed,
     installment_reports,
     installments,
+    contract_lookups,
+    archive,
     payment_tables,
     payment_totals,
     first_payments,

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.epidemic.places import DAY, countries
 from tallyworks.functions.numbers import counter, magnitude_band
-from tallyworks.functions.text import is_any_of
+from tallyworks.functions.text import is_any_of, may_be_any_of
 from tallyworks.operators.copies import collapse_copies, repeat_rows
 from tallyworks.operators.lookups import hot_keys, treat_hot_apart
 from tallyworks.operators.ordering import sort_report, with_previous
@@ -78,7 +78,7 @@ def _previous_in_stretches(readings: DataFrame) -> DataFrame:
     return firsts.unionByName(copies.withColumn("previous", F.col("reading")))
 
 
-def deltas_for_locations(deltas: Mapping[str, DataFrame], locations: Iterable[str]) -> DataFrame:
+def deltas_for_locations(deltas: Mapping[str, DataFrame], locations: Collection[str]) -> DataFrame:
     """All counters' `counter_deltas` in one sorted list, for `locations` in any letter case."""
     stacked = [
         rows.select(
@@ -90,7 +90,8 @@ def deltas_for_locations(deltas: Mapping[str, DataFrame], locations: Iterable[st
         )
         for name, rows in deltas.items()
     ]
-    chosen = reduce(DataFrame.unionByName, stacked).where(is_any_of("location", locations))
+    is_chosen = may_be_any_of("location", locations) & is_any_of("location", locations)
+    chosen = reduce(DataFrame.unionByName, stacked).where(is_chosen)
     return sort_report(chosen, "counter", *DAY, "reading")
 
 

@@ -2,11 +2,19 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Iterable
+from functools import reduce
+from itertools import product, takewhile
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+MAX_PREFIXES = 64
+MAX_PREFIX_LETTERS = 3
+# The only letters beyond ASCII whose lower case begins with an ASCII letter.
+_FOREIGN_CAPITALS = {"i": "\N{LATIN CAPITAL LETTER I WITH DOT ABOVE}", "k": "\N{KELVIN SIGN}"}
+
 
 def tidy(text: Column | str) -> Column:
     """Upper-cased, with runs of spaces made one and outer spaces removed."""
@@ -21,3 +29,22 @@ def null_if_empty(text: Column) -> Column:
 def is_any_of(text: Column | str, names: Iterable[str]) -> Column:
     """Whether the text is one of `names`, ignoring case but not spaces."""
     return F.lower(text).isin([name.lower() for name in names])
+
+
+def may_be_any_of(column: str, names: Iterable[str]) -> Column:
+    """A test that is true wherever `is_any_of` is, and that Parquet can skip rows by.
+
+    Statistics say nothing about a column in lower case, so this lists the names' first letters in
+    every mix of cases: as many letters as keep the list short.
+    """
+    stems = ["".join(takewhile(str.isascii, name.lower())) for name in names]
+    for letters in range(MAX_PREFIX_LETTERS, 0, -1):
+        prefixes = {prefix for stem in stems for prefix in _in_all_cases(stem[:letters])}
+        if len(prefixes) <= MAX_PREFIXES:
+            break
+    return reduce(operator.or_, map(F.col(column).startswith, sorted(prefixes)), F.lit(False))
+
+
+def _in_all_cases(stem: str) -> Iterable[str]:
+    forms = [{letter, letter.upper(), _FOREIGN_CAPITALS.get(letter, letter)} for letter in stem]
+    return map("".join, product(*forms))

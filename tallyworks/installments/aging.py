@@ -32,10 +32,15 @@ def contract_positions(plans: DataFrame, payments: DataFrame, report_date: date)
     * A contract that never paid has a null debt, the status `No debt` and no bucket.
     * Payments after the report date count, and a later purchase has a negative amount due.
     """
+    return positions_from_periods(plans, payment_periods(payments), report_date)
+
+
+def positions_from_periods(plans: DataFrame, periods: DataFrame, report_date: date) -> DataFrame:
+    """`contract_positions` from the `payment_periods`."""
     paid, due = F.col("paid"), F.col("due_amount")
     overdue = terms.due_count(report_date) - count_within_term("months")
     positions = (
-        with_payments(plans, payment_periods(payments), paid=F.sum("paid"), months=payment_months())
+        with_payments(plans, periods, paid=F.sum("paid"), months=payment_months())
         .withColumns(
             {
                 "contract_amount": terms.contract_amount(),
@@ -69,19 +74,20 @@ def contract_positions(plans: DataFrame, payments: DataFrame, report_date: date)
 
 def debt_aging_summary(plans: DataFrame, payments: DataFrame, report_date: date) -> DataFrame:
     """`contract_positions` summed by contract status and debt status: at most four rows."""
-    return (
-        contract_positions(plans, payments, report_date)
-        .groupBy("contract_status", "debt_status")
-        .agg(
-            *(F.sum(name).alias(name) for name in ["contract_amount", "due_amount", "paid"]),
-            F.count("*").alias("n_contracts"),
-            *(F.sum(name).alias(name) for name in ["debt", "not_yet_due"]),
-            *(F.sum(f"is_overdue_{name}").alias(f"n_overdue_{name}") for name in BUCKETS),
-            *(
-                F.zeroifnull(F.sum(f"debt_overdue_{name}")).alias(f"debt_overdue_{name}")
-                for name in BUCKETS
-            ),
-        )
+    return summarize_positions(contract_positions(plans, payments, report_date))
+
+
+def summarize_positions(positions: DataFrame) -> DataFrame:
+    """The `debt_aging_summary` of given positions."""
+    return positions.groupBy("contract_status", "debt_status").agg(
+        *(F.sum(name).alias(name) for name in ["contract_amount", "due_amount", "paid"]),
+        F.count("*").alias("n_contracts"),
+        *(F.sum(name).alias(name) for name in ["debt", "not_yet_due"]),
+        *(F.sum(f"is_overdue_{name}").alias(f"n_overdue_{name}") for name in BUCKETS),
+        *(
+            F.zeroifnull(F.sum(f"debt_overdue_{name}")).alias(f"debt_overdue_{name}")
+            for name in BUCKETS
+        ),
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.operators.lookups import hot_keys, lookup
-from tallyworks.sources.inputs import read_inputs
+from tallyworks.sources.contract_index import read_indexed
 
 DIMENSION_TABLES = ("merchants", "buyers", "phones", "brands", "colors")
 
@@ -24,9 +24,9 @@ class Dimensions:
     colors: DataFrame
 
     @classmethod
-    def read(cls, spark: SparkSession, data_dir: str) -> Dimensions:
-        """The five tables of an input folder."""
-        return cls(*read_inputs(spark, data_dir, *DIMENSION_TABLES))
+    def read(cls, spark: SparkSession, data_dir: str, index_dir: str = "") -> Dimensions:
+        """The five tables of an input folder; the buyers from a contract index, if one is named."""
+        return cls(*(read_indexed(spark, data_dir, index_dir, name) for name in DIMENSION_TABLES))
 
     def join_to(self, plans: DataFrame) -> DataFrame:
         """`plans` with the columns of all five, and `<id column>_found`, which is null if not.

@@ -37,7 +37,7 @@ def monthly_payments(payments: DataFrame) -> DataFrame:
 
 
 def payment_periods(payments: DataFrame) -> DataFrame:
-    """Per contract and `period` of 64 months: `paid`, the `largest` payment, and `bits`.
+    """Per contract and `period` of 64 months: `paid`, the `largest` and `latest` payment, `bits`.
 
     `bits` has a bit for each month with a payment. Unlike a set of months or a distinct count, it
     is a plain number that merges in place, and most contracts need one row.
@@ -50,6 +50,7 @@ def payment_periods(payments: DataFrame) -> DataFrame:
             F.bit_or(single_bit(F.pmod(month, F.lit(PERIOD_MONTHS)))).alias("bits"),
             F.sum("payment").alias("paid"),
             F.max("payment").alias("largest"),
+            F.max("date_payment").alias("latest"),
         )
     )
 

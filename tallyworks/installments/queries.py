@@ -19,11 +19,13 @@ from tallyworks.installments import (
     recovery,
     risk,
     segments,
+    standing,
     statements,
     validation,
 )
 from tallyworks.installments.dimensions import Dimensions
 from tallyworks.installments.terms import DEFAULT_REPORT_DATE, only_contract
+from tallyworks.sources.contract_index import read_indexed
 from tallyworks.sources.inputs import read_input, read_inputs
 
 
@@ -32,13 +34,16 @@ def contract_details(
     data_dir: str,
     report_date: date = DEFAULT_REPORT_DATE,
     contract: Sequence[int] = (),
+    index_dir: str = "",
 ) -> DataFrame:
     """Every contract's merchant, buyer, product, terms and amount due by the report month.
 
-    With a `contract`, given as merchant id and contract number, only that one is reported.
+    With a `contract`, given as merchant id and contract number, only that one is reported. It is
+    found faster in an `index_dir` that `update_contract_index` keeps.
     """
-    plans = only_contract(read_input(spark, data_dir, "installment_plan"), contract)
-    return statements.contract_details(plans, Dimensions.read(spark, data_dir), report_date)
+    plans = only_contract(read_indexed(spark, data_dir, index_dir, "installment_plan"), contract)
+    dimensions = Dimensions.read(spark, data_dir, index_dir)
+    return statements.contract_details(plans, dimensions, report_date)
 
 
 def contract_balance(
@@ -46,12 +51,14 @@ def contract_balance(
     data_dir: str,
     report_date: date = DEFAULT_REPORT_DATE,
     contract: Sequence[int] = (),
+    index_dir: str = "",
 ) -> DataFrame:
     """Every contract's value, amount paid, remainder and arrears at the report month.
 
-    With a `contract`, given as merchant id and contract number, only that one is reported.
+    With a `contract`, given as merchant id and contract number, only that one is reported. It is
+    found faster in an `index_dir` that `update_contract_index` keeps.
     """
-    return statements.contract_balance(*_facts(spark, data_dir, contract), report_date)
+    return statements.contract_balance(*_facts(spark, data_dir, contract, index_dir), report_date)
 
 
 def single_contract_statement(
@@ -60,11 +67,16 @@ def single_contract_statement(
     merchant_id: int = 11,
     contract_number: int = 2222,
     report_date: date = DEFAULT_REPORT_DATE,
+    index_dir: str = "",
 ) -> DataFrame:
-    """Details, ledger and balance of the one contract that a caller asks about."""
-    dimensions = Dimensions.read(spark, data_dir)
+    """Details, ledger and balance of the one contract that a caller asks about.
+
+    With an `index_dir` that `update_contract_index` keeps, only a few pages of each table are read.
+    """
+    dimensions = Dimensions.read(spark, data_dir, index_dir)
+    plans, paid = _facts(spark, data_dir, index_dir=index_dir)
     return statements.contract_statement(
-        *_facts(spark, data_dir), dimensions, merchant_id, contract_number, report_date
+        plans, paid, dimensions, merchant_id, contract_number, report_date
     )
 
 
@@ -78,12 +90,15 @@ def installment_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.installment_schedule(*_facts(spark, data_dir))
 
 
-def payment_ledger(spark: SparkSession, data_dir: str, contract: Sequence[int] = ()) -> DataFrame:
+def payment_ledger(
+    spark: SparkSession, data_dir: str, contract: Sequence[int] = (), index_dir: str = ""
+) -> DataFrame:
     """Every contract's schedule, with the payments made in each month.
 
-    With a `contract`, given as merchant id and contract number, only that one is reported.
+    With a `contract`, given as merchant id and contract number, only that one is reported. It is
+    found faster in an `index_dir` that `update_contract_index` keeps.
     """
-    return ledger.payment_ledger(*_facts(spark, data_dir, contract))
+    return ledger.payment_ledger(*_facts(spark, data_dir, contract, index_dir))
 
 
 def ledger_omissions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -235,8 +250,16 @@ def recovery_forecast(
     return recovery.recovery_forecast(*_facts(spark, data_dir), report_date)
 
 
-def _facts(spark: SparkSession, data_dir: str, contract: Sequence[int] = ()) -> list[DataFrame]:
-    tables = read_inputs(spark, data_dir, "installment_plan", "payments")
+def buyer_standing_at_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the buyer of each contract already owed on earlier ones, as known that morning."""
+    return standing.standing_at_purchase(*_facts(spark, data_dir))
+
+
+def _facts(
+    spark: SparkSession, data_dir: str, contract: Sequence[int] = (), index_dir: str = ""
+) -> list[DataFrame]:
+    names = ["installment_plan", "payments"]
+    tables = [read_indexed(spark, data_dir, index_dir, name) for name in names]
     return [only_contract(rows, contract) for rows in tables]
 
 

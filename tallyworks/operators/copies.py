@@ -6,6 +6,8 @@ rows and put the copies back at the end.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,13 +24,21 @@ def collapse_copies(rows: DataFrame) -> DataFrame:
     return counted.where("n_copies > 0")
 
 
-def repeat_rows(rows: DataFrame, times: Column, piece_size: int = COPIES_PER_PIECE) -> DataFrame:
-    """Each row `times` times. A great number of copies is made in pieces, by many tasks."""
+def repeat_rows(
+    rows: DataFrame,
+    times: Column,
+    piece_size: int = COPIES_PER_PIECE,
+    spread_by: Sequence[str] = (),
+) -> DataFrame:
+    """Each row `times` times. A great number of copies is made in pieces, by many tasks.
+
+    The rows are dealt out by a hash of `spread_by`, or else of all their columns.
+    """
     first_of_piece = F.explode(F.sequence(F.lit(0), times - 1, F.lit(piece_size)))
     pieces = rows.where(times > 0).withColumn("_first", first_of_piece)
     size = F.least(times - F.col("_first"), F.lit(piece_size))
     return (
-        pieces.repartition(shuffle_tasks(rows), *pieces.columns)
+        pieces.repartition(shuffle_tasks(rows), *(spread_by or rows.columns), "_first")
         .withColumn("_copy", F.explode(F.sequence(F.lit(1), size)))
         .drop("_first", "_copy")
     )

@@ -7,6 +7,22 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Beyond this many scattered keys hardly a row group is without one, so listing them gains nothing.
+MAX_LISTED_KEYS = 1000
+
+
+def with_keys_of(stored: DataFrame, column: str, batch: DataFrame) -> DataFrame:
+    """The `stored` rows whose bigint `column` has one of the batch's values, other than null.
+
+    A few values are fetched at once and listed in a filter, so that the scan skips by statistics
+    and Bloom filters. More are left to a semi join.
+    """
+    keys = batch.select(column).dropna().distinct()
+    listed = [f"{key}L" for (key,) in keys.take(MAX_LISTED_KEYS + 1)]
+    if len(listed) > MAX_LISTED_KEYS:
+        return stored.join(keys, column, "semi").select(stored.columns)
+    return stored.where(f"{column} IN ({', '.join(listed)})" if listed else "false")
+
 
 def range_of(rows: DataFrame, column: str) -> tuple[Column, Column]:
     """The least and greatest value of a column, computed at once and returned as literals.

@@ -80,6 +80,17 @@ def with_row_number(
     return numbered.select(*rows.columns, number.cast(kind).alias(name))
 
 
+def with_text_rank(rows: DataFrame, column: str, name: str, nulls_last: bool = False) -> DataFrame:
+    """Add each row's position from 0, by the code points of a text, as the bigint `name`."""
+    # The first six bytes, as a number, keep the order well enough to cut it into stretches.
+    start = F.conv(F.rpad(F.hex(F.substring(F.col(column).cast("binary"), 1, 6)), 12, "0"), 16, 10)
+    number = F.coalesce(start.cast("bigint"), F.lit(1 << 48 if nulls_last else -1))
+    numbered = with_row_number(
+        rows.withColumn("_start", number), [], "_start", name, ties=[column], kind="bigint"
+    )
+    return numbered.select(*rows.columns, (F.col(name) - 1).alias(name))
+
+
 def aggregate_with_median(
     counts: DataFrame, keys: Sequence[str], value: str, weight: str, name: str
 ) -> DataFrame:

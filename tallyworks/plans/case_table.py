@@ -12,7 +12,7 @@ from tallyworks.epidemic.revisions import with_revisions, with_versions
 from tallyworks.plans.runs import replace_tables
 from tallyworks.sources.inputs import read_input, read_inputs, stream_input
 from tallyworks.sources.schemas import SCHEMAS
-from tallyworks.sources.tables import Progress, Table, by_month
+from tallyworks.sources.tables import Progress, by_month
 from tallyworks.sources.workspace import cached, work_folder
 from tallyworks.streaming.runner import FILES_PER_BATCH, StreamJob
 
@@ -84,10 +84,10 @@ def _follow_revisions(
         originals = cases.unionByName(revisions.limit(0), allowMissingColumns=True)
         table.replace(originals.withColumns(more_columns))
 
-    def apply(table: Table, batch: DataFrame, progress: Progress) -> None:
+    def apply(batch: DataFrame, progress: Progress) -> None:
         months = table.parts_of(batch)
         table.replace(revise(table.read(months), batch), progress, months)
 
     arrivals = stream_input(job.spark, data_dir, "case_revisions", FILES_PER_BATCH)
-    job.run_in_steps(arrivals, table, "revision_id", batches, apply)
+    job.run_in_steps(arrivals, [table], "revision_id", batches, apply)
     return table.read()

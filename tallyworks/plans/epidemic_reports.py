@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.epidemic import cases, coverage, deltas
 from tallyworks.plans.runs import Run, row_counts, side_by_side
-from tallyworks.plans.vaccination_tables import DELTA_TABLES
+from tallyworks.plans.vaccination_tables import DELTA_LAYOUT, DELTA_TABLES
 from tallyworks.sources.inputs import read_inputs
 from tallyworks.sources.workspace import work_folder
 
@@ -35,11 +35,13 @@ def epidemic_reports_run(
         "case_fatality_daily": repr(sorted(fatality_locations)),
         "deltas_for_locations": repr(sorted(delta_locations)),
     }
+    layouts = dict.fromkeys(DELTA_TABLES.values(), DELTA_LAYOUT)
 
     def store(**reports: partial[DataFrame]) -> dict[str, DataFrame]:
-        return side_by_side(
-            spark, lambda name: run.store(name, reports[name], parameters.get(name, "")), reports
-        )
+        def store_one(name: str) -> DataFrame:
+            return run.store(name, reports[name], parameters.get(name, ""), layouts.get(name))
+
+        return side_by_side(spark, store_one, reports)
 
     stored = store(
         **{

@@ -9,13 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.functions.dates import day_literal, month_end_of, month_index_of
 from tallyworks.installments import arrears
-from tallyworks.installments.aging import debt_aging_summary
+from tallyworks.installments.accounts import Accounts
 from tallyworks.installments.dimensions import DIMENSION_TABLES, Dimensions
-from tallyworks.installments.ledger import payment_ledger
+from tallyworks.installments.ledger import ledger_within
 from tallyworks.installments.receivables import monthly_close
-from tallyworks.installments.statements import contract_balance, contract_details
+from tallyworks.installments.statements import contract_details
 from tallyworks.installments.terms import DEFAULT_REPORT_DATE
-from tallyworks.plans.runs import Run, row_counts, side_by_side
+from tallyworks.plans.runs import Run, made_on_demand, row_counts, side_by_side
 from tallyworks.sources.inputs import read_inputs
 from tallyworks.sources.tables import Table, by_month
 from tallyworks.sources.workspace import materialize, work_folder
@@ -35,21 +35,24 @@ def installment_reports_run(
     """Store details, ledger, balance and debt aging for a report date, and return their row counts.
 
     Each goes to `<report>/<report date>` and replaces only that, in a single step. With `resume`,
-    one that is already there for the same input files is kept.
+    one that is already there for the same input files is kept. The last three reports share one
+    pass over the payments for their totals; see `Accounts`.
     """
     folder = output_dir or work_folder(spark, "installments")
     run = Run.over(spark, data_dir, FACT_TABLES + DIMENSION_TABLES, folder, resume)
     plans, payments = read_inputs(spark, data_dir, *FACT_TABLES)
-    dimensions = Dimensions.read(spark, data_dir)
-    reports = {
-        "contract_details": partial(contract_details, plans, dimensions, report_date),
-        "payment_ledger": partial(payment_ledger, plans, payments),
-        "contract_balance": partial(contract_balance, plans, payments, report_date),
-        "debt_aging_summary": partial(debt_aging_summary, plans, payments, report_date),
-    }
-    stored = side_by_side(
-        spark, lambda name: run.store(f"{name}/{report_date}", reports[name]), reports
-    )
+    details = partial(contract_details, plans, Dimensions.read(spark, data_dir), report_date)
+
+    with made_on_demand(partial(Accounts.of, plans, payments)) as accounts:
+        reports = {
+            "contract_details": details,
+            "payment_ledger": lambda: ledger_within(accounts().spans(), payments),
+            "contract_balance": lambda: accounts().balances(report_date),
+            "debt_aging_summary": lambda: accounts().aging_summary(report_date),
+        }
+        stored = side_by_side(
+            spark, lambda name: run.store(f"{name}/{report_date}", reports[name]), reports
+        )
     dated = day_literal(report_date).alias("report_date")
     return row_counts(stored).select("report", dated, "n_rows")
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,7 +50,7 @@ def incremental_monthly_payments(
     job = StreamJob(spark, output_dir, "monthly_payments")
     table = job.table(partitioning=by_month("pay_month"))
     arrivals = stream_input(spark, data_dir, "payments", FILES_PER_BATCH)
-    job.run_in_steps(arrivals, table, "booked_at", batches, _add_bookings)
+    job.run_in_steps(arrivals, [table], "booked_at", batches, partial(_add_bookings, table))
     return table.read_or_empty(like=_as_totals(read_input(spark, data_dir, "payments")))
 
 

@@ -1,25 +1,18 @@
-"""The stored property tables: cleaned, de-duplicated, and kept up from the CSV exports."""
+"""The stored property tables: cleaned, de-duplicated, and loaded from the CSV exports."""
 
 from __future__ import annotations
 
-import posixpath
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.operators.groups import first_per_group
 from tallyworks.plans.runs import replace_tables
 from tallyworks.properties import cleaning
 from tallyworks.sources.deed_exports import EXPORT_SCHEMA, parse_export_lines
-from tallyworks.sources.files import Folder
-from tallyworks.sources.inputs import read_input, stream_input
-from tallyworks.sources.published import publish_table
-from tallyworks.sources.tables import Progress, Table, by_range
+from tallyworks.sources.inputs import read_input
+from tallyworks.sources.tables import Table
 from tallyworks.sources.workspace import cached, work_folder
-from tallyworks.streaming.runner import FILES_PER_BATCH, Batch, StreamJob
-
-REFRESHED = "refreshed_sales"
 
 
 def clean_property_sales(
@@ -61,84 +54,6 @@ def load_property_sale_files(
     return sales.unionByName(set_aside.select("line_id", "status"), allowMissingColumns=True)
 
 
-def upsert_property_sales(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Merge the new and corrected sales of the CSV exports into a stored property table.
-
-    The first run copies `property_sales` into the table, and every run takes in the files of lines
-    that none has consumed yet. Per id, the last valid line overwrites the exported columns and
-    keeps the assessor's. Rows remember their line, so merging a line again, or an older one,
-    changes nothing.
-    """
-    job = StreamJob(spark, output_dir, "merged_sales")
-    deliveries = stream_input(spark, data_dir, "deed_export_lines", FILES_PER_BATCH)
-    merged = _started_from_sales(job.table(partitioning=by_range("unique_id")), data_dir)
-
-    def apply(batch: Batch) -> None:
-        if batch.is_new_to(merged):
-            with cached(parse_export_lines(batch.rows).drop("line_text")) as lines:
-                _merge_lines(merged, lines, batch.progress)
-
-    job.run(deliveries, apply)
-    return merged.read().drop("line_id")
-
-
-def property_refresh_run(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries: int = 2
-) -> DataFrame:
-    """Take new CSV exports through loading, merging and cleaning, into a plain Parquet table.
-
-    The lines that no run has consumed yet are cut into `deliveries` ranges of `line_id`. Each is
-    merged as by `upsert_property_sales`, and `refreshed_sales` is then published anew from the
-    merged sales, so a correction reaches every sale that its old or new parcel filled or displaced.
-    Rejected lines go to the stored table `property_refresh/rejected_lines`.
-    """
-    folder = output_dir or work_folder(spark, "property-refresh")
-    job = StreamJob(spark, folder, "property_refresh")
-    arrivals = stream_input(spark, data_dir, "deed_export_lines", FILES_PER_BATCH)
-    merged = _started_from_sales(job.table("merged_sales", by_range("unique_id")), data_dir)
-
-    def publish() -> None:
-        publish_table(cleaning.clean_sales(merged.read().drop("line_id")), folder, REFRESHED)
-
-    def deliver(rejected: Table, delivery: DataFrame, progress: Progress) -> None:
-        # Merging and publishing may be repeated, so the delivery is recorded by the last write.
-        with cached(parse_export_lines(delivery)) as lines:
-            _merge_lines(merged, lines, progress)
-            publish()
-            rejected.append(lines.where("status = 'rejected'").select(delivery.columns), progress)
-
-    job.run_in_steps(arrivals, job.table("rejected_lines"), "line_id", deliveries, deliver)
-    if not Folder(spark, folder).names(REFRESHED):
-        publish()
-    return spark.read.parquet(posixpath.join(folder, REFRESHED))
-
-
-def _started_from_sales(merged: Table, data_dir: str) -> Table:
-    if not merged.exists:
-        sales = read_input(merged.spark, data_dir, "property_sales")
-        merged.replace(sales.withColumn("line_id", F.lit(None).cast("bigint")))
-    return merged
-
-
-def _merge_lines(merged: Table, lines: DataFrame, progress: Progress) -> None:
-    """Rewrite the ranges of ids that the valid lines touch."""
-    sent = lines.where("status = 'loaded'").select("line_id", *EXPORT_SCHEMA.names)
-    ranges = merged.parts_of(sent)
-    stored = merged.read(ranges)
-    latest = first_per_group(sent, ["unique_id"], [F.desc("line_id")])
-
-    def current(name: str) -> Column:
-        if name not in sent.columns:
-            return F.col(name)
-        stays = F.col("sent").isNull() | (F.col("line_id") >= F.col("sent.line_id"))
-        return F.when(stays, F.col(name)).otherwise(F.col("sent")[name]).alias(name)
-
-    both = stored.join(latest.select("unique_id", F.struct("*").alias("sent")), "unique_id", "full")
-    merged.replace(both.select(*map(current, stored.columns)), progress, ranges)
-
-
 def _store_sales(
     spark: SparkSession,
     data_dir: str,

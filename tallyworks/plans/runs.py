@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+import threading
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack, closing, contextmanager
 from dataclasses import dataclass
-from functools import reduce
+from functools import cache, reduce
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -13,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.sources.inputs import input_path, list_files
+from tallyworks.sources.layout import Layout
 from tallyworks.sources.tables import Table
 
 # Writes that are submitted at once, so that one's last tasks don't leave the cluster idle.
@@ -48,9 +51,15 @@ class Run:
         stamp = Table(self.spark, self.output_dir, name).progress
         return self.resume and stamp == self._stamp(parameters)
 
-    def store(self, name: str, build: Callable[[], DataFrame], parameters: str = "") -> DataFrame:
+    def store(
+        self,
+        name: str,
+        build: Callable[[], DataFrame],
+        parameters: str = "",
+        layout: Layout | None = None,
+    ) -> DataFrame:
         """The stored result `name`, first replaced by `build()` unless it is finished."""
-        table = Table(self.spark, self.output_dir, name)
+        table = Table(self.spark, self.output_dir, name, layout=layout)
         if not self.is_finished(name, parameters):
             table.replace(build(), self._stamp(parameters))
         return table.read()
@@ -68,11 +77,27 @@ def side_by_side(
     return {key: future.result() for key, future in started.items()}
 
 
-def replace_tables(spark: SparkSession, output_dir: str, **tables: DataFrame) -> list[DataFrame]:
+@contextmanager
+def made_on_demand(make: Callable[[], Result]) -> Iterator[Callable[[], Result]]:
+    """Something that jobs share: made when the first one asks, and closed after the block."""
+    lock = threading.Lock()
+    with ExitStack() as stack:
+        once = cache(lambda: stack.enter_context(closing(make())))
+
+        def shared() -> Result:
+            with lock:
+                return once()
+
+        yield shared
+
+
+def replace_tables(
+    spark: SparkSession, output_dir: str, layout: Layout | None = None, **tables: DataFrame
+) -> list[DataFrame]:
     """Replace the named tables side by side, and return them read back in the order given."""
 
     def replace(name: str) -> DataFrame:
-        table = Table(spark, output_dir, name)
+        table = Table(spark, output_dir, name, layout=layout)
         table.replace(tables[name])
         return table.read()
 

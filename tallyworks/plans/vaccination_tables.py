@@ -11,6 +11,7 @@ from tallyworks.epidemic import deltas
 from tallyworks.epidemic.coverage import coverage_of_known_populations
 from tallyworks.plans.runs import Run, replace_tables, side_by_side
 from tallyworks.sources.inputs import read_input, read_inputs
+from tallyworks.sources.layout import Layout
 from tallyworks.sources.workspace import materialize, work_folder
 
 # Each cumulative counter and the table that holds its changes.
@@ -19,6 +20,8 @@ DELTA_TABLES = {
     "people_fully_vaccinated": "full_vaccination_deltas",
     "total_boosters": "booster_deltas",
 }
+# The changes are computed location by location, so this order costs no further shuffle.
+DELTA_LAYOUT = Layout(sort_by=["location", "date"])
 
 
 def first_dose_deltas(
@@ -48,14 +51,16 @@ def deltas_for_locations(
 ) -> DataFrame:
     """List the three stored delta tables, which cover all countries, for the chosen ones.
 
-    They are stored first, unless this job has already done so from the same input files.
+    They are stored first, unless this job has already done so from the same input files. They are
+    sorted by location, so a listing reads only the pages around its countries.
     """
     folder = output_dir or work_folder(spark, "deltas")
     run = Run.over(spark, data_dir, ["daily_vaccinations"], folder, resume=True)
     vaccinations = read_input(spark, data_dir, "daily_vaccinations")
 
     def stored(name: str) -> DataFrame:
-        return run.store(DELTA_TABLES[name], partial(deltas.counter_deltas, vaccinations, name))
+        changes = partial(deltas.counter_deltas, vaccinations, name)
+        return run.store(DELTA_TABLES[name], changes, layout=DELTA_LAYOUT)
 
     return deltas.deltas_for_locations(side_by_side(spark, stored, DELTA_TABLES), locations)
 
@@ -94,5 +99,6 @@ def _store_deltas(
 ) -> dict[str, DataFrame]:
     spark = vaccinations.sparkSession
     tables = {DELTA_TABLES[name]: deltas.counter_deltas(vaccinations, name) for name in counters}
-    stored = replace_tables(spark, output_dir or work_folder(spark, "deltas"), **tables)
+    folder = output_dir or work_folder(spark, "deltas")
+    stored = replace_tables(spark, folder, DELTA_LAYOUT, **tables)
     return dict(zip(counters, stored, strict=True))

@@ -14,6 +14,7 @@ from tallyworks.operators.lookups import hot_keys, treat_hot_apart
 from tallyworks.operators.ordering import with_row_number
 
 PARCELS = SaltedGroups(["parcel_id"], spread_by=["unique_id"])
+PARCEL_ADDRESSES = SaltedGroups(["parcel_id"], spread_by=["donor_address"])
 
 # Records that agree in these columns, nulls included, are the same sale entered again.
 SAME_SALE = ["parcel_id", "property_address", "sale_price", "sale_date", "legal_reference"]
@@ -30,15 +31,20 @@ def clean_sales(sales: DataFrame) -> DataFrame:
     Addresses are filled before duplicates are removed, so a filled address can make a duplicate.
     The steps that look at one row at a time run last, to keep their columns out of the shuffles.
     """
+    survivors = treat_hot_apart(
+        sales,
+        PARCELS.keys,
+        hot_keys(sales, PARCELS.keys),
+        plain=lambda rows: remove_duplicates(_fill_by_window(rows)),
+        careful=lambda rows: remove_duplicates(fill_missing_address(rows)),
+    )
+    return finish_sales(survivors)
+
+
+def finish_sales(survivors: DataFrame) -> DataFrame:
+    """The steps of `clean_sales` that look at one row at a time."""
     return (
-        treat_hot_apart(
-            sales,
-            PARCELS.keys,
-            hot_keys(sales, PARCELS.keys),
-            plain=lambda rows: remove_duplicates(_fill_by_window(rows)),
-            careful=lambda rows: remove_duplicates(fill_missing_address(rows)),
-        )
-        .transform(standardize_sale_date)
+        survivors.transform(standardize_sale_date)
         .transform(split_property_address)
         .transform(split_owner_address)
         .transform(normalize_vacancy_flag)
@@ -97,6 +103,39 @@ def address_fill_candidates(sales: DataFrame) -> DataFrame:
     )
 
 
+def address_fill_choices(sales: DataFrame) -> DataFrame:
+    """For each parcel that lacks an address on some sale, the addresses that it has to offer.
+
+    This is the review of `address_fill_candidates` without its pairs, so it never has more rows
+    than the sales. An address has `n_donors` sales, the first of them `first_donor_id`, and
+    `is_chosen` if it is the one that fills the parcel's `n_missing` sales. A parcel without any
+    address has one row, in which the address is null.
+    """
+    is_missing = F.col("donor_address").isNull()
+    addresses = (
+        sales.where(F.col("parcel_id").isNotNull())
+        .groupBy("parcel_id", F.col("property_address").alias("donor_address"))
+        .agg(F.count("*").alias("n_sales"), F.min("unique_id").alias("first_id"))
+    )
+    parcels = PARCEL_ADDRESSES.aggregate(
+        addresses,
+        n_missing=F.sum(F.when(is_missing, F.col("n_sales"))),
+        chosen=F.min("donor_address"),
+    )
+    return (
+        PARCEL_ADDRESSES.attach(addresses, parcels.where("n_missing > 0"))
+        .where(~is_missing | F.col("chosen").isNull())
+        .select(
+            "parcel_id",
+            "n_missing",
+            "donor_address",
+            F.when(is_missing, 0).otherwise(F.col("n_sales")).alias("n_donors"),
+            F.when(~is_missing, F.col("first_id")).alias("first_donor_id"),
+            (~is_missing & (F.col("donor_address") == F.col("chosen"))).alias("is_chosen"),
+        )
+    )
+
+
 def split_property_address(sales: DataFrame) -> DataFrame:
     """Add the text before and after the address's first comma; without one the city is null."""
     parts = F.split("property_address", ",", 2)

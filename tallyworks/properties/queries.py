@@ -6,10 +6,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyworks.operators.dependencies import column_dependencies
 from tallyworks.properties import (
     addresses,
     audit,
     cleaning,
+    comparables,
     near_duplicates,
     ownership,
     prices,
@@ -28,6 +30,11 @@ def address_fill_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.address_fill_candidates(_sales(spark, data_dir))
 
 
+def address_fill_choices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each parcel with missing addresses, the addresses on offer and the one that is chosen."""
+    return cleaning.address_fill_choices(_sales(spark, data_dir))
+
+
 def fill_missing_address(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales with missing addresses taken from other sales of their parcel."""
     return cleaning.fill_missing_address(_sales(spark, data_dir))
@@ -127,5 +134,17 @@ def sale_price_estimates(
     return valuation.sale_price_estimates(_sales(spark, data_dir), first_day)
 
 
+def comparable_sales(
+    spark: SparkSession, data_dir: str, count: int = 5, days: int = 365
+) -> DataFrame:
+    """For each sold building, the most similar sales of the year before in its city."""
+    return comparables.comparable_sales(_sales(spark, data_dir), count, days)
+
+
+def property_column_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How nearly each column of the raw sales determines each other, and what that could fill."""
+    return column_dependencies(_sales(spark, data_dir))
+
+
 def _sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "property_sales")

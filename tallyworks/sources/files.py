@@ -20,6 +20,10 @@ class Folder:
         exists = self._fs.exists(self._path)
         return self._fs.getFileStatus(self._path).getModificationTime() if exists else None
 
+    def size(self) -> int:
+        """The bytes of all files in the folder."""
+        return self._fs.getContentSummary(self._path).getLength()
+
     def full_path(self) -> str:
         """The absolute path, with its scheme."""
         return self._fs.makeQualified(self._path).toString()

@@ -11,12 +11,16 @@ folders that make up the table::
 A stop before the JSON file exists leaves the table as it was. The file also holds the writer's
 progress, so rows and progress never disagree. A table has one writer at a time. Nothing is ever
 deleted here; `Table.unused_folders` tells a retention job what may go.
+
+Changes that fall into a few months replace those partitions. Changes by a scattered key would touch
+every partition, so they are patched onto a table without partitions; see `Table.patch`.
 """
 
 from __future__ import annotations
 
 import dataclasses
 import json
+import math
 import posixpath
 import uuid
 from collections.abc import Collection, Iterable, Mapping, Sequence
@@ -27,13 +31,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyworks.operators.groups import join_null_safe
+from tallyworks.operators.versions import DELETED, VERSION, first_to_merge, unsuperseded
 from tallyworks.sources.files import Folder
+from tallyworks.sources.layout import Layout
 from tallyworks.sources.workspace import cached
 
 PART = "_part"
 
 # Appending rewrites a partition as one folder once it has this many.
 MAX_FOLDERS_PER_PART = 16
+MERGED_FILE_BYTES = 32 << 20
 
 Progress = Mapping[str, int | str]
 # Some partitions by their numbers, or `None` for all.
@@ -55,6 +62,7 @@ class _Commit:
     number: int = 0
     schema: dict | None = None
     partitioning: str | None = None
+    key: list[str] = field(default_factory=list)
     folders: list[str] = field(default_factory=list)
     last_written: list[str] = field(default_factory=list)
     progress: dict = field(default_factory=dict)
@@ -65,15 +73,22 @@ class Table:
 
     `partitioning` is a SQL expression that gives each row a whole number. A job that works in
     batches then reads and replaces only the partitions that a batch touches. The first write fixes
-    it.
+    it. A table without partitions may have a `layout` for the files that it writes.
 
+    Columns whose names start with an underscore serve the writing job, and are hidden from readers.
     Every write may record the job's `progress`.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, name: str, partitioning: str | None = None
+        self,
+        spark: SparkSession,
+        folder: str,
+        name: str,
+        partitioning: str | None = None,
+        layout: Layout | None = None,
     ):
         self.spark = spark
+        self.layout = layout
         self.path = posixpath.join(folder, name)
         self._commits = Folder(spark, posixpath.join(self.path, "_commits"))
         latest = self._commits.last_name("*.json")
@@ -96,11 +111,14 @@ class Table:
             return None
         return {part for (part,) in self._with_part(rows).select(PART).distinct().collect()}
 
-    def read(self, parts: Parts = None) -> DataFrame:
+    def read(self, parts: Parts = None, hidden: bool = False) -> DataFrame:
         """The rows as they are now. Later writes don't change the returned DataFrame."""
         if not self.exists:
             raise FileNotFoundError(f"No table has been stored at {self.path}")
-        return self._scan(_within(self._state.folders, parts))
+        rows = self._current(_within(self._state.folders, parts))
+        if self._state.key:
+            rows = rows.where(f"{DELETED} IS NOT TRUE").drop(VERSION, DELETED)
+        return rows if hidden else rows.select([name for name in rows.columns if name[0] != "_"])
 
     def read_or_empty(self, like: DataFrame, parts: Parts = None) -> DataFrame:
         """`read`, or before the first write no rows, with the columns of `like`."""
@@ -120,7 +138,10 @@ class Table:
         self._commit(rows, written, _within(self._state.folders, parts), progress)
 
     def append(self, rows: DataFrame, progress: Progress | None = None) -> None:
-        """Add rows without rewriting any, except for partitions that have gathered many folders."""
+        """Add rows without rewriting any, except to merge folders as they become many."""
+        if not self._state.partitioning:
+            self._add_layer(self._checked(rows), self._state.key, progress)
+            return
         parts = list(map(_part_of, self._state.folders))
         crowded = {part for part in set(parts) if parts.count(part) >= MAX_FOLDERS_PER_PART}
         if crowded:
@@ -140,6 +161,19 @@ class Table:
             untouched = join_null_safe(self.read(parts), rows.select(*key), key, "anti")
             self.replace(untouched.unionByName(rows), progress, parts)
 
+    def patch(self, rows: DataFrame, key: Sequence[str], progress: Progress | None = None) -> None:
+        """Like `upsert`, but only these rows are written, and readers skip what they supersede.
+
+        The key must not be null. A row that is true in a column `DELETED` removes its key. Earlier
+        patches are merged once the newer ones outweigh them, so over time the rows written follow
+        the changes and not the size of the table.
+        """
+        if self._state.partitioning or self._state.key not in ([], list(key)):
+            raise ValueError(f"{self.path} has partitions, or another key than {list(key)}")
+        self._checked(rows.drop(DELETED))
+        version = F.lit(self._state.number + 1).cast("bigint")
+        self._add_layer(rows.withColumn(VERSION, version), list(key), progress)
+
     def unused_folders(self) -> list[str]:
         """Folders of superseded or unfinished writes. Ask while no job is writing."""
         writes = Folder(self.spark, self.path).names("rows-*")
@@ -150,6 +184,26 @@ class Table:
             unused += [write] if used.isdisjoint(folders) else sorted(set(folders) - used)
         return [posixpath.join(self.path, name) for name in unused]
 
+    def _add_layer(self, rows: DataFrame, key: list[str], progress: Progress | None) -> None:
+        """Put a folder on top of the others, of which those that are due are merged first."""
+        layers = self._state.folders
+        sizes = [Folder(self.spark, posixpath.join(self.path, name)).size() for name in layers]
+        first = first_to_merge(sizes)
+        if first < len(layers):
+            merged = self._current(layers[first:])
+            if self._state.key and first == 0:
+                merged = merged.where(f"{DELETED} IS NOT TRUE")
+            files = math.ceil(sum(sizes[first:]) / MERGED_FILE_BYTES)
+            layers = layers[:first] + self._write(merged.coalesce(files))
+        written = self._write(rows)
+        self._record(rows.drop(VERSION, DELETED), layers + written, written, progress, key)
+
+    def _current(self, names: Sequence[str]) -> DataFrame:
+        """The rows of these folders, less those that a later one supersedes."""
+        if not self._state.key or len(names) < 2:
+            return self._scan(names)
+        return unsuperseded(self._scan(names), self._scan(names[1:]), self._state.key)
+
     def _checked(self, rows: DataFrame) -> DataFrame:
         if self.exists:
             columns = StructType.fromJson(self._state.schema)
@@ -163,13 +217,18 @@ class Table:
 
     def _scan(self, names: Sequence[str]) -> DataFrame:
         paths = [posixpath.join(self.path, name) for name in names]
-        return self.spark.read.schema(StructType.fromJson(self._state.schema)).parquet(*paths)
+        schema = StructType.fromJson(self._state.schema)
+        if self._state.key:
+            schema = schema.add(VERSION, "long").add(DELETED, "boolean")
+        return self.spark.read.schema(schema).parquet(*paths)
 
     def _write(self, rows: DataFrame) -> list[str]:
         name, writer = f"rows-{uuid.uuid4().hex}", rows.write
         if self._state.partitioning:
             # Rebalancing gives a small partition one file, and splits a large one over many tasks.
             writer = self._with_part(rows).hint("rebalance", PART).write.partitionBy(PART)
+        elif self.layout:
+            writer = self.layout.arrange(rows).write.options(**self.layout.options())
         writer.parquet(posixpath.join(self.path, name))
         return self._folders_of(name)
 
@@ -181,12 +240,25 @@ class Table:
 
     def _commit(
         self, rows: DataFrame, added: list[str], dropped: list[str], progress: Progress | None
+    ) -> None:
+        gone = set(dropped)
+        kept = [folder for folder in self._state.folders if folder not in gone]
+        self._record(rows, kept + added, added, progress, key=[])
+
+    def _record(
+        self,
+        rows: DataFrame,
+        folders: list[str],
+        added: list[str],
+        progress: Progress | None,
+        key: list[str],
     ) -> None:
         state = dataclasses.replace(
             self._state,
             number=self._state.number + 1,
             schema=rows.schema.jsonValue(),
-            folders=sorted({*self._state.folders, *added} - set(dropped)),
+            key=key,
+            folders=folders,
             last_written=added,
             progress=dict(progress or {}),
         )

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import posixpath
 import tempfile
-from collections.abc import Iterator
+import uuid
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from pathlib import Path
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyworks.operators.groups import shuffle_tasks
 from tallyworks.sources.files import Folder
 
 # Otherwise a finished query's shuffle files stay on the executors until a garbage collection.
@@ -52,6 +54,26 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return stored
 
 
+def materialize_in_buckets(rows: DataFrame, keys: Sequence[str], label: str) -> DataFrame:
+    """`materialize` as a table with a bucket by `keys` for each shuffle partition.
+
+    Such tables are grouped by those keys, and joined with each other, without a shuffle. Spark
+    knows buckets only from its catalog, but the returned DataFrame keeps them, so no entry stays.
+    """
+    spark = rows.sparkSession
+    folder, name = work_folder(spark, label), f"buckets_{uuid.uuid4().hex}"
+    most = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+    buckets = min(shuffle_tasks(rows), most)
+    # Dealt out by the buckets' own hash, each task writes one file and not one per bucket.
+    writer = rows.repartition(buckets, *keys).write.bucketBy(buckets, *keys).sortBy(*keys)
+    with _shuffle_cleanup(spark):
+        writer.saveAsTable(name, "parquet", path=posixpath.join(folder, "rows"))
+    stored = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    _work_folders[stored] = folder
+    return stored
+
+
 def release(*stored: DataFrame) -> None:
     """Give up results of `materialize` that nothing will read again, and free their disk space."""
     for rows in stored:

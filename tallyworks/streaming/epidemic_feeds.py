@@ -24,7 +24,7 @@ def stream_weekly_continent_totals(
     """Keep cases, deaths and fatality per continent and week current, however late a report is."""
     totals = weekly_continent_totals(stream_input(spark, data_dir, "daily_cases", files_per_batch))
     job = StreamJob(spark, output_dir, "weekly_continent_totals")
-    return job.keep_aggregate(totals, job.table("totals"), ["continent", "week_start"])
+    return job.keep_patched(totals, job.table("totals"), ["continent", "week_start"])
 
 
 def stream_vaccination_deltas(

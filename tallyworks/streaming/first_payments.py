@@ -2,18 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tallyworks.installments.terms import CONTRACT
-from tallyworks.operators.increments import add_totals
 from tallyworks.sources.inputs import stream_input
-from tallyworks.sources.tables import Table, by_range
-from tallyworks.sources.workspace import cached
-from tallyworks.streaming.runner import FILES_PER_BATCH, Batch, StreamJob
-
-# A payment belongs to the first installment if it is dated this near the purchase, on either side.
-GRACE_DAYS = 30
+from tallyworks.streaming import match_state
+from tallyworks.streaming.match_state import ENTRY, EVENT, MATCH, SLOT_BITS, SLOTS, STATE
+from tallyworks.streaming.runner import FILES_PER_BATCH, StreamJob
 
 
 def stream_first_payment_match(
@@ -24,65 +23,57 @@ def stream_first_payment_match(
 ) -> DataFrame:
     """Keep track of whether each contract's first installment is `paid`, `partial` or `unpaid`.
 
-    A payment for a known contract goes straight into that contract's row. Only one that arrives
-    ahead of its contract waits for it, where a stream-stream join would keep them all for good. A
-    batch reads and rewrites only the ranges of contract numbers that it touches.
+    Spark's state store holds four numbers per contract. A payment for a known contract goes
+    straight into those, and only one that arrives ahead of its contract waits, where a
+    stream-stream join would keep them all for good. A batch writes just the contracts whose match
+    it alters.
     """
-    contracts = (
-        stream_input(spark, data_dir, "installment_plan", files_per_batch)
-        .where("date_purch IS NOT NULL AND inst > 0")
-        .select(*CONTRACT, "date_purch", "inst")
-    )
-    payments = (
-        stream_input(spark, data_dir, "payments", files_per_batch)
-        .select(*CONTRACT, "date_payment", F.col("payment").cast("bigint"))
-        .dropna()
-        .where("payment > 0")
+    contracts = stream_input(spark, data_dir, "installment_plan", files_per_batch)
+    payments = stream_input(spark, data_dir, "payments", files_per_batch)
+    paid = _events(payments, "date_payment", "payment", is_contract=False)
+    altered = (
+        _events(contracts, "date_purch", "inst", is_contract=True)
+        .union(paid.mapInArrow(match_state.combine, _schema(EVENT)))
+        .groupBy(*ENTRY)
+        .applyInPandasWithState(
+            match_state.update,
+            _schema(MATCH),
+            _schema(STATE, "array<bigint>"),
+            "update",
+            GroupStateTimeout.NoTimeout,
+        )
     )
     job = StreamJob(spark, output_dir, "first_payments")
-    by_contract = by_range("contract_number")
-    matches, early = job.table("matches", by_contract), job.table("early_payments", by_contract)
-    events = contracts.unionByName(payments, allowMissingColumns=True)
-    job.run(events, lambda batch: _apply(batch, matches, early))
-    return matches.read().drop("date_purch", "inst")
-
+    return job.keep_patched(_as_matches(altered), job.table("matches"), CONTRACT)
 
-def _apply(batch: Batch, matches: Table, early: Table) -> None:
-    # A waiting payment is credited when its contract arrives, and only then given up.
-    if not batch.is_new_to(early):
-        return
-    parts = early.parts_of(batch.rows)
-    arrived = batch.rows.where("date_purch IS NULL").drop("date_purch", "inst")
-    days = add_totals(arrived, early.read_or_empty(arrived, parts), [*CONTRACT, "date_payment"])
-    with cached(days):
-        if batch.is_new_to(matches):
-            announced = _opened(batch.rows.where("date_purch IS NOT NULL"))
-            stored = matches.read_or_empty(announced, parts).drop("status")
-            contracts = stored.unionByName(announced.join(stored, CONTRACT, "anti"))
-            matches.replace(_credited(contracts, days), batch.progress, parts)
-        early.replace(days.join(matches.read(parts), CONTRACT, "anti"), batch.progress, parts)
 
+def _events(rows: DataFrame, day: str, amount: str, is_contract: bool) -> DataFrame:
+    """The rows that name a contract and have a date and a positive amount, as `EVENT`s."""
+    number = F.col("contract_number")
+    columns = [
+        F.col("merchant_id"),
+        F.shiftright(number, SLOT_BITS),
+        F.lit(is_contract),
+        number.bitwiseAND(SLOTS - 1),
+        F.unix_date(day),
+        F.col(amount),
+    ]
+    usable = rows.dropna(subset=[*CONTRACT, day]).where(F.col(amount) > 0)
+    return usable.select(*(column.cast("bigint") for column in columns)).toDF(*EVENT)
 
-def _opened(contracts: DataFrame) -> DataFrame:
-    return contracts.select(
-        *CONTRACT,
-        "date_purch",
-        "inst",
-        F.lit(None).cast("date").alias("first_payment_date"),
-        F.lit(0).cast("bigint").alias("paid"),
-    ).distinct()
 
-
-def _credited(contracts: DataFrame, days: DataFrame) -> DataFrame:
-    """The contracts with what was paid in time added, from the sums per contract and day."""
-    day, paid = F.col("date_payment"), F.col("paid")
-    in_time = F.abs(F.datediff(day, "date_purch")) <= GRACE_DAYS
-    earliest = F.least(F.min("first_payment_date"), F.min(F.when(in_time, day)))
-    total = F.max(paid) + F.zeroifnull(F.sum(F.when(in_time, F.col("payment"))))
+def _as_matches(altered: DataFrame) -> DataFrame:
+    paid = F.col("paid")
     status = F.when(paid >= F.col("inst"), "paid").when(paid == 0, "unpaid").otherwise("partial")
-    return (
-        contracts.join(days, CONTRACT, "left")
-        .groupBy(*CONTRACT, "date_purch", "inst")
-        .agg(earliest.alias("first_payment_date"), total.alias("paid"))
-        .withColumn("status", status)
+    first_date = F.date_from_unix_date(F.col("first_day").cast("int"))
+    return altered.select(
+        "merchant_id",
+        (F.shiftleft("block", SLOT_BITS) + F.col("slot")).alias("contract_number"),
+        F.when(paid > 0, first_date).alias("first_payment_date"),
+        paid,
+        status.alias("status"),
     )
+
+
+def _schema(names: Sequence[str], kind: str = "bigint") -> str:
+    return ", ".join(f"{name} {kind}" for name in names)

@@ -11,8 +11,8 @@ from tallyworks.installments import terms
 from tallyworks.installments.payments import dated_amounts
 from tallyworks.operators.groups import join_null_safe
 from tallyworks.operators.increments import add_totals, within_range_of
-from tallyworks.sources.inputs import read_input, stream_input
-from tallyworks.sources.tables import by_month, by_range
+from tallyworks.sources.inputs import stream_input
+from tallyworks.sources.tables import by_month
 from tallyworks.streaming.runner import FILES_PER_BATCH, Batch, StreamJob
 
 MERCHANT_DAY = ["merchant_id", "date_payment"]
@@ -27,32 +27,33 @@ def stream_contract_balances(
 ) -> DataFrame:
     """Keep the balance and arrears of every paying contract current as payments arrive.
 
-    Repeats, refunds and undated payments all count. The first run stores what each contract owes,
-    so each report date has tables of its own, and `installment_plan` is taken as fixed. A batch
-    reads and rewrites only the ranges of contract numbers that it touches.
+    Repeats, refunds and undated payments all count. Spark's state store holds each contract's
+    totals next to what it owes, so each report date has a folder of its own, and a contract's terms
+    are taken as fixed. A batch looks up nothing, and writes only the contracts that it pays into.
     """
-    job = StreamJob(spark, output_dir, f"contract_balances/{report_date}")
-    owed, balances = (job.table(name, by_range("contract_number")) for name in ("owed", "balances"))
-    totals = (
+    amounts = {"balance": terms.contract_amount(), "signed_debt": terms.due_amount(report_date)}
+    owed = (
+        stream_input(spark, data_dir, "installment_plan", files_per_batch)
+        .withColumns(amounts)
+        .select(*terms.CONTRACT, *amounts, F.lit(True).alias("is_known"))
+    )
+    changed = (
         stream_input(spark, data_dir, "payments", files_per_batch)
         .dropna(subset=[*terms.CONTRACT, "payment"])
+        .unionByName(owed, allowMissingColumns=True)
         .groupBy(*terms.CONTRACT)
         .agg(
-            F.count("*").alias("n_payments"),
+            F.count("payment").alias("n_payments"),
             F.sum("payment").alias("paid"),
             F.max("date_payment").alias("last_payment_date"),
+            *((F.max(name) - F.sum("payment")).alias(name) for name in amounts),
+            F.max("is_known").alias("is_known"),
         )
+        .where("is_known AND n_payments > 0")
+        .drop("is_known")
     )
-    amounts = {"balance": terms.contract_amount(), "signed_debt": terms.due_amount(report_date)}
-    if not owed.exists:
-        plans = read_input(spark, data_dir, "installment_plan")
-        owed.replace(plans.withColumns(amounts).select(*terms.CONTRACT, *amounts))
-
-    def less_payments(changed: DataFrame) -> DataFrame:
-        contracts = changed.join(owed.read(owed.parts_of(changed)), terms.CONTRACT)
-        return contracts.withColumns({name: F.col(name) - F.col("paid") for name in amounts})
-
-    return job.keep_aggregate(totals, balances, terms.CONTRACT, less_payments)
+    job = StreamJob(spark, output_dir, f"contract_balances/{report_date}")
+    return job.keep_patched(changed, job.table("balances"), terms.CONTRACT)
 
 
 def stream_daily_collections(

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallyworks.operators.versions import DELETED
 from tallyworks.properties import cleaning
+from tallyworks.properties.upkeep import KIN, SALE, SALES_LAYOUT, cleaned_changes, with_kin
 from tallyworks.sources.inputs import stream_input
 from tallyworks.sources.tables import Table
 from tallyworks.streaming.runner import FILES_PER_BATCH, Batch, StreamJob
@@ -25,40 +28,37 @@ def stream_clean_property_sales(
     data_dir: str,
     output_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
-    buckets: int = 16,
 ) -> DataFrame:
     """Keep a table of sales with filled addresses and without duplicates current as sales arrive.
 
     A new sale can give an earlier one its address, displace it as a duplicate, or set it apart from
-    one again. So all received sales are kept, in `buckets` by parcel, and the buckets that a batch
-    touches are cleaned anew. A sale without a parcel can only meet its duplicates, and shares a
-    bucket with those. The first run fixes the number of buckets; aim at some 100 MB in each.
+    one again. So all received sales are kept. A batch cleans only its own parcels anew, and writes
+    only the rows that it inserts, updates or deletes.
     """
     job = StreamJob(spark, output_dir, "property_sales")
-    kin = "hash(parcel_id, IF(parcel_id IS NULL, hash(property_address, legal_reference), 0))"
-    by_parcel = f"pmod({kin}, {int(buckets)})"
-    received, cleaned = job.table("received", by_parcel), job.table("cleaned", by_parcel)
+    received, cleaned = job.table("received", layout=SALES_LAYOUT), job.table("cleaned")
     sales = stream_input(spark, data_dir, "property_sales", files_per_batch)
     job.run(
-        sales.select("unique_id", *cleaning.SAME_SALE, "sold_as_vacant"),
+        with_kin(sales.select(*SALE, *cleaning.SAME_SALE, "sold_as_vacant")),
         lambda batch: _apply(batch, received, cleaned),
     )
     return cleaned.read()
 
 
 def _apply(batch: Batch, received: Table, cleaned: Table) -> None:
+    # The changes follow from the sales before the batch, so `received` is written last.
+    if not cleaned.exists:
+        survivors = cleaning.remove_duplicates(cleaning.fill_missing_address(batch.rows))
+        cleaned.replace(_finish(survivors).select(CLEANED_COLUMNS), batch.progress)
+    elif batch.is_new_to(cleaned):
+        arrivals = batch.rows.withColumns({"step": F.lit(1), "former_kin": F.col(KIN)})
+        with cleaned_changes(received.read(hidden=True), arrivals, "step", _finish) as changes:
+            marked = changes.select(*CLEANED_COLUMNS, (F.col("change") == "delete").alias(DELETED))
+            cleaned.patch(marked, SALE, batch.progress)
     if batch.is_new_to(received):
         received.append(batch.rows, batch.progress)
-    if batch.is_new_to(cleaned):
-        buckets = cleaned.parts_of(batch.rows)
-        cleaned.replace(_clean(received.read(buckets)), batch.progress, buckets)
 
 
-def _clean(sales: DataFrame) -> DataFrame:
-    return (
-        sales.transform(cleaning.fill_missing_address)
-        .transform(cleaning.remove_duplicates)
-        .transform(cleaning.standardize_sale_date)
-        .transform(cleaning.normalize_vacancy_flag)
-        .select(CLEANED_COLUMNS)
-    )
+def _finish(survivors: DataFrame) -> DataFrame:
+    dated = cleaning.standardize_sale_date(survivors).drop("sale_date")
+    return cleaning.normalize_vacancy_flag(dated)

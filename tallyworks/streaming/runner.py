@@ -10,11 +10,12 @@ import posixpath
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyworks.sources.layout import Layout
 from tallyworks.sources.tables import Progress, Table
-from tallyworks.sources.workspace import cached, work_folder
+from tallyworks.sources.workspace import work_folder
 
 FILES_PER_BATCH = 1000
 
@@ -35,25 +36,34 @@ class Batch:
         """Whether the table has yet to record this batch."""
         return table.progress.get("batch", -1) < self.number
 
-    def steps(self, table: Table, column: str, count: int) -> Iterator[tuple[DataFrame, Progress]]:
-        """What the table hasn't recorded of this batch, in equal ranges of an integer or a time.
+    def steps(
+        self, tables: Sequence[Table], column: str, count: int
+    ) -> Iterator[tuple[DataFrame, Progress]]:
+        """What `tables` haven't recorded of this batch, in equal ranges of an integer or a time.
 
-        Yields each range's rows and the progress to record with them. The mark in it holds within
+        Yields each range's rows and the progress to record with them, in the tables' order. A range
+        that only some have recorded comes again as it was. The mark in the progress holds within
         this batch only, so a later file may bring earlier values.
         """
-        if table.progress.get("batch", -1) > self.number:
+        begun, finished = tables[0].progress, tables[-1].progress
+        if finished.get("batch", -1) > self.number:
             return
-        position, kind = F.col(column), self.rows.schema[column].dataType
+
+        def through(mark: str) -> Column:
+            return F.col(column) <= F.lit(mark).cast(self.rows.schema[column].dataType)
+
         left = self.rows
-        if not self.is_new_to(table):
-            left = left.where(position > F.lit(table.progress[column]).cast(kind))
-        low, high = left.select(F.min(position), F.max(position)).first()
+        if not self.is_new_to(tables[-1]):
+            left = left.where(~through(finished[column]))
+        if begun != finished:
+            yield left.where(through(begun[column])), begun
+            left = left.where(~through(begun[column]))
+        low, high = left.select(F.min(column), F.max(column)).first()
         if low is None:
             return
         for end in sorted({low + (high - low) * step // count for step in range(1, count + 1)}):
-            reached = position <= F.lit(str(end)).cast(kind)
-            yield left.where(reached), {**self.progress, column: str(end)}
-            left = left.where(~reached)
+            yield left.where(through(str(end))), {**self.progress, column: str(end)}
+            left = left.where(~through(str(end)))
 
 
 class StreamJob:
@@ -63,9 +73,11 @@ class StreamJob:
         self.spark = spark
         self.folder = posixpath.join(output_dir or work_folder(spark, "stream"), name)
 
-    def table(self, name: str = "", partitioning: str | None = None) -> Table:
+    def table(
+        self, name: str = "", partitioning: str | None = None, layout: Layout | None = None
+    ) -> Table:
         """One of the job's tables. Without a name, it is the job's folder itself."""
-        return Table(self.spark, self.folder, name, partitioning)
+        return Table(self.spark, self.folder, name, partitioning, layout)
 
     def run(self, stream: DataFrame, apply: Callable[[Batch], None], mode: str = "append") -> None:
         """Pass all input that is available now to `apply`, batch by batch, and then stop."""
@@ -84,36 +96,30 @@ class StreamJob:
     def run_in_steps(
         self,
         stream: DataFrame,
-        table: Table,
+        tables: Sequence[Table],
         column: str,
         count: int,
-        apply: Callable[[Table, DataFrame, Progress], None],
+        apply: Callable[[DataFrame, Progress], None],
     ) -> None:
-        """Like `run`, with each batch cut into `Batch.steps`, which `apply` records in `table`."""
+        """Like `run`, with batches cut into `Batch.steps`, which `apply` records in `tables`."""
         if count < 1:
             raise ValueError(f"The number of batches must be at least 1, not {count}")
 
         def apply_steps(batch: Batch) -> None:
-            for rows, progress in batch.steps(table, column, count):
-                apply(table, rows, progress)
+            for rows, progress in batch.steps(tables, column, count):
+                apply(rows, progress)
 
         self.run(stream, apply_steps)
 
-    def keep_aggregate(
-        self,
-        totals: DataFrame,
-        table: Table,
-        key: Sequence[str],
-        finish: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-    ) -> DataFrame:
-        """Upsert a streaming aggregation's changed rows, after `finish`, and return the table."""
+    def keep_patched(self, changes: DataFrame, table: Table, key: Sequence[str]) -> DataFrame:
+        """Patch a table with the rows that a stateful stream updates, and return the table."""
 
         def apply(batch: Batch) -> None:
-            with cached(batch.rows) as changed:
+            if batch.is_new_to(table):
+                table.patch(batch.rows, key, batch.progress)
+            else:
                 # Spark saves a batch's state only as all its rows are computed.
-                changed.count()
-                if batch.is_new_to(table):
-                    table.upsert(finish(changed), key, batch.progress)
+                batch.rows.count()
 
-        self.run(totals, apply, mode="update")
+        self.run(changes, apply, mode="update")
         return table.read()

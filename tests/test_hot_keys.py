@@ -51,7 +51,8 @@ EXPOSED_JOBS = {
         standardize_addresses contract_details payment_ledger payment_allocation debt_aging_summary
         validate_payments stream_double_booking_alerts stream_first_payment_match
         orphan_payment_matches monthly_receivables_close case_version_history
-        parcel_price_shares""",
+        parcel_price_shares address_fill_choices property_change_feed buyer_standing_at_purchase
+        comparable_sales archive_settled_contracts update_contract_index""",
     "copies": """
         first_dose_deltas load_daily_cases rank_duplicates cleaning_change_log city_monthly_prices
         payment_ledger validate_payments stream_daily_collections stream_clean_property_sales""",

@@ -15,12 +15,8 @@ from tallyworks.plans.installment_reports import (
     monthly_receivables_close,
 )
 from tallyworks.plans.payment_tables import incremental_monthly_payments, validate_payments
-from tallyworks.plans.property_tables import (
-    clean_property_sales,
-    load_property_sale_files,
-    property_refresh_run,
-    upsert_property_sales,
-)
+from tallyworks.plans.property_changes import property_refresh_run, upsert_property_sales
+from tallyworks.plans.property_tables import clean_property_sales, load_property_sale_files
 from tallyworks.plans.publishing import publish_lasting_tables
 from tallyworks.plans.vaccination_tables import (
     deltas_for_locations,

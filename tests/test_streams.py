@@ -28,7 +28,7 @@ STREAMS = {
     "stream_clean_property_sales": (["property_sales"], 2),
     "stream_contract_balances": (["payments"], 1),
     "stream_daily_collections": (["payments"], 2),
-    "stream_first_payment_match": (["installment_plan", "payments"], 2),
+    "stream_first_payment_match": (["installment_plan", "payments"], 1),
     "stream_double_booking_alerts": (["payments"], 2),
 }
 
@@ -44,13 +44,15 @@ def folders(tmp_path):
 
 @pytest.fixture(autouse=True)
 def upserts_hold_each_key_once(monkeypatch):
-    upsert = Table.upsert
+    def checked(write):
+        def write_and_check(table, rows, key, progress=None):
+            write(table, rows, key, progress)
+            assert table.last_written().groupBy(key).count().where("count > 1").isEmpty()
 
-    def checked(table, rows, key, progress=None):
-        upsert(table, rows, key, progress)
-        assert table.last_written().groupBy(key).count().where("count > 1").isEmpty()
+        return write_and_check
 
-    monkeypatch.setattr(Table, "upsert", checked)
+    for name in ("upsert", "patch"):
+        monkeypatch.setattr(Table, name, checked(getattr(Table, name)))
 
 
 @pytest.mark.concurrent
@@ -92,7 +94,7 @@ def test_shuffled_deliveries_with_crashes_give_the_batch_result(spark, tmp_path,
     deliver(2)
     job(spark, *folders)
     finished = commits_in(output_dir)
-    assert len([commit for commit in finished if "/owed/" not in commit]) == 4 * writes
+    assert len(finished) == 4 * writes
     assert_matches_sql(job(spark, *folders), data_dir, name)
     assert commits_in(output_dir) == finished
 
@@ -160,9 +162,14 @@ def test_a_payment_may_arrive_before_its_contract(spark, folders):
         add_file(folders[0], table, [contract | row])
         return rows_of(stream_first_payment_match(spark, *folders), "paid", "status")
 
+    def waiting():
+        state = spark.read.format("statestore").load(f"{folders[1]}/first_payments/checkpoint")
+        return state.first().value.groupState.waiting_amount
+
     write_inputs(folders[0])
     assert deliver("payments", date_payment=date(2020, 1, 1), payment=60) == []
+    assert waiting() == [60]
     assert deliver("installment_plan", date_purch=date(2020, 1, 31), inst=100) == [(60, "partial")]
-    assert Table(spark, folders[1], "first_payments/early_payments").read().isEmpty()
+    assert waiting() == []
     assert deliver("payments", date_payment=date(2020, 3, 2), payment=40) == [(60, "partial")]
     assert deliver("payments", date_payment=date(2020, 3, 1), payment=40) == [(100, "paid")]
