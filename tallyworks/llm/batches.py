@@ -4,17 +4,19 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import islice
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import ArrayType, StructField, StructType
 
 from tallyworks.llm.arrays import stretches
 
 MIB = 1 << 20
+ROWS_AT_ONCE = 256
 
 # Below this many bytes per core, a scan leaves cores idle and a shuffle costs next to nothing.
 SMALL_SCAN_BYTES = 4 * MIB
@@ -57,6 +59,31 @@ def rows_without(
     return judge(rows.toDF(*hidden)).where(~F.col(flag)).select(hidden).toDF(*rows.columns)
 
 
+def map_rows(
+    rows: DataFrame, widest: str, transform: Callable[[Iterator], Iterator], schema: str
+) -> DataFrame:
+    """Stream each partition through a generator of tuples, with Arrow as the transport.
+
+    Only a portion of `widest`, a text or a list, is turned into Python objects at a time.
+    """
+    row_type = pa.struct(to_arrow_schema(StructType.fromDDL(schema)))
+    size = ROWS_AT_ONCE if isinstance(rows.schema[widest].dataType, ArrayType) else MIB
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        portions = (chunk.to_pydict().values() for chunk in chunks(batches, widest, size))
+        results = transform(row for columns in portions for row in zip(*columns))
+        for batch in batched(results, ROWS_AT_ONCE):
+            yield pa.RecordBatch.from_struct_array(pa.array(batch, row_type))
+
+    return rows.mapInArrow(run, schema)
+
+
+def batched(items: Iterator, size: int) -> Iterator[list]:
+    """Lists of `size` items; the last may have fewer."""
+    while batch := list(islice(items, size)):
+        yield batch
+
+
 def chunks(
     batches: Iterable[pa.RecordBatch], column: str | int, size: int
 ) -> Iterator[pa.RecordBatch]:

@@ -8,21 +8,18 @@ ends.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import suppress
-from itertools import compress, groupby, islice
+from itertools import compress, groupby
 from operator import itemgetter
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from tallyworks.llm import chat_template
 from tallyworks.llm.arrays import code_points
-from tallyworks.llm.batches import MIB, chunks
+from tallyworks.llm.batches import batched, map_rows
 from tallyworks.llm.chat_template import Turn
 from tallyworks.operators.groups import SaltedGroups
 from tallyworks.operators.ordering import with_row_number
@@ -43,7 +40,6 @@ CONVERSATIONS = SaltedGroups(["conv_id"], spread_by=["turn"])
 
 STAND_INS = ("0", "1")
 STRETCH_TURNS = 8
-ROWS_AT_ONCE = 256
 
 
 def format_conversations(
@@ -85,7 +81,7 @@ def format_conversations(
                 continue
             said = list(zip(roles, texts))
             formatted, located, rewrites = locate_turns(template, said, context_turns)
-            sections = _batched(compress(zip(roles, located), is_own), max_turns)
+            sections = batched(compress(zip(roles, located), is_own), max_turns)
             for number, section in enumerate(sections, first):
                 places = np.array([at for _, at in section])
                 own = zip(section, (places - places.min()).tolist())
@@ -104,7 +100,7 @@ def format_conversations(
         .sortWithinPartitions("conv_id", "section", "position", "turn", "role", "text")
         .select("conv_id", "section", "role", "text", "is_own")
     )
-    return _map_rows(ordered, "text", format_sections, FORMATTED)
+    return map_rows(ordered, "text", format_sections, FORMATTED)
 
 
 def locate_turns(
@@ -159,7 +155,7 @@ def read_back(formatted: DataFrame) -> DataFrame:
             yield conv_id, *digests, chars, rewritten
 
     ordered = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "section")
-    return _map_rows(ordered.drop("section"), "formatted", digest, DIGESTS)
+    return map_rows(ordered.drop("section"), "formatted", digest, DIGESTS)
 
 
 def _in_sections(rows: DataFrame, max_turns: int, context_turns: int) -> DataFrame:
@@ -231,23 +227,3 @@ def _text_span(
 def _common_prefix(left: np.ndarray, right: np.ndarray) -> int:
     differs = left[: len(right)] != right[: len(left)]
     return int(differs.argmax()) if differs.any() else len(differs)
-
-
-def _batched(items: Iterator, size: int) -> Iterator[list]:
-    while batch := list(islice(items, size)):
-        yield batch
-
-
-def _map_rows(
-    rows: DataFrame, widest: str, transform: Callable[[Iterator], Iterator], schema: str
-) -> DataFrame:
-    """Stream each partition through a generator of tuples, with Arrow as the transport."""
-    row_type = pa.struct(to_arrow_schema(StructType.fromDDL(schema)))
-
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        portions = (chunk.to_pydict().values() for chunk in chunks(batches, widest, MIB))
-        results = transform(row for columns in portions for row in zip(*columns))
-        for batch in _batched(results, ROWS_AT_ONCE):
-            yield pa.RecordBatch.from_struct_array(pa.array(batch, row_type))
-
-    return rows.mapInArrow(run, schema)

@@ -8,9 +8,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.llm import chat, pieces
+from tallyworks.llm.conversation_repair import repair_conversations, repair_report
 from tallyworks.llm.decontamination import find_contamination
 from tallyworks.llm.language_id import fit_dictionaries, identify_language
 from tallyworks.llm.language_model import fit_suffix_tree
+from tallyworks.llm.merkle import Manifest, build_manifest, proof_digest
+from tallyworks.llm.mixing import plan_mix
 from tallyworks.llm.permutation_index import build_index
 from tallyworks.llm.piece_vocabulary import load_vocabulary
 from tallyworks.llm.pii import find_personal_data, fit_tagger
@@ -147,6 +150,48 @@ def benchmark_leaks(spark: SparkSession, data_dir: str, error_rate: float = 0.08
     return marked.select("doc_id", "contaminated", "item_ids")
 
 
+def document_manifest(spark: SparkSession, data_dir: str, audited_dir: str = "") -> DataFrame:
+    """Each document's place in a Merkle tree, and whether its copy in `audited_dir` still fits."""
+    manifest = build_manifest(read_table(spark, data_dir, "documents"))
+    return audit_digests(manifest, read_table(spark, audited_dir or data_dir, "documents"))
+
+
+def audit_digests(manifest: Manifest, docs: DataFrame) -> DataFrame:
+    """The audit of some documents, with a digest in place of each proof."""
+    return manifest.audit(docs).select(
+        F.col("id").alias("doc_id"),
+        "leaf",
+        "subroot",
+        "root",
+        proof_digest(F.col("proof")).alias("proof_sha256"),
+        "folded_root",
+        "verified",
+    )
+
+
+def source_mix(
+    spark: SparkSession,
+    data_dir: str,
+    weights: Sequence[float] = (5, 2, 1),
+    share: float = 1.0,
+    max_copies: int = 3,
+) -> DataFrame:
+    """How often a mix takes each document, when `weights` repeat over the sources in order."""
+    docs = read_table(spark, data_dir, "documents")
+    plan = plan_mix(docs, list(map(float, weights)), share=share, max_copies=max_copies)
+    return plan.select("doc_id", "size", "source_size", "target", "taken", "rate", "copies")
+
+
+def conversation_edits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cheapest edits, turn by turn, that make every conversation well formed."""
+    return repair_conversations(read_table(spark, data_dir, "conversations"))
+
+
+def conversation_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is wrong with each conversation, and what repairing it costs."""
+    return repair_report(read_table(spark, data_dir, "conversations"))
+
+
 def _held_out(folds: int) -> Column:
     """The third fold, by a checksum of the id, is never learned from."""
     fold = F.crc32(F.col("doc_id").cast("string")) % folds

@@ -26,6 +26,8 @@ JOBS = {
     "nearest_embeddings": ({}, ROWS),
     "url_verdicts": ({"block": ["test/"]}, ROWS),
     "formatted_conversations": ({"max_turns": 60}, 2 * ROWS // 3 + math.ceil(ROWS / 3 / 60)),
+    "document_manifest": ({}, ROWS),
+    "source_mix": ({}, ROWS),
 }
 
 
@@ -39,6 +41,8 @@ def made_up_row(number):
         "url": f"http://{'hot' if is_hot else number}.test/{number}",
         "conv_id": 0 if is_hot else number,
         "role": "user",
+        **dict.fromkeys(["lang", "source"], "hot" if is_hot else str(number % 97)),
+        "n_chars": 0,
     }
 
 
