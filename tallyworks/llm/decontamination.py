@@ -16,14 +16,18 @@ from functools import cache, reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.llm import arrays
 from tallyworks.llm.batches import MIB, annotate, as_strings, rows_without
+from tallyworks.llm.short_items import ShortItems
 from tallyworks.operators.lookups import hot_keys, lookup
 from tallyworks.sources.workspace import materialize, release
 
+FOUND = ["item_ids", "short_item_ids"]
+
 SPACE = ord(" ")
 # No letter or digit lies beyond this code point.
 LAST_LETTER = 0x33FFF
@@ -51,8 +55,11 @@ def find_contamination(
     one space. The windows of an item (`item_id`, `text`) are all its runs of `window_chars`,
     wherever they start, and the whole item. A document quotes an item if some part of it is within
     floor(`error_rate` * length) edits of one of its windows. By default, every verbatim excerpt of
-    59 characters is therefore found. Items that are null or under `min_item_chars` would match by
-    chance, and match nothing.
+    59 characters is therefore found.
+
+    An item under `min_item_chars` would match by chance with any edits, so it must be there exactly
+    and as whole words. All such hits are listed in `short_item_ids`, and those on three words or
+    more count as quotes too. An item without a letter or digit matches nothing.
 
     The executors get as much of the benchmark at a time as `windows_per_pass` windows hold end to
     end, and search the corpus where it lies. A larger benchmark takes several passes, with the same
@@ -61,7 +68,8 @@ def find_contamination(
 
     Null and empty texts are clean, and so is everything if the benchmark is empty. An item that is
     repeated is named once, and one without an id as null. Repeated documents stay repeated. Other
-    columns pass through unless they have one of the new names.
+    columns pass through unless they have one of the new names. An empty table gives no rows. A
+    task's memory grows with the longest text.
     """
     if not 0 <= error_rate < 0.5:
         raise ValueError("error_rate must be at least 0 and under 0.5")
@@ -76,8 +84,8 @@ def find_contamination(
         return _mark(rows, text_col, share.toArrow(), folding, error_rate)
 
     def findings(number: int) -> DataFrame:
-        found = search(docs.select(text_col), number).where(F.size("item_ids") > 0)
-        return materialize(found.select(_digest(text_col), "item_ids").distinct(), "findings")
+        found = search(docs.select(text_col), number).where(F.size(F.concat(*FOUND)) > 0)
+        return materialize(found.select(_digest(text_col), *FOUND).distinct(), "findings")
 
     if passes == 1:
         marked = search(docs, 0)
@@ -99,28 +107,39 @@ def drop_contaminated(
 def _mark(
     docs: DataFrame, text_col: str, passages: pa.Table, folding: np.ndarray, error_rate: float
 ) -> DataFrame:
-    """`docs` with the `item_ids` of those of these passages that each quotes."""
+    """`docs` with what is `FOUND` of these passages in each."""
     if not len(passages):
-        return docs.withColumn("item_ids", _no_items())
-    index = _GramIndex.of(passages, error_rate)
+        return _nothing_found(docs)
+    is_short = pc.equal(passages["length"], 0)
+    long, short = passages.filter(pc.invert(is_short)), passages.filter(is_short).to_pydict()
+    index = _GramIndex.of(long, error_rate) if len(long) else None
+    exact = ShortItems(zip(short["item_id"], short["passage"])) if short["passage"] else None
 
     def search(texts: pa.Array) -> Sequence:
-        return [index.quoted_items(*_fold(as_strings(texts), folding, gap=index.band))]
+        strings = as_strings(texts)
+        aligned = telling = listed = [[]] * len(strings)
+        if index:
+            aligned = index.quoted_items(*_fold(strings, folding, gap=index.band)).to_pylist()
+        if exact:
+            telling, listed = zip(*map(exact.hits, _folded_texts(strings, folding)))
+        return [one + other for one, other in zip(aligned, telling)], listed
 
-    searched = annotate(docs, text_col, "item_ids array<long>", search, chunk_bytes=MIB // 2)
-    return searched.withColumn("item_ids", _each_once(F.col("item_ids")))
+    added = ", ".join(f"{name} array<long>" for name in FOUND)
+    searched = annotate(docs, text_col, added, search, chunk_bytes=MIB // 2)
+    return searched.withColumns({name: _each_once(F.col(name)) for name in FOUND})
 
 
 def _with_findings(docs: DataFrame, text_col: str, findings: Sequence[DataFrame]) -> DataFrame:
-    """`docs` with the `item_ids` that all passes found. A pass has one row per text at most."""
-    together = _each_once(F.flatten(F.collect_list("item_ids"))).alias("found")
-    found = materialize(reduce(DataFrame.union, findings).groupBy("digest").agg(together), "found")
+    """`docs` with what all passes have `FOUND`. A pass has one row per text at most."""
+    together = F.struct(*(_each_once(F.flatten(F.collect_list(n))).alias(n) for n in FOUND))
+    found = reduce(DataFrame.union, findings).groupBy("digest").agg(together.alias("found"))
+    found = materialize(found, "found")
     release(*findings)
-    clean = docs.withColumn("item_ids", _no_items())
-    hidden = [name if name == "item_ids" else f"c{at}" for at, name in enumerate(clean.columns)]
+    clean = _nothing_found(docs)
+    hidden = [name if name in FOUND else f"c{at}" for at, name in enumerate(clean.columns)]
     keyed = clean.select("*", _digest(text_col)).toDF(*hidden, "digest")
     joined = lookup(keyed, found, ["digest"], hot_keys(keyed, ["digest"]))
-    marked = joined.withColumn("item_ids", F.coalesce("found", "item_ids"))
+    marked = joined.withColumns({name: F.coalesce(f"found.{name}", name) for name in FOUND})
     return marked.select(hidden).toDF(*clean.columns)
 
 
@@ -132,32 +151,36 @@ def _each_once(item_ids: Column) -> Column:
     return F.sort_array(F.array_distinct(item_ids))
 
 
-def _no_items() -> Column:
-    return F.array().cast("array<long>")
+def _nothing_found(docs: DataFrame) -> DataFrame:
+    return docs.withColumns(dict.fromkeys(FOUND, F.array().cast("array<long>")))
 
 
 def _passages(
     benchmark: DataFrame, folding: np.ndarray, width: int, error_rate: float, min_chars: int
 ) -> DataFrame:
-    """Rows of `item_id`, `passage` and `length`. Every run of that length is a window."""
+    """Rows of `item_id`, `passage` and `length`. Every run of that length is a window.
+
+    An item under `min_chars` has no windows, and the length 0.
+    """
 
     def budget(length: Column) -> Column:
         return F.floor(length * error_rate + 1e-9)
 
     def fold(texts: pa.Array) -> Sequence:
-        points, _ = _fold(as_strings(texts), folding, gap=1)
-        return [[text.strip() for text in arrays.from_code_points(points).split("\0")[1:-1]]]
+        return [_folded_texts(as_strings(texts), folding)]
 
     items = benchmark.select(F.col("item_id").cast("long"), "text")
-    items = annotate(items, "text", "text string", fold).where(F.length("text") >= min_chars)
+    items = annotate(items, "text", "text string", fold).where(F.length("text") > 0)
     size, reach = F.length("text"), WINDOWS_PER_PASSAGE + width - 1
+    short = items.where(size < min_chars).select("item_id", "text", F.lit(0))
+    items = items.where(size >= min_chars)
     starts = F.sequence(F.lit(0), F.greatest(size - width, F.lit(0)), F.lit(WINDOWS_PER_PASSAGE))
     cut = F.explode(F.transform(starts, lambda start: F.substring("text", start + 1, reach)))
     parts = items.select("item_id", cut.alias("passage"), F.least(size, F.lit(width)))
     # The whole item adds matches only if its edits can spoil all windows that fit in side by side.
     can_spoil = budget(size) >= F.floor(size / width) * (budget(F.lit(width)) + 1)
     whole = items.where((size > width) & can_spoil).select("item_id", "text", size)
-    return parts.union(whole).toDF("item_id", "passage", "length").distinct()
+    return parts.union(whole).union(short).toDF("item_id", "passage", "length").distinct()
 
 
 @cache
@@ -177,6 +200,11 @@ def _fold(texts: Sequence[str], folding: np.ndarray, gap: int) -> tuple[np.ndarr
     return points, np.flatnonzero(points == 0)[::gap]
 
 
+def _folded_texts(texts: Sequence[str], folding: np.ndarray) -> list[str]:
+    points, _ = _fold(texts, folding, gap=1)
+    return [text.strip() for text in arrays.from_code_points(points).split("\0")[1:-1]]
+
+
 @dataclass(frozen=True)
 class _GramIndex:
     """Benchmark passages, and the places of their q-grams by hash.

@@ -95,6 +95,27 @@ def test_odd_rows_and_matches_that_would_span_two_documents(spark):
     assert drop_contaminated(docs.limit(0), benchmark).collect() == []
 
 
+@pytest.mark.concurrent
+@pytest.mark.parametrize("windows_per_pass", [99, 2])
+def test_short_items_are_matched_exactly_and_as_whole_words(spark, windows_per_pass):
+    chinese = "十七乘以二十三等于多少呢请问"
+    items = [(1, "What is 17*23?"), (2, chinese), (3, "Yes"), (4, "?!"), (5, prose(1, 9))]
+    expected = {
+        "What is 17*23?": ([1], [1]),
+        f"So, WHAT is 17 * 23? Yes! {prose(1, 9)}": ([1, 5], [1, 3]),
+        "somewhat is 17*23 or what is 17*234, yesterday?!": ([], []),
+        f"问题{chinese}答案what is 17 23": ([1, 2], [1, 2]),
+        chinese[1:]: ([], []),
+        "yes": ([], [3]),
+        None: ([], []),
+    }
+    docs, benchmark = documents(spark, expected), spark.createDataFrame(items, ITEMS)
+    result = find_contamination(docs, benchmark.coalesce(1), windows_per_pass=windows_per_pass)
+    assert by_id(result, "contaminated", "item_ids", "short_item_ids") == {
+        at: (bool(found[0]), *found) for at, found in enumerate(expected.values())
+    }
+
+
 def test_several_passes_agree_with_one_on_hot_texts_and_odd_columns(spark):
     one, other = prose(1, 12), prose(2, 12)
     benchmark = spark.createDataFrame([(5, one), (4, other), (None, other)], ITEMS)
