@@ -10,7 +10,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import suppress
-from itertools import compress, groupby
+from itertools import compress, groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -58,21 +58,24 @@ def format_conversations(
     tells that adding a turn changed what was already rendered. The spans then describe the final
     text, and a text that it leaves out has an empty span.
 
-    A conversation of up to `max_turns` rows is one row, however they are numbered. A longer one
-    has a `section` for every `max_turns` rows, and the sections in order are exactly the text of
-    the whole conversation. A template may look back any number of turns, which no probe can rule
-    out, so one task renders the whole conversation and cuts it afterwards.
+    A conversation of up to `max_turns` rows is one row, however they are numbered. A longer one has
+    a `section` for every `max_turns` rows, and the sections in order are exactly the text of the
+    whole conversation. A template may look back any number of turns, which no probe can rule out,
+    so one task renders every prefix of the conversation and cuts the last. If the template moves a
+    turn past others there is no such cut, and the conversation stays one row.
 
     `is_local` promises that a turn's rendering depends on no more than `context_turns` on either
     side, nor on its number. Each section is then rendered with these alone, so no task has to hold
     a conversation whole. The default template is known to be local, given any context.
 
     Null roles and texts are empty. Rows are ordered by turn (null first), role and text, and a
-    repeated row is a repeated turn. Rows without `conv_id` are one conversation. No other column is
-    read.
+    repeated row is a repeated turn. Rows without `conv_id` are one conversation. An empty table
+    gives no rows, and no other column is read.
     """
     if max_turns < 1 or context_turns < 0:
         raise ValueError("max_turns must be at least 1, and context_turns at least 0")
+    is_local = is_local or (template is chat_template.render and context_turns > 0)
+    reach = context_turns if is_local else None
 
     def format_sections(rows: Iterator[tuple]) -> Iterator[tuple]:
         for (conv_id, first), together in groupby(rows, itemgetter(0, 1)):
@@ -80,8 +83,10 @@ def format_conversations(
             if not any(is_own):
                 continue
             said = list(zip(roles, texts))
-            formatted, located, rewrites = locate_turns(template, said, context_turns)
-            sections = batched(compress(zip(roles, located), is_own), max_turns)
+            formatted, located, rewrites = locate_turns(template, said, reach)
+            is_in_order = all(one[1] == other[0] for one, other in pairwise(located))
+            size = max_turns if is_in_order else len(said)
+            sections = batched(compress(zip(roles, located), is_own), size)
             for number, section in enumerate(sections, first):
                 places = np.array([at for _, at in section])
                 own = zip(section, (places - places.min()).tolist())
@@ -93,7 +98,6 @@ def format_conversations(
         "turn",
         *(F.make_valid_utf8(F.coalesce(name, F.lit(""))).alias(name) for name in ("role", "text")),
     )
-    is_local = is_local or (template is chat_template.render and context_turns > 0)
     rows = _in_sections(rows, max_turns, context_turns) if is_local else _uncut(rows)
     ordered = (
         rows.repartition("conv_id", "section")
@@ -104,16 +108,16 @@ def format_conversations(
 
 
 def locate_turns(
-    template: Template, turns: Sequence[Turn], context_turns: int = 2
+    template: Template, turns: Sequence[Turn], context_turns: int | None = None
 ) -> tuple[str, list[tuple], bool]:
     """The rendering, (start, end, text start, text end) per turn, and whether history changed.
 
-    Whole prefixes cost the square of the number of turns. They therefore start anew every
-    `STRETCH_TURNS`, from `context_turns` earlier, as long as what they add makes up exactly the
-    whole rendering. For a template that looks or rewrites further back, whole prefixes decide.
+    Whole prefixes cost the square of the number of turns. For a template that is promised to look
+    only `context_turns` back, they start anew from there every `STRETCH_TURNS`, as long as what
+    they add makes up exactly the whole rendering.
     """
     rendered, spans = template(turns) if turns else "", None
-    if len(turns) > STRETCH_TURNS:
+    if context_turns is not None and len(turns) > STRETCH_TURNS:
         # A template may refuse to begin in the middle. Any other error comes up again below.
         with suppress(Exception):
             spans = _added_spans(template, turns, rendered, STRETCH_TURNS, context_turns)

@@ -69,10 +69,10 @@ def insists_on_the_opening(turns):
     return render(turns)
 
 
-def test_a_turn_costs_the_same_in_a_long_conversation():
+def test_a_turn_of_a_local_template_costs_the_same_in_a_long_conversation():
     def rendered_per_turn(length):
         sizes = []
-        locate_turns(lambda turns: sizes.append(len(turns)) or render(turns), exchange(length))
+        locate_turns(lambda turns: sizes.append(len(turns)) or render(turns), exchange(length), 2)
         return sum(sizes) / length
 
     assert rendered_per_turn(500) < 1.2 * rendered_per_turn(50)
@@ -80,15 +80,36 @@ def test_a_turn_costs_the_same_in_a_long_conversation():
 
 @pytest.mark.parametrize("template", [render, numbers_its_turns, insists_on_the_opening])
 @pytest.mark.parametrize("length", [0, 1, 8, 9, 43])
-def test_spans_are_those_of_the_whole_prefixes(template, length):
+@pytest.mark.parametrize("context_turns", [None, 2])
+def test_spans_are_those_of_the_whole_prefixes(template, length, context_turns):
     turns = exchange(length)
     prefixes = ["", *(template(turns[: at + 1]) for at in range(length))]
-    formatted, spans, rewrites = locate_turns(template, turns)
+    formatted, spans, rewrites = locate_turns(template, turns, context_turns)
     assert formatted == prefixes[-1] and not rewrites
     assert [span[:2] for span in spans] == list(pairwise(map(len, prefixes)))
     assert [formatted[start:end] for *_, start, end in spans] == [text for _, text in turns]
 
 
+@pytest.mark.parametrize("every", [6, 12, 40])
+def test_a_passing_reminder_is_a_rewrite_however_seldom_it_comes(every):
+    def reminds(turns):
+        return render(turns) + "Stay brief." * (len(turns) % every == 0)
+
+    assert locate_turns(reminds, exchange(43))[2]
+
+
+def test_a_conversation_whose_template_moves_a_turn_is_not_cut(spark):
+    def moves_the_opening(turns):
+        opening, *others = turns
+        return render([*others[:-1], opening, *others[-1:]])
+
+    said = exchange(601)
+    turns = spark.createDataFrame([(1, at, *words) for at, words in enumerate(said)], TURNS)
+    (whole,) = format_conversations(turns.coalesce(1), moves_the_opening).collect()
+    assert whole.formatted == moves_the_opening(said) and whole.rewrites_history
+    assert [(s.role, whole.formatted[s.text_start : s.text_end]) for s in whole.spans] == said
+
+
 def test_a_rewrite_far_back_is_detected():
     turns = exchange(31)
     formatted, spans, rewrites = locate_turns(lambda said: render(said[-30:]), turns)
