@@ -67,12 +67,12 @@ class Vocabulary:
     histories: MergeHistories | None
 
 
-def load_vocabulary(model_file: str | None = None, *, unigram: bool = False) -> Vocabulary:
+def load_vocabulary(model_file: str | None = None, *, unigram: bool | None = None) -> Vocabulary:
     """Read a model, by default `DEFAULT_MODEL` in the folder that `TOKENIZER_DIR` names.
 
-    Scores are taken as the priorities of byte-pair merges, or with `unigram` as log-probabilities.
-    The model must be of the lossless kind: with byte fallback and a leading space, no
-    normalization, and no piece that spans two words.
+    Scores are the priorities of byte-pair merges, or the log-probabilities of a unigram model, as
+    the file says unless `unigram` overrules it. The model must be of the lossless kind: with byte
+    fallback and a leading space, no normalization, and no piece that spans two words.
     """
     model_file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)
     model = sentencepiece.SentencePieceProcessor(model_file=model_file)
@@ -100,6 +100,7 @@ def load_vocabulary(model_file: str | None = None, *, unigram: bool = False) ->
 
     lengths = np.ones(len(scores), np.int32)
     lengths[list(ids.values())] = list(map(len, ids))
+    unigram = _is_unigram(model) if unigram is None else unigram
     histories, usable = (None, list(ids)) if unigram else _replay_merges(ids, scores.tolist())
     usable.sort()
     return Vocabulary(
@@ -114,6 +115,15 @@ def load_vocabulary(model_file: str | None = None, *, unigram: bool = False) ->
     )
 
 
+def _is_unigram(model: sentencepiece.SentencePieceProcessor) -> bool:
+    """Only a unigram model can rank several encodings of a text."""
+    try:
+        model.nbest_encode("a", nbest_size=2)
+    except RuntimeError:
+        return False
+    return True
+
+
 def _replay_merges(ids: dict[str, int], scores: list[float]) -> tuple[MergeHistories, list[str]]:
     """Encode every piece on its own. Also returns the pieces that come out whole."""
     size, priority = len(scores), {piece: scores[number] for piece, number in ids.items()}

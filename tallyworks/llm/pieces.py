@@ -36,10 +36,13 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, *, text_col: str = "text") -
 
     The ids are those of the SentencePiece library, without sentence marks; control strings such as
     `<s>` are ordinary text. An empty text has no ids and a null text null ones. Decoding gives
-    every text back, except that U+2581, the model's own mark for a space, becomes a space.
+    every text back, except that U+2581, the model's own mark for a space, becomes a space. Under a
+    unigram model the ids are those with the best score; on a near tie, the library may return a
+    slightly worse encoding.
 
     Every row is encoded on its own, so repeated rows stay repeated. Other columns pass through
-    unless they have one of the new names.
+    unless they have one of the new names. An empty table gives no rows. A task's memory grows with
+    the longest text, and a run that no piece boundary cuts takes a step per character.
     """
     seams = _Seams(vocabulary.histories)
 

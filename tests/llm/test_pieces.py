@@ -76,6 +76,21 @@ def test_unigram_relaxation_finds_the_best_score(spark):
         assert round_trip and vocabulary.scores[ids].sum(dtype=np.float64) == best(" " + texts[at])
 
 
+def test_the_job_reads_the_type_of_model_from_its_file(spark, library, tmp_path):
+    # A later field overrides an earlier one: this sets the trainer's model type to unigram.
+    model_file = tmp_path / "unigram.model"
+    model_file.write_bytes(library.serialized_model_proto() + bytes([0x12, 2, 0x18, 1]))
+    unigram = sentencepiece.SentencePieceProcessor(model_file=str(model_file))
+    texts = [prose(seed, 40) for seed in range(200)]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    found = by_id(queries.piece_encodings(spark, str(tmp_path), str(model_file)), "token_ids")
+    wanted = unigram.encode(texts)
+    near_ties = [(ids, wanted[at]) for at, ids in found.items() if ids != wanted[at]]
+    assert len(near_ties) <= 1 and all(found[at] != library.encode(texts[at]) for at in found)
+    for ours, theirs in near_ties:
+        assert 0 <= sum(unigram.get_score(ours)) - sum(unigram.get_score(theirs)) < 5
+
+
 def test_the_job_on_the_sample(spark, library, sample_dir):
     rows = sample_rows(sample_dir, "documents")
     assert by_id(queries.piece_encodings(spark, sample_dir), "token_ids", "round_trip") == {
