@@ -6,7 +6,7 @@ one and `I-kind` inside one (Lafferty, McCallum and Pereira, ICML 2001).
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,7 +28,7 @@ CUT_SPACING = 32
 class SpanTagger:
     """`weights` go by window place, feature and label, and `transitions` by two labels."""
 
-    cues: Sequence[str]
+    cues: Mapping[str, str]
     labels: Sequence[str]
     features: dict[str, int]
     weights: np.ndarray
@@ -59,7 +59,7 @@ class SpanTagger:
 def train(
     texts: Sequence[str],
     spans: Sequence[Sequence[Span]],
-    cues: Sequence[str],
+    cues: Mapping[str, str],
     steps: int = 60,
     penalty: float = 0.03,
 ) -> SpanTagger:

@@ -6,7 +6,7 @@ give away: names, street addresses, national ids, local phone numbers, passwords
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -23,7 +23,7 @@ CHUNK_BYTES = 2 * MIB
 
 
 def fit_tagger(
-    labelled: DataFrame, *, cues: Sequence[str] = CUES, max_examples: int = 20_000
+    labelled: DataFrame, *, cues: Mapping[str, str] = CUES, max_examples: int = 20_000
 ) -> SpanTagger:
     """Train a tagger on at most `max_examples` rows of `text` and its `spans` (kind, start, end).
 
@@ -47,7 +47,8 @@ def find_personal_data(docs: DataFrame, tagger: SpanTagger, *, text_col: str = "
     ip, card, phone, then the others by name) and start. Null and empty texts have none.
 
     Every row is judged on its own, so repeated rows stay repeated. Other columns pass through
-    unless they have one of the new names.
+    unless they have one of the new names. An empty table gives no rows. A task's memory grows with
+    the longest text.
     """
 
     def find(texts: pa.Array) -> Sequence:
@@ -60,7 +61,7 @@ def mask_personal_data(docs: DataFrame, tagger: SpanTagger, *, text_col: str = "
     """`docs` with each span of `find_personal_data` replaced by its kind, such as `[EMAIL]`.
 
     Spans that overlap are masked together, as the first. Texts without a span, null ones included,
-    and all other columns stay as they are.
+    and all other columns stay as they are. Repeated rows stay repeated, and no rows give none.
     """
 
     def mask(texts: pa.Array) -> Sequence:

@@ -1,7 +1,7 @@
 """A small labelled table to train the personal-data tagger on, for want of an annotated corpus.
 
-Every word, name, number and key in it is made up from random characters: the tagger only sees
-shapes and a few cue words.
+Every name, number and key in it is made up from random characters: the tagger only sees shapes, and
+the classes of a few cue words.
 """
 
 from __future__ import annotations
@@ -9,6 +9,7 @@ from __future__ import annotations
 import random
 import re
 import string
+from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -29,16 +30,53 @@ WILDCARDS = {
 # And this one for the lower-case letters of a word.
 LETTERS = "~"
 
-# The forms of the values that are labelled, by kind.
+# Words that hint at personal data, or against it, by class. The tagger knows only the class, so
+# what it learns of one word holds for the others.
+CUE_CLASSES = {
+    "title": "mr mrs ms miss prof professor doctor herr frau madame monsieur sr sra",
+    "dr": "dr",
+    "greeting": "dear hello hi regards sincerely",
+    "field": "name attn author contact owner patient sender",
+    "deed": "approved prepared reviewed signed witnessed written",
+    "by": "by",
+    "is": "is",
+    "anyone": "all colleagues customer everyone friend madam reader sir team user world",
+    "given": "anna david emma james jane john laura maria mary michael paul peter robert sarah",
+    "dial": "call cell fax mobile phone tel telephone",
+    "ssn": "ssn",
+    "lock": "api_key bearer passphrase passwd password pwd secret token",
+    "key": "key",
+    "street": "ave avenue blvd boulevard court drive lane place rd road st street terrace way",
+    "dated": "in since the",
+}
+CUES = {word: name for name, words in CUE_CLASSES.items() for word in words.split()}
+
+# The forms of the values that are labelled, by kind. <Street> is a word of that class, capitalized.
 PERSONAL = {
     "phone": ["(999) 999-9999", "999-999-9999", "999.999.9999", "+9 (999) 999-9999"],
-    "name": ["X~ X~", "X~ X~", "X~"],
-    "address": ["9 X~ Street", "99 X~ Road", "999 X~ Avenue", "9999 X~ Lane", "999 X~ Street"],
+    "dialled": ["999 999 9999", "999-9999", "99999 999999", "9999999999", "999 9999 9999"],
+    "name": ["X~ X~", "X~ X~", "X~", "X~ X~-X~", "<Given> X~"],
+    "full_name": ["X~ X~", "X~ X~", "<Given> X~", "X~ X. X~"],
+    "known_name": ["<Given> X~", "<Given> X~", "<Given> X~-X~", "<Given> X'X~", "<Given> X. X~"],
+    "address": [
+        f"{number} {name} <Street>"
+        for number in ("9", "99", "999", "9999", "99X")
+        for name in ("X~", "X~", "X~ X~")
+    ],
+    "bare_id": ["9" * 9, "999-99-9999"],
+    "spoken": ["~9~", "~99", "X~9~9~", "~9X~", "X~9999"],
     "national_id": ["999-99-9999"],
     "secret": ["AKIA" + "^" * 16, "^" * 20, "ghp_" + "?" * 36, "sk-" + "?" * 32],
     "password": ["%" * 12, "%" * 18, "%" * 32, "%" * 40, "?" * 10, "?" * 24, "~99"],
 }
-LABELLED_AS = {"password": "secret"}
+LABELLED_AS = {
+    "dialled": "phone",
+    "full_name": "name",
+    "known_name": "name",
+    "bare_id": "national_id",
+    "spoken": "secret",
+    "password": "secret",
+}
 
 # Look-alikes that stay unlabelled. Mail addresses, IP addresses and cards are left to the patterns.
 HARMLESS = {
@@ -53,56 +91,74 @@ HARMLESS = {
         + ["%" * 7, "%" * 32, "%" * 40, "X" * 20, "X" * 12 + "~" + "X" * 6, "~9~", "X~X~", "X" * 32]
     ),
     "heading": ["X~", "X~", "X~ X~", "X~ X~ X~ X~", "XXX XXXXX!!", "XX XX-XX", "## X~", "X~ | X~"],
+    "capital": ["X~"],
+    "year": ["9999"],
     "short": ["X.", "X&.", "X&.", "X&.", "X&&.", "X&&&.", "X&&&", "X&&&,", "X~.", "X~,", "&&."],
     "word": ["~"] * 12 + ["~,", "~,", "~. X~", "~. X~", "is", "~~~", "~###", "~.$$$", "-", "~..."],
 }
 
 SENTENCES = (
-    ["{phone}", "{phone}", "call {phone}", "Phone: {phone}", "Tel. {phone}"]
-    + ["Mr. {name}", "Mrs. {name}", "Ms. {name}", "Dr. {name}", "Prof. {name}", "Dear {name},"]
-    + ["Herr {name}", "Frau {name}", "Madame {name}", "Monsieur {name}", "Sra. {name}"]
-    + ["Sr. {name}", "Name: {name}", "my name is {name}", "Regards, {name}"]
-    + ["{address}", "{address}", "{national_id}", "SSN: {national_id}"]
-    + ["{secret}", "{secret}", "{secret}", "{secret}", "key={secret}", "password={password}"]
-    + ['token = "{password}"', "Password: {password}", "api_key={password}", "secret: {password}"]
-    + ["Bearer {password}", "token={password}", "{heading} Street", "the road", "dear {word}"]
-    + ["the password {word}", "a token {word}", "the secret {word}", "key {word}", "call {word}"]
-    + ["the name {word}", "name is {word}", "is {heading}", "is {heading}", "phone {word}"]
+    ["{phone}", "{phone}", "<dial> {phone}", "<Dial>: {phone}", "Tel. {phone}", "is {phone}"]
+    + ["<dial> {dialled}", "<Dial> {dialled}", "<Dial>: {dialled}", "<dial> {word} {dialled}"]
+    + ["<Title>. {name}", "<Title> {name}", "<Title> {name},", "Dr. {name}", "Dr {name}"]
+    + ["<Greeting> {name},", "<Greeting>, {name}", "<Field>: {name}", "my name is {name}"]
+    + ["<Deed> by {full_name}", "<deed> by {full_name}", "<Deed>: {full_name}"]
+    + ["{known_name}", "{known_name},", "by {known_name}", "({word} {known_name} {word})"]
+    + ["{address}", "{address},", "at {address}", "{word}, {address}, {heading}"] * 3
+    + ["{national_id}", "is {national_id}", "SSN: {bare_id}", "SSN {bare_id}"]
+    + ["{secret}", "{secret}", "{secret}", "{secret}", "key={secret}", "<lock>={password}"]
+    + ['<lock> = "{password}"', "<Lock>: {password}", "<LOCK>={password}", "<lock>: {spoken}"]
+    + ["Bearer {password}", "<lock>={password}", "<lock> is {spoken}", "<lock> is: {spoken}"]
+    + ["{heading} <Street>", "the <street>", "<greeting> {word}", "<Greeting> <Anyone>,"]
+    + ["<dated> {year} {heading} <Street>", "<Dated> {year} {capital} <Street>"]
+    + ["the <lock> {word}", "<lock> is {word}", "<lock> {word} {number}", "key {word}"]
+    + ["<Greeting> <Anyone>", "<Street> <Street> <Street>", "by. {capital}. {short}"]
+    + ["{short} {capital},", "{short} {short} {capital},", "XX. {capital},", "{short} {short}"]
+    + ["<dial> {word}", "the <field> {word}", "name is {word}", "is {heading}", "is {heading}"]
+    + ["<Deed> by {word}", "by {heading}", "<Dated> {word}", "<dated> {heading}", "<Anyone>"]
+    + ["<Street> {word}", "<street>. {heading}", "<Field> | {heading}", "<Greeting>. {heading}"]
+    + ["<Field> {heading}", "<greeting>. {heading}", "{number} {word} <street>", "<dated> {number}"]
     + ["{number} {heading}", "{heading} {number}", "{number} {number}"] * 2
     + ["{number}"] * 12
     + ["{code}", "{code}", "{heading}", "{short} {heading}", "{short} {short} {heading}"] * 6
 )
 
-# The words that the tagger may know by their spelling: titles, field names and kinds of street.
-CUES = (
-    "mr mrs ms dr prof dear herr frau madame monsieur sr sra name regards call phone tel ssn "
-    "password token secret key api_key bearer street road avenue lane"
-).split()
-
 
-def labelled_examples(spark: SparkSession, size: int = 4000, seed: int = 0) -> DataFrame:
+def labelled_examples(
+    spark: SparkSession, size: int = 4000, seed: int = 0, sentences: Sequence[str] = SENTENCES
+) -> DataFrame:
     """`size` made-up lines as `text`, each with the `spans` of its personal data."""
     chance = random.Random(seed)
-    texts, spans = zip(*(_example(chance) for _ in range(size)))
+    texts, spans = zip(*(_example(chance.choice(sentences), chance) for _ in range(size)))
     fields = pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()})
     table = pa.table({"text": texts, "spans": pa.array(spans, pa.list_(fields))})
     return spark.createDataFrame(table)
 
 
-def _example(chance: random.Random) -> tuple[str, list[Span]]:
+def _example(sentence: str, chance: random.Random) -> tuple[str, list[Span]]:
     before, after = (["{word}"] * chance.randrange(4) for _ in range(2))
-    sentence = " ".join([*before, chance.choice(SENTENCES), *after]) + chance.choice(["", "."])
+    sentence = " ".join([*before, sentence, *after]) + chance.choice(["", "."])
     text, spans = "", []
     for literal, slot, _, _ in string.Formatter().parse(sentence):
-        text += literal
+        text += _with_cues(literal, chance)
         if slot:
-            value = _fill(chance.choice((PERSONAL | HARMLESS)[slot]), chance)
+            value = _with_cues(_fill(chance.choice((PERSONAL | HARMLESS)[slot]), chance), chance)
             if slot in PERSONAL:
                 spans.append((LABELLED_AS.get(slot, slot), len(text), len(text) + len(value)))
             text += value
     return text, spans
 
 
+def _with_cues(text: str, chance: random.Random) -> str:
+    """Each <class> as one of its words, in the letter case in which the class is named."""
+
+    def draw(named: re.Match) -> str:
+        word = chance.choice(CUE_CLASSES[named[1].lower()].split())
+        return word.upper() if named[1].isupper() else word.title() if named[1].istitle() else word
+
+    return re.sub(r"<(\w+)>", draw, text)
+
+
 def _fill(form: str, chance: random.Random) -> str:
     def draw(symbol: re.Match) -> str:
         if symbol[0] == LETTERS:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import string
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -37,8 +37,8 @@ class Tokens:
     text_starts: np.ndarray
 
 
-def tokenize(texts: Sequence[str], cues: Sequence[str]) -> Tokens:
-    """The tokens of all texts. Only the lower-case words in `cues` are known by their spelling."""
+def tokenize(texts: Sequence[str], cues: Mapping[str, str]) -> Tokens:
+    """The tokens of all texts. `cues` names a class for the few lower-case words that have one."""
     text = _to_ascii("\n".join(["", *texts, ""]))
     characters = np.frombuffer(text.lower(), np.uint8)
     classes = np.frombuffer(text.translate(_SHAPES).replace(b". ", b"  "), np.uint8)
@@ -49,7 +49,7 @@ def tokenize(texts: Sequence[str], cues: Sequence[str]) -> Tokens:
     runs = np.add.reduceat(run_starts, starts, dtype=np.int32)
     shapes = arrays.binary_array(classes[run_starts], arrays.offsets_of(runs)).dictionary_encode()
     words = arrays.binary_array(characters[inside], arrays.offsets_of(stops - starts))
-    cue = pc.index_in(words, pa.array(cues, pa.binary())).fill_null(len(cues))
+    cue = pc.index_in(words, pa.array(list(cues), pa.binary())).fill_null(len(cues))
     digits = np.add.reduceat(classes == ord("9"), starts, dtype=np.int32)
 
     traits = (
@@ -62,7 +62,7 @@ def tokenize(texts: Sequence[str], cues: Sequence[str]) -> Tokens:
     counts = LONGEST_COUNTED + 1
     sizes = (len(shapes.dictionary) + 1, len(cues) + 1, counts, counts, 128)
     distinct, types = arrays.dense_ranks(np.ravel_multi_index(traits, sizes))
-    shape_names, cue_names = shapes.dictionary.cast(pa.string()).to_pylist(), [*cues, ""]
+    shape_names, cue_names = shapes.dictionary.cast(pa.string()).to_pylist(), [*cues.values(), ""]
     type_traits = np.column_stack(np.unravel_index(distinct, sizes)).tolist()
     features = [_features(shape_names[s], cue_names[c], *rest) for s, c, *rest in type_traits]
 
@@ -81,6 +81,7 @@ def _features(shape: str, cue: str, length: int, digits: int, follower: int) ->
         f"length={symbols}/{min(length // 4, 4)}",
         f"digits={brief}/{digits}",
         f"cue={cue}",
+        f"cue+case={cue}/{shape[0]}",
         f"follower={chr(follower)}",
         f"cue+follower={cue}{chr(follower)}",
     )

@@ -3,6 +3,7 @@
 import hashlib
 import itertools
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -12,9 +13,10 @@ from pyspark.sql import functions as F
 
 from tallyworks.llm import crf, queries
 from tallyworks.llm.pii import find_personal_data, fit_tagger, mask_personal_data
-from tallyworks.llm.pii_examples import SPANS, labelled_examples
+from tallyworks.llm.pii_examples import SENTENCES, SPANS, labelled_examples
 from tallyworks.llm.pii_patterns import pattern_spans
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose, sample_rows
+from tests.llm.written_lines import written_lines
 from tests.support import rows_of
 
 
@@ -119,6 +121,33 @@ def test_held_out_accuracy_of_the_tagger(spark, tagger):
     assert len(truth & found) >= 0.97 * max(len(truth), len(found))
 
 
+def precision_and_recall(tagger, examples):
+    """Both for each kind, where a span counts only with its exact ends."""
+    texts, spans = zip(*examples)
+    truth, found = (
+        {(at, *span) for at, each in enumerate(lists) for span in each}
+        for lists in (spans, tagger.spans(texts))
+    )
+    right, given, wanted = (Counter(span[1] for span in s) for s in (truth & found, found, truth))
+    return {k: (right[k] / max(given[k], 1), right[k] / wanted[k]) for k in wanted}
+
+
+def test_lines_written_by_hand(tagger):
+    measured = precision_and_recall(tagger, written_lines())
+    assert len(measured) == 5 and min(map(min, measured.values())) >= 0.7, measured
+
+
+def test_sentences_that_training_left_out_whole(spark):
+    left_out = ["<Dial>: {dialled}", "is {phone}", "<Title> {name},", "<deed> by {full_name}"]
+    left_out += ["at {address}", "is {national_id}", "<lock>: {spoken}", "<LOCK>={password}"]
+    left_out += ["by {heading}", "the <lock> {word}", "{heading} {number}"]
+    rest = [each for each in SENTENCES if each not in left_out]
+    assert set(left_out) < set(SENTENCES)
+    tagger = fit_tagger(labelled_examples(spark, sentences=rest))
+    measured = precision_and_recall(tagger, labelled_examples(spark, 1000, 1, left_out).collect())
+    assert len(measured) == 5 and min(map(min, measured.values())) >= 0.8, measured
+
+
 def test_masking(spark, tagger):
     long = prose(1, 20_000) + " " + "a" * 200_000 + " " + "7" * 200_000
     masked = {
@@ -140,6 +169,8 @@ def test_repeated_rows_clashing_columns_and_nothing_to_learn(spark):
     for examples in (labelled, labelled.limit(0)):
         found = find_personal_data(docs.union(docs), fit_tagger(examples))
         assert rows_of(found, "spans") == [([("email", 10, 21)],)] * 2
+    masked = mask_personal_data(docs.union(docs), fit_tagger(labelled))
+    assert rows_of(masked) == [(0, "Mr. Quill [EMAIL]", 1)] * 2
     assert mask_personal_data(docs.limit(0), fit_tagger(labelled)).collect() == []
 
 
