@@ -84,7 +84,7 @@ def identify_language(
     there is no dictionary.
 
     Every row is judged on its own, so repeated rows stay repeated. Other columns pass through
-    unless they have one of the new names.
+    unless they have one of the new names. An empty table gives no rows.
     """
     names = sorted(dictionaries)
     contents = [dictionaries[name] for name in names]
@@ -111,7 +111,12 @@ def identify_language(
 def drop_unidentified(
     docs: DataFrame, dictionaries: Mapping[str, bytes], *, text_col: str = "text", **options
 ) -> DataFrame:
-    """The rows of `docs`, unchanged, that `identify_language` doesn't reject."""
+    """The rows of `docs`, unchanged, that `identify_language` doesn't reject.
+
+    Without a dictionary there is nothing to reject a text by, and every one with a letter stays.
+    """
+    if not dictionaries:
+        return docs.where(F.col(text_col).rlike(r"\p{L}"))
     return rows_without(
         docs, text_col, "rejected", lambda rows: identify_language(rows, dictionaries, **options)
     )

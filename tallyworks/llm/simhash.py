@@ -45,7 +45,7 @@ def near_duplicate_groups(
 
     Null, empty and blank texts have the fingerprint 0, which is linked like any other. Repeated
     rows stay repeated. A row without an id links others, and `component_id` is null only if the
-    whole group lacks ids. No other column is read.
+    whole group lacks ids. An empty table gives no rows, and no other column is read.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     rows = materialize(_fingerprints(texts, shingle_words), "fingerprints")
@@ -69,12 +69,19 @@ def drop_near_duplicates(
     """The document with the smallest id of each of the `near_duplicate_groups`, unchanged.
 
     Of several rows with that id one stays. Rows without an id can't be told apart, and all stay.
+    Who goes is settled on the fingerprints, so the texts only meet the list of those ids.
     """
     groups = near_duplicate_groups(docs, id_col=id_col, text_col=text_col, **options)
-    keepers = groups.where(F.col(id_col) == F.col("component_id")).select("component_id").toDF("id")
+    ids = groups.groupBy(F.col(id_col).alias("id")).agg(
+        F.bool_or(F.col(id_col) == F.col("component_id")).alias("stays"), F.count("*").alias("rows")
+    )
+    listed = materialize(ids.where("id IS NOT NULL AND (NOT stays OR rows > 1)"), "listed")
     nested = docs.select(F.col(id_col).alias("id"), F.struct("*").alias("row"))
-    once = first_per_group(nested.where("id IS NOT NULL"), ["id"], [F.col("row")[text_col]])
-    return once.join(keepers, "id", "semi").union(nested.where("id IS NULL")).select("row.*")
+    kept, repeated = nested.join(listed, "id", "anti"), listed.where("stays")
+    if not repeated.isEmpty():
+        rivals = nested.join(repeated, "id", "semi")
+        kept = kept.union(first_per_group(rivals, ["id"], [F.col("row")[text_col]]))
+    return kept.select("row.*")
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:

@@ -2,12 +2,15 @@
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tallyworks.llm.piece_vocabulary import load_vocabulary
 from tallyworks.llm.pieces import decode
 from tallyworks.sources.workspace import materialize
-from tests.llm.support import by_id, sample_rows
+from tests.llm.support import DOCUMENTS, by_id, documents, plan_of, prose, sample_rows
+from tests.support import assert_same_rows, rows_of
 
 
 def test_each_stage_takes_effect_and_leaves_the_rest_alone(spark, sample_dir):
@@ -42,6 +45,45 @@ def test_each_stage_takes_effect_and_leaves_the_rest_alone(spark, sample_dir):
     assert by_id(decode(docs.drop("text"), load_vocabulary()), "text") == texts
 
 
+# Which of the made-up rows below each stage keeps, when it gets them all.
+KEPT = {
+    "language_id": [3, 4, 4, 5, 6, None],
+    "simhash_near_dedup": [1, 3, 4, 6, None],
+    "decontamination": [1, 2, 3, 4, 4, 5, 6, None],
+    "pii": [1, 2, 3, 4, 4, 5, 6, None],
+    "sentencepiece": [1, 2, 3, 4, 4, 5, 6, None],
+}
+
+
+@pytest.mark.concurrent
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
+def test_nulls_long_texts_repeats_ties_and_clashing_columns(spark, sample_dir, name, stage):
+    texts = [(1, None), (2, ""), (3, prose(1, 90_000)), *((doc, prose(2, 80)) for doc in (4, 4, 5))]
+    rows = [(*each, "aa", None, None) for each in [*texts, (6, prose(3, 80)), (None, prose(4, 80))]]
+    clashing = ["id", "row", "stays", "score", "rejected", "contaminated", "spans", "token_ids"]
+    docs = spark.createDataFrame(rows, f"{DOCUMENTS}, lang string, source string, n_chars long")
+    docs = docs.coalesce(2).withColumns(dict.fromkeys(clashing, F.lit("mine")))
+    result = materialize(stage(spark, docs, sample_dir), name)
+    assert result.columns[: len(docs.columns)] == docs.columns
+    given = {row[0]: (*row[:4], *["mine"] * 7) for row in rows}
+    kept = rows_of(result, *docs.columns[:4], *clashing[:-1])
+    assert_same_rows(kept, [given[doc] for doc in KEPT[name]])
+
+
+def test_an_unlabelled_corpus_keeps_every_text_with_a_letter(spark, sample_dir):
+    docs = documents(spark, ["kalomi neru", "漢字", "12 ...", None])
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.keep_clear_languages(spark, unlabelled, sample_dir)
+    assert by_id(kept, "text") == {0: "kalomi neru", 1: "漢字"}
+
+
+def test_no_window_runs_over_the_texts(spark, sample_dir):
+    docs = documents(spark, ["one text", "one text", "another"])
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, sample_dir)
+    assert by_id(kept, "text").keys() == {0, 2}
+    assert "Window" not in plan_of(kept) and "hashpartitioning" not in plan_of(kept)
+
+
 def test_a_run_over_empty_tables(spark, sample_dir, tmp_path):
     for table in ("documents.parquet", "benchmark.parquet"):
         pq.write_table(pq.read_table(f"{sample_dir}/{table}").slice(0, 0), tmp_path / table)

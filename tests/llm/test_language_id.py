@@ -1,11 +1,12 @@
 """Language identification on unseen texts."""
 
+import re
 import zlib
 
 import pytest
 from pyspark.sql import functions as F
 
-from tallyworks.llm import queries
+from tallyworks.llm import language_id, queries
 from tallyworks.llm.language_id import drop_unidentified, fit_dictionaries, identify_language
 from tests.llm.support import ODD_TEXTS, by_id, documents, plan_of, prose, sample_rows
 from tests.support import rows_of
@@ -30,6 +31,23 @@ def test_held_out_accuracy_on_the_sample(spark, sample_dir):
     assert sum(row.rejected for row in rows) <= 0.01 * len(rows)
 
 
+def test_a_plain_loop_gives_the_same_languages_and_scores(spark, sample_dir):
+    docs = queries.read_table(spark, sample_dir, "documents")
+    learned = fit_dictionaries(docs.where("crc32(string(doc_id)) % 4 <> 2"))
+    compressors = {lang: language_id._compressor(content) for lang, content in learned.items()}
+    found = by_id(queries.document_languages(spark, sample_dir), "lang_pred", "score")
+    for row in sample_rows(sample_dir, "documents"):
+        words = re.sub(rb"[\s!-@\[-`{-~]+", b" ", f" {row['text']} ".lower().encode())
+        sizes = dict.fromkeys(learned, 0)
+        for at in range(0, len(words), 2048):
+            for lang, compressor in compressors.items():
+                sizes[lang] += len(compressor.compress(words[at : at + 2048] + bytes(64)))
+        best, second = sorted(sizes, key=lambda lang: (sizes[lang], lang))[:2]
+        has_letter = any(map(str.isalpha, row["text"]))
+        expected = (best, 1 - sizes[best] / sizes[second]) if has_letter else ("und", 0)
+        assert found[row["doc_id"]] == expected
+
+
 def test_the_whole_text_counts_and_unclear_texts_are_rejected(spark, dictionaries):
     assert sorted(dictionaries) == ["aa", "bb"]
     late_majority = prose(99, 3000, SYLLABLES["aa"]) + " " + prose(99, 30_000, SYLLABLES["bb"])

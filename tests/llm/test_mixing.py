@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyworks.llm import queries
 from tallyworks.llm.mixing import mix_sources, plan_mix
 from tests.llm.support import ODD_TEXTS, sample_rows
-from tests.support import rows_of
+from tests.support import AS_IF_LARGE, finished_tasks, rows_of, settings
 
 SCHEMA = "doc_id long, source string, text string"
 
@@ -109,6 +109,17 @@ def test_the_mixed_corpus_keeps_its_columns_and_is_the_same_however_it_is_stored
     }
 
 
+def test_a_third_of_the_rows_in_one_class_are_spread(spark, event_log_dir):
+    columns = ["id", "IF(id % 3 = 0, -1, id % 7)", "repeat('w ', IF(id % 3 = 0, 5, int(id % 11)))"]
+    docs = spark.range(0, 6000, 1, 4).selectExpr(*columns).toDF("doc_id", "source", "text")
+    with settings(spark, AS_IF_LARGE), finished_tasks(spark, event_log_dir) as tasks:
+        assert len(plan_mix(docs, [1]).toArrow()) == 6000
+    stages = defaultdict(list)
+    for stage, metrics in tasks:
+        stages[stage].append(metrics["Shuffle Read Metrics"]["Total Records Read"])
+    assert max(max(reads) / sum(reads) for reads in stages.values() if sum(reads) >= 6000) < 0.25
+
+
 def test_an_empty_table_and_senseless_options(spark):
     docs = spark.createDataFrame([], SCHEMA).coalesce(1)
     assert plan_mix(docs, [1]).collect() == []

@@ -27,7 +27,6 @@ JOBS = {
     "url_verdicts": ({"block": ["test/"]}, ROWS),
     "formatted_conversations": ({"max_turns": 60}, 2 * ROWS // 3 + math.ceil(ROWS / 3 / 60)),
     "document_manifest": ({}, ROWS),
-    "source_mix": ({}, ROWS),
 }
 
 
