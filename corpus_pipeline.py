@@ -1,7 +1,8 @@
 """From raw documents to token ids that are ready for training, in five stages.
 
 Each stage is a function of a session, the documents that the stage before it kept, and the input
-folder. All but the last return the columns that they were given.
+folder. All but the last return the columns that they were given, whatever these are named. Every
+stage reads whole texts, so a task's memory grows with the longest one, and gives no rows for none.
 """
 
 from __future__ import annotations
@@ -21,28 +22,48 @@ from tallyworks.sources.workspace import materialize, release
 
 
 def keep_clear_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the labelled documents, and drop those that fit none clearly."""
+    """Learn the languages from the labelled documents, and drop those that fit none clearly.
+
+    Texts that are null or have no letter go, and so do those on which two languages tie. If no
+    document is labelled, all others stay. Repeated rows are judged alike. A corpus with more than
+    400 different labels is refused.
+    """
     return drop_unidentified(docs, fit_dictionaries(docs))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group whose fingerprints are linked."""
+    """Keep the document with the smallest id of each group whose fingerprints are linked.
+
+    Null, empty and blank texts are one group. Of rows that share an id one stays, and rows without
+    an id all stay.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that quote an item of the benchmark."""
+    """Drop the documents that quote an item of the benchmark.
+
+    Null and empty texts stay, and repeated rows are judged alike. An item of one or two words
+    drops nothing.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by placeholders, and count the characters anew."""
+    """Replace personal data by placeholders, and count the characters anew.
+
+    Every row stays, also a repeated one. A null text stays null, and so does its count.
+    """
     masked = mask_personal_data(docs, fit_tagger(labelled_examples(spark)))
     return masked.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def encode_as_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each document's token ids, checked by decoding them."""
+    """Add each document's token ids, checked by decoding them.
+
+    Every row stays, also a repeated one. An empty text has no ids and a null text null ones.
+    `token_ids`, `n_tokens` and `round_trip` replace any columns of these names.
+    """
     return pieces.encode(docs, load_vocabulary())
 
 
