@@ -20,15 +20,16 @@ def latest_revisions(revisions: DataFrame) -> DataFrame:
     return first_per_group(revisions, DAY, [F.desc("revised_at"), F.desc("revision_id")])
 
 
-def with_revisions(stored: DataFrame, revisions: DataFrame) -> DataFrame:
-    """Let each day's latest revision replace its `stored` rows, unless a later one already has.
+def winning_revisions(stored: DataFrame, revisions: DataFrame) -> DataFrame:
+    """The `revisions` that are to replace their day's `stored` rows, as no later one already has.
 
     Stored rows remember their revision, and a retracted day stays behind as a marker. So revisions
     can come in any order or twice, and an older one neither overrides a newer nor revives a day.
     """
-    winners = latest_revisions(stored.where("revision_id IS NOT NULL").unionByName(revisions))
-    originals = _originals(stored, winners.select(*DAY, F.lit(True).alias("is_revised")))
-    return originals.where("is_revised IS NULL").select(stored.columns).unionByName(winners)
+    recency = F.struct("revised_at", "revision_id")
+    applied = stored.where("revision_id IS NOT NULL").select(*DAY, recency.alias("applied"))
+    rivals = latest_revisions(revisions).join(applied, DAY, "left")
+    return rivals.where(F.isnull("applied") | (recency > F.col("applied"))).select(stored.columns)
 
 
 def with_versions(stored: DataFrame, revisions: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import calendar
+from collections.abc import Iterable
 from datetime import date, datetime
 
 from pyspark.sql import Column
@@ -33,6 +34,16 @@ def month_start(index: Column) -> Column:
     return F.add_months(day_literal(EPOCH), index.cast("int"))
 
 
+def in_months(moment: str, months: Iterable[int]) -> Column:
+    """Whether a time has one of some `month_index`es, as ranges that Parquet can skip rows by."""
+    chosen, is_within = set(months), F.lit(False)
+    edges = sorted(chosen ^ {month + 1 for month in chosen})
+    bounds = [month_start(F.lit(month)).cast("timestamp_ntz") for month in edges]
+    for start, stop in zip(bounds[::2], bounds[1::2]):
+        is_within |= (F.col(moment) >= start) & (F.col(moment) < stop)
+    return is_within
+
+
 def day_literal(day: date) -> Column:
     """A date parameter as a column, passed as text so that no time zone can shift it."""
     return F.lit(day.isoformat()).cast("date")

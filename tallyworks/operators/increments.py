@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Beyond this many scattered keys hardly a row group is without one, so listing them gains nothing.
-MAX_LISTED_KEYS = 1000
+MAX_LISTED_KEYS = 2000
 
 
 def with_keys_of(stored: DataFrame, column: str, batch: DataFrame) -> DataFrame:
@@ -17,10 +17,11 @@ def with_keys_of(stored: DataFrame, column: str, batch: DataFrame) -> DataFrame:
     A few values are fetched at once and listed in a filter, so that the scan skips by statistics
     and Bloom filters. More are left to a semi join.
     """
-    keys = batch.select(column).dropna().distinct()
-    listed = [f"{key}L" for (key,) in keys.take(MAX_LISTED_KEYS + 1)]
-    if len(listed) > MAX_LISTED_KEYS:
-        return stored.join(keys, column, "semi").select(stored.columns)
+    keys = batch.select(column).dropna()
+    first = keys.take(MAX_LISTED_KEYS + 1)
+    if len(first) > MAX_LISTED_KEYS:
+        return stored.join(keys.distinct(), column, "semi").select(stored.columns)
+    listed = sorted({f"{key}L" for (key,) in first})
     return stored.where(f"{column} IN ({', '.join(listed)})" if listed else "false")
 
 

@@ -7,12 +7,15 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyworks.epidemic.places import DAY
 from tallyworks.epidemic.quality import check_case_reports, with_typed_counters
-from tallyworks.epidemic.revisions import with_revisions, with_versions
+from tallyworks.epidemic.revisions import winning_revisions, with_versions
+from tallyworks.operators.increments import within_range_of
 from tallyworks.plans.runs import replace_tables
 from tallyworks.sources.inputs import read_input, read_inputs, stream_input
+from tallyworks.sources.layout import Layout
 from tallyworks.sources.schemas import SCHEMAS
-from tallyworks.sources.tables import Progress, by_month
+from tallyworks.sources.tables import Progress, Table, by_month
 from tallyworks.sources.workspace import cached, work_folder
 from tallyworks.streaming.runner import FILES_PER_BATCH, StreamJob
 
@@ -42,12 +45,18 @@ def merge_case_revisions(
     """Apply the publisher's corrections, additions and retractions to a stored case table.
 
     The first run copies `daily_cases` into the table. Every run then applies the files of revisions
-    that it hasn't consumed yet, in `batches` ranges of `revision_id`, to the months that they
-    touch.
+    that it hasn't consumed yet, in `batches` ranges of `revision_id`. Revisions are scattered over
+    all months, so the table is patched with just the days that they win.
     """
     job = StreamJob(spark, output_dir, "revised_cases")
-    revised = _follow_revisions(job, data_dir, batches, with_revisions)
-    return revised.where("retracted IS NOT TRUE").drop(*REVISION_COLUMNS)
+    table = job.table(layout=Layout(sort_by=["date"]))
+
+    def apply(batch: DataFrame, progress: Progress) -> None:
+        stored = within_range_of(table.read(), "date", batch)
+        table.patch(winning_revisions(stored, batch), DAY, progress)
+
+    _follow_revisions(job, table, data_dir, batches, apply)
+    return table.read().where("retracted IS NOT TRUE").drop(*REVISION_COLUMNS)
 
 
 def case_version_history(
@@ -56,13 +65,18 @@ def case_version_history(
     """Keep every version of each case report, with the time from and to which it was valid.
 
     A row of `daily_cases` is valid from the beginning, and a current version has no end. Revisions
-    are taken in as by `merge_case_revisions`, in any order.
+    are taken in as by `merge_case_revisions`, in any order, and rewrite the months that they touch.
     """
     job = StreamJob(spark, output_dir, "case_versions")
-    versions = _follow_revisions(
-        job, data_dir, batches, with_versions, valid_to=F.col("revised_at")
-    )
-    return versions.where("retracted IS NOT TRUE").select(
+    table = job.table(partitioning=by_month("date"))
+
+    def apply(batch: DataFrame, progress: Progress) -> None:
+        months = table.parts_of(batch)
+        table.replace(with_versions(table.read(months), batch), progress, months)
+
+    _follow_revisions(job, table, data_dir, batches, apply, valid_to=F.col("revised_at"))
+    versions = table.read().where("retracted IS NOT TRUE")
+    return versions.select(
         *SCHEMAS["daily_cases"].names,
         "revision_id",
         F.col("revised_at").alias("valid_from"),
@@ -72,22 +86,16 @@ def case_version_history(
 
 def _follow_revisions(
     job: StreamJob,
+    table: Table,
     data_dir: str,
     batches: int,
-    revise: Callable[[DataFrame, DataFrame], DataFrame],
+    apply: Callable[[DataFrame, Progress], None],
     **more_columns: Column,
-) -> DataFrame:
-    """The job's table of cases, after `revise` has combined it with all new revisions."""
+) -> None:
+    """Start the table as a copy of the cases, and `apply` all new revisions to it."""
     cases, revisions = read_inputs(job.spark, data_dir, "daily_cases", "case_revisions")
-    table = job.table(partitioning=by_month("date"))
     if not table.exists:
         originals = cases.unionByName(revisions.limit(0), allowMissingColumns=True)
         table.replace(originals.withColumns(more_columns))
-
-    def apply(batch: DataFrame, progress: Progress) -> None:
-        months = table.parts_of(batch)
-        table.replace(revise(table.read(months), batch), progress, months)
-
     arrivals = stream_input(job.spark, data_dir, "case_revisions", FILES_PER_BATCH)
     job.run_in_steps(arrivals, [table], "revision_id", batches, apply)
-    return table.read()

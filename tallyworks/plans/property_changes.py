@@ -125,7 +125,7 @@ def replay_changes(sales: DataFrame, changes: DataFrame) -> DataFrame:
 
 def _merged_sales(job: StreamJob, name: str, data_dir: str, by_kin: bool = True) -> Table:
     """The job's sales, to be looked up by id and `by_kin`. They start as `property_sales`."""
-    merged = job.table(name, layout=SALES_LAYOUT if by_kin else Layout(sort_by=SALE))
+    merged = job.table(name, layout=SALES_LAYOUT if by_kin else Layout(SALE, bloom=SALE))
     if not merged.exists:
         sales = read_input(job.spark, data_dir, "property_sales")
         sales = sales.withColumn("line_id", F.lit(None).cast("bigint"))

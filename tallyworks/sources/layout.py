@@ -12,8 +12,8 @@ from tallyworks.operators.ordering import sort_report
 # Far below Parquet's defaults, since a reader can only skip whole row groups and whole pages.
 ROW_GROUP_BYTES = 8 << 20
 PAGE_ROWS = 1024
-# A Bloom filter takes the least that will do of this many sizes, from 1 MiB down by halves.
-BLOOM_SIZES = 11
+# A Bloom filter takes the least that will do of these sizes: 1 MiB, halved down to a disk block.
+BLOOM_SIZES = 9
 
 
 @dataclass(frozen=True)
@@ -36,13 +36,11 @@ class Layout:
             return sort_report(rows, *self.sort_by)
         return rows.sortWithinPartitions(*self.sort_by)
 
-    def options(self) -> dict[str, int | str]:
+    def options(self) -> dict[str, int | bool]:
         """The options for Spark's Parquet writer."""
         options = {
             "parquet.block.size": ROW_GROUP_BYTES,
             "parquet.page.row.count.limit": PAGE_ROWS,
-            # Its delta encodings store sorted values in a few bits each.
-            "parquet.writer.version": "v2",
             "parquet.bloom.filter.adaptive.enabled": True,
         }
         for column in self.bloom:

@@ -30,11 +30,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyworks.operators.groups import join_null_safe
 from tallyworks.operators.versions import DELETED, VERSION, first_to_merge, unsuperseded
 from tallyworks.sources.files import Folder
 from tallyworks.sources.layout import Layout
-from tallyworks.sources.workspace import cached
 
 PART = "_part"
 
@@ -52,11 +50,6 @@ def by_month(column: str) -> str:
     return f"(year({column}) - 1970) * 12 + month({column}) - 1"
 
 
-def by_range(column: str, width: int = 8192, parts: int = 1024) -> str:
-    """Partition by ranges of an id, which wrap around so that sparse ids make no more folders."""
-    return f"pmod({column} div {width}, {parts})"
-
-
 @dataclass(frozen=True)
 class _Commit:
     number: int = 0
@@ -148,25 +141,12 @@ class Table:
             self.replace(self.read(crowded), self.progress, crowded)
         self._commit(rows, self._write(self._checked(rows)), [], progress)
 
-    def upsert(self, rows: DataFrame, key: Sequence[str], progress: Progress | None = None) -> None:
-        """Let each row take the place of the stored one with its key, which must be unique.
-
-        The key must decide the partition.
-        """
-        if not self.exists:
-            self.replace(rows, progress)
-            return
-        with cached(rows):
-            parts = self.parts_of(rows)
-            untouched = join_null_safe(self.read(parts), rows.select(*key), key, "anti")
-            self.replace(untouched.unionByName(rows), progress, parts)
-
     def patch(self, rows: DataFrame, key: Sequence[str], progress: Progress | None = None) -> None:
-        """Like `upsert`, but only these rows are written, and readers skip what they supersede.
+        """Let these rows take the place of the stored ones with their key, which must not be null.
 
-        The key must not be null. A row that is true in a column `DELETED` removes its key. Earlier
-        patches are merged once the newer ones outweigh them, so over time the rows written follow
-        the changes and not the size of the table.
+        Only they are written, and readers skip what they supersede. A row that is true in a column
+        `DELETED` removes its key. Earlier patches are merged once the newer ones outweigh them, so
+        over time the rows written follow the changes and not the size of the table.
         """
         if self._state.partitioning or self._state.key not in ([], list(key)):
             raise ValueError(f"{self.path} has partitions, or another key than {list(key)}")

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from tallyworks.epidemic.deltas import COUNT_TYPE, country_readings
 from tallyworks.epidemic.places import DAY, by_date, greatest_per_day
 from tallyworks.epidemic.trends import weekly_continent_totals
-from tallyworks.functions.dates import month_index
+from tallyworks.functions.dates import in_months, month_index
 from tallyworks.sources.inputs import stream_input
-from tallyworks.sources.tables import Table, by_month
+from tallyworks.sources.layout import Layout
+from tallyworks.sources.tables import Table
 from tallyworks.sources.workspace import cached
 from tallyworks.streaming.runner import FILES_PER_BATCH, Batch, StreamJob
 
@@ -37,10 +38,11 @@ def stream_vaccination_deltas(
 
     A late reading takes its place by date and corrects the change on the next date too. A small
     table notes in which months each country has readings, so a batch reads only its own months and
-    the nearest such ones on either side.
+    the nearest such ones on either side, and it writes only the days that change.
     """
     job = StreamJob(spark, output_dir, "vaccination_deltas")
-    calendar, days = job.table("months_with_readings"), job.table("first_doses", by_month("date"))
+    calendar = job.table("months_with_readings")
+    days = job.table("first_doses", layout=Layout(sort_by=["date"]))
 
     def apply(batch: Batch) -> None:
         months = batch.rows.groupBy("location").agg(
@@ -52,7 +54,7 @@ def stream_vaccination_deltas(
             days.replace(_changed_days(batch.rows), batch.progress)
         elif batch.is_new_to(days):
             with cached(_surroundings(months, calendar.read())) as needed:
-                days.upsert(_changes_within(needed, batch.rows, days), DAY, batch.progress)
+                days.patch(_changes_within(needed, batch.rows, days), DAY, batch.progress)
 
     vaccinations = stream_input(spark, data_dir, "daily_vaccinations", files_per_batch)
     readings = country_readings(vaccinations, "people_vaccinated").select(
@@ -87,7 +89,8 @@ def _changes_within(needed: DataFrame, readings: DataFrame, days: Table) -> Data
         dated = rows.withColumn("month", month_index("date"))
         return dated.join(months, ["location", "month"], "semi").drop("month")
 
-    stored = days.read({month for (month,) in needed.select("month").distinct().collect()})
+    months = [month for (month,) in needed.select("month").distinct().collect()]
+    stored = days.read().where(in_months("date", months))
     changed = _changed_days(readings.unionByName(within(stored, needed)))
     return within(changed, needed.where("may_change"))
 

@@ -12,7 +12,7 @@ from tallyworks.installments.payments import dated_amounts
 from tallyworks.operators.groups import join_null_safe
 from tallyworks.operators.increments import add_totals, within_range_of
 from tallyworks.sources.inputs import stream_input
-from tallyworks.sources.tables import by_month
+from tallyworks.sources.layout import Layout
 from tallyworks.streaming.runner import FILES_PER_BATCH, Batch, StreamJob
 
 MERCHANT_DAY = ["merchant_id", "date_payment"]
@@ -68,22 +68,27 @@ def stream_daily_collections(
     that stretch of the table is searched, however late the copy comes.
     """
     job = StreamJob(spark, output_dir, "daily_collections")
-    counted = job.table("counted_payments", by_month("booked_at"))
-    totals = job.table("totals", by_month("date_payment"))
+    counted = job.table("counted_payments", layout=Layout(sort_by=["booked_at"]))
+    totals = job.table("totals", layout=Layout(sort_by=["date_payment"]))
 
     def apply(batch: Batch) -> None:
         if batch.is_new_to(counted):
             fresh = batch.rows.distinct()
             if counted.exists:
-                same_months = counted.read(counted.parts_of(batch.rows))
-                earlier = within_range_of(same_months, "booked_at", batch.rows)
+                earlier = within_range_of(counted.read(), "booked_at", batch.rows)
                 fresh = join_null_safe(fresh, earlier, fresh.columns, "anti")
             counted.append(fresh, batch.progress)
         if batch.is_new_to(totals):
             new = _as_totals(counted.last_written())
-            months = totals.parts_of(new)
-            added = add_totals(new, totals.read_or_empty(new, months), MERCHANT_DAY)
-            totals.replace(added, batch.progress, months)
+            stored = new.limit(0)
+            if totals.exists:
+                same_days = within_range_of(totals.read(), "date_payment", new)
+                touched = new.select(*MERCHANT_DAY).distinct()
+                stored = join_null_safe(same_days, touched, MERCHANT_DAY, "semi")
+            added = add_totals(new, stored, MERCHANT_DAY)
+            # A key must not be null, and a struct with a null merchant isn't.
+            keyed = added.withColumn("_key", F.struct(*MERCHANT_DAY))
+            totals.patch(keyed, ["_key"], batch.progress)
 
     job.run(dated_amounts(stream_input(spark, data_dir, "payments", files_per_batch)), apply)
     return totals.read()

@@ -8,12 +8,13 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from tallyworks.operators.groups import join_null_safe
 from tallyworks.plans.epidemic_reports import epidemic_reports_run
 from tallyworks.plans.installment_reports import installment_reports_run
 from tallyworks.sources import tables
 from tallyworks.sources.files import Folder
 from tallyworks.sources.inputs import SchemaError, read_input
-from tallyworks.sources.tables import Table, by_range
+from tallyworks.sources.tables import Table
 from tallyworks.sources.workspace import materialize, release, shared_folder
 from tests.support import arrow_table, assert_same_rows, rows_of, stopping_at_commit, write_inputs
 
@@ -48,12 +49,14 @@ def test_a_run_checks_every_file_before_it_writes(spark, tmp_path, job, name, co
     assert not (tmp_path / "out").exists()
 
 
-def test_upserts_rewrite_only_the_partitions_that_they_touch(spark, tmp_path):
+def test_batches_rewrite_only_the_partitions_that_they_touch(spark, tmp_path):
     expected = {}
     for number, batch in enumerate([{1: "a", 12: "b", None: "n"}, {12: "c", 23: "d"}, {None: "m"}]):
         changes = spark.createDataFrame(batch.items(), "key int, value string")
-        table = Table(spark, str(tmp_path), "t", by_range("key", width=10))
-        table.upsert(changes, ["key"], {"batch": number})
+        table = Table(spark, str(tmp_path), "t", "key div 10")
+        parts = table.parts_of(changes)
+        kept = join_null_safe(table.read_or_empty(changes, parts), changes, ["key"], "anti")
+        table.replace(kept.union(changes), {"batch": number}, parts)
 
         expected |= batch
         reopened = Table(spark, str(tmp_path), "t")

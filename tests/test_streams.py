@@ -43,16 +43,14 @@ def folders(tmp_path):
 
 
 @pytest.fixture(autouse=True)
-def upserts_hold_each_key_once(monkeypatch):
-    def checked(write):
-        def write_and_check(table, rows, key, progress=None):
-            write(table, rows, key, progress)
-            assert table.last_written().groupBy(key).count().where("count > 1").isEmpty()
+def patches_hold_each_key_once(monkeypatch):
+    patch = Table.patch
 
-        return write_and_check
+    def checked(table, rows, key, progress=None):
+        patch(table, rows, key, progress)
+        assert table.last_written().groupBy(key).count().where("count > 1").isEmpty()
 
-    for name in ("upsert", "patch"):
-        monkeypatch.setattr(Table, name, checked(getattr(Table, name)))
+    monkeypatch.setattr(Table, "patch", checked)
 
 
 @pytest.mark.concurrent
