@@ -80,7 +80,8 @@ class SuffixTreeModel:
         context before it, and `base_score` from none. `n_known` counts the tokens that occurred in
         training. The end of a text is a token, so a null or empty text has one.
 
-        Every row is scored on its own, also if its id is null or repeated. No other column is read.
+        Every row is scored on its own, also if its id is null or repeated. An empty table gives no
+        rows, and no other column is read. A task's memory grows with the longest text.
         """
         texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
         if texts.groupBy("id").count().where("count > 1 OR id IS NULL").isEmpty():

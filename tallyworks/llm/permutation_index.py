@@ -113,7 +113,7 @@ def build_index(
 
     Vectors that are null, zero, or have a null or non-finite component take no part, nor do rows
     without an id. Of rows with one id, the greatest vector counts. Shorter vectors are padded with
-    zeros. No other column is read.
+    zeros. An index of no rows finds nothing. No other column is read.
     """
     rows = materialize(_usable(vectors, id_col, vector_col), "vectors")
     norm = F.aggregate("vector", F.lit(0.0), F.hypot)

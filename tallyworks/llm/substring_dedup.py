@@ -48,7 +48,8 @@ def remove_repeated_substrings(
     `stop`. They may cut through a character, so `kept` is binary.
 
     A null text is empty. Rows with the same id don't remove from each other, and a row without an
-    id neither loses nor removes anything. No other column is read.
+    id neither loses nor removes anything. An empty table gives no rows, and no other column is
+    read. A task's memory grows with the longest text.
     """
     if min_bytes < SHORTEST_MATCH:
         raise ValueError(f"min_bytes must be at least {SHORTEST_MATCH}")

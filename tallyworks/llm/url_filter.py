@@ -89,7 +89,8 @@ def filter_urls(
 
     A URL that is null or has no `://` has an empty host and path, and is allowed. Entries without a
     host and rules that neither allow nor block are ignored; a rule's null path is empty. Repeated
-    pages stay repeated, and repeated entries count once. No other column is read.
+    pages stay repeated, and repeated entries count once. An empty table gives no rows, and no other
+    column is read.
     """
     entries = materialize(_entries(rules, blocked_urls).distinct(), "url-entries")
     urls = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"))
