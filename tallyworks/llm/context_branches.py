@@ -7,88 +7,65 @@ needs nothing of the trunk but each token's probability there.
 from __future__ import annotations
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 
 from tallyworks.llm import arrays
-from tallyworks.llm.context_tree import DISCOUNT
-from tallyworks.llm.parcels import make_records
+from tallyworks.llm.context_tree import interpolate
 
-SUCCESSOR = np.dtype([("context", "u8"), ("word", "u8"), ("count", "i8")])
+# The bits of a token's role.
+TEACHES, IS_SCORED = 1, 2
 
 
-def token_type(max_depth: int) -> np.dtype:
+def token_type(max_depth: int, looked_up: bool) -> np.dtype:
     """A token with its `node` of the trunk, and the keys of its longer contexts as its `path`.
 
-    The trunk's counts fill in its `chance` after that node, and how often its word was `seen`.
+    Once `looked_up` in the trunk's counts, it also has how often its word was `seen`, its `chance`
+    after that node, and that chance with the token itself `left_out`.
     """
-    fields = [("word", "u8"), ("doc", "i8"), ("node", "i8"), ("chance", "f8"), ("seen", "i8")]
-    return np.dtype([*fields, ("path", "u8", (max(max_depth, 1),))])
+    fields = [("word", "u8"), ("row", "i8"), ("node", "i4"), ("role", "i4")]
+    fields += [("path", "u8", (max(max_depth, 1),))]
+    return np.dtype(fields + [("seen", "i8"), ("chance", "f8"), ("left_out", "f8")] * looked_up)
 
 
-def grow_branches(
+def chances_in_branches(
     tokens: np.ndarray, min_count: float, min_divergence: float
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The `SUCCESSOR`s of the retained contexts, and the nodes of the trunk that these end with.
+    """Grow the branches that these tokens are all there are of, and predict each token by them.
 
-    `tokens` are all that follow some branches. Each was left out of its own `chance`.
+    Returns each token's probability after its longest retained context, and the nodes of the trunk
+    that the retained contexts end with.
     """
     # With its only token left out, a context predicts as its parent does: its divergence is 0.
     min_count = max(min_count, 2 if min_divergence > 0 else 1)
-    words, numbers = arrays.dense_ranks(tokens["word"])
-    chances, reach = tokens["chance"].copy(), np.zeros(len(tokens), np.int32)
-    places, levels = np.arange(len(tokens)), []
+    numbers, teaches = arrays.dense_ranks(tokens["word"])[1], tokens["role"] & TEACHES
+    chances, left_out = tokens["chance"].copy(), tokens["left_out"].copy()
+    places, reach, levels = np.arange(len(tokens)), np.zeros(len(tokens), np.int8), []
     for level, keys in enumerate(tokens["path"].T.copy(), 1):
-        places = places[keys[places] != 0]
-        order, keys = arrays.sort_integers(keys[places])
-        starts = np.flatnonzero(arrays.changes(keys))
-        totals = np.diff(starts, append=len(keys))
+        places = places[keys.take(places) != 0]
+        order, keys = arrays.sort_integers(keys.take(places))
+        places, starts = places.take(order), np.flatnonzero(arrays.changes(keys))
+        sizes = np.diff(starts, append=len(keys))
+        totals = np.add.reduceat(teaches.take(places), starts)
         tested = totals >= min_count
-        places = places[order[np.repeat(tested, totals)]]
-        contexts, totals = keys[starts[tested]], totals[tested]
-
-        which = np.repeat(np.arange(len(totals)), totals)
-        order, is_new = arrays.sort_pairs(which, numbers[places])
-        places, starts = places[order], np.flatnonzero(is_new)
-        heads, owners, counts = places[starts], which[starts], np.diff(starts, append=len(places))
-        successors = np.maximum(np.bincount(owners)[owners] - (counts == 1), 1)
-        own = np.maximum(counts - 1 - DISCOUNT, 0) + DISCOUNT * successors * chances[heads]
-        own /= np.maximum(totals[owners] - 1, DISCOUNT)
-        divergences = np.bincount(owners, counts * np.log(own / chances[heads]))
-        reach[places[(divergences >= min_divergence * totals)[which]]] = level
-        chances[places] = np.repeat(own, counts)
-        levels.append((places, which, contexts, owners, heads, counts))
-
-    found = []
-    for level, (places, which, contexts, owners, heads, counts) in enumerate(levels, 1):
-        kept = np.bincount(which[reach[places] >= level], minlength=len(contexts))[owners] > 0
-        columns = contexts[owners[kept]], words[numbers[heads[kept]]], counts[kept]
-        found.append(make_records(SUCCESSOR, *columns))
-    return np.concatenate(found), np.flatnonzero(np.bincount(tokens["node"][reach > 0]))
-
-
-def chances_in_branches(tokens: np.ndarray, successors: np.ndarray) -> np.ndarray:
-    """Each token's probability after its longest context, by what `grow_branches` retained."""
-    starts = np.flatnonzero(arrays.changes(successors["context"]))
-    kinds = np.diff(starts, append=len(successors))
-    totals = np.add.reduceat(successors["count"], starts)
-    words, numbers = arrays.dense_ranks(successors["word"])
-    pairs = (np.repeat(np.arange(len(starts)), kinds) << 32) + numbers
-    pairs, counts = np.append(pairs, np.iinfo(np.int64).max), np.append(successors["count"], 0)
-
-    chances, numbers = tokens["chance"].copy(), _index_in(tokens["word"], words)
-    paths = _index_in(tokens["path"].T.ravel(), successors["context"][starts])
-    for contexts in paths.reshape(tokens["path"].T.shape):
-        places = np.flatnonzero(contexts >= 0)
-        # Searching in ascending order stays in the cache.
-        order, contexts = arrays.sort_integers(contexts[places])
-        places = places[order]
-        wanted = (contexts.astype(np.int64) << 32) + numbers[places]
-        at = np.searchsorted(pairs, wanted)
-        own = np.maximum(counts[at] * (pairs[at] == wanted) - DISCOUNT, 0)
-        chances[places] = (own + DISCOUNT * kinds[contexts] * chances[places]) / totals[contexts]
-    return chances
-
-
-def _index_in(values: np.ndarray, known: np.ndarray) -> np.ndarray:
-    return pc.index_in(pa.array(values), pa.array(known)).fill_null(-1).to_numpy()
+        places, totals = places[np.repeat(tested, sizes)], totals[tested]
+
+        which = np.repeat(np.arange(len(totals)), sizes[tested])
+        order, is_new = arrays.sort_pairs(which, numbers.take(places))
+        places, starts = places.take(order), np.flatnonzero(is_new)
+        heads, owners = places.take(starts), which.take(starts)
+        counts = np.add.reduceat(teaches.take(places), starts)
+        kinds, shorter = np.bincount(owners, counts > 0).take(owners), left_out.take(heads)
+        longer, own = interpolate(counts, kinds, totals.take(owners), chances.take(heads), shorter)
+        ratios = np.divide(own, shorter, out=np.ones(len(own)), where=counts > 0)
+        diverges = np.bincount(owners, counts * np.log(ratios)) >= min_divergence * totals
+        reach[places[diverges.take(which)]] = level
+
+        repeats = np.diff(starts, append=len(places))
+        left_out[places] = np.repeat(own, repeats)
+        chances[places] = longer = np.repeat(longer, repeats)
+        levels.append((places, which, longer))
+
+    chances = tokens["chance"].copy()
+    for level, (places, which, longer) in enumerate(levels, 1):
+        is_retained = np.bincount(which, reach.take(places) >= level).take(which) > 0
+        chances[places[is_retained]] = longer[is_retained]
+    return chances, np.flatnonzero(np.bincount(tokens["node"][reach > 0]))

@@ -7,12 +7,12 @@ two share one is 3%, and those two are then counted together.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
-from itertools import islice
+from dataclasses import dataclass, replace
+from functools import cached_property
+from itertools import count, islice
+from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 
 from tallyworks.llm import arrays
@@ -26,30 +26,40 @@ ROOT = 0
 DISCOUNT = 0.9
 
 
+def hashed_words(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The words of some texts, each text followed by `END`, and the lengths that this gives them.
+
+    Words are runs of anything but ASCII white space, with A to Z in lower case.
+    """
+    hashes = [b"".join(map(xxhash.xxh3_64_digest, [*t.lower().split(), b""])) for t in texts]
+    lengths = np.array([len(each) // 8 for each in hashes], np.int64)
+    return np.frombuffer(b"".join(hashes), "<u8"), lengths
+
+
 @dataclass(frozen=True)
 class Tokens:
-    """The `words` of some texts, each followed by `END`, and the `lengths` that this gives them."""
+    """The tokens at some `places` in a `stream` of `hashed_words`."""
 
-    words: np.ndarray
-    lengths: np.ndarray
+    stream: np.ndarray
+    places: np.ndarray
 
-    @classmethod
-    def of(cls, texts: Sequence[bytes]) -> Tokens:
-        """Words are runs of anything but ASCII white space, with A to Z in lower case."""
-        hashes = [b"".join(map(xxhash.xxh3_64_digest, [*t.lower().split(), b""])) for t in texts]
-        lengths = np.array([len(each) // 8 for each in hashes], np.int64)
-        return cls(np.frombuffer(b"".join(hashes), "<u8"), lengths)
+    def __len__(self) -> int:
+        return len(self.places)
+
+    def words(self, back: int = 0) -> np.ndarray:
+        """The tokens' own words, or those so far back. The last `END` also precedes the stream."""
+        return self.stream.take(self.places - back, mode="wrap")
 
     def earlier_words(self) -> Iterator[np.ndarray]:
         """For all tokens the word before, then the one before that, and so on."""
-        earlier = np.roll(self.words, 1)
-        while True:
+        earlier = self.words(1)
+        for back in count(2):
             yield earlier
-            earlier = np.where(earlier == END, END, np.roll(earlier, 1))
+            earlier = np.where(earlier == END, END, self.words(back))
 
     def contexts(self, max_depth: int) -> np.ndarray:
         """The tokens' context keys: a row for each length from 1 to `max_depth`, then zeros."""
-        rows, keys = np.zeros((max_depth + 1, len(self.words)), np.uint64), np.zeros(1, np.uint64)
+        rows, keys = np.zeros((max_depth + 1, len(self)), np.uint64), np.zeros(1, np.uint64)
         for row, earlier in zip(rows, islice(self.earlier_words(), max_depth)):
             row[:] = keys = longer_context(keys, earlier)
         return rows
@@ -60,11 +70,31 @@ def longer_context(keys: np.ndarray, words: np.ndarray) -> np.ndarray:
     return arrays.mix(keys) + words
 
 
+class SortedHashes:
+    """Finds ascending 64-bit hashes by a table of where each value of their first bits begins."""
+
+    def __init__(self, hashes: np.ndarray):
+        bits = len(hashes).bit_length() + 1
+        self._shift, self._size = np.uint64(64 - bits), len(hashes)
+        sizes = np.bincount((hashes >> self._shift).view(np.int64), minlength=1 << bits)
+        self._starts, self._hashes = arrays.offsets_of(sizes), np.append(hashes, ~np.uint64(0))
+
+    def find(self, wanted: np.ndarray) -> np.ndarray:
+        """The index of each; 0 for one that is missing."""
+        at = self._starts.take((wanted >> self._shift).view(np.int64))
+        behind = np.flatnonzero(self._hashes.take(at) < wanted)
+        while len(behind):
+            at[behind] += 1
+            behind = behind[self._hashes.take(at.take(behind)) < wanted.take(behind)]
+        return at * ((self._hashes.take(at) == wanted) & (at < self._size))
+
+
 @dataclass(frozen=True)
 class ContextTree:
     """Contexts by node number. The parent of a context is its suffix without the earliest word.
 
-    `totals` counts the tokens after each context and `successors` the distinct ones.
+    `totals` counts the tokens after each context and `successors` the distinct ones. A context that
+    isn't `retained` here may yet be needed by a branch.
     """
 
     keys: np.ndarray
@@ -81,20 +111,36 @@ class ContextTree:
             nodes = self.parents[nodes]
         return depths
 
+    def last_words(self) -> np.ndarray:
+        """For each node, the latest word of its context. That is the key of a one-word context."""
+        nodes = np.arange(len(self.keys))
+        while self.parents[nodes].any():
+            nodes = np.where(self.parents[nodes] == ROOT, nodes, self.parents[nodes])
+        return self.keys[nodes]
+
+    def retaining(self, nodes: np.ndarray) -> ContextTree:
+        """The tree in which these nodes are retained too, with all their suffixes."""
+        retained = self.retained.copy()
+        while nodes.any():
+            retained[nodes], nodes = True, self.parents[nodes]
+        return replace(self, retained=retained)
+
     def states(self, tokens: Tokens) -> np.ndarray:
-        """For each token, the longest retained context that the words before it end with."""
-        nodes = np.flatnonzero(self.retained).astype(np.int32)
-        known = pa.array(self.keys[nodes])
-        states = np.full(len(tokens.words), ROOT, np.int32)
+        """For each token, the longest context in the tree that the words before it end with."""
+        states = np.full(len(tokens), ROOT, np.int32)
         places, keys = np.arange(len(states)), np.zeros(len(states), np.uint64)
         for earlier in tokens.earlier_words():
             keys = longer_context(keys, earlier[places])
-            found = pc.index_in(pa.array(keys), known).fill_null(ROOT).to_numpy()
+            found = self._nodes.find(keys)
             deeper = np.flatnonzero(found)
             if not len(deeper):
                 return states
             places, keys = places[deeper], keys[deeper]
-            states[places] = nodes[found[deeper]]
+            states[places] = found[deeper]
+
+    @cached_property
+    def _nodes(self) -> SortedHashes:
+        return SortedHashes(self.keys)
 
     def with_suffixes(self, counts: np.ndarray) -> np.ndarray:
         """`COUNT`s in which a word after a context also counts after all suffixes of it."""
@@ -114,6 +160,14 @@ def add_up(words: np.ndarray, nodes: np.ndarray, counts: np.ndarray) -> np.ndarr
     return make_records(COUNT, words.take(heads), nodes.take(heads), sums)
 
 
+class Prediction(NamedTuple):
+    """Words' `chances`, the same with one occurrence `left_out`, and how often each was `seen`."""
+
+    chances: np.ndarray
+    left_out: np.ndarray
+    seen: np.ndarray
+
+
 class Distributions:
     """The smoothed probabilities of some words after any context, from all their `COUNT`s.
 
@@ -123,37 +177,50 @@ class Distributions:
     """
 
     def __init__(self, tree: ContextTree, counts: np.ndarray):
+        # The counts come in a few ascending runs, which a stable sort merges quickly.
+        order = np.argsort(counts["word"], kind="stable")
+        words, nodes, numbers = (counts[name].take(order) for name in COUNT.names)
+        is_root, keys = nodes == ROOT, np.cumsum(arrays.changes(words)) * len(tree.keys) + nodes
         self._tree = tree
-        is_new = arrays.changes(counts["word"])
-        self._words = pa.array(counts["word"][is_new])
-        keys = np.cumsum(is_new) * len(tree.keys) + counts["node"]
-        self._keys = np.append(keys, np.iinfo(np.int64).max)
-        self._counts = np.append(counts["count"], 0)
-        self._word_counts = np.append(0, counts["count"][is_new])
-
-    def after(
-        self, nodes: np.ndarray, words: np.ndarray, left_out: int = 0
-    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each word's probability after its node, its probability alone, and its count.
-
-        With `left_out` = 1 the counts are taken without the very occurrence that is predicted.
-        """
-        tree = self._tree
-        numbers = pc.index_in(pa.array(words), self._words).fill_null(-1).to_numpy() + np.int64(1)
-        seen = self._word_counts[numbers] - left_out
-        alone = (seen + 1) / (tree.totals[ROOT] - left_out + tree.successors[ROOT] + 1)
-
-        own, passed_on = np.zeros(len(words)), np.ones(len(words))
-        places = np.flatnonzero(nodes)
-        nodes = nodes[places]
-        while len(places):
-            keys = numbers[places] * len(tree.keys) + nodes
+        self._words = np.append(np.uint64(0), words[is_root])
+        self._word_counts = np.append(0, numbers[is_root])
+        self._keys = np.append(keys[~is_root], np.iinfo(np.int64).max)
+        self._counts = np.append(numbers[~is_root], 0)
+
+    def after(self, nodes: np.ndarray, words: np.ndarray) -> Prediction:
+        """What the trunk says about each word after its node. Ascending words are quickest."""
+        tree, numbers = self._tree, np.searchsorted(self._words, words, side="right") - 1
+        numbers *= self._words.take(numbers) == words
+        seen = self._word_counts.take(numbers)
+        shares = tree.totals[ROOT] + tree.successors[ROOT] + 1
+        chances, left_out = (seen + 1) / shares, seen / max(shares - 1, 1)
+
+        places, levels = np.arange(len(nodes)), []
+        while len(deeper := np.flatnonzero(nodes)):
+            levels.append((places.take(deeper), nodes.take(deeper)))
+            places, nodes = levels[-1][0], tree.parents.take(levels[-1][1])
+        for places, nodes in reversed(levels):
+            keys = numbers.take(places) * len(tree.keys) + nodes
             at = np.searchsorted(self._keys, keys)
-            counts = self._counts[at] * (self._keys[at] == keys)
-            totals = np.maximum(tree.totals[nodes] - left_out, DISCOUNT)
-            successors = np.maximum(tree.successors[nodes] - left_out * (counts == 1), 1)
-            own[places] += passed_on[places] * np.maximum(counts - left_out - DISCOUNT, 0) / totals
-            passed_on[places] *= DISCOUNT * successors / totals
-            nodes = tree.parents[nodes]
-            places, nodes = places[nodes != ROOT], nodes[nodes != ROOT]
-        return own + passed_on * alone, alone, seen
+            counts = self._counts.take(at) * (self._keys.take(at) == keys)
+            shorter = chances.take(places), left_out.take(places)
+            sizes = tree.successors.take(nodes), tree.totals.take(nodes)
+            chances[places], left_out[places] = interpolate(counts, *sizes, *shorter)
+        return Prediction(chances, left_out, seen)
+
+
+def interpolate(
+    counts: np.ndarray,
+    kinds: np.ndarray,
+    totals: np.ndarray,
+    chances: np.ndarray,
+    left_out: np.ndarray,
+) -> tuple[np.ndarray, np.ndarray]:
+    """Both probabilities of a `Prediction` after some contexts, from those after their parents."""
+
+    def smoothed(count: np.ndarray, distinct: np.ndarray, total: np.ndarray, parent: np.ndarray):
+        mass = np.maximum(count - DISCOUNT, 0) + DISCOUNT * np.maximum(distinct, 1) * parent
+        return mass / np.maximum(total, DISCOUNT)
+
+    without = smoothed(counts - 1, kinds - (counts == 1), totals - 1, left_out)
+    return smoothed(counts, kinds, totals, chances), without

@@ -5,6 +5,9 @@ Its trunk is the frequent contexts. They are few, so every task gets them all, a
 what follows them are sharded by word. All other contexts form branches, which are sharded by their
 shortest context. A token travels to its word and then to its branch. Where the trunk ends changes
 no result.
+
+The branches would take more room than the tokens that they are grown from. So the tokens are
+stored, and a branch is grown in the very task that scores with it.
 """
 
 from __future__ import annotations
@@ -18,17 +21,12 @@ from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tallyworks.llm import arrays
-from tallyworks.llm.batches import MIB, as_bytes, chunks, group_count, spread
-from tallyworks.llm.context_branches import (
-    SUCCESSOR,
-    chances_in_branches,
-    grow_branches,
-    token_type,
-)
+from tallyworks.llm.batches import MIB
+from tallyworks.llm.context_branches import IS_SCORED, TEACHES, chances_in_branches, token_type
 from tallyworks.llm.context_tree import (
     COUNT,
     ROOT,
@@ -39,32 +37,37 @@ from tallyworks.llm.context_tree import (
     longer_context,
 )
 from tallyworks.llm.parcels import PARCELS, SENT, Route, pack, unpack
-from tallyworks.sources.workspace import materialize
+from tallyworks.llm.token_chunks import Chunk, read_chunks, store_chunks
+from tallyworks.sources.workspace import materialize, release
 
-SCORES = "id long, n_tokens long, n_known long, base_score double, score double"
-BRANCHES = f"{PARCELS}, nodes array<long>"
+FIGURES = ["n_tokens", "n_known", "base_score", "score"]
+SUMS = "row long, node long, n_tokens long, n_known long, base_score double, score double"
+NO_ROW = -1
 
 CHUNK_BYTES = 6 * MIB
-TOKENS_PER_GROUP = 1_500_000
-TOKENS_AT_ONCE = 1 << 18
+TOKENS_PER_GROUP = 500_000
 MAX_SHARDS = 1 << 18
 LOAD_SAMPLE = 0.02
 # Contexts of this frequency are in the trunk, so no branch has a greater share of the tokens.
 TRUNK_FREQUENCY = 2e-5
-# Tokens with their contexts are several times the size of the text, so they travel in passes.
-TOKENS_PER_PASS = 5_000_000
-MAX_PASSES = 5
+# Tokens with their contexts are many times the size of the text, so they travel in passes. The word
+# before a token decides its pass, by falling into one of so many classes.
+TOKENS_PER_PASS = 3_000_000
+MAX_PASSES = 16
+WORD_CLASSES = 1 << 12
 
 
 @dataclass(frozen=True)
 class SuffixTreeModel:
-    """A trunk `tree`, and for each shard a parcel of its `counts` and one of `branches`."""
+    """A trunk `tree`, its `counts` by shard and pass, and the stored `corpus` for the branches."""
 
     tree: ContextTree
     counts: DataFrame
-    branches: DataFrame
-    shards: int
+    corpus: DataFrame
+    passes: _Passes
     max_depth: int
+    min_count: float
+    min_divergence: float
 
     @property
     def train_tokens(self) -> int:
@@ -78,103 +81,126 @@ class SuffixTreeModel:
 
         Both scores are log10 probabilities. `score` predicts each token from the longest retained
         context before it, and `base_score` from none. `n_known` counts the tokens that occurred in
-        training. The end of a text is a token, so a null or empty text has one.
+        training. The end of a text is a token, so a null or empty text has one. Each call grows the
+        branches anew, so score all texts in one.
 
         Every row is scored on its own, also if its id is null or repeated. An empty table gives no
         rows, and no other column is read. A task's memory grows with the longest text.
         """
-        texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-        if texts.groupBy("id").count().where("count > 1 OR id IS NULL").isEmpty():
-            return self._score_by_id(texts).withColumnRenamed("id", id_col)
-        # Written down, so that a task that is run again can't number its rows differently.
-        numbered = materialize(texts.withColumn("row", F.monotonically_increasing_id()), "numbered")
-        scores = self._score_by_id(numbered.select(F.col("row").alias("id"), "text"))
-        named = numbered.drop("text").join(scores.withColumnRenamed("id", "row"), "row")
-        return named.drop("row").withColumnRenamed("id", id_col)
-
-    def _score_by_id(self, texts: DataFrame) -> DataFrame:
-        """The `SCORES` of texts that each have an id of their own."""
-        tree, tour = self.tree, _Tour.of(texts, self.tree, self.counts, self.shards, self.max_depth)
-        route, shares = tour.by_branch, tree.totals[ROOT] + tree.successors[ROOT] + 1
-
-        def score_group(parcels: pa.Table, branches: pa.Table) -> pa.Table:
-            tokens = route.receive(parcels)
-            chances = chances_in_branches(tokens, unpack(branches, SUCCESSOR))
-            return _partial_sums(tokens, chances, shares)
-
-        def score_pass(number: int) -> DataFrame:
-            share = self.branches.drop("nodes").where(F.col("group") % tour.passes == number)
-            together = tour.deliver(number).cogroup(tour.branch_groups.hand_out(share))
-            return materialize(_total_sums(together.applyInArrow(score_group, SCORES)), "sums")
-
-        return _total_sums(reduce(DataFrame.union, map(score_pass, range(tour.passes))))
-
-
-def fit_suffix_tree(
-    docs: DataFrame,
-    *,
-    text_col: str = "text",
-    max_depth: int = 4,
-    min_frequency: float = 0.0,
-    min_divergence: float = 0.01,
-) -> SuffixTreeModel:
+        texts = _stored(docs, F.col(id_col), text_col, F.lit(IS_SCORED))
+        return self._scores(self.corpus.union(texts), texts).withColumnRenamed("id", id_col)
+
+    def _scores(self, corpus: DataFrame, scored: DataFrame) -> DataFrame:
+        """The `FIGURES` of those chunks of the corpus whose texts are `scored`.
+
+        A pass takes every node of the trunk as retained, and lists apart what a row gets back if a
+        doubtful one turns out not to be. That is known once all branches have named their nodes.
+        """
+        passes = self.passes
+        loads = _loads(corpus, passes.count * passes.shards, passes.with_shard)
+        by_pass = enumerate(map(_Groups.of, loads.reshape(passes.count, -1)))
+        sums = reduce(DataFrame.union, (self._sums_of_pass(corpus, *each) for each in by_pass))
+
+        named = sums.where(F.col("row") == NO_ROW).select("node").distinct().toArrow()["node"]
+        given_up = np.flatnonzero(~self.tree.retaining(named.to_numpy()).retained)
+        counted = corpus.sparkSession.createDataFrame(pa.table({"node": [ROOT, *given_up]}))
+        # At most the trunk, which every task has been given before.
+        totals = _total(sums.join(F.broadcast(counted), "node", "semi"), "row")
+        return scored.select(F.inline(F.arrays_zip("id", "row"))).join(totals, "row").drop("row")
+
+    def _sums_of_pass(self, corpus: DataFrame, number: int, words: _Groups) -> DataFrame:
+        """Take a pass's tokens past the trunk's counts to their branches, and store the `SUMS`."""
+        tree, passes, max_depth = self.tree, self.passes, self.max_depth
+        thresholds, depths = (self.min_count, self.min_divergence), tree.depths()
+        by_word = Route.to(words.count, token_type(max_depth, False), compressible=False)
+        by_branch = Route.to(passes.shards, token_type(max_depth, True), compressible=False)
+
+        def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for chunk in read_chunks(batches):
+                places = np.flatnonzero(np.roll(passes.after(chunk.stream) == number, 1))
+                records = _records(chunk, Tokens(chunk.stream, places), tree, depths, max_depth)
+                yield by_word.send(records, words.choose(records["word"], salts=places))
+
+        def look_up(parcels: pa.Table, counts: pa.Table) -> pa.Table:
+            smoothed = Distributions(tree, unpack(counts, COUNT))
+            tokens = _looked_up(by_word.receive(parcels), smoothed, by_branch.dtype)
+            parts = [tokens, *_refunds(tokens, tree, smoothed)]
+            sent = [by_branch.send(each, _branch_shards(each, passes.shards)) for each in parts]
+            return pa.Table.from_batches(sent)
+
+        def score(parcels: pa.Table) -> pa.Table:
+            tokens = by_branch.receive(parcels)
+            tokens["path"][tokens["role"] == 0] = 0
+            return _partial_sums(tokens, *chances_in_branches(tokens, *thresholds), tree)
+
+        counts = self.counts.where(F.col("pass").isin(number, passes.count)).drop("pass")
+        together = by_word.deliver(corpus.mapInArrow(send, SENT)).cogroup(words.hand_out(counts))
+        sums = by_branch.deliver(together.applyInArrow(look_up, SENT)).applyInArrow(score, SUMS)
+        return materialize(_total(sums, "row", "node"), "sums")
+
+
+def fit_suffix_tree(docs: DataFrame, *, text_col: str = "text", **options) -> SuffixTreeModel:
     """Learn a tree from every token of every text.
 
-    Every context of up to `max_depth` words is tested, however rare, unless a `min_frequency` of
-    all tokens is asked to follow it. It is retained, with its suffixes, if its distribution
-    diverges from its parent's by `min_divergence` nats or more. The Kullback-Leibler divergence is
-    estimated with each token left out in turn; otherwise every rare context would seem to diverge
-    over a vocabulary of words.
+    Every context of up to `max_depth` words (4) is tested, however rare, unless a `min_frequency`
+    of all tokens is asked to follow it. It is retained, with its suffixes, if its distribution
+    diverges from its parent's by `min_divergence` nats (0.01) or more. The Kullback-Leibler
+    divergence is estimated with each token left out in turn; otherwise every rare context would
+    seem to diverge over a vocabulary of words.
 
     A null text is empty, and repeated rows count repeatedly. A model that has seen nothing gives
     every token the probability 1. No other column is read.
     """
-    texts = docs.select(F.col(text_col).alias("text"))
-    tree, total = _frequent_contexts(texts, max_depth, TRUNK_FREQUENCY)
-    shards = min(group_count(texts, total, TOKENS_PER_GROUP), MAX_SHARDS)
-    counts = materialize(_count_successors(texts, tree, shards), "successors")
+    return _fit(_stored(docs, F.lit(None), text_col, F.lit(TEACHES)), **options)
+
+
+def fit_and_score(
+    docs: DataFrame, teaches: Column, *, id_col: str = "doc_id", text_col: str = "text", **options
+) -> DataFrame:
+    """The scores of all rows under a tree of those for which `teaches` holds, with `train_tokens`.
+
+    They are those of `fit_suffix_tree` and `score`, but each token travels once and not twice.
+    """
+    role = F.when(teaches, TEACHES | IS_SCORED).otherwise(IS_SCORED)
+    corpus = _stored(docs, F.col(id_col), text_col, role)
+    model = _fit(corpus, **options)
+    scores = model._scores(corpus, corpus).withColumnRenamed("id", id_col)
+    release(model.counts)
+    return scores.withColumn("train_tokens", F.lit(model.train_tokens).cast("long"))
+
+
+def _stored(docs: DataFrame, row_id: Column, text_col: str, role: Column) -> DataFrame:
+    texts = docs.select(row_id.cast("long"), F.col(text_col), role).toDF("id", "text", "role")
+    return store_chunks(texts, CHUNK_BYTES)
+
+
+def _fit(
+    corpus: DataFrame, max_depth: int = 4, min_frequency: float = 0.0, min_divergence: float = 0.01
+) -> SuffixTreeModel:
+    tree, total = _frequent_contexts(corpus, max_depth, TRUNK_FREQUENCY)
+    passes = _Passes.over(corpus)
+    counts = materialize(_count_successors(corpus, tree, passes.count * passes.shards), "counts")
 
     totals, successors = _sum_by_node(counts, tree, lambda shard: shard["count"])
     tree = dataclasses.replace(tree, totals=totals, successors=successors)
 
     def log_ratios(shard: np.ndarray) -> np.ndarray:
         smoothed = Distributions(tree, shard)
-        own, *_ = smoothed.after(shard["node"], shard["word"], left_out=1)
-        parents, *_ = smoothed.after(tree.parents[shard["node"]], shard["word"], left_out=1)
+        own = smoothed.after(shard["node"], shard["word"]).left_out
+        parents = smoothed.after(tree.parents[shard["node"]], shard["word"]).left_out
         return shard["count"] * np.log(own / parents)
 
     divergences, _ = _sum_by_node(counts, tree, log_ratios)
     min_count = max(min_frequency * total, 1)
-    retained = (totals >= min_count) & (divergences >= min_divergence * totals)
-
-    tour = _Tour.of(texts.withColumn("id", F.lit(0)), tree, counts, shards, max_depth)
-    branches = _fit_branches(tour, min_count, min_divergence)
-    retained[branches.select(F.explode("nodes")).distinct().toArrow()[0].to_numpy()] = True
-    retained[ROOT] = True
-    for _ in range(max_depth):
-        retained[tree.parents[retained]] = True
-    trunk = dataclasses.replace(tree, retained=retained)
-    return SuffixTreeModel(trunk, counts, branches, shards, max_depth)
-
-
-def _fit_branches(tour: _Tour, min_count: float, min_divergence: float) -> DataFrame:
-    """`BRANCHES`: each shard's `SUCCESSOR`s, and the `nodes` of the trunk that they need."""
-    # A branch is tested on all its tokens at once, so each shard is one group.
-    whole = _Groups(np.arange(tour.word_groups.shards + 1))
-    tour = dataclasses.replace(tour, branch_groups=whole)
-    route = tour.by_branch
-
-    def grow(key: tuple, parcels: pa.Table) -> pa.Table:
-        found, nodes = grow_branches(route.receive(parcels), min_count, min_divergence)
-        shard = pa.table(pack(found, np.full(len(found), key[0].as_py())))
-        return shard.append_column("nodes", pa.array([nodes] * len(shard), pa.list_(pa.int64())))
-
-    passes = (tour.deliver(n, left_out=1).applyInArrow(grow, BRANCHES) for n in range(tour.passes))
-    return reduce(DataFrame.union, (materialize(each, "branches") for each in passes))
+    passed = np.flatnonzero((totals >= min_count) & (divergences >= min_divergence * totals))
+    by_pass = materialize(passes.split(counts, tree), "counts")
+    release(counts)
+    trunk = tree.retaining(passed)
+    return SuffixTreeModel(trunk, by_pass, corpus, passes, max_depth, min_count, min_divergence)
 
 
 def _frequent_contexts(
-    texts: DataFrame, max_depth: int, frequency: float
+    corpus: DataFrame, max_depth: int, frequency: float
 ) -> tuple[ContextTree, int]:
     """A tree that holds all contexts of that frequency, and the number of tokens.
 
@@ -184,8 +210,8 @@ def _frequent_contexts(
     """
 
     def report(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, tokens in _tokenized(batches):
-            size = len(tokens.words)
+        for tokens in map(Chunk.teaching, read_chunks(batches)):
+            size = len(tokens)
             yield pa.record_batch({"key": [0], "parent": [0], "n": [size]})
             places, keys = np.arange(size), np.zeros(size, np.uint64)
             for earlier in islice(tokens.earlier_words(), max_depth):
@@ -197,25 +223,26 @@ def _frequent_contexts(
                 yield pa.record_batch(columns, ["key", "parent", "n"])
                 places, keys = places[often[which]], distinct[which[often[which]]]
 
-    reports = spread(texts).mapInArrow(report, "key long, parent long, n long")
+    reports = corpus.mapInArrow(report, "key long, parent long, n long")
     sums = materialize(reports.groupBy("key", "parent").agg(F.sum("n").alias("n")), "contexts")
     total = sum(row.n for row in sums.where("key = 0").collect())
     found = sums.where((F.col("key") != 0) & (F.col("n") >= total * frequency / 2)).toArrow()
+    release(sums)
     keys, parents = (np.insert(found[name], 0, 0).view(np.uint64) for name in ("key", "parent"))
     order = np.argsort(keys)
     parents = np.searchsorted(keys[order], parents[order]).clip(max=len(keys) - 1).astype(np.int32)
     unknown = np.zeros(len(keys))
-    return ContextTree(keys[order], parents, np.ones(len(keys), bool), unknown, unknown), total
+    return ContextTree(keys[order], parents, keys[order] == 0, unknown, unknown), total
 
 
-def _count_successors(texts: DataFrame, tree: ContextTree, shards: int) -> DataFrame:
+def _count_successors(corpus: DataFrame, tree: ContextTree, shards: int) -> DataFrame:
     """For each shard a parcel with the `COUNT`s of its words after every context."""
-    groups = _Groups.of(_loads(texts, shards, lambda tokens: tokens.words))
+    groups = _Groups.of(_loads(corpus, shards, lambda tokens: _shard_of(tokens.words(), shards)))
     by_word = Route.to(groups.count, COUNT)
 
     def count_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, tokens in _tokenized(batches):
-            counts = add_up(tokens.words, tree.states(tokens), np.ones(len(tokens.words), np.int64))
+        for tokens in map(Chunk.teaching, read_chunks(batches)):
+            counts = add_up(tokens.words(), tree.states(tokens), np.ones(len(tokens), np.int64))
             yield by_word.send(counts, groups.choose(counts["word"], salts=counts["node"]))
 
     def count_group(parcels: pa.Table) -> pa.Table:
@@ -227,7 +254,7 @@ def _count_successors(texts: DataFrame, tree: ContextTree, shards: int) -> DataF
         counts = tree.with_suffixes(unpack(parcels, COUNT))
         return pa.table(pack(counts, _shard_of(counts["word"], shards)))
 
-    by_chunk = spread(texts).mapInArrow(count_chunks, SENT)
+    by_chunk = corpus.mapInArrow(count_chunks, SENT)
     by_group = by_word.deliver(by_chunk).applyInArrow(count_group, PARCELS)
     return by_group.groupBy("group").applyInArrow(count_shard, PARCELS)
 
@@ -252,108 +279,135 @@ def _sum_by_node(
     return tuple(np.bincount(nodes.to_numpy(), column.to_numpy(), size) for column in columns)
 
 
-def _partial_sums(tokens: np.ndarray, chances: np.ndarray, shares: float) -> pa.Table:
-    """Each document's `SCORES` over one group's tokens. The empty context deals out `shares`."""
-    ids, which = arrays.dense_ranks(tokens["doc"])
-    values = None, tokens["seen"] > 0, np.log10((tokens["seen"] + 1) / shares), np.log10(chances)
-    tokens, known, base, score = (np.bincount(which, each, len(ids)) for each in values)
-    counts = {"n_tokens": tokens, "n_known": known.astype(np.int64)}
-    scores = {"base_score": base.astype(np.float64), "score": score.astype(np.float64)}
-    return pa.table({"id": ids, **counts, **scores})
+def _records(
+    chunk: Chunk, tokens: Tokens, tree: ContextTree, depths: np.ndarray, max_depth: int
+) -> np.ndarray:
+    """Some tokens of a chunk, ready to travel."""
+    states, contexts = tree.states(tokens), tokens.contexts(max_depth)
+    records, texts = np.empty(len(tokens), token_type(max_depth, False)), chunk.texts_of(tokens)
+    records["word"], records["node"] = tokens.words(), states
+    records["row"], records["role"] = chunk.row.take(texts), chunk.role.take(texts)
+    beyond = depths.take(states) * len(tokens) + np.arange(len(tokens))
+    for step, column in enumerate(records["path"].T):
+        column[:] = contexts.take(beyond + step * len(tokens), mode="clip")
+    return records
+
+
+def _looked_up(arrived: np.ndarray, smoothed: Distributions, dtype: np.dtype) -> np.ndarray:
+    """The tokens by word and node, with what the trunk says about them."""
+    order, is_new = arrays.sort_pairs(arrays.dense_ranks(arrived["word"])[1], arrived["node"])
+    tokens = np.empty(len(arrived), dtype)
+    # As bytes, since NumPy copies records field by field.
+    known = tokens.view(np.uint8).reshape(-1, dtype.itemsize)[:, : arrived.itemsize]
+    known[:] = arrived.take(order).view(np.uint8).reshape(known.shape)
+
+    pairs, which = (tokens["node"][is_new], tokens["word"][is_new]), np.cumsum(is_new) - 1
+    for name, values in zip(["chance", "left_out", "seen"], smoothed.after(*pairs)):
+        tokens[name] = values.take(which)
+    return tokens
+
+
+def _refunds(
+    tokens: np.ndarray, tree: ContextTree, smoothed: Distributions
+) -> Iterator[np.ndarray]:
+    """A record without a role for each doubtful node that a scored token follows.
+
+    Its chance is the factor that turns the node's prediction into its parent's.
+    """
+    doubted = tokens.compress((tokens["role"] & IS_SCORED > 0) & ~tree.retained[tokens["node"]])
+    while len(doubted):
+        parents, refunds = tree.parents[doubted["node"]], doubted.copy()
+        shorter = smoothed.after(parents, doubted["word"]).chances
+        refunds["role"], refunds["chance"] = 0, shorter / doubted["chance"]
+        yield refunds
+        doubted["node"], doubted["chance"] = parents, shorter
+        doubted = doubted[~tree.retained[parents]]
+
+
+def _branch_shards(tokens: np.ndarray, shards: int) -> np.ndarray:
+    """By a token's first context beyond the trunk. One that has none may go anywhere."""
+    first = tokens["path"][:, 0]
+    return _shard_of(arrays.mix(np.where(first != 0, first, tokens["row"].view(np.uint64))), shards)
+
+
+def _partial_sums(
+    tokens: np.ndarray, chances: np.ndarray, needed: np.ndarray, tree: ContextTree
+) -> pa.Table:
+    """One group's `SUMS`: each row's at the root, refunds at their nodes, and those `needed`."""
+    scored = np.flatnonzero(tokens["role"] & IS_SCORED)
+    (rows, which), seen = arrays.dense_ranks(tokens["row"][scored]), tokens["seen"][scored]
+    base = np.log10((seen + 1) / (tree.totals[ROOT] + tree.successors[ROOT] + 1))
+    values = None, seen > 0, base, np.log10(chances[scored])
+    refunds = tokens[tokens["role"] == 0]
+    refunds = refunds[~np.isin(refunds["node"], needed)]
+    parts = [
+        (rows, ROOT, *(np.bincount(which, each, len(rows)) for each in values)),
+        (refunds["row"], refunds["node"], 0, 0, 0, np.log10(refunds["chance"])),
+        (NO_ROW, needed, 0, 0, 0, 0),
+    ]
+    columns = map(np.concatenate, zip(*(np.broadcast_arrays(*part) for part in parts)))
+    typed = map(np.ndarray.astype, columns, [np.int64] * 4 + [np.float64] * 2)
+    return pa.table(list(typed), ["row", "node", *FIGURES])
+
+
+def _total(sums: DataFrame, *keys: str) -> DataFrame:
+    return sums.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in FIGURES))
+
+
+def _loads(corpus: DataFrame, bins: int, bin_of: Callable[[Tokens], np.ndarray]) -> np.ndarray:
+    """Each bin's number of tokens, from a sample. It steers the work and changes no result."""
 
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in read_chunks(batches):
+            size = len(chunk.stream)
+            places = np.random.default_rng(1).integers(size, size=math.ceil(size * LOAD_SAMPLE))
+            counted = np.unique(bin_of(Tokens(chunk.stream, places)), return_counts=True)
+            yield pa.record_batch(list(counted), ["bin", "n"])
 
-def _total_sums(sums: DataFrame) -> DataFrame:
-    return sums.groupBy("id").agg(*(F.sum(name).alias(name) for name in sums.columns[1:]))
+    counts = corpus.mapInArrow(count, "bin long, n long")
+    numbers, loads = (each.to_numpy() for each in counts.groupBy("bin").sum("n").toArrow())
+    return np.bincount(numbers, loads, bins) / LOAD_SAMPLE
 
 
 @dataclass(frozen=True)
-class _Tour:
-    """The way of the tokens of `texts` past the trunk's `counts` to their branches."""
+class _Passes:
+    """How the tokens are divided into `count` equal passes, each with so many `shards`."""
 
-    texts: DataFrame
-    tree: ContextTree
-    counts: DataFrame
-    max_depth: int
-    word_groups: _Groups
-    branch_groups: _Groups
-    passes: int
+    count: int
+    shards: int
+    by_class: np.ndarray
 
     @classmethod
-    def of(
-        cls, texts: DataFrame, tree: ContextTree, counts: DataFrame, shards: int, max_depth: int
-    ) -> _Tour:
-        """Plan the groups and passes. They steer the work and change no result."""
-        by_word = _loads(texts, shards, lambda tokens: tokens.words)
-        by_branch = _loads(texts, shards, lambda tokens: _branches_of(tokens, tree, max_depth)[0])
-        passes = min(max(math.ceil(by_word.sum() / TOKENS_PER_PASS), 1), MAX_PASSES, shards)
-        groups = _Groups.of(by_word), _Groups.of(by_branch)
-        return cls(texts, tree, counts, max_depth, *groups, passes)
-
-    @property
-    def by_branch(self) -> Route:
-        """The route by which the tokens arrive."""
-        return Route.to(self.branch_groups.count, token_type(self.max_depth))
-
-    def deliver(self, number: int, left_out: int = 0) -> GroupedData:
-        """The tokens of the shards of one pass, each with its probability in the trunk."""
-        tree, max_depth, passes = self.tree, self.max_depth, self.passes
-        words, branches, by_branch = self.word_groups, self.branch_groups, self.by_branch
-        by_word = Route.to(words.count, by_branch.dtype)
-
-        def send_tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for chunk, tokens in _tokenized(batches):
-                keys, states, depths, contexts = _branches_of(tokens, tree, max_depth)
-                at = np.flatnonzero(_shard_of(keys, branches.shards) % passes == number)
-                if left_out:
-                    # Branches learn nothing from a token whose longest context is in the trunk.
-                    at = at[depths[at] < max_depth]
-                at = at[arrays.sort_pairs(arrays.dense_ranks(tokens.words[at])[1], states[at])[0]]
-                records = np.zeros(len(at), by_word.dtype)
-                records["word"], records["node"] = tokens.words[at], states[at]
-                records["doc"] = np.repeat(chunk["id"].to_numpy(), tokens.lengths)[at]
-                for step, column in enumerate(records["path"].T):
-                    column[:] = contexts[np.minimum(depths[at] + step, max_depth), at]
-                yield by_word.send(records, words.choose(records["word"], salts=at))
-
-        def pass_on(parcels: pa.Table, counts: pa.Table) -> pa.Table:
-            tokens, smoothed = by_word.receive(parcels), Distributions(tree, unpack(counts, COUNT))
-            for at in range(0, len(tokens), TOKENS_AT_ONCE):
-                part = tokens[at : at + TOKENS_AT_ONCE]
-                chances, _, seen = smoothed.after(part["node"], part["word"], left_out)
-                part["chance"], part["seen"] = chances, seen
-            keys = _branch_keys(tokens["path"][:, 0], tokens["word"])
-            salts = tokens["doc"].view(np.uint64) + tokens["word"]
-            return pa.table(by_branch.send(tokens, branches.choose(keys, salts)))
-
-        tokens = by_word.deliver(spread(self.texts).mapInArrow(send_tokens, SENT))
-        together = tokens.cogroup(words.hand_out(self.counts))
-        return by_branch.deliver(together.applyInArrow(pass_on, SENT))
-
-
-def _branches_of(tokens: Tokens, tree: ContextTree, max_depth: int) -> tuple[np.ndarray, ...]:
-    """The tokens' `_branch_keys`, their nodes of the trunk, those nodes' depths, and contexts."""
-    states, contexts = tree.states(tokens), tokens.contexts(max_depth)
-    depths = tree.depths()[states]
-    keys = _branch_keys(contexts[depths, np.arange(len(depths))], tokens.words)
-    return keys, states, depths, contexts
-
-
-def _branch_keys(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
-    """What tokens are sharded by: their first context beyond the trunk, or else their word."""
-    return np.where(contexts != 0, contexts, words)
-
-
-def _loads(texts: DataFrame, shards: int, keys: Callable[[Tokens], np.ndarray]) -> np.ndarray:
-    """Each shard's number of tokens, from a sample. It steers the work and changes no result."""
-
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, tokens in _tokenized(batches):
-            counted = np.unique(_shard_of(keys(tokens), shards), return_counts=True)
-            yield pa.record_batch(list(counted), ["shard", "n"])
+    def over(cls, corpus: DataFrame) -> _Passes:
+        """The passes for a corpus. Each has at least two shards for every core."""
+        loads = _loads(corpus, WORD_CLASSES, lambda tokens: _class_of(tokens.words()))
+        total, cores = loads.sum() + 1, corpus.sparkSession.sparkContext.defaultParallelism
+        count = min(math.ceil(total / TOKENS_PER_PASS), MAX_PASSES)
+        shards = min(max(math.ceil(total / count / TOKENS_PER_GROUP), 2 * cores), MAX_SHARDS)
+        return cls(count, shards, ((loads.cumsum() - loads / 2) * count // total).astype(np.uint8))
+
+    def after(self, words: np.ndarray) -> np.ndarray:
+        """The pass of whatever follows each word."""
+        return self.by_class.take(_class_of(words))
+
+    def with_shard(self, tokens: Tokens) -> np.ndarray:
+        """Each token's pass and its word's shard, as one number."""
+        number = self.after(tokens.words(1)).astype(np.int64)
+        return number * self.shards + _shard_of(tokens.words(), self.shards)
+
+    def split(self, counts: DataFrame, tree: ContextTree) -> DataFrame:
+        """Parcels of `COUNT`s by `pass`. The root's, which all need, come after the last."""
+        by_node = self.after(tree.last_words())
+        by_node[ROOT] = self.count
+
+        def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for parcel in (batch.slice(at, 1) for batch in batches for at in range(len(batch))):
+                whole = unpack(pa.table(parcel), COUNT)
+                parts = pack(whole, by_node[whole["node"]])
+                shard = pa.repeat(parcel["group"][0].as_py() // self.count, len(parts))
+                yield parts.set_column(0, "group", shard).append_column("pass", parts["group"])
 
-    counts = texts.sample(LOAD_SAMPLE, seed=1).mapInArrow(count, "shard long, n long")
-    numbers, loads = (each.to_numpy() for each in counts.groupBy("shard").sum("n").toArrow())
-    return np.bincount(numbers, loads, shards) / LOAD_SAMPLE
+        return counts.mapInArrow(cut, f"{PARCELS}, pass long")
 
 
 @dataclass(frozen=True)
@@ -400,6 +454,5 @@ def _shard_of(words: np.ndarray, shards: int) -> np.ndarray:
     return (words >> np.uint64(32)).view(np.int64) * shards >> 32
 
 
-def _tokenized(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Tokens]]:
-    for chunk in chunks(batches, "text", CHUNK_BYTES):
-        yield chunk, Tokens.of(as_bytes(chunk["text"]))
+def _class_of(words: np.ndarray) -> np.ndarray:
+    return words.view(np.int64) & WORD_CLASSES - 1

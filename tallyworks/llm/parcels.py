@@ -45,16 +45,17 @@ class Route:
     Up to `MAX_DESTINATIONS` groups, parcels go there directly. Beyond that, a chunk fills a parcel
     for each region of neighbouring groups. Relays gather a region's parcels from many chunks and
     repack them by group. Two shuffles of full parcels take less room than one of single records,
-    and a group receives the same either way.
+    and a group receives the same either way. Records that are mostly hashes aren't `compressible`.
     """
 
     dtype: np.dtype
     region_size: int
+    compressible: bool = True
 
     @classmethod
-    def to(cls, groups: int, dtype: np.dtype) -> Route:
+    def to(cls, groups: int, dtype: np.dtype, compressible: bool = True) -> Route:
         """The route to this many groups, which are numbered from 0."""
-        return cls(dtype, max(math.ceil(groups / MAX_DESTINATIONS), 1))
+        return cls(dtype, max(math.ceil(groups / MAX_DESTINATIONS), 1), compressible)
 
     def send(self, records: np.ndarray, groups: np.ndarray, source: int = 0) -> pa.RecordBatch:
         """A chunk's records as rows of `SENT`, each addressed to its group."""
@@ -62,7 +63,7 @@ class Route:
             order, _ = sort_pairs(groups, np.zeros(len(groups), np.int8))
             records = make_records(self._addressed, records, groups, source).take(order)
             groups = records["group"] // self.region_size
-        return _from_source(pack(records, groups), source)
+        return _from_source(pack(records, groups, self.compressible), source)
 
     def deliver(self, sent: DataFrame) -> GroupedData:
         """Shuffle the rows that `send` made to their groups."""
@@ -101,14 +102,14 @@ class Route:
             yield _from_source(pack(addressed, addressed["group"]), 0)
 
 
-def pack(records: np.ndarray, groups: np.ndarray) -> pa.RecordBatch:
+def pack(records: np.ndarray, groups: np.ndarray, compressible: bool = True) -> pa.RecordBatch:
     """A parcel for each group that occurs, with the group's records in their given order."""
     if (groups[1:] < groups[:-1]).any():
         order, _ = sort_pairs(groups, np.zeros(len(groups), np.int8))
         records, groups = records.take(order), groups[order]
     offsets = np.append(np.flatnonzero(changes(groups)), len(groups))
     sizes = np.diff(offsets)
-    compressed = len(records) >= WORTH_COMPRESSING * len(sizes)
+    compressed = compressible and len(records) >= WORTH_COMPRESSING * len(sizes)
     if compressed:
         codec, parts = _quick_codec(), np.split(records, offsets[1:])[:-1]
         contents = pa.array([compress(part, codec) for part in parts], pa.binary())
@@ -128,6 +129,8 @@ def unpack(parcels: pa.Table, dtype: np.dtype) -> np.ndarray:
     """The records of all parcels, in the order of the rows."""
     sizes, compressed = parcels["size"].to_numpy(), parcels["compressed"].to_numpy()
     offsets, contents = offsets_of(sizes), parcels["records"].combine_chunks()
+    if len(sizes) and not compressed.any():
+        return binary_parts(contents.cast(pa.binary()))[0].copy().view(dtype)
     records, codec = np.empty(offsets[-1], dtype), zstandard.ZstdDecompressor()
     for at in np.flatnonzero(compressed).tolist():
         # As bytes, since NumPy copies records field by field.

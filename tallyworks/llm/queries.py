@@ -11,7 +11,7 @@ from tallyworks.llm import chat, pieces
 from tallyworks.llm.conversation_repair import repair_conversations, repair_report
 from tallyworks.llm.decontamination import find_contamination
 from tallyworks.llm.language_id import fit_dictionaries, identify_language
-from tallyworks.llm.language_model import fit_suffix_tree
+from tallyworks.llm.language_model import fit_and_score
 from tallyworks.llm.merkle import Manifest, build_manifest, proof_digest
 from tallyworks.llm.mixing import plan_mix
 from tallyworks.llm.permutation_index import build_index
@@ -68,15 +68,8 @@ def simhash_groups(
 def language_model_scores(spark: SparkSession, data_dir: str, folds: int = 7) -> DataFrame:
     """Each document's probability under a suffix tree learned from all but one fold of them."""
     docs = read_table(spark, data_dir, "documents")
-    model = fit_suffix_tree(docs.where(~_held_out(folds)))
-    return model.score(docs).select(
-        "doc_id",
-        _held_out(folds),
-        "n_tokens",
-        "n_known",
-        F.lit(model.train_tokens).cast("long").alias("train_tokens"),
-        "base_score",
-        "score",
+    return fit_and_score(docs, ~_held_out(folds)).select(
+        "doc_id", _held_out(folds), "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
 
 

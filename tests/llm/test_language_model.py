@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.llm import language_model, parcels, queries
 from tallyworks.llm.context_tree import DISCOUNT
-from tallyworks.llm.language_model import fit_suffix_tree
+from tallyworks.llm.language_model import fit_and_score, fit_suffix_tree
 from tests.llm.support import DOCUMENTS, ODD_TEXTS, by_id, documents, plan_of, prose, sample_rows
 
 
@@ -111,6 +111,16 @@ def test_where_the_trunk_ends_changes_no_score(spark, monkeypatch, trunk_frequen
     assert found == {at: pytest.approx(plain.score(text)) for at, text in enumerate(scored)}
 
 
+def test_fitting_and_scoring_at_once_gives_the_same_scores(spark, monkeypatch):
+    for name, value in {"TOKENS_PER_PASS": 5000, "TRUNK_FREQUENCY": 0.002}.items():
+        monkeypatch.setattr(language_model, name, value)
+    texts = [prose(seed % 150, 50, ("a", "b")) for seed in range(200)] + ODD_TEXTS
+    plain = PlainTree([text for at, text in enumerate(texts) if at % 4], 4, 0, 0.01)
+    scores = fit_and_score(documents(spark, texts), F.col("doc_id") % 4 != 0)
+    found = by_id(scores, "n_tokens", "n_known", "base_score", "score")
+    assert found == {at: pytest.approx(plain.score(text)) for at, text in enumerate(texts)}
+
+
 def test_spark_adds_up_the_scores(spark):
     docs = documents(spark, ["a b", "a c"])
     plan = plan_of(fit_suffix_tree(docs).score(docs))
