@@ -21,7 +21,7 @@ from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.llm import arrays
@@ -45,7 +45,7 @@ SUMS = "row long, node long, n_tokens long, n_known long, base_score double, sco
 NO_ROW = -1
 
 CHUNK_BYTES = 6 * MIB
-TOKENS_PER_GROUP = 500_000
+TOKENS_PER_GROUP = 400_000
 MAX_SHARDS = 1 << 18
 LOAD_SAMPLE = 0.02
 # Contexts of this frequency are in the trunk, so no branch has a greater share of the tokens.
@@ -53,7 +53,7 @@ TRUNK_FREQUENCY = 2e-5
 # Tokens with their contexts are many times the size of the text, so they travel in passes. The word
 # before a token decides its pass, by falling into one of so many classes.
 TOKENS_PER_PASS = 3_000_000
-MAX_PASSES = 16
+MAX_PASSES = 12
 WORD_CLASSES = 1 << 12
 
 
@@ -121,9 +121,11 @@ class SuffixTreeModel:
                 records = _records(chunk, Tokens(chunk.stream, places), tree, depths, max_depth)
                 yield by_word.send(records, words.choose(records["word"], salts=places))
 
-        def look_up(parcels: pa.Table, counts: pa.Table) -> pa.Table:
+        def look_up(parcels: pa.Table) -> pa.Table:
+            # The parcels without a source are the stored counts.
+            counts = parcels.filter(parcels["source"].is_null())
             smoothed = Distributions(tree, unpack(counts, COUNT))
-            tokens = _looked_up(by_word.receive(parcels), smoothed, by_branch.dtype)
+            tokens = _looked_up(by_word.receive(parcels.drop_null()), smoothed, by_branch.dtype)
             parts = [tokens, *_refunds(tokens, tree, smoothed)]
             sent = [by_branch.send(each, _branch_shards(each, passes.shards)) for each in parts]
             return pa.Table.from_batches(sent)
@@ -134,7 +136,9 @@ class SuffixTreeModel:
             return _partial_sums(tokens, *chances_in_branches(tokens, *thresholds), tree)
 
         counts = self.counts.where(F.col("pass").isin(number, passes.count)).drop("pass")
-        together = by_word.deliver(corpus.mapInArrow(send, SENT)).cogroup(words.hand_out(counts))
+        # A pass takes a small part of each chunk, so a task reads many.
+        sent = corpus.coalesce(passes.shards).mapInArrow(send, SENT)
+        together = by_word.deliver(sent, beside=words.hand_out(counts))
         sums = by_branch.deliver(together.applyInArrow(look_up, SENT)).applyInArrow(score, SUMS)
         return materialize(_total(sums, "row", "node"), "sums")
 
@@ -438,16 +442,12 @@ class _Groups:
         salts = (arrays.mix(salts) >> np.uint64(33)).view(np.int64)
         return self.offsets[shards] + (salts * np.diff(self.offsets)[shards] >> 31)
 
-    def hand_out(self, parcels: DataFrame) -> GroupedData:
-        """Each shard's parcel in all its groups."""
-
-        def copy(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for parcel in (batch.slice(at, 1) for batch in batches for at in range(len(batch))):
-                shard = parcel["group"][0].as_py()
-                for group in range(self.offsets[shard], self.offsets[shard + 1]):
-                    yield parcel.set_column(0, "group", pa.array([group]))
-
-        return parcels.mapInArrow(copy, PARCELS).groupBy("group")
+    def hand_out(self, parcels: DataFrame) -> DataFrame:
+        """Each shard's parcels, once for each of its groups."""
+        offsets = F.split(F.lit(" ".join(map(str, self.offsets))), " ").cast("array<long>")
+        shard = F.col("group").cast("int")
+        groups = F.sequence(F.get(offsets, shard), F.get(offsets, shard + 1) - 1)
+        return parcels.withColumn("group", F.explode(groups))
 
 
 def _shard_of(words: np.ndarray, shards: int) -> np.ndarray:

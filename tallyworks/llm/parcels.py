@@ -65,8 +65,8 @@ class Route:
             groups = records["group"] // self.region_size
         return _from_source(pack(records, groups, self.compressible), source)
 
-    def deliver(self, sent: DataFrame) -> GroupedData:
-        """Shuffle the rows that `send` made to their groups."""
+    def deliver(self, sent: DataFrame, beside: DataFrame | None = None) -> GroupedData:
+        """Shuffle the rows that `send` made to their groups, and any `PARCELS` `beside` them."""
         if self.region_size > 1:
             sent = (
                 sent.withColumn("relay", F.spark_partition_id() % RELAYS_PER_REGION)
@@ -74,6 +74,8 @@ class Route:
                 .sortWithinPartitions("group")
                 .mapInArrow(self._repack, SENT)
             )
+        if beside is not None:
+            sent = sent.unionByName(beside, allowMissingColumns=True)
         return sent.groupBy("group")
 
     def receive(self, parcels: pa.Table) -> np.ndarray:
