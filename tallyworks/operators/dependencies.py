@@ -7,6 +7,8 @@ from itertools import permutations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyworks.operators.groups import shuffle_tasks
+
 PAIR = ["determinant", "dependent"]
 
 
@@ -56,8 +58,10 @@ def _value_pairs(rows: DataFrame) -> DataFrame:
         F.col(name) + 0.0 if kind in ("float", "double") else F.col(name)
         for name, kind in rows.dtypes
     ]
+    # A row makes dozens of pairs, so splits that suit the scan would be too few for the counting.
     return (
-        rows.select(F.array(*(value.cast("string") for value in values)).alias("values"))
+        rows.repartition(shuffle_tasks(rows))
+        .select(F.array(*(value.cast("string") for value in values)).alias("values"))
         .select("values", F.posexplode("values").alias("a", "a_value"))
         .select("a", "a_value", F.posexplode("values").alias("b", "b_value"))
         .where("a < b AND (a_value IS NOT NULL OR b_value IS NOT NULL)")

@@ -25,7 +25,7 @@ from tallyworks.sources.inputs import read_input, stream_input
 from tallyworks.sources.layout import Layout
 from tallyworks.sources.published import is_published, open_table, publish_table
 from tallyworks.sources.tables import Progress, Table
-from tallyworks.sources.workspace import cached, work_folder
+from tallyworks.sources.workspace import cached, materialized, work_folder
 from tallyworks.streaming.runner import FILES_PER_BATCH, Batch, StreamJob
 
 REFRESHED = "refreshed_sales"
@@ -81,7 +81,7 @@ def property_refresh_run(
         with cached(_as_one_step(delivery)) as lines:
             if rejected.progress != progress:
                 rejected.append(lines.where("status = 'rejected'")[delivery.columns], progress)
-            with cached(corrected_sales(stored, lines)) as corrections:
+            with materialized(corrected_sales(stored, lines), "corrections") as corrections:
                 if is_published(spark, folder, REFRESHED):
                     _publish_changes(folder, stored, corrections)
                 merged.patch(corrections.select(stored.columns), SALE, progress)
@@ -138,8 +138,11 @@ def _as_one_step(lines: DataFrame) -> DataFrame:
 
 
 def _publish_changes(folder: str, stored: DataFrame, corrections: DataFrame) -> None:
-    with cleaned_changes(stored, corrections, "line_id", finish_sales) as changes, cached(changes):
-        if changes.count():
+    with (
+        cleaned_changes(stored, corrections, "line_id", finish_sales) as found,
+        materialized(found, "changes") as changes,
+    ):
+        if not changes.isEmpty():
             current = open_table(stored.sparkSession, folder, REFRESHED)
             publish_table(apply_changes(current, changes, SALE), folder, REFRESHED)
 
@@ -175,7 +178,7 @@ def _feed_deliveries(
     stored = merged.read(hidden=True)
     with (
         cached(parse_export_lines(theirs).drop("line_text")) as parsed,
-        cached(corrected_sales(stored, parsed)) as corrections,
+        materialized(corrected_sales(stored, parsed), "corrections") as corrections,
     ):
         if feed.progress != progress:
             with cleaned_changes(stored, corrections, "line_id", finish_sales) as changes:

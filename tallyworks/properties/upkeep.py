@@ -24,7 +24,7 @@ from tallyworks.operators.states import (
 from tallyworks.properties.cleaning import PARCELS, SAME_SALE
 from tallyworks.sources.deed_exports import EXPORT_SCHEMA
 from tallyworks.sources.layout import Layout
-from tallyworks.sources.workspace import cached
+from tallyworks.sources.workspace import materialized
 
 SALE = ["unique_id"]
 KIN = "_kin"
@@ -81,7 +81,8 @@ def cleaned_changes(
     before = with_keys_of(stored, KIN, affected).withColumn("step", F.lit(0))
     offered = before.unionByName(arrivals.select(before.columns))
     dated = offered.withColumn(STATES, from_step_on(F.col("step")))
-    with cached(unshadowed(dated, SALE, [F.desc(recency)]).drop("step", KIN, recency)) as sales:
+    versions = unshadowed(dated, SALE, [F.desc(recency)]).drop("step", KIN, recency)
+    with materialized(versions, "affected-sales") as sales:
         survivors = first_in_each_state(_filled_in_each_state(sales), SAME_SALE, SALE)
         yield changes_by_step(finish(survivors), SALE)
 
