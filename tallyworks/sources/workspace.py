@@ -80,16 +80,6 @@ def release(*stored: DataFrame) -> None:
         Folder(rows.sparkSession, _work_folders.pop(rows)).remove_temporary()
 
 
-@contextmanager
-def materialized(rows: DataFrame, label: str) -> Iterator[DataFrame]:
-    """`materialize` for the length of a block. Unlike `cached`, it keeps later plans short."""
-    stored = materialize(rows, label)
-    try:
-        yield stored
-    finally:
-        release(stored)
-
-
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors while several writes use them. Lost blocks are recomputed."""
