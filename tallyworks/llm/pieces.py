@@ -24,7 +24,7 @@ from tallyworks.llm import arrays
 from tallyworks.llm.batches import MIB, annotate, as_bytes, as_strings
 from tallyworks.llm.piece_vocabulary import NEVER, SPACE_MARK, MergeHistories, Vocabulary
 
-CHUNK_BYTES = 8 * MIB
+CHUNK_BYTES = 4 * MIB
 INDEXED_BYTES = MIB // 4
 REMEMBERED_PAIR_BITS = 21
 
