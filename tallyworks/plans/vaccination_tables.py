@@ -20,8 +20,9 @@ DELTA_TABLES = {
     "people_fully_vaccinated": "full_vaccination_deltas",
     "total_boosters": "booster_deltas",
 }
-# The changes are computed location by location, so this order costs no further shuffle.
-DELTA_LAYOUT = Layout(sort_by=["location", "date"])
+# The changes are computed location by location, so this order costs no further shuffle. A location
+# has a few hundred readings, and so has a page.
+DELTA_LAYOUT = Layout(sort_by=["location", "date"], page_rows=256)
 
 
 def first_dose_deltas(

@@ -29,6 +29,7 @@ class Layout:
     sort_by: Sequence[str]
     bloom: Sequence[str] = ()
     across_files: bool = False
+    page_rows: int = PAGE_ROWS
 
     def arrange(self, rows: DataFrame) -> DataFrame:
         """The rows in the order in which they are to be written."""
@@ -40,7 +41,7 @@ class Layout:
         """The options for Spark's Parquet writer."""
         options = {
             "parquet.block.size": ROW_GROUP_BYTES,
-            "parquet.page.row.count.limit": PAGE_ROWS,
+            "parquet.page.row.count.limit": self.page_rows,
             "parquet.bloom.filter.adaptive.enabled": True,
         }
         for column in self.bloom:
