@@ -29,10 +29,14 @@ def unsuperseded(rows: DataFrame, newer: DataFrame, key: Sequence[str]) -> DataF
 
 
 def first_to_merge(sizes: Sequence[int]) -> int:
-    """The oldest layer that those above it outweigh by `SIZE_RATIO`; `len(sizes)` if none.
+    """The oldest layer from which on a merge is due; `len(sizes)` if none is.
 
-    Merging from there on keeps the sizes falling geometrically. The number of layers, and how often
-    a row is written again, then grow only with the logarithm of the table's size.
+    Layers are merged once the others outweigh the largest of them by `SIZE_RATIO`, and the whole
+    table once its oldest layer is outweighed. So however uneven they are, the number of layers, and
+    how often a row is written again, grow only with the logarithm of the table's size.
     """
-    outweighed = (at for at, size in enumerate(sizes) if sum(sizes[at + 1 :]) >= SIZE_RATIO * size)
-    return next(outweighed, len(sizes))
+    for at, size in enumerate(sizes):
+        rival = max(sizes[at:]) if at else size
+        if sum(sizes[at:]) - rival >= SIZE_RATIO * rival:
+            return at
+    return len(sizes)

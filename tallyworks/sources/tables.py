@@ -57,6 +57,7 @@ class _Commit:
     partitioning: str | None = None
     key: list[str] = field(default_factory=list)
     folders: list[str] = field(default_factory=list)
+    weights: dict[str, int] = field(default_factory=dict)
     last_written: list[str] = field(default_factory=list)
     progress: dict = field(default_factory=dict)
 
@@ -165,18 +166,26 @@ class Table:
         return [posixpath.join(self.path, name) for name in unused]
 
     def _add_layer(self, rows: DataFrame, key: list[str], progress: Progress | None) -> None:
-        """Put a folder on top of the others, of which those that are due are merged first."""
-        layers = self._state.folders
-        sizes = [Folder(self.spark, posixpath.join(self.path, name)).size() for name in layers]
-        first = first_to_merge(sizes)
-        if first < len(layers):
-            merged = self._current(layers[first:])
-            if self._state.key and first == 0:
-                merged = merged.where(f"{DELETED} IS NOT TRUE")
-            files = math.ceil(sum(sizes[first:]) / MERGED_FILE_BYTES)
-            layers = layers[:first] + self._write(merged.coalesce(files))
+        """Put a folder on top of the others, of which those that are due are merged first.
+
+        A folder is weighed by its rows, once. Bytes would mislead, as small files are mostly
+        footer.
+        """
+        layers, weights = self._state.folders, self._state.weights
+        if len(layers) > 1:
+            weights = {name: weights.get(name) or self._scan([name]).count() + 1 for name in layers}
+            first = first_to_merge(list(weights.values()))
+            if first < len(layers):
+                layers = layers[:first] + self._merge(layers[first:], is_whole_table=first == 0)
         written = self._write(rows)
-        self._record(rows.drop(VERSION, DELETED), layers + written, written, progress, key)
+        self._record(rows.drop(VERSION, DELETED), layers + written, written, progress, key, weights)
+
+    def _merge(self, names: Sequence[str], is_whole_table: bool) -> list[str]:
+        merged = self._current(names)
+        if self._state.key and is_whole_table:
+            merged = merged.where(f"{DELETED} IS NOT TRUE")
+        size = sum(Folder(self.spark, posixpath.join(self.path, name)).size() for name in names)
+        return self._write(merged.coalesce(math.ceil(size / MERGED_FILE_BYTES)))
 
     def _current(self, names: Sequence[str]) -> DataFrame:
         """The rows of these folders, less those that a later one supersedes."""
@@ -223,7 +232,7 @@ class Table:
     ) -> None:
         gone = set(dropped)
         kept = [folder for folder in self._state.folders if folder not in gone]
-        self._record(rows, kept + added, added, progress, key=[])
+        self._record(rows, kept + added, added, progress, key=[], weights={})
 
     def _record(
         self,
@@ -232,6 +241,7 @@ class Table:
         added: list[str],
         progress: Progress | None,
         key: list[str],
+        weights: dict[str, int],
     ) -> None:
         state = dataclasses.replace(
             self._state,
@@ -239,6 +249,7 @@ class Table:
             schema=rows.schema.jsonValue(),
             key=key,
             folders=folders,
+            weights=weights,
             last_written=added,
             progress=dict(progress or {}),
         )
