@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tallyworks.llm import arrays
 from tallyworks.llm.batches import MIB, as_bytes, chunks, group_count, spread
 from tallyworks.llm.parcels import SENT, Route, make_records
-from tallyworks.llm.suffix_sort import BLOCKS, find_repeats, make_block
+from tallyworks.llm.suffix_sort import PASSAGES, find_repeats, passage_rows
 from tallyworks.operators.groups import SaltedGroups
 from tallyworks.sources.workspace import materialize, release
 
@@ -66,8 +66,12 @@ def remove_repeated_substrings(
 
     originals = spread(eligible).join(copies, ROW, "anti")
     shared = materialize(_shared_stretches(originals, min_bytes, blocks), "shared")
-    repeats = find_repeats(_passages(eligible, shared, min_bytes, blocks), min_bytes)
+    runs = find_repeats(_passages(eligible, shared, min_bytes, blocks), min_bytes)
     release(digests, shared)
+    # A text's passages neither touch nor overlap, so neither do the runs found in them.
+    repeats = runs.groupBy(ROW).agg(
+        *(F.sort_array(F.collect_list(end)).alias(f"{end}s") for end in ("start", "stop"))
+    )
 
     def ends(name: str, of_a_copy: Column) -> Column:
         found = F.coalesce(name, F.array().cast("array<long>"))
@@ -161,10 +165,10 @@ def _spread_over_documents(anchors: np.ndarray) -> Sequence[np.ndarray]:
 
 
 def _passages(texts: DataFrame, shared: DataFrame, min_bytes: int, blocks: int) -> DataFrame:
-    """`BLOCKS` of the text under the `shared` stretches."""
+    """`PASSAGES` of the text under the `shared` stretches."""
     route = Route.to(blocks, STRETCH)
 
-    def cut_out(key: tuple, rows: pa.Table, parcels: pa.Table) -> pa.Table:
+    def cut_out(rows: pa.Table, parcels: pa.Table) -> pa.Table:
         stretches = route.receive(parcels)
         docs, which = arrays.dense_ranks(stretches["doc"])
         starts = (which.astype(np.int64) << 32) + stretches["start"]
@@ -176,14 +180,14 @@ def _passages(texts: DataFrame, shared: DataFrame, min_bytes: int, blocks: int)
         keys = zip(rows["doc"].to_pylist(), rows["text_hash"].to_pylist())
         passages = [
             (doc, text_hash, part.start, text[part])
-            for (doc, text_hash), text in sorted(dict(zip(keys, as_bytes(rows["text"]))).items())
+            for (doc, text_hash), text in dict(zip(keys, as_bytes(rows["text"]))).items()
             for part in wanted.get(doc, ())
             if part.start + min_bytes <= len(text)
         ]
-        return make_block(key[0].as_py(), passages)
+        return passage_rows(passages)
 
     by_block = texts.withColumn("block", F.pmod("doc", F.lit(blocks))).groupBy("block")
-    return by_block.cogroup(route.deliver(shared)).applyInArrow(cut_out, BLOCKS)
+    return by_block.cogroup(route.deliver(shared)).applyInArrow(cut_out, PASSAGES)
 
 
 def _next_prime(least: int) -> int:

@@ -1,13 +1,12 @@
 """Sorting the suffixes of many passages by distributed prefix doubling (Manber and Myers, 1993).
 
 Every position holds the rank of the bytes that start there among all such strings. A pass pairs it
-with the rank some way further on, sorts all pairs, and takes their ranks as the new ones, which
-doubles the length covered. A position is discarded once no other document has its string
+with the rank some way further on, has Spark sort all pairs, and takes their ranks as the new ones,
+which doubles the length covered. A position is discarded once no other document has its string
 (Dementiev, Kärkkäinen, Mehnert and Sanders, "Better external memory suffix array construction").
 
-Positions stay in their blocks. In each pass a block sends its distinct pairs to the tasks that
-sort their ranges and gets their ranks back, so a string that occurs a billion times travels once
-per block.
+Positions stay in their blocks, and a block contributes each of its pairs once. Similar passages are
+put into the same block, so a string that occurs a billion times is sorted only a few times over.
 """
 
 from __future__ import annotations
@@ -18,43 +17,52 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.llm import arrays
-from tallyworks.llm.batches import group_count
-from tallyworks.llm.parcels import SENT, Route, compress, decompress, make_records
+from tallyworks.llm.batches import MIB, chunks, group_count
 from tallyworks.sources.workspace import materialize, release
 
+PASSAGES = "doc long, text_hash long, start long, text binary, likeness long"
 BLOCKS = "block long, n_positions long, passages binary, symbols binary, ranks binary"
-REPEATS = "doc long, text_hash long, starts array<long>, stops array<long>"
+RANKS = "block long, rank array<long>, elsewhere array<boolean>, earlier array<boolean>"
+REPEATS = "doc long, text_hash long, start long, stop long"
 
-PASSAGE = np.dtype([("doc", "i8"), ("text_hash", "i8"), ("start", "i8"), ("length", "i8")])
-PAIR = np.dtype([("first", ">u8"), ("second", ">u8"), ("doc", "i8")])
-ANSWER = np.dtype([("rank", "u8"), ("elsewhere", "?"), ("earlier", "?")])
+PLACE = np.dtype([("doc", "i8"), ("text_hash", "i8"), ("start", "i8"), ("length", "i8")])
 
 # Eight bytes, read as a number, are their own rank.
 FIRST_LENGTH = 8
-PAIRS_PER_RANGE = 1_000_000
-# These bound what the splitters between the ranges are chosen from, and their number.
-SAMPLED_BLOCKS = 16
-MAX_RANGES = 1 << 19
+BLOCK_BYTES = MIB // 2
+POSITIONS_PER_TASK = 2 * MIB
+PAIRS_AT_ONCE = 1 << 18
+# Beyond this many tasks each gets more rows, which Spark spills as it sorts them.
+MAX_TASKS = 1 << 19
 
 
-def make_block(number: int, passages: Sequence[tuple[int, int, int, bytes]]) -> pa.Table:
-    """A row of `BLOCKS` from (doc, text hash, start, bytes), in ascending order of these.
+def passage_rows(passages: Sequence[tuple[int, int, int, bytes]]) -> pa.Table:
+    """`PASSAGES` from (doc, text hash, start, at least 16 bytes).
 
-    All passages of a document must be in one block, and the blocks, numbered from 0, should be
-    random shares of the documents.
+    The `likeness` is the least hash of any 16 bytes, which similar passages tend to share.
     """
-    places = np.array([(*place, len(text)) for *place, text in passages], PASSAGE)
-    text = np.frombuffer(b"".join(text + b"\0" for *_, text in passages), np.uint8)
-    return _block_row(number, len(text), places, text, ranks=None)
-
-
-def find_repeats(blocks: DataFrame, min_bytes: int) -> DataFrame:
+    names, kinds = ["doc", "text_hash", "start", "text"], [pa.int64()] * 3 + [pa.binary()]
+    columns = [pa.array([row[at] for row in passages], kind) for at, kind in enumerate(kinds)]
+    likeness = np.empty(0, np.int64)
+    if passages:
+        (data, offsets), width = arrays.binary_parts(columns[-1]), 2 * FIRST_LENGTH
+        hashes = arrays.window_hashes(_prefixes(data.tobytes()), width, covered=FIRST_LENGTH)
+        inside = np.column_stack([offsets[:-1], offsets[1:] - width + 1]).ravel()
+        likeness = np.minimum.reduceat(hashes, inside)[::2].astype(np.int64)
+    return pa.table([*columns, likeness], [*names, "likeness"])
+
+
+def find_repeats(passages: DataFrame, min_bytes: int) -> DataFrame:
     """`REPEATS`: the runs of bytes under a string of `min_bytes` that a smaller doc has as well."""
-    state, length = materialize(blocks, "suffixes"), FIRST_LENGTH
+    stored = materialize(passages, "passages")
+    state, length = materialize(_blocks(stored), "suffixes"), FIRST_LENGTH
+    release(stored)
     while length < min_bytes:
         before, state = state, doubled(state, length, min_bytes)
         release(before)
@@ -62,99 +70,144 @@ def find_repeats(blocks: DataFrame, min_bytes: int) -> DataFrame:
     return state
 
 
+def make_block(number: int, passages: Sequence[tuple[int, int, int, bytes]]) -> pa.Table:
+    """A row of `BLOCKS` from (doc, text hash, start, bytes)."""
+    places = np.array([(*place, len(text)) for *place, text in passages], PLACE)
+    text = np.frombuffer(b"".join(text + b"\0" for *_, text in passages), np.uint8)
+    return _block_row(number, len(text), places, text, ranks=None)
+
+
 def doubled(state: DataFrame, length: int, goal: int) -> DataFrame:
     """One pass over `BLOCKS` that rank `length` bytes; on reaching `goal` it gives `REPEATS`."""
     step = min(length, goal - length)
-    positions, last_block = state.agg(F.sum("n_positions"), F.max("block")).fillna(0).first()
-    splitters, back = _splitters(state, step, positions), Route.to(last_block + 1, ANSWER)
-    ranked = _sort_and_rank(state, step, splitters, back, is_last=length + step == goal)
-    answers = materialize(ranked, "ranks")
-    reranked = materialize(_rerank(state, answers, back, step, length + step, goal), "suffixes")
-    release(answers)
+    tasks = _tasks(state, state.agg(F.sum("n_positions")).first()[0])
+    pairs = sorted_pairs(state, step, tasks, with_docs=length + step == goal)
+    ranks = materialize(pairs.mapInArrow(_number_pairs, RANKS), "ranks")
+    reranked = materialize(_rerank(state, ranks, tasks, step, length + step, goal), "suffixes")
+    release(ranks)
     return reranked
 
 
-def _sort_and_rank(
-    state: DataFrame, step: int, splitters: np.ndarray, back: Route, is_last: bool
-) -> DataFrame:
-    """Parcels of `ANSWER`s for each block from each `source` range, one per distinct pair."""
-    out = Route.to(len(splitters) + 1, PAIR)
+def sorted_pairs(state: DataFrame, step: int, tasks: int, with_docs: bool) -> DataFrame:
+    """Each `block`'s distinct pairs of a `first` and a `second` rank, in one order over all tasks.
 
-    def send_pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in read_blocks(batches):
-            pairs = block.distinct_pairs(step)
-            if not is_last:
-                # Which document came first matters only in the end, and zeros take no room.
-                pairs["doc"] = 0
-            cuts = np.searchsorted(_sort_keys(pairs), splitters)
-            ranges = np.cumsum(np.bincount(cuts, minlength=len(pairs))[: len(pairs)])
-            yield out.send(pairs, ranges, block.number)
-
-    def rank_range(key: tuple, parcels: pa.Table) -> pa.Table:
-        (pairs, blocks), number = out.receive_by_source(parcels), key[0].as_py()
-        keys = _sort_keys(pairs).copy()
-        # The quick sort by the first rank leaves the slow one by both little to do.
-        order, _ = arrays.sort_integers(pairs["first"] - pairs["first"].min())
-        order = order.take(np.argsort(keys.take(order), kind="stable"))
-        is_new = arrays.changes(*keys.take(order).view(np.uint64).reshape(-1, 2).T)
-        docs, starts, rank = pairs["doc"].take(order), np.flatnonzero(is_new), np.cumsum(is_new) - 1
-        elsewhere = ~(is_new & np.roll(is_new, -1))
-        earlier = np.minimum.reduceat(docs, starts)[rank] < docs
-        answers = np.empty(len(pairs), ANSWER)
-        answers.put(order, make_records(ANSWER, (number << 32) + rank, elsewhere, earlier))
-        return pa.table(back.send(answers, blocks, number))
-
-    return out.deliver(state.mapInArrow(send_pairs, SENT)).applyInArrow(rank_range, SENT)
-
-
-def _splitters(state: DataFrame, step: int, positions: int) -> np.ndarray:
-    """Sort keys that cut the distinct pairs into ranges of similar size. They change no result."""
-    ranges = min(group_count(state, positions, PAIRS_PER_RANGE), MAX_RANGES)
-
-    def sample(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    Only the last pass needs to know the smallest `doc` in which a block has the pair.
+    """
+    order = ["first", "second", "doc"] if with_docs else ["first", "second"]
+
+    def list_pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in read_blocks(batches):
-            keys = _evenly_spaced(_sort_keys(block.distinct_pairs(step)), ranges)
-            yield pa.record_batch({"keys": [keys.tobytes()]})
+            pairs = block.pairs(step)
+            columns = [pairs.first, pairs.second, *([pairs.least_doc] if with_docs else [])]
+            blocks = np.full(len(pairs.first), block.number)
+            yield pa.record_batch([*columns, blocks], [*order, "block"])
 
-    samples = state.where(F.col("block") < SAMPLED_BLOCKS).mapInArrow(sample, "keys binary")
-    keys = np.frombuffer(b"".join(row[0] for row in samples.collect()), "S16")
-    return np.unique(_evenly_spaced(np.sort(keys), ranges))
+    pairs = state.mapInArrow(list_pairs, ", ".join(f"{name} long" for name in [*order, "block"]))
+    return pairs.repartitionByRange(tasks, "first", "second").sortWithinPartitions(order)
+
+
+def _blocks(passages: DataFrame) -> DataFrame:
+    """`BLOCKS` of neighbours in likeness. A passage with very many copies fills several."""
+
+    def fill(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number, chunk in enumerate(chunks(batches, "text", BLOCK_BYTES), _first_number()):
+            yield from make_block(number, list(zip(*chunk.to_pydict().values()))).to_batches()
+
+    tasks = _tasks(passages, passages.agg(F.sum(F.length("text"))).first()[0])
+    order = ["likeness", "doc", "text_hash", "start"]
+    ordered = passages.repartitionByRange(tasks, *order).sortWithinPartitions(order)
+    return ordered.drop("likeness").mapInArrow(fill, BLOCKS)
+
+
+def _number_pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """`RANKS` of a task's sorted pairs, as lists for each block.
+
+    `elsewhere` is false only if no other block has the pair, and `earlier` tells whether another
+    has it in a smaller doc.
+    """
+    base, carried = _first_number(), []
+    for portion in _portions(batches):
+        # Equal pairs may go on from the last portion, so the first of them is read again.
+        pairs, own = pa.Table.from_batches([*carried, *portion]), slice(len(carried), None)
+        is_new = arrays.changes(pairs["first"].to_numpy(), pairs["second"].to_numpy())
+        heads, which = np.flatnonzero(is_new), np.cumsum(is_new) - 1
+        elsewhere = ~(is_new & np.append(is_new[1:], False))
+        docs = pairs["doc"].to_numpy() if "doc" in pairs.column_names else np.zeros_like(is_new)
+        earlier = docs.take(heads).take(which) < docs
+        columns = (pairs["block"].to_numpy(), base + which, elsewhere, earlier)
+        yield _lists_by_block(*(column[own] for column in columns))
+        base, carried = base + int(which[-1]), pairs.take(heads[-1:]).to_batches()
+
+
+def _portions(batches: Iterable[pa.RecordBatch]) -> Iterator[list[pa.RecordBatch]]:
+    portion, rows = [], 0
+    for batch in batches:
+        portion.append(batch)
+        rows += len(batch)
+        if rows >= PAIRS_AT_ONCE:
+            yield portion
+            portion, rows = [], 0
+    if rows:
+        yield portion
+
+
+def _lists_by_block(blocks: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
+    order, blocks = arrays.sort_integers(blocks)
+    starts = np.flatnonzero(arrays.changes(blocks))
+    offsets = np.append(starts, len(blocks))
+    lists = [arrays.list_array(column.take(order), offsets) for column in columns]
+    return pa.record_batch([blocks[starts], *lists], ["block", "rank", "elsewhere", "earlier"])
 
 
 def _rerank(
-    state: DataFrame, answers: DataFrame, back: Route, step: int, length: int, goal: int
+    state: DataFrame, ranks: DataFrame, tasks: int, step: int, length: int, goal: int
 ) -> DataFrame:
     """`BLOCKS` with the ranks of `length` bytes, or `REPEATS` if that is the `goal`."""
 
-    def apply(rows: pa.Table, parcels: pa.Table) -> pa.Table:
+    def apply(rows: pa.Table, lists: pa.Table) -> pa.Table:
         (block,) = read_blocks(rows.to_batches())
-        pairs, (received, _) = block.sorted_pairs(step), back.receive_by_source(parcels)
+        rank, elsewhere, earlier = (
+            pc.list_flatten(lists[name]).to_numpy() for name in ("rank", "elsewhere", "earlier")
+        )
+        # Ranks ascend as their pairs do, which tells whose they are.
+        pairs, order = block.pairs(step), np.argsort(rank, kind="stable")
         if length == goal:
-            return block.repeats(pairs, received, length)
-        return block.reranked(pairs, received, least_run=goal - length + 1)
+            return block.repeats(pairs, earlier[order], length)
+        return block.reranked(pairs, rank[order], elsewhere[order], least_run=goal - length + 1)
 
-    together = state.groupBy("block").cogroup(back.deliver(answers))
-    return together.applyInArrow(apply, REPEATS if length == goal else BLOCKS)
+    state, ranks = (rows.repartition(tasks, "block").groupBy("block") for rows in (state, ranks))
+    return state.cogroup(ranks).applyInArrow(apply, REPEATS if length == goal else BLOCKS)
 
 
 @dataclass(frozen=True)
-class _SortedPairs:
-    """A block's positions in the order of their pairs of symbols, which `keys` holds packed."""
+class _Pairs:
+    """A block's distinct pairs in ascending order, and its `positions` grouped by them."""
 
+    first: np.ndarray
+    second: np.ndarray
     positions: np.ndarray
-    docs: np.ndarray
-    keys: np.ndarray
     is_new: np.ndarray
+    passages: np.ndarray
 
     @cached_property
     def which(self) -> np.ndarray:
-        """For each position, the index of its pair among the distinct ones."""
+        """For each position, the index of its pair."""
         return np.cumsum(self.is_new) - 1
 
+    @cached_property
+    def docs(self) -> np.ndarray:
+        """For each position, its doc."""
+        return np.repeat(self.passages["doc"], self.passages["length"] + 1).take(self.positions)
+
+    @property
+    def least_doc(self) -> np.ndarray:
+        """For each pair, the smallest doc of the block that has it."""
+        return np.minimum.reduceat(self.docs, np.flatnonzero(self.is_new))
+
     @property
     def is_later(self) -> np.ndarray:
         """For each position, whether a smaller doc of the block has its pair too."""
-        return self.docs > self.docs.compress(self.is_new).take(self.which)
+        return self.docs > self.least_doc.take(self.which)
 
 
 @dataclass(frozen=True)
@@ -166,26 +219,21 @@ class Block:
     symbols: np.ndarray
     ranks: np.ndarray
 
-    def sorted_pairs(self, step: int) -> _SortedPairs:
+    def pairs(self, step: int) -> _Pairs:
         """Pair each position with the one `step` further on, if neither is discarded."""
         first, second = self.symbols[:-step], self.symbols[step:]
         is_paired, bits = np.minimum(first, second) > 0, len(self.ranks).bit_length()
         order, keys = arrays.sort_integers((first.astype(np.int64) << bits | second)[is_paired])
-        positions = np.flatnonzero(is_paired).take(order)
-        docs = np.repeat(self.passages["doc"], self.passages["length"] + 1).take(positions)
-        return _SortedPairs(positions, docs, keys, arrays.changes(keys))
-
-    def distinct_pairs(self, step: int) -> np.ndarray:
-        """The `PAIR`s of ranks in ascending order, each with the smallest doc that has it."""
-        pairs, bits = self.sorted_pairs(step), len(self.ranks).bit_length()
-        heads, ranks = np.flatnonzero(pairs.is_new), np.insert(self.ranks, 0, 0)
-        keys = pairs.keys.take(heads)
-        first, second = ranks.take(keys >> bits), ranks.take(keys & (1 << bits) - 1)
-        return make_records(PAIR, first, second, pairs.docs.take(heads))
-
-    def reranked(self, pairs: _SortedPairs, answers: np.ndarray, least_run: int) -> pa.Table:
+        is_new = arrays.changes(keys)
+        keys = keys.compress(is_new)
+        ranks = (self.ranks.take(each - 1) for each in (keys >> bits, keys & (1 << bits) - 1))
+        return _Pairs(*ranks, np.flatnonzero(is_paired).take(order), is_new, self.passages)
+
+    def reranked(
+        self, pairs: _Pairs, ranks: np.ndarray, elsewhere: np.ndarray, least_run: int
+    ) -> pa.Table:
         """The next state. A repeat needs `least_run` positions in a row that aren't unique."""
-        shared = answers["elsewhere"].copy()
+        shared = elsewhere.copy()
         shared[pairs.which.compress(pairs.is_later)] = True
         symbols = np.zeros_like(self.symbols)
         symbols[pairs.positions] = (np.cumsum(shared, dtype=np.int32) * shared).take(pairs.which)
@@ -193,36 +241,19 @@ class Block:
         short = stops - starts < least_run
         symbols[arrays.expand_ranges(starts[short], (stops - starts)[short])] = 0
         size = np.count_nonzero(symbols)
-        return _block_row(self.number, size, self.passages, symbols, answers["rank"][shared])
+        return _block_row(self.number, size, self.passages, symbols, ranks[shared])
 
-    def repeats(self, pairs: _SortedPairs, answers: np.ndarray, length: int) -> pa.Table:
+    def repeats(self, pairs: _Pairs, earlier: np.ndarray, length: int) -> pa.Table:
         """The runs of bytes under the pairs that a smaller doc has too, here or elsewhere."""
         is_repeat = np.zeros(len(self.symbols), bool)
-        is_repeat[pairs.positions] = pairs.is_later | answers["earlier"].take(pairs.which)
+        is_repeat[pairs.positions] = pairs.is_later | earlier.take(pairs.which)
         starts, stops = arrays.true_runs(is_repeat)
         starts, stops = arrays.merge_ranges(starts, stops - 1 + length)
         offsets = arrays.offsets_of(self.passages["length"] + 1)
         at = np.searchsorted(offsets, starts, side="right") - 1
-        docs, hashes = self.passages["doc"][at], self.passages["text_hash"][at]
-        shift, firsts = self.passages["start"][at] - offsets[at], arrays.changes(docs, hashes)
-        lists = np.append(np.flatnonzero(firsts), len(at))
-        starts, stops = (arrays.list_array(ends + shift, lists) for ends in (starts, stops))
-        rows = {"doc": docs[firsts], "text_hash": hashes[firsts], "starts": starts, "stops": stops}
-        return pa.table(rows)
-
-
-def _block_row(
-    number: int, size: int, passages: np.ndarray, symbols: np.ndarray, ranks: np.ndarray | None
-) -> pa.Table:
-    """Without `ranks`, `symbols` is still the text. A block without positions has no row."""
-    row = {
-        "block": [number],
-        "n_positions": [size],
-        "passages": [compress(passages)],
-        "symbols": [symbols.tobytes() if ranks is None else compress(symbols)],
-        "ranks": pa.array([None if ranks is None else compress(ranks)], pa.binary()),
-    }
-    return pa.table(row).slice(0, min(size, 1))
+        shift = self.passages["start"][at] - offsets[at]
+        rows = {name: self.passages[name][at] for name in ("doc", "text_hash")}
+        return pa.table({**rows, "start": starts + shift, "stop": stops + shift})
 
 
 def read_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
@@ -230,26 +261,46 @@ def read_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
     for batch in batches:
         for at in range(len(batch)):
             (row,) = batch.slice(at, 1).to_pylist()
-            passages = decompress(row["passages"], PASSAGE)
+            passages = np.frombuffer(row["passages"], PLACE)
             if row["ranks"] is None:
                 symbols, ranks = _first_ranks(row["symbols"], passages["length"])
             else:
-                symbols, ranks = decompress(row["symbols"], "i4"), decompress(row["ranks"], "u8")
+                symbols = np.frombuffer(row["symbols"], np.int32)
+                ranks = np.frombuffer(row["ranks"], np.int64)
             yield Block(row["block"], passages, symbols, ranks)
 
 
+def _block_row(
+    number: int, size: int, passages: np.ndarray, symbols: np.ndarray, ranks: np.ndarray | None
+) -> pa.Table:
+    """Without `ranks`, `symbols` is still the text. A block without positions has no row."""
+    row = {
+        "block": [number],
+        "n_positions": [size],
+        "passages": [passages.tobytes()],
+        "symbols": [symbols.tobytes()],
+        "ranks": pa.array([None if ranks is None else ranks.tobytes()], pa.binary()),
+    }
+    return pa.table(row).slice(0, min(size, 1))
+
+
 def _first_ranks(text: bytes, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    prefixes = np.ndarray(len(text), ">u8", text + bytes(FIRST_LENGTH), strides=(1,))
-    ranks, symbols = arrays.dense_ranks(prefixes.astype(np.uint64))
+    ranks, symbols = arrays.dense_ranks(_prefixes(text))
     symbols += 1
     symbols[np.cumsum(lengths + 1)[:, None] - 1 - np.arange(FIRST_LENGTH)] = 0
-    return symbols, ranks
+    # Spark's integers are signed, and keep the order of the bytes once the top bit is flipped.
+    return symbols, (ranks ^ np.uint64(1 << 63)).view(np.int64)
+
+
+def _prefixes(text: bytes) -> np.ndarray:
+    """The eight bytes from each position on, as a number."""
+    return np.ndarray(len(text), ">u8", text + bytes(FIRST_LENGTH), strides=(1,)).astype(np.uint64)
 
 
-def _sort_keys(pairs: np.ndarray) -> np.ndarray:
-    """Both ranks as one string of bytes, which sorts as the pair does."""
-    return pairs.view([("key", "S16"), ("doc", "i8")])["key"]
+def _tasks(rows: DataFrame, positions: int | None) -> int:
+    return min(group_count(rows, positions or 0, POSITIONS_PER_TASK), MAX_TASKS)
 
 
-def _evenly_spaced(values: np.ndarray, count: int) -> np.ndarray:
-    return values[np.unique(np.arange(count) * len(values) // count)] if len(values) else values
+def _first_number() -> int:
+    """Where this task starts to count: beyond all earlier tasks, and alike if it is run again."""
+    return TaskContext.get().partitionId() << 36

@@ -8,10 +8,10 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tallyworks.llm import parcels, queries, substring_dedup
+from tallyworks.llm import parcels, queries, substring_dedup, suffix_sort
 from tallyworks.llm.substring_dedup import remove_repeated_substrings
-from tallyworks.llm.suffix_sort import doubled, make_block, read_blocks
-from tests.llm.support import DOCUMENTS, ODD_TEXTS, by_id, documents, prose, sample_rows
+from tallyworks.llm.suffix_sort import doubled, make_block, read_blocks, sorted_pairs
+from tests.llm.support import DOCUMENTS, ODD_TEXTS, by_id, documents, plan_of, prose, sample_rows
 from tests.support import assert_same_rows
 
 
@@ -92,6 +92,35 @@ def test_ranks_are_in_the_order_of_the_suffixes_across_all_blocks(spark):
     assert [prefix for _, prefix in sorted(dict(ranked).items())] == sorted(prefixes)
 
 
+def test_spark_sorts_each_distinct_pair_of_a_block_once(spark):
+    text = prose(1, 60).encode()
+    state = spark.createDataFrame(make_block(0, [(doc, 0, 0, text) for doc in (7, 3, 5)]))
+    pairs = sorted_pairs(state, 8, tasks=4, with_docs=True)
+    assert "Exchange rangepartitioning(first" in plan_of(pairs) and "Sort [first" in plan_of(pairs)
+    rows = pairs.collect()
+    assert rows == sorted(rows) and {row.doc for row in rows} == {3}
+    assert len(rows) == len({text[at : at + 16] for at in range(len(text) - 15)})
+
+
+def test_a_passage_of_most_documents_fills_many_blocks(spark, monkeypatch):
+    monkeypatch.setattr(suffix_sort, "BLOCK_BYTES", 500)
+    common = prose(0, 25)
+    texts = [prose(doc, 12) + common[doc % 9 :] + prose(doc // 2 + 500, 14) for doc in range(200)]
+    assert_exact(spark, list(enumerate(texts)), 50)
+
+
+@pytest.mark.parametrize("portion", [1, 2, 3, 100])
+def test_equal_pairs_share_a_rank_across_portions(monkeypatch, portion):
+    monkeypatch.setattr(suffix_sort, "PAIRS_AT_ONCE", portion)
+    monkeypatch.setattr(suffix_sort, "_first_number", lambda: 10)
+    pairs = {"first": [1, 1, 1, 1, 2, 2], "second": [4, 5, 5, 5, 5, 5], "doc": [9, 2, 2, 3, 1, 8]}
+    batches = pa.table({**pairs, "block": range(6)}).to_batches(max_chunksize=1)
+    found = pa.Table.from_batches(suffix_sort._number_pairs(batches)).to_pydict()
+    assert found["rank"] == [[10], [11], [11], [11], [12], [12]]
+    assert found["earlier"] == [[False], [False], [False], [True], [False], [True]]
+    assert found["elsewhere"][1:] == [[True]] * 5
+
+
 def test_nothing_to_remove(spark):
     assert remove_repeated_substrings(documents(spark, [])).collect() == []
     with pytest.raises(ValueError, match="min_bytes"):
