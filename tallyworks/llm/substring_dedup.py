@@ -66,8 +66,10 @@ def remove_repeated_substrings(
 
     originals = spread(eligible).join(copies, ROW, "anti")
     shared = materialize(_shared_stretches(originals, min_bytes, blocks), "shared")
-    runs = find_repeats(_passages(eligible, shared, min_bytes, blocks), min_bytes)
+    passages = materialize(_passages(eligible, shared, min_bytes, blocks), "passages")
     release(digests, shared)
+    runs = find_repeats(passages, min_bytes)
+    release(passages)
     # A text's passages neither touch nor overlap, so neither do the runs found in them.
     repeats = runs.groupBy(ROW).agg(
         *(F.sort_array(F.collect_list(end)).alias(f"{end}s") for end in ("start", "stop"))

@@ -24,11 +24,13 @@ from pyspark.sql import functions as F
 
 from tallyworks.llm import arrays
 from tallyworks.llm.batches import MIB, chunks, group_count
+from tallyworks.llm.parcels import compress, decompress
 from tallyworks.sources.workspace import materialize, release
 
 PASSAGES = "doc long, text_hash long, start long, text binary, likeness long"
 BLOCKS = "block long, n_positions long, passages binary, symbols binary, ranks binary"
-RANKS = "block long, rank array<long>, elsewhere array<boolean>, earlier array<boolean>"
+# Ascending ranks, as the least and the rise to each. Small numbers take little room in Parquet.
+RANKS = "block long, least long, rise array<int>, elsewhere array<boolean>, earlier array<boolean>"
 REPEATS = "doc long, text_hash long, start long, stop long"
 
 PLACE = np.dtype([("doc", "i8"), ("text_hash", "i8"), ("start", "i8"), ("length", "i8")])
@@ -36,8 +38,9 @@ PLACE = np.dtype([("doc", "i8"), ("text_hash", "i8"), ("start", "i8"), ("length"
 # Eight bytes, read as a number, are their own rank.
 FIRST_LENGTH = 8
 BLOCK_BYTES = MIB // 2
-POSITIONS_PER_TASK = 2 * MIB
-PAIRS_AT_ONCE = 1 << 18
+POSITIONS_PER_TASK = 4 * MIB
+POSITIONS_PER_RANGE = 750_000
+PAIRS_AT_ONCE = 1 << 19
 # Beyond this many tasks each gets more rows, which Spark spills as it sorts them.
 MAX_TASKS = 1 << 19
 
@@ -59,10 +62,11 @@ def passage_rows(passages: Sequence[tuple[int, int, int, bytes]]) -> pa.Table:
 
 
 def find_repeats(passages: DataFrame, min_bytes: int) -> DataFrame:
-    """`REPEATS`: the runs of bytes under a string of `min_bytes` that a smaller doc has as well."""
-    stored = materialize(passages, "passages")
-    state, length = materialize(_blocks(stored), "suffixes"), FIRST_LENGTH
-    release(stored)
+    """`REPEATS`: the runs of bytes under a string of `min_bytes` that a smaller doc has as well.
+
+    The `PASSAGES` are read several times, so they should be stored.
+    """
+    state, length = materialize(_blocks(passages), "suffixes"), FIRST_LENGTH
     while length < min_bytes:
         before, state = state, doubled(state, length, min_bytes)
         release(before)
@@ -80,8 +84,9 @@ def make_block(number: int, passages: Sequence[tuple[int, int, int, bytes]]) ->
 def doubled(state: DataFrame, length: int, goal: int) -> DataFrame:
     """One pass over `BLOCKS` that rank `length` bytes; on reaching `goal` it gives `REPEATS`."""
     step = min(length, goal - length)
-    tasks = _tasks(state, state.agg(F.sum("n_positions")).first()[0])
-    pairs = sorted_pairs(state, step, tasks, with_docs=length + step == goal)
+    positions = state.agg(F.sum("n_positions")).first()[0]
+    ranges, tasks = (_tasks(state, positions, n) for n in (POSITIONS_PER_RANGE, POSITIONS_PER_TASK))
+    pairs = sorted_pairs(state, step, ranges, with_docs=length + step == goal)
     ranks = materialize(pairs.mapInArrow(_number_pairs, RANKS), "ranks")
     reranked = materialize(_rerank(state, ranks, tasks, step, length + step, goal), "suffixes")
     release(ranks)
@@ -113,7 +118,8 @@ def _blocks(passages: DataFrame) -> DataFrame:
         for number, chunk in enumerate(chunks(batches, "text", BLOCK_BYTES), _first_number()):
             yield from make_block(number, list(zip(*chunk.to_pydict().values()))).to_batches()
 
-    tasks = _tasks(passages, passages.agg(F.sum(F.length("text"))).first()[0])
+    positions = passages.agg(F.sum(F.length("text"))).first()[0]
+    tasks = _tasks(passages, positions, POSITIONS_PER_TASK)
     order = ["likeness", "doc", "text_hash", "start"]
     ordered = passages.repartitionByRange(tasks, *order).sortWithinPartitions(order)
     return ordered.drop("likeness").mapInArrow(fill, BLOCKS)
@@ -153,10 +159,24 @@ def _portions(batches: Iterable[pa.RecordBatch]) -> Iterator[list[pa.RecordBatch
 
 def _lists_by_block(blocks: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
     order, blocks = arrays.sort_integers(blocks)
-    starts = np.flatnonzero(arrays.changes(blocks))
+    ranks, *flags = (column.take(order) for column in columns)
+    starts, rises = np.flatnonzero(arrays.changes(blocks)), np.diff(ranks, prepend=0)
+    rises[starts] = 0
     offsets = np.append(starts, len(blocks))
-    lists = [arrays.list_array(column.take(order), offsets) for column in columns]
-    return pa.record_batch([blocks[starts], *lists], ["block", "rank", "elsewhere", "earlier"])
+    lists = [arrays.list_array(column, offsets) for column in (rises.astype(np.int32), *flags)]
+    names = ["block", "least", "rise", "elsewhere", "earlier"]
+    return pa.record_batch([blocks[starts], ranks[starts], *lists], names)
+
+
+def _joined_lists(lists: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """One block's ranks and both flags, in the order of the ranks, which is that of its pairs."""
+    lists = lists.sort_by("least")
+    rises, elsewhere, earlier = (
+        pc.list_flatten(lists[name]).to_numpy() for name in ("rise", "elsewhere", "earlier")
+    )
+    lengths, risen = pc.list_value_length(lists["rise"]).to_numpy(), rises.cumsum(dtype=np.int64)
+    shifts = lists["least"].to_numpy() - risen[arrays.offsets_of(lengths)[:-1]]
+    return risen + np.repeat(shifts, lengths), elsewhere, earlier
 
 
 def _rerank(
@@ -166,14 +186,10 @@ def _rerank(
 
     def apply(rows: pa.Table, lists: pa.Table) -> pa.Table:
         (block,) = read_blocks(rows.to_batches())
-        rank, elsewhere, earlier = (
-            pc.list_flatten(lists[name]).to_numpy() for name in ("rank", "elsewhere", "earlier")
-        )
-        # Ranks ascend as their pairs do, which tells whose they are.
-        pairs, order = block.pairs(step), np.argsort(rank, kind="stable")
+        pairs, (rank, elsewhere, earlier) = block.pairs(step), _joined_lists(lists)
         if length == goal:
-            return block.repeats(pairs, earlier[order], length)
-        return block.reranked(pairs, rank[order], elsewhere[order], least_run=goal - length + 1)
+            return block.repeats(pairs, earlier, length)
+        return block.reranked(pairs, rank, elsewhere, least_run=goal - length + 1)
 
     state, ranks = (rows.repartition(tasks, "block").groupBy("block") for rows in (state, ranks))
     return state.cogroup(ranks).applyInArrow(apply, REPEATS if length == goal else BLOCKS)
@@ -265,8 +281,7 @@ def read_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
             if row["ranks"] is None:
                 symbols, ranks = _first_ranks(row["symbols"], passages["length"])
             else:
-                symbols = np.frombuffer(row["symbols"], np.int32)
-                ranks = np.frombuffer(row["ranks"], np.int64)
+                symbols, ranks = decompress(row["symbols"], "i4"), decompress(row["ranks"], "i8")
             yield Block(row["block"], passages, symbols, ranks)
 
 
@@ -278,8 +293,8 @@ def _block_row(
         "block": [number],
         "n_positions": [size],
         "passages": [passages.tobytes()],
-        "symbols": [symbols.tobytes()],
-        "ranks": pa.array([None if ranks is None else ranks.tobytes()], pa.binary()),
+        "symbols": [symbols.tobytes() if ranks is None else compress(symbols)],
+        "ranks": pa.array([None if ranks is None else compress(ranks)], pa.binary()),
     }
     return pa.table(row).slice(0, min(size, 1))
 
@@ -297,8 +312,8 @@ def _prefixes(text: bytes) -> np.ndarray:
     return np.ndarray(len(text), ">u8", text + bytes(FIRST_LENGTH), strides=(1,)).astype(np.uint64)
 
 
-def _tasks(rows: DataFrame, positions: int | None) -> int:
-    return min(group_count(rows, positions or 0, POSITIONS_PER_TASK), MAX_TASKS)
+def _tasks(rows: DataFrame, positions: int | None, per_task: int) -> int:
+    return min(group_count(rows, positions or 0, per_task), MAX_TASKS)
 
 
 def _first_number() -> int:

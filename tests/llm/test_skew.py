@@ -60,6 +60,7 @@ def hot_dir(tmp_path_factory):
 def small_groups(monkeypatch):
     monkeypatch.setattr("tallyworks.llm.substring_dedup.TEXT_BYTES_PER_BLOCK", 30_000)
     monkeypatch.setattr("tallyworks.llm.suffix_sort.POSITIONS_PER_TASK", 6000)
+    monkeypatch.setattr("tallyworks.llm.suffix_sort.POSITIONS_PER_RANGE", 6000)
     monkeypatch.setattr("tallyworks.llm.language_model.TOKENS_PER_GROUP", 5000)
 
 

@@ -116,7 +116,7 @@ def test_equal_pairs_share_a_rank_across_portions(monkeypatch, portion):
     pairs = {"first": [1, 1, 1, 1, 2, 2], "second": [4, 5, 5, 5, 5, 5], "doc": [9, 2, 2, 3, 1, 8]}
     batches = pa.table({**pairs, "block": range(6)}).to_batches(max_chunksize=1)
     found = pa.Table.from_batches(suffix_sort._number_pairs(batches)).to_pydict()
-    assert found["rank"] == [[10], [11], [11], [11], [12], [12]]
+    assert found["least"] == [10, 11, 11, 11, 12, 12] and found["rise"] == [[0]] * 6
     assert found["earlier"] == [[False], [False], [False], [True], [False], [True]]
     assert found["elsewhere"][1:] == [[True]] * 5
 
