@@ -99,7 +99,7 @@ def build_index(
     id_col: str = "vec_id",
     vector_col: str = "embedding",
     pivots: int | None = None,
-    prefix: int = 128,
+    prefix: int = 32,
     postings: int = 4,
     k: int = 20,
     recall: float = 0.96,
@@ -224,14 +224,40 @@ def _search_file(
         counts = ~met_before & (query_ids[:, None] != ids)
 
         distances = footrule(_unpacked(batch["order"], pivots.prefix), orders, len(pivots.points))
-        distances = np.where(counts, distances, np.float32(np.inf))
-        kth = np.sort(distances, axis=1)[:, :k][:, -1:]
-        query, entry = np.nonzero(counts & (distances <= np.maximum(kth, radius)))
-        scores = _inner_products(_matrix(batch["vector"], pivots.dimensions), query, vectors, entry)
+        points = _matrix(batch["vector"], pivots.dimensions)
+        query, entry = _contenders(points, vectors, _shortlist(distances, counts, radius, k), k)
+        scores = _inner_products(points, query, vectors, entry)
         found.append(_top_matches(query_ids[query], ids[entry], scores, k))
     return pa.Table.from_batches(found)
 
 
+def _shortlist(distances: np.ndarray, counts: np.ndarray, radius: int, k: int) -> np.ndarray:
+    """Of the pairs that count, those within the radius, and at least each query's `k` nearest."""
+    listed = counts & (distances <= radius)
+    few = np.flatnonzero(listed.sum(axis=1) < k)
+    among = np.where(counts[few], distances[few], np.float32(np.inf))
+    listed[few] = counts[few] & (among <= np.sort(among, axis=1)[:, :k][:, -1:])
+    return listed
+
+
+def _contenders(
+    queries: np.ndarray, vectors: np.ndarray, listed: np.ndarray, k: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The listed pairs that may be among their query's best `k`, by one matrix product.
+
+    Its rounding depends on where a vector stands, so whatever rounding could lift stays in.
+    """
+    entries = np.flatnonzero(listed.any(axis=0))
+    listed, vectors = listed[:, entries], vectors[entries]
+    if len(entries) > k:
+        scores = np.where(listed, queries @ vectors.T, -np.inf)
+        largest = np.abs(queries).sum(axis=1) * np.abs(vectors).max()
+        slack = 4 * vectors.shape[1] * np.finfo(np.float64).eps * largest
+        listed &= ~(scores < (np.partition(scores, -k, axis=1)[:, -k] - slack)[:, None])
+    query, entry = np.nonzero(listed)
+    return query, entries[entry]
+
+
 def _calibrated(
     index: PermutationIndex, trials: pa.Table, k: int, recall: float
 ) -> PermutationIndex:

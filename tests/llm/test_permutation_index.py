@@ -1,5 +1,6 @@
 """The permutation index against brute force."""
 
+import dataclasses
 import math
 
 import numpy as np
@@ -49,6 +50,19 @@ def test_clusters_of_any_length_and_a_hot_vector_in_small_tiles(spark):
     assert measure_recall(found, exact_neighbours(table, asked)) >= 0.9
 
 
+def test_without_limits_the_search_equals_brute_force_ties_included(spark):
+    vectors = np.random.default_rng(2).integers(1, 5, (600, 6)) * np.array([1, -1, 1, 8, 1, 0.5])
+    table = spark.createDataFrame(list(enumerate(vectors.tolist())), VECTORS)
+    index = dataclasses.replace(build_index(table, pivots=8), probes=8, radius=72)
+    expected = [
+        (query, rank, int(entry), float(vectors[entry] @ vectors[query]))
+        for query in range(0, 600, 20)
+        for order in [np.argsort(-(vectors @ vectors[query]), kind="stable")]
+        for rank, entry in enumerate(order[order != query][:20], 1)
+    ]
+    assert sorted(rows_of(index.search(table.where("vec_id % 20 = 0")))) == expected
+
+
 def test_odd_vectors_ties_and_fewer_candidates_than_asked_for(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [1.0, -math.inf]]
     rows = [(0, [1.0, 2.0]), (3, [0.0, 1.0]), (2, [2.0]), (2, [2.0]), (1, [-1.0, 0.0])]
