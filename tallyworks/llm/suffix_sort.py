@@ -7,6 +7,8 @@ which doubles the length covered. A position is discarded once no other document
 
 Positions stay in their blocks, and a block contributes each of its pairs once. Similar passages are
 put into the same block, so a string that occurs a billion times is sorted only a few times over.
+Once the sort shows that a string is in one block alone, so are all that contain it, and that block
+goes on doubling them by itself.
 """
 
 from __future__ import annotations
@@ -37,6 +39,8 @@ PLACE = np.dtype([("doc", "i8"), ("text_hash", "i8"), ("start", "i8"), ("length"
 
 # Eight bytes, read as a number, are their own rank.
 FIRST_LENGTH = 8
+# In place of the rank of a string that no other block has.
+ONLY_HERE = -1
 BLOCK_BYTES = MIB // 2
 POSITIONS_PER_TASK = 4 * MIB
 POSITIONS_PER_RANGE = 750_000
@@ -94,7 +98,7 @@ def doubled(state: DataFrame, length: int, goal: int) -> DataFrame:
 
 
 def sorted_pairs(state: DataFrame, step: int, tasks: int, with_docs: bool) -> DataFrame:
-    """Each `block`'s distinct pairs of a `first` and a `second` rank, in one order over all tasks.
+    """The pairs of a `first` and a `second` rank that each `block` sends, in one global order.
 
     Only the last pass needs to know the smallest `doc` in which a block has the pair.
     """
@@ -103,9 +107,9 @@ def sorted_pairs(state: DataFrame, step: int, tasks: int, with_docs: bool) -> Da
     def list_pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in read_blocks(batches):
             pairs = block.pairs(step)
-            columns = [pairs.first, pairs.second, *([pairs.least_doc] if with_docs else [])]
+            docs = [pairs.least_doc[pairs.is_sent]] if with_docs else []
             blocks = np.full(len(pairs.first), block.number)
-            yield pa.record_batch([*columns, blocks], [*order, "block"])
+            yield pa.record_batch([pairs.first, pairs.second, *docs, blocks], [*order, "block"])
 
     pairs = state.mapInArrow(list_pairs, ", ".join(f"{name} long" for name in [*order, "block"]))
     return pairs.repartitionByRange(tasks, "first", "second").sortWithinPartitions(order)
@@ -197,10 +201,14 @@ def _rerank(
 
 @dataclass(frozen=True)
 class _Pairs:
-    """A block's distinct pairs in ascending order, and its `positions` grouped by them."""
+    """A block's `positions`, grouped by their distinct pairs in ascending order.
+
+    A pair `is_sent` if other blocks have both its halves; `first` and `second` are their ranks.
+    """
 
     first: np.ndarray
     second: np.ndarray
+    is_sent: np.ndarray
     positions: np.ndarray
     is_new: np.ndarray
     passages: np.ndarray
@@ -225,6 +233,12 @@ class _Pairs:
         """For each position, whether a smaller doc of the block has its pair too."""
         return self.docs > self.least_doc.take(self.which)
 
+    def for_all(self, answers: np.ndarray, otherwise: int | bool) -> np.ndarray:
+        """A value for each pair, from the `answers` for those that were sent."""
+        values = np.full(len(self.is_sent), otherwise)
+        values[self.is_sent] = answers
+        return values
+
 
 @dataclass(frozen=True)
 class Block:
@@ -234,6 +248,7 @@ class Block:
     passages: np.ndarray
     symbols: np.ndarray
     ranks: np.ndarray
+    maybe_elsewhere: np.ndarray
 
     def pairs(self, step: int) -> _Pairs:
         """Pair each position with the one `step` further on, if neither is discarded."""
@@ -242,14 +257,17 @@ class Block:
         order, keys = arrays.sort_integers((first.astype(np.int64) << bits | second)[is_paired])
         is_new = arrays.changes(keys)
         keys = keys.compress(is_new)
-        ranks = (self.ranks.take(each - 1) for each in (keys >> bits, keys & (1 << bits) - 1))
-        return _Pairs(*ranks, np.flatnonzero(is_paired).take(order), is_new, self.passages)
+        halves = (keys >> bits) - 1, (keys & (1 << bits) - 1) - 1
+        is_sent = np.logical_and(*map(self.maybe_elsewhere.take, halves))
+        ranks = (self.ranks.take(half.compress(is_sent)) for half in halves)
+        return _Pairs(*ranks, is_sent, np.flatnonzero(is_paired).take(order), is_new, self.passages)
 
     def reranked(
         self, pairs: _Pairs, ranks: np.ndarray, elsewhere: np.ndarray, least_run: int
     ) -> pa.Table:
         """The next state. A repeat needs `least_run` positions in a row that aren't unique."""
-        shared = elsewhere.copy()
+        ranks = pairs.for_all(np.where(elsewhere, ranks, ONLY_HERE), otherwise=ONLY_HERE)
+        shared = ranks != ONLY_HERE
         shared[pairs.which.compress(pairs.is_later)] = True
         symbols = np.zeros_like(self.symbols)
         symbols[pairs.positions] = (np.cumsum(shared, dtype=np.int32) * shared).take(pairs.which)
@@ -261,7 +279,7 @@ class Block:
 
     def repeats(self, pairs: _Pairs, earlier: np.ndarray, length: int) -> pa.Table:
         """The runs of bytes under the pairs that a smaller doc has too, here or elsewhere."""
-        is_repeat = np.zeros(len(self.symbols), bool)
+        is_repeat, earlier = np.zeros(len(self.symbols), bool), pairs.for_all(earlier, False)
         is_repeat[pairs.positions] = pairs.is_later | earlier.take(pairs.which)
         starts, stops = arrays.true_runs(is_repeat)
         starts, stops = arrays.merge_ranges(starts, stops - 1 + length)
@@ -280,9 +298,10 @@ def read_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
             passages = np.frombuffer(row["passages"], PLACE)
             if row["ranks"] is None:
                 symbols, ranks = _first_ranks(row["symbols"], passages["length"])
+                yield Block(row["block"], passages, symbols, ranks, np.ones(len(ranks), bool))
             else:
                 symbols, ranks = decompress(row["symbols"], "i4"), decompress(row["ranks"], "i8")
-            yield Block(row["block"], passages, symbols, ranks)
+                yield Block(row["block"], passages, symbols, ranks, ranks != ONLY_HERE)
 
 
 def _block_row(

@@ -102,6 +102,16 @@ def test_spark_sorts_each_distinct_pair_of_a_block_once(spark):
     assert len(rows) == len({text[at : at + 16] for at in range(len(text) - 15)})
 
 
+def test_strings_of_one_block_alone_are_not_sorted_again(spark):
+    own, common = b"abcdefghijklmnopqrstuvwxyz0123456789", prose(1, 9).encode()
+    blocks = [
+        make_block(0, [(0, 0, 0, own), (1, 0, 0, own), (2, 0, 0, common)]),
+        make_block(1, [(3, 0, 0, common)]),
+    ]
+    state = doubled(spark.createDataFrame(pa.concat_tables(blocks)), 8, 50)
+    assert sorted_pairs(state, 16, tasks=2, with_docs=False).count() == 2 * (len(common) - 31)
+
+
 def test_a_passage_of_most_documents_fills_many_blocks(spark, monkeypatch):
     monkeypatch.setattr(suffix_sort, "BLOCK_BYTES", 500)
     common = prose(0, 25)
