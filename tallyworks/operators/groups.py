@@ -73,6 +73,15 @@ def shuffle_tasks(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Have the next join of `rows`, or of what is made of them, shuffle both of its sides.
+
+    Spark judges a side by the compressed files under it, however often `explode` has multiplied
+    their rows. So it would collect gigabytes on the driver, expecting a few megabytes.
+    """
+    return rows.hint("merge")
+
+
 def top_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], limit: int, rank: str
 ) -> DataFrame:

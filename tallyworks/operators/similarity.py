@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyworks.operators.groups import SaltedGroups
+from tallyworks.operators.groups import SaltedGroups, never_broadcast
 
 
 def lowest_neighbours(
@@ -28,7 +28,8 @@ def lowest_neighbours(
     by_id = Window.partitionBy("_hash", *key).orderBy(id_column)
     own = F.col("_own")
     lowest, following = F.first(own).over(by_id), F.lead(own).over(by_id)
-    keys = _edit_keys(texts.join(_forks(texts, block, text, id_column), id_column), text)
+    forks = _forks(texts, block, text, id_column)
+    keys = _edit_keys(never_broadcast(texts).join(forks, id_column), text)
     return (
         keys.withColumns({"_hash": F.xxhash64(*key), "_own": F.struct(id_column, text)})
         .withColumn("_best", F.when(lowest != own, lowest).otherwise(following))
@@ -67,7 +68,7 @@ def _forks(texts: DataFrame, block: Sequence[str], text: str, id_column: str) ->
     by_stem = SaltedGroups(["stem"], spread_by=[id_column])
     forks = by_stem.aggregate(stems, parts=F.min("next") != F.max("next")).where("parts")
     return (
-        by_stem.attach(stems, forks)
+        by_stem.attach(never_broadcast(stems), forks)
         .groupBy(id_column)
         .agg(
             F.collect_list(F.when(F.col("from_end") == 0, length)).alias("_prefix_lengths"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions.text import tidy
-from tallyworks.operators.groups import SaltedGroups
+from tallyworks.operators.groups import SaltedGroups, never_broadcast
 from tallyworks.operators.similarity import lowest_neighbours
 from tallyworks.sources.workspace import materialize
 
@@ -33,7 +33,7 @@ def near_duplicate_sales(sales: DataFrame) -> DataFrame:
     alike_id = F.when(F.col("same_as_first"), F.col("second_id")).otherwise(F.col("first_id"))
     distance = F.when(F.col("match_id") == F.col("neighbour_id"), F.col("distance")).otherwise(0)
     return (
-        by_spelling.attach(entries, seconds.join(neighbours, "first_id", "left"))
+        by_spelling.attach(never_broadcast(entries), seconds.join(neighbours, "first_id", "left"))
         .withColumn("match_id", F.least(alike_id, "neighbour_id"))
         .where("match_id < unique_id")
         .select("unique_id", "match_id", distance.alias("distance"))
@@ -45,7 +45,8 @@ def _entries(sales: DataFrame) -> DataFrame:
     complete = sales.dropna(subset=["parcel_id", "sale_price", "sale_date", "property_address"])
     complete = complete.withColumn("day", F.col("sale_date").cast("date"))
     blocks = SaltedGroups(BLOCK, spread_by=["unique_id"])
-    shared = blocks.attach(complete, blocks.aggregate(complete, n=F.count("*")).where("n > 1"))
+    crowded = blocks.aggregate(complete, n=F.count("*")).where("n > 1")
+    shared = blocks.attach(never_broadcast(complete), crowded)
 
     entries = shared.select(
         "unique_id",

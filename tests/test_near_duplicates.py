@@ -8,7 +8,14 @@ import pytest
 
 from tallyworks.properties.near_duplicates import near_duplicate_sales
 from tallyworks.sources.inputs import read_input
-from tests.support import assert_same_rows, edit_distance, frame, rows_of
+from tests.support import (
+    assert_same_rows,
+    edit_distance,
+    finished_tasks,
+    frame,
+    rows_of,
+    write_inputs,
+)
 
 
 def all_pairs(sales):
@@ -45,3 +52,18 @@ def test_a_tower_sold_on_one_day_at_one_price(spark):
     ]
     sales = frame(spark, "property_sales", rows + [row | {"unique_id": -1} for row in rows[-1:]])
     assert_same_rows(rows_of(near_duplicate_sales(sales)), list(all_pairs(sales)))
+
+
+def test_the_letters_of_the_addresses_stay_on_the_executors(spark, tmp_path, event_log_dir):
+    # Made-up sales, each entered again with a typo.
+    sale = {"sale_price": 9000.0, "sale_date": datetime(2019, 1, 1)}
+    places = [(f"P{at}", f"{at} {name} RD, VEXTON") for at in range(2000) for name in ("OAK", "OK")]
+    rows = [
+        sale | {"unique_id": at, "parcel_id": parcel, "property_address": address}
+        for at, (parcel, address) in enumerate(places)
+    ]
+    sales = read_input(spark, write_inputs(tmp_path, property_sales=rows), "property_sales")
+    with finished_tasks(spark, event_log_dir) as tasks:
+        matches = rows_of(near_duplicate_sales(sales))
+    assert_same_rows(matches, [(at + 1, at, 1) for at in range(0, len(rows), 2)])
+    assert max(metrics["Result Size"] for _, metrics in tasks) < 300_000
