@@ -2,14 +2,23 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
 from itertools import permutations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.operators.groups import shuffle_tasks
+from tallyworks.operators.lookups import hot_keys
 
 PAIR = ["determinant", "dependent"]
+CELL = ["a", "a_value"]
+
+# So many pairs of values are counted in a task's memory, without spilling.
+PAIRS_PER_TASK = 1_500_000
+# Any value beyond these fills under a thousandth of the table's cells.
+FREQUENT_VALUES = 1000
 
 
 def column_dependencies(rows: DataFrame) -> DataFrame:
@@ -19,22 +28,23 @@ def column_dependencies(rows: DataFrame) -> DataFrame:
     several dependent values, and `n_violations` rows lack their group's most frequent one.
     `n_fillable` rows have no dependent value, but a group without a conflict to take one from.
 
-    All counts are exact and come from one scan. A pair of columns is counted once for both
-    directions, and only sums are shuffled, so a frequent value burdens no task.
+    All counts are exact. A pair of columns is counted at the one with more distinct values: a row
+    travels to each of its values once, with the columns that have fewer, and is cut into pairs only
+    there. The pairs of a frequent value are summed before they travel, so it burdens no task.
     """
-    count, is_known = F.col("count"), F.col("is_known")
-    groups = (
-        _value_pairs(rows)
-        .select("count", F.inline(F.array(_seen_from("a", "b"), _seen_from("b", "a"))))
-        .where(F.col("value").isNotNull())
-        .groupBy(*PAIR, "value")
-        .agg(
-            F.count_if(is_known).alias("kinds"),
-            F.sum(F.when(is_known, count)).alias("known"),
-            F.max(F.when(is_known, count)).alias("usual"),
-            F.sum(F.when(~is_known, count)).alias("missing"),
-        )
-    )
+    size, *distinct = rows.select(F.count("*"), *map(F.approx_count_distinct, rows.columns)).first()
+    names = [name for _, name in sorted(zip(distinct, rows.columns), reverse=True)]
+    tasks = max(math.ceil(size * math.comb(len(names), 2) / PAIRS_PER_TASK), shuffle_tasks(rows))
+
+    cells = _cells(rows, names)
+    is_frequent = _is_frequent(cells)
+    frequent = _value_pairs(cells.where(is_frequent))
+    rare = _value_pairs(cells.where(~is_frequent).repartition(tasks, *CELL))
+    forth, back = _seen_from("a", "b"), _seen_from("b", "a")
+    both_ways = frequent.select(F.inline(F.array(F.struct(*forth), F.struct(*back))))
+    # A rare value's own groups are whole in its task, and kept apart they need no second shuffle.
+    groups = _groups(rare.select(*forth)).union(_groups(both_ways.union(rare.select(*back))))
+
     kinds = F.col("kinds")
     figures = {
         "n_rows": F.sum("known"),
@@ -47,35 +57,61 @@ def column_dependencies(rows: DataFrame) -> DataFrame:
         groups.unionByName(_all_pairs(rows), allowMissingColumns=True)
         .groupBy(*PAIR)
         .agg(*(F.zeroifnull(figure).alias(name) for name, figure in figures.items()))
-        .withColumns({side: F.get(F.lit(rows.columns), side) for side in PAIR})
+        .withColumns({side: F.get(F.lit(names), side) for side in PAIR})
     )
 
 
-def _value_pairs(rows: DataFrame) -> DataFrame:
-    """How often the columns at the positions `a` < `b` hold `a_value` and `b_value`, as text."""
+def _cells(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Each `a_value` as text, with its position `a` among `names` and the row's `later` values."""
+    floating = {name for name, kind in rows.dtypes if kind in ("float", "double")}
     # Adding zero turns -0.0 into 0.0, which is the same number.
-    values = [
-        F.col(name) + 0.0 if kind in ("float", "double") else F.col(name)
-        for name, kind in rows.dtypes
-    ]
-    # A row makes dozens of pairs, so splits that suit the scan would be too few for the counting.
+    values = [F.col(name) + 0.0 if name in floating else F.col(name) for name in names]
     return (
-        rows.repartition(shuffle_tasks(rows))
-        .select(F.array(*(value.cast("string") for value in values)).alias("values"))
-        .select("values", F.posexplode("values").alias("a", "a_value"))
-        .select("a", "a_value", F.posexplode("values").alias("b", "b_value"))
-        .where("a < b AND (a_value IS NOT NULL OR b_value IS NOT NULL)")
-        .groupBy("a", "b", "a_value", "b_value")
+        rows.select(F.array(*(value.cast("string") for value in values)).alias("values"))
+        .select("values", F.posexplode("values").alias(*CELL))
+        .where(F.col("a") < len(names) - 1)
+        .select(*CELL, F.slice("values", F.col("a") + 2, len(names)).alias("later"))
+    )
+
+
+def _is_frequent(cells: DataFrame) -> Column:
+    """Whether a cell is null or holds one of the `hot_keys`. It only steers the work."""
+    is_null = F.col("a_value").isNull()
+    listed = ", ".join(f"{key}L" for key in hot_keys(cells, CELL, FREQUENT_VALUES))
+    return is_null | F.expr(f"xxhash64(a, a_value) IN ({listed})") if listed else is_null
+
+
+def _value_pairs(cells: DataFrame) -> DataFrame:
+    """How often the columns at the positions `a` < `b` hold `a_value` and `b_value`."""
+    return (
+        cells.select(*CELL, F.posexplode_outer("later").alias("offset", "b_value"))
+        .groupBy(*CELL, (F.col("a") + F.col("offset") + 1).alias("b"), "b_value")
         .count()
     )
 
 
-def _seen_from(one: str, other: str) -> Column:
-    return F.struct(
+def _seen_from(one: str, other: str) -> list[Column]:
+    return [
         F.col(one).alias("determinant"),
         F.col(other).alias("dependent"),
         F.col(f"{one}_value").alias("value"),
         F.col(f"{other}_value").isNotNull().alias("is_known"),
+        F.col("count"),
+    ]
+
+
+def _groups(pairs: DataFrame) -> DataFrame:
+    """For each value of a determinant, how its rows are spread over those of the dependent."""
+    count, is_known = F.col("count"), F.col("is_known")
+    return (
+        pairs.where(F.col("value").isNotNull())
+        .groupBy(*PAIR, "value")
+        .agg(
+            F.count_if(is_known).alias("kinds"),
+            F.sum(F.when(is_known, count)).alias("known"),
+            F.max(F.when(is_known, count)).alias("usual"),
+            F.sum(F.when(~is_known, count)).alias("missing"),
+        )
     )
 
 

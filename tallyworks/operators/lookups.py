@@ -15,14 +15,14 @@ MIN_SAMPLED_ROWS = 10
 MAX_HOT_KEYS = 100
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+def hot_keys(rows: DataFrame, keys: Sequence[str], most: int = MAX_HOT_KEYS) -> list[int]:
     """Hashes of the keys with the most rows, null included, found at once from a sample.
 
     They only steer how work is spread. Results are the same for any list.
     """
     counts = rows.sample(SAMPLE_FRACTION, seed=1).groupBy(F.xxhash64(*keys).alias("key")).count()
     heavy = counts.where(F.col("count") >= MIN_SAMPLED_ROWS).orderBy(F.desc("count"))
-    return [row.key for row in heavy.take(MAX_HOT_KEYS)]
+    return [row.key for row in heavy.take(most)]
 
 
 def treat_hot_apart(
