@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Iterable, Iterator
-from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -30,7 +29,8 @@ MATCH = [*ENTRY, "slot", "inst", "first_day", "paid"]
 # what was paid per slot and day on such unknown contracts.
 STATE = ["inst", "first_day", "paid", "bought", "waiting_slot", "waiting_day", "waiting_amount"]
 
-BATCHES_COMBINED = 100
+# Grouping takes several times the rows' own size, and a Python worker keeps what it once took.
+ROWS_COMBINED = 50_000
 
 # Tasks carry this module's code with them, so the executors need not have it installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -38,8 +38,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Sum a task's payments per contract and day, so that a busy contract sends few rows on."""
-    while some := list(islice(batches, BATCHES_COMBINED)):
-        days = pa.Table.from_batches(some).group_by(EVENT[:-1], use_threads=False)
+    for portion in _portions(batches, ROWS_COMBINED):
+        days = portion.group_by(EVENT[:-1], use_threads=False)
         sums = days.aggregate([("amount", "sum")]).select([*EVENT[:-1], "amount_sum"])
         yield from sums.rename_columns(EVENT).to_batches()
 
@@ -66,6 +66,19 @@ def update(key: tuple, frames: Iterable[pd.DataFrame], state: GroupState) -> Ite
         yield pd.DataFrame(np.column_stack(columns), columns=MATCH)
 
 
+def _portions(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
+    """Tables of `size` rows, however Spark has batched them; the last may have fewer."""
+    held, room = [], size
+    for batch in batches:
+        while len(batch) >= room:
+            yield pa.Table.from_batches([*held, batch.slice(0, room)])
+            batch, held, room = batch.slice(room), [], size
+        held.append(batch)
+        room -= len(batch)
+    if room < size:
+        yield pa.Table.from_batches(held)
+
+
 def _open(slots: np.ndarray, contracts: np.ndarray) -> None:
     """Enter the contracts that are new. One that is announced again keeps what it was paid."""
     inst, first_day, _, bought = slots

@@ -1,11 +1,15 @@
 """Streams reach the batch result whatever the batching, and across restarts and crashes."""
 
+from collections import Counter
 from datetime import date, datetime, timedelta
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from tallyworks.catalog import jobs
 from tallyworks.sources.tables import Table
+from tallyworks.streaming import match_state
 from tallyworks.streaming.double_bookings import stream_double_booking_alerts
 from tallyworks.streaming.epidemic_feeds import stream_vaccination_deltas
 from tallyworks.streaming.first_payments import stream_first_payment_match
@@ -171,3 +175,16 @@ def test_a_payment_may_arrive_before_its_contract(spark, folders):
     assert waiting() == []
     assert deliver("payments", date_payment=date(2020, 3, 2), payment=40) == [(60, "partial")]
     assert deliver("payments", date_payment=date(2020, 3, 1), payment=40) == [(100, "paid")]
+
+
+@pytest.mark.parametrize("batch_rows", [7000, 700_000])
+def test_summing_a_tasks_payments_takes_little_memory(batch_rows):
+    # Made-up payments of 3 each: every other one on the same contract, the rest on one each.
+    blocks = np.arange(700_001) % 2 * np.arange(700_001)
+    columns = dict.fromkeys(match_state.EVENT, np.zeros_like(blocks))
+    payments = pa.table(columns | {"block": blocks, "amount": np.full_like(blocks, 3)})
+    before, totals = pa.total_allocated_bytes(), Counter()
+    for sums in match_state.combine(iter(payments.to_batches(batch_rows))):
+        assert pa.total_allocated_bytes() - before < 5_000_000
+        totals.update(rows=len(sums), paid=sums["amount"].to_numpy().sum())
+    assert totals["paid"] == 3 * len(payments) and 350_000 < totals["rows"] < 350_100
