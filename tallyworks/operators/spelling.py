@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.operators.groups import SaltedGroups
+from tallyworks.operators.groups import SaltedGroups, never_broadcast
 
 GRAM_LENGTH = 4
 
@@ -35,11 +35,11 @@ def with_familiarity(vocabulary: DataFrame) -> DataFrame:
     grams = words.select("word_id", "support", F.explode(all_grams).alias("gram"))
     by_gram = SaltedGroups(["gram"], spread_by=["word_id"])
     familiarity = (
-        by_gram.attach(grams, by_gram.aggregate(grams, uses=F.sum("support")))
+        by_gram.attach(never_broadcast(grams), by_gram.aggregate(grams, uses=F.sum("support")))
         .groupBy("word_id")
         .agg(F.min("uses").alias("familiarity"))
     )
-    return words.join(familiarity, "word_id")
+    return never_broadcast(words).join(familiarity, "word_id")
 
 
 def spelling_repairs(vocabulary: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
@@ -81,11 +81,11 @@ def spelling_repairs(vocabulary: DataFrame, scope: Sequence[str] = ()) -> DataFr
     meant = vocabulary.select(F.col("entry").alias("meant"), F.col("word").alias("repaired"))
     slips = (
         keyed(dropped=whole, extra=key(shortened), swap=key(swapped), wrong=key(blanked))
-        .join(intended, ["kind", "key"])
+        .join(never_broadcast(intended), ["kind", "key"])
         .where(best.support >= F.when(looks_odd, support).otherwise(SUPPORT_RATIO * support))
         .groupBy("entry")
         .agg(F.max(best)["entry"].alias("meant"))
-        .join(meant, "meant")
+        .join(never_broadcast(meant), "meant")
     )
     is_plural = F.col("word") == F.concat("repaired", F.lit("S"))
     repaired = vocabulary.join(slips, "entry", "left").drop("entry", "meant", "word_id")

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions.text import null_if_empty
-from tallyworks.operators.groups import SaltedGroups, join_null_safe
+from tallyworks.operators.groups import SaltedGroups, join_null_safe, never_broadcast
 from tallyworks.operators.spelling import spelling_repairs, with_familiarity
 from tallyworks.properties.address_parts import nearest_street_types, parse_addresses
 from tallyworks.sources.workspace import materialize
@@ -32,7 +32,7 @@ def standardize_addresses(sales: DataFrame) -> DataFrame:
     `street` and `city`.
     """
     parsed = materialize(parse_addresses(sales), "parsed-addresses")
-    respelled = STREETS.attach(parsed, _respelled_streets(parsed)).select(
+    respelled = STREETS.attach(never_broadcast(parsed), _respelled_streets(parsed)).select(
         *ADDRESS,
         *HOUSES.keys,
         "familiarity",
@@ -113,7 +113,7 @@ def _with_street_types(streets: DataFrame) -> DataFrame:
         F.col("support").alias("rival"),
     )
     meant = (
-        join_null_safe(readings, known, ["new_city", "stem", "meant"], "inner")
+        join_null_safe(never_broadcast(readings), known, ["new_city", "stem", "meant"], "inner")
         .where("rival >= support")
         .groupBy(*STREETS.keys)
         .agg(F.max(F.struct("rival", "meant"))["meant"].alias("meant"))
@@ -150,7 +150,7 @@ def _agree_on_parcel(rows: DataFrame) -> DataFrame:
 
     street = F.when(is_near("usual_street"), F.col("usual_street")).otherwise(F.col("street"))
     city = F.coalesce("city", F.when(is_near("located.street"), F.col("located.city")))
-    disputed = HOUSES.aggregate(rows).join(winners, list(HOUSES.keys))
+    disputed = HOUSES.aggregate(rows).join(never_broadcast(winners), list(HOUSES.keys))
     return HOUSES.attach(rows, disputed, "left").withColumns({"street": street, "city": city})
 
 

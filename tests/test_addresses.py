@@ -7,7 +7,7 @@ import pytest
 
 from tallyworks.properties.addresses import standardize_addresses
 from tallyworks.sources.inputs import read_input
-from tests.support import frame, rows_of
+from tests.support import finished_tasks, frame, rows_of
 
 PARTS = ["house_number", "street", "unit", "city", "state"]
 READINGS = {
@@ -143,3 +143,13 @@ def test_every_address_gets_one_row(spark, request, inputs):
     ]
     result = rows_of(standardize_addresses(sales), "unique_id", "address_kind", "raw_address")
     assert sorted(result) == sorted(expected)
+
+
+def test_the_letters_of_the_streets_stay_on_the_executors(spark, event_log_dir):
+    dice = random.Random(1)
+    streets = ["".join(dice.choices("BCDFGHKLMPQVXZ", k=14)) + " RD" for _ in range(3000)]
+    sales = sales_at(spark, [(street, f"1 {street}, VEXTON") for street in streets])
+    with finished_tasks(spark, event_log_dir) as tasks:
+        found = rows_of(standardize_addresses(sales), "street")
+    assert sorted(street for (street,) in found) == sorted(streets)
+    assert max(metrics["Result Size"] for _, metrics in tasks) < 300_000
