@@ -2,6 +2,9 @@
 
 A row carries in `STATES` a bit for each state that holds it. State 0 is the table before any step,
 and state k the table after step k. A row that no step touches is handled once, not once per state.
+
+A longer run is cut into epochs of `MAX_STEPS` steps, which are worked on side by side. An epoch's
+state 0 is the last state of the one before.
 """
 
 from __future__ import annotations
@@ -11,11 +14,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyworks.operators.groups import first_per_group, join_null_safe
+from tallyworks.operators.groups import (
+    SaltedGroups,
+    first_per_group,
+    join_null_safe,
+    never_broadcast,
+)
 
 STATES = "_states"
 # The bits of a bigint, less the one for state 0.
 MAX_STEPS = 63
+EPOCH = "_epoch"
 
 
 def from_step_on(step: Column) -> Column:
@@ -30,6 +39,40 @@ def unshadowed(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | st
     return rows.withColumn(STATES, F.col(STATES).bitwiseAND(free)).where(F.col(STATES) != 0)
 
 
+def in_epochs(
+    versions: DataFrame, key: Sequence[str], order: Sequence[Column | str], group: str, steps: int
+) -> DataFrame:
+    """Replace the `step` at which each version of a key arrives by an `EPOCH` and its `STATES`.
+
+    A version lasts until one arrives that is ahead of it in `order`. Where the `steps` fill several
+    epochs, it has a row only for those in which its `group` gains or loses a version.
+    """
+    step, until = F.col("step"), F.col("_until")
+    if steps <= MAX_STEPS:
+        dated = versions.withColumns({EPOCH: F.lit(0), STATES: from_step_on(step)})
+        return unshadowed(dated, key, order).drop("step")
+
+    def epochs_of(moment: Column) -> Column:
+        return F.collect_set(F.when(moment > 0, ((moment - 1) / MAX_STEPS).cast("int")))
+
+    def states_from(moment: Column) -> Column:
+        within = moment - F.col(EPOCH) * MAX_STEPS
+        return F.when(within <= MAX_STEPS, from_step_on(F.greatest(within, F.lit(0)))).otherwise(0)
+
+    ahead = Window.partitionBy(*key).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    lasting = versions.withColumn("_until", F.min(step).over(ahead))
+    lasting = lasting.where(until.isNull() | (step < until))
+    groups = SaltedGroups([group], spread_by=key)
+    eventful = groups.aggregate(lasting, _epochs=F.array_union(epochs_of(step), epochs_of(until)))
+    return (
+        groups.attach(never_broadcast(lasting), eventful)
+        .withColumn(EPOCH, F.explode("_epochs"))
+        .withColumn(STATES, states_from(step).bitwiseXOR(states_from(until)))
+        .where(F.col(STATES) != 0)
+        .drop("step", "_until", "_epochs")
+    )
+
+
 def first_in_each_state(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
 ) -> DataFrame:

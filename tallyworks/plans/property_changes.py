@@ -6,11 +6,11 @@ there. The two that clean look only at the parcels that a delivery's sales leave
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.operators.groups import first_per_group
-from tallyworks.operators.states import MAX_STEPS, apply_changes
+from tallyworks.operators.states import apply_changes
 from tallyworks.properties.cleaning import clean_sales, finish_sales
 from tallyworks.properties.upkeep import (
     SALE,
@@ -29,6 +29,8 @@ from tallyworks.sources.workspace import cached, work_folder
 from tallyworks.streaming.runner import FILES_PER_BATCH, Batch, StreamJob
 
 REFRESHED = "refreshed_sales"
+# Every pass scans the merged sales, so it takes as many deliveries as are cheap to broadcast.
+DELIVERIES_PER_PASS = 100_000
 
 
 def upsert_property_sales(
@@ -100,7 +102,7 @@ def property_change_feed(
     A delivery is all lines with one file name, and must be whole when a run first sees it.
     Deliveries are numbered by their lowest `line_id`. The first run stores the cleaned sales before
     any of them as `property_changes/initial_sales`, and every run adds the changes of new
-    deliveries to `property_changes/changes`, up to 63 deliveries in one pass. A delete holds the
+    deliveries to `property_changes/changes`, up to 100,000 in one pass. A delete holds the
     old row and the others the new one. `replay_changes` patches a copy of the table with them.
     """
     job = StreamJob(spark, output_dir, "property_changes")
@@ -112,7 +114,7 @@ def property_change_feed(
 
     # A pass is recorded in `numbered` first and in `merged` last, so a stopped one comes again.
     while numbered.progress != merged.progress or _number_next_deliveries(lines, numbered):
-        _feed_deliveries(lines, numbered.last_written().collect(), numbered.progress, merged, feed)
+        _feed_deliveries(lines, numbered.last_written(), numbered.progress, merged, feed)
 
     header = ["int(NULL) AS delivery_no", "string(NULL) AS file_name", "string(NULL) AS change"]
     return feed.read_or_empty(like=initial.read().selectExpr(*header, "*"))
@@ -150,7 +152,7 @@ def _number_next_deliveries(lines: DataFrame, numbered: Table) -> bool:
         F.min("line_id").alias("first_line"), F.max("line_id").alias("last_line")
     )
     waiting = files.join(numbered.read_or_empty(files), "file_name", "anti")
-    chosen = waiting.orderBy("first_line").limit(MAX_STEPS).toArrow()
+    chosen = waiting.orderBy("first_line").limit(DELIVERIES_PER_PASS).toArrow()
     if not chosen.num_rows:
         return False
     first = numbered.progress.get("delivery_no", 0) + 1
@@ -161,25 +163,23 @@ def _number_next_deliveries(lines: DataFrame, numbered: Table) -> bool:
 
 
 def _feed_deliveries(
-    lines: DataFrame, deliveries: list[Row], progress: Progress, merged: Table, feed: Table
+    lines: DataFrame, deliveries: DataFrame, progress: Progress, merged: Table, feed: Table
 ) -> None:
     """One pass, in which each of the numbered `deliveries` is a step."""
-    deliveries = sorted(deliveries, key=lambda row: row.delivery_no)
-    names = F.lit([row.file_name for row in deliveries])
-    last_line = max(row.last_line for row in deliveries)
-    theirs = (
-        lines.where(F.col("line_id").between(deliveries[0].first_line, last_line))
-        .withColumn("step", F.array_position(names, F.col("file_name")).cast("int"))
-        .where("step > 0")
-    )
+    first, steps, first_line, last_line = deliveries.select(
+        F.min("delivery_no"), F.count("*"), F.min("first_line"), F.max("last_line")
+    ).first()
+    step = (F.col("delivery_no") - (first - 1)).cast("int")
+    names = F.broadcast(deliveries.select("file_name", step.alias("step")))
+    theirs = lines.where(F.col("line_id").between(first_line, last_line)).join(names, "file_name")
     stored = merged.read(hidden=True)
     with (
         cached(parse_export_lines(theirs).drop("line_text")) as parsed,
         cached(corrected_sales(stored, parsed)) as corrections,
     ):
         if feed.progress != progress:
-            with cleaned_changes(stored, corrections, "line_id", finish_sales) as changes:
-                number = (F.col("step") + (deliveries[0].delivery_no - 1)).alias("delivery_no")
-                file_name = F.element_at(names, F.col("step")).alias("file_name")
-                feed.append(changes.select(number, file_name, "*").drop("step"), progress)
+            with cleaned_changes(stored, corrections, "line_id", finish_sales, steps) as changes:
+                number = (F.col("step") + (first - 1)).alias("delivery_no")
+                named = changes.join(names, "step").select(number, "file_name", *changes.columns)
+                feed.append(named.drop("step"), progress)
         merged.patch(final_rows(corrections), SALE, progress)

@@ -12,22 +12,24 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.operators.groups import first_per_group
+from tallyworks.operators.groups import SaltedGroups, first_per_group
 from tallyworks.operators.increments import with_keys_of
 from tallyworks.operators.states import (
+    EPOCH,
+    MAX_STEPS,
     STATES,
     changes_by_step,
     first_in_each_state,
-    from_step_on,
-    unshadowed,
+    in_epochs,
 )
-from tallyworks.properties.cleaning import PARCELS, SAME_SALE
+from tallyworks.properties.cleaning import SAME_SALE
 from tallyworks.sources.deed_exports import EXPORT_SCHEMA
 from tallyworks.sources.layout import Layout
 from tallyworks.sources.workspace import cached
 
 SALE = ["unique_id"]
 KIN = "_kin"
+PARCEL_EPOCHS = SaltedGroups(["parcel_id", EPOCH], spread_by=SALE)
 
 # Stored sales are looked up by both columns.
 SALES_LAYOUT = Layout(sort_by=[KIN], bloom=[KIN, "unique_id"])
@@ -70,20 +72,22 @@ def cleaned_changes(
     arrivals: DataFrame,
     recency: str,
     finish: Callable[[DataFrame], DataFrame],
+    steps: int = MAX_STEPS,
 ) -> Iterator[DataFrame]:
     """The `changes_by_step` that `arrivals` cause in the cleaned form of the `stored` sales.
 
-    `arrivals` have the stored columns, a `step` and a `former_kin`. From its step on, a row takes
-    the place of any with its id and a lower or null `recency`. `finish` turns the filled sales that
-    survive into cleaned rows, one by one, and must pass other columns through.
+    `arrivals` have the stored columns, a `step` from 1 to `steps` and a `former_kin`. From its step
+    on, a row takes the place of any with its id and a lower or null `recency`. `finish` turns the
+    filled sales that survive into cleaned rows, one by one, and must pass other columns through.
     """
     affected = arrivals.select(F.explode(F.array(KIN, "former_kin")).alias(KIN))
     before = with_keys_of(stored, KIN, affected).withColumn("step", F.lit(0))
     offered = before.unionByName(arrivals.select(before.columns))
-    dated = offered.withColumn(STATES, from_step_on(F.col("step")))
-    with cached(unshadowed(dated, SALE, [F.desc(recency)]).drop("step", KIN, recency)) as sales:
-        survivors = first_in_each_state(_filled_in_each_state(sales), SAME_SALE, SALE)
-        yield changes_by_step(finish(survivors), SALE)
+    dated = in_epochs(offered, SALE, [F.desc(recency)], KIN, steps)
+    with cached(dated.drop(KIN, recency)) as sales:
+        survivors = first_in_each_state(_filled_in_each_state(sales), [*SAME_SALE, EPOCH], SALE)
+        changes = changes_by_step(finish(survivors), [*SALE, EPOCH])
+        yield changes.withColumn("step", F.col(EPOCH) * MAX_STEPS + F.col("step")).drop(EPOCH)
 
 
 def _filled_in_each_state(sales: DataFrame) -> DataFrame:
@@ -92,13 +96,14 @@ def _filled_in_each_state(sales: DataFrame) -> DataFrame:
     fillable = on_parcel & F.col("property_address").isNull()
     # Null comes last, and so stands for the states in which the parcel has no address.
     donors = first_in_each_state(
-        sales.where(on_parcel).select("parcel_id", "property_address", STATES),
-        PARCELS.keys,
+        sales.where(on_parcel).select(*PARCEL_EPOCHS.keys, "property_address", STATES),
+        PARCEL_EPOCHS.keys,
         [F.asc_nulls_last("property_address")],
-    ).toDF("parcel_id", "donor", "donor_states")
+    ).toDF(*PARCEL_EPOCHS.keys, "donor", "donor_states")
     lacking = sales.where(fillable)
+    offers = PARCEL_EPOCHS.aggregate(lacking).join(donors, list(PARCEL_EPOCHS.keys))
     filled = (
-        PARCELS.attach(lacking, PARCELS.aggregate(lacking).join(donors, "parcel_id"))
+        PARCEL_EPOCHS.attach(lacking, offers)
         .withColumn("property_address", F.col("donor"))
         .withColumn(STATES, F.col(STATES).bitwiseAND(F.col("donor_states")))
         .where(F.col(STATES) != 0)

@@ -7,6 +7,7 @@ import duckdb
 import pyarrow.parquet as pq
 import pytest
 
+from tallyworks.plans import property_changes
 from tallyworks.plans.property_changes import (
     property_change_feed,
     property_refresh_run,
@@ -100,6 +101,27 @@ def test_the_feed_is_the_same_across_passes_runs_and_stops(spark, tmp_path, stop
     assert_matches_sql(replay_changes(initial, feed), data_dir, "property_refresh_run")
 
 
+def test_hundreds_of_deliveries_take_one_pass(spark, tmp_path):
+    sales, lines = crowded_tables(deliveries=200)
+    # Two parcels that are touched seldom, at the edges of the epochs.
+    sales += [sale(100, "Y", "OAK", "D1"), sale(101, "Y", None, "D2"), sale(102, "Z", None, "D3")]
+    firsts = sorted(lines, key=lambda row: row["line_id"])
+    names = list(dict.fromkeys(row["file_name"] for row in firsts))
+    for number, parcel in {63: "Z", 64: "Y", 190: "Z"}.items():
+        lines.append(line(1000 + number, names[number - 1], 100, parcel, "ELM", "D1"))
+    data_dir = write_inputs(tmp_path / "in", property_sales=sales, deed_export_lines=lines)
+    feed = property_change_feed(spark, data_dir, str(tmp_path / "out"))
+    assert_matches_sql(feed, data_dir, "property_change_feed")
+    assert len(commits_in(tmp_path / "out/property_changes/changes")) == 1
+
+
+def test_deliveries_beyond_one_pass_follow_in_the_next(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(property_changes, "DELIVERIES_PER_PASS", 64)
+    sales, lines = crowded_tables(deliveries=70)
+    data_dir = write_inputs(tmp_path, property_sales=sales, deed_export_lines=lines)
+    assert_matches_sql(property_change_feed(spark, data_dir), data_dir, "property_change_feed")
+
+
 def test_a_correction_that_is_undone_after_a_stop_leaves_no_trace(spark, tmp_path):
     sales, out = [sale(1, "A", "OAK", "D1"), sale(2, "A", None, "D2")], str(tmp_path / "out")
     data_dir = write_inputs(tmp_path / "in", property_sales=sales)
