@@ -52,6 +52,11 @@ def merge_ranges(starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.
 
 def dense_ranks(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct integers in ascending order, and the index of each value among them."""
+    # Where the integers lie close together, counting them is quicker than sorting.
+    if len(values) and 0 <= values.min() and int(values.max()) < 2 * len(values):
+        occurs = np.bincount(indices := values.astype(np.int64, copy=False)) > 0
+        ranks = np.cumsum(occurs, dtype=np.int32) - 1
+        return np.flatnonzero(occurs).astype(values.dtype), ranks.take(indices)
     order, ascending = sort_integers(values)
     is_new, ranks = changes(ascending), np.empty(len(values), np.int32)
     ranks[order] = np.cumsum(is_new, dtype=np.int32) - 1
@@ -70,11 +75,15 @@ def sort_integers(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The stable order of integers, and the integers in it.
 
     Sorting values that carry their own index is several times faster than `argsort`. Where the
-    index takes the place of their last bits, a second sort has little left to do.
+    index takes the place of their last bits, a second sort has little left to do. Only integers of
+    up to 16 bits are left to `argsort`, which has a radix sort for them.
     """
     keys = values.astype(np.uint64)
-    index_bits = len(keys).bit_length()
-    lost_bits = max(int(keys.max(initial=0)).bit_length() + index_bits - 64, 0)
+    index_bits, value_bits = len(keys).bit_length(), int(keys.max(initial=0)).bit_length()
+    if value_bits <= 16:
+        order = np.argsort(keys.astype(np.uint16), kind="stable")
+        return order, values.take(order)
+    lost_bits = max(value_bits + index_bits - 64, 0)
     keys >>= lost_bits
     keys <<= index_bits
     keys |= np.arange(len(keys), dtype=np.uint64)

@@ -15,15 +15,15 @@ from tallyworks.llm.context_tree import interpolate
 TEACHES, IS_SCORED = 1, 2
 
 
-def token_type(max_depth: int, looked_up: bool) -> np.dtype:
-    """A token with its `node` of the trunk, and the keys of its longer contexts as its `path`.
+def token_type(max_depth: int, code: np.dtype, row: np.dtype, looked_up: bool) -> np.dtype:
+    """A token with its `node` of the trunk, and the words before that context as its `path`.
 
-    Once `looked_up` in the trunk's counts, it also has how often its word was `seen`, its `chance`
-    after that node, and that chance with the token itself `left_out`.
+    Words are given by their codes, and a path ends at a code of 0. Once `looked_up` in the trunk's
+    counts, a token also has its `chance` after that node, and that chance with itself `left_out`.
     """
-    fields = [("word", "u8"), ("row", "i8"), ("node", "i4"), ("role", "i4")]
-    fields += [("path", "u8", (max(max_depth, 1),))]
-    return np.dtype(fields + [("seen", "i8"), ("chance", "f8"), ("left_out", "f8")] * looked_up)
+    fields = [("word", code), ("node", "i4"), ("role", "u1"), ("row", row)]
+    fields += [("path", code, (max(max_depth, 1),))]
+    return np.dtype([("chance", "f8"), ("left_out", "f8")] * looked_up + fields)
 
 
 def chances_in_branches(
@@ -36,20 +36,22 @@ def chances_in_branches(
     """
     # With its only token left out, a context predicts as its parent does: its divergence is 0.
     min_count = max(min_count, 2 if min_divergence > 0 else 1)
-    numbers, teaches = arrays.dense_ranks(tokens["word"])[1], tokens["role"] & TEACHES
+    words, teaches = tokens["word"].copy(), (tokens["role"] & TEACHES).astype(np.int64)
     chances, left_out = tokens["chance"].copy(), tokens["left_out"].copy()
     places, reach, levels = np.arange(len(tokens)), np.zeros(len(tokens), np.int8), []
-    for level, keys in enumerate(tokens["path"].T.copy(), 1):
-        places = places[keys.take(places) != 0]
-        order, keys = arrays.sort_integers(keys.take(places))
-        places, starts = places.take(order), np.flatnonzero(arrays.changes(keys))
-        sizes = np.diff(starts, append=len(keys))
+    which = tokens["node"].copy()
+    for level, column in enumerate(tokens["path"].T, 1):
+        earlier = column.take(places)
+        onward = np.flatnonzero(earlier != 0)
+        order, is_new = arrays.sort_pairs(which.take(onward), earlier.take(onward))
+        places, starts = places.take(onward).take(order), np.flatnonzero(is_new)
+        sizes = np.diff(starts, append=len(places))
         totals = np.add.reduceat(teaches.take(places), starts)
         tested = totals >= min_count
         places, totals = places[np.repeat(tested, sizes)], totals[tested]
 
         which = np.repeat(np.arange(len(totals)), sizes[tested])
-        order, is_new = arrays.sort_pairs(which, numbers.take(places))
+        order, is_new = arrays.sort_pairs(which, words.take(places))
         places, starts = places.take(order), np.flatnonzero(is_new)
         heads, owners = places.take(starts), which.take(starts)
         counts = np.add.reduceat(teaches.take(places), starts)

@@ -6,13 +6,15 @@ two share one is 3%, and those two are then counted together.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import cached_property
-from itertools import count, islice
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 
 from tallyworks.llm import arrays
@@ -26,43 +28,51 @@ ROOT = 0
 DISCOUNT = 0.9
 
 
-def hashed_words(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """The words of some texts, each text followed by `END`, and the lengths that this gives them.
+def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ascending hashes of some texts' words, the texts as numbers among these, and the lengths.
 
-    Words are runs of anything but ASCII white space, with A to Z in lower case.
+    Words are runs of anything but ASCII white space, with A to Z in lower case. `END` follows each
+    text, and null is empty.
     """
-    hashes = [b"".join(map(xxhash.xxh3_64_digest, [*t.lower().split(), b""])) for t in texts]
-    lengths = np.array([len(each) // 8 for each in hashes], np.int64)
-    return np.frombuffer(b"".join(hashes), "<u8"), lengths
+    texts = texts.cast(pa.large_binary()).fill_null(b"").view(pa.large_string())
+    pieces = pc.ascii_split_whitespace(texts)
+    encoded = pieces.flatten().dictionary_encode()
+    lowered = pc.ascii_lower(encoded.dictionary).cast(pa.large_binary())
+    distinct = [*lowered.to_numpy(zero_copy_only=False), b""]
+    hashes = np.frombuffer(b"".join(map(xxhash.xxh3_64_digest, distinct)), "<u8")
+    vocabulary, ranks = arrays.dense_ranks(hashes)
+    numbers, end = ranks.take(encoded.indices.to_numpy()), ranks[-1]
+    # White space at either end of a text leaves an empty piece.
+    empty, offsets = np.flatnonzero(numbers == end), pieces.offsets.to_numpy()
+    offsets = offsets - np.searchsorted(empty, offsets)
+    return vocabulary, np.insert(np.delete(numbers, empty), offsets[1:], end), np.diff(offsets) + 1
 
 
 @dataclass(frozen=True)
 class Tokens:
-    """The tokens at some `places` in a `stream` of `hashed_words`."""
+    """The tokens at some `places` in a `stream` of numbers in a `vocabulary` of `hashed_words`."""
 
+    vocabulary: np.ndarray
     stream: np.ndarray
     places: np.ndarray
 
     def __len__(self) -> int:
         return len(self.places)
 
-    def words(self, back: int = 0) -> np.ndarray:
-        """The tokens' own words, or those so far back. The last `END` also precedes the stream."""
+    def numbers(self, back: int = 0) -> np.ndarray:
+        """The tokens' numbers, or those so far back. The last `END` also precedes the stream."""
         return self.stream.take(self.places - back, mode="wrap")
 
-    def earlier_words(self) -> Iterator[np.ndarray]:
-        """For all tokens the word before, then the one before that, and so on."""
-        earlier = self.words(1)
+    def words(self, back: int = 0) -> np.ndarray:
+        """The words that `numbers` stand for."""
+        return self.vocabulary.take(self.numbers(back))
+
+    def earlier_numbers(self) -> Iterator[np.ndarray]:
+        """For all tokens the number of the word before, then of the one before that, and so on."""
+        earlier, end = self.numbers(1), self.stream[-1]
         for back in count(2):
             yield earlier
-            earlier = np.where(earlier == END, END, self.words(back))
-
-    def contexts(self, max_depth: int) -> np.ndarray:
-        """The tokens' context keys: a row for each length from 1 to `max_depth`, then zeros."""
-        rows, keys = np.zeros((max_depth + 1, len(self)), np.uint64), np.zeros(1, np.uint64)
-        for row, earlier in zip(rows, islice(self.earlier_words(), max_depth)):
-            row[:] = keys = longer_context(keys, earlier)
-        return rows
+            earlier = np.where(earlier == end, end, self.numbers(back))
 
 
 def longer_context(keys: np.ndarray, words: np.ndarray) -> np.ndarray:
@@ -129,8 +139,8 @@ class ContextTree:
         """For each token, the longest context in the tree that the words before it end with."""
         states = np.full(len(tokens), ROOT, np.int32)
         places, keys = np.arange(len(states)), np.zeros(len(states), np.uint64)
-        for earlier in tokens.earlier_words():
-            keys = longer_context(keys, earlier[places])
+        for earlier in tokens.earlier_numbers():
+            keys = longer_context(keys, tokens.vocabulary.take(earlier.take(places)))
             found = self._nodes.find(keys)
             deeper = np.flatnonzero(found)
             if not len(deeper):
@@ -138,6 +148,15 @@ class ContextTree:
             places, keys = places[deeper], keys[deeper]
             states[places] = found[deeper]
 
+    def counts_of(self, tokens: Tokens) -> np.ndarray:
+        """The `COUNT`s of some tokens after their `states`, in ascending order of word and node."""
+        numbers, nodes = tokens.numbers(), self.states(tokens)
+        order, is_new = arrays.sort_pairs(numbers, nodes)
+        starts = np.flatnonzero(is_new)
+        heads, sizes = order.take(starts), np.diff(starts, append=len(order))
+        words = tokens.vocabulary.take(numbers.take(heads))
+        return make_records(COUNT, words, nodes.take(heads), sizes)
+
     @cached_property
     def _nodes(self) -> SortedHashes:
         return SortedHashes(self.keys)
@@ -161,11 +180,10 @@ def add_up(words: np.ndarray, nodes: np.ndarray, counts: np.ndarray) -> np.ndarr
 
 
 class Prediction(NamedTuple):
-    """Words' `chances`, the same with one occurrence `left_out`, and how often each was `seen`."""
+    """Words' `chances`, and the same with one occurrence `left_out`."""
 
     chances: np.ndarray
     left_out: np.ndarray
-    seen: np.ndarray
 
 
 class Distributions:
@@ -187,11 +205,18 @@ class Distributions:
         self._keys = np.append(keys[~is_root], np.iinfo(np.int64).max)
         self._counts = np.append(numbers[~is_root], 0)
 
-    def after(self, nodes: np.ndarray, words: np.ndarray) -> Prediction:
-        """What the trunk says about each word after its node. Ascending words are quickest."""
-        tree, numbers = self._tree, np.searchsorted(self._words, words, side="right") - 1
-        numbers *= self._words.take(numbers) == words
-        seen = self._word_counts.take(numbers)
+    def numbers(self, words: np.ndarray) -> np.ndarray:
+        """Each word's number among those that are counted here, from 1; 0 for any other."""
+        numbers = np.searchsorted(self._words, words, side="right") - 1
+        return numbers * (self._words.take(numbers) == words)
+
+    def seen(self, numbers: np.ndarray) -> np.ndarray:
+        """How often the words with these `numbers` occur."""
+        return self._word_counts.take(numbers)
+
+    def after(self, nodes: np.ndarray, numbers: np.ndarray) -> Prediction:
+        """What the trunk says about each word after its node. Ascending `numbers` are quickest."""
+        tree, seen, numbers = self._tree, self.seen(numbers), numbers.astype(np.int64, copy=False)
         shares = tree.totals[ROOT] + tree.successors[ROOT] + 1
         chances, left_out = (seen + 1) / shares, seen / max(shares - 1, 1)
 
@@ -206,7 +231,7 @@ class Distributions:
             shorter = chances.take(places), left_out.take(places)
             sizes = tree.successors.take(nodes), tree.totals.take(nodes)
             chances[places], left_out[places] = interpolate(counts, *sizes, *shorter)
-        return Prediction(chances, left_out, seen)
+        return Prediction(chances, left_out)
 
 
 def interpolate(

@@ -8,6 +8,9 @@ no result.
 
 The branches would take more room than the tokens that they are grown from. So the tokens are
 stored, and a branch is grown in the very task that scores with it.
+
+Moving the tokens is most of the work. So each chunk first fetches a short code for each of its
+distinct words, and a token travels with codes in the place of hashes.
 """
 
 from __future__ import annotations
@@ -36,12 +39,20 @@ from tallyworks.llm.context_tree import (
     add_up,
     longer_context,
 )
-from tallyworks.llm.parcels import PARCELS, SENT, Route, pack, unpack
-from tallyworks.llm.token_chunks import Chunk, read_chunks, store_chunks
+from tallyworks.llm.parcels import PARCELS, SENT, Route, make_records, pack, unpack
+from tallyworks.llm.token_chunks import (
+    CHUNKS,
+    Chunk,
+    read_chunks,
+    read_samples,
+    single_rows,
+    store_chunks,
+)
 from tallyworks.sources.workspace import materialize, release
 
-FIGURES = ["n_tokens", "n_known", "base_score", "score"]
-SUMS = "row long, node long, n_tokens long, n_known long, base_score double, score double"
+CODED = f"{CHUNKS}, first_row long, codes binary, n_known array<long>, base_score array<double>"
+ENTRY = np.dtype([("code", "i8"), ("seen", "i8")])
+SUMS = "row long, node long, score double"
 NO_ROW = -1
 
 CHUNK_BYTES = 6 * MIB
@@ -53,8 +64,10 @@ TRUNK_FREQUENCY = 2e-5
 # Tokens with their contexts are many times the size of the text, so they travel in passes. The word
 # before a token decides its pass, by falling into one of so many classes.
 TOKENS_PER_PASS = 3_000_000
-MAX_PASSES = 12
+MAX_PASSES = 8
 WORD_CLASSES = 1 << 12
+# Chunks are shuffled to meet their codes, in up to so many parts, so that this takes little disk.
+CODING_PARTS = 3
 
 
 @dataclass(frozen=True)
@@ -88,59 +101,138 @@ class SuffixTreeModel:
         rows, and no other column is read. A task's memory grows with the longest text.
         """
         texts = _stored(docs, F.col(id_col), text_col, F.lit(IS_SCORED))
-        return self._scores(self.corpus.union(texts), texts).withColumnRenamed("id", id_col)
+        coded = self._coded(self.corpus.union(texts))
+        release(texts)
+        return self._scores(coded).withColumnRenamed("id", id_col)
+
+    def _coded(self, corpus: DataFrame) -> _CodedCorpus:
+        """Number the texts of some chunks, and store each chunk with the codes of its words.
 
-    def _scores(self, corpus: DataFrame, scored: DataFrame) -> DataFrame:
-        """The `FIGURES` of those chunks of the corpus whose texts are `scored`.
+        A code is a word's number in its shard, times the shards, plus that shard. An unseen word
+        has the code 0, since no context that holds it can be retained.
+        """
+        tree, passes, shards = self.tree, self.passes, self.passes.shards
+        unigrams = self.counts.where(F.col("pass") == passes.count).drop("pass")
+        (most,) = unigrams.groupBy("group").sum("size").agg(F.max("sum(size)")).first()
+        code_type = _integers_up_to(((most or 0) + 1) * shards)
+        shares = tree.totals[ROOT] + tree.successors[ROOT] + 1
+
+        # One short row for every few megabytes of text.
+        keys, texts, word_bytes = corpus.select("key", F.size("role"), F.length("words")).toArrow()
+        first_rows = arrays.offsets_of(texts.to_numpy())
+        row_type = _integers_up_to(first_rows[-1])
+        listing = {"key": keys, "group": np.arange(len(keys)), "first_row": first_rows[:-1]}
+        numbered = F.broadcast(corpus.sparkSession.createDataFrame(pa.table(listing)))
+        groups = _Groups.of(np.full(shards, word_bytes.to_numpy().sum() / 8 / shards))
+        by_word = Route.to(groups.count, np.dtype("u8"), compressible=False)
+        by_chunk = Route.to(len(keys), ENTRY, compressible=False)
+
+        def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for row in single_rows(batches):
+                words, chunk = np.frombuffer(row["words"][0].as_py(), "u8"), row["group"].to_numpy()
+                yield by_word.send(words, groups.choose(words, salts=chunk), source=chunk[0])
+
+        def answer(parcels: pa.Table) -> pa.Table:
+            smoothed = Distributions(tree, _counts_among(parcels))
+            if not (questions := parcels.drop_null()).num_rows:
+                return questions
+            words, chunks = by_word.receive_by_source(questions)
+            numbers, shard = smoothed.numbers(words), _shard_of(words[:1], shards)[0]
+            codes = (numbers * shards + shard) * (numbers > 0)
+            entries = make_records(ENTRY, codes, smoothed.seen(numbers))
+            return pa.table(by_chunk.send(entries, chunks, source=shard))
+
+        def enter(row: pa.Table, parcels: pa.Table) -> pa.Table:
+            # The shards ascend with the words, so their answers are in the chunk's own order.
+            chunk, (entries, _) = Chunk.of(row), by_chunk.receive_by_source(parcels)
+            codes, seen = entries["code"].astype(code_type), entries["seen"]
+            row = row.drop_columns("group").append_column("codes", pa.array([codes.tobytes()]))
+            figures = {"n_known": seen > 0, "base_score": np.log10((seen + 1) / shares)}
+            for name, sums in zip(figures, map(chunk.sum_by_text, figures.values())):
+                row = row.append_column(name, arrays.list_array(sums, [0, len(sums)]))
+            return row
+
+        grouped = corpus.join(numbered, "key").drop("key", "sample")
+        parts, count = [], min(passes.count, CODING_PARTS)
+        for number in range(count):
+            part = grouped.where(F.col("group") % count == number)
+            asked = part.select("group", "words").coalesce(shards // 2).mapInArrow(ask, SENT)
+            answers = by_word.deliver(asked, groups.hand_out(unigrams)).applyInArrow(answer, SENT)
+            together = part.groupBy("group").cogroup(by_chunk.deliver(answers))
+            parts.append(materialize(together.applyInArrow(enter, CODED), "tokens"))
+        loads = _loads(corpus, passes.count * shards, passes.with_shard).reshape(-1, shards)
+        return _CodedCorpus(reduce(DataFrame.union, parts), code_type, row_type, loads)
+
+    def _scores(self, corpus: _CodedCorpus) -> DataFrame:
+        """The figures of those texts of the corpus that are to be scored.
 
         A pass takes every node of the trunk as retained, and lists apart what a row gets back if a
         doubtful one turns out not to be. That is known once all branches have named their nodes.
         """
-        passes = self.passes
-        loads = _loads(corpus, passes.count * passes.shards, passes.with_shard)
-        by_pass = enumerate(map(_Groups.of, loads.reshape(passes.count, -1)))
+        chunks, by_pass = corpus.chunks, enumerate(map(_Groups.of, corpus.loads))
         sums = reduce(DataFrame.union, (self._sums_of_pass(corpus, *each) for each in by_pass))
 
         named = sums.where(F.col("row") == NO_ROW).select("node").distinct().toArrow()["node"]
         given_up = np.flatnonzero(~self.tree.retaining(named.to_numpy()).retained)
-        counted = corpus.sparkSession.createDataFrame(pa.table({"node": [ROOT, *given_up]}))
+        counted = chunks.sparkSession.createDataFrame(pa.table({"node": [ROOT, *given_up]}))
         # At most the trunk, which every task has been given before.
-        totals = _total(sums.join(F.broadcast(counted), "node", "semi"), "row")
-        return scored.select(F.inline(F.arrays_zip("id", "row"))).join(totals, "row").drop("row")
+        counting = sums.join(F.broadcast(counted), "node", "semi")
+        totals = counting.groupBy("row").agg(F.sum("score").alias("score"))
+        figures = F.posexplode(F.arrays_zip("id", "length", "n_known", "base_score"))
+        texts = chunks.select("first_row", figures).selectExpr("first_row + pos AS row", "col.*")
+        return texts.withColumnRenamed("length", "n_tokens").join(totals, "row").drop("row")
 
-    def _sums_of_pass(self, corpus: DataFrame, number: int, words: _Groups) -> DataFrame:
+    def _sums_of_pass(self, corpus: _CodedCorpus, number: int, words: _Groups) -> DataFrame:
         """Take a pass's tokens past the trunk's counts to their branches, and store the `SUMS`."""
         tree, passes, max_depth = self.tree, self.passes, self.max_depth
         thresholds, depths = (self.min_count, self.min_divergence), tree.depths()
-        by_word = Route.to(words.count, token_type(max_depth, False), compressible=False)
-        by_branch = Route.to(passes.shards, token_type(max_depth, True), compressible=False)
+        shape, shards = (max_depth, corpus.code_type, corpus.row_type), passes.shards
+        sum_type = np.dtype([("row", corpus.row_type), ("node", "i4"), ("score", "f8")])
+        by_word = Route.to(words.count, token_type(*shape, False), compressible=False)
+        by_branch = Route.to(shards, token_type(*shape, True), compressible=False)
+        by_row = Route.to(shards, sum_type, compressible=False)
 
         def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for chunk in read_chunks(batches):
-                places = np.flatnonzero(np.roll(passes.after(chunk.stream) == number, 1))
-                records = _records(chunk, Tokens(chunk.stream, places), tree, depths, max_depth)
-                yield by_word.send(records, words.choose(records["word"], salts=places))
+            for row in single_rows(batches):
+                chunk = Chunk.of(row)
+                leads = (passes.after(chunk.vocabulary) == number).take(chunk.stream)
+                tokens = chunk.tokens(np.flatnonzero(np.roll(leads, 1)))
+                records, texts = np.empty(len(tokens), by_word.dtype), chunk.texts_of(tokens)
+                codes = np.frombuffer(row["codes"][0].as_buffer(), by_word.dtype["word"])
+                records["word"], records["node"] = codes.take(tokens.numbers()), tree.states(tokens)
+                records["row"] = texts + row["first_row"][0].as_py()
+                records["role"] = chunk.role.take(texts)
+                _enter_paths(records, tokens, codes, depths, max_depth)
+                yield by_word.send(records, words.choose(tokens.words(), salts=tokens.places))
 
         def look_up(parcels: pa.Table) -> pa.Table:
-            # The parcels without a source are the stored counts.
-            counts = parcels.filter(parcels["source"].is_null())
-            smoothed = Distributions(tree, unpack(counts, COUNT))
-            tokens = _looked_up(by_word.receive(parcels.drop_null()), smoothed, by_branch.dtype)
-            parts = [tokens, *_refunds(tokens, tree, smoothed)]
-            sent = [by_branch.send(each, _branch_shards(each, passes.shards)) for each in parts]
+            smoothed = Distributions(tree, _counts_among(parcels))
+            arrived = by_word.receive(parcels.drop_null())
+            tokens = _looked_up(arrived, smoothed, shards, by_branch.dtype)
+            parts = [tokens, *_refunds(tokens, tree, smoothed, shards)]
+            sent = [by_branch.send(each, _branch_shards(each, shards)) for each in parts]
             return pa.Table.from_batches(sent)
 
         def score(parcels: pa.Table) -> pa.Table:
             tokens = by_branch.receive(parcels)
             tokens["path"][tokens["role"] == 0] = 0
-            return _partial_sums(tokens, *chances_in_branches(tokens, *thresholds), tree)
+            sums = _partial_sums(tokens, *chances_in_branches(tokens, *thresholds), sum_type)
+            return pa.table(by_row.send(sums, _pair_shards(sums["node"], sums["row"], shards)))
+
+        def add(parcels: pa.Table) -> pa.Table:
+            # In a large corpus, a branch has about as many partial sums as tokens.
+            sums = by_row.receive(parcels)
+            order, is_new = arrays.sort_pairs(sums["node"], sums["row"] - NO_ROW)
+            totals = np.add.reduceat(sums["score"].take(order), np.flatnonzero(is_new))
+            keys = {name: sums[name].take(order[is_new]).astype("i8") for name in ("row", "node")}
+            return pa.table(keys | {"score": totals})
 
         counts = self.counts.where(F.col("pass").isin(number, passes.count)).drop("pass")
         # A pass takes a small part of each chunk, so a task reads many.
-        sent = corpus.coalesce(passes.shards).mapInArrow(send, SENT)
-        together = by_word.deliver(sent, beside=words.hand_out(counts))
-        sums = by_branch.deliver(together.applyInArrow(look_up, SENT)).applyInArrow(score, SUMS)
-        return materialize(_total(sums, "row", "node"), "sums")
+        chunks = corpus.chunks.drop("id", "n_known", "base_score").coalesce(shards // 2)
+        together = by_word.deliver(chunks.mapInArrow(send, SENT), beside=words.hand_out(counts))
+        sums = by_branch.deliver(together.applyInArrow(look_up, SENT)).applyInArrow(score, SENT)
+        return materialize(by_row.deliver(sums).applyInArrow(add, SUMS), "sums")
 
 
 def fit_suffix_tree(docs: DataFrame, *, text_col: str = "text", **options) -> SuffixTreeModel:
@@ -168,14 +260,16 @@ def fit_and_score(
     role = F.when(teaches, TEACHES | IS_SCORED).otherwise(IS_SCORED)
     corpus = _stored(docs, F.col(id_col), text_col, role)
     model = _fit(corpus, **options)
-    scores = model._scores(corpus, corpus).withColumnRenamed("id", id_col)
+    coded = model._coded(corpus)
+    release(corpus)
+    scores = model._scores(coded).withColumnRenamed("id", id_col)
     release(model.counts)
     return scores.withColumn("train_tokens", F.lit(model.train_tokens).cast("long"))
 
 
 def _stored(docs: DataFrame, row_id: Column, text_col: str, role: Column) -> DataFrame:
     texts = docs.select(row_id.cast("long"), F.col(text_col), role).toDF("id", "text", "role")
-    return store_chunks(texts, CHUNK_BYTES)
+    return store_chunks(texts, CHUNK_BYTES, LOAD_SAMPLE)
 
 
 def _fit(
@@ -190,8 +284,9 @@ def _fit(
 
     def log_ratios(shard: np.ndarray) -> np.ndarray:
         smoothed = Distributions(tree, shard)
-        own = smoothed.after(shard["node"], shard["word"]).left_out
-        parents = smoothed.after(tree.parents[shard["node"]], shard["word"]).left_out
+        numbers = smoothed.numbers(shard["word"])
+        own = smoothed.after(shard["node"], numbers).left_out
+        parents = smoothed.after(tree.parents[shard["node"]], numbers).left_out
         return shard["count"] * np.log(own / parents)
 
     divergences, _ = _sum_by_node(counts, tree, log_ratios)
@@ -217,15 +312,19 @@ def _frequent_contexts(
         for tokens in map(Chunk.teaching, read_chunks(batches)):
             size = len(tokens)
             yield pa.record_batch({"key": [0], "parent": [0], "n": [size]})
-            places, keys = np.arange(size), np.zeros(size, np.uint64)
-            for earlier in islice(tokens.earlier_words(), max_depth):
-                distinct, which = arrays.dense_ranks(longer_context(keys, earlier[places]))
-                counts, parents = np.bincount(which), np.empty_like(distinct)
-                parents[which] = keys
+            places, which = np.arange(size), np.zeros(size, np.int64)
+            keys, words = np.zeros(1, np.uint64), tokens.vocabulary
+            for earlier in islice(tokens.earlier_numbers(), max_depth):
+                distinct, which = arrays.dense_ranks(which * len(words) + earlier.take(places))
+                counts = np.bincount(which)
                 often = counts >= size * frequency / 2
-                columns = [column[often].view(np.int64) for column in (distinct, parents, counts)]
+                shorter, numbers = np.divmod(distinct[often], len(words))
+                parents = keys.take(shorter)
+                keys = longer_context(parents, words.take(numbers))
+                columns = [column.view(np.int64) for column in (keys, parents, counts[often])]
                 yield pa.record_batch(columns, ["key", "parent", "n"])
-                places, keys = places[often[which]], distinct[which[often[which]]]
+                onward = np.flatnonzero(often.take(which))
+                places, which = places.take(onward), (np.cumsum(often) - 1).take(which.take(onward))
 
     reports = corpus.mapInArrow(report, "key long, parent long, n long")
     sums = materialize(reports.groupBy("key", "parent").agg(F.sum("n").alias("n")), "contexts")
@@ -246,7 +345,7 @@ def _count_successors(corpus: DataFrame, tree: ContextTree, shards: int) -> Data
 
     def count_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tokens in map(Chunk.teaching, read_chunks(batches)):
-            counts = add_up(tokens.words(), tree.states(tokens), np.ones(len(tokens), np.int64))
+            counts = tree.counts_of(tokens)
             yield by_word.send(counts, groups.choose(counts["word"], salts=counts["node"]))
 
     def count_group(parcels: pa.Table) -> pa.Table:
@@ -271,7 +370,7 @@ def _sum_by_node(
 
     def add(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights, numbers = np.zeros(size), np.zeros(size)
-        for parcel in (batch.slice(at, 1) for batch in batches for at in range(len(batch))):
+        for parcel in single_rows(batches):
             shard = unpack(pa.table(parcel), COUNT)
             weights += np.bincount(shard["node"], weigh(shard), size)
             numbers += np.bincount(shard["node"], minlength=size)
@@ -283,36 +382,39 @@ def _sum_by_node(
     return tuple(np.bincount(nodes.to_numpy(), column.to_numpy(), size) for column in columns)
 
 
-def _records(
-    chunk: Chunk, tokens: Tokens, tree: ContextTree, depths: np.ndarray, max_depth: int
-) -> np.ndarray:
-    """Some tokens of a chunk, ready to travel."""
-    states, contexts = tree.states(tokens), tokens.contexts(max_depth)
-    records, texts = np.empty(len(tokens), token_type(max_depth, False)), chunk.texts_of(tokens)
-    records["word"], records["node"] = tokens.words(), states
-    records["row"], records["role"] = chunk.row.take(texts), chunk.role.take(texts)
-    beyond = depths.take(states) * len(tokens) + np.arange(len(tokens))
+def _counts_among(parcels: pa.Table) -> np.ndarray:
+    """The stored `COUNT`s that were delivered to a group. They are the parcels without a source."""
+    return unpack(parcels.filter(parcels["source"].is_null()), COUNT)
+
+
+def _enter_paths(
+    records: np.ndarray, tokens: Tokens, codes: np.ndarray, depths: np.ndarray, max_depth: int
+) -> None:
+    """Give each token's record the codes of the words before its node, and then zeros."""
+    earlier = np.zeros((max_depth + 1, len(tokens)), codes.dtype)
+    for row, numbers in zip(earlier, islice(tokens.earlier_numbers(), max_depth)):
+        row[:] = codes.take(numbers)
+    beyond = depths.take(records["node"]) * len(tokens) + np.arange(len(tokens))
     for step, column in enumerate(records["path"].T):
-        column[:] = contexts.take(beyond + step * len(tokens), mode="clip")
-    return records
+        column[:] = earlier.take(beyond + step * len(tokens), mode="clip")
 
 
-def _looked_up(arrived: np.ndarray, smoothed: Distributions, dtype: np.dtype) -> np.ndarray:
+def _looked_up(
+    arrived: np.ndarray, smoothed: Distributions, shards: int, dtype: np.dtype
+) -> np.ndarray:
     """The tokens by word and node, with what the trunk says about them."""
-    order, is_new = arrays.sort_pairs(arrays.dense_ranks(arrived["word"])[1], arrived["node"])
-    tokens = np.empty(len(arrived), dtype)
+    numbers, nodes = arrived["word"].copy() // shards, arrived["node"].copy()
+    order, is_new = arrays.sort_pairs(numbers, nodes)
+    heads, which = order.compress(is_new), np.cumsum(is_new) - 1
+    chances, left_out = smoothed.after(nodes.take(heads), numbers.take(heads))
     # As bytes, since NumPy copies records field by field.
-    known = tokens.view(np.uint8).reshape(-1, dtype.itemsize)[:, : arrived.itemsize]
-    known[:] = arrived.take(order).view(np.uint8).reshape(known.shape)
-
-    pairs, which = (tokens["node"][is_new], tokens["word"][is_new]), np.cumsum(is_new) - 1
-    for name, values in zip(["chance", "left_out", "seen"], smoothed.after(*pairs)):
-        tokens[name] = values.take(which)
-    return tokens
+    known = arrived.view(f"V{arrived.itemsize}").take(order)
+    parts = np.dtype([("chance", "f8"), ("left_out", "f8"), ("known", known.dtype)])
+    return make_records(parts, chances.take(which), left_out.take(which), known).view(dtype)
 
 
 def _refunds(
-    tokens: np.ndarray, tree: ContextTree, smoothed: Distributions
+    tokens: np.ndarray, tree: ContextTree, smoothed: Distributions, shards: int
 ) -> Iterator[np.ndarray]:
     """A record without a role for each doubtful node that a scored token follows.
 
@@ -321,7 +423,7 @@ def _refunds(
     doubted = tokens.compress((tokens["role"] & IS_SCORED > 0) & ~tree.retained[tokens["node"]])
     while len(doubted):
         parents, refunds = tree.parents[doubted["node"]], doubted.copy()
-        shorter = smoothed.after(parents, doubted["word"]).chances
+        shorter = smoothed.after(parents, doubted["word"] // shards).chances
         refunds["role"], refunds["chance"] = 0, shorter / doubted["chance"]
         yield refunds
         doubted["node"], doubted["chance"] = parents, shorter
@@ -330,49 +432,51 @@ def _refunds(
 
 def _branch_shards(tokens: np.ndarray, shards: int) -> np.ndarray:
     """By a token's first context beyond the trunk. One that has none may go anywhere."""
-    first = tokens["path"][:, 0]
-    return _shard_of(arrays.mix(np.where(first != 0, first, tokens["row"].view(np.uint64))), shards)
+    first = tokens["path"][:, 0].copy()
+    return _pair_shards(tokens["node"], np.where(first != 0, first, tokens["row"]), shards)
 
 
 def _partial_sums(
-    tokens: np.ndarray, chances: np.ndarray, needed: np.ndarray, tree: ContextTree
-) -> pa.Table:
+    tokens: np.ndarray, chances: np.ndarray, needed: np.ndarray, dtype: np.dtype
+) -> np.ndarray:
     """One group's `SUMS`: each row's at the root, refunds at their nodes, and those `needed`."""
-    scored = np.flatnonzero(tokens["role"] & IS_SCORED)
-    (rows, which), seen = arrays.dense_ranks(tokens["row"][scored]), tokens["seen"][scored]
-    base = np.log10((seen + 1) / (tree.totals[ROOT] + tree.successors[ROOT] + 1))
-    values = None, seen > 0, base, np.log10(chances[scored])
-    refunds = tokens[tokens["role"] == 0]
+    scored = np.flatnonzero(tokens["role"] & IS_SCORED > 0)
+    rows, which = arrays.dense_ranks(tokens["row"].take(scored))
+    refunds = tokens.compress(tokens["role"] == 0)
     refunds = refunds[~np.isin(refunds["node"], needed)]
     parts = [
-        (rows, ROOT, *(np.bincount(which, each, len(rows)) for each in values)),
-        (refunds["row"], refunds["node"], 0, 0, 0, np.log10(refunds["chance"])),
-        (NO_ROW, needed, 0, 0, 0, 0),
+        (rows, ROOT, np.bincount(which, np.log10(chances.take(scored)), len(rows))),
+        (refunds["row"], refunds["node"], np.log10(refunds["chance"])),
+        (NO_ROW, needed, 0),
     ]
     columns = map(np.concatenate, zip(*(np.broadcast_arrays(*part) for part in parts)))
-    typed = map(np.ndarray.astype, columns, [np.int64] * 4 + [np.float64] * 2)
-    return pa.table(list(typed), ["row", "node", *FIGURES])
-
-
-def _total(sums: DataFrame, *keys: str) -> DataFrame:
-    return sums.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in FIGURES))
+    return make_records(dtype, *columns)
 
 
 def _loads(corpus: DataFrame, bins: int, bin_of: Callable[[Tokens], np.ndarray]) -> np.ndarray:
     """Each bin's number of tokens, from a sample. It steers the work and changes no result."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in read_chunks(batches):
-            size = len(chunk.stream)
-            places = np.random.default_rng(1).integers(size, size=math.ceil(size * LOAD_SAMPLE))
-            counted = np.unique(bin_of(Tokens(chunk.stream, places)), return_counts=True)
+        for tokens in read_samples(batches):
+            counted = np.unique(bin_of(tokens), return_counts=True)
             yield pa.record_batch(list(counted), ["bin", "n"])
 
-    counts = corpus.mapInArrow(count, "bin long, n long")
+    cores = corpus.sparkSession.sparkContext.defaultParallelism
+    counts = corpus.select("sample").coalesce(2 * cores).mapInArrow(count, "bin long, n long")
     numbers, loads = (each.to_numpy() for each in counts.groupBy("bin").sum("n").toArrow())
     return np.bincount(numbers, loads, bins) / LOAD_SAMPLE
 
 
+@dataclass(frozen=True)
+class _CodedCorpus:
+    """Rows of `CODED`, the integers that codes and rows need, and the tokens by pass and shard."""
+
+    chunks: DataFrame
+    code_type: np.dtype
+    row_type: np.dtype
+    loads: np.ndarray
+
+
 @dataclass(frozen=True)
 class _Passes:
     """How the tokens are divided into `count` equal passes, each with so many `shards`."""
@@ -405,7 +509,7 @@ class _Passes:
         by_node[ROOT] = self.count
 
         def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for parcel in (batch.slice(at, 1) for batch in batches for at in range(len(batch))):
+            for parcel in single_rows(batches):
                 whole = unpack(pa.table(parcel), COUNT)
                 parts = pack(whole, by_node[whole["node"]])
                 shard = pa.repeat(parcel["group"][0].as_py() // self.count, len(parts))
@@ -454,5 +558,13 @@ def _shard_of(words: np.ndarray, shards: int) -> np.ndarray:
     return (words >> np.uint64(32)).view(np.int64) * shards >> 32
 
 
+def _pair_shards(first: np.ndarray, second: np.ndarray, shards: int) -> np.ndarray:
+    return _shard_of(arrays.mix(arrays.mix(first) + second.astype(np.uint64)), shards)
+
+
+def _integers_up_to(limit: int) -> np.dtype:
+    return np.dtype(np.int32 if limit < 1 << 31 else np.int64)
+
+
 def _class_of(words: np.ndarray) -> np.ndarray:
     return words.view(np.int64) & WORD_CLASSES - 1

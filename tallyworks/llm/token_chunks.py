@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -11,58 +12,93 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.llm import arrays
-from tallyworks.llm.batches import as_bytes, chunks, spread
+from tallyworks.llm.batches import chunks, spread
 from tallyworks.llm.context_branches import TEACHES
 from tallyworks.llm.context_tree import Tokens, hashed_words
 from tallyworks.llm.parcels import compress, decompress
 from tallyworks.sources.workspace import materialize
 
-# The first four have an item per text. A token is a number among the chunk's distinct words.
+# The first three have an item per text. A token is a number among the chunk's distinct words. Its
+# `low` 16 bits hardly compress, and are quicker to read as they are.
 CHUNKS = """
-    id array<long>, row array<long>, role array<int>, length array<long>,
-    words binary, numbers binary
+    id array<long>, role array<int>, length array<long>, words binary, low binary, high binary
 """
 
 
 @dataclass(frozen=True)
 class Chunk:
-    """The `stream` of some texts' words, and for each text its `row`, `role` and `length`."""
+    """Some texts as a `stream` of numbers in a `vocabulary`, and each one's `role` and `length`."""
 
+    vocabulary: np.ndarray
     stream: np.ndarray
-    row: np.ndarray
     role: np.ndarray
     length: np.ndarray
 
+    @classmethod
+    def of(cls, row: pa.RecordBatch | pa.Table) -> Chunk:
+        """The chunk in a single row of `CHUNKS`."""
+        words = np.frombuffer(row["words"][0].as_py(), np.uint64)
+        stream = decompress(row["high"][0].as_buffer(), _high_type(words)).astype(np.int32)
+        stream <<= 16
+        stream |= np.frombuffer(row["low"][0].as_buffer(), np.uint16)
+        return cls(words, stream, *(row[name][0].values.to_numpy() for name in ("role", "length")))
+
+    def tokens(self, places: np.ndarray) -> Tokens:
+        """The tokens at some places of the stream."""
+        return Tokens(self.vocabulary, self.stream, places)
+
     def teaching(self) -> Tokens:
         """The tokens of the texts that are learned from."""
-        return Tokens(self.stream, np.flatnonzero(np.repeat(self.role & TEACHES > 0, self.length)))
+        return self.tokens(np.flatnonzero(np.repeat(self.role & TEACHES > 0, self.length)))
 
     def texts_of(self, tokens: Tokens) -> np.ndarray:
-        """For each of some tokens, which of the texts it is in."""
-        return np.searchsorted(np.cumsum(self.length), tokens.places, side="right")
+        """For each of some tokens at ascending places, which of the texts it is in."""
+        starts = np.searchsorted(tokens.places, arrays.offsets_of(self.length))
+        return np.repeat(np.arange(len(self.length)), np.diff(starts))
+
+    def sum_by_text(self, values: np.ndarray) -> np.ndarray:
+        """For each text the sum over its tokens, given a value for each word of the vocabulary."""
+        return np.add.reduceat(values.take(self.stream), arrays.offsets_of(self.length)[:-1])
 
 
-def store_chunks(texts: DataFrame, chunk_bytes: int) -> DataFrame:
-    """The `CHUNKS` of rows of `id`, `text` and `role`. Each is given a `row` number of its own."""
+def store_chunks(texts: DataFrame, chunk_bytes: int, sampled: float) -> DataFrame:
+    """The `CHUNKS` of rows of `id`, `text` and `role`.
+
+    Each is given a `key` of its own, and a `sample` of its tokens by which the work is divided.
+    """
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, "text", chunk_bytes):
-            stream, lengths = hashed_words(as_bytes(chunk["text"]))
-            words, numbers = arrays.dense_ranks(stream)
-            lists = {name: chunk[name] for name in ("id", "row", "role")} | {"length": lengths}
+            words, stream, lengths = hashed_words(chunk["text"])
+            lists = {name: chunk[name] for name in ("id", "role")} | {"length": lengths}
             row = {name: arrays.list_array(each, [0, len(chunk)]) for name, each in lists.items()}
-            row |= {"words": [words.tobytes()], "numbers": [compress(numbers)]}
-            yield pa.record_batch(row)
+            low, high = stream.astype(np.uint16), (stream >> 16).astype(_high_type(words))
+            row |= {"words": [words.tobytes()], "low": [low.tobytes()], "high": [compress(high)]}
+            size = math.ceil(len(stream) * sampled)
+            some = Tokens(words, stream, np.random.default_rng(1).integers(len(stream), size=size))
+            sample = np.column_stack([some.words(1), some.words()])
+            yield pa.record_batch(row | {"sample": [sample.tobytes()]})
+
+    stored = spread(texts).mapInArrow(cut, f"{CHUNKS}, sample binary")
+    return materialize(stored.withColumn("key", F.expr("uuid()")), "tokens")
 
-    numbered = spread(texts).withColumn("row", F.monotonically_increasing_id())
-    return materialize(numbered.mapInArrow(cut, CHUNKS), "tokens")
+
+def single_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of some batches, one at a time."""
+    return (batch.slice(at, 1) for batch in batches for at in range(len(batch)))
 
 
 def read_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[Chunk]:
     """The rows of `CHUNKS`, one at a time."""
-    for batch in batches:
-        for at in range(len(batch)):
-            words = np.frombuffer(batch["words"][at].as_py(), np.uint64)
-            stream = words.take(decompress(batch["numbers"][at].as_buffer(), np.int32))
-            lists = (batch[name][at].values.to_numpy() for name in ("row", "role", "length"))
-            yield Chunk(stream, *lists)
+    return map(Chunk.of, single_rows(batches))
+
+
+def read_samples(batches: Iterable[pa.RecordBatch]) -> Iterator[Tokens]:
+    """The tokens of each chunk's `sample`. Of its text, each has only the word before it."""
+    for row in single_rows(batches):
+        words = np.frombuffer(row["sample"][0].as_py(), np.uint64)
+        yield Tokens(words, np.arange(len(words)), np.arange(1, len(words), 2))
+
+
+def _high_type(words: np.ndarray) -> np.dtype:
+    return np.min_scalar_type(len(words) >> 16)

@@ -5,13 +5,17 @@ import random
 import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from tallyworks.llm import language_model, parcels, queries
-from tallyworks.llm.context_tree import DISCOUNT
+from tallyworks.llm.context_tree import DISCOUNT, hashed_words
 from tallyworks.llm.language_model import fit_and_score, fit_suffix_tree
 from tests.llm.support import DOCUMENTS, ODD_TEXTS, by_id, documents, plan_of, prose, sample_rows
+from tests.support import finished_tasks
 
 
 def tokens_of(text):
@@ -121,6 +125,46 @@ def test_fitting_and_scoring_at_once_gives_the_same_scores(spark, monkeypatch):
     assert found == {at: pytest.approx(plain.score(text)) for at, text in enumerate(texts)}
 
 
+def test_any_slice_of_a_batch_is_cut_into_the_plain_words():
+    texts = [" A b  a ", *ODD_TEXTS[1:], None, "B"]
+    for batch in (pa.array(texts), pa.array(texts[:-2])):
+        for part in (batch.slice(at, size) for at in range(len(batch)) for size in (1, 4)):
+            vocabulary, stream, lengths = hashed_words(part)
+            plain = list(map(tokens_of, part.to_pylist()))
+            hashes = [xxhash.xxh3_64_digest(word) for words in plain for word in words]
+            assert vocabulary[stream].tobytes() == b"".join(hashes)
+            assert lengths.tolist() == list(map(len, plain))
+
+
+def test_a_token_takes_few_bytes_to_shuffle(spark, monkeypatch, event_log_dir):
+    monkeypatch.setattr(language_model, "TRUNK_FREQUENCY", 0.1)
+    docs = documents(spark, [prose(seed, 199) for seed in range(1000)])
+    with finished_tasks(spark, event_log_dir) as tasks:
+        lengths = by_id(fit_and_score(docs, F.lit(True)), "n_tokens")
+    shuffled = [metrics["Shuffle Write Metrics"]["Shuffle Bytes Written"] for _, metrics in tasks]
+    assert lengths == dict.fromkeys(range(1000), 200)
+    assert sum(shuffled) / 200_000 < 65
+
+
+def test_wide_codes_give_the_same_scores(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "TRUNK_FREQUENCY", 0.05)
+    monkeypatch.setattr(language_model, "_integers_up_to", lambda _: np.dtype(np.int64))
+    texts = [prose(seed % 40, 50, ("a", "b")) for seed in range(60)] + ODD_TEXTS
+    plain = PlainTree(texts[:55], 4, 0, 0.01)
+    scores = fit_and_score(documents(spark, texts), F.col("doc_id") < 55)
+    found = by_id(scores, "n_tokens", "n_known", "base_score", "score")
+    assert found == {at: pytest.approx(plain.score(text)) for at, text in enumerate(texts)}
+
+
+def test_a_chunk_tells_more_words_apart_than_16_bits_can(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "TRUNK_FREQUENCY", 0.05)
+    words = [f"w{number}" for number in range(70_000)]
+    docs = documents(spark, [" ".join(words[::2]), " ".join(words)])
+    found = by_id(fit_and_score(docs, F.col("doc_id") == 0), "n_tokens", "n_known", "score")
+    score = 35_001 * math.log10(2) - 70_001 * math.log10(70_003)
+    assert found[1] == pytest.approx((70_001, 35_001, score))
+
+
 def test_spark_adds_up_the_scores(spark):
     docs = documents(spark, ["a b", "a c"])
     plan = plan_of(fit_suffix_tree(docs).score(docs))
