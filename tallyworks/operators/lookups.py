@@ -11,6 +11,8 @@ from tallyworks.operators.groups import SALTS
 
 SAMPLE_FRACTION = 0.01
 MIN_SAMPLED_ROWS = 10
+# A small sample may lack that many of even a dominant key. There a tenth of it will do, from:
+MIN_ROWS_OF_SMALL_SAMPLE = 4
 # Any key beyond these holds under 1% of the rows, and is left to adaptive execution.
 MAX_HOT_KEYS = 100
 
@@ -21,8 +23,9 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], most: int = MAX_HOT_KEYS) ->
     They only steer how work is spread. Results are the same for any list.
     """
     counts = rows.sample(SAMPLE_FRACTION, seed=1).groupBy(F.xxhash64(*keys).alias("key")).count()
-    heavy = counts.where(F.col("count") >= MIN_SAMPLED_ROWS).orderBy(F.desc("count"))
-    return [row.key for row in heavy.take(most)]
+    heaviest = dict(counts.orderBy(F.desc("count")).take(most))
+    enough = min(max(sum(heaviest.values()) // 10, MIN_ROWS_OF_SMALL_SAMPLE), MIN_SAMPLED_ROWS)
+    return [key for key, count in heaviest.items() if count >= enough]
 
 
 def treat_hot_apart(

@@ -162,3 +162,7 @@ def test_slips_are_found_anywhere_in_a_long_text(spark):
     vocabulary = with_familiarity(spark.createDataFrame(words, "word string, support long"))
     repairs = dict(rows_of(spelling_repairs(vocabulary), "word", "repaired"))
     assert repairs == {right: None} | dict.fromkeys(slips, right)
+
+
+def test_a_dominant_key_is_found_in_a_small_sample(spark):
+    assert len(hot_keys(spark.range(0, 600, 1, 1).selectExpr("0 AS key"), ["key"])) == 1
